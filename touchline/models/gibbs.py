@@ -1,0 +1,164 @@
+"""Gibbs sampling of the full models, on shards of the matches.
+
+A chain needs far too many sweeps to spend a Spark job on each. So the matches are dealt at random into
+shards of bounded size, each shard runs its own chain under its share of the prior, and draws are averaged
+across shards (consensus Monte Carlo; Scott and others, 2016). With a single shard the chain is exact.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from touchline.models import gaussian
+from touchline.models.ascent import inverse_factor
+from touchline.models.full import FIRST_COUNT, STRENGTH_PLACES, ModelSettings, features_of, in_use, width_at
+from touchline.models.inputs import N_SERIES, blocks
+from touchline.models.passes import Fold, TrainingSet
+from touchline.models.probit import cutoffs_of, with_intercept
+from touchline.operators.chains import CUTOFFS
+from touchline.vocabulary import LOSS, STRENGTHS
+
+# One row per minute and shard: the points that were kept, and both cutoffs after every sweep.
+CHAIN_SCHEMA = "minute int, shard int, points array<array<double>>, delta1 array<double>, delta2 array<double>"
+
+
+def _sweeps(
+    design: np.ndarray,
+    outcomes: np.ndarray,
+    points: np.ndarray,
+    minutes: np.ndarray,
+    settings: ModelSettings,
+    shards: int,
+    random: np.random.Generator,
+) -> Iterator[np.ndarray]:
+    """The states of several minutes' chains on one shard, sweep after sweep.
+
+    A sweep draws the latent scores (Albert and Chib, 1993), then all weights at once, and then a common
+    scale of scores, weights and cutoffs (Liu and Sabatti, 2000), which is what moves the cutoffs apart.
+    All minutes share the last one's factorisation. Its leading block is the precision of a shorter model's
+    weights given those of the minute after, so that minute's weights are drawn from their prior first.
+    """
+    width, models = points.shape[1], np.arange(len(minutes))[:, None]
+    product = sum(part.T @ part for part in map(np.float64, np.array_split(design, len(design) // 2_048 + 1)))
+    factor = inverse_factor(product / settings.noise_variance + settings.prior_precision(minutes.max())[1:, 1:] / shards)
+    used = in_use(minutes, width)[:, 1:]
+    newest = width_at(minutes)[:, None] + np.arange(-N_SERIES, 0)
+    coupling = (minutes < minutes.max())[:, None] * settings.correlation / settings.step_variance / shards
+    edges = np.array([-np.inf, -1, 1, np.inf])
+    lower, upper = edges[outcomes - LOSS], edges[outcomes - LOSS + 1]
+
+    means = points[:, 1:].astype(design.dtype) @ design.T
+    while True:
+        low, high = ((edge * points[:, :1] - means) / settings.noise for edge in (lower, upper))
+        scores = means + settings.noise * gaussian.draw_between(low, high, random)
+
+        evidence = np.float64(scores.astype(design.dtype) @ design) / settings.noise_variance
+        following = random.normal(settings.correlation * points[models, newest], math.sqrt(settings.step_variance))
+        evidence[models, newest - 1] += coupling * following
+        weights = (evidence @ factor.T + random.standard_normal(evidence.shape)) * used @ factor
+        points, means = np.hstack([points[:, :1], weights]), weights.astype(design.dtype) @ design.T
+
+        misfit = ((scores - means) ** 2).sum(axis=1) / settings.noise_variance
+        misfit += (points * settings.prior_drag(points, minutes)).sum(axis=1) / shards
+        scale = np.sqrt(random.chisquare(len(design) + width_at(minutes)) / misfit)[:, None]
+        points, means = points * scale, means * scale
+        yield points
+
+
+def advance_chains(
+    training: TrainingSet,
+    states: DataFrame,
+    minutes: Sequence[int],
+    shards: int,
+    sweeps: int,
+    keep_every: int,
+    settings: ModelSettings,
+    seed: Sequence[int],
+) -> DataFrame:
+    """Continue the chains of some minutes from ``states``, which has ``minute, shard, point``.
+
+    A task takes one shard and a band of neighbouring minutes. There are only as many bands as it takes to
+    fill the cluster. Its random numbers depend on the seed and on nothing that a retry would change.
+    """
+    spark, (fold,) = states.sparkSession, training.folds
+    n_bands = min(len(minutes), math.ceil(spark.sparkContext.defaultParallelism / shards))
+    band_of = F.create_map(*(F.lit(item) for pair in _bands(minutes, n_bands).items() for item in pair))
+    shard = F.pmod(F.xxhash64("game_id"), F.lit(shards)).cast("int")
+    matches = training.rows.withColumn("task", F.explode(F.sequence(shard * n_bands, (shard + 1) * n_bands - 1)))
+    chains = states.withColumn("task", F.col("shard") * n_bands + band_of[F.col("minute")]).where("task IS NOT NULL")
+
+    def run(own_matches: pa.Table, own_chains: pa.Table) -> pa.Table:
+        own_chains = own_chains.sort_by("minute")
+        own_minutes, own_shard = own_chains["minute"].to_numpy(), own_chains["shard"][0].as_py()
+        points = np.zeros((len(own_minutes), width_at(own_minutes[-1])))
+        for padded, point in zip(points, own_chains["point"].to_pylist(), strict=True):
+            padded[: len(point)] = point
+        random = np.random.default_rng([*seed, own_shard, own_minutes[0]])
+        data = _dense(own_matches.sort_by("game_id"), fold, own_minutes[-1])
+        cutoffs, kept = [], []
+        for sweep, state in enumerate(islice(_sweeps(*data, points, own_minutes, settings, shards, random), sweeps), 1):
+            cutoffs.append(cutoffs_of(state))
+            if sweep % keep_every == 0:
+                kept.append(state)
+        paths = [[state[row, : width_at(minute)] for state in kept] for row, minute in enumerate(own_minutes)]
+        traces = dict(zip(CUTOFFS, map(list, np.transpose(cutoffs)), strict=True))
+        return pa.table({"minute": own_chains["minute"], "shard": own_chains["shard"], "points": paths, **traces})
+
+    by_task = [side.repartitionById(shards * n_bands, "task").groupBy("task") for side in (matches, chains)]
+    return by_task[0].cogroup(by_task[1]).applyInArrow(run, CHAIN_SCHEMA)
+
+
+def _bands(minutes: Sequence[int], n_bands: int) -> dict[int, int]:
+    """Each minute's band. A sweep costs a fixed amount plus one that grows with the minute."""
+    ordered = np.sort(minutes)
+    costs = ordered + ordered[-1]
+    bands = (np.cumsum(costs) - costs / 2) * n_bands // costs.sum()
+    return dict(zip(ordered.tolist(), bands.astype(int).tolist(), strict=True))
+
+
+def _dense(matches: pa.Table, fold: Fold, through: int) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's design and results. Single precision holds counts exactly and halves the cost of a sweep."""
+    parts = [with_intercept(np.float32(features_of(block, fold, through))) for block in blocks(matches.to_batches())]
+    return np.vstack([np.empty((0, width_at(through) - 1), np.float32), *parts]), matches["outcome"].to_numpy()
+
+
+def consensus_traces(chains: DataFrame, first_iteration: str) -> DataFrame:
+    """A sampler log of both cutoffs, averaged over the shards, with one chain per minute."""
+    values = chains.unpivot(["minute", first_iteration], list(CUTOFFS), "parameter", "values").select(
+        "*", F.posexplode("values").alias("sweep", "value")
+    )
+    iteration = (F.col(first_iteration) + F.col("sweep")).alias("iteration")
+    averaged = values.groupBy("minute", "parameter", iteration).agg(F.avg("value").alias("value"))
+    return averaged.select(F.col("minute").cast("long").alias("chain_id"), "*")
+
+
+def consensus_draws(chains: DataFrame, modes: DataFrame, shards: int) -> DataFrame:
+    """``minute, draw, beta, delta`` from the kept points of all shards.
+
+    An average of shards has the right spread, but keeps a single shard's bias however many there are. So
+    it is moved onto the mode of the whole posterior, which ``modes`` holds as ``minute, point``.
+    """
+    draws = chains.select("minute", F.posexplode("points").alias("draw", "point"))
+    if shards > 1:
+        entries = draws.select("minute", "draw", F.posexplode("point").alias("place", "value"))
+        averages = entries.groupBy("minute", "draw", "place").agg(F.avg("value").alias("value"))
+        offset = F.col("value") - F.avg("value").over(Window.partitionBy("minute", "place"))
+        offsets = (
+            averages.withColumn("offset", offset)
+            .groupBy("minute", "draw")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "offset")))["offset"].alias("offsets"))
+        )
+        draws = offsets.join(modes, "minute").withColumn("point", F.zip_with("point", "offsets", lambda a, b: a + b))
+    point = F.col("point")
+    counts = F.slice(point, FIRST_COUNT + 1, F.col("minute") * N_SERIES)
+    return draws.select(
+        "minute",
+        (F.col("draw") + 1).alias("draw"),
+        F.concat(counts, F.slice(point, STRENGTH_PLACES.start + 1, len(STRENGTHS))).alias("beta"),
+        F.array(-point[1] - point[0], -point[1] + point[0]).alias("delta"),
+    )

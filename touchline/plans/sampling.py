@@ -1,0 +1,115 @@
+"""Sampling: run the chains of the full models until they have converged, then save thinned draws.
+
+Chains advance in legs, each one Spark job whose result is saved, so a run that is stopped loses at most
+one leg. After each leg the cutoffs are tested, and only the minutes that fail run another.
+"""
+
+import logging
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from touchline.models.full import ModelSettings, fit_minutes
+from touchline.models.gibbs import CHAIN_SCHEMA, advance_chains, consensus_draws, consensus_traces
+from touchline.models.passes import TrainingSet
+from touchline.operators.chains import THINNING, find_burn_in
+from touchline.operators.splits import DEFAULT_SEED
+from touchline.schemas import MODEL_DRAWS, checked_minutes
+from touchline.session import local_table
+from touchline.vocabulary import ALL_MINUTES
+from touchline.workspace import child, claim_folder, is_done, mark_done
+
+log = logging.getLogger(__name__)
+
+VERDICT_SCHEMA = "minute int, burn_in int, converged boolean, z_delta1 double, z_delta2 double"
+_MODE_SCHEMA = "minute int, point array<double>"
+
+
+@dataclass(frozen=True)
+class SamplerSettings:
+    """How long chains run, what is kept of them, and how many matches a shard holds on average.
+
+    A task keeps its shard as a dense matrix: 95 megabytes at the default size.
+    """
+
+    draws: int = 50
+    thinning: int = THINNING
+    leg_sweeps: int = 200
+    shard_rows: int = 16_384
+    seed: int = DEFAULT_SEED
+
+    def __post_init__(self):
+        if min(self.draws, self.thinning, self.leg_sweeps, self.shard_rows) < 1:
+            raise ValueError(f"all sizes must be positive: {self}")
+
+
+def sample_until_converged(
+    inputs: DataFrame,
+    output: str,
+    sampler: SamplerSettings = SamplerSettings(),
+    model: ModelSettings = ModelSettings(),
+    minutes: Sequence[int] = ALL_MINUTES,
+    max_legs: int = 50,
+) -> tuple[DataFrame, DataFrame]:
+    """Save and return ``output/draws``, and in ``output/convergence`` each minute's burn-in and test.
+
+    Chains start at the posterior mode. A minute that still fails after ``max_legs`` legs is sampled all the
+    same, and is marked as not converged. Both tables are empty unless all three outcomes occur.
+    """
+    spark, minutes = inputs.sparkSession, checked_minutes(minutes)
+    claim_folder(spark, output, {**asdict(model), **asdict(sampler), "minutes": minutes})
+
+    def stored(name: str, schema, build: Callable[[], DataFrame]) -> DataFrame:
+        path = child(output, name)
+        if not is_done(spark, path):
+            build().write.mode("overwrite").parquet(path)
+            mark_done(spark, path)
+        return spark.read.schema(schema).parquet(path)
+
+    with TrainingSet(stored("matches", inputs.schema, lambda: inputs)) as training:
+        if not training.folds:
+            return local_table(spark, [], MODEL_DRAWS), local_table(spark, [], VERDICT_SCHEMA)
+        shards = math.ceil(training.folds[0].size / sampler.shard_rows)
+
+        def find_modes() -> DataFrame:
+            fits = fit_minutes(training, minutes, model)
+            return local_table(spark, [(fit.minute, fit.point) for fit in fits], _MODE_SCHEMA).coalesce(1)
+
+        def advance(states: DataFrame, running: list[int], sweeps: int, keep_every: int, leg: int) -> DataFrame:
+            return advance_chains(training, states, running, shards, sweeps, keep_every, model, [sampler.seed, leg])
+
+        modes = stored("modes", _MODE_SCHEMA, find_modes)
+        states = modes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        running, legs, verdicts, burnt_in = minutes, [], {}, []
+        while running:
+            leg, sweeps = len(legs) + 1, sampler.leg_sweeps
+            chains = stored(f"legs/{leg}", CHAIN_SCHEMA, partial(advance, states, running, sweeps, sweeps, leg))
+            legs.append(chains.withColumn("first_iteration", F.lit((leg - 1) * sweeps + 1)))
+            states = chains.select("minute", "shard", F.col("points")[0].alias("point"))
+            for test in _test_cutoffs(legs, running):
+                verdicts[test.minute] = (test.minute, leg * sweeps, test.converged, test.z_delta1, test.z_delta2)
+            done = [minute for minute in running if verdicts[minute][2] or leg >= max_legs]
+            burnt_in.append(states.where(F.col("minute").isin(done)))
+            running = [minute for minute in running if minute not in done]
+            log.info("after %d sweeps, %d of %d minutes are still burning in", leg * sweeps, len(running), len(minutes))
+
+        starts, sweeps = reduce(DataFrame.union, burnt_in), sampler.draws * sampler.thinning
+        chains = stored("shard_draws", CHAIN_SCHEMA, partial(advance, starts, minutes, sweeps, sampler.thinning, 0))
+
+    unsettled = [minute for minute, _, converged, *_ in verdicts.values() if not converged]
+    if unsettled:
+        log.warning("the chains of these minutes did not converge: %s", sorted(unsettled))
+    return (
+        stored("draws", MODEL_DRAWS, lambda: consensus_draws(chains, modes, shards)),
+        stored("convergence", VERDICT_SCHEMA, lambda: local_table(spark, verdicts.values(), VERDICT_SCHEMA).coalesce(1)),
+    )
+
+
+def _test_cutoffs(legs: Sequence[DataFrame], minutes: Sequence[int]) -> list:
+    """The convergence test of some minutes over all their legs so far; one row per minute."""
+    so_far = reduce(DataFrame.union, legs).where(F.col("minute").isin(minutes))
+    return find_burn_in(consensus_traces(so_far, "first_iteration")).collect()

@@ -1,0 +1,31 @@
+"""Append-only Parquet tables that take each numbered batch exactly once."""
+
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from touchline.session import local_table
+from touchline.workspace import DONE_MARKER, child, is_done, mark_done, matching_paths
+
+
+class BatchLog:
+    """One folder per batch. Readers see a batch once it is complete; a half-written one is written again."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType | str):
+        self.spark, self.folder = spark, str(folder)
+        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add the rows of a batch. Does nothing if that batch is already in."""
+        path = child(self.folder, f"batch-{batch}")
+        if not is_done(self.spark, path):
+            rows.to(self.schema).write.mode("overwrite").parquet(path)
+            mark_done(self.spark, path)
+
+    def read(self) -> DataFrame:
+        """The rows of all completed batches."""
+        markers = matching_paths(self.spark, child(self.folder, "batch-*", DONE_MARKER))
+        if not markers:
+            return local_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(posixpath.dirname, markers))
