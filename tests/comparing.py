@@ -1,5 +1,6 @@
 """Comparison of query results with DuckDB and with rows written out by hand."""
 
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -40,6 +41,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
         if pa.types.is_list(got.type):
             assert got.value_lengths().equals(wanted.value_lengths()), name
             got, wanted = got.flatten(), wanted.flatten()
+        if pa.types.is_timestamp(got.type) and got.type.tz:
+            got = got.cast(pa.timestamp("us", "UTC"))
         assert got.type == wanted.type, name
         assert got.is_null().equals(wanted.is_null()), name
         if pa.types.is_floating(got.type):
@@ -54,7 +57,17 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str, tolerance
     assert_same_table(result.toArrow(), run_sql(folder, statement), tolerance)
 
 
-def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
-    """The rows as sorted tuples, nulls first."""
-    rows = (table.select(*columns) if columns else table).collect()
+def in_order(rows: Iterable[Sequence]) -> list[tuple]:
+    """Rows as sorted tuples, nulls first."""
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
+    """A table's rows, or some of their columns, in order."""
+    return in_order((table.select(*columns) if columns else table).collect())
+
+
+def assert_near_rank(value: float, values: Sequence[float], level: float) -> None:
+    """A sketched quantile is one of the values, at a rank within a thousandth of the exact one."""
+    ranks = [rank for rank, other in enumerate(sorted(values), 1) if other == value]
+    assert any(abs(rank - level * len(values)) <= 0.001 * len(values) + 1 for rank in ranks)

@@ -48,6 +48,14 @@ def archive_to_features(spark: SparkSession, folder: str) -> DataFrame:
     return preprocess_archive(spark, folder, new_folder(spark, "features")).withColumnRenamed(LABEL, "outcome")
 
 
+# What preprocessing makes of the events in ``incidents``, wherever those came from.
+PREPARED_MATRIX_SQL = f"""
+SELECT * REPLACE ({sql.standardised_sql("m.home_team_strength")} AS home_team_strength,
+                  {sql.standardised_sql("m.away_team_strength")} AS away_team_strength)
+FROM ({FEATURE_MATRIX_SQL}) m
+QUALIFY count(m.home_team_strength) OVER () > 0 AND count(m.away_team_strength) OVER () > 0"""
+
+
 def fit_scaler(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save a standard scaler over the full width of the matrix; one row per column."""
     return fit_matrix_scaler(read_match_data(spark, folder), new_folder(spark, "scaler")).to_table(spark)
