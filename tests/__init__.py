@@ -1,0 +1,5 @@
+"""The tests' many small matrix products are faster on one thread than on threads that compete with Spark."""
+
+import os
+
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

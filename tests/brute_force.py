@@ -96,7 +96,8 @@ class Posterior:
         self.outcomes = outcomes
 
     def _edges(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.where(self.outcomes == -1, -50, self.lower @ point), np.where(self.outcomes == 1, 50, self.upper @ point)
+        low = np.where(self.outcomes == -1, -50, self.lower @ point)
+        return low, np.where(self.outcomes == 1, 50, self.upper @ point)
 
     def value(self, point: np.ndarray) -> float:
         """The log posterior, up to a constant."""

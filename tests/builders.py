@@ -19,7 +19,9 @@ from touchline.vocabulary import LINEUP_SLOTS, LOG_COLUMNS, MODELLED_SERIES
 
 NAN, INF = math.nan, math.inf
 KICK_OFF = datetime(2020, 3, 7, 15, tzinfo=UTC)
-SHEET_COUNTS = [f"{side}_{kind}_cum_{at}" for side in ("home", "away") for kind in ("goal", "corner") for at in (45, 90)]
+SHEET_COUNTS = [
+    f"{side}_{kind}_cum_{at}" for side in ("home", "away") for kind in ("goal", "corner") for at in (45, 90)
+]
 
 _LONG, _INT, _DOUBLE, _TEXT = pa.int64(), pa.int32(), pa.float64(), pa.string()
 SCHEMAS = {
@@ -41,7 +43,9 @@ SCHEMAS = {
     ),
     "saved_models": to_arrow_schema(schemas.SAVED_MODELS),
     "model_draws": to_arrow_schema(schemas.MODEL_DRAWS),
-    "chain_traces": pa.schema({"chain_id": _LONG, "minute": _INT, "parameter": _TEXT, "iteration": _INT, "value": _DOUBLE}),
+    "chain_traces": pa.schema(
+        {"chain_id": _LONG, "minute": _INT, "parameter": _TEXT, "iteration": _INT, "value": _DOUBLE}
+    ),
     "forecast_log": to_arrow_schema(schemas.FORECAST_LOG),
 }
 
@@ -73,7 +77,8 @@ def match(game_id: int, home: int | None = 10, away: int | None = 20, score=(2,
 def event(game_id: int, kind: str, team: int | None, elapsed: int | None, subtype: str | None = None, **others) -> dict:
     """An incident that happened and arrived at kick-off, unless other times are given."""
     times = {"event_time": KICK_OFF, "received_at": KICK_OFF}
-    return {"id": 1, "game_id": game_id, "type": kind, "subtype1": subtype, "team": team, "elapsed": elapsed} | times | others
+    fields = {"id": 1, "game_id": game_id, "type": kind, "subtype1": subtype, "team": team, "elapsed": elapsed}
+    return fields | times | others
 
 
 def rating(player: int | None, date: str | None, value: float | None) -> dict:
@@ -81,8 +86,16 @@ def rating(player: int | None, date: str | None, value: float | None) -> dict:
     return {"id": 1, "player_api_id": player, "date": date, "overall_rating": value}
 
 
-ODD_TEXTS = ["", " ", " padded ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "back\\slash", "Łódź ⚽😀", "NaN", "#", "null"]
+ODD_TEXTS = [
+    "", " ", " padded ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "back\\slash", "Łódź ⚽😀", "NaN", "#", "null"
+]
 _BAD_DATES = [None, "", "soon", "2019-02-30", "2019-1-5", "2019-01-05T00:00:00", "2019-01-05 24:00:00", "2019-01-05\n"]
+_OPTIONAL_FIELDS = [
+    ["<subtype> a &amp; b </subtype>", "<subtype><![CDATA[<x>]]></subtype>", "<subtype>a<b/>c</subtype>"],
+    ["<coordinates><value>4</value><value>7</value></coordinates>", "<coordinates><value/></coordinates>"],
+    ["", "<id>5</id>", "<value><id>6</id></value>", "<coordinates><value>9</value></coordinates>"],
+    ["<share><home>54%</home></share>", "<share><away>40</away></share><share><home> 60</home></share>"],
+]
 
 
 def _date(rng: random.Random) -> str | None:
@@ -99,17 +112,20 @@ def _log(rng: random.Random, kind: str, teams: list) -> str | None:
             f"<team>{rng.choice(teams)}</team>",
             f"<elapsed>{rng.choice([rng.randint(0, 95)] * 9 + [''])}</elapsed>",
             rng.choice(["", f"<{kind}_type>{rng.choice('nnopyyrx')}</{kind}_type>", f"<{kind}_type/>"]),
-            rng.choice(["", "<subtype> a &amp; b </subtype>", "<subtype><![CDATA[<x>]]></subtype>", "<subtype>a<b/>c</subtype>"]),
-            rng.choice(["", "<coordinates><value>4</value><value>7</value></coordinates>", "<coordinates><value/></coordinates>"]),
-            rng.choice(["", "", "<id>5</id>", "<value><id>6</id></value>", "<coordinates><value>9</value></coordinates>"]),
-            rng.choice(["", "<share><home>54%</home></share>", "<share><away>40</away></share><share><home> 60</home></share>"]),
+            *(rng.choice(["", *variants]) for variants in _OPTIONAL_FIELDS),
         ]
         return f"<value>{''.join(rng.sample(fields, len(fields)))}</value>"
 
     records = "".join(record() for _ in range(rng.randint(0, 4)))
     whole = f"<{kind}>{records}</{kind}>"
     damaged = [None, "", " \n", "rain", records, f"\n {whole} ", f"<{kind} />", f'<{kind} a="1">{records}</{kind}>']
-    broken = [whole[:-3], f"{whole} end", f'<?xml version="1.0"?>{whole}', f"<{kind}>{'😀' * 120} & </{kind}>", " <a><b></a></b>"]
+    broken = [
+        whole[:-3],
+        f"{whole} end",
+        f'<?xml version="1.0"?>{whole}',
+        f"<{kind}>{'😀' * 120} & </{kind}>",
+        " <a><b></a></b>",
+    ]
     return whole if rng.random() < 0.6 else rng.choice(damaged + broken)
 
 
@@ -128,7 +144,7 @@ def _odd_matches(rng: random.Random) -> list[dict]:
 
 
 def _odd_incidents(rng: random.Random, matches: list[dict]) -> list[dict]:
-    kinds = [*LOG_COLUMNS, *LOG_COLUMNS, "goal", "card", "special", "Goal", "card_y", "a.b `c`"]
+    kinds = [*LOG_COLUMNS, *LOG_COLUMNS, "goal", "card", "special", "Goal", "card_y", "a.b `c` '\\n${d}"]
     incidents = []
     for _ in range(1_500):
         game = matches[0] if rng.random() < 1 / 3 else rng.choice([*matches[:-8], *matches[-4:], match(404)])
@@ -202,7 +218,9 @@ def odd_tables(seed: int = 3) -> dict[str, list[dict]]:
     def weights(size: int, spread: float) -> list[float]:
         return [rng.gauss(0, spread) for _ in range(size)]
 
-    possession = ["51.2", " 48 ", "5.12e+01", ".5", "7.", "-3", "\t9\n", "n/a", "51%", "51,2", "", None, "1d", "NaN", "0x10"]
+    possession = [
+        "51.2", " 48 ", "5.12e+01", ".5", "7.", "-3", "\t9\n", "n/a", "51%", "51,2", "", None, "1d", "NaN", "0x10"
+    ]
     sheets = [
         {
             "match_id": match_id,
@@ -222,8 +240,12 @@ def odd_tables(seed: int = 3) -> dict[str, list[dict]]:
         "match_details": matches,
         "incidents": _odd_incidents(rng, matches),
         "player_attributes": [
-            rating(rng.choice([rng.randint(1, 25)] * 2 + [1]) if n % 40 else None, _date(rng), gappy(float(rng.randint(50, 90))))
-            | {"id": n}
+            {
+                "id": n,
+                "player_api_id": rng.choice([rng.randint(1, 25)] * 2 + [1]) if n % 40 else None,
+                "date": _date(rng),
+                "overall_rating": gappy(float(rng.randint(50, 90))),
+            }
             for n in range(300)
         ],
         "players": [
@@ -238,7 +260,13 @@ def odd_tables(seed: int = 3) -> dict[str, list[dict]]:
         "countries": [{"id": 1729, "name": None}, {"id": 7, "name": "Seven"}],
         "feature_sheets": sheets,
         "saved_models": [
-            {"minute": t, "beta_mean": weights(16 * t + 2, 0.7), "delta_mean": [-5.0, t / 20], "away_scale": t / 9, **scaler}
+            {
+                "minute": t,
+                "beta_mean": weights(16 * t + 2, 0.7),
+                "delta_mean": [-5.0, t / 20],
+                "away_scale": t / 9,
+                **scaler,
+            }
             for t in (90, 1, 2, 45)
         ],
         "model_draws": [

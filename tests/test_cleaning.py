@@ -40,7 +40,9 @@ def test_the_count_mark_is_plain_text_and_types_are_kept(spark):
 
 
 def test_scaling_drops_rows_that_are_no_numbers_and_uses_the_population_deviation(spark):
-    scaled, scaler = scale_columns(column(spark, ["1", " 2", "3.", "1e1", "x", None], "string", "a.b"), ["a.b", "absent"])
+    scaled, scaler = scale_columns(
+        column(spark, ["1", " 2", "3.", "1e1", "x", None], "string", "a.b"), ["a.b", "absent"]
+    )
     assert values_of(scaled) == pytest.approx([-0.848528, -0.565685, -0.282843, 1.697056], abs=1e-6)
     assert scaler.columns == (("a.b", 2, 4, 4.0, pytest.approx(math.sqrt(12.5))),)
 
@@ -72,7 +74,9 @@ def test_only_whole_numbers_become_integers(spark, caplog):
     rows = [(1.0, 1.5, 2.0**63, -(2.0**63), "7", 1.0, 0.5, 1), (NAN, 2.0, 0.0, None, None, None, 0.5, -1)]
     schema = "a_cum_1 double, b_cum_1 double, c_cum_1 double, d_cum_1 double, e_cum_1 string, intercept double"
     typed = enforce_types(local_table(spark, rows, f"{schema}, other double, Outcome int"))
-    assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "double", "bigint", "bigint", "bigint", "double", "int"]
+    assert [kind for _, kind in typed.dtypes] == [
+        "bigint", "double", "double", "bigint", "bigint", "bigint", "double", "int"
+    ]
     assert rows_of(typed) == [(None, 2.0, 0.0, None, None, None, 0.5, -1), (1, 1.5, 2.0**63, -(2**63), 7, 1, 0.5, 1)]
     assert levels_of(typed.schema["Outcome"]) == ["-1", "1"]
     assert "cannot become integers: b_cum_1, c_cum_1" in caplog.text

@@ -35,7 +35,7 @@ def test_a_code_comes_before_the_description_and_the_column_names_the_type(spark
 
 
 def test_the_first_of_repeated_tags_wins_and_bad_values_are_null(spark):
-    log = "<goal><value><id>3</id><id>4</id><team>x</team><subtype/><coordinates><value>9</value></coordinates></value></goal>"
+    log = "<value><id>3</id><id>4</id><team>x</team><subtype/><coordinates><value>9</value></coordinates></value>"
     incidents = incidents_of(parse_logs(goal_logs(spark, log)))
     assert rows_of(incidents, "id", "team", "subtype1", "lon", "lat") == [(3, None, None, 9, None)]
 

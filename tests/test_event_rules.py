@@ -56,7 +56,9 @@ def test_events_without_a_minute_are_reported_or_refused(spark, matches, caplog)
 
 
 def test_a_nan_minute_is_missing_and_a_fraction_is_cut_off(incidents, matches):
-    floating = incidents.where("type = 'corner'").withColumn("elapsed", F.when(F.col("game_id") == 1, NAN).otherwise(7.9))
+    floating = incidents.where("type = 'corner'").withColumn(
+        "elapsed", F.when(F.col("game_id") == 1, NAN).otherwise(7.9)
+    )
     assert rows_of(clean_incidents(floating, matches)) == [(3, "corner", 10, 7)]
 
 
@@ -81,11 +83,17 @@ def test_the_grid_covers_counted_matches_and_types_unless_types_are_given(incide
 
 def test_the_wide_matrix_orders_its_columns_by_minute_and_name(spark, incidents, matches):
     counts = cumulative_counts(incidents, matches)
-    strengths = local_table(spark, [(1, 71.0, None)], "game_id long, home_team_strength double, away_team_strength double")
+    strengths = local_table(
+        spark, [(1, 71.0, None)], "game_id long, home_team_strength double, away_team_strength double"
+    )
     matrix = assemble_features(counts.select(sorted(counts.columns)), strengths, matches)
     assert len(matrix.columns) == 545
-    assert matrix.columns[:5] == ["game_id", "Away_card_cum_1", "Away_card_y_cum_1", "Away_goal_cum_1", "Home_card_cum_1"]
-    assert matrix.columns[-5:] == ["Home_goal_cum_90", "home_team_strength", "away_team_strength", "intercept", "Outcome"]
+    assert matrix.columns[:5] == [
+        "game_id", "Away_card_cum_1", "Away_card_y_cum_1", "Away_goal_cum_1", "Home_card_cum_1"
+    ]
+    assert matrix.columns[-5:] == [
+        "Home_goal_cum_90", "home_team_strength", "away_team_strength", "intercept", "Outcome"
+    ]
     (row,) = matrix.collect()
     assert (row.Home_goal_cum_89, row.Home_goal_cum_90, row.Away_goal_cum_29, row.Away_goal_cum_30) == (1, 2, 0, 1)
     assert row[-4:] == (71.0, None, 1, 1)

@@ -86,17 +86,23 @@ def test_a_fit_that_runs_out_of_passes_says_so(league, caplog):
 
 def test_event_effects_and_their_errors(league):
     mode, covariance = full_posterior(LEAGUE, 90, running=False).mode()
-    effects = np.array(full.event_effects(league).sort("minute", "team_ha", "type").select("effect", "std_error").collect())
+    effects = np.array(
+        full.event_effects(league).sort("minute", "team_ha", "type").select("effect", "std_error").collect()
+    )
     np.testing.assert_allclose(effects, np.column_stack([mode, np.sqrt(np.diag(covariance))])[:1_440], atol=1e-6)
 
 
 @pytest.mark.parametrize("deviation", [20.0, 0.5])
 def test_compact_estimates_and_their_errors(league, deviation):
-    found = compact.estimate_parameters(league, [1, 60, 89], compact.CompactSettings(weight_deviation=deviation)).collect()
+    found = compact.estimate_parameters(
+        league, [1, 60, 89], compact.CompactSettings(weight_deviation=deviation)
+    ).collect()
     names = [*MODELLED_SERIES, "home_team_strength", "away_team_strength", "delta1", "delta2"]
     for minute in (1, 60, 89):
         x = np.hstack([LEAGUE.counts[:, :minute].sum(axis=1), brute_force.standardise(LEAGUE.strengths)])
-        mode, covariance = brute_force.Posterior(x, LEAGUE.outcomes, np.diag([deviation**2] * 18 + [200.0**2] * 2)).mode()
+        mode, covariance = brute_force.Posterior(
+            x, LEAGUE.outcomes, np.diag([deviation**2] * 18 + [200.0**2] * 2)
+        ).mode()
         rows = {row.parameter: (row.estimate, row.std_error) for row in found if row.minute == minute and row.converged}
         expected = np.column_stack([mode, np.sqrt(np.diag(covariance))])
         np.testing.assert_allclose([rows[name] for name in names], expected, rtol=1e-6, atol=1e-5)
@@ -107,7 +113,9 @@ def test_trained_models_maximise_the_posterior_of_the_published_vectors(spark, m
     x, outcomes = np.array([row.x for row in vectors]), np.array([row.outcome for row in vectors])
     posterior = brute_force.Posterior(x, outcomes, brute_force.full_covariance(30))
     models = sorted(training.train_minute_models(spark, medium_folder).collect())
-    assert [(row.minute, row.n_train, len(row.beta_mean)) for row in models] == [(t, len(x), 16 * t + 2) for t in range(1, 91)]
+    assert [
+        (row.minute, row.n_train, len(row.beta_mean)) for row in models
+    ] == [(t, len(x), 16 * t + 2) for t in range(1, 91)]
     reached = posterior.value(np.array(models[29].beta_mean + models[29].delta_mean))
     assert reached == pytest.approx(posterior.value(posterior.mode()[0]), abs=0.02)
 
@@ -115,7 +123,9 @@ def test_trained_models_maximise_the_posterior_of_the_published_vectors(spark, m
 def test_nothing_is_fitted_without_all_three_outcomes(spark):
     with TrainingSet(LEAGUE.inputs(spark).where("outcome <> 0")) as matches:
         assert full.fit_minutes(matches) == []
-        for result in (full.event_effects(matches), compact.estimate_parameters(matches), compact.draw_parameters(matches)):
+        for result in (
+            full.event_effects(matches), compact.estimate_parameters(matches), compact.draw_parameters(matches)
+        ):
             assert result.isEmpty()
 
 

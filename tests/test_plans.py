@@ -10,14 +10,15 @@ from tests import brute_force
 from tests.builders import KICK_OFF, match, odd_tables, simulate_league, write_folder, write_table
 from tests.comparing import assert_matches_sql, assert_same_table, rows_of
 from touchline.cli import main
-from touchline.operators.cleaning import levels_of
+from touchline.operators.cleaning import impute, levels_of
 from touchline.operators.scaling import Scaler
 from touchline.plans import end_to_end, training
 from touchline.plans.extraction import export_league, extract_incidents
 from touchline.plans.prediction import evaluate, read_predictions
-from touchline.plans.preprocessing import preprocess_archive, preprocess_export
+from touchline.plans.preprocessing import prepare_features, preprocess_archive, preprocess_export, read_model_inputs
 from touchline.queries import extraction, features
 from touchline.schemas import INCIDENTS, MissingColumnsError
+from touchline.sources.exports import read_match_data
 from touchline.sources.tables import read_tables
 
 
@@ -35,7 +36,9 @@ def json_records(folder):
 
 def test_extraction_counts_and_lists_what_it_found(spark, tmp_path):
     logs = {"goal": "<goal><value><id>1</id></value><value/></goal>", "card": "<card>", "corner": "<corner>"}
-    source = write_folder(tmp_path / "in", {"match_details": [match(1, country_id=7, **logs), match(2, country_id=7), match(3)]})
+    source = write_folder(
+        tmp_path / "in", {"match_details": [match(1, country_id=7, **logs), match(2, country_id=7), match(3)]}
+    )
     found = extract_incidents(spark, source, str(tmp_path / "out"), country_id=7, columns=["goal", "card"])
     assert found[1:] == (2, 1, 1)
     assert rows_of(spark.read.parquet(str(tmp_path / "out" / "malformed_logs"))) == [(1, "card", "<card>")]
@@ -54,7 +57,9 @@ def test_the_export_is_plain_csv_and_a_second_run_replaces_it(spark, odd_folder,
         fields = [[row.get(column) for column in records[0]] for row in rows]
         texts = [["" if value is None or value != value else str(value) for value in row] for row in fields]
         assert sorted(list(record.values()) for record in records) == sorted(texts), name
-        summary |= {(name, column): (len(rows), sum(record[column] != "" for record in records)) for column in records[0]}
+        summary |= {
+            (name, column): (len(rows), sum(record[column] != "" for record in records)) for column in records[0]
+        }
     assert {row[:2]: row[2:] for row in extraction.extract_league_to_csv(spark, odd_folder).collect()} == summary
 
 
@@ -72,7 +77,9 @@ def test_features_from_the_archive_are_those_of_its_extracted_events(spark, requ
     folder = request.getfixturevalue(tables)
     given = {name: brute_force.read_rows(folder, name) for name in ("match_details", "player_attributes")}
     events = brute_force.incidents_in([row for row in given["match_details"] if row["country_id"] == 1729])
-    incidents = [dict(zip(INCIDENTS.names, row, strict=True), event_time=KICK_OFF, received_at=KICK_OFF) for row in events]
+    incidents = [
+        dict(zip(INCIDENTS.names, row, strict=True), event_time=KICK_OFF, received_at=KICK_OFF) for row in events
+    ]
     extracted = write_folder(tmp_path, {**given, "incidents": incidents})
     assert_matches_sql(features.archive_to_features(spark, folder), extracted, features.PREPARED_MATRIX_SQL)
 
@@ -87,6 +94,14 @@ def test_preprocessing_an_export_equals_preprocessing_its_archive(spark, small_f
     assert [fit.n for fit in Scaler.load(spark, str(tmp_path / "a" / "scaler")).columns] == [matrix.count()] * 2
 
 
+def test_a_saved_matrix_gives_the_model_inputs_of_its_source(spark, small_folder, tmp_path):
+    prepare_features(read_match_data(spark, small_folder), str(tmp_path))
+    saved, direct = read_model_inputs(spark, str(tmp_path)), impute(read_model_inputs(spark, small_folder))
+    assert rows_of(saved, "game_id", "events") == rows_of(direct, "game_id", "events")
+    assert_same_table(saved.drop("events").toArrow(), direct.drop("events").toArrow())
+    assert not saved.where("outcome IS NULL").isEmpty()
+
+
 def test_preprocessing_names_the_columns_that_an_export_lacks(spark, tmp_path):
     (tmp_path / "all_incidents.csv").write_text("id,game_id,type,elapsed\n")
     with pytest.raises(MissingColumnsError, match="subtype1, team"):
@@ -149,16 +164,19 @@ def test_a_run_resumes_at_its_first_unfinished_stage(spark, medium_folder, tmp_p
 
     split = spark.read.parquet(str(tmp_path / "features" / "matches"))
     assert rows_of(run.forecasts().where("minute = 90"), "game_id", "role") == rows_of(split, "game_id", "role")
-    assert spark.read.parquet(str(tmp_path / "train" / "models")).first().n_train == split.where("role = 'train'").count()
+    models = spark.read.parquet(str(tmp_path / "train" / "models"))
+    assert models.first().n_train == split.where("role = 'train'").count()
     brier = {record["minute"]: record["brier"] for record in json_records(tmp_path / "evaluate" / "metrics")}
     assert brier[90] < 0.5 < brier[5]
 
 
 def test_the_command_line_chains_its_jobs_through_files(spark, medium_folder, tmp_path, caplog):
     caplog.set_level(logging.INFO, "touchline")
-    export, models, forecasts, scores = (str(tmp_path / name) for name in ("export", "models", "forecasts", "scores"))
+    names = ("export", "matrix", "models", "forecasts", "scores")
+    export, matrix, models, forecasts, scores = (str(tmp_path / name) for name in names)
     main(["extract", medium_folder, export])
-    main(["train", export, models, "--minutes", "10", "80", "--weight-variance", "0.5"])
+    main(["preprocess", export, matrix])
+    main(["train", matrix, models, "--minutes", "10", "80", "--weight-variance", "0.5"])
     main(["predict", export, forecasts, "--models", models])
     main(["evaluate", export, scores, "--forecasts", forecasts])
     finished = read_predictions(spark, forecasts).where("true_outcome IS NOT NULL AND minute = 10").count()

@@ -5,11 +5,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.brute_force import read_rows
 from tests.comparing import assert_near_rank, rows_of, run_sql
-from touchline.operators.layout import collect_at_most, join_lookup
 from touchline.operators.quantiles import exact_quantiles
 from touchline.queries import chains, cleaning, events, shared_sql
 from touchline.session import local_table
@@ -31,38 +29,33 @@ def test_exact_quantiles_equal_numpy(spark, sort_rows):
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None, math.nan]]
     values = local_table(spark, [*rows, ("no value", None)], "name string, value double").repartition(5)
-    found = {name: quantiles for name, *quantiles in exact_quantiles(values, ["name"], "value", LEVELS, sort_rows).collect()}
+    found = {
+        name: quantiles for name, *quantiles in exact_quantiles(values, ["name"], "value", LEVELS, sort_rows).collect()
+    }
     assert found.keys() == groups.keys()
     for name, group in groups.items():
-        np.testing.assert_allclose(found[name], np.quantile(group, list(LEVELS.values())), rtol=1e-12, atol=1e-6 * ("gap" in name))
+        np.testing.assert_allclose(
+            found[name], np.quantile(group, list(LEVELS.values())), rtol=1e-12, atol=1e-6 * ("gap" in name)
+        )
 
 
 def test_infinite_values_have_their_rank(spark):
-    values = local_table(spark, [(1, -math.inf), (1, 2.0), (1, math.inf), (1, math.inf), (1, 1.0)], "key int, value double")
+    values = local_table(
+        spark, [(1, -math.inf), (1, 2.0), (1, math.inf), (1, math.inf), (1, 1.0)], "key int, value double"
+    )
     levels = {"least": 0.0, "median": 0.5, "hi": 0.975}
     assert rows_of(exact_quantiles(values, ["key"], "value", levels, sort_rows=1)) == [(1, -math.inf, 2.0, math.inf)]
 
 
-def test_a_salted_lookup_gives_the_rows_of_a_broadcast_one(spark):
-    facts = local_table(spark, [(n, n % 3 * n % 4) for n in range(100)], "id long, key long")
-    lookup = local_table(spark, [(0, "a"), (0, "b"), (2, "c"), (9, "d")], "key long, label string")
-    salted, broadcast = (join_lookup(facts, lookup, ["key"], 4, F.col("id"), limit) for limit in (3, 4))
-    assert rows_of(salted) == rows_of(broadcast) == rows_of(facts.join(lookup, "key"))
-
-
-def test_a_table_that_must_be_small_is_never_cut_short(spark):
-    assert len(collect_at_most(spark.range(3), 3, "rows")) == 3
-    with pytest.raises(ValueError, match="at most 3 rows"):
-        collect_at_most(spark.range(4), 3, "rows")
-
-
 @on_all_folders
 def test_feed_delays_are_within_their_rank_error(spark, request, tables):
     folder, delays = request.getfixturevalue(tables), defaultdict(list)
     for row in read_rows(folder, "incidents"):
         delays[row["type"]].append((row["received_at"] - row["event_time"]).total_seconds())
     rows = events.approx_feed_delay(spark, folder).collect()
-    assert {row.type: (row.n, row.max_delay) for row in rows} == {kind: (len(of), max(of)) for kind, of in delays.items()}
+    assert {row.type: (row.n, row.max_delay) for row in rows} == {
+        kind: (len(of), max(of)) for kind, of in delays.items()
+    }
     for row in rows:
         for value, level in ((row.p50, 0.5), (row.p95, 0.95), (row.p99, 0.99)):
             assert_near_rank(value, delays[row.type], level)

@@ -29,7 +29,9 @@ SNAPSHOTS = [
 
 @pytest.fixture
 def lineup(spark):
-    return table(spark, "match_details", [match(1, home_player_1=1, home_player_2=2, home_player_11=3, away_player_1=4)])
+    return table(
+        spark, "match_details", [match(1, home_player_1=1, home_player_2=2, home_player_11=3, away_player_1=4)]
+    )
 
 
 @pytest.fixture

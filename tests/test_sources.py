@@ -31,7 +31,9 @@ def database(path, script, insert=None, rows=()):
 
 
 def test_csv_keeps_text_and_all_64_bits(spark, tmp_path):
-    rows = [(text, 2**63 - 1 - n, [0.1, NAN, INF, None][n % 4], text) for n, text in enumerate([*ODD_TEXTS, "x" * 200_000])]
+    rows = [
+        (text, 2**63 - 1 - n, [0.1, NAN, INF, None][n % 4], text) for n, text in enumerate([*ODD_TEXTS, "x" * 200_000])
+    ]
     written = local_table(spark, rows, "first string, id long, value double, last string")
     write_csv(written, str(tmp_path / "out"))
     expected = [(text or None, n, None if value is NAN else value, text or None) for text, n, value, _ in rows]
@@ -77,7 +79,9 @@ def test_sqlite_columns_widen_to_hold_what_any_file_stores(spark, tmp_path):
     database(tmp_path / "a.sqlite", f"CREATE TABLE t {columns}", insert, [(1, 180, 5, "1990-01-02")])
     database(tmp_path / "b.db", f"CREATE TABLE t {columns} WITHOUT ROWID", insert, [(2, 182.88, "n/a", None)])
     database(tmp_path / "c.sqlite", f"CREATE TABLE t {columns}")
-    assert rows_of(read_sqlite(spark, tmp_path.as_uri(), "t")) == [(1, 180.0, "5", "1990-01-02"), (2, 182.88, "n/a", None)]
+    assert rows_of(read_sqlite(spark, tmp_path.as_uri(), "t")) == [
+        (1, 180.0, "5", "1990-01-02"), (2, 182.88, "n/a", None)
+    ]
     assert read_sqlite(spark, str(tmp_path / "c.*"), "t").count() == 0
 
 
@@ -133,9 +137,10 @@ def test_a_keyed_table_follows_a_dictionary_through_folds_gaps_and_repeats(spark
         expected |= changes
         assert rows_of(stored.read()) == sorted(expected.items())
         assert rows_of(stored.read(before=batch)) == earlier
+        assert rows_of(stored.last_changes()) == sorted(changes.items())
     needed = {path.name for path in tmp_path.iterdir() if str(path) not in stored.superseded_folders()}
     assert needed == {"batches-0-7", "batches-8-10"}
-    assert rows_of(stored.read(matching=local_table(spark, [(1,)], "key int"))) == [(1, 10)]
+    assert rows_of(stored.read(only=lambda rows: rows.where("key = 1"))) == [(1, 10)]
 
 
 def test_half_written_batches_are_invisible_and_written_again(spark, tmp_path):

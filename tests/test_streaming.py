@@ -106,7 +106,9 @@ def one_match(spark):
     models = MinuteModels.from_rows(
         (t, [weights.gauss(0, 1) for _ in range(16 * t + 2)], [-5.0, 5.0], 70.0, 5.0, 70.0, 5.0) for t in range(1, 91)
     )
-    strengths = local_table(spark, [(1, 75.0, None)], "game_id long, home_team_strength double, away_team_strength double")
+    strengths = local_table(
+        spark, [(1, 75.0, None)], "game_id long, home_team_strength double, away_team_strength double"
+    )
     return table(spark, "match_details", [match(1)]), strengths, models
 
 

@@ -57,13 +57,15 @@ def test_a_trial_saves_its_split_metrics_and_grid_search(spark, trial):
     assert rows_of(split) == rows_of(predictions.select("game_id", "true_outcome", "role").distinct())
     assert rows_of(metrics.selectExpr("tp + fp + fn + tn").distinct()) == [(split.where("role = 'test'").count(),)]
     assert spark.read.json(str(output / "brier")).count() == 3 * 2
-    search = spark.read.json(str(output / "grid_search")).where(F.col("minute") == MINUTE).sort("validation_brier").collect()
-    assert [row.chosen for row in search] == [True, False, False, False]
+    search = spark.read.json(str(output / "grid_search")).where(F.col("minute") == MINUTE)
+    assert [row.chosen for row in search.sort("validation_brier").collect()] == [True, False, False, False]
 
 
 def test_test_results_never_affect_a_prediction(inputs, trial, tmp_path):
     reversed_tests = F.when(holdout_role(0.3) == "test", -F.col("outcome")).otherwise(F.col("outcome"))
-    again, _ = run_trial(inputs.withColumn("outcome", reversed_tests), str(tmp_path), minutes=[2, MINUTE], test_share=0.3)
+    again, _ = run_trial(
+        inputs.withColumn("outcome", reversed_tests), str(tmp_path), minutes=[2, MINUTE], test_share=0.3
+    )
     assert_same_table(again.drop("true_outcome").toArrow(), trial[1].drop("true_outcome").toArrow())
 
 
@@ -111,7 +113,9 @@ def test_each_team_is_forecast_by_a_fit_without_its_matches(spark, request, tabl
     for team in {team for row in matches.rows for team in row["teams"]} - {None}:
         played = np.array([team in row["teams"] for row in matches.rows])
         if (league & played).any():
-            expected |= {(team, game): row for game, row in matches.forecasts(league & ~played, league & played).items()}
+            expected |= {
+                (team, game): row for game, row in matches.forecasts(league & ~played, league & played).items()
+            }
     found = validation.leave_team_out(read_match_data(spark, folder), str(tmp_path), 1729, [MINUTE], PRECISE)
     assert_forecasts(found, "held_out_team", expected)
     assert spark.read.json(str(tmp_path / "brier")).count() == len({team for team, _ in expected})

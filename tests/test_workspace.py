@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from touchline.workspace import claim_folder, cut_lineage, new_folder, read_note, shared_folder
+from touchline.workspace import claim_folder, cut_lineage, new_folder, read_note, save_parquet, shared_folder
 
 
 def session_on(master, settings):
@@ -13,7 +13,8 @@ def session_on(master, settings):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert new_folder(session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"}), "x").startswith("hdfs:///shared/x-")
+    named = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+    assert new_folder(named, "x").startswith("hdfs:///shared/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_on("yarn", {}))
 
@@ -33,3 +34,13 @@ def test_a_folder_takes_one_set_of_settings(spark, tmp_path):
 def test_a_half_written_note_counts_as_absent(spark, tmp_path):
     (tmp_path / "note").write_text('{"cut": ')
     assert read_note(spark, str(tmp_path / "note")) is None
+
+
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
+    for rows in (5, 3):
+        assert save_parquet(spark.range(rows), str(tmp_path / "out")).count() == rows
+    (tmp_path / "out" / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "out", tmp_path / "out" / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            save_parquet(spark.range(1), str(path))
+    assert (tmp_path / "out" / "notes.txt").read_text() == "keep me"

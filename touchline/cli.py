@@ -8,9 +8,9 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from touchline.models.full import ModelSettings
-from touchline.models.inputs import finished_inputs, model_inputs
 from touchline.operators.splits import DEFAULT_SEED, TEST_SHARE
-from touchline.plans import baselines, end_to_end, extraction, prediction, preprocessing, sampling, training, validation
+from touchline.plans import baselines, end_to_end, extraction, prediction, sampling, training, validation
+from touchline.plans.preprocessing import prepare_features, read_model_inputs
 from touchline.session import build_session
 from touchline.sources.exports import read_match_data
 from touchline.vocabulary import ALL_MINUTES, DEFAULT_COUNTRY, QUARTER_HOURS
@@ -18,6 +18,7 @@ from touchline.workspace import child, exists
 
 ARCHIVE = "a SQLite file, a folder of them, or a folder of Parquet tables"
 MATCH_DATA = "a folder that the extract job wrote, or a folder of Parquet tables"
+FEATURES = "a folder that the preprocess or the extract job wrote, or a folder of Parquet tables"
 
 
 def _settings(kind: type, options: argparse.Namespace):
@@ -32,38 +33,40 @@ def extract(spark: SparkSession, options: argparse.Namespace) -> None:
 def preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
     """build, clean, scale and save the wide feature matrix"""
     data = read_match_data(spark, options.source)
-    preprocessing.prepare_features(data, options.output, options.impute, options.strict)
+    prepare_features(data, options.output, options.impute, options.strict)
 
 
 def train(spark: SparkSession, options: argparse.Namespace) -> None:
     """fit and save one model per minute, keeping those already saved"""
-    inputs, settings = finished_inputs(*read_match_data(spark, options.source)), _settings(ModelSettings, options)
+    inputs, settings = read_model_inputs(spark, options.source), _settings(ModelSettings, options)
     training.train_models(inputs, options.output, settings, options.minutes, options.test_share, options.seed)
 
 
 def sample(spark: SparkSession, options: argparse.Namespace) -> None:
     """run the Gibbs sampler until it converges and save thinned draws"""
-    inputs = finished_inputs(*read_match_data(spark, options.source))
+    inputs = read_model_inputs(spark, options.source)
     sampler, model = _settings(sampling.SamplerSettings, options), _settings(ModelSettings, options)
     sampling.sample_until_converged(inputs, options.output, sampler, model, options.minutes)
 
 
 def predict(spark: SparkSession, options: argparse.Namespace) -> None:
     """forecast every match and minute with saved models"""
-    inputs = model_inputs(*read_match_data(spark, options.source))
+    inputs = read_model_inputs(spark, options.source)
     prediction.predict(training.load_models(spark, options.models), inputs, options.output)
 
 
 def evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
     """score forecasts against final results"""
-    predicted = exists(spark, child(options.forecasts, prediction.PREDICTIONS_FOLDER))
-    forecasts = prediction.read_predictions(spark, options.forecasts) if predicted else spark.read.parquet(options.forecasts)
+    if exists(spark, child(options.forecasts, prediction.PREDICTIONS_FOLDER)):
+        forecasts = prediction.read_predictions(spark, options.forecasts)
+    else:
+        forecasts = spark.read.parquet(options.forecasts)
     prediction.evaluate(forecasts, read_match_data(spark, options.source).matches, options.output)
 
 
 def compare(spark: SparkSession, options: argparse.Namespace) -> None:
     """train and test the Bayesian model and its baselines on one split"""
-    inputs = finished_inputs(*read_match_data(spark, options.source))
+    inputs = read_model_inputs(spark, options.source)
     baselines.run_trial(inputs, options.output, options.models, options.minutes, options.test_share, options.seed)
 
 
@@ -114,11 +117,11 @@ def build_parser() -> argparse.ArgumentParser:
     cleaning = add(preprocess, MATCH_DATA)
     cleaning.add_argument("--impute", default="mean", choices=["mean", "median", "approx_median", "zero"])
     cleaning.add_argument("--strict", action="store_true", help="fail on events with no minute")
-    add(train, MATCH_DATA, ModelSettings, minutes=ALL_MINUTES, test_share=0.0, seed=DEFAULT_SEED)
-    add(sample, MATCH_DATA, ModelSettings, sampling.SamplerSettings, minutes=ALL_MINUTES)
-    add(predict, MATCH_DATA).add_argument("--models", required=True, help="a table of saved models")
+    add(train, FEATURES, ModelSettings, minutes=ALL_MINUTES, test_share=0.0, seed=DEFAULT_SEED)
+    add(sample, FEATURES, ModelSettings, sampling.SamplerSettings, minutes=ALL_MINUTES)
+    add(predict, FEATURES).add_argument("--models", required=True, help="a table of saved models")
     add(evaluate, MATCH_DATA).add_argument("--forecasts", required=True, help="the predict job's output, or Parquet")
-    trial = add(compare, MATCH_DATA, minutes=QUARTER_HOURS, **holdout)
+    trial = add(compare, FEATURES, minutes=QUARTER_HOURS, **holdout)
     trial.add_argument("--models", nargs="+", default=baselines.MODEL_NAMES, choices=baselines.MODEL_NAMES)
     add(leave_team_out, MATCH_DATA, ModelSettings, country=DEFAULT_COUNTRY, minutes=QUARTER_HOURS)
     add(backtest, MATCH_DATA, ModelSettings, minutes=QUARTER_HOURS)

@@ -1,4 +1,7 @@
-"""Column names taken literally, and missing values."""
+"""Column names taken literally, array literals, and missing values."""
+
+import re
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +18,19 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def rewritten(table: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """The table with some of its columns replaced by SQL expressions; names that it lacks are ignored."""
+    return table.selectExpr(
+        *(f"{expressions[name]} AS {quoted(name)}" if name in expressions else quoted(name) for name in table.columns)
+    )
+
+
+def constants(values: Iterable, kind: str = "STRING") -> Column:
+    """An array literal of a SQL type. It is parsed from one text, where ``lit`` makes a call per item."""
+    items = ("'" + re.sub(r"([\\'{])", r"\\\1", str(value)) + "'" for value in values)
+    return F.expr(f"CAST(array({', '.join(items)}) AS ARRAY<{kind}>)")
+
+
 def is_floating(field: T.StructField) -> bool:
     """Whether a field can hold NaN."""
     return isinstance(field.dataType, T.DoubleType | T.FloatType)
@@ -38,13 +54,7 @@ def is_finite(value: Column) -> Column:
 
 def with_plain_nulls(table: DataFrame) -> DataFrame:
     """The table with NaN and empty text turned into null, the one gap that every format can hold."""
-
-    def plain(field: T.StructField) -> str:
-        name = quoted(field.name)
-        if is_floating(field):
-            return f"if(isnan({name}), NULL, {name}) AS {name}"
-        if isinstance(field.dataType, T.StringType):
-            return f"nullif({name}, '') AS {name}"
-        return name
-
-    return table.selectExpr(*map(plain, table.schema))
+    floats = [field.name for field in table.schema if is_floating(field)]
+    texts = [field.name for field in table.schema if isinstance(field.dataType, T.StringType)]
+    gaps = dict.fromkeys(floats, "float('NaN')") | dict.fromkeys(texts, "''")
+    return rewritten(table, {name: f"nullif({quoted(name)}, {gap})" for name, gap in gaps.items()})

@@ -31,17 +31,15 @@ TAIL_DENOMINATOR = (
 TAIL_END = 40.0
 
 
-def _polynomial(coefficients: tuple[float, ...], at: Column) -> Column:
-    return reduce(lambda total, coefficient: total * at + coefficient, coefficients)
+def _polynomial(coefficients: tuple[float, ...], at: str) -> str:
+    return reduce(lambda total, coefficient: f"({total} * {at} + {coefficient})", (f"{c!r}D" for c in coefficients))
 
 
-def normal_cdf(z: Column) -> Column:
-    """The chance that a standard normal value lies below ``z``.
+def normal_cdf(z: str) -> Column:
+    """The chance that a standard normal value lies below the SQL expression ``z``.
 
-    The expression has no branches, so generated code evaluates ``z`` once.
+    The result has no branches, so generated code evaluates ``z`` once.
     """
-    distance = F.least(F.abs(z), F.lit(TAIL_END))
-    ratio = _polynomial(TAIL_NUMERATOR, distance) / _polynomial(TAIL_DENOMINATOR, distance)
-    tail = F.exp(-0.5 * distance * distance) * ratio
-    above = (z > 0).cast("double")
-    return above + (1.0 - 2.0 * above) * tail
+    distance = f"least(abs({z}), {TAIL_END}D)"
+    ratio = f"{_polynomial(TAIL_NUMERATOR, distance)} / {_polynomial(TAIL_DENOMINATOR, distance)}"
+    return F.expr(f"abs(double(({z}) > 0) - exp(-0.5D * {distance} * {distance}) * {ratio})")

@@ -1,4 +1,4 @@
-"""Match results, and forecasts of them."""
+"""Match results, and forecasts of them. Arguments are column names or SQL expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,14 +7,14 @@ from touchline.functions.normal import normal_cdf
 from touchline.vocabulary import DRAW, LOSS, OUTCOMES, PROBABILITIES, WIN
 
 
-def outcome_of(home_goals: Column, away_goals: Column) -> Column:
-    """Win, draw or loss for the home team; null if either score is."""
-    return F.when(home_goals > away_goals, WIN).when(home_goals == away_goals, DRAW).when(home_goals < away_goals, LOSS)
+def outcome_of(home: str, away: str) -> Column:
+    """Win, draw or loss for the home team by both sides' goals; null if either number is."""
+    return F.expr(f"int({home} > {away}) - int({home} < {away})")
 
 
 def recorded_outcome() -> Column:
     """The result by a match's recorded score; null for a match without one."""
-    return outcome_of(F.col("home_team_goal"), F.col("away_team_goal"))
+    return outcome_of("home_team_goal", "away_team_goal")
 
 
 def matrix_label() -> Column:
@@ -22,15 +22,15 @@ def matrix_label() -> Column:
     return F.coalesce(recorded_outcome(), F.lit(LOSS))
 
 
-def outcome_between(latent: Column, lower: Column, upper: Column) -> Column:
+def outcome_between(latent: str, lower: str, upper: str) -> Column:
     """The class whose interval holds the latent score, which need not be the likeliest class."""
-    return F.when(latent < lower, LOSS).when(latent >= upper, WIN).otherwise(DRAW)
+    return F.expr(f"CASE WHEN {latent} < {lower} THEN {LOSS} WHEN {latent} >= {upper} THEN {WIN} ELSE {DRAW} END")
 
 
-def outcome_chances(latent: Column, lower: Column, upper: Column, spread: Column | float) -> dict[str, Column]:
+def outcome_chances(latent: str, lower: str, upper: str, spread: str | float) -> dict[str, Column]:
     """The three probability columns for a latent score with normal noise of the given spread."""
-    loss = normal_cdf((lower - latent) / spread)
-    win = normal_cdf((latent - upper) / spread)
+    loss = normal_cdf(f"({lower} - ({latent})) / double({spread})")
+    win = normal_cdf(f"({latent} - ({upper})) / double({spread})")
     return dict(zip(PROBABILITIES, (loss, F.greatest(1.0 - loss - win, F.lit(0.0)), win), strict=True))
 
 
@@ -40,9 +40,7 @@ def likeliest_outcome() -> Column:
     return F.when((loss >= draw) & (loss >= win), LOSS).when(draw >= win, DRAW).otherwise(WIN)
 
 
-def brier_error(truth: Column) -> Column:
+def brier_error(truth: str | int = "true_outcome") -> Column:
     """A forecast's squared error, summed over the three classes: 0 at best and 2 at worst."""
-    misses = [
-        F.col(name) - (truth == outcome).cast("double") for name, outcome in zip(PROBABILITIES, OUTCOMES, strict=True)
-    ]
-    return sum(miss * miss for miss in misses)
+    classes = zip(PROBABILITIES, OUTCOMES, strict=True)
+    return F.expr(" + ".join(f"pow({name} - double({truth} = {outcome}), 2)" for name, outcome in classes))

@@ -9,34 +9,29 @@ from pyspark.sql import functions as F
 
 from touchline.vocabulary import MATCH_MINUTES
 
-
-def series_name() -> Column:
-    """The name of a row's series, such as ``Away_card_y``."""
-    return F.concat("team_ha", F.lit("_"), "type")
+# The name of a row's series, such as ``Away_card_y``.
+SERIES_NAME = "concat(team_ha, '_', type)"
 
 
 def every_minute() -> Column:
     """A generator of one row per match minute."""
-    return F.explode(F.sequence(F.lit(1), F.lit(MATCH_MINUTES)))
+    return F.expr(f"explode(sequence(1, {MATCH_MINUTES}))")
 
 
 def gather_steps() -> Column:
     """An aggregate of per-minute counts into steps. Its input has at most one row per minute."""
-    return F.sort_array(F.collect_list(F.struct("minute", "n")))
-
-
-def running_totals(steps: Column) -> Column:
-    """The 90 running totals of a series; all zero if it is null."""
-    zeros = F.array_repeat(F.lit(0).cast("long"), MATCH_MINUTES)
-
-    def climb(totals: Column, step: Column) -> Column:
-        earlier = step["minute"] - 1
-        level = totals[MATCH_MINUTES - 1] + step["n"]
-        return F.concat(F.slice(totals, 1, earlier), F.array_repeat(level, MATCH_MINUTES - earlier))
-
-    return F.coalesce(F.aggregate(steps, zeros, climb), zeros)
-
-
-def gain_at(totals: Column, minute: Column) -> Column:
-    """What one minute adds to an array of running totals."""
-    return F.get(totals, minute - 1) - F.coalesce(F.get(totals, minute - 2), F.lit(0))
+    return F.expr("sort_array(collect_list(struct(minute, n)))")
+
+
+def running_totals(steps: str) -> str:
+    """SQL for the 90 running totals of a series, one flat stretch per step; all zero if it is null."""
+    return f"""coalesce(
+        aggregate(
+            {steps},
+            struct(CAST(array() AS ARRAY<ARRAY<BIGINT>>) AS stretches, 1 AS since, 0L AS total),
+            (sums, step) -> struct(
+                sums.stretches || array(array_repeat(sums.total, step.minute - sums.since)) AS stretches,
+                step.minute AS since,
+                sums.total + step.n AS total),
+            sums -> flatten(sums.stretches || array(array_repeat(sums.total, {MATCH_MINUTES + 1} - sums.since)))),
+        array_repeat(0L, {MATCH_MINUTES}))"""

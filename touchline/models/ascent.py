@@ -118,4 +118,15 @@ def inverse_factor(matrix: np.ndarray) -> np.ndarray:
     A leading block of R does the same for the matrix's leading block. A trace of extra weight on the
     diagonal keeps the factor computable when one match has counts that dwarf all others.
     """
-    return np.tril(np.linalg.inv(np.linalg.cholesky(matrix + np.diag(np.diag(matrix)) * 1e-12)))
+    return _invert_lower(np.linalg.cholesky(matrix + np.diag(np.diag(matrix) * 1e-12)))
+
+
+def _invert_lower(lower: np.ndarray) -> np.ndarray:
+    """Invert a lower-triangular matrix in place, by halves; NumPy's general inverse takes four times as long."""
+    half = len(lower) // 2
+    if half < 32:
+        lower[:] = np.tril(np.linalg.inv(lower))
+    else:
+        first, second = _invert_lower(lower[:half, :half]), _invert_lower(lower[half:, half:])
+        lower[half:, :half] = -second @ lower[half:, :half] @ first
+    return lower

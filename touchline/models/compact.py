@@ -7,6 +7,7 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -116,9 +117,7 @@ def draw_parameters(
     if training.folds:
         fit = _find_modes(training, minutes, settings)
         randoms = [np.random.default_rng([seed, minute]) for minute in minutes]
-        proposed = [
-            _propose(*model, burn_in + draws * thinning) for model in zip(fit.point, fit.curvature, randoms, strict=True)
-        ]
+        proposed = map(partial(_propose, steps=burn_in + draws * thinning), fit.point, fit.curvature, randoms)
         proposals, log_densities = map(np.stack, zip(*proposed, strict=True))
         log_weights = _log_posteriors(training, minutes, proposals, settings) - log_densities
         for minute, points, weights, random in zip(minutes.tolist(), proposals, log_weights, randoms, strict=True):

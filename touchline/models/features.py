@@ -1,40 +1,70 @@
-"""Model inputs as dense vectors, cut at given minutes, for export and for MLlib."""
+"""Between sparse model inputs and their dense forms: vectors cut at a minute, and the wide matrix."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.series import running_totals
-from touchline.models.inputs import FEATURE_COLUMNS, N_SERIES
+from touchline.models.inputs import (
+    EVENTS_TYPE,
+    N_SERIES,
+    as_events,
+    blocks,
+    counts_of,
+    strengths_of,
+    values_of,
+    with_arrays,
+)
 from touchline.models.passes import Fold, describe_folds
-from touchline.schemas import checked_minutes
-from touchline.vocabulary import STRENGTHS
+from touchline.operators.matrix import LABEL, CountLayout
+from touchline.operators.scaling import Scaler
+from touchline.schemas import checked_minutes, require_columns
+from touchline.vocabulary import MODELLED_TYPES, STRENGTHS
 
+# The vector columns, and whether each holds running counts or every minute's own.
+VECTORS = {"x": True, "x_per_minute": False}
 
-def vectors_at_minutes(inputs: DataFrame, minutes: Sequence[int], fold: Fold | None = None) -> DataFrame:
-    """One row per match and minute t, with the vectors ``x`` and ``x_per_minute`` of 16t + 2 entries.
 
-    They hold running or per-minute counts, minute by minute, and then both strengths as ``fold`` scales
-    them; by default the scaler is fitted on the inputs. Each match is expanded once and then sliced.
+def vectors_at_minutes(
+    inputs: DataFrame, minutes: Sequence[int], fold: Fold | None = None, vectors: Sequence[str] = tuple(VECTORS)
+) -> DataFrame:
+    """One row per match and minute t, with vectors of 16t + 2 entries.
+
+    They hold the counts, minute by minute, and then both strengths as ``fold`` scales them; by default the
+    scaler is fitted on the inputs. Each match is expanded once and then sliced.
     """
     minutes = checked_minutes(minutes)
-    fold = fold or next(iter(describe_folds(inputs)), Fold(0, (0, 0, 0), (0.0, 0.0), (1.0, 1.0)))
-    scalers = zip(STRENGTHS, fold.means, fold.scales, strict=True)
-    strengths = F.array(*(F.coalesce((F.col(name) - mean) / scale, F.lit(0.0)) for name, mean, scale in scalers))
-
-    def totals_of(series: Column) -> Column:
-        return running_totals(F.filter("events", lambda event: event["series"] == series))
-
-    def cut(counts: str) -> Column:
-        return F.concat(F.slice(counts, 1, F.col("minute") * N_SERIES), strengths)
-
-    one_minute = ", ".join(f"double(totals[{series}][at])" for series in range(N_SERIES))
-    return (
-        inputs.withColumn("totals", F.transform(F.sequence(F.lit(0), F.lit(N_SERIES - 1)), totals_of))
-        .withColumn("running", F.expr(f"flatten(transform(sequence(0, {minutes[-1] - 1}), at -> array({one_minute})))"))
-        .withColumn("own", F.expr(f"transform(running, (total, at) -> total - coalesce(get(running, at - {N_SERIES}), 0))"))
-        .withColumn("minute", F.explode(F.lit(minutes)))
-        .withColumns({"x": cut("running"), "x_per_minute": cut("own")})
-        .drop("totals", "running", "own", *FEATURE_COLUMNS)
-    )
+    fold = fold or next(iter(describe_folds(inputs)), None)
+
+    def expand(block: pa.RecordBatch) -> dict[str, np.ndarray]:
+        counts = {name: counts_of(block, minutes[-1], VECTORS[name]).reshape(block.num_rows, -1) for name in vectors}
+        return {**counts, "strengths": strengths_of(block, fold.means, fold.scales)[:, 0]}
+
+    cuts = {name: F.concat(F.slice(name, 1, F.col("minute") * N_SERIES), "strengths") for name in vectors}
+    expanded = with_arrays(inputs, [*vectors, "strengths"], expand)
+    return expanded.withColumn("minute", F.explode(F.lit(minutes))).withColumns(cuts).drop("strengths")
+
+
+def inputs_from_matrix(matrix: DataFrame, scaler: Scaler = Scaler(())) -> DataFrame:
+    """Model inputs from a wide feature matrix, with any scaling by ``scaler`` undone on the strengths.
+
+    Only the columns of the modelled types are read; a type that the matrix lacks counts as zero.
+    """
+    require_columns(matrix, ["game_id", *STRENGTHS, LABEL], "the feature matrix")
+    present, fits = set(matrix.columns), {fit.column_name: fit for fit in scaler.columns}
+    counts = [name if name in present else "0" for name in CountLayout(MODELLED_TYPES).columns]
+    strengths = [
+        (F.col(name) * fits[name].scale + fits[name].mean if name in fits else F.col(name)).alias(name)
+        for name in STRENGTHS
+    ]
+    totals = F.expr(f"CAST(array({', '.join(counts)}) AS ARRAY<BIGINT>)").alias("totals")
+    packed = matrix.select("game_id", *strengths, F.col(LABEL).alias("outcome"), totals)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            running = values_of(block, "totals").reshape(block.num_rows, -1, N_SERIES)
+            yield block.drop_columns("totals").append_column("events", as_events(np.diff(running, axis=1, prepend=0)))
+
+    return packed.mapInArrow(thin_out, packed.drop("totals").schema.add("events", EVENTS_TYPE))

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import constants
 from touchline.functions.outcomes import outcome_between, outcome_chances
 from touchline.models.inputs import FEATURE_COLUMNS, N_SERIES, counts_of, strengths_of, with_arrays
 from touchline.operators.layout import collect_at_most
@@ -66,21 +67,16 @@ class MinuteModels:
         return {"latents": counts @ self.count_weights.T + by_strength}
 
 
-def constants(values: Iterable, kind: str) -> Column:
-    """Numbers as an array literal, parsed from one string so that long arrays are cheap to build."""
-    return F.expr(f"CAST(array({', '.join(repr(str(value)) for value in values)}) AS ARRAY<{kind}>)")
+def _cutoff_columns(cutoffs: np.ndarray) -> dict[str, Column]:
+    ends = zip(("_lower", "_upper"), cutoffs.T, strict=True)
+    return {name: constants(values, "DOUBLE")[F.col("model_place")] for name, values in ends}
 
 
-def with_forecast(scores: DataFrame, minutes: np.ndarray, cutoffs: np.ndarray, spread: Column | float) -> DataFrame:
+def with_forecast(scores: DataFrame, minutes: np.ndarray, cutoffs: np.ndarray, spread: str | float) -> DataFrame:
     """Add ``minute``, the class and the probabilities to rows with a ``latent`` and a ``model_place``."""
-    place, latent = F.col("model_place"), F.col("latent")
-    lower, upper = F.col("_lower"), F.col("_upper")
-    looked_up = {
-        "minute": constants(minutes, "INT")[place],
-        "_lower": constants(cutoffs[:, 0], "DOUBLE")[place],
-        "_upper": constants(cutoffs[:, 1], "DOUBLE")[place],
-    }
-    verdict = {"predicted_outcome": outcome_between(latent, lower, upper), **outcome_chances(latent, lower, upper, spread)}
+    edges = ("latent", "_lower", "_upper")
+    looked_up = {"minute": constants(minutes, "INT")[F.col("model_place")], **_cutoff_columns(cutoffs)}
+    verdict = {"predicted_outcome": outcome_between(*edges), **outcome_chances(*edges, spread)}
     return scores.withColumns(looked_up).withColumns(verdict).drop("_lower", "_upper")
 
 
@@ -107,25 +103,16 @@ def event_contributions(inputs: DataFrame, models: MinuteModels) -> DataFrame:
         .select("game_id", "latents", F.inline("events"))
         .withColumn("model_place", constants(place_by_minute, "INT")[F.col("minute")])
         .where(place >= 0)
-        .withColumns(
-            {
-                "latent": F.col("latents")[place],
-                "shift": F.col("n") * weights[place * N_SERIES + series],
-                "lower": constants(models.cutoffs[:, 0], "DOUBLE")[place],
-                "upper": constants(models.cutoffs[:, 1], "DOUBLE")[place],
-            }
-        )
-    )
-    after, before = (
-        outcome_chances(latent, F.col("lower"), F.col("upper"), models.noise)
-        for latent in (F.col("latent"), F.col("latent") - shift)
+        .withColumns({"latent": F.col("latents")[place], "shift": F.col("n") * weights[place * N_SERIES + series]})
+        .withColumns(_cutoff_columns(models.cutoffs))
     )
+    after, before = (outcome_chances(at, "_lower", "_upper", models.noise) for at in ("latent", "latent - shift"))
     # The shift gives the direction, which the difference of two nearly equal chances might get wrong.
     return events.select(
         "game_id",
         "minute",
-        F.lit(list(MODELLED_TYPES))[series % len(MODELLED_TYPES)].alias("type"),
-        F.lit(list(SIDES))[(series >= len(MODELLED_TYPES)).cast("int")].alias("team_ha"),
+        constants(MODELLED_TYPES)[series % len(MODELLED_TYPES)].alias("type"),
+        constants(SIDES)[(series >= len(MODELLED_TYPES)).cast("int")].alias("team_ha"),
         "n",
         (F.signum(shift) * F.abs(after["prob_win"] - before["prob_win"])).alias("home_win_change"),
         (F.signum(-shift) * F.abs(after["prob_loss"] - before["prob_loss"])).alias("away_win_change"),

@@ -3,10 +3,11 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml import Model
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from touchline.models.passes import TrainingSet
 from touchline.operators.scoring import mean_error
 from touchline.operators.splits import DEFAULT_SEED, holdout_role
 from touchline.schemas import checked_minutes
-from touchline.session import local_table, run_together
+from touchline.session import cached, local_table, run_together
 from touchline.vocabulary import LOSS, OUTCOMES, PROBABILITIES
 
 log = logging.getLogger(__name__)
@@ -27,11 +28,15 @@ SEARCH_SCHEMA = "minute int, feature_share double, max_depth int, validation_bri
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The grid, the size of each forest, and the share of training matches that validates the grid."""
+    """The grid, the share of training matches that validates it, and the size of the forests.
+
+    Smaller forests are enough to rank the settings.
+    """
 
     feature_shares: tuple[float, ...] = (0.05, 0.2)
     max_depths: tuple[int, ...] = (4, 6)
     trees: int = 30
+    search_trees: int = 10
     bins: int = 16
     validation_share: float = 0.2
     seed: int = DEFAULT_SEED
@@ -53,18 +58,22 @@ def random_forest(
     validates = holdout_role(settings.validation_share, ~settings.seed) == "test"
 
     def vectors(matches: DataFrame, minute: int) -> DataFrame:
-        rows = vectors_at_minutes(matches, [minute], fold)
-        return rows.withColumn("features", array_to_vector(F.col("x"))).drop("x", "x_per_minute")
+        rows = vectors_at_minutes(matches, [minute], fold, ["x"])
+        return rows.withColumn("features", array_to_vector(F.col("x"))).drop("x")
 
-    def grow(examples: DataFrame, feature_share: float, max_depth: int) -> RandomForestClassificationModel:
+    def grow(examples: DataFrame, trees: int, feature_share: float, max_depth: int) -> Model:
         return RandomForestClassifier(
-            numTrees=settings.trees,
+            numTrees=trees,
             featureSubsetStrategy=str(float(feature_share)),
             maxDepth=max_depth,
             maxBins=settings.bins,
             seed=settings.seed,
         ).fit(examples)
 
+    def validate(examples: DataFrame, choice: tuple[float, int]) -> float:
+        forest = grow(examples.where("NOT validates"), settings.search_trees, *choice)
+        return _chances(forest, examples.where("validates")).agg(mean_error()).first()[0]
+
     def tune(minute: int) -> tuple[DataFrame, list[tuple]]:
         examples = vectors(training.rows, minute).select(
             "features",
@@ -72,19 +81,13 @@ def random_forest(
             F.col("outcome").alias("true_outcome"),
             validates.alias("validates"),
         )
-        fitting, validation = examples.where("NOT validates"), examples.where("validates")
-        examples.persist()
-        try:
+        with cached(examples):
             scores = [None] * len(grid)
             if examples.select("validates").distinct().count() == 2:
-                scores = run_together(
-                    spark, lambda choice: _chances(grow(fitting, *choice), validation).agg(mean_error()).first()[0], grid
-                )
+                scores = run_together(spark, partial(validate, examples), grid)
             best = 0 if None in scores else scores.index(min(scores))
-            forest = grow(examples, *grid[best])
-        finally:
-            examples.unpersist()
-        log.info("minute %d: chose %s by the validation scores %s", minute, grid[best], dict(zip(grid, scores, strict=True)))
+            forest = grow(examples, settings.trees, *grid[best])
+        log.info("minute %d: the settings %s scored %s, so %s is chosen", minute, grid, scores, grid[best])
         search = [(minute, *grid[place], scores[place], place == best) for place in range(len(grid))]
         return _chances(forest, vectors(inputs, minute)), search
 
@@ -95,7 +98,7 @@ def random_forest(
     )
 
 
-def _chances(forest: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:
+def _chances(forest: Model, rows: DataFrame) -> DataFrame:
     chances = vector_to_array(F.col("probability"))
     columns = [chances[place].alias(name) for place, name in enumerate(PROBABILITIES)]
     return forest.transform(rows).select(*rows.drop("features").columns, *columns)

@@ -186,9 +186,9 @@ def _log_posterior(training: TrainingSet, folds: Sequence[Fold], minutes: np.nda
             latent = points[:, 1] + by_strength + counts @ points[:, FIRST_COUNT:].T
             likelihood = Likelihood(values_of(block, "outcome"), latent, points[:, 0], noise)
             trains = values_of(block, "trains")[:, places[models]]
-            log_chance, gap_slope, slope = (np.where(trains, term, 0) for term in (likelihood.log_chance, *likelihood.slopes()))
-            parts = [gap_slope.sum(axis=0), slope.sum(axis=0), np.einsum("nm,nms->ms", slope, strengths), slope.T @ counts]
-            return [log_chance.sum(axis=0), np.column_stack(parts)]
+            gap_slope, slope = (np.where(trains, term, 0) for term in likelihood.slopes())
+            leading = [gap_slope.sum(axis=0), slope.sum(axis=0), np.einsum("nm,nms->ms", slope, strengths)]
+            return [likelihood.log_chance.sum(axis=0, where=trains), np.column_stack([*leading, slope.T @ counts])]
 
         value, gradient = training.sum(kernel)
         drag = settings.prior_drag(points, minutes[models])
@@ -248,6 +248,6 @@ def event_effects(training: TrainingSet, settings: ModelSettings = ModelSettings
         effects = fit.point[0, FIRST_COUNT:]
         errors = np.sqrt(np.diag(np.linalg.inv(fit.curvature[0])))[FIRST_COUNT:]
         cells = [(side, kind, minute) for minute in ALL_MINUTES for side in SIDES for kind in MODELLED_TYPES]
-        rows = [(*cell, effect, error, effect / error) for cell, effect, error in zip(cells, effects, errors, strict=True)]
+        rows = [(*cell, *numbers) for cell, *numbers in zip(cells, effects, errors, effects / errors, strict=True)]
     schema = "team_ha string, type string, minute int, effect double, std_error double, scaled_effect double"
     return local_table(training.rows.sparkSession, rows, schema)

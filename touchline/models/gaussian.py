@@ -1,10 +1,12 @@
 """The standard normal distribution on NumPy arrays, for use inside tasks."""
 
+import math
+
 import numpy as np
 
 from touchline.functions.normal import TAIL_DENOMINATOR, TAIL_END, TAIL_NUMERATOR
 
-_LOG_ROOT_TWO_PI = 0.5 * np.log(2 * np.pi)
+_LOG_ROOT_TWO_PI = 0.5 * math.log(2 * math.pi)
 
 # Beyond this distance a continued fraction gives the tail with a smaller relative error than Hart's ratio.
 _FAR = 7.0
@@ -40,15 +42,13 @@ def log_pdf(z: np.ndarray) -> np.ndarray:
 
 def log_cdf(z: np.ndarray) -> np.ndarray:
     """The logarithm of :func:`cdf`, which stays accurate where the chance itself underflows."""
-    distance = np.abs(z)
-    factor = _ratio(TAIL_NUMERATOR, TAIL_DENOMINATOR, np.minimum(distance, _FAR))
-    far = distance > _FAR
-    fraction = remote = distance[far]
-    for depth in range(12, 0, -1):
-        fraction = remote + depth / fraction
-    factor[far] = np.exp(-_LOG_ROOT_TWO_PI) / fraction
-    log_tail = np.log(factor) - 0.5 * distance * distance
-    return np.where(z > 0, np.log1p(-np.exp(log_tail)), log_tail)
+    result, far = np.log(cdf(np.maximum(z, -_FAR))), z < -_FAR
+    if far.any():
+        fraction = distance = -z[far]
+        for depth in range(12, 0, -1):
+            fraction = distance + depth / fraction
+        result[far] = log_pdf(distance) - np.log(fraction)
+    return result
 
 
 def log_between(low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -59,16 +59,20 @@ def log_between(low: np.ndarray, high: np.ndarray) -> np.ndarray:
 
 def quantile(chance: np.ndarray) -> np.ndarray:
     """The inverse of :func:`cdf`: a rational guess, refined by one Halley step."""
-    tail = np.maximum(np.minimum(chance, 1 - chance), 1e-300)
+    tail = np.maximum(np.minimum(chance, 1 - chance), np.finfo(chance.dtype).tiny)
     root = np.sqrt(-2 * np.log(tail))
     guess = _ratio(_GUESS_NUMERATOR, _GUESS_DENOMINATOR, root) - root
     miss = (cdf(guess) - tail) / np.exp(log_pdf(guess))
     return np.copysign(guess - miss / (1 + 0.5 * guess * miss), chance - 0.5)
 
 
-def draw_between(low: np.ndarray, high: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """One draw from each interval by inversion. Either end of an interval, but not both, may be infinite."""
+def draw_between(low: np.ndarray | None, high: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """One draw from each interval by inversion, in the precision of its ends; None means no lower end."""
+    uniform = 1 - random.random(high.shape, high.dtype)
+    uniform *= 1 - np.finfo(high.dtype).eps
+    if low is None:
+        return np.minimum(quantile(uniform * cdf(high)), high)
     near, remote = np.minimum(high, -low), np.minimum(low, -high)
     start = cdf(remote)
-    draws = np.clip(quantile(start + random.random(low.shape) * (cdf(near) - start)), remote, near)
+    draws = np.clip(quantile(start + uniform * (cdf(near) - start)), remote, near)
     return np.where(high > -low, -draws, draws)

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import constants
 from touchline.models import gaussian
 from touchline.models.ascent import inverse_factor
 from touchline.models.full import FIRST_COUNT, STRENGTH_PLACES, ModelSettings, features_of, in_use, width_at
@@ -21,11 +22,24 @@ from touchline.models.inputs import N_SERIES, blocks
 from touchline.models.passes import Fold, TrainingSet
 from touchline.models.probit import cutoffs_of, with_intercept
 from touchline.operators.chains import CUTOFFS
-from touchline.vocabulary import LOSS, STRENGTHS
+from touchline.vocabulary import DRAW, LOSS, OUTCOMES, STRENGTHS
 
 # One row per minute and shard: the points that were kept, and both cutoffs after every sweep.
 CHAIN_SCHEMA = "minute int, shard int, points array<array<double>>, delta1 array<double>, delta2 array<double>"
 
+# The latent scores that are drawn at once, which fits a processor's cache.
+_CACHED_SCORES = 16_384
+
+
+def _draw_scores(
+    outcome: int, means: np.ndarray, half_gap: np.ndarray, noise: float, random: np.random.Generator
+) -> np.ndarray:
+    """Latent scores of matches with one result, each within that result's interval."""
+    low, high = (-half_gap - means) / noise, (half_gap - means) / noise
+    if outcome == DRAW:
+        return means + noise * gaussian.draw_between(low, high, random)
+    return means - outcome * noise * gaussian.draw_between(None, low if outcome == LOSS else -high, random)
+
 
 def _sweeps(
     design: np.ndarray,
@@ -36,7 +50,7 @@ def _sweeps(
     shards: int,
     random: np.random.Generator,
 ) -> Iterator[np.ndarray]:
-    """The states of several minutes' chains on one shard, sweep after sweep.
+    """The states of several minutes' chains, sweep after sweep, on one shard that is sorted by outcome.
 
     A sweep draws the latent scores (Albert and Chib, 1993), then all weights at once, and then a common
     scale of scores, weights and cutoffs (Liu and Sabatti, 2000), which is what moves the cutoffs apart.
@@ -45,28 +59,33 @@ def _sweeps(
     """
     width, models = points.shape[1], np.arange(len(minutes))[:, None]
     product = sum(part.T @ part for part in map(np.float64, np.array_split(design, len(design) // 2_048 + 1)))
-    factor = inverse_factor(product / settings.noise_variance + settings.prior_precision(minutes.max())[1:, 1:] / shards)
+    prior = settings.prior_precision(minutes.max())[1:, 1:] / shards
+    factor = inverse_factor(product / settings.noise_variance + prior)
     used = in_use(minutes, width)[:, 1:]
     newest = width_at(minutes)[:, None] + np.arange(-N_SERIES, 0)
     coupling = (minutes < minutes.max())[:, None] * settings.correlation / settings.step_variance / shards
-    edges = np.array([-np.inf, -1, 1, np.inf])
-    lower, upper = edges[outcomes - LOSS], edges[outcomes - LOSS + 1]
-
-    means = points[:, 1:].astype(design.dtype) @ design.T
+    parts = [
+        (outcome, slice(start, min(start + _CACHED_SCORES // len(minutes), end)))
+        for outcome, begin, end in zip(OUTCOMES, *(outcomes.searchsorted(OUTCOMES, side) for side in ("left", "right")))
+        for start in range(begin, end, _CACHED_SCORES // len(minutes))
+    ]
+
+    means = design @ np.float32(points[:, 1:].T)
+    scores = np.empty_like(means)
     while True:
-        low, high = ((edge * points[:, :1] - means) / settings.noise for edge in (lower, upper))
-        scores = means + settings.noise * gaussian.draw_between(low, high, random)
+        for outcome, rows in parts:
+            scores[rows] = _draw_scores(outcome, means[rows], np.float32(points[:, 0]), settings.noise, random)
 
-        evidence = np.float64(scores.astype(design.dtype) @ design) / settings.noise_variance
+        evidence = np.float64(design.T @ scores).T / settings.noise_variance
         following = random.normal(settings.correlation * points[models, newest], math.sqrt(settings.step_variance))
         evidence[models, newest - 1] += coupling * following
         weights = (evidence @ factor.T + random.standard_normal(evidence.shape)) * used @ factor
-        points, means = np.hstack([points[:, :1], weights]), weights.astype(design.dtype) @ design.T
+        points, means = np.hstack([points[:, :1], weights]), design @ np.float32(weights.T)
 
-        misfit = ((scores - means) ** 2).sum(axis=1) / settings.noise_variance
+        misfit = ((scores - means) ** 2).sum(axis=0, dtype=np.float64) / settings.noise_variance
         misfit += (points * settings.prior_drag(points, minutes)).sum(axis=1) / shards
         scale = np.sqrt(random.chisquare(len(design) + width_at(minutes)) / misfit)[:, None]
-        points, means = points * scale, means * scale
+        points, means = points * scale, means * np.float32(scale.T)
         yield points
 
 
@@ -87,7 +106,7 @@ def advance_chains(
     """
     spark, (fold,) = states.sparkSession, training.folds
     n_bands = min(len(minutes), math.ceil(spark.sparkContext.defaultParallelism / shards))
-    band_of = F.create_map(*(F.lit(item) for pair in _bands(minutes, n_bands).items() for item in pair))
+    band_of = F.map_from_arrays(constants(minutes, "INT"), constants(_bands(minutes, n_bands), "INT"))
     shard = F.pmod(F.xxhash64("game_id"), F.lit(shards)).cast("int")
     matches = training.rows.withColumn("task", F.explode(F.sequence(shard * n_bands, (shard + 1) * n_bands - 1)))
     chains = states.withColumn("task", F.col("shard") * n_bands + band_of[F.col("minute")]).where("task IS NOT NULL")
@@ -99,7 +118,7 @@ def advance_chains(
         for padded, point in zip(points, own_chains["point"].to_pylist(), strict=True):
             padded[: len(point)] = point
         random = np.random.default_rng([*seed, own_shard, own_minutes[0]])
-        data = _dense(own_matches.sort_by("game_id"), fold, own_minutes[-1])
+        data = _dense(own_matches.sort_by([("outcome", "ascending"), ("game_id", "ascending")]), fold, own_minutes[-1])
         cutoffs, kept = [], []
         for sweep, state in enumerate(islice(_sweeps(*data, points, own_minutes, settings, shards, random), sweeps), 1):
             cutoffs.append(cutoffs_of(state))
@@ -113,12 +132,10 @@ def advance_chains(
     return by_task[0].cogroup(by_task[1]).applyInArrow(run, CHAIN_SCHEMA)
 
 
-def _bands(minutes: Sequence[int], n_bands: int) -> dict[int, int]:
-    """Each minute's band. A sweep costs a fixed amount plus one that grows with the minute."""
-    ordered = np.sort(minutes)
-    costs = ordered + ordered[-1]
-    bands = (np.cumsum(costs) - costs / 2) * n_bands // costs.sum()
-    return dict(zip(ordered.tolist(), bands.astype(int).tolist(), strict=True))
+def _bands(minutes: Sequence[int], n_bands: int) -> np.ndarray:
+    """The band of each of some ascending minutes. A sweep has a fixed cost and one that grows with the minute."""
+    costs = np.add(minutes, max(minutes) / 4)
+    return ((np.cumsum(costs) - costs / 2) * n_bands // costs.sum()).astype(int)
 
 
 def _dense(matches: pa.Table, fold: Fold, through: int) -> tuple[np.ndarray, np.ndarray]:

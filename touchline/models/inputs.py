@@ -12,15 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.functions.columns import is_finite
+from touchline.functions.columns import constants, is_finite
 from touchline.functions.outcomes import recorded_outcome
-from touchline.functions.series import series_name
+from touchline.functions.series import SERIES_NAME
 from touchline.operators.counts import minute_counts
 from touchline.operators.ratings import team_strengths
 from touchline.vocabulary import MATCH_MINUTES, MODELLED_SERIES, STRENGTHS
 
 N_SERIES = len(MODELLED_SERIES)
 FEATURE_COLUMNS = ("events", *STRENGTHS)
+EVENTS_TYPE = T.ArrayType(T.StructType().add("minute", "integer").add("series", "integer").add("n", "long"))
 
 # The matches that a task expands at once: six megabytes of counts.
 BLOCK_ROWS = 512
@@ -31,8 +32,8 @@ def match_events(counts: DataFrame, *aggregates: Column) -> DataFrame:
 
     ``events`` lists ``(minute, series, n)`` of the modelled types, by minute.
     """
-    series = F.array_position(F.lit(list(MODELLED_SERIES)), series_name()).cast("int") - 1
-    events = F.sort_array(F.collect_list(F.when(F.col("series") >= 0, F.struct("minute", "series", "n"))))
+    series = F.array_position(constants(MODELLED_SERIES), F.expr(SERIES_NAME)).cast("int") - 1
+    events = F.expr("sort_array(collect_list(struct(minute, series, n)) FILTER (WHERE series >= 0))")
     return counts.withColumn("series", series).groupBy("game_id").agg(events.alias("events"), *aggregates)
 
 
@@ -82,6 +83,14 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.astype(np.float64).ravel())
 
 
+def as_events(counts: np.ndarray) -> pa.ListArray:
+    """Per-minute counts, as matches x minutes x series, as an ``events`` column."""
+    match, minute, series = counts.nonzero()
+    fields = {"minute": np.int32(minute + 1), "series": np.int32(series), "n": np.int64(counts[match, minute, series])}
+    ends = np.int32(match.searchsorted(np.arange(len(counts) + 1)))
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+
+
 def counts_of(block: pa.RecordBatch, through: int = MATCH_MINUTES, running: bool = True) -> np.ndarray:
     """Running or per-minute counts as matches x minutes x series."""
     events = block["events"].flatten()

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import constants
 from touchline.models.ascent import QuasiNewtonAscent, inverse_factor
-from touchline.models.forecasts import constants
 from touchline.models.full import features_of, report_convergence
 from touchline.models.inputs import N_SERIES, values_of, with_arrays
 from touchline.models.passes import TrainingSet

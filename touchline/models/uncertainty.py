@@ -7,10 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import constants
 from touchline.functions.outcomes import outcome_chances
 from touchline.models import gaussian
 from touchline.models.compact import WEIGHT_NAMES
-from touchline.models.forecasts import MinuteModels, constants, with_forecast
+from touchline.models.forecasts import MinuteModels, with_forecast
 from touchline.models.inputs import FEATURE_COLUMNS, states_of, values_of, with_arrays
 from touchline.models.passes import sum_blocks
 from touchline.operators.layout import join_lookup, use_all_cores
@@ -78,7 +79,7 @@ def predictive_forecast(inputs: DataFrame, models: MinuteModels, draws: DataFram
     scored = with_arrays(inputs.select("game_id", *FEATURE_COLUMNS), ["latent", "spread"], score)
     scores = scored.select("game_id", "spread", F.posexplode("latent").alias("model_place", "latent"))
     scores = scores.withColumn("spread", F.col("spread")[F.col("model_place")])
-    forecasts = with_forecast(scores, minutes, means[minutes, N_WEIGHTS:], F.col("spread"))
+    forecasts = with_forecast(scores, minutes, means[minutes, N_WEIGHTS:], "spread")
     return forecasts.select("game_id", "minute", "latent", "spread", "predicted_outcome", *PROBABILITIES)
 
 
@@ -103,7 +104,8 @@ def credible_intervals(
     draw_minutes, parameters = values_of(table, "minute"), values_of(table, "parameters")
     drawn = np.isin(models.minutes, draw_minutes)
     minutes, scaler = models.minutes[drawn], (models.means[drawn], models.scales[drawn])
-    shared = inputs.sparkSession.sparkContext.broadcast([parameters[draw_minutes == at] / models.noise for at in minutes])
+    by_minute = [parameters[draw_minutes == minute] / models.noise for minute in minutes]
+    shared = inputs.sparkSession.sparkContext.broadcast(by_minute)
 
     def intervals(block: pa.RecordBatch) -> Mapping[str, np.ndarray]:
         ends = [_interval_ends(*pair) for pair in zip(states_of(block, minutes, *scaler), shared.value, strict=True)]
@@ -139,11 +141,11 @@ def _intervals_by_join(inputs: DataFrame, models: MinuteModels, draws: DataFrame
         .select("game_id", "minute", F.slice("x", F.col("place") * N_WEIGHTS + 1, N_WEIGHTS).alias("x"))
     )
     latent = F.expr(" + ".join(f"x[{place}] * parameters[{place}]" for place in range(N_WEIGHTS)))
-    lower, upper = (F.col("parameters")[place] for place in (N_WEIGHTS, N_WEIGHTS + 1))
+    lower, upper = (f"parameters[{place}]" for place in (N_WEIGHTS, N_WEIGHTS + 1))
     chances = (
         join_lookup(states, draws, ["minute"], n_draws, spread_by=F.col("game_id"), broadcast_rows=0)
         .withColumn("latent", latent)
-        .withColumns(outcome_chances(F.col("latent"), lower, upper, models.noise))
+        .withColumns(outcome_chances("latent", lower, upper, models.noise))
         .select("game_id", "minute", F.posexplode(F.array(*PROBABILITIES)).alias("outcome", "chance"))
     )
     ends = exact_quantiles(chances, ["game_id", "minute", "outcome"], "chance", INTERVAL_ENDS)

@@ -35,8 +35,9 @@ def aggregate_before(
 ) -> DataFrame:
     """Add to each probe the measures over its key's strictly earlier history; null if there is none.
 
-    Keys and times must not be null. An as-of join is the measure ``max(struct(time, value))``. Keys with
-    more than ``hot_rows`` rows are split by day; 0 splits all keys without counting them first.
+    An as-of join is the measure ``max(struct(time, value))``. Keys with more than ``hot_rows`` rows are
+    split by day; 0 splits all keys without counting them first. Keys must not be null. Rows without a time
+    are left out here, and callers should not filter them: the count then reads no time, and parses none.
     """
     values = [measure.value.alias(name) for name, measure in measures.items()]
     facts = history.select(key, F.col(history_time).alias(probe_time), *values)
@@ -65,8 +66,9 @@ def _fold_whole_keys(
     timeline = probes.withColumn("_is_fact", F.lit(False)).unionByName(
         facts.withColumn("_is_fact", F.lit(True)), allowMissingColumns=True
     )
-    folded = timeline.withColumns(_so_far(measures, Window.partitionBy(key).orderBy(time, "_is_fact")))
-    return folded.where("NOT _is_fact").drop("_is_fact")
+    order = Window.partitionBy(key).orderBy(F.asc_nulls_last(time), "_is_fact")
+    folded = timeline.withColumns(_so_far(measures, order))
+    return folded.where(~F.col("_is_fact") & F.col(time).isNotNull()).drop("_is_fact")
 
 
 def _fold_by_day(
@@ -77,7 +79,7 @@ def _fold_by_day(
     Each day opens with a row that has no time, sorts first and carries the total of all earlier days.
     """
     merges = [measure.merge(name).alias(name) for name, measure in measures.items()]
-    timeline = facts.unionByName(probes.select(key, time), allowMissingColumns=True)
+    timeline = facts.unionByName(probes.select(key, time), allowMissingColumns=True).where(F.col(time).isNotNull())
     moments = timeline.groupBy(key, time).agg(*merges).withColumn("_day", F.to_date(time))
     days = moments.groupBy(key, "_day").agg(*merges)
     openings = days.withColumns(_so_far(measures, Window.partitionBy(key).orderBy("_day")))

@@ -39,7 +39,7 @@ def _finite_values(traces: DataFrame) -> DataFrame:
 
 def _numbered(values: DataFrame, stretch: int) -> DataFrame:
     """Add each value's gapless ``position`` in its series, from 0, and the series' length ``n``."""
-    values = values.withColumn("stretch", F.floor(F.col("iteration") / stretch))
+    values = cut_lineage(values.withColumn("stretch", F.floor(F.col("iteration") / stretch)))
     series, size = Window.partitionBy(*SERIES), F.col("count")
     offsets = (
         values.groupBy(*SERIES, "stretch")
@@ -64,7 +64,7 @@ def _segments(numbered: DataFrame, tenths: Sequence[int]) -> DataFrame:
     return (
         numbered.withColumn("tenths", F.explode(F.lit(list(tenths))))
         .withColumns({"kept": F.col("n") - dropped, "position": F.col("position") - dropped})
-        .select(*SERIES, "tenths", "kept", is_early.alias("early"), length.alias("length"), index.alias("index"), "value")
+        .withColumns({"early": is_early, "length": length, "index": index})
         .where("index >= 0")
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.functions.columns import is_floating, is_missing_sql, named, nan_to_null, quoted
+from touchline.functions.columns import constants, is_floating, is_missing_sql, named, nan_to_null, quoted, rewritten
 from touchline.operators.matrix import COUNT_MARK, LABEL
 from touchline.operators.quantiles import exact_quantiles
 from touchline.vocabulary import STRENGTHS
@@ -33,7 +33,7 @@ def missing_counts(table: DataFrame) -> DataFrame:
     """``column_name, n_missing, n_rows`` for every column of a table."""
     counts = _array_sql([f"count_if({is_missing_sql(field)})" for field in table.schema])
     totals = table.selectExpr(f"{counts} AS counts", "count(*) AS n_rows")
-    by_name = F.map_from_arrays(F.lit(table.columns), "counts")
+    by_name = F.map_from_arrays(constants(table.columns), "counts")
     return totals.select(F.explode(by_name).alias("column_name", "n_missing"), "n_rows")
 
 
@@ -97,12 +97,12 @@ def fill_missing(
 
     Counts are the columns whose name contains ``count_mark`` as plain text.
     """
-
-    def zeroed(field: T.StructField) -> str:
-        name, kind = quoted(field.name), field.dataType.simpleString()
-        return f"if({is_missing_sql(field)}, CAST(0 AS {kind}), {name}) AS {name}" if count_mark in field.name else name
-
-    filled = impute(table.selectExpr(*map(zeroed, table.schema)), columns, strategy)
+    zeroed = {
+        field.name: f"if({is_missing_sql(field)}, CAST(0 AS {field.dataType.simpleString()}), {quoted(field.name)})"
+        for field in table.schema
+        if count_mark in field.name
+    }
+    filled = impute(rewritten(table, zeroed), columns, strategy)
     if report:
         report_missing(filled)
     return filled
@@ -119,9 +119,7 @@ def cast_whole_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         if refused:
             log.warning("columns that cannot become integers: %s", ", ".join(refused))
         wanted.difference_update(refused)
-    return table.selectExpr(
-        *(f"try_cast({quoted(name)} AS BIGINT) AS {quoted(name)}" if name in wanted else quoted(name) for name in table.columns)
-    )
+    return rewritten(table, {name: f"try_cast({quoted(name)} AS BIGINT)" for name in wanted})
 
 
 def _is_whole_sql(field: T.StructField) -> str:

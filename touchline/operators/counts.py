@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.series import every_minute, gain_at, gather_steps, running_totals, series_name
+from touchline.functions.columns import constants
+from touchline.functions.series import SERIES_NAME, every_minute, gather_steps, running_totals
 from touchline.operators.event_rules import tag_sides, valid_events
 from touchline.operators.layout import collect_at_most
 from touchline.vocabulary import MODELLED_SERIES, SIDES
@@ -43,8 +44,8 @@ def series_steps(counts: DataFrame) -> DataFrame:
 
 def match_series(counts: DataFrame) -> DataFrame:
     """One row per match; ``series`` maps names such as ``Home_goal`` to their steps."""
-    entries = F.collect_list(F.struct(series_name(), "steps"))
-    return series_steps(counts).groupBy("game_id").agg(F.map_from_entries(entries).alias("series"))
+    by_name = F.expr(f"map_from_entries(collect_list(struct({SERIES_NAME}, steps)))")
+    return series_steps(counts).groupBy("game_id").agg(by_name.alias("series"))
 
 
 def event_types(series: DataFrame) -> list[str]:
@@ -64,28 +65,28 @@ def running_counts(counts: DataFrame, types: Sequence[str] | None = None) -> Dat
     if types is None:
         series = cut_lineage(series)
         types = event_types(series)
-    totals, minute = F.col("totals"), F.col("minute")
     return (
-        series.withColumn("type", F.explode(F.lit(sorted(set(types))).cast("array<string>")))
-        .withColumn("team_ha", F.explode(F.lit(list(SIDES))))
-        .select("game_id", "type", "team_ha", running_totals(F.col("series")[series_name()]).alias("totals"))
+        series.withColumn("type", F.explode(constants(sorted(set(types)))))
+        .withColumn("team_ha", F.explode(constants(SIDES)))
+        .selectExpr("game_id", "type", "team_ha", f"{running_totals(f'series[{SERIES_NAME}]')} AS totals")
         .withColumn("minute", every_minute())
-        .withColumns({"n": gain_at(totals, minute), "cumulative_count": F.get(totals, minute - 1)})
+        .withColumn("n", F.expr("totals[minute - 1] - coalesce(get(totals, minute - 2), 0)"))
+        .withColumn("cumulative_count", F.expr("totals[minute - 1]"))
         .drop("totals")
     )
 
 
-def modelled_totals(series: DataFrame) -> DataFrame:
-    """Replace the ``series`` map by one array of running totals for each of the 16 modelled series."""
-    totals = F.transform(F.lit(list(MODELLED_SERIES)), lambda name: running_totals(F.col("series")[name]))
-    return series.withColumn("totals", totals).drop("series")
+def expand_series(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn the ``series`` map into an array with the running totals of each of the named series."""
+    totals = F.expr(f"transform(_names, name -> {running_totals('series[name]')})")
+    return table.withColumn("_names", constants(names)).withColumn("series", totals).drop("_names")
 
 
 def match_states(counts: DataFrame) -> DataFrame:
     """Every match after every minute: the 16 modelled running counts and the goal difference."""
-    columns = [f"totals[{place}][minute - 1] AS {name.lower()}" for place, name in enumerate(MODELLED_SERIES)]
+    columns = [f"series[{place}][minute - 1] AS {name.lower()}" for place, name in enumerate(MODELLED_SERIES)]
     return (
-        modelled_totals(match_series(counts))
+        expand_series(match_series(counts), MODELLED_SERIES)
         .withColumn("minute", every_minute())
         .selectExpr("game_id", "minute", *columns)
         .withColumn("goal_difference", F.col("home_goal") - F.col("away_goal"))

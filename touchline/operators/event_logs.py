@@ -5,7 +5,9 @@ Only the parse itself runs in Python, on Arrow batches: ``from_xml`` accepts doc
 well-formed and mixes child markup into text, and ``xpath`` fails the whole job on one broken log.
 """
 
+import gc
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 from xml.etree import ElementTree
 
@@ -16,6 +18,7 @@ from pyspark.sql import types as T
 
 from touchline.functions.columns import named
 from touchline.functions.parsing import to_integer
+from touchline.operators.layout import use_all_cores
 from touchline.schemas import INCIDENTS, require_columns
 from touchline.vocabulary import LOG_COLUMNS
 
@@ -74,19 +77,30 @@ def parse_cells(cells: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
 
     A document that is not well-formed gets the status ``malformed`` and no records.
     """
-    outgoing = cells.withColumn("excerpt", F.left("document", F.lit(EXCERPT_LENGTH)))
+    outgoing = use_all_cores(cells).withColumn("excerpt", F.left("document", F.lit(EXCERPT_LENGTH)))
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in fields])
     schema = T.StructType([*outgoing.drop("document").schema, T.StructField("records", T.ArrayType(as_text))])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records = _read_records(batch["kind"].to_pylist(), batch["document"].to_pylist(), fields)
+            with _without_cycle_search():
+                records = _read_records(batch["kind"].to_pylist(), batch["document"].to_pylist(), fields)
             yield batch.drop_columns("document").append_column("records", records)
 
     status = F.when(F.col("records").isNull(), "malformed").otherwise(F.col("status"))
     return outgoing.mapInArrow(parse, schema).withColumn("status", status)
 
 
+@contextmanager
+def _without_cycle_search() -> Iterator[None]:
+    """Element trees hold no cycles, yet searching them for some would take a third of the parsing time."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
 def _read_records(kinds: list[str], documents: list[str | None], fields: Mapping[str, Field]) -> pa.ListArray:
     texts, ends, malformed = [[] for _ in fields], [0], []
     for kind, document in zip(kinds, documents, strict=True):
@@ -120,9 +134,9 @@ def parse_logs(
 def record_rows(parsed: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """One row per record of the parsed cells: ``game_id, kind, position`` (from 1) and the typed fields."""
     record = F.col("record")
-    typed = [(to_integer(record[name]) if field.integer else record[name]).alias(name) for name, field in fields.items()]
+    typed = {name: to_integer(record[name]) if field.integer else record[name] for name, field in fields.items()}
     rows = parsed.select("game_id", "kind", F.posexplode("records").alias("position", "record"))
-    return rows.select("game_id", "kind", (F.col("position") + 1).alias("position"), *typed)
+    return rows.withColumns({"position": F.col("position") + 1, **typed}).drop("record")
 
 
 def incidents_of(parsed: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.schemas import require_columns
@@ -14,46 +14,27 @@ log = logging.getLogger(__name__)
 INCIDENT_COLUMNS = ("game_id", "id", "type", "subtype1", "team", "elapsed")
 RESULT_COLUMNS = ("id", "home_team_api_id", "away_team_api_id", "home_team_goal", "away_team_goal")
 
-# Codes in ``subtype1``: the goals that stand (normal, own goal, penalty), and the yellow card.
-STANDING_GOALS = ("n", "o", "p")
-OWN_GOAL = "o"
-YELLOW_CARD = "y"
+# The tests that reject an event on its own fields, in order of precedence; none is ever null. The goals that
+# stand are normal ones (n), own goals (o), penalties (p) and those without a code.
+FAULTS = {
+    "invalid_goal": "type <=> 'goal' AND subtype1 IS NOT NULL AND subtype1 NOT IN ('n', 'o', 'p')",
+    "untyped_card": "type <=> 'card' AND subtype1 IS NULL",
+    "special": "type <=> 'special'",
+    "no_minute": "elapsed IS NULL",
+}
+OWN_GOAL = "type <=> 'goal' AND subtype1 <=> 'o'"
+YELLOW_CARD = "type <=> 'card' AND subtype1 <=> 'y'"
 
-
-def _is(kind: str, subtype: str | None = None) -> Column:
-    of_kind = F.col("type").eqNullSafe(kind)
-    return of_kind if subtype is None else of_kind & F.col("subtype1").eqNullSafe(subtype)
-
-
-def _faults() -> dict[str, Column]:
-    """The tests that reject an event on its own fields, in order of precedence. None is ever null."""
-    subtype = F.col("subtype1")
-    return {
-        "invalid_goal": _is("goal") & subtype.isNotNull() & ~subtype.isin(*STANDING_GOALS),
-        "untyped_card": _is("card") & subtype.isNull(),
-        "special": _is("special"),
-        "no_minute": F.col("elapsed").isNull(),
-    }
-
-
-def _first_fault() -> Column:
-    return F.coalesce(*(F.when(test, name) for name, test in _faults().items()))
-
-
-def _credited_team() -> Column:
-    """The acting team, or its opponent for an own goal."""
-    team, home, away, own_goal = map(F.col, ("team", "home_team_api_id", "away_team_api_id", "own_goal"))
-    return F.when(own_goal & (team == home), away).when(own_goal & (team == away), home).otherwise(team)
-
-
-def _credited_side() -> Column:
-    team = _credited_team()
-    return F.when(team == F.col("home_team_api_id"), "Home").when(team == F.col("away_team_api_id"), "Away")
+_FIRST_FAULT = "CASE " + " ".join(f"WHEN {test} THEN '{name}'" for name, test in FAULTS.items()) + " END"
+_CREDITED_TEAM = """CASE WHEN own_goal AND team = home_team_api_id THEN away_team_api_id
+                         WHEN own_goal AND team = away_team_api_id THEN home_team_api_id
+                         ELSE team END"""
+_CREDITED_SIDE = f"CASE {_CREDITED_TEAM} WHEN home_team_api_id THEN 'Home' WHEN away_team_api_id THEN 'Away' END"
 
 
 def _pairings(matches: DataFrame) -> DataFrame:
     require_columns(matches, RESULT_COLUMNS, "matches")
-    return matches.select(F.col("id").alias("game_id"), "home_team_api_id", "away_team_api_id")
+    return matches.selectExpr("id AS game_id", "home_team_api_id", "away_team_api_id")
 
 
 def _checked(incidents: DataFrame) -> DataFrame:
@@ -69,30 +50,28 @@ def valid_events(incidents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Yellow cards get the type ``card_y``. Minutes are clamped to the clock, so stoppage time is not added.
     """
-    passing = _checked(incidents)
-    for test in _faults().values():
-        passing = passing.where(~test)
-    return passing.select(
+    passing = _checked(incidents).where(" AND ".join(f"NOT ({test})" for test in FAULTS.values()))
+    return passing.selectExpr(
         "game_id",
-        F.when(_is("card", YELLOW_CARD), "card_y").otherwise(F.col("type")).alias("type"),
+        f"if({YELLOW_CARD}, 'card_y', type) AS type",
         "team",
-        _is("goal", OWN_GOAL).alias("own_goal"),
-        F.least(F.greatest("elapsed", F.lit(1)), F.lit(MATCH_MINUTES)).cast("int").alias("minute"),
+        f"{OWN_GOAL} AS own_goal",
+        f"int(least(greatest(elapsed, 1), {MATCH_MINUTES})) AS minute",
         *keep,
     )
 
 
 def tag_sides(events: DataFrame, matches: DataFrame) -> DataFrame:
     """Replace the team of valid events by ``team_ha``, the side they count for; drop those with none."""
-    tagged = events.join(_pairings(matches), "game_id").withColumn("team_ha", _credited_side())
-    counted = tagged.where(F.col("team_ha").isNotNull() & F.col("type").isNotNull())
+    tagged = events.join(_pairings(matches), "game_id").withColumn("team_ha", F.expr(_CREDITED_SIDE))
+    counted = tagged.where("team_ha IS NOT NULL AND type IS NOT NULL")
     return counted.drop("team", "own_goal", "home_team_api_id", "away_team_api_id")
 
 
 def report_missing_minutes(incidents: DataFrame, strict: bool = False) -> int:
     """Count and log the events that are lost only because they have no minute; fail on them if strict."""
     untimed = _checked(incidents).where(F.col("elapsed").isNull())
-    lost = untimed.where(_first_fault() == "no_minute").count()
+    lost = untimed.where(F.expr(_FIRST_FAULT) == "no_minute").count()
     if lost and strict:
         raise ValueError(f"{lost} events have no minute")
     if lost:
@@ -107,7 +86,7 @@ def clean_incidents(incidents: DataFrame, matches: DataFrame, strict: bool = Fal
     """
     events, pairings = valid_events(incidents), _pairings(matches)
     report_missing_minutes(incidents, strict)
-    moved = events.where("own_goal").join(pairings, "game_id", "left").withColumn("team", _credited_team())
+    moved = events.where("own_goal").join(pairings, "game_id", "left").withColumn("team", F.expr(_CREDITED_TEAM))
     columns = ["game_id", "type", "team", F.col("minute").cast("long").alias("elapsed")]
     return events.where("NOT own_goal").select(columns).unionByName(moved.select(columns))
 
@@ -115,7 +94,7 @@ def clean_incidents(incidents: DataFrame, matches: DataFrame, strict: bool = Fal
 def audit_rules(incidents: DataFrame, matches: DataFrame) -> DataFrame:
     """Per raw type and verdict, how many events and matches a rule dropped or let through."""
     alike = _checked(incidents).groupBy(
-        "game_id", "type", "team", _is("goal", OWN_GOAL).alias("own_goal"), _first_fault().alias("fault")
+        "game_id", "type", "team", F.expr(OWN_GOAL).alias("own_goal"), F.expr(_FIRST_FAULT).alias("fault")
     )
     tallies = alike.agg(
         F.count("*").alias("n"), F.count_if(~F.col("elapsed").between(1, MATCH_MINUTES)).alias("off_clock")
@@ -123,7 +102,7 @@ def audit_rules(incidents: DataFrame, matches: DataFrame) -> DataFrame:
     verdict = F.coalesce(
         "fault",
         F.when(F.col("known").isNull(), "unknown_match"),
-        F.when(_credited_side().isNull(), "no_side"),
+        F.when(F.expr(_CREDITED_SIDE).isNull(), "no_side"),
         F.lit("counted"),
     )
     return (

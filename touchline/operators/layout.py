@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 500_000
 SALTS = 64
 
+# The most ids that are written into a plan as a filter.
+LISTED_IDS = 500
+
 
 def collect_at_most(table: DataFrame, limit: int, label: str) -> list[Row]:
     """All rows of a table that has to be small, such as a list of column names; fails if it is not."""
@@ -31,14 +34,38 @@ def join_lookup(
     lookup_rows: int,
     spread_by: Column,
     broadcast_rows: int = BROADCAST_ROWS,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join on few or uneven keys, without bringing a key's facts together in one task.
+    """Inner or left join on few or uneven keys, without bringing a key's facts together in one task.
 
     A lookup of up to ``broadcast_rows`` rows is broadcast. A larger one is copied once per salt, and the
     facts are dealt to the salts by a hash of ``spread_by``.
     """
     if lookup_rows <= broadcast_rows:
-        return facts.join(F.broadcast(lookup), list(keys))
+        return facts.join(F.broadcast(lookup), list(keys), how)
     dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return dealt.join(copies, [*keys, "_salt"]).drop("_salt")
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+class IdScope:
+    """Narrows large tables down to the ids that one batch of a stream touches.
+
+    A few ids become a filter that reaches the files. More are broadcast, so that the table is not shuffled.
+    Only a batch that is too large for that is joined by a shuffle.
+    """
+
+    def __init__(self, ids: DataFrame, listed_ids: int = LISTED_IDS, broadcast_rows: int = BROADCAST_ROWS):
+        (self._column,) = ids.columns
+        self._ids = ids.select(F.col(self._column).cast("long").alias("_id")).dropna().distinct()
+        found = self._ids.limit(broadcast_rows + 1).toArrow()
+        self._listed = found["_id"].to_pylist() if len(found) <= min(listed_ids, broadcast_rows) else None
+        if self._listed is None and len(found) <= broadcast_rows:
+            self._ids = F.broadcast(ids.sparkSession.createDataFrame(found))
+
+    def __call__(self, table: DataFrame, column: str | None = None) -> DataFrame:
+        """The rows whose ``column``, by default the one that the ids came from, holds one of the ids."""
+        column = column or self._column
+        if self._listed is not None:
+            return table.where(f"{column} IN ({', '.join(f'{key}L' for key in self._listed) or 'NULL'})")
+        return table.join(self._ids, F.col(column) == F.col("_id"), "left_semi")

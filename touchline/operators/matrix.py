@@ -5,25 +5,32 @@ Planning over 1,600 columns is slow and shuffling them is wasteful. So a match's
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import quoted
+from touchline.functions.columns import constants, quoted
 from touchline.functions.outcomes import matrix_label
-from touchline.functions.series import running_totals
-from touchline.operators.counts import event_types, match_series, minute_counts
+from touchline.operators.counts import event_types, expand_series, match_series, minute_counts
 from touchline.operators.ratings import team_strengths
 from touchline.schemas import require_columns
 from touchline.session import temporary_setting
 from touchline.vocabulary import ALL_MINUTES, MATCH_MINUTES, SIDES, STRENGTHS
-from touchline.workspace import cut_lineage
+from touchline.workspace import cut_lineage, save_parquet
 
 COUNT_MARK = "_cum_"
 LABEL = "Outcome"
 
+# Statistics of the count columns would never let a reader skip anything, and they slow the write down.
+_WIDE_PARQUET = {
+    "parquet.size.statistics.enabled": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.column.statistics.enabled#game_id": "true",
+}
+
 
 def _matrix_order(name: str) -> tuple[int, str]:
     minute = name.rpartition(COUNT_MARK)[2]
@@ -53,16 +60,15 @@ class CountLayout:
         return sorted(self._places, key=_matrix_order)
 
     def _with_totals(self, sparse: DataFrame) -> DataFrame:
-        names = F.lit(self.series).cast("array<string>")
-        totals = F.flatten(F.transform(names, lambda name: running_totals(F.col("series")[name])))
-        return sparse.withColumn("series", totals)
+        return expand_series(sparse, self.series).withColumn("series", F.flatten("series"))
 
     def widen(self, sparse: DataFrame) -> DataFrame:
         """Put the count columns where the ``series`` column stands."""
         columns = [quoted(name) for name in sparse.columns]
         at = sparse.columns.index("series")
-        columns[at : at + 1] = [f"series[{self._places[name]}] AS {quoted(name)}" for name in self.columns]
-        return self._with_totals(sparse).selectExpr(columns)
+        columns[at : at + 1] = [f"get(series, {self._places[name]}) AS {quoted(name)}" for name in self.columns]
+        with _names_as_written(sparse):
+            return self._with_totals(sparse).selectExpr(columns)
 
     def totals(self, sparse: DataFrame) -> tuple[DataFrame, list[str]]:
         """The table with all counts in the array ``series``, and the column name of each of its entries."""
@@ -70,19 +76,26 @@ class CountLayout:
 
     def pack(self, wide: DataFrame) -> DataFrame:
         """Put one array, ``counts``, where the count columns of a wide matrix stand."""
-        others = [quoted(name) for name in wide.columns if name not in self._places and name != "game_id"]
-        return wide.select("game_id", _array_of(self.columns).alias("counts"), *others)
+        others = [name for name in wide.columns if name not in self._places and name != "game_id"]
+        return _gathered(wide, self.columns, others)
 
     def narrow(self, wide: DataFrame) -> DataFrame:
         """``game_id, series, counts``: one row per series, with its 90 columns as an array."""
-        names = F.posexplode(F.lit(self.series).cast("array<string>")).alias("place", "series")
-        rows = wide.select("game_id", _array_of(list(self._places)).alias("totals")).select("*", names)
-        counts = F.slice("totals", F.col("place") * MATCH_MINUTES + 1, MATCH_MINUTES)
-        return rows.select("game_id", "series", counts.alias("counts"))
+        rows = _gathered(wide, list(self._places)).select("*", F.posexplode(constants(self.series)))
+        counts = f"slice(counts, pos * {MATCH_MINUTES} + 1, {MATCH_MINUTES}) AS counts"
+        return rows.selectExpr("game_id", "col AS series", counts)
+
+
+def _names_as_written(table: DataFrame) -> AbstractContextManager:
+    """Count columns are named after data, in which Spark must not expand anything like ``${name}``."""
+    return temporary_setting(table.sparkSession, "spark.sql.variable.substitute", "false")
 
 
-def _array_of(columns: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(map(quoted, columns))})").cast("array<long>")
+def _gathered(wide: DataFrame, columns: Sequence[str], others: Sequence[str] = ()) -> DataFrame:
+    """``game_id``, some columns as the array ``counts``, and others as they are."""
+    counts = f"CAST(array({', '.join(map(quoted, columns))}) AS ARRAY<BIGINT>) AS counts"
+    with _names_as_written(wide):
+        return wide.selectExpr("game_id", counts, *map(quoted, others))
 
 
 def _with_layout(sparse: DataFrame, types: Sequence[str] | None) -> tuple[DataFrame, CountLayout]:
@@ -136,14 +149,11 @@ def save_wide(sparse: DataFrame, layout: CountLayout, path: str, reshape=CountLa
     Event types that differ only in case give columns that only a case-sensitive session can tell apart.
     Those are read while that setting is in force.
     """
-    spark = sparse.sparkSession
 
     def write_and_read() -> DataFrame:
-        wide = layout.widen(sparse)
-        wide.write.mode("overwrite").parquet(path)
-        return reshape(layout, spark.read.schema(wide.schema).parquet(path))
+        return reshape(layout, save_parquet(layout.widen(sparse), path, **_WIDE_PARQUET))
 
     if len({kind.lower() for kind in layout.types}) == len(layout.types):
         return write_and_read()
-    with temporary_setting(spark, "spark.sql.caseSensitive", "true"):
+    with temporary_setting(sparse.sparkSession, "spark.sql.caseSensitive", "true"):
         return cut_lineage(write_and_read())

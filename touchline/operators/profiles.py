@@ -18,7 +18,7 @@ DELAY_ACCURACY = 10_000
 
 
 def _total(side: str, kind: str) -> Column:
-    return F.sum(F.when((F.col("team_ha") == side) & (F.col("type") == kind), F.col("n")).otherwise(0))
+    return F.expr(f"sum(if(team_ha = '{side}' AND type = '{kind}', n, 0))")
 
 
 def summarise_inputs(incidents: DataFrame, matches: DataFrame, strengths: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def reconcile_scores(incidents: DataFrame, matches: DataFrame) -> DataFrame:
         F.when(recorded_outcome().isNull(), "no_score")
         .when(home.isNull(), "no_events")
         .when((home == F.col("home_team_goal")) & (away == F.col("away_team_goal")), "agrees")
-        .when(outcome_of(home, away) == recorded_outcome(), "same_outcome")
+        .when(outcome_of("home_counted", "away_counted") == recorded_outcome(), "same_outcome")
         .otherwise("other_outcome")
     )
     joined = matches.withColumnRenamed("id", "game_id").join(counted, "game_id", "left")

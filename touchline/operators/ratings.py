@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import constants
 from touchline.functions.parsing import to_moment
 from touchline.operators.asof import Measure, aggregate_before
 from touchline.schemas import RATINGS, require_columns
@@ -11,27 +12,27 @@ from touchline.vocabulary import LINEUP_SLOTS
 LINEUP_COLUMNS = ("id", "date", *LINEUP_SLOTS)
 
 
-def rating_snapshots(attributes: DataFrame) -> DataFrame:
-    """``player_api_id, rating_date, overall_rating`` of the snapshots that have all three."""
+def _snapshots(attributes: DataFrame) -> DataFrame:
+    """``player_api_id, rating_date, overall_rating`` of the snapshots with a player and a rating."""
     require_columns(attributes, RATINGS.names, "player attributes")
     return attributes.select(
         F.col("player_api_id").try_cast("long"),
         to_moment(F.col("date")).alias("rating_date"),
         F.col("overall_rating").try_cast("double"),
-    ).dropna()
+    ).dropna(subset=["player_api_id", "overall_rating"])
 
 
 def _starters(matches: DataFrame) -> DataFrame:
-    """One row per filled slot of a dated match. The slot is a number, which keeps shuffles narrow."""
+    """One row per filled slot. The slot is a number, which keeps shuffles narrow."""
     require_columns(matches, LINEUP_COLUMNS, "matches")
     players = ", ".join(f"try_cast({slot} AS BIGINT)" for slot in LINEUP_SLOTS)
-    dated = matches.withColumn("match_date", to_moment(F.col("date"))).where("match_date IS NOT NULL")
+    dated = matches.withColumn("match_date", to_moment(F.col("date")))
     slots = dated.selectExpr("id AS game_id", "match_date", f"posexplode(array({players})) AS (slot, player_api_id)")
     return slots.where("player_api_id IS NOT NULL")
 
 
 def _slot_name() -> Column:
-    return F.lit(list(LINEUP_SLOTS))[F.col("slot")].alias("player_slot")
+    return constants(LINEUP_SLOTS)[F.col("slot")].alias("player_slot")
 
 
 def _at_home() -> Column:
@@ -44,7 +45,7 @@ def _newest() -> Column:
 
 
 def _look_back(matches: DataFrame, attributes: DataFrame, **measures: Measure) -> DataFrame:
-    starters, snapshots = _starters(matches), rating_snapshots(attributes)
+    starters, snapshots = _starters(matches), _snapshots(attributes)
     return aggregate_before(starters, snapshots, "player_api_id", "match_date", "rating_date", measures)
 
 
@@ -55,12 +56,14 @@ def _rated_starters(matches: DataFrame, attributes: DataFrame) -> DataFrame:
 def appearances(matches: DataFrame) -> DataFrame:
     """The 22 lineup columns as rows: one per starter of each match with a valid date."""
     side = F.when(_at_home(), "Home").otherwise("Away").alias("team_ha")
-    return _starters(matches).select("game_id", "match_date", _slot_name(), side, "player_api_id")
+    dated = _starters(matches).where("match_date IS NOT NULL")
+    return dated.select("game_id", "match_date", _slot_name(), side, "player_api_id")
 
 
 def latest_ratings(attributes: DataFrame) -> DataFrame:
     """Each player's current rating."""
-    newest = rating_snapshots(attributes).groupBy("player_api_id").agg(F.max(_newest()).alias("newest"))
+    dated = _snapshots(attributes).where("rating_date IS NOT NULL")
+    newest = dated.groupBy("player_api_id").agg(F.max(_newest()).alias("newest"))
     return newest.select("player_api_id", "newest.*")
 
 

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.functions.columns import named, quoted
+from touchline.functions.columns import named, quoted, rewritten
 from touchline.functions.parsing import to_number
 from touchline.operators.layout import collect_at_most
 from touchline.session import local_table
+from touchline.workspace import replacing
 
 log = logging.getLogger(__name__)
 
@@ -43,12 +44,8 @@ class Scaler:
 
     def transform(self, table: DataFrame) -> DataFrame:
         """Standardise the fitted columns that the table has. Missing values stay so, and no row is dropped."""
-        scaled = {
-            fit.column_name: f"({quoted(fit.column_name)} - {fit.mean!r}D) / {fit.scale!r}D AS {quoted(fit.column_name)}"
-            for fit in self.columns
-        }
-        numbers = to_numbers(table, list(scaled))
-        return numbers.selectExpr(*(scaled.get(name, quoted(name)) for name in table.columns))
+        scaled = {name: f"({quoted(name)} - {mean!r}D) / {scale!r}D" for name, _, _, mean, scale in self.columns}
+        return rewritten(to_numbers(table, list(scaled)), scaled)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per fitted column."""
@@ -56,7 +53,7 @@ class Scaler:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the scaler as Parquet, replacing an earlier one."""
-        self.to_table(spark).coalesce(1).write.mode("overwrite").parquet(path)
+        replacing(self.to_table(spark).coalesce(1), path).parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scaler":
@@ -70,9 +67,7 @@ def to_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     wanted = set(columns)
     texts = [field.name for field in table.schema if field.name in wanted and isinstance(field.dataType, T.StringType)]
     parsed = table.withColumns({name: to_number(named(name)) for name in texts})
-    return parsed.selectExpr(
-        *(f"double({quoted(name)}) AS {quoted(name)}" if name in wanted else quoted(name) for name in table.columns)
-    )
+    return rewritten(parsed, {name: f"double({quoted(name)})" for name in wanted})
 
 
 def fit_packed(table: DataFrame, values: Column, names: Sequence[str], positions: Mapping[str, int]) -> Scaler:

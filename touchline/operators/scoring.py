@@ -1,7 +1,8 @@
 """How good forecasts were: Brier scores, confusion counts and comparisons, overall and by segment.
 
 Everything that a segment needs to know about a match is attached to the match first, so the forecasts, by
-far the larger side, are joined once and then reduced on the map side.
+far the larger side, are joined once and then reduced on the map side. Nothing after that join relies on
+its partitioning, which leaves adaptive execution free to split a match that holds much of the log.
 """
 
 from collections.abc import Sequence
@@ -10,9 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import brier_error
+from touchline.operators.layout import join_lookup
 from touchline.operators.splits import finished_matches, playing_teams
 from touchline.schemas import require_columns
 from touchline.vocabulary import LOSS, OUTCOME_NAMES, OUTCOMES, PROBABILITIES, WIN
+from touchline.workspace import cut_lineage
 
 LARGEST_LEAD = 3
 TOP_CLUBS = 6
@@ -35,7 +38,7 @@ def with_results(forecasts: DataFrame, results: DataFrame) -> DataFrame:
 
 def mean_error() -> Column:
     """An aggregate: the Brier score of rows with a ``true_outcome``."""
-    return F.avg(brier_error(F.col("true_outcome")))
+    return F.avg(brier_error())
 
 
 def brier_scores(scored: DataFrame, *by: str | Column) -> DataFrame:
@@ -43,13 +46,14 @@ def brier_scores(scored: DataFrame, *by: str | Column) -> DataFrame:
     return scored.groupBy(*by).agg(F.count("*").alias("n"), mean_error().alias("brier"))
 
 
-def _class_scores(outcome: int) -> dict[str, Column]:
-    """Aggregates that treat one class as the positive one."""
-    actual, predicted = F.col("true_outcome") == outcome, F.col("predicted_outcome") == outcome
-    tp, fp = F.count_if(actual & predicted), F.count_if(~actual & predicted)
-    fn, tn = F.count_if(actual & ~predicted), F.count_if(~actual & ~predicted)
-    sensitivity, specificity = F.try_divide(tp, tp + fn), F.try_divide(tn, tn + fp)
-    both = sensitivity + specificity
+def _class_scores(outcome: int) -> dict[str, str]:
+    """SQL aggregates that treat one class as the positive one."""
+    tp, fp, fn, tn = (
+        f"count_if(true_outcome {actual} {outcome} AND predicted_outcome {predicted} {outcome})"
+        for actual, predicted in [("=", "="), ("<>", "="), ("=", "<>"), ("<>", "<>")]
+    )
+    sensitivity, specificity = f"try_divide({tp}, {tp} + {fn})", f"try_divide({tn}, {tn} + {fp})"
+    both = f"{sensitivity} + {specificity}"
     return {
         "tp": tp,
         "fp": fp,
@@ -57,8 +61,8 @@ def _class_scores(outcome: int) -> dict[str, Column]:
         "tn": tn,
         "sensitivity": sensitivity,
         "specificity": specificity,
-        "f1": F.when(both == 0, 0.0).otherwise(F.try_divide(2 * sensitivity * specificity, both)),
-        "f1_precision": F.try_divide(2 * tp, 2 * tp + fp + fn),
+        "f1": f"if({both} = 0, 0, 2 * {sensitivity} * {specificity} / ({both}))",
+        "f1_precision": f"try_divide(2 * {tp}, 2 * {tp} + {fp} + {fn})",
     }
 
 
@@ -67,21 +71,29 @@ def class_metrics(scored: DataFrame, *by: str) -> DataFrame:
 
     ``f1`` is the harmonic mean of sensitivity and specificity; ``f1_precision`` is the usual score.
     """
-    classes = [
-        F.struct(F.lit(outcome).alias("outcome"), *(score.alias(name) for name, score in _class_scores(outcome).items()))
-        for outcome in OUTCOMES
-    ]
-    return scored.groupBy(*by).agg(F.array(*classes).alias("classes")).select(*by, F.inline("classes"))
+    scores = ", ".join(", ".join([str(outcome), *_class_scores(outcome).values()]) for outcome in OUTCOMES)
+    return scored.groupBy(*by).agg(F.expr(f"stack({len(OUTCOMES)}, {scores})").alias("outcome", *_class_scores(WIN)))
 
 
 def summary_metrics(scored: DataFrame, *by: str) -> DataFrame:
     """Per group: ``n``, ``brier`` and each class's harmonic mean of sensitivity and specificity."""
-    f1 = [
-        _class_scores(outcome)["f1"].alias(f"f1_{name}") for name, outcome in zip(OUTCOME_NAMES, OUTCOMES, strict=True)
-    ]
+    classes = zip(OUTCOME_NAMES, OUTCOMES, strict=True)
+    f1 = [F.expr(_class_scores(outcome)["f1"]).alias(f"f1_{name}") for name, outcome in classes]
     return scored.groupBy(*by).agg(F.count("*").alias("n"), mean_error().alias("brier"), *f1)
 
 
+def _merged_errors(forecasts: DataFrame, results: DataFrame) -> DataFrame:
+    """Per match, minute and model: the number of ``issues``, their mean ``error``, and the result's columns.
+
+    This serves plans that stay partitioned by match, where Spark cannot split a hot match's share of the
+    join. So forecasts are merged first, with their error under each of the three possible results.
+    """
+    errors = F.array(*(F.avg(brier_error(outcome)) for outcome in OUTCOMES))
+    issued = forecasts.where(is_usable()).groupBy("game_id", "minute", "model")
+    merged = issued.agg(F.count("*").alias("issues"), errors.alias("error")).repartition("game_id")
+    return merged.join(results, "game_id").withColumn("error", F.col("error")[F.col("outcome") - LOSS])
+
+
 def brier_by_goal_difference(forecasts: DataFrame, matches: DataFrame, counts: DataFrame) -> DataFrame:
     """Brier scores by the home side's lead at the time of the forecast, for matches with counted events."""
     swing = F.when(F.col("team_ha") == "Home", F.col("n")).otherwise(-F.col("n"))
@@ -90,8 +102,10 @@ def brier_by_goal_difference(forecasts: DataFrame, matches: DataFrame, counts: D
     so_far = F.filter("goals", lambda scored: scored["minute"] <= F.col("minute"))
     lead = F.aggregate(so_far, F.lit(0).cast("long"), lambda total, scored: total + scored["swing"])
     clamped = F.least(F.greatest(lead, F.lit(-LARGEST_LEAD)), F.lit(LARGEST_LEAD)).cast("int")
-    results = finished_matches(matches).join(goals, "game_id")
-    return brier_scores(with_results(forecasts, results), "model", "minute", clamped.alias("goal_difference"))
+    merged = _merged_errors(forecasts, finished_matches(matches).join(goals, "game_id"))
+    return merged.groupBy("model", "minute", clamped.alias("goal_difference")).agg(
+        F.sum("issues").alias("n"), (F.sum(F.col("issues") * F.col("error")) / F.sum("issues")).alias("brier")
+    )
 
 
 def brier_by_team(forecasts: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
@@ -118,7 +132,8 @@ def brier_by_top_clubs(forecasts: DataFrame, matches: DataFrame, clubs: Sequence
     """Brier scores by whether each side is a top club: one of ``clubs``, or else of :func:`top_clubs`."""
     results = finished_matches(matches, "country_id", "home_team_api_id", "away_team_api_id")
     if clubs is None:
-        results = results.join(top_clubs(matches), "country_id", "left")
+        leaders = cut_lineage(top_clubs(matches))
+        results = join_lookup(results, leaders, ["country_id"], leaders.count(), F.col("game_id"), how="left")
     else:
         results = results.withColumn("clubs", F.lit(list(clubs)).cast("array<long>"))
     flags = [
@@ -130,19 +145,9 @@ def brier_by_top_clubs(forecasts: DataFrame, matches: DataFrame, clubs: Sequence
 
 
 def compare_models(forecasts: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per minute, each model's Brier score on the matches that all of that minute's models forecast.
-
-    Forecasts issued more than once are merged before the join, under each of the three possible results.
-    """
-    errors = F.array(*(F.avg(brier_error(F.lit(outcome))) for outcome in OUTCOMES))
-    merged = forecasts.where(is_usable()).groupBy("game_id", "minute", "model").agg(errors.alias("errors"))
-    scored = merged.repartition("game_id").join(finished_matches(matches), "game_id")
-    entries = scored.select(
-        "minute",
-        "model",
-        F.col("errors")[F.col("outcome") - LOSS].alias("error"),
-        F.count("*").over(Window.partitionBy("game_id", "minute")).alias("entrants"),
-    )
+    """Per minute, each model's Brier score on the matches that all of that minute's models forecast."""
+    merged = _merged_errors(forecasts, finished_matches(matches))
+    entries = merged.withColumn("entrants", F.count("*").over(Window.partitionBy("game_id", "minute")))
     # Totals per number of entrants let one pass serve both the list of competitors and their scores.
     totals = entries.groupBy("minute", "model", "entrants").agg(
         F.count("*").alias("n_matches"), F.avg("error").alias("brier")

@@ -18,7 +18,7 @@ from touchline.operators.splits import DEFAULT_SEED, TEST_SHARE, holdout_role
 from touchline.plans.prediction import save_metrics
 from touchline.session import local_table, run_together
 from touchline.vocabulary import PROBABILITIES, QUARTER_HOURS
-from touchline.workspace import child, cut_lineage
+from touchline.workspace import child, cut_lineage, save_parquet
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ def run_trial(
         raise ValueError(f"unknown models {unknown}; choose from {MODEL_NAMES}")
     spark = inputs.sparkSession
     split = cut_lineage(inputs.where("outcome IS NOT NULL").withColumn("role", holdout_role(test_share, seed)))
-    split.select("game_id", "outcome", "role").write.mode("overwrite").parquet(child(output, "split"))
+    save_parquet(split.select("game_id", "outcome", "role"), child(output, "split"))
 
     def probit(settings: ModelSettings) -> DataFrame:
         fits = fit_minutes(training, minutes, settings)
@@ -79,11 +79,15 @@ def run_trial(
         )
     blank = local_table(spark, [], TRIAL_SCHEMA)
     together = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), entries, blank)
-    together.select(blank.columns).write.mode("overwrite").parquet(child(output, "predictions"))
+    predictions = save_parquet(together.select(blank.columns), child(output, "predictions"))
 
-    predictions = spark.read.schema(TRIAL_SCHEMA).parquet(child(output, "predictions"))
-    tests = predictions.where("role = 'test'")
-    save_metrics(brier_scores(tests.dropna(subset=list(PROBABILITIES)), "model", "minute"), child(output, "brier"))
-    metrics = save_metrics(class_metrics(tests, "model", "minute"), child(output, "class_metrics"))
+    is_test = F.col("role") == "test"
+    # Training rows lose their result instead of being dropped, so that an empty test set gives zero counts.
+    tested = predictions.withColumn("true_outcome", F.when(is_test, F.col("true_outcome")))
+    reports = {
+        "class_metrics": class_metrics(tested, "model", "minute"),
+        "brier": brier_scores(predictions.where(is_test).dropna(subset=list(PROBABILITIES)), "model", "minute"),
+    }
+    metrics, _ = run_together(spark, lambda name: save_metrics(reports[name], child(output, name)), reports)
     log.info("the test metrics of %s are saved below %s", ", ".join(models), output)
     return predictions, metrics

@@ -16,7 +16,7 @@ from touchline.plans.prediction import METRICS_FOLDER, predict, read_predictions
 from touchline.plans.preprocessing import archive_tables
 from touchline.plans.training import load_models, train_models
 from touchline.vocabulary import ALL_MINUTES, DEFAULT_COUNTRY, PROBABILITIES
-from touchline.workspace import child, claim_folder, is_done, mark_done
+from touchline.workspace import child, claim_folder, is_done, mark_done, save_parquet
 
 log = logging.getLogger(__name__)
 
@@ -51,10 +51,10 @@ class ForecastRun:
             if stage in due[1:]:
                 raise ValueError(f"stage {stage} cannot run before stage {due[0]} has finished")
             due = [name for name in due if name == stage]
-        steps = dict(zip(STAGES, (self._extract, self._features, self._train, self._predict, self._evaluate), strict=True))
+        steps = (self._extract, self._features, self._train, self._predict, self._evaluate)
         for name in due:
             log.info("running stage %s", name)
-            steps[name]()
+            steps[STAGES.index(name)]()
             mark_done(self.spark, self._path(name))
         return due
 
@@ -72,14 +72,14 @@ class ForecastRun:
 
     def _extract(self) -> None:
         extraction = extract_incidents(self.spark, self.source, self._path("extract"), self.country_id)
-        extraction.incidents.write.mode("overwrite").parquet(self._path("extract", "incidents"))
+        save_parquet(extraction.incidents, self._path("extract", "incidents"))
 
     def _features(self) -> None:
         incidents = self.spark.read.parquet(self._path("extract", "incidents"))
         report_missing_minutes(incidents)
         inputs = finished_inputs(incidents, *archive_tables(self.spark, self.source, self.country_id))
         split = inputs.withColumn("role", holdout_role(self.test_share, self.seed))
-        split.write.mode("overwrite").parquet(self._path("features", "matches"))
+        save_parquet(split, self._path("features", "matches"))
 
     def _train(self) -> None:
         training = self._inputs().where(F.col("role") == "train")

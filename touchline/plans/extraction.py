@@ -8,14 +8,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.event_logs import EVENT_FIELDS, event_count, incidents_of, log_cells, malformed_logs, parse_cells
+from touchline.operators.event_logs import (
+    EVENT_FIELDS,
+    event_count,
+    incidents_of,
+    log_cells,
+    malformed_logs,
+    parse_cells,
+)
 from touchline.session import run_together
 from touchline.sources.archive import Archive
 from touchline.sources.csv_files import read_csv_text, write_csv
 from touchline.sources.exports import INCIDENTS_EXPORT, TABLE_EXPORTS
 from touchline.sources.sqlite_files import MissingTableError
 from touchline.vocabulary import DEFAULT_COUNTRY, LOG_COLUMNS
-from touchline.workspace import child, cut_lineage
+from touchline.workspace import child, cut_lineage, save_parquet
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +40,7 @@ class Extraction(NamedTuple):
 
 def save_quarantine(parsed: DataFrame, output: str) -> DataFrame:
     """Write the malformed among parsed logs to ``output/malformed_logs`` and return that table."""
-    listed, path = malformed_logs(parsed), child(output, QUARANTINE)
-    listed.hint("rebalance").write.mode("overwrite").parquet(path)
-    return parsed.sparkSession.read.schema(listed.schema).parquet(path)
+    return save_parquet(malformed_logs(parsed).hint("rebalance"), child(output, QUARANTINE))
 
 
 def extract_incidents(

@@ -10,7 +10,7 @@ from touchline.operators.scoring import summary_metrics, with_results
 from touchline.operators.splits import finished_matches
 from touchline.schemas import PREDICTIONS
 from touchline.sources.csv_files import read_written_csv, write_csv
-from touchline.workspace import child
+from touchline.workspace import child, replacing
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def read_predictions(spark: SparkSession, output: str) -> DataFrame:
 
 def save_metrics(metrics: DataFrame, path: str) -> DataFrame:
     """Write a table of metrics as JSON lines, replacing an earlier one, and read it back."""
-    metrics.write.mode("overwrite").json(path, ignoreNullFields=False)
+    replacing(metrics, path).json(path, ignoreNullFields=False)
     return metrics.sparkSession.read.schema(metrics.schema).json(path)
 
 

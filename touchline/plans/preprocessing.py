@@ -3,34 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.outcomes import recorded_outcome
+from touchline.models.features import inputs_from_matrix
+from touchline.models.inputs import model_inputs
 from touchline.operators.cleaning import enforce_types, fill_missing
 from touchline.operators.event_rules import RESULT_COLUMNS, report_missing_minutes
-from touchline.operators.matrix import CountLayout, save_wide, sparse_features
+from touchline.operators.matrix import save_wide, sparse_features
 from touchline.operators.ratings import LINEUP_COLUMNS
 from touchline.operators.scaling import Scaler, fit_packed, scale_columns
 from touchline.plans.extraction import extract_incidents
 from touchline.schemas import RATINGS
 from touchline.sources.archive import Archive
-from touchline.sources.exports import MatchData, read_export
+from touchline.sources.exports import MatchData, read_export, read_match_data
 from touchline.vocabulary import DEFAULT_COUNTRY, STRENGTHS
-from touchline.workspace import child
+from touchline.workspace import child, exists, save_parquet
 
-MATRIX, SCALER = "matrix", "scaler"
+MATRIX, SCALER, UNSCORED = "matrix", "scaler", "unscored"
 
 
 def prepare_features(data: MatchData, output: str, strategy: str = "mean", strict: bool = False) -> DataFrame:
     """Build the matrix, fill and scale its strengths, type it, and save it with its scaler.
 
     ``output/matrix`` and ``output/scaler`` replace earlier ones; the scaler has no rows if none could be
-    fitted. Returns the saved matrix with its count columns packed into the array ``counts``.
+    fitted. The matrix labels a match without a score as a loss, so ``output/unscored`` lists those for
+    training to leave out. Returns the saved matrix with its count columns packed into the array ``counts``.
     """
     report_missing_minutes(data.incidents, strict)
     sparse, layout = sparse_features(*data)
     scaled, scaler = scale_columns(fill_missing(sparse, strategy=strategy), STRENGTHS)
+    unscored = data.matches.where(recorded_outcome().isNull()).selectExpr("id AS game_id")
+    save_parquet(unscored, child(output, UNSCORED))
     (scaler or Scaler(())).save(sparse.sparkSession, child(output, SCALER))
     return save_wide(enforce_types(scaled), layout, child(output, MATRIX))
 
 
+def read_model_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Model inputs from what :func:`prepare_features` saved, or else from an export or Parquet tables."""
+    if not exists(spark, child(folder, MATRIX)):
+        return model_inputs(*read_match_data(spark, folder))
+    inputs = inputs_from_matrix(spark.read.parquet(child(folder, MATRIX)), Scaler.load(spark, child(folder, SCALER)))
+    unscored = spark.read.parquet(child(folder, UNSCORED)).withColumn("unscored", F.lit(True))
+    known = F.when(F.col("unscored").isNull(), F.col("outcome"))
+    return inputs.join(unscored, "game_id", "left").withColumn("outcome", known).drop("unscored")
+
+
 def preprocess_export(spark: SparkSession, export: str, output: str, strategy: str = "mean") -> DataFrame:
     """:func:`prepare_features` on a folder of CSV data sets."""
     return prepare_features(read_export(spark, export), output, strategy)

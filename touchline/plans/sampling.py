@@ -21,7 +21,7 @@ from touchline.operators.splits import DEFAULT_SEED
 from touchline.schemas import MODEL_DRAWS, checked_minutes
 from touchline.session import local_table
 from touchline.vocabulary import ALL_MINUTES
-from touchline.workspace import child, claim_folder, is_done, mark_done
+from touchline.workspace import child, claim_folder, is_done, mark_done, replacing
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +66,7 @@ def sample_until_converged(
     def stored(name: str, schema, build: Callable[[], DataFrame]) -> DataFrame:
         path = child(output, name)
         if not is_done(spark, path):
-            build().write.mode("overwrite").parquet(path)
+            replacing(build(), path).parquet(path)
             mark_done(spark, path)
         return spark.read.schema(schema).parquet(path)
 
@@ -103,9 +103,10 @@ def sample_until_converged(
     unsettled = [minute for minute, _, converged, *_ in verdicts.values() if not converged]
     if unsettled:
         log.warning("the chains of these minutes did not converge: %s", sorted(unsettled))
+    convergence = local_table(spark, verdicts.values(), VERDICT_SCHEMA).coalesce(1)
     return (
         stored("draws", MODEL_DRAWS, lambda: consensus_draws(chains, modes, shards)),
-        stored("convergence", VERDICT_SCHEMA, lambda: local_table(spark, verdicts.values(), VERDICT_SCHEMA).coalesce(1)),
+        stored("convergence", VERDICT_SCHEMA, lambda: convergence),
     )
 
 

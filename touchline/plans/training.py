@@ -58,7 +58,9 @@ def train_models(
     if remaining:
         with TrainingSet(cut_lineage(inputs.where(holdout_role(test_share, seed) == "train"))) as training:
             for wave in filter(None, fit_in_waves(training, remaining, settings, SAVE_EVERY_PASSES)):
-                rows = [(*fit.saved_form(), fit.fold.size, fit.log_posterior, fit.passes, fit.converged) for fit in wave]
+                rows = [
+                    (*fit.saved_form(), fit.fold.size, fit.log_posterior, fit.passes, fit.converged) for fit in wave
+                ]
                 local_table(spark, rows, TRAINED_MODELS).coalesce(1).write.mode("append").parquet(output)
     return saved()
 

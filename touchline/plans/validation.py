@@ -11,8 +11,9 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import constants
 from touchline.functions.parsing import to_moment
-from touchline.models.forecasts import MinuteModels, constants, forecast
+from touchline.models.forecasts import MinuteModels, forecast
 from touchline.models.full import ModelSettings, fit_minutes
 from touchline.models.inputs import finished_inputs
 from touchline.models.passes import TrainingSet
@@ -23,7 +24,7 @@ from touchline.plans.prediction import save_metrics
 from touchline.schemas import checked_minutes
 from touchline.sources.exports import MatchData
 from touchline.vocabulary import DEFAULT_COUNTRY, PROBABILITIES, QUARTER_HOURS
-from touchline.workspace import child, cut_lineage
+from touchline.workspace import child, cut_lineage, save_parquet
 
 # The models that share a series of passes, which bounds the parameters that travel to and from each task.
 MODELS_AT_ONCE = 256
@@ -63,9 +64,7 @@ def _forecast_folds(
 
 
 def _save(forecasts: DataFrame, fold: str, output: str) -> DataFrame:
-    path = child(output, "forecasts")
-    forecasts.write.mode("overwrite").parquet(path)
-    saved = forecasts.sparkSession.read.schema(forecasts.schema).parquet(path)
+    saved = save_parquet(forecasts, child(output, "forecasts"))
     save_metrics(brier_scores(saved, fold, "minute"), child(output, "brier"))
     return saved
 
@@ -83,7 +82,9 @@ def leave_team_out(
     """
     league = data._replace(matches=data.matches.where(F.col("country_id") == country_id))
     inputs = finished_inputs(*league, keep=[playing_teams().alias("teams")])
-    forecasts = _forecast_folds(inputs, F.col("teams"), lambda team: ~F.array_contains("teams", team), minutes, settings)
+    forecasts = _forecast_folds(
+        inputs, F.col("teams"), lambda team: ~F.array_contains("teams", team), minutes, settings
+    )
     columns = ["game_id", "minute", "n_train", "true_outcome", "predicted_outcome", *PROBABILITIES]
     return _save(forecasts.select(F.col("fold").alias("held_out_team"), *columns), "held_out_team", output)
 

@@ -45,7 +45,8 @@ def null_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 MISSING_COUNTS_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, column_name, n_missing, (SELECT count(*) FROM {name}) AS n_rows
-        FROM (SELECT count_if(COLUMNS(*) IS NULL OR typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::TEXT LIKE '%nan')::BIGINT
+        FROM (SELECT count_if(COLUMNS(*) IS NULL
+                              OR typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::TEXT LIKE '%nan')::BIGINT
               FROM {name})
         UNPIVOT (n_missing FOR column_name IN (COLUMNS(*))) WHERE n_missing > 0"""
     for name in AUDITED_TABLES

@@ -49,7 +49,8 @@ def extract_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 CATALOG_ROWS_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, row_id AS id, count_if(filled)::INT AS n_filled
-        FROM (SELECT id AS row_id, COLUMNS(*)::TEXT NOT LIKE '%nan' OR COLUMNS(*) IS NOT NULL AND typeof(COLUMNS(*)) <> 'DOUBLE'
+        FROM (SELECT id AS row_id,
+                     COLUMNS(*)::TEXT NOT LIKE '%nan' OR COLUMNS(*) IS NOT NULL AND typeof(COLUMNS(*)) <> 'DOUBLE'
               FROM {rows})
         UNPIVOT (filled FOR name IN (COLUMNS(* EXCLUDE row_id))) GROUP BY row_id"""
     for name, rows in {

@@ -59,7 +59,8 @@ EVENT_CONTRIBUTIONS_SQL = f"""
 WITH {_STATES},
 variants AS (
     SELECT game_id, minute, type, team_ha, n, d1, d2, spread, unnest([1, -1]) AS direction,
-           unnest([latent, latent - n * newest[list_position({list(MODELLED_SERIES)}, team_ha || '_' || type)]]) AS latent
+           list_position({list(MODELLED_SERIES)}, team_ha || '_' || type) AS series,
+           unnest([latent, latent - n * newest[series]]) AS latent
     FROM counts JOIN latents USING (game_id, minute) WHERE type IN (SELECT type FROM modelled)
 )
 SELECT game_id, minute, type, team_ha, n, sum(direction * {_WIN}) AS home_win_change,

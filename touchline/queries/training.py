@@ -52,7 +52,8 @@ def sample_until_converged(spark: SparkSession, folder: str) -> DataFrame:
     """Sample the 90 full models and save their draws; returns each one's convergence and posterior mean."""
     draws, convergence = sampling.sample_until_converged(_inputs(spark, folder), new_folder(spark, "chains"))
     means = [
-        vector_to_array(Summarizer.mean(array_to_vector(F.col(name)))).alias(f"{name}_mean") for name in ("beta", "delta")
+        vector_to_array(Summarizer.mean(array_to_vector(F.col(name)))).alias(f"{name}_mean")
+        for name in ("beta", "delta")
     ]
     return convergence.join(draws.groupBy("minute").agg(F.count("*").alias("n_draws"), *means), "minute")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from touchline.session import local_table
-from touchline.workspace import DONE_MARKER, child, is_done, mark_done, matching_paths
+from touchline.workspace import DONE_MARKER, child, is_done, mark_done, matching_paths, replacing
 
 
 class BatchLog:
@@ -20,7 +20,7 @@ class BatchLog:
         """Add the rows of a batch. Does nothing if that batch is already in."""
         path = child(self.folder, f"batch-{batch}")
         if not is_done(self.spark, path):
-            rows.to(self.schema).write.mode("overwrite").parquet(path)
+            replacing(rows.to(self.schema), path).parquet(path)
             mark_done(self.spark, path)
 
     def read(self) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from touchline.functions.columns import named, with_plain_nulls
 from touchline.schemas import require_columns
+from touchline.workspace import replacing
 
 CSV_DIALECT = {
     "header": "true",
@@ -27,7 +28,7 @@ CSV_DIALECT = {
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a data set, replacing an earlier one. Null, NaN and empty text all become an empty field."""
-    with_plain_nulls(table).write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+    replacing(with_plain_nulls(table), path).options(**CSV_DIALECT).csv(path)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -40,14 +41,15 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
     return read_written_csv(spark, path, T.StructType([T.StructField(name, T.StringType()) for name in columns]))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
     """Read the declared columns of a file or folder by their names, from any export.
 
     The header may order its columns freely and hold others, but must have all declared ones. Integers may
     be written as ``673.0``, which is how pandas exports a column with gaps. A field that is not of its
-    declared type fails the job rather than turning into null.
+    declared type fails the job rather than turning into null. If no text holds ``line_breaks``, say so, and
+    even a single large file is read in parallel.
     """
-    fields = spark.read.options(**CSV_DIALECT).csv(path)
+    fields = spark.read.options(**CSV_DIALECT).csv(path, multiLine=line_breaks)
     require_columns(fields, schema.names, f"the header of {path}")
     return fields.select([_typed(field).alias(field.name) for field in schema])
 

@@ -6,14 +6,14 @@ that is run again after a stop either completes its own folder or finds it compl
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.session import local_table
-from touchline.workspace import DONE_MARKER, child, mark_done, matching_paths
+from touchline.workspace import DONE_MARKER, child, mark_done, matching_paths, replacing
 
 
 class KeyedTable:
@@ -43,18 +43,25 @@ class KeyedTable:
         """The number of the latest completed batch; -1 for an empty table."""
         return max((last for _, last in self._spans()), default=-1)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows, or those from ``before`` a batch.
 
-        ``matching`` holds values of some key columns. Other rows are dropped before any are compared.
+        ``only`` filters rows by their key. It is applied to the files, before any versions are compared.
         """
-        rows = self._scan(self._covering(before))
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return self._winners(rows).select(self.schema.names)
+        spans = self._covering(before)
+        rows = self._scan(spans) if only is None else only(self._scan(spans))
+        return (self._winners(rows) if len(spans) > 1 else rows).select(self.schema.names)
+
+    def last_changes(self, before: int | None = None) -> DataFrame:
+        """The rows that the latest batch wrote, or the latest one ``before`` a batch."""
+        newest = self._covering(before)[-1:]
+        return self._scan(newest).where(F.col("_batch").isin([last for _, last in newest])).drop("_batch")
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert or replace rows as batch number ``batch``. Does nothing if that batch is already in."""
+        """Insert or replace rows as batch number ``batch``. Does nothing if that batch is already in.
+
+        Without a ``precedence``, a batch must not hold a key twice.
+        """
         if batch <= self.last_batch():
             return
         spans = self._covering(None)
@@ -68,8 +75,9 @@ class KeyedTable:
             first, changes = folded[0][0], self._scan(folded).unionByName(changes)
         if folded or self.precedence:
             changes = self._winners(changes)
-        changes.write.mode("overwrite").parquet(self._path(first, batch))
-        mark_done(self.spark, self._path(first, batch))
+        path = self._path(first, batch)
+        replacing(changes, path).parquet(path)
+        mark_done(self.spark, path)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no current read or repeated batch needs any more; housekeeping may remove them."""

@@ -117,8 +117,8 @@ def _row_ranges(file: str, table: str, split_bytes: int) -> list[tuple[int | Non
 
     Halving a range and shrinking both halves to the ids they hold steps over gaps of any width.
     """
-    source = _quote(table)
-    seek = f"SELECT (SELECT min(_rowid_) FROM {source} WHERE _rowid_ >= ?), (SELECT max(_rowid_) FROM {source} WHERE _rowid_ <= ?)"
+    seek = f"""SELECT (SELECT min(_rowid_) FROM {_quote(table)} WHERE _rowid_ >= ?),
+                      (SELECT max(_rowid_) FROM {_quote(table)} WHERE _rowid_ <= ?)"""
     wanted = math.ceil(os.path.getsize(file) / split_bytes)
     with _open(file) as database:
         if not database.execute("SELECT type = 'table' AND NOT wr FROM pragma_table_list(?)", [table]).fetchone()[0]:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.session import run_together
 from touchline.workspace import child
 
 
@@ -16,5 +17,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Several tables of a folder, in the order named."""
-    return [read_table(spark, folder, name) for name in names]
+    """Several tables of a folder, in the order named. Their files are listed side by side."""
+    return run_together(spark, lambda name: read_table(spark, folder, name), names)

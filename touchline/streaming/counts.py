@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.series import running_totals
 from touchline.operators.counts import minute_counts, series_steps
+from touchline.operators.layout import IdScope
 from touchline.schemas import LIVE_INCIDENTS
-from touchline.session import cached
 from touchline.sources.keyed_table import KeyedTable
 from touchline.streaming.job import StreamJob
 from touchline.workspace import child
@@ -23,6 +23,8 @@ _STORED_SERIES = (
     "game_id long, type string, team_ha string, steps array<struct<minute: int, n: long>>, "
     "inserted_in long, updated_in long, changed_from int"
 )
+_MERGED_STEPS = """sort_array(map_entries(map_zip_with(
+    map_from_entries(earlier), map_from_entries(steps), (at, old, new) -> zeroifnull(old) + zeroifnull(new))))"""
 
 
 class CountStore:
@@ -31,29 +33,25 @@ class CountStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, folder, _STORED_SERIES, SERIES_KEY)
 
-    def refresh(self, incidents: DataFrame, matches: DataFrame, number: int) -> None:
-        """Add raw incidents as batch ``number``, writing only the series that they touch.
+    def refresh(self, incidents: DataFrame, matches: DataFrame, number: int, scope: IdScope | None = None) -> None:
+        """Add raw incidents as batch ``number``, reading and writing only the matches that they touch.
 
-        Numbers must rise from one batch to the next. A batch that is already in is not added again.
+        Numbers must rise from one batch to the next. A batch that is already in is not added again. A
+        ``scope`` that covers the incidents' matches saves finding them.
         """
         if number <= self.table.last_batch():
             return
-        with cached(series_steps(minute_counts(incidents, matches))) as fresh:
-            stored = self.table.read(matching=fresh.select(*SERIES_KEY))
-            earlier = stored.select(*SERIES_KEY, "inserted_in", F.col("steps").alias("earlier"))
-            sums = F.map_zip_with(
-                F.map_from_entries("earlier"),
-                F.map_from_entries("steps"),
-                lambda _, old, new: F.zeroifnull(old) + F.zeroifnull(new),
-            )
-            merged = F.sort_array(F.map_entries(sums)).cast(self.table.schema["steps"].dataType)
-            changes = {
-                "steps": F.coalesce(merged, "steps"),
-                "inserted_in": F.coalesce("inserted_in", F.lit(number)),
-                "updated_in": F.lit(number),
-                "changed_from": F.col("steps")[0]["minute"],
-            }
-            self.table.upsert(fresh.join(earlier, list(SERIES_KEY), "left").withColumns(changes), number)
+        scope = scope or IdScope(incidents.select("game_id"))
+        fresh = series_steps(minute_counts(incidents, scope(matches, "id")))
+        earlier = self.table.read(only=scope).select(*SERIES_KEY, "inserted_in", F.col("steps").alias("earlier"))
+        merged = F.expr(_MERGED_STEPS).cast(self.table.schema["steps"].dataType)
+        changes = {
+            "steps": F.coalesce(merged, "steps"),
+            "inserted_in": F.coalesce("inserted_in", F.lit(number)),
+            "updated_in": F.lit(number),
+            "changed_from": F.col("steps")[0]["minute"],
+        }
+        self.table.upsert(fresh.join(earlier, list(SERIES_KEY), "left").withColumns(changes), number)
 
     def running_counts(self) -> DataFrame:
         """Each series with its ``last_minute``, its 90 running ``counts`` and the last batch's ``change``."""
@@ -62,7 +60,7 @@ class CountStore:
         return self.table.read().select(
             *SERIES_KEY,
             F.element_at("steps", -1)["minute"].alias("last_minute"),
-            running_totals(F.col("steps")).alias("counts"),
+            F.expr(running_totals("steps")).alias("counts"),
             change.otherwise("unchanged").alias("change"),
         )
 

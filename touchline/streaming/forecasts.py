@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from touchline.functions.series import running_totals
 from touchline.models.forecasts import MinuteModels, forecast
 from touchline.models.inputs import attach_strengths, match_events
+from touchline.operators.layout import IdScope
 from touchline.schemas import LIVE_INCIDENTS
 from touchline.session import cached
 from touchline.sources.batch_log import BatchLog
@@ -30,7 +31,9 @@ _FORECAST = (
     "game_id long, minute int, home_goals long, away_goals long, predicted_outcome int, "
     "prob_loss double, prob_draw double, prob_win double"
 )
-_CLOCK = "game_id long, reached struct<minute: long, at: timestamp>, last_heard timestamp, published int, closed boolean"
+_CLOCK = (
+    "game_id long, reached struct<minute: long, at: timestamp>, last_heard timestamp, published int, closed boolean"
+)
 
 
 class _Forecaster(StreamJob):
@@ -43,22 +46,22 @@ class _Forecaster(StreamJob):
         self.matches, self.strengths, self.models = matches, strengths, models
         self.counts = CountStore(self.spark, child(folder, "counts"))
 
-    def _events(self, games: DataFrame, number: int) -> DataFrame:
+    def _events(self, scope: IdScope, number: int) -> DataFrame:
         """Some matches' events as of a batch, whether it brought their first, and the first minute it changed."""
-        series = self.counts.table.read(before=number + 1, matching=games.select("game_id"))
+        series = self.counts.table.read(before=number + 1, only=scope)
         return match_events(
             series.select("*", F.inline("steps")),
             (F.min("inserted_in") == number).alias("is_new"),
             F.min(F.when(F.col("updated_in") == number, F.col("changed_from"))).alias("changed_from"),
         )
 
-    def _forecasts(self, events: DataFrame) -> DataFrame:
+    def _forecasts(self, events: DataFrame, scope: IdScope) -> DataFrame:
         def goals(side: str) -> Column:
             series = MODELLED_SERIES.index(f"{side}_goal")
-            return running_totals(F.filter("events", lambda event: event["series"] == series))
+            return F.expr(running_totals(f"filter(events, event -> event.series = {series})"))
 
         scores = {"home_goals": goals("Home"), "away_goals": goals("Away")}
-        forecasts = forecast(attach_strengths(events, self.strengths).withColumns(scores), self.models)
+        forecasts = forecast(attach_strengths(events, scope(self.strengths)).withColumns(scores), self.models)
         return forecasts.withColumns({name: F.element_at(name, F.col("minute")) for name in scores})
 
 
@@ -73,9 +76,10 @@ class LiveForecast(_Forecaster):
         self.table = KeyedTable(self.spark, child(folder, "forecasts"), _FORECAST, ["game_id", "minute"])
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        self.counts.refresh(batch, self.matches, number)
-        changed = self._events(batch.select("game_id").distinct(), number).where("changed_from IS NOT NULL")
-        self.table.upsert(self._forecasts(changed).where("is_new OR minute >= changed_from"), number)
+        scope = IdScope(batch.select("game_id"))
+        self.counts.refresh(batch, self.matches, number, scope)
+        changed = self._events(scope, number).where("changed_from IS NOT NULL")
+        self.table.upsert(self._forecasts(changed, scope).where("is_new OR minute >= changed_from"), number)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -117,33 +121,34 @@ class ForecastTicker(_Forecaster):
         if latest is None:
             return
         now = F.timestamp_micros(F.lit(latest))
-        self.counts.refresh(batch, self.matches, number)
-        with cached(self._advance_clocks(batch, number, now)) as clocks:
-            known = self._events(clocks, number).join(clocks, "game_id")
+        # Every batch writes the clocks of all open matches, so the last one's changes list them.
+        still_open = self.clocks.last_changes(before=number).where("NOT closed")
+        scope = IdScope(batch.select("game_id").union(still_open.select("game_id")))
+        self.counts.refresh(batch, self.matches, number, scope)
+        with cached(self._advance_clocks(self.clocks.read(number, scope), batch, now)) as clocks:
+            known = self._events(scope, number).join(clocks, "game_id")
             issued = F.when(F.col("is_new"), 0).otherwise(F.col("issued"))
             due = known.withColumn("issued", issued).where("published > issued OR changed_from <= issued")
-            entries = self._forecasts(due).where("minute <= published AND (minute > issued OR minute >= changed_from)")
+            entries = self._forecasts(due, scope).where("minute BETWEEN least(issued + 1, changed_from) AND published")
             kind = F.when(F.col("minute") > F.col("issued"), "forecast").otherwise("revision")
             self.entries.append(entries.withColumns({"kind": kind, "batch": F.lit(number), "issued_at": now}), number)
             self.clocks.upsert(clocks, number)
 
-    def _advance_clocks(self, batch: DataFrame, number: int, now: Column) -> DataFrame:
-        """For open matches and those in the batch: the minutes ``issued`` before and ``published`` after it."""
+    def _advance_clocks(self, earlier: DataFrame, batch: DataFrame, now: Column) -> DataFrame:
+        """Each match's new clock, with the minutes ``issued`` before the batch and ``published`` after it."""
         on_clock = F.col("elapsed").between(1, LATEST_PLAUSIBLE_MINUTE)
         reached = F.when(on_clock, F.struct(F.col("elapsed").alias("minute"), F.col("event_time").alias("at")))
         heard = batch.select("game_id", reached.alias("reached"), F.col("received_at").alias("last_heard"))
         heard = heard.where("game_id IS NOT NULL").withColumn("closed", F.lit(False))
         clocks = (
-            heard.unionByName(self.clocks.read(before=number), allowMissingColumns=True)
+            heard.unionByName(earlier, allowMissingColumns=True)
             .groupBy("game_id")
             .agg(
                 F.max("reached").alias("reached"),
                 F.max("last_heard").alias("last_heard"),
                 F.coalesce(F.max("published"), F.lit(0)).alias("issued"),
-                F.bool_and("closed").alias("at_rest"),
                 F.bool_or("closed").alias("closed"),
             )
-            .where("NOT at_rest")
         )
         minute = F.col("reached.minute")
         by_time = minute - 1 + F.greatest(F.timestamp_diff("minute", F.col("reached.at"), now), F.lit(0))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.event_logs import incidents_of, malformed_logs, parse_logs
+from touchline.operators.layout import IdScope
 from touchline.operators.ratings import team_strengths
 from touchline.schemas import INCIDENTS, LIVE_INCIDENTS, MATCHES, subset
 from touchline.session import cached
@@ -66,8 +67,8 @@ class TeamStrengths(StreamJob):
         self.table = KeyedTable(self.spark, child(folder, "strengths"), columns, ["game_id"])
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        starters = batch.select(F.explode(F.array(*LINEUP_SLOTS)).alias("player_api_id")).distinct()
-        self.table.upsert(team_strengths(batch, self.attributes.join(starters, "player_api_id", "left_semi")), number)
+        starters = IdScope(batch.select(F.explode(F.array(*LINEUP_SLOTS)).alias("player_api_id")))
+        self.table.upsert(team_strengths(batch, starters(self.attributes)), number)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -35,7 +35,7 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream with a batch every ``interval``; without one, stop after what has arrived."""
-        writer = self.prepare(feed).writeStream.outputMode("update").foreachBatch(self.absorb)
+        writer = self.prepare(feed).writeStream.foreachBatch(self.absorb)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", child(self.folder, "checkpoint")).start()
 

@@ -3,18 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.scoring import mean_error, with_results
+from touchline.functions.outcomes import brier_error
+from touchline.operators.layout import IdScope
+from touchline.operators.scoring import with_results
 from touchline.operators.splits import finished_matches
 from touchline.schemas import FORECAST_LOG
 from touchline.sources.keyed_table import KeyedTable
 from touchline.streaming.job import StreamJob
 from touchline.workspace import child
 
+_KEYS = ("model", "minute")
+
 
 class ForecastScores(StreamJob):
     """Each model's Brier score and number of correct classes per minute.
 
-    This is a streaming aggregation. Its state has one entry per model and minute, so it needs no watermark.
+    The table keeps sums, to which each batch adds its own. Within a batch the join with the results is an
+    ordinary one, so Spark can split a hot match, which it cannot do ahead of a streaming aggregation.
     """
 
     schema = FORECAST_LOG
@@ -22,20 +27,15 @@ class ForecastScores(StreamJob):
     def __init__(self, folder: str, matches: DataFrame):
         super().__init__(matches.sparkSession, folder)
         self.results = finished_matches(matches)
-        columns = "model string, minute int, n long, n_correct long, brier double"
-        self.table = KeyedTable(self.spark, child(folder, "scores"), columns, ["model", "minute"])
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        correct = F.count_if(F.col("predicted_outcome") == F.col("true_outcome"))
-        by_minute = with_results(feed, self.results).groupBy("model", "minute")
-        return by_minute.agg(F.count("*").alias("n"), correct.alias("n_correct"), mean_error().alias("brier"))
+        columns = "model string, minute int, n long, n_correct long, error double"
+        self.table = KeyedTable(self.spark, child(folder, "scores"), columns, _KEYS)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        if number > self.table.last_batch():
-            self.table.upsert(batch, number)
-        else:
-            # The aggregation commits its state only when its output is consumed, even if that is not needed.
-            batch.write.format("noop").mode("append").save()
+        scored = with_results(batch, IdScope(batch.select("game_id"))(self.results))
+        correct = F.expr("bigint(predicted_outcome = true_outcome)")
+        terms = self.table.read(before=number).union(scored.select(*_KEYS, F.lit(1), correct, brier_error()))
+        sums = [F.sum(name).alias(name) for name in ("n", "n_correct", "error")]
+        self.table.upsert(terms.groupBy(*_KEYS).agg(*sums), number)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().selectExpr(*_KEYS, "n", "n_correct", "error / n AS brier")

@@ -1,7 +1,6 @@
 """Shared storage: working folders, reliable checkpoints and the notes that let a job resume.
 
 Paths go through Hadoop's file system layer, so they may lie on HDFS or an object store.
-Nothing here removes a file.
 """
 
 import json
@@ -10,7 +9,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 DONE_MARKER = "_DONE"
@@ -64,6 +63,24 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
 
 
+def replacing(table: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that may replace an earlier data set at ``path``, but refuses to touch anything else there."""
+    files, location = _locate(table.sparkSession, path)
+
+    def count(pattern: str) -> int:
+        return len(files.globStatus(location.suffix(f"/{pattern}")) or ())
+
+    if files.exists(location) and (files.getFileStatus(location).isFile() or count("[^._]*") > count("part-*")):
+        raise FileExistsError(f"{path} holds something other than an earlier output, so it is not replaced")
+    return table.write.mode("overwrite")
+
+
+def save_parquet(table: DataFrame, path: str, **options: str) -> DataFrame:
+    """Write a table in place of an earlier one and return it as read from its files."""
+    replacing(table, path).options(**options).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def write_note(spark: SparkSession, path: str, content: dict) -> None:
     """Save a few values as a JSON file."""
     files, location = _locate(spark, path)
