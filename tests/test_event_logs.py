@@ -85,6 +85,14 @@ def test_quarantine_equals_a_direct_reading(spark, request, tables):
     assert rows_of(extraction.quarantine_bad_xml(spark, folder)) == in_order(broken)
 
 
+def test_extraction_counts_equal_a_direct_reading(spark, odd_folder):
+    league = [row for row in brute_force.read_rows(odd_folder, "match_details") if row["country_id"] == 1729]
+    broken = sum(row in league and status == "malformed" for row, _, status, *_ in cells_of(odd_folder))
+    counts = dict(extraction.extraction_counts(spark, odd_folder).collect())
+    assert (counts["Match"], counts["League"], counts["Player_Attributes"]) == (len(league), 1, 300)
+    assert (counts["all_incidents"], counts["malformed_logs"]) == (len(brute_force.incidents_in(league)), broken)
+
+
 @on_all_folders
 def test_audit_equals_a_direct_reading(spark, request, tables):
     folder = request.getfixturevalue(tables)

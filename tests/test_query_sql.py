@@ -16,7 +16,7 @@ from touchline.queries import (
     storage,
 )
 
-EXACT = {
+STATEMENTS = {
     extraction.extract_tables: extraction.CATALOG_ROWS_SQL,
     events.clean_incidents: events.CLEAN_INCIDENTS_SQL,
     events.count_events_by_minute: events.MINUTE_COUNTS_SQL,
@@ -45,6 +45,7 @@ EXACT = {
     splits.leave_team_out_folds: splits.TEAM_FOLDS_SQL,
     splits.earlier_match_folds: splits.EARLIER_MATCHES_SQL,
     evaluation.evaluate_forecasts: evaluation.FORECAST_METRICS_SQL,
+    evaluation.forecast_calibration: evaluation.CALIBRATION_SQL,
     evaluation.class_metrics: evaluation.CLASS_METRICS_SQL,
     evaluation.brier_by_goal_difference: evaluation.BRIER_BY_LEAD_SQL,
     evaluation.brier_by_top_six: evaluation.BRIER_BY_TOP_CLUBS_SQL,
@@ -55,26 +56,15 @@ EXACT = {
     chains.posterior_summary: chains.POSTERIOR_SUMMARY_SQL,
     storage.stage_store: storage.STORED_FORECASTS_SQL,
     storage.incremental_count_refresh: storage.REFRESHED_COUNTS_SQL,
-}
-
-# These statements approximate the normal distribution to 1e-7, and use it up to twice per value.
-WITH_NORMAL_DISTRIBUTION = {
     forecasts.predict_outcomes: forecasts.PREDICTIONS_SQL,
     forecasts.event_contributions: forecasts.EVENT_CONTRIBUTIONS_SQL,
     forecasts.predict_with_uncertainty: forecasts.PREDICTIVE_FORECASTS_SQL,
     forecasts.forecast_intervals: forecasts.CREDIBLE_INTERVALS_SQL,
 }
 
-pytestmark = pytest.mark.parametrize("tables", ["small_folder", "odd_folder", "empty_folder"])
-
 
-@pytest.mark.parametrize("query", EXACT, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["small_folder", "odd_folder", "empty_folder"])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_equals_its_sql(spark, request, tables, query):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), folder, EXACT[query])
-
-
-@pytest.mark.parametrize("query", WITH_NORMAL_DISTRIBUTION, ids=lambda query: query.__name__)
-def test_forecast_equals_its_sql(spark, request, tables, query):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), folder, WITH_NORMAL_DISTRIBUTION[query], tolerance=2e-7)
+    assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])

@@ -84,7 +84,7 @@ def test_forecast_scores(matches, odd_folder, tmp_path):
 
 def test_live_forecast(forecasting, odd_folder, tmp_path):
     job = replay(lambda folder: LiveForecast(folder, *forecasting), "incidents", tmp_path)
-    assert_matches_sql(job.result(), odd_folder, final_tables.LIVE_FORECASTS_SQL, tolerance=2e-7)
+    assert_matches_sql(job.result(), odd_folder, final_tables.LIVE_FORECASTS_SQL)
 
 
 def test_a_refresh_writes_only_touched_series_and_may_be_repeated(spark, tmp_path):

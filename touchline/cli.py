@@ -72,7 +72,7 @@ def compare(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def leave_team_out(spark: SparkSession, options: argparse.Namespace) -> None:
     """forecast each team's matches with models that never saw that team"""
-    data, settings = read_match_data(spark, options.source), _settings(ModelSettings, options)
+    data, settings = read_match_data(spark, options.source, ["country_id"]), _settings(ModelSettings, options)
     validation.leave_team_out(data, options.output, options.country, options.minutes, settings)
 
 

@@ -32,14 +32,19 @@ TAIL_END = 40.0
 
 
 def _polynomial(coefficients: tuple[float, ...], at: str) -> str:
-    return reduce(lambda total, coefficient: f"({total} * {at} + {coefficient})", (f"{c!r}D" for c in coefficients))
+    return reduce(lambda total, term: f"({total} * {at} + {term})", (f"{value:.16e}" for value in coefficients))
 
 
-def normal_cdf(z: str) -> Column:
-    """The chance that a standard normal value lies below the SQL expression ``z``.
+def normal_cdf_sql(z: str) -> str:
+    """Portable SQL for the chance that a standard normal value lies below the expression ``z``.
 
-    The result has no branches, so generated code evaluates ``z`` once.
+    It has no branches, so generated code evaluates ``z`` once.
     """
-    distance = f"least(abs({z}), {TAIL_END}D)"
+    distance = f"least(abs({z}), {TAIL_END:e})"
     ratio = f"{_polynomial(TAIL_NUMERATOR, distance)} / {_polynomial(TAIL_DENOMINATOR, distance)}"
-    return F.expr(f"abs(double(({z}) > 0) - exp(-0.5D * {distance} * {distance}) * {ratio})")
+    return f"abs(CAST(({z}) > 0 AS INT) - exp(-{distance} * {distance} / 2) * {ratio})"
+
+
+def normal_cdf(z: str) -> Column:
+    """:func:`normal_cdf_sql` as a column."""
+    return F.expr(normal_cdf_sql(z))

@@ -12,7 +12,9 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from touchline.functions.columns import constants
 from touchline.models.ascent import NewtonAscent, inverse_factor
 from touchline.models.full import report_convergence
 from touchline.models.inputs import states_of, values_of
@@ -128,6 +130,12 @@ def draw_parameters(
     return local_table(training.rows.sparkSession, rows, MODEL_DRAWS)
 
 
+def named_values(draws: DataFrame) -> DataFrame:
+    """``minute, draw, parameter, value``: a table of draws with one row per weight and cutoff."""
+    by_name = F.map_from_arrays(constants([*WEIGHT_NAMES, *CUTOFFS]), F.concat("beta", "delta"))
+    return draws.select("minute", "draw", F.explode(by_name).alias("parameter", "value"))
+
+
 def _propose(
     mode: np.ndarray, curvature: np.ndarray, random: np.random.Generator, steps: int
 ) -> tuple[np.ndarray, np.ndarray]:

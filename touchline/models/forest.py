@@ -30,10 +30,11 @@ SEARCH_SCHEMA = "minute int, feature_share double, max_depth int, validation_bri
 class ForestSettings:
     """The grid, the share of training matches that validates it, and the size of the forests.
 
-    Smaller forests are enough to rank the settings.
+    A series has a column per minute, so even a small share of the features holds some of each. Smaller
+    forests are enough to rank the settings.
     """
 
-    feature_shares: tuple[float, ...] = (0.05, 0.2)
+    feature_shares: tuple[float, ...] = (0.03, 0.1)
     max_depths: tuple[int, ...] = (4, 6)
     trees: int = 30
     search_trees: int = 10

@@ -30,6 +30,9 @@ CHAIN_SCHEMA = "minute int, shard int, points array<array<double>>, delta1 array
 # The latent scores that are drawn at once, which fits a processor's cache.
 _CACHED_SCORES = 16_384
 
+# Smaller entries of a factor would give subnormal products, which processors handle very slowly.
+_NEGLIGIBLE = 1e-20
+
 
 def _draw_scores(
     outcome: int, means: np.ndarray, half_gap: np.ndarray, noise: float, random: np.random.Generator
@@ -60,7 +63,8 @@ def _sweeps(
     width, models = points.shape[1], np.arange(len(minutes))[:, None]
     product = sum(part.T @ part for part in map(np.float64, np.array_split(design, len(design) // 2_048 + 1)))
     prior = settings.prior_precision(minutes.max())[1:, 1:] / shards
-    factor = inverse_factor(product / settings.noise_variance + prior)
+    factor = np.float32(inverse_factor(product / settings.noise_variance + prior))
+    factor[np.abs(factor) < _NEGLIGIBLE] = 0
     used = in_use(minutes, width)[:, 1:]
     newest = width_at(minutes)[:, None] + np.arange(-N_SERIES, 0)
     coupling = (minutes < minutes.max())[:, None] * settings.correlation / settings.step_variance / shards
@@ -76,11 +80,11 @@ def _sweeps(
         for outcome, rows in parts:
             scores[rows] = _draw_scores(outcome, means[rows], np.float32(points[:, 0]), settings.noise, random)
 
-        evidence = np.float64(design.T @ scores).T / settings.noise_variance
+        evidence = (design.T @ scores).T / settings.noise_variance
         following = random.normal(settings.correlation * points[models, newest], math.sqrt(settings.step_variance))
         evidence[models, newest - 1] += coupling * following
-        weights = (evidence @ factor.T + random.standard_normal(evidence.shape)) * used @ factor
-        points, means = np.hstack([points[:, :1], weights]), design @ np.float32(weights.T)
+        weights = (evidence @ factor.T + random.standard_normal(evidence.shape, np.float32)) * used @ factor
+        points, means = np.hstack([points[:, :1], weights]), design @ weights.T
 
         misfit = ((scores - means) ** 2).sum(axis=0, dtype=np.float64) / settings.noise_variance
         misfit += (points * settings.prior_drag(points, minutes)).sum(axis=1) / shards
@@ -98,14 +102,16 @@ def advance_chains(
     keep_every: int,
     settings: ModelSettings,
     seed: Sequence[int],
+    band_minutes: int = 16,
 ) -> DataFrame:
     """Continue the chains of some minutes from ``states``, which has ``minute, shard, point``.
 
-    A task takes one shard and a band of neighbouring minutes. There are only as many bands as it takes to
-    fill the cluster. Its random numbers depend on the seed and on nothing that a retry would change.
+    A task takes one shard and a band of neighbouring minutes. Each band reads the whole shard in every
+    sweep, so there are only as many as it takes to fill the cluster, of about ``band_minutes`` or more. A
+    task's random numbers depend on the seed and on nothing that a retry would change.
     """
     spark, (fold,) = states.sparkSession, training.folds
-    n_bands = min(len(minutes), math.ceil(spark.sparkContext.defaultParallelism / shards))
+    n_bands = math.ceil(min(len(minutes) / band_minutes, spark.sparkContext.defaultParallelism / shards))
     band_of = F.map_from_arrays(constants(minutes, "INT"), constants(_bands(minutes, n_bands), "INT"))
     shard = F.pmod(F.xxhash64("game_id"), F.lit(shards)).cast("int")
     matches = training.rows.withColumn("task", F.explode(F.sequence(shard * n_bands, (shard + 1) * n_bands - 1)))

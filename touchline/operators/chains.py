@@ -3,10 +3,15 @@
 One chain may be far longer than a task can hold, so no step here puts a whole chain into one window.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from touchline.functions.columns import is_finite
 from touchline.operators.quantiles import exact_quantiles
@@ -28,99 +33,97 @@ BURN_IN_TENTHS = (0, 1, 2, 3, 4, 5)
 # Approximate quantiles are off by at most one part in this many of a group's values.
 QUANTILE_ACCURACY = 10_000
 
-# The iterations that are numbered within one window.
+# The iterations that are gathered into one array.
 STRETCH = 4_096
 
+_SEGMENT = {"tenths": pa.int32(), "early": pa.bool_(), "kept": pa.int64(), "length": pa.int64()}
+_SUMS = ("anchor", "total_total", "total_size", "size_size", "own_sum", "smallest", "largest")
+_BLOCK_SUMS = pa.schema(_SEGMENT | dict.fromkeys(_SUMS, pa.float64()))
 
-def _finite_values(traces: DataFrame) -> DataFrame:
-    """The finite values, with stretches that were logged twice counted once."""
-    return traces.where(is_finite(F.col("value"))).select(*SERIES, "iteration", "value").distinct()
 
+def _blocks(traces: DataFrame, stretch: int) -> DataFrame:
+    """Each series of ``n`` values, without copies or gaps, cut into blocks from ``start`` to ``end``.
 
-def _numbered(values: DataFrame, stretch: int) -> DataFrame:
-    """Add each value's gapless ``position`` in its series, from 0, and the series' length ``n``."""
-    values = cut_lineage(values.withColumn("stretch", F.floor(F.col("iteration") / stretch)))
-    series, size = Window.partitionBy(*SERIES), F.col("count")
-    offsets = (
-        values.groupBy(*SERIES, "stretch")
-        .count()
-        .withColumns({"offset": F.sum(size).over(series.orderBy("stretch")) - size, "n": F.sum(size).over(series)})
-    )
-    place = F.row_number().over(Window.partitionBy(*SERIES, "stretch").orderBy("iteration")) - 1
-    joined = values.join(offsets, [*SERIES, "stretch"])
-    return joined.select(*SERIES, "n", (F.col("offset") + place).alias("position"), "value")
-
-
-def _segments(numbered: DataFrame, tenths: Sequence[int]) -> DataFrame:
-    """For each cut, the first tenth and last half of what is left, as ``early, length, index, value``.
-
-    A segment is never empty, so that a series that is too short for the test still gets its row.
+    A block's ``values`` reach back by the square root of ``n``, the longest lag that the test can need.
+    Only the sizes of a series' stretches meet in a window; the values themselves travel as bounded arrays.
     """
-    dropped = F.expr("tenths * n div 10")
-    early, late = (F.greatest(F.expr(f"kept div {part}"), F.lit(1)) for part in (10, 2))
-    is_early = F.col("position") < early
-    length = F.when(is_early, early).otherwise(late)
-    index = F.when(is_early, F.col("position")).otherwise(F.col("position") - (F.col("kept") - late))
-    return (
-        numbered.withColumn("tenths", F.explode(F.lit(list(tenths))))
-        .withColumns({"kept": F.col("n") - dropped, "position": F.col("position") - dropped})
-        .withColumns({"early": is_early, "length": length, "index": index})
-        .where("index >= 0")
+    stretches = cut_lineage(
+        traces.where(is_finite(F.col("value")))
+        .groupBy(*SERIES, F.floor(F.col("iteration") / stretch).alias("stretch"))
+        .agg(F.expr("sort_array(collect_set(struct(iteration, value))).value AS values"))
+        .withColumn("size", F.array_size("values"))
+    )
+    series, size = Window.partitionBy(*SERIES), F.sum("size")
+    offsets = stretches.select(
+        *SERIES, "stretch", size.over(series.orderBy("stretch")).alias("through"), size.over(series).alias("n")
     )
+    pieces = (
+        stretches.join(offsets, [*SERIES, "stretch"])
+        .selectExpr("*", "through - size AS since", "floor(sqrt(n)) AS lags", f"greatest(lags, {stretch}) AS width")
+        .withColumn("start", F.expr("explode(sequence(since div width * width, least(through + lags, n) - 1, width))"))
+        .selectExpr("*", "least(start + width, n) AS end", "greatest(start - lags, since) AS first")
+        .withColumn("values", F.expr("slice(values, int(first - since + 1), int(end - first))"))
+    )
+    in_order = F.expr("flatten(sort_array(collect_list(struct(first, values))).values) AS values")
+    return pieces.groupBy(*SERIES, "n", "start", "end").agg(in_order)
 
 
-def _segment_moments(segments: DataFrame) -> DataFrame:
-    """Each segment's mean, and that mean's variance by Bartlett-weighted autocovariances.
+def _segment_sums(values: np.ndarray, n: int, start: int, end: int, tenths: int) -> Iterator[tuple]:
+    """What one block adds to the first tenth and to the last half of a series without its first ``tenths``.
 
-    Over L lags, the weighted sum equals the sum of squares of all centred moving sums of L + 1 values,
-    divided by m(L + 1). That takes one pass instead of L. With blocks of L + 1 values, the moving sums that
-    end in a block need only that block and the one before, so every value is sent to two small windows: to
-    one as it enters the sum, and to the next as it leaves. Sums are taken about the window's own mean and
-    shifted to the segment's mean afterwards, which avoids both a join and a loss of precision.
+    Over L lags, the Bartlett-weighted sum of autocovariances equals the sum of squares of all centred moving
+    sums of L + 1 values, divided by m(L + 1). A block adds the moving sums that end in it. They are taken
+    about its own mean, the anchor, and shifted to the segment's mean later, which loses no precision.
+    A segment is never empty, so that a series that is too short for the test still gets its row.
     """
-    segment = [*SERIES, "tenths", "kept", "early", "length"]
-    width = F.floor(F.sqrt("length")) + 1
-    leaving, centred = F.col("leaving"), F.col("value") - F.col("anchor")
-    block = Window.partitionBy(*segment, "block").orderBy("offset")
-    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def moving(amount: Column) -> Column:
-        carried_in = F.sum(F.when(leaving, amount).otherwise(0.0)).over(whole_block)
-        return carried_in + F.sum(F.when(leaving, -amount).otherwise(amount)).over(block)
-
-    sums = (
-        segments.withColumns({"width": width, "leaving": F.explode(F.lit([False, True]))})
-        .withColumns({"block": F.expr("index div width") + leaving.cast("int"), "offset": F.col("index") % width})
-        .withColumn("anchor", F.avg("value").over(whole_block))
-        .withColumns({"total": moving(centred), "size": moving(F.lit(1.0))})
-    )
-    # An offset has an entering row, a leaving row or both; exactly one of them stands for its moving sum.
-    once, own = leaving | (F.col("block") == 0), F.when(~leaving, F.col("value"))
-    total, size = F.when(once, F.col("total")), F.when(once, F.col("size"))
-    blocks = sums.groupBy(*segment, "block").agg(
-        F.first("anchor").alias("anchor"),
-        F.sum(total * total).alias("total_total"),
-        F.sum(total * size).alias("total_size"),
-        F.sum(size * size).alias("size_size"),
-        F.sum(own).alias("own_sum"),
-        F.min(own).alias("smallest"),
-        F.max(own).alias("largest"),
-    )
-    shift = F.col("anchor") - F.col("mean")
-    squares = F.sum(F.col("total_total") + 2 * shift * F.col("total_size") + shift * shift * F.col("size_size"))
+    dropped = tenths * n // 10
+    kept, base = n - dropped, end - len(values)
+    for early, low, high in ((True, dropped, dropped + max(kept // 10, 1)), (False, n - max(kept // 2, 1), n)):
+        first, last, lags = max(low, start), min(high, end), math.isqrt(high - low)
+        if first < last:
+            reach, own = max(low, first - lags), values[first - base : last - base]
+            sums = np.append(0, np.cumsum(values[reach - base : last - base] - own.mean()))
+            ends = np.arange(first, last + lags * (last == high))
+            upper, lower = np.minimum(ends + 1, last) - reach, np.maximum(ends - lags, low) - reach
+            totals, sizes = sums[upper] - sums[lower], np.float64(upper - lower)
+            squares = (totals @ totals, totals @ sizes, sizes @ sizes)
+            yield tenths, early, kept, high - low, own.mean(), *squares, own.sum(), own.min(), own.max()
+
+
+def _segment_moments(blocks: DataFrame, cuts: Sequence[int]) -> DataFrame:
+    """Per series, cut and segment: its mean, that mean's variance, and whether it is constant."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds = batch.select(["n", "start", "end"]).to_pylist()
+            found = [
+                (row, sums)
+                for row, values in enumerate(batch["values"].to_numpy(zero_copy_only=False))
+                for tenths in cuts
+                for sums in _segment_sums(values, **bounds[row], tenths=tenths)
+            ]
+            keys = batch.select(list(SERIES)).take(pa.array([row for row, _ in found], pa.int64()))
+            sums = pa.array([sums for _, sums in found], pa.struct(_BLOCK_SUMS))
+            yield pa.record_batch([*keys.columns, *sums.flatten()], schema.names)
+
+    schema = T.StructType([*blocks.select(*SERIES).schema, *from_arrow_schema(_BLOCK_SUMS)])
+    segment = [*SERIES, *_SEGMENT]
+    squares = "sum(total_total + 2 * (anchor - mean) * total_size + pow(anchor - mean, 2) * size_size)"
     return (
-        blocks.withColumn("mean", F.sum("own_sum").over(Window.partitionBy(*segment)) / F.col("length"))
+        blocks.mapInArrow(add_up, schema)
+        .repartition("chain_id", "minute")
+        .withColumn("mean", F.sum("own_sum").over(Window.partitionBy(*segment)) / F.col("length"))
         .groupBy(*segment)
         .agg(
             F.first("mean").alias("mean"),
-            (squares / width / F.col("length") / F.col("length")).alias("variance"),
-            (F.min("smallest") == F.max("largest")).alias("constant"),
+            F.expr(f"{squares} / (floor(sqrt(length)) + 1) / length / length AS variance"),
+            F.expr("min(smallest) = max(largest) AS constant"),
         )
     )
 
 
-def _z_scores(traces: DataFrame, tenths: Sequence[int], stretch: int) -> DataFrame:
-    moments = _segment_moments(_segments(_numbered(_finite_values(traces), stretch), tenths))
+def _z_scores(traces: DataFrame, cuts: Sequence[int], stretch: int) -> DataFrame:
+    moments = _segment_moments(_blocks(traces, stretch), cuts)
     gap = F.sum(F.when(F.col("early"), F.col("mean")).otherwise(-F.col("mean")))
     variance = F.sum(F.when(~F.col("constant"), F.col("variance")))
     z = F.when(F.col("kept") >= SHORTEST_SERIES, F.try_divide(gap, F.sqrt(variance)))
@@ -156,16 +159,22 @@ def find_burn_in(traces: DataFrame, stretch: int = STRETCH) -> DataFrame:
 
 
 def kept_draws(traces: DataFrame, burn_in: int = BURN_IN, thinning: int = THINNING) -> DataFrame:
-    """The finite values after the burn-in, of every ``thinning``-th iteration."""
+    """The finite values after the burn-in, of every ``thinning``-th iteration; copies count once."""
     if thinning < 1:
         raise ValueError(f"thinning must be at least 1, not {thinning}")
-    return _finite_values(traces.where((F.col("iteration") > burn_in) & (F.col("iteration") % thinning == 0)))
+    kept = (F.col("iteration") > burn_in) & (F.col("iteration") % thinning == 0) & is_finite(F.col("value"))
+    return traces.where(kept).select(*SERIES, "iteration", "value").distinct()
 
 
 def summarise_posterior(traces: DataFrame, burn_in: int = BURN_IN, thinning: int = THINNING) -> DataFrame:
-    """Per minute and parameter, over all its chains: mean, deviation, exact 95% interval and mean / sd."""
+    """:func:`summarise_draws` of thinned chains; those of the same minute are pooled."""
+    return summarise_draws(kept_draws(traces, burn_in, thinning))
+
+
+def summarise_draws(values: DataFrame) -> DataFrame:
+    """Per minute and parameter: the values' mean, deviation, exact 95% interval and mean / sd."""
     keys = ["minute", "parameter"]
-    draws = cut_lineage(kept_draws(traces, burn_in, thinning).select(*keys, "value"))
+    draws = cut_lineage(values.select(*keys, "value"))
     varies = F.min("value") < F.max("value")
     moments = draws.groupBy(*keys).agg(
         F.count("*").alias("n"),

@@ -82,6 +82,21 @@ def summary_metrics(scored: DataFrame, *by: str) -> DataFrame:
     return scored.groupBy(*by).agg(F.count("*").alias("n"), mean_error().alias("brier"), *f1)
 
 
+def calibration(scored: DataFrame, *by: str, bands: int = 10) -> DataFrame:
+    """Per group, class and band of probability: the mean stated chance and how often the class came true.
+
+    Bands are equally wide and count from 0; a chance of 1 falls into the last.
+    """
+    classes = ", ".join(f"{outcome}, {name}" for outcome, name in zip(OUTCOMES, PROBABILITIES, strict=True))
+    chances = scored.selectExpr(*by, "true_outcome", f"stack({len(OUTCOMES)}, {classes}) AS (outcome, chance)")
+    band = F.expr(f"int(least(floor(chance * {bands}), {bands - 1}))").alias("band")
+    return chances.groupBy(*by, "outcome", band).agg(
+        F.count("*").alias("n"),
+        F.avg("chance").alias("stated"),
+        F.expr("avg(int(true_outcome = outcome))").alias("observed"),
+    )
+
+
 def _merged_errors(forecasts: DataFrame, results: DataFrame) -> DataFrame:
     """Per match, minute and model: the number of ``issues``, their mean ``error``, and the result's columns.
 

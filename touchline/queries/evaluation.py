@@ -47,6 +47,20 @@ JOIN (SELECT model, minute, max(f1) FILTER (outcome = -1) AS f1_loss, max(f1) FI
       FROM ({CLASS_METRICS_SQL}) GROUP BY ALL) USING (model, minute)"""
 
 
+def forecast_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each model's probabilities can be taken at face value: stated against observed chances."""
+    forecasts, matches = _forecasts_and_matches(spark, folder)
+    return scoring.calibration(scoring.with_results(forecasts, finished_matches(matches)), "model")
+
+
+CALIBRATION_SQL = f"""
+WITH {sql.SCORED}
+SELECT model, outcome, least(floor(chance * 10), 9)::INT AS band, count(*) AS n, avg(chance) AS stated,
+       avg((truth = outcome)::INT) AS observed
+FROM (SELECT *, unnest([-1, 0, 1]) AS outcome, unnest([prob_loss, prob_draw, prob_win]) AS chance FROM scored)
+GROUP BY ALL"""
+
+
 def brier_by_goal_difference(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast error by how far the home side led or trailed at the time."""
     forecasts, matches, incidents = _forecasts_and_matches(spark, folder, "incidents")

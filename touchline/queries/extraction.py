@@ -8,9 +8,19 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import is_missing_sql
 from touchline.operators.cleaning import missing_counts
 from touchline.operators.event_logs import EVENT_FIELDS, Field, audit_logs, extract_fields, parse_logs
-from touchline.plans.extraction import export_league, extract_catalog, extract_incidents, save_quarantine
+from touchline.plans.extraction import (
+    QUARANTINE,
+    count_rows,
+    export_league,
+    extract_catalog,
+    extract_incidents,
+    save_quarantine,
+)
 from touchline.session import local_table
+from touchline.sources.archive import Archive
+from touchline.sources.exports import INCIDENTS_EXPORT
 from touchline.sources.tables import read_table
+from touchline.vocabulary import DEFAULT_COUNTRY
 from touchline.workspace import new_folder
 
 POSSESSION_FIELDS = {
@@ -65,6 +75,14 @@ CATALOG_ROWS_SQL = " UNION ALL ".join(
 )
 
 
+def extraction_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """What an extraction of the default country yields: rows per table, events and malformed logs."""
+    found = extract_incidents(spark, folder, new_folder(spark, "extraction"))
+    counts = count_rows(Archive(spark, folder, DEFAULT_COUNTRY).catalog())
+    counts |= {INCIDENTS_EXPORT: found.n_events, QUARANTINE: found.n_malformed}
+    return local_table(spark, counts.items(), "table_name string, n_rows long")
+
+
 def quarantine_bad_xml(spark: SparkSession, folder: str) -> DataFrame:
     """The logs of any country that are not well-formed, as saved to a quarantine table."""
     parsed = parse_logs(read_table(spark, folder, "match_details"), fields={"id": EVENT_FIELDS["id"]})

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.functions.normal import normal_cdf_sql
 from touchline.models import forecasts, uncertainty
 from touchline.models.inputs import model_inputs
 from touchline.plans.prediction import predict
@@ -29,7 +30,7 @@ drawn AS (
     FROM (SELECT game_id, minute, x[-18:] AS x FROM states) JOIN model_draws USING (minute)
 )"""
 _CLASS = "CASE WHEN latent < d1 THEN -1 WHEN latent >= d2 THEN 1 ELSE 0 END AS predicted_outcome"
-_LOSS, _WIN = sql.normal_cdf_sql("((d1 - latent) / spread)"), sql.normal_cdf_sql("((latent - d2) / spread)")
+_LOSS, _WIN = normal_cdf_sql("(d1 - latent) / spread"), normal_cdf_sql("(latent - d2) / spread")
 _CHANCES = f"{_LOSS} AS prob_loss, 1 - {_LOSS} - {_WIN} AS prob_draw, {_WIN} AS prob_win"
 
 

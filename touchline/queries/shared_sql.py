@@ -13,14 +13,6 @@ def moment_sql(column: str) -> str:
     return f"CASE WHEN {exact} AND {column} NOT LIKE '0000%' THEN try_cast({column} AS TIMESTAMP) END"
 
 
-def normal_cdf_sql(z: str) -> str:
-    """The standard normal distribution function by Abramowitz and Stegun 26.2.17, good to 1e-7."""
-    t = f"(1 / (1 + 0.2316419 * abs({z})))"
-    weights = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
-    series = " + ".join(f"{weight} * pow({t}, {power})" for power, weight in enumerate(weights, 1))
-    return f"abs(({z} > 0)::INT - exp(-0.5 * {z} * {z}) / sqrt(2 * pi()) * ({series}))"
-
-
 RESULT = "sign(home_team_goal::HUGEINT - away_team_goal)::INT"
 
 CREDITED_TEAM = """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.models import compact, full
 from touchline.models.inputs import finished_inputs
 from touchline.models.passes import TrainingSet
+from touchline.operators.chains import summarise_draws
 from touchline.plans import sampling, validation
 from touchline.plans.baselines import run_trial
 from touchline.plans.end_to_end import ForecastRun
@@ -48,6 +49,11 @@ def sample_posterior(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(MODEL_DRAWS).parquet(path)
 
 
+def weight_credible_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Which inputs matter at each quarter of an hour: every weight's posterior mean and 95% interval."""
+    return summarise_draws(compact.named_values(sample_posterior(spark, folder)))
+
+
 def sample_until_converged(spark: SparkSession, folder: str) -> DataFrame:
     """Sample the 90 full models and save their draws; returns each one's convergence and posterior mean."""
     draws, convergence = sampling.sample_until_converged(_inputs(spark, folder), new_folder(spark, "chains"))

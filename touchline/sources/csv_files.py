@@ -4,6 +4,7 @@ Text may hold line breaks, so a single file cannot be split. A data set is read
 being a folder of files.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,15 +42,19 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
     return read_written_csv(spark, path, T.StructType([T.StructField(name, T.StringType()) for name in columns]))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True, empty_text: bool = False
+) -> DataFrame:
     """Read the declared columns of a file or folder by their names, from any export.
 
     The header may order its columns freely and hold others, but must have all declared ones. Integers may
     be written as ``673.0``, which is how pandas exports a column with gaps. A field that is not of its
     declared type fails the job rather than turning into null. If no text holds ``line_breaks``, say so, and
-    even a single large file is read in parallel.
+    even a single large file is read in parallel. With ``empty_text``, a quoted ``""`` is not a gap.
     """
-    fields = spark.read.options(**CSV_DIALECT).csv(path, multiLine=line_breaks)
+    # Spark takes quoted empty text for null unless null has another spelling, here one that no field has.
+    spelling = uuid.uuid4().hex if empty_text else ""
+    fields = spark.read.options(**CSV_DIALECT).csv(path, multiLine=line_breaks, nullValue=spelling)
     require_columns(fields, schema.names, f"the header of {path}")
     return fields.select([_typed(field).alias(field.name) for field in schema])
 
@@ -62,4 +67,4 @@ def _typed(field: T.StructField) -> Column:
     whole = isinstance(field.dataType, T.IntegralType)
     digits = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text) if whole else text
     complaint = F.concat(F.lit(f"column {field.name} is declared {field.dataType.simpleString()} but holds "), text)
-    return F.coalesce(digits.try_cast(field.dataType), F.when(text.isNotNull(), F.raise_error(complaint)))
+    return F.coalesce(digits.try_cast(field.dataType), F.when(text != "", F.raise_error(complaint)))

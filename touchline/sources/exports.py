@@ -1,8 +1,10 @@
 """The hand-over from extraction to the later stages: five CSV data sets in one folder."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from touchline.operators.event_rules import INCIDENT_COLUMNS, RESULT_COLUMNS
 from touchline.operators.ratings import LINEUP_COLUMNS
@@ -25,21 +27,25 @@ class MatchData(NamedTuple):
     attributes: DataFrame
 
 
-def read_export(spark: SparkSession, folder: str) -> MatchData:
-    """The columns that features need from an export. A data set is a folder, or one ``<name>.csv`` file."""
+def read_export(spark: SparkSession, folder: str, match_columns: Sequence[str] = ()) -> MatchData:
+    """The columns that features need from an export, and any further ``match_columns``.
 
-    def located(name: str) -> str:
-        return child(folder, name if exists(spark, child(folder, name)) else f"{name}.csv")
+    A data set is a folder of files, or one ``<name>.csv``.
+    """
+
+    def read(name: str, schema: T.StructType) -> DataFrame:
+        path = child(folder, name if exists(spark, child(folder, name)) else f"{name}.csv")
+        return read_csv(spark, path, schema, empty_text=True)
 
     return MatchData(
-        read_csv(spark, located(INCIDENTS_EXPORT), subset(INCIDENTS, INCIDENT_COLUMNS)),
-        read_csv(spark, located("matchdetails"), subset(MATCHES, [*RESULT_COLUMNS, *LINEUP_COLUMNS])),
-        read_csv(spark, located("player_details"), RATINGS),
+        read(INCIDENTS_EXPORT, subset(INCIDENTS, INCIDENT_COLUMNS)),
+        read("matchdetails", subset(MATCHES, [*RESULT_COLUMNS, *LINEUP_COLUMNS, *match_columns])),
+        read("player_details", RATINGS),
     )
 
 
-def read_match_data(spark: SparkSession, folder: str) -> MatchData:
+def read_match_data(spark: SparkSession, folder: str, match_columns: Sequence[str] = ()) -> MatchData:
     """Incidents, matches and ratings from a folder of Parquet tables, or else from an export."""
     if exists(spark, table_path(folder, "incidents")):
         return MatchData(*read_tables(spark, folder, "incidents", "match_details", "player_attributes"))
-    return read_export(spark, folder)
+    return read_export(spark, folder, match_columns)
