@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import INF, NAN
 from tests.comparing import rows_of
-from touchline.operators.cleaning import enforce_types, fill_missing, impute, levels_of, report_missing
+from touchline.operators.cleaning import enforce_types, fill_missing, find_gaps, impute, levels_of
 from touchline.operators.scaling import Scaler, scale_columns
 from touchline.session import local_table
 
@@ -36,7 +36,7 @@ def test_the_count_mark_is_plain_text_and_types_are_kept(spark):
     counts = local_table(spark, [(None, NAN, None)], "`a.*` int, `b.*` double, ab int")
     filled = fill_missing(counts, count_mark=".*")
     assert (filled.dtypes, rows_of(filled)) == (counts.dtypes, [(0, 0.0, None)])
-    assert report_missing(filled) == {"ab": 1}
+    assert find_gaps(filled) == {"ab": 1}
 
 
 def test_scaling_drops_rows_that_are_no_numbers_and_uses_the_population_deviation(spark):
@@ -80,3 +80,13 @@ def test_only_whole_numbers_become_integers(spark, caplog):
     assert rows_of(typed) == [(None, 2.0, 0.0, None, None, None, 0.5, -1), (1, 1.5, 2.0**63, -(2**63), 7, 1, 0.5, 1)]
     assert levels_of(typed.schema["Outcome"]) == ["-1", "1"]
     assert "cannot become integers: b_cum_1, c_cum_1" in caplog.text
+
+
+def test_a_wide_table_is_cleaned_like_a_narrow_one(spark):
+    counts = [f"double(id * {minute}) AS a_cum_{minute}" for minute in range(200)]
+    wide = spark.range(4).selectExpr(*counts, "id / 2 AS b_cum_1", "nullif(id, 1) AS c_cum_1", "nullif(id, 2) AS other")
+    assert find_gaps(wide) == {"c_cum_1": 1, "other": 1}
+    typed = enforce_types(fill_missing(wide))
+    assert [name for name, kind in typed.dtypes if kind != "bigint"] == ["b_cum_1"]
+    _, scaler = scale_columns(typed, typed.columns[:200])
+    assert [fit.mean for fit in scaler.columns] == [1.5 * minute for minute in range(200)]

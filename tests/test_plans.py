@@ -136,6 +136,8 @@ def test_models_are_loaded_with_the_noise_of_their_training(spark, tmp_path):
     assert training.load_models(spark, str(tmp_path)).noise == 5.0
     with pytest.raises(ValueError, match="other settings"):
         training.train_models(inputs, str(tmp_path), minutes=[3])
+    with pytest.raises(ValueError, match="other matches"):
+        training.train_models(inputs.where("game_id < 100"), str(tmp_path), settings, [3, 4], test_share=0.5, seed=1)
 
 
 def test_evaluation_saves_json_and_counts_what_it_cannot_score(spark, odd_folder, tmp_path, caplog):

@@ -9,14 +9,14 @@ from pyspark.sql import types as T
 
 from tests.builders import INF, NAN, ODD_TEXTS
 from tests.comparing import in_order, rows_of
-from touchline.schemas import TEAMS, MissingColumnsError
+from touchline.schemas import TEAMS, MissingColumnsError, MissingTableError
 from touchline.session import local_table
 from touchline.sources.archive import ARCHIVE_TABLES, Archive
 from touchline.sources.batch_log import BatchLog
 from touchline.sources.csv_files import read_csv, write_csv
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.minute_store import MinuteStore
-from touchline.sources.sqlite_files import MissingTableError, read_sqlite
+from touchline.sources.sqlite_files import read_sqlite
 
 TEAMS_HEADER = "team_short_name,id,team_api_id,extra,team_fifa_api_id,team_long_name"
 
@@ -50,6 +50,13 @@ def test_csv_columns_are_found_by_name_and_integers_may_end_in_point_zero(spark,
     ]
 
 
+def test_csv_can_keep_quoted_empty_text_apart_from_a_gap(spark, tmp_path):
+    (tmp_path / "teams.csv").write_text(f'{TEAMS_HEADER}\n"",1,"",x,,\n')
+    for empty_text, short_name in ((False, None), (True, "")):
+        teams = read_csv(spark, str(tmp_path / "teams.csv"), TEAMS, line_breaks=False, empty_text=empty_text)
+        assert rows_of(teams) == [(1, None, None, None, short_name)]
+
+
 def test_csv_refuses_a_missing_column_and_a_wrong_value(spark, tmp_path):
     (tmp_path / "short.csv").write_text("id,team_api_id,team_long_name\n1,2,x\n")
     with pytest.raises(MissingColumnsError, match="team_fifa_api_id, team_short_name"):

@@ -20,6 +20,8 @@ def named(name: str) -> Column:
 
 def rewritten(table: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """The table with some of its columns replaced by SQL expressions; names that it lacks are ignored."""
+    if not expressions:
+        return table
     return table.selectExpr(
         *(f"{expressions[name]} AS {quoted(name)}" if name in expressions else quoted(name) for name in table.columns)
     )

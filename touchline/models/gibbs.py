@@ -44,6 +44,13 @@ def _draw_scores(
     return means - outcome * noise * gaussian.draw_between(None, low if outcome == LOSS else -high, random)
 
 
+def _runs_of_one_outcome(outcomes: np.ndarray, longest: int) -> Iterator[tuple[int, slice]]:
+    for outcome in OUTCOMES:
+        begin, end = outcomes.searchsorted([outcome, outcome + 1])
+        for start in range(begin, end, longest):
+            yield outcome, slice(start, min(start + longest, end))
+
+
 def _sweeps(
     design: np.ndarray,
     outcomes: np.ndarray,
@@ -61,24 +68,22 @@ def _sweeps(
     weights given those of the minute after, so that minute's weights are drawn from their prior first.
     """
     width, models = points.shape[1], np.arange(len(minutes))[:, None]
-    product = sum(part.T @ part for part in map(np.float64, np.array_split(design, len(design) // 2_048 + 1)))
+    in_double_precision = (part.astype(float) for part in np.array_split(design, len(design) // 2_048 + 1))
+    product = sum(part.T @ part for part in in_double_precision)
     prior = settings.prior_precision(minutes.max())[1:, 1:] / shards
-    factor = np.float32(inverse_factor(product / settings.noise_variance + prior))
+    factor = inverse_factor(product / settings.noise_variance + prior).astype(np.float32)
     factor[np.abs(factor) < _NEGLIGIBLE] = 0
     used = in_use(minutes, width)[:, 1:]
+    # Where each model's last minute stands, and how strongly the prior ties it to the minute after.
     newest = width_at(minutes)[:, None] + np.arange(-N_SERIES, 0)
     coupling = (minutes < minutes.max())[:, None] * settings.correlation / settings.step_variance / shards
-    parts = [
-        (outcome, slice(start, min(start + _CACHED_SCORES // len(minutes), end)))
-        for outcome, begin, end in zip(OUTCOMES, *(outcomes.searchsorted(OUTCOMES, side) for side in ("left", "right")))
-        for start in range(begin, end, _CACHED_SCORES // len(minutes))
-    ]
+    parts = list(_runs_of_one_outcome(outcomes, _CACHED_SCORES // len(minutes)))
 
-    means = design @ np.float32(points[:, 1:].T)
+    means = design @ points[:, 1:].T.astype(np.float32)
     scores = np.empty_like(means)
     while True:
         for outcome, rows in parts:
-            scores[rows] = _draw_scores(outcome, means[rows], np.float32(points[:, 0]), settings.noise, random)
+            scores[rows] = _draw_scores(outcome, means[rows], points[:, 0].astype(np.float32), settings.noise, random)
 
         evidence = (design.T @ scores).T / settings.noise_variance
         following = random.normal(settings.correlation * points[models, newest], math.sqrt(settings.step_variance))
@@ -89,7 +94,7 @@ def _sweeps(
         misfit = ((scores - means) ** 2).sum(axis=0, dtype=np.float64) / settings.noise_variance
         misfit += (points * settings.prior_drag(points, minutes)).sum(axis=1) / shards
         scale = np.sqrt(random.chisquare(len(design) + width_at(minutes)) / misfit)[:, None]
-        points, means = points * scale, means * np.float32(scale.T)
+        points, means = points * scale, means * scale.T.astype(np.float32)
         yield points
 
 
@@ -146,16 +151,17 @@ def _bands(minutes: Sequence[int], n_bands: int) -> np.ndarray:
 
 def _dense(matches: pa.Table, fold: Fold, through: int) -> tuple[np.ndarray, np.ndarray]:
     """A shard's design and results. Single precision holds counts exactly and halves the cost of a sweep."""
-    parts = [with_intercept(np.float32(features_of(block, fold, through))) for block in blocks(matches.to_batches())]
-    return np.vstack([np.empty((0, width_at(through) - 1), np.float32), *parts]), matches["outcome"].to_numpy()
+    features = (features_of(block, fold, through).astype(np.float32) for block in blocks(matches.to_batches()))
+    no_rows = np.empty((0, width_at(through) - 1), np.float32)
+    return np.vstack([no_rows, *map(with_intercept, features)]), matches["outcome"].to_numpy()
 
 
-def consensus_traces(chains: DataFrame, first_iteration: str) -> DataFrame:
-    """A sampler log of both cutoffs, averaged over the shards, with one chain per minute."""
-    values = chains.unpivot(["minute", first_iteration], list(CUTOFFS), "parameter", "values").select(
+def consensus_traces(chains: DataFrame) -> DataFrame:
+    """A sampler log of both cutoffs, averaged over the shards, from chains with a ``first_iteration``."""
+    values = chains.unpivot(["minute", "first_iteration"], list(CUTOFFS), "parameter", "values").select(
         "*", F.posexplode("values").alias("sweep", "value")
     )
-    iteration = (F.col(first_iteration) + F.col("sweep")).alias("iteration")
+    iteration = (F.col("first_iteration") + F.col("sweep")).alias("iteration")
     averaged = values.groupBy("minute", "parameter", iteration).agg(F.avg("value").alias("value"))
     return averaged.select(F.col("minute").cast("long").alias("chain_id"), "*")
 

@@ -86,9 +86,9 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
 def as_events(counts: np.ndarray) -> pa.ListArray:
     """Per-minute counts, as matches x minutes x series, as an ``events`` column."""
     match, minute, series = counts.nonzero()
-    fields = {"minute": np.int32(minute + 1), "series": np.int32(series), "n": np.int64(counts[match, minute, series])}
-    ends = np.int32(match.searchsorted(np.arange(len(counts) + 1)))
-    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+    fields = [minute.astype(np.int32) + 1, series.astype(np.int32), counts[match, minute, series].astype(np.int64)]
+    ends = match.searchsorted(np.arange(len(counts) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(fields, EVENTS_TYPE.elementType.names))
 
 
 def counts_of(block: pa.RecordBatch, through: int = MATCH_MINUTES, running: bool = True) -> np.ndarray:

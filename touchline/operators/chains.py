@@ -85,7 +85,7 @@ def _segment_sums(values: np.ndarray, n: int, start: int, end: int, tenths: int)
             sums = np.append(0, np.cumsum(values[reach - base : last - base] - own.mean()))
             ends = np.arange(first, last + lags * (last == high))
             upper, lower = np.minimum(ends + 1, last) - reach, np.maximum(ends - lags, low) - reach
-            totals, sizes = sums[upper] - sums[lower], np.float64(upper - lower)
+            totals, sizes = sums[upper] - sums[lower], (upper - lower).astype(float)
             squares = (totals @ totals, totals @ sizes, sizes @ sizes)
             yield tenths, early, kept, high - low, own.mean(), *squares, own.sum(), own.min(), own.max()
 

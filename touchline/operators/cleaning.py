@@ -5,7 +5,7 @@ leave the cluster.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,25 +24,38 @@ MEDIAN_ACCURACY = 10_000
 # The levels of a categorical column live in the schema, so there cannot be arbitrarily many.
 MAX_LEVELS = 100_000
 
+# Beyond this many aggregates side by side, Spark generates no code for them and plans them very slowly.
+_MOST_AGGREGATES = 96
 
-def _array_sql(items: Sequence[str]) -> str:
-    return f"array({', '.join(items)})"
+
+def _count_where(table: DataFrame, tests: Mapping[str, str]) -> DataFrame:
+    """``column_name, n, n_rows``: in how many rows each column's SQL test holds.
+
+    A wide table's tests are turned into rows, which needs a single aggregate however many there are.
+    """
+    if len(tests) <= _MOST_AGGREGATES:
+        counts = ", ".join(f"count_if({test})" for test in tests.values())
+        totals = table.selectExpr(f"posexplode(array({counts})) AS (place, n)", "count(*) AS n_rows")
+    else:
+        cells = table.selectExpr(f"posexplode(array({', '.join(tests.values())})) AS (place, holds)")
+        totals = cells.groupBy("place").agg(F.count_if("holds").alias("n"), F.count("*").alias("n_rows"))
+    return totals.select(constants(tests)[F.col("place")].alias("column_name"), "n", "n_rows")
 
 
 def missing_counts(table: DataFrame) -> DataFrame:
-    """``column_name, n_missing, n_rows`` for every column of a table."""
-    counts = _array_sql([f"count_if({is_missing_sql(field)})" for field in table.schema])
-    totals = table.selectExpr(f"{counts} AS counts", "count(*) AS n_rows")
-    by_name = F.map_from_arrays(constants(table.columns), "counts")
-    return totals.select(F.explode(by_name).alias("column_name", "n_missing"), "n_rows")
+    """``column_name, n_missing, n_rows`` for every column of a table that has rows."""
+    tests = {field.name: is_missing_sql(field) for field in table.schema}
+    return _count_where(table, tests).withColumnRenamed("n", "n_missing")
+
 
+def _nonzero(counts: DataFrame) -> dict[str, int]:
+    """The columns with a count. A Spark filter here would derive constraints for all pairs of columns."""
+    return {name: n for name, n, _ in sorted(counts.collect()) if n}
 
-def report_missing(table: DataFrame) -> dict[str, int]:
-    """Log and return the columns that hold missing values, with their counts."""
-    gaps = {row.column_name: row.n_missing for row in missing_counts(table).where("n_missing > 0").collect()}
-    if gaps:
-        log.warning("columns that still hold missing values: %s", gaps)
-    return gaps
+
+def find_gaps(table: DataFrame) -> dict[str, int]:
+    """The columns that hold missing values, with their counts."""
+    return _nonzero(missing_counts(table))
 
 
 def _present(name: str) -> Column:
@@ -57,8 +70,9 @@ def exact_mean(value: Column) -> Column:
 def fill_values(table: DataFrame, columns: Sequence[str], strategy: str) -> dict[str, float | None]:
     """Each column's ``mean``, exact ``median`` or ``approx_median``; zero for any other strategy.
 
-    A statistic of a column without values is None.
+    Columns that the table lacks are ignored. A statistic of a column without values is None.
     """
+    columns = [name for name in columns if name in table.columns]
     if not columns or strategy not in ("mean", "median", "approx_median"):
         return dict.fromkeys(columns, 0)
     if strategy == "median":
@@ -74,48 +88,48 @@ def fill_values(table: DataFrame, columns: Sequence[str], strategy: str) -> dict
     return dict(zip(columns, table.agg(*(statistic(_present(name)) for name in columns)).first(), strict=True))
 
 
-def impute(table: DataFrame, columns: Sequence[str] = STRENGTHS, strategy: str = "mean") -> DataFrame:
-    """Fill the gaps of some columns with their :func:`fill_values`. Columns that are absent are ignored."""
-    fills = fill_values(table, [name for name in columns if name in table.columns], strategy)
-    log.info("imputing by %s: %s", strategy, fills)
+def _filled(table: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
+    def present(name: str) -> Column:
+        return nan_to_null(named(name)) if is_floating(table.schema[name]) else named(name)
 
-    def filled(name: str) -> Column:
-        present = nan_to_null(named(name)) if is_floating(table.schema[name]) else named(name)
-        return F.coalesce(present, F.lit(fills[name]))
+    log.info("imputing %s", fills)
+    return table.withColumns({name: F.coalesce(present(name), F.lit(fill)) for name, fill in fills.items()})
 
-    return table.withColumns({name: filled(name) for name in fills})
+
+def impute(table: DataFrame, columns: Sequence[str] = STRENGTHS, strategy: str = "mean") -> DataFrame:
+    """Fill the gaps of some columns with their :func:`fill_values`."""
+    return _filled(table, fill_values(table, columns, strategy))
 
 
 def fill_missing(
-    table: DataFrame,
-    count_mark: str = COUNT_MARK,
-    columns: Sequence[str] = STRENGTHS,
-    strategy: str = "mean",
-    report: bool = True,
+    table: DataFrame, count_mark: str = COUNT_MARK, columns: Sequence[str] = STRENGTHS, strategy: str = "mean"
 ) -> DataFrame:
-    """Fill event counts with zero and impute ``columns``; then, unless told not to, report what is left.
+    """Fill event counts with zero, impute ``columns``, and report the columns that still have gaps.
 
-    Counts are the columns whose name contains ``count_mark`` as plain text.
+    Counts are the columns whose name contains ``count_mark`` as plain text. Only those with a gap are
+    rewritten, which keeps the plan of a wide table small.
     """
-    zeroed = {
+    gaps = find_gaps(table)
+    zeroes = {
         field.name: f"if({is_missing_sql(field)}, CAST(0 AS {field.dataType.simpleString()}), {quoted(field.name)})"
         for field in table.schema
-        if count_mark in field.name
+        if count_mark in field.name and field.name in gaps
     }
-    filled = impute(rewritten(table, zeroed), columns, strategy)
-    if report:
-        report_missing(filled)
-    return filled
+    zeroed = rewritten(table, zeroes)
+    fills = fill_values(zeroed, columns, strategy)
+    left = {name: n for name, n in gaps.items() if name not in zeroes and fills.get(name) is None}
+    if left:
+        log.warning("columns that still hold missing values: %s", left)
+    return _filled(zeroed, fills)
 
 
 def cast_whole_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make 64-bit integers of those columns where that loses nothing; report the others and leave them."""
-    wanted = set(columns)
+    wanted = set(columns) & {name for name, kind in table.dtypes if kind != "bigint"}
     doubtful = [f for f in table.schema if f.name in wanted and not isinstance(f.dataType, T.IntegralType)]
     if doubtful:
-        checks = _array_sql([f"bool_and({is_missing_sql(field)} OR {_is_whole_sql(field)})" for field in doubtful])
-        verdicts = table.selectExpr(checks).first()[0]
-        refused = [field.name for field, whole in zip(doubtful, verdicts, strict=True) if whole is False]
+        lossy = {field.name: f"NOT ({is_missing_sql(field)} OR {_is_whole_sql(field)})" for field in doubtful}
+        refused = _nonzero(_count_where(table, lossy))
         if refused:
             log.warning("columns that cannot become integers: %s", ", ".join(refused))
         wanted.difference_update(refused)

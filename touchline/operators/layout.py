@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from touchline.workspace import cut_lineage
+
 # A narrow table of this many rows takes some tens of megabytes on each executor.
 BROADCAST_ROWS = 500_000
 SALTS = 64
@@ -57,11 +59,10 @@ class IdScope:
 
     def __init__(self, ids: DataFrame, listed_ids: int = LISTED_IDS, broadcast_rows: int = BROADCAST_ROWS):
         (self._column,) = ids.columns
-        self._ids = ids.select(F.col(self._column).cast("long").alias("_id")).dropna().distinct()
-        found = self._ids.limit(broadcast_rows + 1).toArrow()
-        self._listed = found["_id"].to_pylist() if len(found) <= min(listed_ids, broadcast_rows) else None
-        if self._listed is None and len(found) <= broadcast_rows:
-            self._ids = F.broadcast(ids.sparkSession.createDataFrame(found))
+        distinct = cut_lineage(ids.select(F.col(self._column).cast("long").alias("_id")).dropna().distinct())
+        size = distinct.count()
+        self._listed = [row[0] for row in distinct.collect()] if size <= listed_ids else None
+        self._ids = F.broadcast(distinct) if size <= broadcast_rows else distinct
 
     def __call__(self, table: DataFrame, column: str | None = None) -> DataFrame:
         """The rows whose ``column``, by default the one that the ids came from, holds one of the ids."""

@@ -4,7 +4,7 @@ Planning over 1,600 columns is slow and shuffling them is wasteful. So a match's
 ``series`` column while the matrix is joined, filled and scaled, and are widened in the last projection.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
@@ -63,10 +63,16 @@ class CountLayout:
         return expand_series(sparse, self.series).withColumn("series", F.flatten("series"))
 
     def widen(self, sparse: DataFrame) -> DataFrame:
-        """Put the count columns where the ``series`` column stands."""
+        """Put the count columns where the ``series`` column stands.
+
+        They come out of one generator. As separate aliases they would make the optimizer derive constraints
+        for all their pairs, for every filter or join that follows.
+        """
+        values = ", ".join(f"get(series, {self._places[name]})" for name in self.columns)
+        counts = f"inline(array(struct({values}))) AS ({', '.join(map(quoted, self.columns))})"
         columns = [quoted(name) for name in sparse.columns]
         at = sparse.columns.index("series")
-        columns[at : at + 1] = [f"get(series, {self._places[name]}) AS {quoted(name)}" for name in self.columns]
+        columns[at : at + 1] = [counts] if self.columns else []
         with _names_as_written(sparse):
             return self._with_totals(sparse).selectExpr(columns)
 
@@ -143,7 +149,7 @@ def sparse_features(
     return _with_layout(assemble_features(counts, team_strengths(matches, attributes), matches), types)
 
 
-def save_wide(sparse: DataFrame, layout: CountLayout, path: str, reshape=CountLayout.pack) -> DataFrame:
+def save_wide(sparse: DataFrame, layout: CountLayout, path: str, reshape: Callable = CountLayout.pack) -> DataFrame:
     """Write the widened table as Parquet, replacing an earlier one, and read it back through ``reshape``.
 
     Event types that differ only in case give columns that only a case-sensitive session can tell apart.

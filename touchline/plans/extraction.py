@@ -16,11 +16,11 @@ from touchline.operators.event_logs import (
     malformed_logs,
     parse_cells,
 )
+from touchline.schemas import MissingTableError
 from touchline.session import run_together
 from touchline.sources.archive import Archive
 from touchline.sources.csv_files import read_csv_text, write_csv
 from touchline.sources.exports import INCIDENTS_EXPORT, TABLE_EXPORTS
-from touchline.sources.sqlite_files import MissingTableError
 from touchline.vocabulary import DEFAULT_COUNTRY, LOG_COLUMNS
 from touchline.workspace import child, cut_lineage, save_parquet
 

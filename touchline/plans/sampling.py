@@ -9,6 +9,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,13 @@ VERDICT_SCHEMA = "minute int, burn_in int, converged boolean, z_delta1 double, z
 _MODE_SCHEMA = "minute int, point array<double>"
 
 
+class _Verdict(NamedTuple):
+    burn_in: int
+    converged: bool
+    z_delta1: float | None
+    z_delta2: float | None
+
+
 @dataclass(frozen=True)
 class SamplerSettings:
     """How long chains run, what is kept of them, and how many matches a shard holds on average.
@@ -91,8 +99,8 @@ def sample_until_converged(
             legs.append(chains.withColumn("first_iteration", F.lit((leg - 1) * sweeps + 1)))
             states = chains.select("minute", "shard", F.col("points")[0].alias("point"))
             for test in _test_cutoffs(legs, running):
-                verdicts[test.minute] = (test.minute, leg * sweeps, test.converged, test.z_delta1, test.z_delta2)
-            done = [minute for minute in running if verdicts[minute][2] or leg >= max_legs]
+                verdicts[test.minute] = _Verdict(leg * sweeps, test.converged, test.z_delta1, test.z_delta2)
+            done = [minute for minute in running if verdicts[minute].converged or leg >= max_legs]
             burnt_in.append(states.where(F.col("minute").isin(done)))
             running = [minute for minute in running if minute not in done]
             log.info("after %d sweeps, %d of %d minutes are still burning in", leg * sweeps, len(running), len(minutes))
@@ -100,10 +108,10 @@ def sample_until_converged(
         starts, sweeps = reduce(DataFrame.union, burnt_in), sampler.draws * sampler.thinning
         chains = stored("shard_draws", CHAIN_SCHEMA, partial(advance, starts, minutes, sweeps, sampler.thinning, 0))
 
-    unsettled = [minute for minute, _, converged, *_ in verdicts.values() if not converged]
+    unsettled = [minute for minute in minutes if not verdicts[minute].converged]
     if unsettled:
-        log.warning("the chains of these minutes did not converge: %s", sorted(unsettled))
-    convergence = local_table(spark, verdicts.values(), VERDICT_SCHEMA).coalesce(1)
+        log.warning("the chains of these minutes did not converge: %s", unsettled)
+    convergence = local_table(spark, [(minute, *verdicts[minute]) for minute in minutes], VERDICT_SCHEMA).coalesce(1)
     return (
         stored("draws", MODEL_DRAWS, lambda: consensus_draws(chains, modes, shards)),
         stored("convergence", VERDICT_SCHEMA, lambda: convergence),
@@ -113,4 +121,4 @@ def sample_until_converged(
 def _test_cutoffs(legs: Sequence[DataFrame], minutes: Sequence[int]) -> list:
     """The convergence test of some minutes over all their legs so far; one row per minute."""
     so_far = reduce(DataFrame.union, legs).where(F.col("minute").isin(minutes))
-    return find_burn_in(consensus_traces(so_far, "first_iteration")).collect()
+    return find_burn_in(consensus_traces(so_far)).collect()

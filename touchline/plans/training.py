@@ -52,11 +52,13 @@ def train_models(
     def saved() -> DataFrame:
         return spark.read.schema(TRAINED_MODELS).parquet(output)
 
-    finished = {row.minute for row in saved().select("minute").distinct().collect()}
+    finished = dict(saved().select("minute", "n_train").collect())
     remaining = [minute for minute in checked_minutes(minutes) if minute not in finished]
     log.info("%d minutes are already saved and %d are left to fit", len(finished), len(remaining))
     if remaining:
         with TrainingSet(cut_lineage(inputs.where(holdout_role(test_share, seed) == "train"))) as training:
+            if finished and set(finished.values()) != {fold.size for fold in training.folds}:
+                raise ValueError(f"the models in {output} were fitted on other matches")
             for wave in filter(None, fit_in_waves(training, remaining, settings, SAVE_EVERY_PASSES)):
                 rows = [
                     (*fit.saved_form(), fit.fold.size, fit.log_posterior, fit.passes, fit.converged) for fit in wave

@@ -11,7 +11,7 @@ from touchline.session import run_together
 from touchline.sources.minute_store import FORMAT_OPTIONS, MinuteStore
 from touchline.sources.tables import read_table, read_tables
 from touchline.streaming.counts import CountStore
-from touchline.streaming.forecasts import HALF_TIME
+from touchline.vocabulary import HALF_TIME
 from touchline.workspace import child, new_folder
 
 _DAY_SECONDS = 86_400

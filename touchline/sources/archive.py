@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
-from touchline.schemas import require_columns
-from touchline.sources.sqlite_files import SQLITE_SUFFIXES, MissingTableError, read_sqlite
+from touchline.schemas import MissingTableError, require_columns
+from touchline.sources.sqlite_files import SQLITE_SUFFIXES, read_sqlite
 from touchline.sources.tables import read_table, table_path
 from touchline.workspace import child, exists, matching_paths
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from touchline.schemas import require_columns
+from touchline.schemas import MissingTableError, require_columns
 from touchline.session import local_table
 
 SQLITE_SUFFIXES = (".sqlite", ".sqlite3", ".db")
@@ -43,10 +43,6 @@ _DECLARED_TYPES = {
 }
 
 
-class MissingTableError(LookupError):
-    """A source lacks a table."""
-
-
 def mounted_path(path: str) -> str:
     """A plain path or ``file:`` URI as a path that SQLite can open."""
     location = urlparse(str(path))

@@ -19,11 +19,9 @@ from touchline.sources.batch_log import BatchLog
 from touchline.sources.keyed_table import KeyedTable
 from touchline.streaming.counts import CountStore
 from touchline.streaming.job import StreamJob
-from touchline.vocabulary import MATCH_MINUTES, MODELLED_SERIES
+from touchline.vocabulary import HALF_TIME, MATCH_MINUTES, MODELLED_SERIES
 from touchline.workspace import child
 
-HALF_TIME = MATCH_MINUTES // 2
-
 # An event that claims a later minute than this still counts, but does not move the match clock.
 LATEST_PLAUSIBLE_MINUTE = 105
 

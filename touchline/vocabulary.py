@@ -1,6 +1,7 @@
 """Names and constants of the match data that all stages share."""
 
 MATCH_MINUTES = 90
+HALF_TIME = 45
 ALL_MINUTES = tuple(range(1, MATCH_MINUTES + 1))
 
 # The minutes at which models are validated and compared.

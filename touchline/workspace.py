@@ -86,7 +86,7 @@ def write_note(spark: SparkSession, path: str, content: dict) -> None:
     files, location = _locate(spark, path)
     stream = files.create(location, True)
     try:
-        stream.write(json.dumps(content, sort_keys=True).encode())
+        stream.write(json.dumps(content, sort_keys=True, default=str).encode())
     finally:
         stream.close()
 
@@ -125,5 +125,5 @@ def claim_folder(spark: SparkSession, folder: str, settings: dict) -> None:
     earlier = claimed_settings(spark, folder)
     if earlier is None:
         write_note(spark, child(folder, _SETTINGS_NOTE), settings)
-    elif earlier != json.loads(json.dumps(settings)):
+    elif earlier != json.loads(json.dumps(settings, default=str)):
         raise ValueError(f"{folder} holds a run with other settings: {earlier}, not {settings}")
