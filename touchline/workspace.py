@@ -8,6 +8,8 @@ import posixpath
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -38,6 +40,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder in the shared one for the working tables of a block, removed when the block ends."""
+    folder = new_folder(spark, label)
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        files.delete(location, True)
+
+
 def cut_lineage(table: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives any executor."""
     spark = table.sparkSession
