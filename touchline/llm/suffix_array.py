@@ -15,10 +15,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     bucket. Any other suffix is larger than its successor, so a scan of the buckets from left to right meets
     that successor first, and appends the suffix to the front part of its own bucket.
     """
-    order = np.empty(len(data), np.int64)
-    if not len(data):
-        return order
-    smaller = smaller_than_successor(data)
+    order, smaller = np.empty(len(data), np.int64), smaller_than_successor(data)
     buckets = bounds_of(np.bincount(data, minlength=256))
     direct = _sort_directly(data, np.flatnonzero(smaller), depth)
     tails = np.bincount(data[direct], minlength=256)
@@ -46,7 +43,7 @@ def smaller_than_successor(data: np.ndarray) -> np.ndarray:
     """Whether each suffix precedes the one that starts a byte later, which the next different byte decides."""
     runs = run_bounds(data)
     values = data[runs[:-1]]
-    return np.repeat(np.append(values[:-1] < values[1:], False), np.diff(runs))
+    return np.repeat(values < np.append(values, 0)[1:], np.diff(runs))
 
 
 def common_prefixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
