@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from touchline.llm.arrays import bounds_of, chain, ranges, run_bounds, scramble
+from touchline.llm.arrays import bounds_of, chain, owners, ranges, run_bounds, scramble
 from touchline.llm.piece_lattice import UNIT, Lattice
 
 # Gumbel noise from 32 random bits stays below this, which bounds the priority of all that follows a prefix.
@@ -105,31 +105,33 @@ def _siblings(
 ) -> np.ndarray:
     """The hypotheses that leave the newly drawn part of each path and could be among its text's ``wanted`` best."""
     drawn_from = np.searchsorted(paths.places, popped["place"] + (popped["parent"] >= 0))
-    best, open_paths, size = np.zeros(0, _HYPOTHESIS), np.arange(len(popped)), 128
+    best, to_beat = np.zeros(0, _HYPOTHESIS), np.full(len(streams), -np.inf)
+    open_paths, size, before_path = np.arange(len(popped)), 16, running[paths.bounds[:-1]]
     while len(open_paths):
         counts = np.minimum(paths.bounds[open_paths + 1] - drawn_from[open_paths], size)
         path, step = np.repeat(open_paths, counts), ranges(drawn_from[open_paths], counts)
-        node = np.searchsorted(lattice.first_edge, paths.edges[step], "right") - 1
-        degrees = lattice.first_edge[node + 1] - lattice.first_edge[node]
-        path, step, edge = np.repeat(path, degrees), np.repeat(step, degrees), ranges(lattice.first_edge[node], degrees)
-        other = edge != paths.edges[step]
-        path, step, edge = path[other], step[other], edge[other]
-
-        siblings = np.zeros(len(edge), _HYPOTHESIS)
-        siblings["text"], siblings["place"], siblings["edge"] = paths.texts[path], paths.places[step], edge
-        log_prob = (running[step] - running[paths.bounds[path]] + lattice.log_prob[edge]) / UNIT
-        key = chain(streams[siblings["text"]] + paths.places[step].view(np.uint64), lattice.piece[edge].astype(np.uint64))
-        siblings["priority"] = -np.logaddexp(-paths.perturbed[path], -(log_prob + _gumbel(key)))
+        text, place, taken = paths.texts[path], paths.places[step], paths.edges[step]
+        first, end = (lattice.first_edge.take(lattice.source.take(taken) + shift) for shift in (0, 1))
+        at, edge = owners(bounds_of(end - first - 1)), ranges(first, end - first - 1)
+        edge += edge >= taken.take(at)
+
+        log_prob = ((running[step] - before_path[path]).take(at) + lattice.log_prob.take(edge)) / UNIT
+        key = chain((streams[text] + place.view(np.uint64)).take(at), lattice.piece.take(edge).astype(np.uint64))
+        untruncated = log_prob + _gumbel(key)
+        hopeful = np.flatnonzero(untruncated > to_beat[text].take(at))
+        at, siblings = at[hopeful], np.zeros(len(hopeful), _HYPOTHESIS)
+        siblings["text"], siblings["place"], siblings["edge"] = text[at], place[at], edge[hopeful]
+        siblings["priority"] = -np.logaddexp(-paths.perturbed[path[at]], -untruncated[hopeful])
         best = _keep_best(np.concatenate([best, siblings]), wanted)
 
         # Prefixes only get less likely. Look further only where one could still beat the worst that is kept.
-        drawn_from[open_paths] += counts
         kept = run_bounds(best["text"])
-        worst = np.full(len(streams), -np.inf)
-        full = best[kept[1:][np.diff(kept) == wanted] - 1]
-        worst[full["text"]] = full["priority"]
-        bound = (running[drawn_from] - running[paths.bounds[:-1]]) / UNIT + _MOST_NOISE
-        open_paths, size = np.flatnonzero((drawn_from < paths.bounds[1:]) & (bound > worst[paths.texts])), 2 * size
+        worst = best[kept[1:][np.diff(kept) == wanted] - 1]
+        to_beat[worst["text"]] = worst["priority"]
+        drawn_from[open_paths] += counts
+        bound = (running[drawn_from] - before_path) / UNIT + _MOST_NOISE
+        open_paths = np.flatnonzero((drawn_from < paths.bounds[1:]) & (bound > to_beat[paths.texts]))
+        size += size // 2
     return best
 
 

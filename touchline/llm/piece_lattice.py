@@ -120,7 +120,7 @@ class Lattice:
 
     A node is a distinct word with some of its bytes left; node 0 ends all words. The edges of node ``n`` are
     ``first_edge[n]`` up to ``first_edge[n + 1]``, longest piece first. Each has a ``piece``, a ``length``, a
-    ``target``, the ``log_prob`` of being taken from its node, and its ``upper`` end in the node's distribution.
+    ``source``, a ``target``, the ``log_prob`` of being taken, and its ``upper`` end in its source's distribution.
     """
 
     def __init__(self, vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray, alpha: float):
@@ -141,10 +141,10 @@ class Lattice:
         self.word_node = (levels[np.diff(spelling)] + rank).take(words.indices.to_numpy())
 
         self._add_edges(vocabulary, letters, spelling[1:][by_length].take(word[1:]) - left[1:], left)
-        source = owners(self.first_edge)
+        self.source = source = owners(self.first_edge)
         remaining = left.take(source) - self.length
         self.target = np.where(remaining > 0, levels.take(remaining) + word.take(source), 0).astype(np.int32)
-        self._weigh(alpha * vocabulary.log_probs.take(self.piece), source, levels)
+        self._weigh(alpha * vocabulary.log_probs.take(self.piece), levels)
 
     def _add_edges(self, vocabulary: Vocabulary, letters: np.ndarray, places: np.ndarray, left: np.ndarray) -> None:
         """Walk the trie from all nodes at once. A byte that begins no piece of one character gets a byte piece."""
@@ -172,15 +172,15 @@ class Lattice:
             edges = free.take(sources)
             self.piece[edges], self.length[edges], free[sources] = pieces, length, edges + 1
 
-    def _weigh(self, scores: np.ndarray, source: np.ndarray, levels: np.ndarray) -> None:
+    def _weigh(self, scores: np.ndarray, levels: np.ndarray) -> None:
         """The backward algorithm: an edge is as likely as its share of the weight of all ways to end the word."""
         to_end = np.zeros(levels[-1])
         for low, high in pairwise(levels[1:].tolist()):
             edges = slice(self.first_edge[low], self.first_edge[high])
             scores[edges] += to_end.take(self.target[edges])
             to_end[low:high] = np.logaddexp.reduceat(scores[edges], self.first_edge[low:high] - edges.start)
-        scores -= to_end.take(source)
+        scores -= to_end.take(self.source)
         self.log_prob = np.rint(scores * UNIT).astype(np.int64)
         cumulative = bounds_of(np.rint(np.exp(scores) * UNIT).astype(np.int64))
-        self.upper = cumulative[1:] - cumulative.take(self.first_edge).take(source)
+        self.upper = cumulative[1:] - cumulative.take(self.first_edge).take(self.source)
         self.upper[self.first_edge[2:] - 1] = UNIT
