@@ -4,6 +4,7 @@ Every tree is complete and stored in heap order: node ``i`` has the children ``2
 walk all trees together, in as many array steps as the trees are deep. A node without a split sends all rows left.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +12,10 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Boosting:
-    """The size of the ensemble, and what keeps it from fitting noise."""
+    """The size of the ensemble, and what keeps it from fitting noise.
+
+    Each tree sees a random ``feature_share`` of the features, so that no verdict hangs on a single one.
+    """
 
     trees: int = 80
     depth: int = 4
@@ -20,6 +24,8 @@ class Boosting:
     ridge: float = 1.0
     min_leaf_rows: int = 2
     min_gain: float = 0.5
+    feature_share: float = 0.5
+    seed: int = 0
 
 
 @dataclass(frozen=True)
@@ -49,24 +55,23 @@ def fit_trees(features: np.ndarray, labels: np.ndarray, settings: Boosting = Boo
     model = BoostedTrees(prior, np.zeros(shape, np.intp), np.full(shape, np.inf), np.zeros((settings.trees, inner + 1)))
     if not rows:
         return model
-    edges = np.quantile(features, np.arange(1, settings.bins) / settings.bins, axis=0).T
-    binned = np.array([np.searchsorted(edges[column], features[:, column]) for column in range(columns)])
-    log_odds = np.full(rows, prior)
+    binned = np.array([np.searchsorted(_bin_edges(values, settings.bins), values) for values in features.T])
+    log_odds, random = np.full(rows, prior), np.random.default_rng(settings.seed)
     for tree in range(settings.trees):
         predicted = _logistic(log_odds)
-        gradient, curvature = predicted - labels, predicted * (1 - predicted)
-        node = np.zeros(rows, np.intp)
+        slopes = predicted - labels, predicted * (1 - predicted)
+        node, seen = np.zeros(rows, np.intp), random.permutation(columns)[: math.ceil(settings.feature_share * columns)]
         for level in range(settings.depth):
             goes_right = np.zeros(rows, bool)
-            for place, column, last_left_bin in _best_splits(binned, node, 2**level, gradient, curvature, settings):
+            for place, column, last_left_bin in _best_splits(binned, seen, node, 2**level, slopes, settings):
                 own = np.flatnonzero(node == place)
                 goes_right[own] = right = binned[column, own] > last_left_bin
                 values, number = features[own, column], 2**level - 1 + place
                 model.feature[tree, number] = column
                 model.threshold[tree, number] = (values[~right].max() + values[right].min()) / 2
             node = 2 * node + goes_right
-        sums = [np.bincount(node, weights, inner + 1) for weights in (gradient, curvature)]
-        model.leaf[tree] = -settings.learning_rate * sums[0] / (sums[1] + settings.ridge)
+        gradient, curvature = (np.bincount(node, weights, inner + 1) for weights in slopes)
+        model.leaf[tree] = -settings.learning_rate * gradient / (curvature + settings.ridge)
         log_odds += model.leaf[tree, node]
     return model
 
@@ -75,17 +80,26 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
+def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
+    """Half of the edges are quantiles. The others are evenly spaced, so that some fall into gaps between clusters."""
+    by_rank = np.quantile(values, np.linspace(0, 1, bins // 2 + 1)[1:-1])
+    return np.sort(np.append(by_rank, np.linspace(values.min(), values.max(), bins - len(by_rank) + 1)[1:-1]))
+
+
 def _best_splits(
-    binned: np.ndarray, node: np.ndarray, nodes: int, gradient: np.ndarray, curvature: np.ndarray, settings: Boosting
+    binned: np.ndarray, columns: np.ndarray, node: np.ndarray, nodes: int, slopes: tuple, settings: Boosting
 ) -> list[tuple[int, int, int]]:
-    """Node, column and last bin on the left, for each node of a level that has a split worth making."""
-    cells = (node * settings.bins + bins for bins in binned)
-    histograms = [[np.bincount(cell, w, nodes * settings.bins) for w in (gradient, curvature, None)] for cell in cells]
-    left = np.reshape(histograms, (len(binned), 3, nodes, settings.bins)).transpose(1, 2, 0, 3).cumsum(axis=-1)
+    """Node, column and last bin on the left, for each node of a level that has a split worth making.
+
+    ``slopes`` holds the first and the second derivative of each row's loss.
+    """
+    cells = (node * settings.bins + binned[column] for column in columns)
+    histograms = [[np.bincount(cell, weights, nodes * settings.bins) for weights in (*slopes, None)] for cell in cells]
+    left = np.reshape(histograms, (len(columns), 3, nodes, settings.bins)).transpose(1, 2, 0, 3).cumsum(axis=-1)
     whole = left[..., -1:]
     right = whole - left
     left_fit, right_fit, whole_fit = (side[0] ** 2 / (side[1] + settings.ridge) for side in (left, right, whole))
     allowed = np.minimum(left[2], right[2]) >= settings.min_leaf_rows
     gains = np.where(allowed, left_fit + right_fit - whole_fit, -np.inf).reshape(nodes, -1)
-    best = gains.argmax(axis=1)
-    return [(n, *divmod(int(best[n]), settings.bins)) for n in range(nodes) if gains[n, best[n]] >= settings.min_gain]
+    column, last_left_bin = np.divmod(gains.argmax(axis=1), settings.bins)
+    return [(n, columns[column[n]], last_left_bin[n]) for n in np.flatnonzero(gains.max(axis=1) >= settings.min_gain)]
