@@ -10,6 +10,7 @@ from tests import brute_force
 from tests.builders import KICK_OFF, event, match, odd_tables, table, write_table
 from tests.comparing import assert_matches_sql, assert_same_table, in_order, rows_of
 from touchline.models.forecasts import MinuteModels
+from touchline.operators.layout import BUCKET_IDS, IdScope
 from touchline.queries import extraction, ratings
 from touchline.session import local_table
 from touchline.sources.tables import read_table
@@ -97,7 +98,15 @@ def test_a_refresh_writes_only_touched_series_and_may_be_repeated(spark, tmp_pat
         (1, "goal", 1, 2, "updated"),
         (2, "goal", 0, 1, "unchanged"),
     ]
-    assert spark.read.parquet(str(tmp_path / "batches-1-1")).count() == 2
+    assert spark.read.parquet(str(next(tmp_path.glob("batches-1-1-*")))).count() == 2
+
+
+def test_a_match_that_is_delivered_again_is_appended_once(spark, tmp_path):
+    job = EventExtraction(spark, str(tmp_path))
+    logs = {"goal": "<goal><value><id>5</id></value></goal>", "card": "<card>"}
+    for number, ids in enumerate([[1, 1], [1, 2]]):
+        job.absorb(table(spark, "match_details", [match(game_id, **logs) for game_id in ids]), number)
+    assert rows_of(job.result(), "game_id") == rows_of(job.quarantine.read(), "game_id") == [(1,), (2,)]
 
 
 @pytest.fixture
@@ -112,6 +121,37 @@ def one_match(spark):
     return table(spark, "match_details", [match(1)]), strengths, models
 
 
+def test_a_batch_of_one_match_opens_only_its_own_bucket(spark, one_match, tmp_path):
+    ids, (_, strengths, models) = [1, BUCKET_IDS + 1, 5 * BUCKET_IDS], one_match
+    job = LiveForecast(str(tmp_path), table(spark, "match_details", list(map(match, ids))), strengths, models)
+    job.absorb(table(spark, "incidents", [event(game_id, "goal", 10, 5) for game_id in ids]), 0)
+    scope = IdScope(spark.range(ids[1], ids[1] + 1))
+    assert {file.split("/")[-2] for file in job.matches.read(only=scope).inputFiles()} == {"_bucket=1"}
+
+    # Garbage in the other buckets' files would fail any read of them.
+    for file in tmp_path.glob("*/batches-*/_bucket=[05]/*.parquet"):
+        file.write_bytes(b"garbage")
+    job.absorb(table(spark, "incidents", [event(ids[1], "goal", 10, 7)]), 1)
+    assert rows_of(job.table.read(only=scope).where("minute IN (6, 7)"), "minute", "home_goals") == [(6, 1), (7, 2)]
+
+
+def test_a_stop_between_the_writes_of_a_batch_loses_and_doubles_nothing(spark, one_match, tmp_path):
+    def stop(*_):
+        raise InterruptedError
+
+    first, second = (table(spark, "incidents", [event(1, "goal", 10, minute)]) for minute in (5, 7))
+    job = LiveForecast(str(tmp_path), *one_match)
+    job.absorb(first, 0)
+    job.table.upsert = stop
+    with pytest.raises(InterruptedError):
+        job.absorb(second, 1)
+    restarted = LiveForecast(str(tmp_path), *one_match)
+    assert (restarted.counts.table.last_batch(), restarted.table.last_batch()) == (1, 0)
+    restarted.absorb(second, 1)
+    goals = rows_of(restarted.result().where("minute IN (4, 6, 90)"), "minute", "home_goals")
+    assert goals == [(4, 0), (6, 1), (90, 2)]
+
+
 def test_the_ticker_follows_a_match_from_kick_off_to_its_close(spark, one_match, tmp_path):
     inbox, batches = tmp_path / "inbox", iter(range(100))
 
@@ -132,6 +172,7 @@ def test_the_ticker_follows_a_match_from_kick_off_to_its_close(spark, one_match,
     assert deliver(elsewhere, "corner", 1, 10.6, 10.6) == issued("forecast", 3, 10)
     assert deliver(1, "goal", 8, 7.5, 11.6) == issued("revision", 8, 10) + issued("forecast", 11, 11)
     assert deliver(1, "cross", 999, 11.7, 11.7) == []
+    assert deliver(1, "cross", 95, 11.8, 11.8) == []
     assert deliver(1, "cross", 45, 46, 46) == issued("forecast", 12, 44)
     assert deliver(elsewhere, "corner", 1, 61, 61) == []
     assert deliver(1, "shoton", 47, 63.5, 63.5) == issued("forecast", 45, 46)

@@ -12,7 +12,11 @@ BROADCAST_ROWS = 500_000
 SALTS = 64
 
 # The most ids that are written into a plan as a filter.
-LISTED_IDS = 500
+LISTED_IDS = 2_000
+
+# Stored tables are split into buckets of this many neighbouring ids, which wrap around to bound their number.
+BUCKET_IDS = 65_536
+BUCKETS = 1_024
 
 
 def collect_at_most(table: DataFrame, limit: int, label: str) -> list[Row]:
@@ -50,19 +54,30 @@ def join_lookup(
     return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def id_bucket(ids: Column) -> Column:
+    """The bucket of each id; 0 for a null one."""
+    return F.pmod(F.call_function("div", F.zeroifnull(ids.try_cast("long")), F.lit(BUCKET_IDS)), F.lit(BUCKETS))
+
+
 class IdScope:
     """Narrows large tables down to the ids that one batch of a stream touches.
 
-    A few ids become a filter that reaches the files. More are broadcast, so that the table is not shuffled.
-    Only a batch that is too large for that is joined by a shuffle.
+    ``buckets`` tells stored tables which files to open. Within them, a few ids become a filter that reaches the
+    row groups. More are broadcast, so that the table is not shuffled. Only a batch that is too large for that is
+    joined by a shuffle.
     """
 
     def __init__(self, ids: DataFrame, listed_ids: int = LISTED_IDS, broadcast_rows: int = BROADCAST_ROWS):
         (self._column,) = ids.columns
-        distinct = cut_lineage(ids.select(F.col(self._column).cast("long").alias("_id")).dropna().distinct())
-        size = distinct.count()
-        self._listed = [row[0] for row in distinct.collect()] if size <= listed_ids else None
-        self._ids = F.broadcast(distinct) if size <= broadcast_rows else distinct
+        distinct = ids.select(F.col(self._column).cast("long").alias("_id")).dropna().distinct()
+        bucket = id_bucket(F.col("_id"))
+        first = dict(distinct.select("_id", bucket).take(listed_ids + 1))
+        self._listed, self.buckets = list(first), set(first.values())
+        if len(first) > listed_ids:
+            distinct = cut_lineage(distinct)
+            sizes = dict(distinct.groupBy(bucket).count().collect())
+            self._listed, self.buckets = None, set(sizes)
+            self._ids = F.broadcast(distinct) if sum(sizes.values()) <= broadcast_rows else distinct
 
     def __call__(self, table: DataFrame, column: str | None = None) -> DataFrame:
         """The rows whose ``column``, by default the one that the ids came from, holds one of the ids."""

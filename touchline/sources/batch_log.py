@@ -1,31 +1,136 @@
-"""Append-only Parquet tables that take each numbered batch exactly once."""
+"""Parquet tables that take each numbered batch exactly once, and whose cost per batch does not grow with history.
 
-import posixpath
+Batch *n* is written to a folder of its own, and counts once a small manifest lists that folder. Two manifests are
+written in turn, so a stop at any point leaves the older one intact, and no read ever lists the table's folder.
+Whenever ``fold_every`` folders of equal span have piled up, the next write folds them into one, so the manifest
+holds a logarithmic number of them.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.operators.layout import IdScope, id_bucket
 from touchline.session import local_table
-from touchline.workspace import DONE_MARKER, child, is_done, mark_done, matching_paths, replacing
+from touchline.workspace import child, matching_paths, new_folder, read_note, unique_name, write_note
+
+
+class _Span(NamedTuple):
+    """The folder of the batches ``first`` to ``last``, and the buckets of ids in which it has rows."""
+
+    first: int
+    last: int
+    name: str
+    buckets: list[int]
+
+
+class _Manifest(NamedTuple):
+    last: int
+    spans: list[_Span]
+    path: str
 
 
 class BatchLog:
-    """One folder per batch. Readers see a batch once it is complete; a half-written one is written again."""
+    """An append-only table. Readers see a batch once it is complete; a half-written one is written again.
+
+    With ``clustered_by``, the name of an integer id, each folder is split into buckets of neighbouring ids and its
+    files are sorted by that id. A read for a few ids then opens only their buckets, and skips row groups there.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType | str):
-        self.spark, self.folder = spark, str(folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: T.StructType | str,
+        clustered_by: str | None = None,
+        fold_every: int = 8,
+    ):
+        if fold_every < 2:
+            raise ValueError("fold_every must be at least 2")
+        self.spark, self.folder, self.clustered_by, self.fold_every = spark, str(folder), clustered_by, fold_every
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
+    def last_batch(self) -> int:
+        """The number of the latest completed batch; -1 for an empty table."""
+        return self._manifests()[-1].last
+
+    def read(self, before: int | None = None, only: IdScope | None = None) -> DataFrame:
+        """All rows, or ``only`` those of some ids. ``before`` may name the latest batch to leave it out."""
+        return self._scan(self._spans(before), only).select(self.schema.names)
+
+    def last_changes(self, before: int | None = None, only: IdScope | None = None) -> DataFrame:
+        """The rows that the latest batch wrote, or the latest one ``before`` a batch."""
+        newest = self._spans(before)[-1:]
+        return self._scan(newest, only).where(F.col("_batch").isin([span.last for span in newest])).drop("_batch")
+
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of a batch. Does nothing if that batch is already in."""
-        path = child(self.folder, f"batch-{batch}")
-        if not is_done(self.spark, path):
-            replacing(rows.to(self.schema), path).parquet(path)
-            mark_done(self.spark, path)
-
-    def read(self) -> DataFrame:
-        """The rows of all completed batches."""
-        markers = matching_paths(self.spark, child(self.folder, "batch-*", DONE_MARKER))
-        if not markers:
-            return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(posixpath.dirname, markers))
+        older, newer = self._manifests()
+        if batch <= newer.last:
+            return
+        first, width = newer.last + 1, self.fold_every
+        while (batch + 1) % width == 0:
+            first, width = min(first, batch + 1 - width), width * self.fold_every
+        kept = [span for span in newer.spans if span.last < first]
+        folded = newer.spans[len(kept) :]
+        rows = rows.to(self.schema).withColumn("_batch", F.lit(batch).cast("long"))
+        if folded:
+            first, rows = folded[0].first, self._scan(folded).unionByName(rows)
+        name = unique_name(f"batches-{first}-{batch}")
+        buckets = self._write(self._worth_storing(rows, bool(folded)), child(self.folder, name))
+        write_note(self.spark, older.path, {"spans": [*kept, _Span(first, batch, name, buckets)]})
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that no read or repeated batch needs any more; housekeeping may remove them between batches."""
+        needed = {span.name for manifest in self._manifests() for span in manifest.spans}
+        folders = matching_paths(self.spark, child(self.folder, "batches-*"))
+        return [folder for folder in folders if folder.rpartition("/")[2] not in needed]
+
+    def _worth_storing(self, rows: DataFrame, several_batches: bool) -> DataFrame:
+        return rows
+
+    def _manifests(self) -> list[_Manifest]:
+        """The older and the newer manifest. One that is absent or half-written is that of an empty table."""
+        manifests = []
+        for path in (child(self.folder, f"_manifest-{slot}.json") for slot in "ab"):
+            spans = [_Span(*span) for span in (read_note(self.spark, path) or {"spans": []})["spans"]]
+            manifests.append(_Manifest(spans[-1].last if spans else -1, spans, path))
+        return sorted(manifests)
+
+    def _spans(self, before: int | None) -> list[_Span]:
+        for manifest in reversed(self._manifests()):
+            if before is None or manifest.last < before:
+                return manifest.spans
+        raise ValueError(f"{self.folder} no longer has its rows from before batch {before}")
+
+    def _write(self, rows: DataFrame, path: str) -> list[int]:
+        if self.clustered_by is None:
+            rows.write.parquet(path)
+            return []
+        bucketed = rows.withColumn("_bucket", id_bucket(F.col(self.clustered_by)))
+        bucketed.sortWithinPartitions("_bucket", self.clustered_by).write.partitionBy("_bucket").parquet(path)
+        return [int(folder.rpartition("=")[2]) for folder in matching_paths(self.spark, child(path, "_bucket=*"))]
+
+    def _scan(self, spans: list[_Span], only: IdScope | None = None) -> DataFrame:
+        paths = [child(self.folder, span.name) for span in spans]
+        if self.clustered_by is not None:
+            held = ((path, bucket) for path, span in zip(paths, spans, strict=True) for bucket in span.buckets)
+            paths = [f"{path}/_bucket={bucket}" for path, bucket in held if only is None or bucket in only.buckets]
+        stored = T.StructType([*self.schema, T.StructField("_batch", T.LongType())])
+        rows = self.spark.read.schema(stored).parquet(*paths) if paths else local_table(self.spark, [], stored)
+        return rows if only is None else only(rows, self.clustered_by)
+
+
+def lookup_table(table: DataFrame | BatchLog, key: str, columns: list[str]) -> BatchLog:
+    """Some columns of a static table, laid out once by ``key`` in the shared folder so that batches can look ids up.
+
+    A table that is laid out already is returned as it is, so several jobs or restarts can share it.
+    """
+    if isinstance(table, BatchLog):
+        return table
+    rows, spark = table.select(columns), table.sparkSession
+    lookup = BatchLog(spark, new_folder(spark, "lookup"), rows.schema, clustered_by=key)
+    lookup.append(rows.repartitionByRange(id_bucket(F.col(key)), key), 0)
+    return lookup

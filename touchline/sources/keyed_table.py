@@ -1,27 +1,24 @@
 """Upserts into plain Parquet folders, for jobs that receive their input in numbered batches.
 
-Batch *n* writes only the rows it changes, to a folder of its own, and a read takes each key's newest row.
-So the cost of a write follows the batch and not the table, no finished file is ever rewritten, and a batch
-that is run again after a stop either completes its own folder or finds it complete.
+A batch writes only the rows it changes, and a read takes each key's newest row. So the cost of a write follows the
+batch and not the table, and no finished file is ever rewritten.
 """
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.session import local_table
-from touchline.workspace import DONE_MARKER, child, mark_done, matching_paths, replacing
+from touchline.operators.layout import IdScope
+from touchline.sources.batch_log import BatchLog
 
 
-class KeyedTable:
-    """A table with one row per key.
+class KeyedTable(BatchLog):
+    """A table with one row per key. ``clustered_by`` must be one of the ``keys``.
 
-    Of several rows for a key, the one that is greatest in the ``precedence`` columns wins, nulls lowest;
-    after that, the one from the latest batch. Whenever ``fold_every`` folders of equal span have piled up,
-    the next write folds them into one, so reads open a logarithmic number of folders.
+    Of several rows for a key, the one that is greatest in the ``precedence`` columns wins, nulls lowest; after that,
+    the one from the latest batch.
     """
 
     def __init__(
@@ -31,80 +28,27 @@ class KeyedTable:
         schema: T.StructType | str,
         keys: Sequence[str],
         precedence: Sequence[str] = (),
+        clustered_by: str | None = None,
         fold_every: int = 8,
     ):
-        if fold_every < 2:
-            raise ValueError("fold_every must be at least 2")
-        self.spark, self.folder = spark, str(folder)
-        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.keys, self.precedence, self.fold_every = list(keys), list(precedence), fold_every
+        super().__init__(spark, folder, schema, clustered_by, fold_every)
+        self.keys, self.precedence = list(keys), list(precedence)
 
-    def last_batch(self) -> int:
-        """The number of the latest completed batch; -1 for an empty table."""
-        return max((last for _, last in self._spans()), default=-1)
-
-    def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows, or those from ``before`` a batch.
-
-        ``only`` filters rows by their key. It is applied to the files, before any versions are compared.
-        """
-        spans = self._covering(before)
-        rows = self._scan(spans) if only is None else only(self._scan(spans))
+    def read(self, before: int | None = None, only: IdScope | None = None) -> DataFrame:
+        """The current rows, of all ids or ``only`` of some. ``before`` may name the latest batch to leave it out."""
+        spans = self._spans(before)
+        rows = self._scan(spans, only)
         return (self._winners(rows) if len(spans) > 1 else rows).select(self.schema.names)
 
-    def last_changes(self, before: int | None = None) -> DataFrame:
-        """The rows that the latest batch wrote, or the latest one ``before`` a batch."""
-        newest = self._covering(before)[-1:]
-        return self._scan(newest).where(F.col("_batch").isin([last for _, last in newest])).drop("_batch")
-
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace rows as batch number ``batch``. Does nothing if that batch is already in.
 
         Without a ``precedence``, a batch must not hold a key twice.
         """
-        if batch <= self.last_batch():
-            return
-        spans = self._covering(None)
-        first = spans[-1][1] + 1 if spans else 0
-        width = self.fold_every
-        while (batch + 1) % width == 0:
-            first, width = min(first, batch + 1 - width), width * self.fold_every
-        folded = [span for span in spans if span[1] >= first]
-        changes = rows.to(self.schema).withColumn("_batch", F.lit(batch).cast("long"))
-        if folded:
-            first, changes = folded[0][0], self._scan(folded).unionByName(changes)
-        if folded or self.precedence:
-            changes = self._winners(changes)
-        path = self._path(first, batch)
-        replacing(changes, path).parquet(path)
-        mark_done(self.spark, path)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that no current read or repeated batch needs any more; housekeeping may remove them."""
-        needed = {*self._covering(None), *self._covering(self.last_batch())}
-        return [self._path(*span) for span in sorted(self._spans()) if span not in needed]
-
-    def _path(self, first: int | str, last: int | str) -> str:
-        return child(self.folder, f"batches-{first}-{last}")
-
-    def _spans(self) -> list[tuple[int, int]]:
-        markers = matching_paths(self.spark, child(self._path("*", "*"), DONE_MARKER))
-        return [tuple(map(int, re.search(rf"-(\d+)-(\d+)/{DONE_MARKER}$", marker).groups())) for marker in markers]
-
-    def _covering(self, before: int | None) -> list[tuple[int, int]]:
-        """The fewest completed spans that hold every batch before the given one, oldest first."""
-        chosen = []
-        for first, last in sorted(self._spans(), key=lambda span: span[1], reverse=True):
-            if before is None or last < before:
-                chosen.insert(0, (first, last))
-                before = first
-        return chosen
+        self.append(rows, batch)
 
-    def _scan(self, spans: Sequence[tuple[int, int]]) -> DataFrame:
-        stored = T.StructType([*self.schema, T.StructField("_batch", T.LongType())])
-        if not spans:
-            return local_table(self.spark, [], stored)
-        return self.spark.read.schema(stored).parquet(*(self._path(*span) for span in spans))
+    def _worth_storing(self, rows: DataFrame, several_batches: bool) -> DataFrame:
+        return self._winners(rows) if several_batches or self.precedence else rows
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         # Spark applies a top-one window on the map side too, so copies of a key never meet in bulk.

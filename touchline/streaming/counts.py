@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.series import running_totals
 from touchline.operators.counts import minute_counts, series_steps
+from touchline.operators.event_rules import RESULT_COLUMNS
 from touchline.operators.layout import IdScope
 from touchline.schemas import LIVE_INCIDENTS
+from touchline.sources.batch_log import BatchLog, lookup_table
 from touchline.sources.keyed_table import KeyedTable
 from touchline.streaming.job import StreamJob
 from touchline.workspace import child
@@ -27,31 +29,40 @@ _MERGED_STEPS = """sort_array(map_entries(map_zip_with(
     map_from_entries(earlier), map_from_entries(steps), (at, old, new) -> zeroifnull(old) + zeroifnull(new))))"""
 
 
+def match_lookup(matches: DataFrame | BatchLog) -> BatchLog:
+    """The teams and scores of all matches, laid out by id."""
+    return lookup_table(matches, "id", list(RESULT_COLUMNS))
+
+
 class CountStore:
     """One row per match, type and side with counted events."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, _STORED_SERIES, SERIES_KEY)
+        self.table = KeyedTable(spark, folder, _STORED_SERIES, SERIES_KEY, clustered_by="game_id")
 
-    def refresh(self, incidents: DataFrame, matches: DataFrame, number: int, scope: IdScope | None = None) -> None:
+    def refresh(
+        self, incidents: DataFrame, matches: DataFrame | BatchLog, number: int, scope: IdScope | None = None
+    ) -> None:
         """Add raw incidents as batch ``number``, reading and writing only the matches that they touch.
 
-        Numbers must rise from one batch to the next. A batch that is already in is not added again. A
-        ``scope`` that covers the incidents' matches saves finding them.
+        Numbers must rise from one batch to the next. A batch that is already in is not added again. A ``scope``
+        that covers the incidents' matches saves finding them. The batch writes all series of the matches in scope,
+        so whoever needs those next reads its ``last_changes`` and no history.
         """
         if number <= self.table.last_batch():
             return
         scope = scope or IdScope(incidents.select("game_id"))
-        fresh = series_steps(minute_counts(incidents, scope(matches, "id")))
-        earlier = self.table.read(only=scope).select(*SERIES_KEY, "inserted_in", F.col("steps").alias("earlier"))
+        played = matches.read(only=scope) if isinstance(matches, BatchLog) else scope(matches, "id")
+        fresh = series_steps(minute_counts(incidents, played))
+        earlier = self.table.read(only=scope).withColumnRenamed("steps", "earlier")
         merged = F.expr(_MERGED_STEPS).cast(self.table.schema["steps"].dataType)
         changes = {
-            "steps": F.coalesce(merged, "steps"),
+            "steps": F.coalesce(merged, "steps", "earlier"),
             "inserted_in": F.coalesce("inserted_in", F.lit(number)),
-            "updated_in": F.lit(number),
-            "changed_from": F.col("steps")[0]["minute"],
+            "updated_in": F.when(F.col("steps").isNull(), F.col("updated_in")).otherwise(number),
+            "changed_from": F.coalesce(F.col("steps")[0]["minute"], "changed_from"),
         }
-        self.table.upsert(fresh.join(earlier, list(SERIES_KEY), "left").withColumns(changes), number)
+        self.table.upsert(fresh.join(earlier, list(SERIES_KEY), "full").withColumns(changes), number)
 
     def running_counts(self) -> DataFrame:
         """Each series with its ``last_minute``, its 90 running ``counts`` and the last batch's ``change``."""
@@ -70,9 +81,10 @@ class RunningCounts(StreamJob):
 
     schema = LIVE_INCIDENTS
 
-    def __init__(self, folder: str, matches: DataFrame):
-        super().__init__(matches.sparkSession, folder)
-        self.matches, self.store = matches, CountStore(self.spark, child(folder, "counts"))
+    def __init__(self, folder: str, matches: DataFrame | BatchLog):
+        self.matches = match_lookup(matches)
+        super().__init__(self.matches.spark, folder)
+        self.store = CountStore(self.spark, child(folder, "counts"))
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         self.store.refresh(batch, self.matches, number)

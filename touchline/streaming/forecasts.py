@@ -6,7 +6,7 @@ code as in batch, so the two always agree.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.series import running_totals
@@ -15,38 +15,43 @@ from touchline.models.inputs import attach_strengths, match_events
 from touchline.operators.layout import IdScope
 from touchline.schemas import LIVE_INCIDENTS
 from touchline.session import cached
-from touchline.sources.batch_log import BatchLog
+from touchline.sources.batch_log import BatchLog, lookup_table
 from touchline.sources.keyed_table import KeyedTable
-from touchline.streaming.counts import CountStore
+from touchline.streaming.counts import CountStore, match_lookup
 from touchline.streaming.job import StreamJob
-from touchline.vocabulary import HALF_TIME, MATCH_MINUTES, MODELLED_SERIES
+from touchline.vocabulary import HALF_TIME, MATCH_MINUTES, MODELLED_SERIES, STRENGTHS
 from touchline.workspace import child
 
-# An event that claims a later minute than this still counts, but does not move the match clock.
-LATEST_PLAUSIBLE_MINUTE = 105
-
 _FORECAST = (
     "game_id long, minute int, home_goals long, away_goals long, predicted_outcome int, "
     "prob_loss double, prob_draw double, prob_win double"
 )
 _CLOCK = (
-    "game_id long, reached struct<minute: long, at: timestamp>, last_heard timestamp, published int, closed boolean"
+    "game_id long, opened struct<at: timestamp, minute: long>, reached struct<minute: long, at: timestamp>, "
+    "last_heard timestamp, published int, closed boolean"
 )
 
+Static = DataFrame | BatchLog
+
+
+def strength_lookup(strengths: Static) -> BatchLog:
+    """The pre-match strengths of all matches, laid out by id."""
+    return lookup_table(strengths, "game_id", ["game_id", *STRENGTHS])
+
 
 class _Forecaster(StreamJob):
-    """Holds the saved models, the pre-match strengths and the counts. Strengths are read in every batch."""
+    """Holds the saved models, the counts, and matches and strengths in a form in which batches can look them up."""
 
     schema = LIVE_INCIDENTS
 
-    def __init__(self, folder: str, matches: DataFrame, strengths: DataFrame, models: MinuteModels):
-        super().__init__(matches.sparkSession, folder)
-        self.matches, self.strengths, self.models = matches, strengths, models
+    def __init__(self, folder: str, matches: Static, strengths: Static, models: MinuteModels):
+        self.matches, self.strengths, self.models = match_lookup(matches), strength_lookup(strengths), models
+        super().__init__(self.matches.spark, folder)
         self.counts = CountStore(self.spark, child(folder, "counts"))
 
     def _events(self, scope: IdScope, number: int) -> DataFrame:
-        """Some matches' events as of a batch, whether it brought their first, and the first minute it changed."""
-        series = self.counts.table.read(before=number + 1, only=scope)
+        """The events of a batch's matches, whether it brought their first, and the first minute it changed."""
+        series = self.counts.table.last_changes(before=number + 1, only=scope)
         return match_events(
             series.select("*", F.inline("steps")),
             (F.min("inserted_in") == number).alias("is_new"),
@@ -59,7 +64,8 @@ class _Forecaster(StreamJob):
             return F.expr(running_totals(f"filter(events, event -> event.series = {series})"))
 
         scores = {"home_goals": goals("Home"), "away_goals": goals("Away")}
-        forecasts = forecast(attach_strengths(events, scope(self.strengths)).withColumns(scores), self.models)
+        rated = attach_strengths(events, self.strengths.read(only=scope))
+        forecasts = forecast(rated.withColumns(scores), self.models)
         return forecasts.withColumns({name: F.element_at(name, F.col("minute")) for name in scores})
 
 
@@ -69,9 +75,10 @@ class LiveForecast(_Forecaster):
     An event, however late, revises its own minute and all later ones.
     """
 
-    def __init__(self, folder: str, matches: DataFrame, strengths: DataFrame, models: MinuteModels):
+    def __init__(self, folder: str, matches: Static, strengths: Static, models: MinuteModels):
         super().__init__(folder, matches, strengths, models)
-        self.table = KeyedTable(self.spark, child(folder, "forecasts"), _FORECAST, ["game_id", "minute"])
+        keys = ["game_id", "minute"]
+        self.table = KeyedTable(self.spark, child(folder, "forecasts"), _FORECAST, keys, clustered_by="game_id")
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         scope = IdScope(batch.select("game_id"))
@@ -90,21 +97,25 @@ class ForecastTicker(_Forecaster):
     Time alone never ends minute 45, so the ticker waits through stoppage time and the break for the second
     half. A match that stays quiet for ``quiet_after`` is closed, and all its remaining minutes are issued.
 
-    Time is the latest ``received_at`` of a batch. With ``wall_clock`` it also advances while nothing arrives.
+    The match clock starts with the earliest event of the first half, and never runs faster than event time since
+    then. An event that claims a later minute still counts, but does not move the clock.
+
+    Time is the latest ``received_at`` of a batch. A row without a match is a heartbeat that only moves time on,
+    and with ``wall_clock`` the ticker makes its own.
     """
 
     def __init__(
         self,
         folder: str,
-        matches: DataFrame,
-        strengths: DataFrame,
+        matches: Static,
+        strengths: Static,
         models: MinuteModels,
         quiet_after: timedelta = timedelta(minutes=40),
         wall_clock: bool = False,
     ):
         super().__init__(folder, matches, strengths, models)
         self.quiet_after, self.wall_clock = quiet_after, wall_clock
-        self.clocks = KeyedTable(self.spark, child(folder, "clocks"), _CLOCK, ["game_id"])
+        self.clocks = KeyedTable(self.spark, child(folder, "clocks"), _CLOCK, ["game_id"], clustered_by="game_id")
         entry = f"{_FORECAST}, kind string, closed boolean, batch long, issued_at timestamp"
         self.entries = BatchLog(self.spark, child(folder, "ticker"), entry)
 
@@ -134,15 +145,22 @@ class ForecastTicker(_Forecaster):
 
     def _advance_clocks(self, earlier: DataFrame, batch: DataFrame, now: Column) -> DataFrame:
         """Each match's new clock, with the minutes ``issued`` before the batch and ``published`` after it."""
-        on_clock = F.col("elapsed").between(1, LATEST_PLAUSIBLE_MINUTE)
-        reached = F.when(on_clock, F.struct(F.col("elapsed").alias("minute"), F.col("event_time").alias("at")))
-        heard = batch.select("game_id", reached.alias("reached"), F.col("received_at").alias("last_heard"))
-        heard = heard.where("game_id IS NOT NULL").withColumn("closed", F.lit(False))
+        elapsed, happened = F.col("elapsed").alias("minute"), F.col("event_time").alias("at")
+        heard = batch.where("game_id IS NOT NULL").groupBy("game_id", "elapsed").agg(
+            F.min(F.when(F.col("elapsed").between(1, HALF_TIME), F.struct(happened, elapsed))).alias("opened"),
+            F.max(F.struct(elapsed, happened)).alias("reached"),
+            F.max("received_at").alias("last_heard"),
+            F.lit(False).alias("closed"),
+        )
+        played = F.timestamp_diff("minute", F.col("opened.at"), F.col("reached.at"))
+        on_clock = F.col("reached.minute").between(1, F.col("opened.minute") + played + 1)
         clocks = (
             heard.unionByName(earlier, allowMissingColumns=True)
+            .withColumn("opened", F.min("opened").over(Window.partitionBy("game_id")))
             .groupBy("game_id")
             .agg(
-                F.max("reached").alias("reached"),
+                F.min("opened").alias("opened"),
+                F.max(F.when(on_clock, F.col("reached"))).alias("reached"),
                 F.max("last_heard").alias("last_heard"),
                 F.coalesce(F.max("published"), F.lit(0)).alias("issued"),
                 F.bool_or("closed").alias("closed"),

@@ -6,17 +6,25 @@ from pyspark.sql import functions as F
 from touchline.operators.event_logs import incidents_of, malformed_logs, parse_logs
 from touchline.operators.layout import IdScope
 from touchline.operators.ratings import team_strengths
-from touchline.schemas import INCIDENTS, LIVE_INCIDENTS, MATCHES, subset
+from touchline.schemas import INCIDENTS, LIVE_INCIDENTS, MATCHES, RATINGS, subset
 from touchline.session import cached
-from touchline.sources.batch_log import BatchLog
+from touchline.sources.batch_log import BatchLog, lookup_table
 from touchline.sources.keyed_table import KeyedTable
 from touchline.streaming.job import StreamJob
 from touchline.vocabulary import LINEUP_SLOTS, LOG_COLUMNS
 from touchline.workspace import child
 
 
+def rating_lookup(attributes: DataFrame | BatchLog) -> BatchLog:
+    """All rating snapshots, laid out by player."""
+    return lookup_table(attributes, "player_api_id", RATINGS.names)
+
+
 class EventExtraction(StreamJob):
-    """Appends the events of newly archived matches to ``incidents``, and broken logs to ``quarantine``."""
+    """Appends the events of newly archived matches to ``incidents``, and broken logs to ``quarantine``.
+
+    A match that is delivered again, in the same batch or in a later one, is appended only once.
+    """
 
     schema = subset(MATCHES, ["id", *LOG_COLUMNS])
 
@@ -24,11 +32,16 @@ class EventExtraction(StreamJob):
         super().__init__(spark, folder)
         self.incidents = BatchLog(spark, child(folder, "incidents"), INCIDENTS)
         self.quarantine = BatchLog(spark, child(folder, "quarantine"), "game_id long, kind string, excerpt string")
+        self.archived = BatchLog(spark, child(folder, "matches"), "id long", clustered_by="id")
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        with cached(parse_logs(batch)) as parsed:
+        earlier = self.archived.read(before=number, only=IdScope(batch.select("id")))
+        new = batch.join(earlier, "id", "left_anti")
+        once = new.groupBy("id").agg(F.max(F.struct(*LOG_COLUMNS)).alias("logs")).select("id", "logs.*")
+        with cached(parse_logs(once)) as parsed:
             self.incidents.append(incidents_of(parsed), number)
             self.quarantine.append(malformed_logs(parsed), number)
+        self.archived.append(new.select("id").distinct(), number)
 
     def result(self) -> DataFrame:
         return self.incidents.read()
@@ -46,7 +59,7 @@ class IncidentUpsert(StreamJob):
         super().__init__(spark, folder)
         keys = ["game_id", "id"]
         precedence = ["received_at", *(name for name in self.schema.names if name not in (*keys, "received_at"))]
-        self.table = KeyedTable(spark, child(folder, "incidents"), self.schema, keys, precedence)
+        self.table = KeyedTable(spark, child(folder, "incidents"), self.schema, keys, precedence, "game_id")
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         self.table.upsert(batch, number)
@@ -56,19 +69,19 @@ class IncidentUpsert(StreamJob):
 
 
 class TeamStrengths(StreamJob):
-    """Rates both elevens as each lineup arrives. Only the ratings of a batch's own players are sorted."""
+    """Rates both elevens as each lineup arrives. Only the ratings of a batch's own players are read."""
 
     schema = subset(MATCHES, ["id", "date", *LINEUP_SLOTS])
 
-    def __init__(self, folder: str, attributes: DataFrame):
-        super().__init__(attributes.sparkSession, folder)
-        self.attributes = attributes
+    def __init__(self, folder: str, attributes: DataFrame | BatchLog):
+        self.attributes = rating_lookup(attributes)
+        super().__init__(self.attributes.spark, folder)
         columns = "game_id long, home_team_strength double, away_team_strength double"
-        self.table = KeyedTable(self.spark, child(folder, "strengths"), columns, ["game_id"])
+        self.table = KeyedTable(self.spark, child(folder, "strengths"), columns, ["game_id"], clustered_by="game_id")
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         starters = IdScope(batch.select(F.explode(F.array(*LINEUP_SLOTS)).alias("player_api_id")))
-        self.table.upsert(team_strengths(batch, starters(self.attributes)), number)
+        self.table.upsert(team_strengths(batch, self.attributes.read(only=starters)), number)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -8,7 +8,9 @@ from touchline.operators.layout import IdScope
 from touchline.operators.scoring import with_results
 from touchline.operators.splits import finished_matches
 from touchline.schemas import FORECAST_LOG
+from touchline.sources.batch_log import BatchLog
 from touchline.sources.keyed_table import KeyedTable
+from touchline.streaming.counts import match_lookup
 from touchline.streaming.job import StreamJob
 from touchline.workspace import child
 
@@ -24,14 +26,14 @@ class ForecastScores(StreamJob):
 
     schema = FORECAST_LOG
 
-    def __init__(self, folder: str, matches: DataFrame):
-        super().__init__(matches.sparkSession, folder)
-        self.results = finished_matches(matches)
+    def __init__(self, folder: str, matches: DataFrame | BatchLog):
+        self.matches = match_lookup(matches)
+        super().__init__(self.matches.spark, folder)
         columns = "model string, minute int, n long, n_correct long, error double"
         self.table = KeyedTable(self.spark, child(folder, "scores"), columns, _KEYS)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        scored = with_results(batch, IdScope(batch.select("game_id"))(self.results))
+        scored = with_results(batch, finished_matches(self.matches.read(only=IdScope(batch.select("game_id")))))
         correct = F.expr("bigint(predicted_outcome = true_outcome)")
         terms = self.table.read(before=number).union(scored.select(*_KEYS, F.lit(1), correct, brier_error()))
         sums = [F.sum(name).alias(name) for name in ("n", "n_correct", "error")]

@@ -35,9 +35,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def unique_name(label: str) -> str:
+    """A name for a file or folder that no other run or attempt uses."""
+    return f"{label}-{uuid.uuid4().hex}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    return child(shared_folder(spark), unique_name(label))
 
 
 @contextmanager
@@ -65,6 +70,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme of the file system that it lies on."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     files, location = _locate(spark, path)
