@@ -4,11 +4,13 @@ import sqlite3
 from contextlib import closing
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import types as T
 
 from tests.builders import INF, NAN, ODD_TEXTS
 from tests.comparing import in_order, rows_of
+from touchline.operators.layout import IdScope
 from touchline.schemas import TEAMS, MissingColumnsError, MissingTableError
 from touchline.session import local_table
 from touchline.sources.archive import ARCHIVE_TABLES, Archive
@@ -66,6 +68,25 @@ def test_csv_refuses_a_missing_column_and_a_wrong_value(spark, tmp_path):
         read_csv(spark, str(tmp_path / "wrong.csv"), TEAMS).collect()
 
 
+@pytest.mark.parametrize("line_breaks", [True, False])
+@pytest.mark.parametrize("record", ["B,2,20", "B,2,20,x,5,name,more", 'B,2,20,x,5,"name', 'B,2,20,"x,5,name'])
+def test_csv_refuses_a_damaged_record_whatever_columns_are_read(spark, tmp_path, record, line_breaks):
+    (tmp_path / "teams.csv").write_text(f"{TEAMS_HEADER}\nA,1,10,x,5,name\n{record}\nC,3,30,x,5,name\n")
+    with pytest.raises((PySparkException, Py4JJavaError, ValueError), match="MALFORMED|FAILED_READ_FILE|never closed"):
+        read_csv(spark, str(tmp_path / "teams.csv"), TEAMS, line_breaks).select("id").collect()
+
+
+def test_sqlite_files_are_read_from_a_store_that_no_executor_mounts(spark, tmp_path):
+    for name, rows in (("a.sqlite", [(1, 7, "é"), (2, 8, "x")]), ("b.db", [(3, 7, None)])):
+        create = 'CREATE TABLE t (id INTEGER, country_id INTEGER, "cross" TEXT)'
+        database(tmp_path / name, create, "INSERT INTO t VALUES (?, ?, ?)", rows)
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./archive", tmp_path.as_uri())
+    found = read_sqlite(spark, "viewfs://remote/archive", "t", ["id", "cross"], {"country_id": 7})
+    assert rows_of(found) == [(1, "é"), (3, None)]
+    with pytest.raises(MissingTableError):
+        read_sqlite(spark, "viewfs://remote/archive/a.sqlite", "other")
+
+
 def test_sqlite_ranges_cover_sparse_ids_once_and_leave_the_file_alone(spark, tmp_path):
     ids = [-(2**63), -5, *range(200), *range(10**15, 10**15 + 200), 2**63 - 1]
     rows = [(key, [1729, 7, None][n % 3], [*ODD_TEXTS, None, "x" * 9_000][n % 14]) for n, key in enumerate(ids)]
@@ -136,7 +157,7 @@ def test_saving_a_minute_replaces_that_minute_only(spark, tmp_path, file_format)
 
 
 def test_a_keyed_table_follows_a_dictionary_through_folds_gaps_and_repeats(spark, tmp_path):
-    stored, expected = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], fold_every=2), {}
+    stored, expected = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], (), "key", fold_every=2), {}
     for batch in [0, 1, 2, 3, 4, 6, 7, 10]:
         changes, earlier = {batch % 3: batch, 100 + batch: batch}, sorted(expected.items())
         stored.upsert(local_table(spark, changes.items(), stored.schema), batch)
@@ -145,16 +166,18 @@ def test_a_keyed_table_follows_a_dictionary_through_folds_gaps_and_repeats(spark
         assert rows_of(stored.read()) == sorted(expected.items())
         assert rows_of(stored.read(before=batch)) == earlier
         assert rows_of(stored.last_changes()) == sorted(changes.items())
-    needed = {path.name for path in tmp_path.iterdir() if str(path) not in stored.superseded_folders()}
+    superseded = {path.rpartition("/")[2] for path in stored.superseded_folders()}
+    needed = {path.name.rpartition("-")[0] for path in tmp_path.glob("batches-*") if path.name not in superseded}
     assert needed == {"batches-0-7", "batches-8-10"}
-    assert rows_of(stored.read(only=lambda rows: rows.where("key = 1"))) == [(1, 10)]
+    assert rows_of(stored.read(only=IdScope(spark.range(1, 2)))) == [(1, 10)]
 
 
 def test_half_written_batches_are_invisible_and_written_again(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path / "keyed"), "key int", ["key"])
     appended = BatchLog(spark, str(tmp_path / "log"), "key int")
-    for leftover in ("keyed/batches-0-0", "log/batch-0"):
-        local_table(spark, [(99,)], "key int").write.parquet(str(tmp_path / leftover))
+    for folder in (tmp_path / "keyed", tmp_path / "log"):
+        local_table(spark, [(99,)], "key int").write.parquet(str(folder / "batches-0-0-stopped"))
+        (folder / "_manifest-a.json").write_text('{"spans": [[0, 0, "batches-0-0-st')
     assert keyed.read().count() == appended.read().count() == 0
     for _ in range(2):
         keyed.upsert(local_table(spark, [(1,)], "key int"), 0)

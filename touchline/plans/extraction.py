@@ -20,9 +20,9 @@ from touchline.schemas import MissingTableError
 from touchline.session import run_together
 from touchline.sources.archive import Archive
 from touchline.sources.csv_files import read_csv_text, write_csv
-from touchline.sources.exports import INCIDENTS_EXPORT, TABLE_EXPORTS
+from touchline.sources.exports import INCIDENTS_EXPORT, MANIFEST, TABLE_EXPORTS
 from touchline.vocabulary import DEFAULT_COUNTRY, LOG_COLUMNS
-from touchline.workspace import child, cut_lineage, save_parquet
+from touchline.workspace import child, cut_lineage, save_parquet, write_note
 
 log = logging.getLogger(__name__)
 
@@ -56,13 +56,17 @@ def extract_incidents(
     and its first 100 characters.
     """
     matches = Archive(spark, source, country_id).table("Match", ["id", *columns])
-    parsed = cut_lineage(parse_cells(log_cells(matches, columns), EVENT_FIELDS))
-    cells, n_events, n_malformed = parsed.agg(F.count("*"), event_count(), F.count_if(F.isnull("records"))).first()
+    # Cells without a log are not parsed, but for one per match, by which the matches are counted.
+    is_first = F.col("kind") == columns[0]
+    cells = log_cells(matches, columns).where(is_first | F.col("status").isin("rooted", "wrapped"))
+    parsed = cut_lineage(parse_cells(cells, EVENT_FIELDS))
+    totals = parsed.agg(F.count_if(is_first), event_count(), F.count_if(F.isnull("records")))
+    n_matches, n_events, n_malformed = totals.first()
     save_quarantine(parsed, output)
     if n_malformed:
         log.warning("%d logs are malformed; they are listed in %s", n_malformed, child(output, QUARANTINE))
-    log.info("extracted %d events from %d matches", n_events, cells // len(columns))
-    return Extraction(incidents_of(parsed), cells // len(columns), n_events, n_malformed)
+    log.info("extracted %d events from %d matches", n_events, n_matches)
+    return Extraction(incidents_of(parsed), n_matches, n_events, n_malformed)
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -86,7 +90,8 @@ def export_league(
     """Write one country's incidents and matches, and all players, ratings and teams, as CSV data sets.
 
     Earlier data sets are replaced. One that is empty, or whose table the archive lacks, is skipped with a
-    warning. Returns the written data sets by name, read back as text.
+    warning, and the manifest keeps readers from an earlier one. Returns the written data sets by name, read
+    back as text.
     """
     extraction = extract_incidents(spark, source, output, country_id)
     archive, tables = Archive(spark, source, country_id), {}
@@ -100,5 +105,7 @@ def export_league(
     filled = [name for name, size in sizes.items() if size]
     for name in sizes.keys() - filled:
         log.warning("%s is not written: it has no rows", name)
+    write_note(spark, child(output, MANIFEST), {"data_sets": []})
     run_together(spark, lambda name: write_csv(tables[name], child(output, name)), filled)
+    write_note(spark, child(output, MANIFEST), {"data_sets": filled})
     return {name: read_csv_text(spark, child(output, name), tables[name].columns) for name in filled}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
 from touchline.schemas import MissingTableError, require_columns
-from touchline.sources.sqlite_files import SQLITE_SUFFIXES, read_sqlite
+from touchline.sources.sqlite_files import SQLITE_FILES, SQLITE_SUFFIXES, read_sqlite
 from touchline.sources.tables import read_table, table_path
 from touchline.workspace import child, exists, matching_paths
 
@@ -39,7 +39,7 @@ class Archive:
         self.spark, self.source, self.country_id = spark, str(source), country_id
         if not matching_paths(spark, self.source):
             raise FileNotFoundError(f"no archive at {source}")
-        databases = child(self.source, "*{" + ",".join(SQLITE_SUFFIXES) + "}")
+        databases = child(self.source, SQLITE_FILES)
         self.is_sqlite = self.source.endswith(SQLITE_SUFFIXES) or bool(matching_paths(spark, databases))
 
     def table(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:

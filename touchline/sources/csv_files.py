@@ -26,6 +26,9 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# A record with too few or too many fields fails the job, also where only some of its columns are read.
+_STRICT = {"mode": "FAILFAST", "columnPruning": "false"}
+
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a data set, replacing an earlier one. Null, NaN and empty text all become an empty field."""
@@ -34,7 +37,7 @@ def write_csv(table: DataFrame, path: str) -> None:
 
 def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back what :func:`write_csv` wrote from a table with exactly these columns."""
-    return spark.read.schema(schema).options(**CSV_DIALECT).csv(path)
+    return spark.read.schema(schema).options(**CSV_DIALECT, **_STRICT).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -49,16 +52,28 @@ def read_csv(
 
     The header may order its columns freely and hold others, but must have all declared ones. Integers may
     be written as ``673.0``, which is how pandas exports a column with gaps. A field that is not of its
-    declared type fails the job rather than turning into null. If no text holds ``line_breaks``, say so, and
-    even a single large file is read in parallel. With ``empty_text``, a quoted ``""`` is not a gap.
+    declared type fails the job rather than turning into null, and so do a record with too few or too many
+    fields and a quote that is never closed. If no text holds ``line_breaks``, say so, and even a single large
+    file is read in parallel. With ``empty_text``, a quoted ``""`` is not a gap.
     """
     # Spark takes quoted empty text for null unless null has another spelling, here one that no field has.
     spelling = uuid.uuid4().hex if empty_text else ""
-    fields = spark.read.options(**CSV_DIALECT).csv(path, multiLine=line_breaks, nullValue=spelling)
+    reader = spark.read.options(**CSV_DIALECT, **_STRICT, unescapedQuoteHandling="RAISE_ERROR")
+    fields = reader.csv(path, multiLine=line_breaks, nullValue=spelling)
     require_columns(fields, schema.names, f"the header of {path}")
+    _require_closed_quotes(spark, path, line_breaks)
     return fields.select([_typed(field).alias(field.name) for field in schema])
 
 
+def _require_closed_quotes(spark: SparkSession, path: str, line_breaks: bool) -> None:
+    """The parser would take all that follows an unclosed quote for one field, so the quotes are counted first."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    uneven = spark.read.text(path).where(quotes % 2 == 1).select(F.input_file_name().alias("file"))
+    files = uneven.groupBy("file").count()
+    if damaged := (files.where("count % 2 = 1") if line_breaks else files).first():
+        raise ValueError(f"{damaged.file} has a quote that is never closed")
+
+
 def _typed(field: T.StructField) -> Column:
     text = named(field.name)
     if isinstance(field.dataType, T.StringType):

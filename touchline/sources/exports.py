@@ -4,17 +4,20 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from touchline.operators.event_rules import INCIDENT_COLUMNS, RESULT_COLUMNS
 from touchline.operators.ratings import LINEUP_COLUMNS
-from touchline.schemas import INCIDENTS, MATCHES, RATINGS, subset
+from touchline.schemas import INCIDENTS, MATCHES, RATINGS, MissingTableError, subset
+from touchline.session import run_together
 from touchline.sources.csv_files import read_csv
 from touchline.sources.tables import read_tables, table_path
-from touchline.workspace import child, exists
+from touchline.workspace import child, exists, new_folder, read_note, save_parquet
 
 INCIDENTS_EXPORT = "all_incidents"
 
+# Lists the data sets that the latest run wrote. Any other in the folder is left over from an earlier run.
+MANIFEST = "_export.json"
+
 # The other data sets, and the archive table behind each.
 TABLE_EXPORTS = {"matchdetails": "Match", "players": "Player", "player_details": "Player_Attributes", "teams": "Team"}
 
@@ -27,25 +30,35 @@ class MatchData(NamedTuple):
     attributes: DataFrame
 
 
-def read_export(spark: SparkSession, folder: str, match_columns: Sequence[str] = ()) -> MatchData:
+def read_export(
+    spark: SparkSession, folder: str, match_columns: Sequence[str] = (), line_breaks: bool = True
+) -> MatchData:
     """The columns that features need from an export, and any further ``match_columns``.
 
-    A data set is a folder of files, or one ``<name>.csv``.
+    A data set is a folder of files, or one ``<name>.csv``. Each is parsed once, into Parquet in the shared folder.
+    Without ``line_breaks`` in any field, even a single file is parsed in parallel. If the export has a manifest,
+    a data set that it does not list is refused.
     """
+    manifest, parsed = read_note(spark, child(folder, MANIFEST)), new_folder(spark, "parsed-export")
+    schemas = {
+        INCIDENTS_EXPORT: subset(INCIDENTS, INCIDENT_COLUMNS),
+        "matchdetails": subset(MATCHES, [*RESULT_COLUMNS, *LINEUP_COLUMNS, *match_columns]),
+        "player_details": RATINGS,
+    }
 
-    def read(name: str, schema: T.StructType) -> DataFrame:
+    def read(name: str) -> DataFrame:
+        if manifest is not None and name not in manifest["data_sets"]:
+            raise MissingTableError(f"the latest export to {folder} did not write {name}")
         path = child(folder, name if exists(spark, child(folder, name)) else f"{name}.csv")
-        return read_csv(spark, path, schema, empty_text=True)
+        return save_parquet(read_csv(spark, path, schemas[name], line_breaks, empty_text=True), child(parsed, name))
 
-    return MatchData(
-        read(INCIDENTS_EXPORT, subset(INCIDENTS, INCIDENT_COLUMNS)),
-        read("matchdetails", subset(MATCHES, [*RESULT_COLUMNS, *LINEUP_COLUMNS, *match_columns])),
-        read("player_details", RATINGS),
-    )
+    return MatchData(*run_together(spark, read, schemas))
 
 
-def read_match_data(spark: SparkSession, folder: str, match_columns: Sequence[str] = ()) -> MatchData:
+def read_match_data(
+    spark: SparkSession, folder: str, match_columns: Sequence[str] = (), line_breaks: bool = True
+) -> MatchData:
     """Incidents, matches and ratings from a folder of Parquet tables, or else from an export."""
     if exists(spark, table_path(folder, "incidents")):
         return MatchData(*read_tables(spark, folder, "incidents", "match_details", "player_attributes"))
-    return read_export(spark, folder, match_columns)
+    return read_export(spark, folder, match_columns, line_breaks)

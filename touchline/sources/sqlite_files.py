@@ -1,8 +1,9 @@
 """Parallel, read-only scans of SQLite files.
 
 Each file is cut into ranges of row ids, and each Spark task opens the file and reads one range, with the
-column list and the filter applied inside SQLite. SQLite needs a real path, so the files must lie on a
-file system that all executors mount.
+column list and the filter applied inside SQLite. That needs a file system which all executors mount. From any
+other store, such as HDFS, Spark hands each file whole to one task, which opens it in memory; an archive there
+should consist of many files of modest size.
 """
 
 import glob
@@ -17,14 +18,18 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from touchline.schemas import MissingTableError, require_columns
 from touchline.session import local_table
+from touchline.workspace import child, matching_paths, qualified
 
 SQLITE_SUFFIXES = (".sqlite", ".sqlite3", ".db")
+SQLITE_FILES = "*{" + ",".join(SQLITE_SUFFIXES) + "}"
 SPLIT_BYTES = 32 << 20
 _FETCH_ROWS = 1_000
+_COLUMNS_SQL = "SELECT name, upper(type) FROM pragma_table_info(?)"
 
 # SQLite's rules for reading a declared column type: the first of these words that it contains decides.
 # Dates, which SQLite keeps as text, and columns with no declared type are read as text.
@@ -43,14 +48,6 @@ _DECLARED_TYPES = {
 }
 
 
-def mounted_path(path: str) -> str:
-    """A plain path or ``file:`` URI as a path that SQLite can open."""
-    location = urlparse(str(path))
-    if location.scheme not in ("", "file"):
-        raise ValueError(f"SQLite files must lie on a mounted file system, not at {path}")
-    return os.path.abspath(unquote(location.path) if location.scheme else path)
-
-
 def read_sqlite(
     spark: SparkSession,
     path: str,
@@ -64,14 +61,13 @@ def read_sqlite(
     SQLite lets any column hold any value, whatever its declared type. So a column declared as a number is
     widened, to double or to text, if the selected rows need it. Fails on a missing file, table or column.
     """
-    files, equal_to = _list_files(path), dict(equal_to or {})
-    declared = _declared_types(files[0], table)
+    equal_to, location = dict(equal_to or {}), qualified(spark, path)
+    needed = [*(columns or ()), *equal_to]
+    if location.startswith("file:"):
+        splits, declared = _mounted_splits(spark, _list_files(str(path)), table, needed, split_bytes)
+    else:
+        splits, declared = _shipped_splits(spark, location, table, needed)
     columns = list(declared if columns is None else columns)
-    ranges = []
-    for file in files:
-        require_columns(_declared_types(file, table), [*columns, *equal_to], f"table {table} of {file}")
-        ranges += [(file, *bounds) for bounds in _row_ranges(file, table, split_bytes)]
-    splits = local_table(spark, ranges, "file string, low long, high long").repartition(max(len(ranges), 1))
     schema = _fitting_schema(splits, table, {name: declared[name] for name in columns}, equal_to)
 
     stored_as = {pa.string(): "TEXT", pa.binary(): "BLOB", pa.float64(): "REAL", pa.int64(): "INTEGER"}
@@ -82,12 +78,45 @@ def _quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _open(file: str) -> closing:
-    return closing(sqlite3.connect(f"{Path(file).as_uri()}?mode=ro", uri=True))
+def _open(file: str, content: bytes | None = None) -> closing:
+    database = sqlite3.connect(f"{Path(file).as_uri()}?mode=ro" if content is None else ":memory:", uri=True)
+    if content is not None:
+        database.deserialize(content)
+    return closing(database)
+
+
+def _mounted_splits(
+    spark: SparkSession, files: Sequence[str], table: str, needed: Sequence[str], split_bytes: int
+) -> tuple[DataFrame, dict[str, pa.DataType]]:
+    """A row per range of row ids, and the first file's declared types."""
+    ranges = []
+    for file in files:
+        require_columns(_declared_types(file, table), needed, f"table {table} of {file}")
+        ranges += [(file, None, *bounds) for bounds in _row_ranges(file, table, split_bytes)]
+    splits = local_table(spark, ranges, "file string, content binary, low long, high long")
+    return splits.repartition(max(len(ranges), 1)), _declared_types(files[0], table)
+
+
+def _shipped_splits(
+    spark: SparkSession, path: str, table: str, needed: Sequence[str]
+) -> tuple[DataFrame, dict[str, pa.DataType]]:
+    """A row per file with its content, and the first file's declared types. The others are checked as they are read."""
+    files = matching_paths(spark, child(path, SQLITE_FILES)) or matching_paths(spark, path)
+    if not files:
+        raise FileNotFoundError(f"no SQLite file at {path}")
+
+    def splits(chosen: list[str]) -> DataFrame:
+        no_bounds = (F.lit(None).cast("long").alias(name) for name in ("low", "high"))
+        return spark.read.format("binaryFile").load(chosen).select(F.col("path").alias("file"), "content", *no_bounds)
+
+    listing = pa.schema({"name": pa.string(), "type": pa.string()})
+    declared = _types_of(_query(splits(files[:1]), _COLUMNS_SQL, [table], listing).collect(), files[0], table)
+    require_columns(declared, needed, f"table {table} of {files[0]}")
+    return splits(files), declared
 
 
 def _list_files(path: str) -> list[str]:
-    path = mounted_path(path)
+    path = os.path.abspath(unquote(urlparse(path).path) if path.startswith("file:") else path)
     if os.path.isdir(path):
         files = [entry.path for entry in os.scandir(path) if entry.name.endswith(SQLITE_SUFFIXES)]
     else:
@@ -99,7 +128,10 @@ def _list_files(path: str) -> list[str]:
 
 def _declared_types(file: str, table: str) -> dict[str, pa.DataType]:
     with _open(file) as database:
-        columns = database.execute("SELECT name, upper(type) FROM pragma_table_info(?)", [table]).fetchall()
+        return _types_of(database.execute(_COLUMNS_SQL, [table]).fetchall(), file, table)
+
+
+def _types_of(columns: Sequence[tuple[str, str]], file: str, table: str) -> dict[str, pa.DataType]:
     if not columns:
         raise MissingTableError(f"{file} has no table {table}")
     return {
@@ -148,16 +180,20 @@ def _fitting_schema(splits: DataFrame, table: str, declared: Mapping[str, pa.Dat
 
 
 def _scan(splits: DataFrame, table: str, expressions: Sequence[str], equal_to: Mapping, schema: pa.Schema) -> DataFrame:
-    """Run one SELECT over every range and stream its rows into Spark as Arrow batches."""
     tests = " AND ".join(["1", *(f"{_quote(name)} = ?" for name in equal_to)])
     select = f"SELECT {', '.join(expressions)} FROM {_quote(table)} WHERE {tests}"
+    return _query(splits, select, list(equal_to.values()), schema)
+
+
+def _query(splits: DataFrame, select: str, arguments: Sequence, schema: pa.Schema) -> DataFrame:
+    """Run one SELECT over every split and stream its rows into Spark as Arrow batches."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (row for batch in batches for row in batch.to_pylist()):
             bounds = [] if split["low"] is None else [split["low"], split["high"]]
             statement = f"{select} AND _rowid_ BETWEEN ? AND ?" if bounds else select
-            with _open(split["file"]) as database:
-                cursor = database.execute(statement, [*equal_to.values(), *bounds])
+            with _open(split["file"], split["content"]) as database:
+                cursor = database.execute(statement, [*arguments, *bounds])
                 while rows := cursor.fetchmany(_FETCH_ROWS):
                     yield pa.record_batch(list(zip(*rows, strict=True)), schema)
 
