@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import INF, NAN
 from tests.comparing import rows_of
+from touchline.operators import cleaning
 from touchline.operators.cleaning import enforce_types, fill_missing, find_gaps, impute, levels_of
 from touchline.operators.scaling import Scaler, scale_columns
 from touchline.session import local_table
@@ -90,3 +91,9 @@ def test_a_wide_table_is_cleaned_like_a_narrow_one(spark):
     assert [name for name, kind in typed.dtypes if kind != "bigint"] == ["b_cum_1"]
     _, scaler = scale_columns(typed, typed.columns[:200])
     assert [fit.mean for fit in scaler.columns] == [1.5 * minute for minute in range(200)]
+
+
+def test_a_label_with_too_many_levels_fails_rather_than_staying_unmarked(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "MAX_LEVELS", 2)
+    with pytest.raises(ValueError, match="at most 2 levels of column Outcome"):
+        enforce_types(column(spark, [-1, 0, 1], "int", "Outcome"))

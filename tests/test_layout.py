@@ -65,7 +65,7 @@ def test_counting_reads_only_the_columns_it_needs_and_filters_in_the_scan(spark,
     assert "IsNotNull(elapsed)" in plan and "Not(EqualNullSafe(type,special))" in plan
 
 
-def test_joins_of_single_rows_with_their_match_split_a_hot_match(large, plan_of):
+def test_a_hot_match_is_tallied_before_its_join_or_else_split(large, plan_of):
     sides = ["1L AS home_team_api_id", "2L AS away_team_api_id", "1 AS home_team_goal", "id % 3 AS away_team_goal"]
     matches = large.range(0, 200, numPartitions=4).selectExpr("id + 1 AS id", *sides)
     feed = large.range(0, 80_000, numPartitions=8).selectExpr(
@@ -74,9 +74,12 @@ def test_joins_of_single_rows_with_their_match_split_a_hot_match(large, plan_of)
     incidents = feed.selectExpr("*", "minute AS elapsed", "'corner' AS type", "'short' AS subtype1", "id % 3 AS team")
     chances = [f"rand(1) AS prob_{name}" for name in ("loss", "draw", "win")]
     scored = scoring.with_results(feed.selectExpr("*", "1 AS predicted_outcome", *chances), finished_matches(matches))
-    for result in (profiles.event_timeline(incidents, matches), scoring.summary_metrics(scored, "minute")):
-        result.collect()
-        assert "skew=true" in plan_of(result)
+    metrics = scoring.summary_metrics(scored, "minute")
+    metrics.collect()
+    assert "skew=true" in plan_of(metrics)
+    for report in (profiles.event_timeline, profiles.event_domains):
+        plan = plan_of(report(incidents.selectExpr("*", "id % 22 AS player1"), matches))
+        assert "partial_count" in plan.partition("Join")[2]
 
 
 def test_a_salted_lookup_gives_the_rows_of_a_broadcast_one(spark):

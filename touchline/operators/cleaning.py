@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.functions.columns import constants, is_floating, is_missing_sql, named, nan_to_null, quoted, rewritten
+from touchline.operators.layout import collect_at_most
 from touchline.operators.matrix import COUNT_MARK, LABEL
 from touchline.operators.quantiles import exact_quantiles
 from touchline.vocabulary import STRENGTHS
@@ -144,11 +145,11 @@ def _is_whole_sql(field: T.StructField) -> str:
 
 
 def mark_categorical(table: DataFrame, column: str) -> DataFrame:
-    """Record a column's levels in its metadata, in MLlib's form for nominal attributes; values stay."""
-    rows = table.select(named(column)).dropna().distinct().take(MAX_LEVELS + 1)
-    if len(rows) > MAX_LEVELS:
-        log.warning("column %s cannot become categorical: it has more than %d levels", column, MAX_LEVELS)
-        return table
+    """Record a column's levels in its metadata, in MLlib's form for nominal attributes; values stay.
+
+    Fails for a column with more than :data:`MAX_LEVELS` levels, which is no label.
+    """
+    rows = collect_at_most(table.select(named(column)).dropna().distinct(), MAX_LEVELS, f"levels of column {column}")
     levels = [str(level) for level in sorted(row[0] for row in rows)]
     marked = named(column).alias(column, metadata={"ml_attr": {"type": "nominal", "name": column, "vals": levels}})
     return table.withColumn(column, marked)

@@ -20,8 +20,8 @@ from touchline.workspace import cut_lineage
 MAX_EVENT_TYPES = 10_000
 
 
-def _tally(incidents: DataFrame, matches: DataFrame, grain: Sequence[str]) -> DataFrame:
-    by_team = valid_events(incidents).groupBy("game_id", "type", "team", "own_goal", *grain).count()
+def _tally(incidents: DataFrame, matches: DataFrame, grain: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    by_team = valid_events(incidents, keep).groupBy("game_id", "type", "team", "own_goal", *grain).count()
     # This one partitioning serves the join and every later grouping within a match.
     by_side = tag_sides(by_team.repartition("game_id"), matches).groupBy("game_id", "type", "team_ha", *grain)
     return by_side.agg(F.sum("count").alias("n"))
@@ -37,6 +37,11 @@ def match_totals(incidents: DataFrame, matches: DataFrame) -> DataFrame:
     return _tally(incidents, matches, [])
 
 
+def player_totals(incidents: DataFrame, matches: DataFrame) -> DataFrame:
+    """``game_id, type, team_ha, player1, n``: the counted events of each match by their acting player."""
+    return _tally(incidents, matches, ["player1"], keep=["player1"])
+
+
 def series_steps(counts: DataFrame) -> DataFrame:
     """``game_id, type, team_ha, steps`` from per-minute counts."""
     return counts.groupBy("game_id", "type", "team_ha").agg(gather_steps().alias("steps"))

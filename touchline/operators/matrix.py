@@ -5,7 +5,7 @@ Planning over 1,600 columns is slow and shuffling them is wasteful. So a match's
 """
 
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,7 +19,7 @@ from touchline.operators.ratings import team_strengths
 from touchline.schemas import require_columns
 from touchline.session import temporary_setting
 from touchline.vocabulary import ALL_MINUTES, MATCH_MINUTES, SIDES, STRENGTHS
-from touchline.workspace import cut_lineage, save_parquet
+from touchline.workspace import cut_lineage, replacing, save_parquet
 
 COUNT_MARK = "_cum_"
 LABEL = "Outcome"
@@ -48,6 +48,11 @@ class CountLayout:
         """The series' names, such as ``Home_goal``."""
         return [f"{side}_{kind}" for side in SIDES for kind in self.types]
 
+    @property
+    def differs_in_case(self) -> bool:
+        """Whether two of the types differ only in case."""
+        return len({kind.lower() for kind in self.types}) < len(self.types)
+
     @cached_property
     def _places(self) -> dict[str, int]:
         """Each column's place among the running totals of all series laid end to end."""
@@ -85,6 +90,12 @@ class CountLayout:
         others = [name for name in wide.columns if name not in self._places and name != "game_id"]
         return _gathered(wide, self.columns, others)
 
+    def pack_sparse(self, sparse: DataFrame) -> DataFrame:
+        """What :meth:`pack` makes of the widened table, without forming its columns."""
+        places = constants((self._places[name] for name in self.columns), "INT")
+        counts = F.transform(F.array("series"), lambda totals: F.transform(places, lambda place: totals[place]))[0]
+        return self._with_totals(sparse).withColumn("series", counts).withColumnRenamed("series", "counts")
+
     def narrow(self, wide: DataFrame) -> DataFrame:
         """``game_id, series, counts``: one row per series, with its 90 columns as an array."""
         rows = _gathered(wide, list(self._places)).select("*", F.posexplode(constants(self.series)))
@@ -149,17 +160,20 @@ def sparse_features(
     return _with_layout(assemble_features(counts, team_strengths(matches, attributes), matches), types)
 
 
-def save_wide(sparse: DataFrame, layout: CountLayout, path: str, reshape: Callable = CountLayout.pack) -> DataFrame:
-    """Write the widened table as Parquet, replacing an earlier one, and read it back through ``reshape``.
+def _telling_case_apart(table: DataFrame, layout: CountLayout) -> AbstractContextManager:
+    """Event types that differ only in case give columns that only a case-sensitive session can tell apart."""
+    sensitive = temporary_setting(table.sparkSession, "spark.sql.caseSensitive", "true")
+    return sensitive if layout.differs_in_case else nullcontext()
 
-    Event types that differ only in case give columns that only a case-sensitive session can tell apart.
-    Those are read while that setting is in force.
-    """
 
-    def write_and_read() -> DataFrame:
-        return reshape(layout, save_parquet(layout.widen(sparse), path, **_WIDE_PARQUET))
+def write_wide(sparse: DataFrame, layout: CountLayout, path: str) -> None:
+    """Write the widened table as Parquet, replacing an earlier one."""
+    with _telling_case_apart(sparse, layout):
+        replacing(layout.widen(sparse), path).options(**_WIDE_PARQUET).parquet(path)
+
 
-    if len({kind.lower() for kind in layout.types}) == len(layout.types):
-        return write_and_read()
-    with temporary_setting(sparse.sparkSession, "spark.sql.caseSensitive", "true"):
-        return cut_lineage(write_and_read())
+def save_wide(sparse: DataFrame, layout: CountLayout, path: str, reshape: Callable = CountLayout.pack) -> DataFrame:
+    """Write the widened table as :func:`write_wide` does, and read it back through ``reshape``."""
+    with _telling_case_apart(sparse, layout):
+        saved = reshape(layout, save_parquet(layout.widen(sparse), path, **_WIDE_PARQUET))
+        return cut_lineage(saved) if layout.differs_in_case else saved

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import matrix_label, outcome_of, recorded_outcome
 from touchline.functions.series import every_minute
-from touchline.operators.counts import match_totals
-from touchline.operators.event_rules import tag_sides, valid_events
+from touchline.operators.counts import match_totals, minute_counts, player_totals
 from touchline.operators.splits import finished_matches
 from touchline.vocabulary import MODELLED_TYPES, SIDES
 
@@ -47,7 +46,7 @@ def summarise_inputs(incidents: DataFrame, matches: DataFrame, strengths: DataFr
 
 def event_timeline(incidents: DataFrame, matches: DataFrame) -> DataFrame:
     """Counted events per type, side and minute over all matches, with zeros where there are none."""
-    totals = tag_sides(valid_events(incidents), matches).groupBy("type", "team_ha", "minute").count()
+    totals = minute_counts(incidents, matches).groupBy("type", "team_ha", "minute").agg(F.sum("n").alias("count"))
     cell = F.struct("team_ha", "minute")
     by_type = totals.groupBy("type").agg(F.map_from_entries(F.collect_list(F.struct(cell, "count"))).alias("cells"))
     grid = by_type.withColumn("team_ha", F.explode(F.lit(list(SIDES)))).withColumn("minute", every_minute())
@@ -60,9 +59,8 @@ def event_domains(incidents: DataFrame, matches: DataFrame) -> DataFrame:
     def distinct(column: str) -> Column:
         return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS)), F.lit(0))
 
-    counted = tag_sides(valid_events(incidents, keep=["player1"]), matches)
-    return counted.groupBy("type").agg(
-        F.count("*").alias("n_events"), distinct("game_id").alias("n_matches"), distinct("player1").alias("n_players")
+    return player_totals(incidents, matches).groupBy("type").agg(
+        F.sum("n").alias("n_events"), distinct("game_id").alias("n_matches"), distinct("player1").alias("n_players")
     )
 
 

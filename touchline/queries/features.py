@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.models.features import vectors_at_minutes
 from touchline.models.inputs import finished_inputs
-from touchline.operators.matrix import LABEL, CountLayout, save_wide, sparse_counts, sparse_features
+from touchline.operators.matrix import LABEL, CountLayout, save_wide, sparse_counts, sparse_features, write_wide
 from touchline.plans.preprocessing import fit_matrix_scaler, preprocess_archive
 from touchline.queries import shared_sql as sql
 from touchline.sources.exports import read_match_data
@@ -29,7 +29,8 @@ SELECT game_id, team_ha || '_' || type AS series, list(total ORDER BY minute) AS
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Write the labelled wide matrix, not yet cleaned; returns it with its counts packed into an array."""
     sparse, layout = sparse_features(*read_match_data(spark, folder))
-    return save_wide(sparse, layout, new_folder(spark, "matrix")).withColumnRenamed(LABEL, "outcome")
+    write_wide(sparse, layout, new_folder(spark, "matrix"))
+    return layout.pack_sparse(sparse).withColumnRenamed(LABEL, "outcome")
 
 
 FEATURE_MATRIX_SQL = f"""
