@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import League, simulate_league
 from tests.comparing import assert_same_table
-from touchline.models import compact, full, gaussian, passes
+from touchline.models import compact, full, gaussian, passes, probit, svm
 from touchline.models.features import vectors_at_minutes
 from touchline.models.forecasts import MinuteModels
 from touchline.models.inputs import model_inputs, values_of
@@ -45,15 +45,6 @@ def test_the_normal_distribution_holds_far_into_its_tails():
     np.testing.assert_allclose(gaussian.quantile(exact[z < 5]), z[z < 5], rtol=0, atol=1e-6)
 
 
-@pytest.mark.parametrize(("low", "high"), [(-np.inf, 0.5), (-1.0, 2.0), (6.0, np.inf), (-12.0, -11.0)])
-def test_truncated_draws_have_the_right_mean(low, high):
-    draws = gaussian.draw_between(np.full(200_000, low), np.full(200_000, high), np.random.default_rng(1))
-    chance = max(np.ptp(brute_force.normal_cdf([low, high])) * (low < 0), np.ptp(brute_force.normal_cdf([-low, -high])))
-    mean = (np.exp(-(low**2) / 2) - np.exp(-(high**2) / 2)) / np.sqrt(2 * np.pi) / chance
-    assert low <= draws.min() and draws.max() <= high
-    assert draws.mean() == pytest.approx(mean, abs=0.006)
-
-
 def test_partial_sums_are_added_through_a_tree(spark, monkeypatch):
     monkeypatch.setattr(passes, "FAN_IN", 2)
     total, rows = passes.sum_blocks(
@@ -65,7 +56,7 @@ def test_partial_sums_are_added_through_a_tree(spark, monkeypatch):
 def test_full_models_reach_the_posterior_mode(league):
     for fit in full.fit_minutes(league, [1, 2, 30, 90]):
         posterior = full_posterior(LEAGUE, fit.minute)
-        assert fit.converged and fit.fold.size == 400
+        assert fit.fold.size == 400
         assert fit.log_posterior == pytest.approx(posterior.value(saved_point(fit)))
         assert fit.log_posterior == pytest.approx(posterior.value(posterior.mode()[0]), abs=0.02)
 
@@ -74,14 +65,19 @@ def test_a_match_with_a_third_of_all_events_does_not_upset_the_fit(spark):
     counts = LEAGUE.counts.copy()
     counts[0] = 100_000 * (1 + counts[1:].sum(axis=0))
     with TrainingSet(LEAGUE._replace(counts=counts).inputs(spark)) as matches:
-        assert all(fit.converged for fit in full.fit_minutes(matches, [1, 45, 90]))
-        assert compact.estimate_parameters(matches, [1, 45, 90]).where("NOT converged OR isnan(std_error)").isEmpty()
+        assert [fit.minute for fit in full.fit_minutes(matches, [1, 45, 90])] == [1, 45, 90]
+        assert compact.estimate_parameters(matches, [1, 45, 90]).where("isnan(std_error)").isEmpty()
 
 
-def test_a_fit_that_runs_out_of_passes_says_so(league, caplog):
-    (fit,) = full.fit_minutes(league, [45], full.ModelSettings(max_passes=2))
-    assert (fit.converged, fit.passes) == (False, 2)
-    assert "minute 45 did not converge" in caplog.text
+def test_no_fit_that_runs_out_of_passes_is_returned(league, monkeypatch):
+    monkeypatch.setattr(probit, "NEWTON_PASSES", 2)
+    for fit in (
+        lambda: full.fit_minutes(league, [45], full.ModelSettings(max_passes=2)),
+        lambda: compact.estimate_parameters(league, [45]),
+        lambda: svm.linear_svm(league, league.rows, [45], svm.SvmSettings(max_passes=1)),
+    ):
+        with pytest.raises(full.ConvergenceError, match=r"minutes \[45\] did not converge"):
+            fit()
 
 
 def test_event_effects_and_their_errors(league):
@@ -103,7 +99,7 @@ def test_compact_estimates_and_their_errors(league, deviation):
         mode, covariance = brute_force.Posterior(
             x, LEAGUE.outcomes, np.diag([deviation**2] * 18 + [200.0**2] * 2)
         ).mode()
-        rows = {row.parameter: (row.estimate, row.std_error) for row in found if row.minute == minute and row.converged}
+        rows = {row.parameter: (row.estimate, row.std_error) for row in found if row.minute == minute}
         expected = np.column_stack([mode, np.sqrt(np.diag(covariance))])
         np.testing.assert_allclose([rows[name] for name in names], expected, rtol=1e-6, atol=1e-5)
 
@@ -143,8 +139,7 @@ def test_a_saved_model_must_fit_the_features():
         MinuteModels.from_rows([(2, [0.0] * 18, [-1.0, 1.0], 0.0, 1.0, 0.0, 1.0)])
 
 
-def test_draws_that_are_too_many_to_broadcast_give_the_same_intervals(spark, odd_folder):
+def test_intervals_are_the_same_in_blocks_of_any_size(spark, odd_folder):
     inputs, draws = model_inputs(*read_match_data(spark, odd_folder)), read_table(spark, odd_folder, "model_draws")
     models = MinuteModels.from_table(read_table(spark, odd_folder, "saved_models"))
-    joined, broadcast = (credible_intervals(inputs, models, draws, limit).toArrow() for limit in (10, 1_000))
-    assert_same_table(joined, broadcast)
+    assert_same_table(*(credible_intervals(inputs, models, draws, size).toArrow() for size in (3, 1_000)))

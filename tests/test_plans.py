@@ -5,20 +5,22 @@ import json
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import KICK_OFF, match, odd_tables, simulate_league, write_folder, write_table
 from tests.comparing import assert_matches_sql, assert_same_table, rows_of
 from touchline.cli import main
 from touchline.operators.cleaning import impute, levels_of
+from touchline.operators.matrix import save_wide, sparse_features
 from touchline.operators.scaling import Scaler
 from touchline.plans import end_to_end, training
 from touchline.plans.extraction import export_league, extract_incidents
 from touchline.plans.prediction import evaluate, read_predictions
 from touchline.plans.preprocessing import prepare_features, preprocess_archive, preprocess_export, read_model_inputs
 from touchline.queries import extraction, features
-from touchline.schemas import INCIDENTS, MissingColumnsError
-from touchline.sources.exports import read_match_data
+from touchline.schemas import INCIDENTS, MissingColumnsError, MissingTableError
+from touchline.sources.exports import read_export, read_match_data
 from touchline.sources.tables import read_tables
 
 
@@ -72,6 +74,19 @@ def test_the_export_skips_empty_and_missing_tables(spark, tmp_path, caplog):
         assert f"{name} is not written" in caplog.text
 
 
+def test_a_data_set_left_by_an_earlier_export_is_never_read(spark, odd_folder, tmp_path):
+    export_league(spark, odd_folder, str(tmp_path))
+    assert all(file.endswith(".parquet") for table in read_export(spark, str(tmp_path)) for file in table.inputFiles())
+    export_league(spark, odd_folder, str(tmp_path), country_id=-404)
+    with pytest.raises(MissingTableError, match="did not write all_incidents"):
+        read_export(spark, str(tmp_path))
+
+
+def test_the_written_matrix_holds_the_counts_of_the_sparse_one(spark, odd_folder, tmp_path):
+    sparse, layout = sparse_features(*read_match_data(spark, odd_folder))
+    assert_same_table(save_wide(sparse, layout, str(tmp_path)).toArrow(), layout.pack_sparse(sparse).toArrow())
+
+
 @pytest.mark.parametrize("tables", ["odd_folder", "empty_folder"])
 def test_features_from_the_archive_are_those_of_its_extracted_events(spark, request, tables, tmp_path):
     folder = request.getfixturevalue(tables)
@@ -136,8 +151,21 @@ def test_models_are_loaded_with_the_noise_of_their_training(spark, tmp_path):
     assert training.load_models(spark, str(tmp_path)).noise == 5.0
     with pytest.raises(ValueError, match="other settings"):
         training.train_models(inputs, str(tmp_path), minutes=[3])
-    with pytest.raises(ValueError, match="other matches"):
-        training.train_models(inputs.where("game_id < 100"), str(tmp_path), settings, [3, 4], test_share=0.5, seed=1)
+    for others in (inputs.where("game_id < 100"), inputs.withColumn("outcome", -F.col("outcome"))):
+        with pytest.raises(ValueError, match="other matches"):
+            training.train_models(others, str(tmp_path), settings, [3], test_share=0.5, seed=1)
+
+
+def test_an_unfinished_fit_is_neither_saved_nor_loaded_and_a_later_run_makes_it(spark, tmp_path):
+    inputs, output = simulate_league(200).inputs(spark), str(tmp_path / "models")
+    with pytest.raises(training.ConvergenceError, match=r"minutes \[3\]"):
+        training.train_models(inputs, output, training.ModelSettings(max_passes=1), [3])
+    assert not len(training.load_models(spark, output).minutes)
+    saved = training.train_models(inputs, output, minutes=[3])
+    assert rows_of(saved, "minute", "converged") == [(3, True)]
+    saved.withColumn("converged", F.lit(False)).write.parquet(str(tmp_path / "marked"))
+    with pytest.raises(training.ConvergenceError, match=r"minutes \[3\]"):
+        training.load_models(spark, str(tmp_path / "marked"))
 
 
 def test_evaluation_saves_json_and_counts_what_it_cannot_score(spark, odd_folder, tmp_path, caplog):

@@ -1,5 +1,7 @@
 """Holdout trials, leave-team-out validation and the backtest: held-out accuracy, and no leak."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +71,37 @@ def test_test_results_never_affect_a_prediction(inputs, trial, tmp_path):
     assert_same_table(again.drop("true_outcome").toArrow(), trial[1].drop("true_outcome").toArrow())
 
 
+def test_the_forest_searches_its_grid_however_few_the_matches(spark, inputs, tmp_path):
+    one_of_each = inputs.join(inputs.groupBy("outcome").agg(F.min("game_id").alias("game_id")), ["outcome", "game_id"])
+    run_trial(one_of_each, str(tmp_path), ["random_forest"], [2], test_share=0.0)
+    assert spark.read.json(str(tmp_path / "grid_search")).dropna().count() == 4
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        training.baseline_probit_glm,
+        training.baseline_linear_svm,
+        training.baseline_radial_svm,
+        training.baseline_random_forest,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_with_two_thousand_matches_a_baseline_beats_guessing_at_minute_75(spark, large_folder, query):
+    rows = query(spark, large_folder).where("minute = 75").collect()
+    trained = Counter(row.true_outcome for row in rows if row.role == "train")
+    tests, commonest = [row for row in rows if row.role == "test"], max(trained, key=trained.get)
+    assert trained.total() >= 2_000
+    assert sum(r.predicted_outcome == r.true_outcome for r in tests) > sum(r.true_outcome == commonest for r in tests)
+
+
+def test_the_comparison_judges_all_models_on_the_same_matches(spark, small_folder):
+    metrics = training.compare_with_baselines(spark, small_folder)
+    assert rows_of(metrics.groupBy("model").count()) == [(model, 15) for model in sorted(MODEL_NAMES)]
+    ((tested,),) = rows_of(metrics.selectExpr("tp + fp + fn + tn").distinct())
+    assert tested > 0
+
+
 class Matches:
     """The finished matches of a folder as arrays, by way of SQL."""
 
@@ -138,7 +171,9 @@ def test_each_year_is_forecast_by_a_fit_on_earlier_years(spark, medium_folder, t
         training.fit_ordered_probit,
         training.event_effects_by_minute,
         training.sample_posterior,
-        training.sample_until_converged,
+        training.full_model_uncertainty,
+        training.match_case_study,
+        training.tune_prior,
         training.leave_team_out_validation,
         training.walk_forward_backtest,
         training.baseline_random_forest,

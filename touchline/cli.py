@@ -7,14 +7,16 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
+from touchline.models.compact import CompactSettings, draw_parameters
 from touchline.models.full import ModelSettings
+from touchline.models.passes import TrainingSet
 from touchline.operators.splits import DEFAULT_SEED, TEST_SHARE
-from touchline.plans import baselines, end_to_end, extraction, prediction, sampling, training, validation
+from touchline.plans import baselines, end_to_end, extraction, posteriors, prediction, training, validation
 from touchline.plans.preprocessing import prepare_features, read_model_inputs
 from touchline.session import build_session
 from touchline.sources.exports import read_match_data
 from touchline.vocabulary import ALL_MINUTES, DEFAULT_COUNTRY, QUARTER_HOURS
-from touchline.workspace import child, exists
+from touchline.workspace import child, cut_lineage, exists, save_parquet
 
 ARCHIVE = "a SQLite file, a folder of them, or a folder of Parquet tables"
 MATCH_DATA = "a folder that the extract job wrote, or a folder of Parquet tables"
@@ -32,21 +34,41 @@ def extract(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
     """build, clean, scale and save the wide feature matrix"""
-    data = read_match_data(spark, options.source)
+    data = read_match_data(spark, options.source, line_breaks=options.line_breaks)
     prepare_features(data, options.output, options.impute, options.strict)
 
 
 def train(spark: SparkSession, options: argparse.Namespace) -> None:
     """fit and save one model per minute, keeping those already saved"""
     inputs, settings = read_model_inputs(spark, options.source), _settings(ModelSettings, options)
-    training.train_models(inputs, options.output, settings, options.minutes, options.test_share, options.seed)
+    priors = options.priors and validation.chosen_priors(spark, options.priors)
+    training.train_models(inputs, options.output, settings, options.minutes, options.test_share, options.seed, priors)
 
 
-def sample(spark: SparkSession, options: argparse.Namespace) -> None:
-    """run the Gibbs sampler until it converges and save thinned draws"""
+def tune(spark: SparkSession, options: argparse.Namespace) -> None:
+    """choose each minute's prior variance of the event weights by cross-validation"""
     inputs = read_model_inputs(spark, options.source)
-    sampler, model = _settings(sampling.SamplerSettings, options), _settings(ModelSettings, options)
-    sampling.sample_until_converged(inputs, options.output, sampler, model, options.minutes)
+    validation.tune_prior(inputs, options.output, options.variances, options.minutes, options.folds)
+
+
+def sample(spark: SparkSession, options: argparse.Namespace) -> None:
+    """save draws from the exact posterior of the compact models"""
+    with TrainingSet(cut_lineage(read_model_inputs(spark, options.source))) as matches:
+        draws = draw_parameters(matches, options.minutes, options.draws, settings=_settings(CompactSettings, options))
+    save_parquet(draws, options.output)
+
+
+def uncertainty(spark: SparkSession, options: argparse.Namespace) -> None:
+    """save the full models with their covariances, and forecasts that carry this uncertainty"""
+    inputs, models = read_model_inputs(spark, options.source), child(options.output, "posteriors")
+    posteriors.train_posteriors(inputs, models, minutes=options.minutes)
+    save_parquet(posteriors.forecast_with_posteriors(spark, models, inputs), child(options.output, "forecasts"))
+
+
+def study(spark: SparkSession, options: argparse.Namespace) -> None:
+    """forecast chosen matches, with credible intervals, from the matches before them"""
+    data = read_match_data(spark, options.source, ["country_id"])
+    save_parquet(posteriors.study_matches(data, options.matches, minutes=options.minutes), options.output)
 
 
 def predict(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -117,8 +139,17 @@ def build_parser() -> argparse.ArgumentParser:
     cleaning = add(preprocess, MATCH_DATA)
     cleaning.add_argument("--impute", default="mean", choices=["mean", "median", "approx_median", "zero"])
     cleaning.add_argument("--strict", action="store_true", help="fail on events with no minute")
-    add(train, FEATURES, ModelSettings, minutes=ALL_MINUTES, test_share=0.0, seed=DEFAULT_SEED)
-    add(sample, FEATURES, ModelSettings, sampling.SamplerSettings, minutes=ALL_MINUTES)
+    one_line = "promise that no CSV field holds a line break, so that one large file is read in parallel"
+    cleaning.add_argument("--no-line-breaks", dest="line_breaks", action="store_false", help=one_line)
+    fitting = add(train, FEATURES, ModelSettings, minutes=ALL_MINUTES, test_share=0.0, seed=DEFAULT_SEED)
+    fitting.add_argument("--priors", help="the tune job's output")
+    tuning = add(tune, FEATURES, minutes=QUARTER_HOURS)
+    tuning.add_argument("--variances", type=float, nargs="+", default=validation.PRIOR_VARIANCES)
+    tuning.add_argument("--folds", type=int, default=5)
+    add(sample, FEATURES, CompactSettings, minutes=QUARTER_HOURS).add_argument("--draws", type=int, default=1_000)
+    add(uncertainty, FEATURES, minutes=ALL_MINUTES)
+    cases = add(study, MATCH_DATA, minutes=ALL_MINUTES)
+    cases.add_argument("--matches", type=int, nargs="+", help="match ids; by default each country's latest")
     add(predict, FEATURES).add_argument("--models", required=True, help="a table of saved models")
     add(evaluate, MATCH_DATA).add_argument("--forecasts", required=True, help="the predict job's output, or Parquet")
     trial = add(compare, FEATURES, minutes=QUARTER_HOURS, **holdout)

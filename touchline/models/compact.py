@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import constants
 from touchline.models.ascent import NewtonAscent, inverse_factor
-from touchline.models.full import report_convergence
+from touchline.models.full import require_convergence
 from touchline.models.inputs import states_of, values_of
 from touchline.models.passes import TrainingSet
 from touchline.models.probit import (
@@ -77,24 +77,24 @@ def _find_modes(training: TrainingSet, minutes: np.ndarray, settings: CompactSet
         np.diag(settings.precisions),
         settings.noise,
     )
-    report_convergence(minutes, fit.converged, fit.passes)
+    require_convergence(minutes, fit.converged, fit.passes)
     return fit
 
 
 def estimate_parameters(
     training: TrainingSet, minutes: Sequence[int] = ALL_MINUTES, settings: CompactSettings = CompactSettings()
 ) -> DataFrame:
-    """``minute, parameter, estimate, std_error, converged``: the posterior mode and its Laplace errors."""
+    """``minute, parameter, estimate, std_error``: the posterior mode and its Laplace errors."""
     minutes, rows = checked_minutes(minutes), []
     if training.folds:
         fit = _find_modes(training, np.array(minutes), settings)
         to_published = np.eye(len(settings.precisions))
         to_published[:2, :2] = TO_CUTOFFS
-        for minute, point, curvature, converged in zip(minutes, fit.point, fit.curvature, fit.converged, strict=True):
+        for minute, point, curvature in zip(minutes, fit.point, fit.curvature, strict=True):
             errors = np.sqrt(np.diag(to_published @ np.linalg.inv(curvature) @ to_published.T))
             parameters = zip((*CUTOFFS, *WEIGHT_NAMES), to_published @ point, errors, strict=True)
-            rows += [(minute, *parameter, bool(converged)) for parameter in parameters]
-    schema = "minute int, parameter string, estimate double, std_error double, converged boolean"
+            rows += [(minute, *parameter) for parameter in parameters]
+    schema = "minute int, parameter string, estimate double, std_error double"
     return local_table(training.rows.sparkSession, rows, schema)
 
 

@@ -80,11 +80,17 @@ def with_forecast(scores: DataFrame, minutes: np.ndarray, cutoffs: np.ndarray, s
     return scores.withColumns(looked_up).withColumns(verdict).drop("_lower", "_upper")
 
 
-def forecast(inputs: DataFrame, models: MinuteModels) -> DataFrame:
-    """One row per match and model: the match's other columns, ``model_place, latent, minute`` and forecast."""
+def forecast(inputs: DataFrame, models: MinuteModels, places: Column | None = None) -> DataFrame:
+    """One row per match and model: the match's other columns, ``model_place, latent, minute`` and forecast.
+
+    ``places`` may list for each match the models that it wants.
+    """
     scored = with_arrays(inputs, ["latents"], models.latents)
-    scores = scored.select("*", F.posexplode("latents").alias("model_place", "latent")).drop("latents")
-    return with_forecast(scores, models.minutes, models.cutoffs, models.noise)
+    if places is None:
+        scores = scored.select("*", F.posexplode("latents").alias("model_place", "latent"))
+    else:
+        scores = scored.withColumn("model_place", F.explode(places)).selectExpr("*", "latents[model_place] AS latent")
+    return with_forecast(scores.drop("latents"), models.minutes, models.cutoffs, models.noise)
 
 
 def event_contributions(inputs: DataFrame, models: MinuteModels) -> DataFrame:

@@ -9,7 +9,7 @@ from itertools import product
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import likeliest_outcome
@@ -28,17 +28,12 @@ SEARCH_SCHEMA = "minute int, feature_share double, max_depth int, validation_bri
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The grid, the share of training matches that validates it, and the size of the forests.
+    """The grid, the share of training matches that validates it, and the size of every forest."""
 
-    A series has a column per minute, so even a small share of the features holds some of each. Smaller
-    forests are enough to rank the settings.
-    """
-
-    feature_shares: tuple[float, ...] = (0.03, 0.1)
+    feature_shares: tuple[float, ...] = (0.05, 0.2)
     max_depths: tuple[int, ...] = (4, 6)
     trees: int = 30
-    search_trees: int = 10
-    bins: int = 16
+    bins: int = 32
     validation_share: float = 0.2
     seed: int = DEFAULT_SEED
 
@@ -49,22 +44,21 @@ def random_forest(
     """The forecasts for ``inputs`` at each minute, and the grid search behind them.
 
     Each setting is fitted on part of the training matches and scored on the others. The one with the lowest
-    Brier score is then fitted on all of them.
+    Brier score is then fitted on all of them. However few the matches are, each part gets at least one.
     """
     spark, minutes, (fold,) = inputs.sparkSession, checked_minutes(minutes), training.folds
     grid = list(product(settings.feature_shares, settings.max_depths))
     label = (F.col("outcome") - LOSS).cast("double")
     label_facts = {"ml_attr": {"type": "nominal", "num_vals": len(OUTCOMES)}}
-    # The seed of the split into training and test would select no training match for validation.
-    validates = holdout_role(settings.validation_share, ~settings.seed) == "test"
+    validates = _validation_split(training.rows, settings)
 
     def vectors(matches: DataFrame, minute: int) -> DataFrame:
         rows = vectors_at_minutes(matches, [minute], fold, ["x"])
         return rows.withColumn("features", array_to_vector(F.col("x"))).drop("x")
 
-    def grow(examples: DataFrame, trees: int, feature_share: float, max_depth: int) -> Model:
+    def grow(examples: DataFrame, feature_share: float, max_depth: int) -> Model:
         return RandomForestClassifier(
-            numTrees=trees,
+            numTrees=settings.trees,
             featureSubsetStrategy=str(float(feature_share)),
             maxDepth=max_depth,
             maxBins=settings.bins,
@@ -72,7 +66,7 @@ def random_forest(
         ).fit(examples)
 
     def validate(examples: DataFrame, choice: tuple[float, int]) -> float:
-        forest = grow(examples.where("NOT validates"), settings.search_trees, *choice)
+        forest = grow(examples.where("NOT validates"), *choice)
         return _chances(forest, examples.where("validates")).agg(mean_error()).first()[0]
 
     def tune(minute: int) -> tuple[DataFrame, list[tuple]]:
@@ -83,11 +77,9 @@ def random_forest(
             validates.alias("validates"),
         )
         with cached(examples):
-            scores = [None] * len(grid)
-            if examples.select("validates").distinct().count() == 2:
-                scores = run_together(spark, partial(validate, examples), grid)
-            best = 0 if None in scores else scores.index(min(scores))
-            forest = grow(examples, settings.trees, *grid[best])
+            scores = run_together(spark, partial(validate, examples), grid)
+            best = scores.index(min(scores))
+            forest = grow(examples, *grid[best])
         log.info("minute %d: the settings %s scored %s, so %s is chosen", minute, grid, scores, grid[best])
         search = [(minute, *grid[place], scores[place], place == best) for place in range(len(grid))]
         return _chances(forest, vectors(inputs, minute)), search
@@ -99,6 +91,14 @@ def random_forest(
     )
 
 
+def _validation_split(matches: DataFrame, settings: ForestSettings) -> Column:
+    """Whether a training match validates. The first and the last id always lie on opposite sides."""
+    first, last = matches.agg(F.min("game_id"), F.max("game_id")).first()
+    # The seed of the split into training and test would select no training match for validation.
+    drawn = holdout_role(settings.validation_share, ~settings.seed) == "test"
+    return (drawn | (F.col("game_id") == last)) & (F.col("game_id") != first)
+
+
 def _chances(forest: Model, rows: DataFrame) -> DataFrame:
     chances = vector_to_array(F.col("probability"))
     columns = [chances[place].alias(name) for place, name in enumerate(PROBABILITIES)]

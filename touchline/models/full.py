@@ -42,6 +42,10 @@ FIRST_COUNT = 4
 _TYPICAL_INFORMATION = 0.5
 
 
+class ConvergenceError(RuntimeError):
+    """Some fits used up their passes before they reached the mode."""
+
+
 def width_at(minute: int | np.ndarray) -> int | np.ndarray:
     """The number of parameters of a minute's model."""
     return FIRST_COUNT + N_SERIES * minute
@@ -118,7 +122,6 @@ class MinuteFit:
     point: np.ndarray
     log_posterior: float
     passes: int
-    converged: bool
 
     def saved_form(self) -> tuple:
         """The fit as a row of a table of saved models."""
@@ -130,7 +133,10 @@ class MinuteFit:
 def fit_in_waves(
     training: TrainingSet, minutes: Sequence[int], settings: ModelSettings, wave_passes: int
 ) -> Iterator[list[MinuteFit]]:
-    """Fit every fold at every minute, and hand over the newly finished fits every ``wave_passes`` passes."""
+    """Fit every fold at every minute, and hand over the newly converged fits every ``wave_passes`` passes.
+
+    Fits that run out of passes are never handed over. They raise :class:`ConvergenceError` after the last wave.
+    """
     pairs = [(fold, minute) for fold in training.folds for minute in checked_minutes(minutes)]
     if not pairs:
         return
@@ -142,9 +148,9 @@ def fit_in_waves(
         _preconditioner(training, folds, model_minutes, settings),
     )
     pending = np.ones(len(pairs), dtype=bool)
-    while pending.any():
+    while pending.any() and ascent.passes.max() < settings.max_passes:
         ascent.run(min(wave_passes, settings.max_passes - ascent.passes.max()))
-        finished = pending & (ascent.converged | (ascent.passes >= settings.max_passes))
+        finished = pending & ascent.converged
         pending &= ~finished
         yield [
             MinuteFit(
@@ -152,11 +158,10 @@ def fit_in_waves(
                 ascent.point[model, : width_at(model_minutes[model])].copy(),
                 float(ascent.value[model]),
                 int(ascent.passes[model]),
-                bool(ascent.converged[model]),
             )
             for model in np.flatnonzero(finished)
         ]
-    report_convergence(model_minutes, ascent.converged, ascent.passes)
+    require_convergence(model_minutes, ascent.converged, ascent.passes)
 
 
 def fit_minutes(
@@ -166,11 +171,14 @@ def fit_minutes(
     return [fit for wave in fit_in_waves(training, minutes, settings, settings.max_passes) for fit in wave]
 
 
-def report_convergence(minutes: Sequence[int], converged: Sequence[bool], passes: Sequence[int]) -> None:
-    """Log for each fit whether it converged; a warning if not."""
+def require_convergence(minutes: Sequence[int], converged: Sequence[bool], passes: Sequence[int]) -> None:
+    """Log for each fit whether it converged, and fail, naming their minutes, if some did not."""
     for minute, done, used in zip(minutes, converged, passes, strict=True):
         level, verdict = (logging.INFO, "converged") if done else (logging.WARNING, "did not converge")
         log.log(level, "minute %d %s in %d passes", minute, verdict, used)
+    unfinished = sorted({int(minute) for minute, done in zip(minutes, converged, strict=True) if not done})
+    if unfinished:
+        raise ConvergenceError(f"the fits of minutes {unfinished} did not converge in {max(passes)} passes")
 
 
 def _log_posterior(training: TrainingSet, folds: Sequence[Fold], minutes: np.ndarray, settings: ModelSettings):
@@ -244,7 +252,7 @@ def event_effects(training: TrainingSet, settings: ModelSettings = ModelSettings
             settings.prior_precision(MATCH_MINUTES),
             settings.noise,
         )
-        report_convergence([MATCH_MINUTES], fit.converged, fit.passes)
+        require_convergence([MATCH_MINUTES], fit.converged, fit.passes)
         effects = fit.point[0, FIRST_COUNT:]
         errors = np.sqrt(np.diag(np.linalg.inv(fit.curvature[0])))[FIRST_COUNT:]
         cells = [(side, kind, minute) for minute in ALL_MINUTES for side in SIDES for kind in MODELLED_TYPES]

@@ -64,15 +64,3 @@ def quantile(chance: np.ndarray) -> np.ndarray:
     guess = _ratio(_GUESS_NUMERATOR, _GUESS_DENOMINATOR, root) - root
     miss = (cdf(guess) - tail) / np.exp(log_pdf(guess))
     return np.copysign(guess - miss / (1 + 0.5 * guess * miss), chance - 0.5)
-
-
-def draw_between(low: np.ndarray | None, high: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """One draw from each interval by inversion, in the precision of its ends; None means no lower end."""
-    uniform = 1 - random.random(high.shape, high.dtype)
-    uniform *= 1 - np.finfo(high.dtype).eps
-    if low is None:
-        return np.minimum(quantile(uniform * cdf(high)), high)
-    near, remote = np.minimum(high, -low), np.minimum(low, -high)
-    start = cdf(remote)
-    draws = np.clip(quantile(start + uniform * (cdf(near) - start)), remote, near)
-    return np.where(high > -low, -draws, draws)

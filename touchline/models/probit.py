@@ -87,6 +87,22 @@ def with_intercept(features: np.ndarray) -> np.ndarray:
     return np.concatenate([np.ones((*features.shape[:-1], 1), features.dtype), features], axis=-1)
 
 
+def newton_terms(design: np.ndarray, outcomes: np.ndarray, points: np.ndarray, noise: float) -> list[np.ndarray]:
+    """Each model's log likelihood, gradient and negative Hessian, for a design of models x matches x weights."""
+    likelihood = Likelihood(outcomes, (design @ points[:, 1:, None])[..., 0].T, points[:, 0], noise)
+    gap_slope, latent_slope = likelihood.slopes()
+    gap_bend, mixed_bend, latent_bend = likelihood.bends()
+
+    def chained(by_gap: np.ndarray, by_latent: np.ndarray) -> np.ndarray:
+        return np.column_stack([by_gap.sum(axis=0), (by_latent.T[:, None, :] @ design)[:, 0]])
+
+    curvature = np.empty((*points.shape, points.shape[1]))
+    curvature[:, 0, :] = curvature[:, :, 0] = chained(gap_bend, mixed_bend)
+    weighted = design * np.sqrt(latent_bend.T)[..., None]
+    curvature[:, 1:, 1:] = weighted.swapaxes(1, 2) @ weighted
+    return [likelihood.log_chance.sum(axis=0), chained(gap_slope, latent_slope), curvature]
+
+
 def fit_by_newton(
     training: TrainingSet,
     features: Callable[[pa.RecordBatch, np.ndarray], np.ndarray],
@@ -102,20 +118,7 @@ def fit_by_newton(
 
     def objective(models: np.ndarray, points: np.ndarray) -> list[np.ndarray]:
         def kernel(block: pa.RecordBatch) -> list[np.ndarray]:
-            design = with_intercept(features(block, models))
-            latent = (design @ points[:, 1:, None])[..., 0].T
-            likelihood = Likelihood(values_of(block, "outcome"), latent, points[:, 0], noise)
-            gap_slope, latent_slope = likelihood.slopes()
-            gap_bend, mixed_bend, latent_bend = likelihood.bends()
-
-            def chained(by_gap: np.ndarray, by_latent: np.ndarray) -> np.ndarray:
-                return np.column_stack([by_gap.sum(axis=0), (by_latent.T[:, None, :] @ design)[:, 0]])
-
-            curvature = np.empty((len(models), *precision.shape))
-            curvature[:, 0, :] = curvature[:, :, 0] = chained(gap_bend, mixed_bend)
-            weighted = design * np.sqrt(latent_bend.T)[..., None]
-            curvature[:, 1:, 1:] = weighted.swapaxes(1, 2) @ weighted
-            return [likelihood.log_chance.sum(axis=0), chained(gap_slope, latent_slope), curvature]
+            return newton_terms(with_intercept(features(block, models)), values_of(block, "outcome"), points, noise)
 
         value, gradient, curvature = training.sum(kernel)
         drag = points @ precision

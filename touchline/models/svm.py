@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import constants
 from touchline.models.ascent import QuasiNewtonAscent, inverse_factor
-from touchline.models.full import features_of, report_convergence
+from touchline.models.full import features_of, require_convergence
 from touchline.models.inputs import N_SERIES, values_of, with_arrays
 from touchline.models.passes import TrainingSet
 from touchline.models.probit import with_intercept
@@ -127,7 +127,7 @@ def _fit(training: TrainingSet, minutes: list[int], basis: Basis, settings: SvmS
     start = np.zeros((len(minutes) * len(classes), max(widths)))
     tolerance = settings.tolerance * settings.cost * fold.size
     fit = QuasiNewtonAscent(objective, start, tolerance, precondition).run(settings.max_passes)
-    report_convergence(np.repeat(minutes, len(classes)), fit.converged, fit.passes)
+    require_convergence(np.repeat(minutes, len(classes)), fit.converged, fit.passes)
     return [points[:, :width] for points, width in zip(np.split(fit.point, len(minutes)), widths, strict=True)]
 
 

@@ -1,31 +1,31 @@
 """Forecasts that carry the uncertainty of the compact model's stored posterior draws."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.functions.columns import constants
-from touchline.functions.outcomes import outcome_chances
 from touchline.models import gaussian
 from touchline.models.compact import WEIGHT_NAMES
 from touchline.models.forecasts import MinuteModels, with_forecast
 from touchline.models.inputs import FEATURE_COLUMNS, states_of, values_of, with_arrays
 from touchline.models.passes import sum_blocks
-from touchline.operators.layout import join_lookup, use_all_cores
-from touchline.operators.quantiles import exact_quantiles
+from touchline.operators.layout import use_all_cores
 from touchline.schemas import require_columns
-from touchline.session import local_table
 from touchline.vocabulary import INTERVAL_ENDS, MATCH_MINUTES, OUTCOME_NAMES, PROBABILITIES
 from touchline.workspace import cut_lineage
 
 N_WEIGHTS = len(WEIGHT_NAMES)
 INTERVAL_COLUMNS = tuple(f"{name}_{end}" for name in OUTCOME_NAMES for end in INTERVAL_ENDS)
 
-# Up to this many draws, 80 megabytes, are sent to every executor.
-BROADCAST_DRAWS = 500_000
+# The matches that meet one minute's parameters in one task.
+BLOCK_MATCHES = 2_048
 
 # The pairs of a match and a draw that are worked on at once, which fits a processor's cache.
 _PAIRS = 16_384
@@ -37,7 +37,9 @@ def _draws_of(draws: DataFrame, models: MinuteModels) -> DataFrame:
     fits = (F.array_size("beta") == N_WEIGHTS) & (F.array_size("delta") == 2)
     complaint = F.raise_error(f"a draw needs {N_WEIGHTS} weights and two cutoffs")
     parameters = F.when(fits, F.concat("beta", "delta")).otherwise(complaint).alias("parameters")
-    return draws.where(F.array_contains(constants(models.minutes, "INT"), F.col("minute"))).select("minute", parameters)
+    return draws.where(F.array_contains(constants(models.minutes, "INT"), F.col("minute"))).select(
+        F.col("minute").cast("int"), parameters
+    )
 
 
 def _moments(draws: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,36 +85,51 @@ def predictive_forecast(inputs: DataFrame, models: MinuteModels, draws: DataFram
     return forecasts.select("game_id", "minute", "latent", "spread", "predicted_outcome", *PROBABILITIES)
 
 
+def by_minute_and_block(
+    matches: DataFrame,
+    parameters: DataFrame,
+    n_matches: int,
+    compute: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    block_matches: int = BLOCK_MATCHES,
+) -> DataFrame:
+    """Call ``compute`` on every block of one minute's rows of ``matches`` with all that minute's ``parameters``.
+
+    Only the parameters are copied, once per block. A minute that either side lacks gives no rows.
+    """
+    n_blocks, schema = max(math.ceil(n_matches / block_matches), 1), T.StructType.fromDDL(schema)
+    nothing = to_arrow_schema(schema).empty_table()
+    dealt = matches.withColumn("block", F.pmod(F.xxhash64("game_id"), F.lit(n_blocks)).cast("int"))
+    copies = parameters.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    together = dealt.groupBy("minute", "block").cogroup(copies.groupBy("minute", "block"))
+    return together.applyInArrow(lambda own, given: compute(own, given) if len(own) and len(given) else nothing, schema)
+
+
 def credible_intervals(
-    inputs: DataFrame, models: MinuteModels, draws: DataFrame, broadcast_draws: int = BROADCAST_DRAWS
+    inputs: DataFrame, models: MinuteModels, draws: DataFrame, block_matches: int = BLOCK_MATCHES
 ) -> DataFrame:
     """Per match and minute, the exact 95% interval of each class's probability over all of its draws.
 
-    Up to ``broadcast_draws`` draws go to the matches, and the probabilities never leave their task. More
-    draws than that are joined to the matches by minute.
+    A block of matches meets a minute's draws in one task, and their probabilities never leave it.
     """
-    draws = _draws_of(draws, models)
-    n_draws = draws.count()
-    if n_draws == 0:
-        columns = ", ".join(f"{name} double" for name in INTERVAL_COLUMNS)
-        return local_table(inputs.sparkSession, [], f"game_id long, minute int, {columns}")
-    inputs = use_all_cores(cut_lineage(inputs.select("game_id", *FEATURE_COLUMNS)))
-    if n_draws > broadcast_draws:
-        return _intervals_by_join(inputs, models, draws, n_draws)
-
-    (table,) = draws.toArrow().combine_chunks().to_batches()
-    draw_minutes, parameters = values_of(table, "minute"), values_of(table, "parameters")
-    drawn = np.isin(models.minutes, draw_minutes)
-    minutes, scaler = models.minutes[drawn], (models.means[drawn], models.scales[drawn])
-    by_minute = [parameters[draw_minutes == minute] / models.noise for minute in minutes]
-    shared = inputs.sparkSession.sparkContext.broadcast(by_minute)
-
-    def intervals(block: pa.RecordBatch) -> Mapping[str, np.ndarray]:
-        ends = [_interval_ends(*pair) for pair in zip(states_of(block, minutes, *scaler), shared.value, strict=True)]
-        return dict(zip(INTERVAL_COLUMNS, np.stack(ends, axis=2), strict=True))
-
-    rows = with_arrays(inputs, INTERVAL_COLUMNS, intervals).withColumn("minute", constants(minutes, "INT"))
-    return rows.select("game_id", F.inline(F.arrays_zip("minute", *INTERVAL_COLUMNS)))
+
+    def flat_states(block: pa.RecordBatch) -> dict[str, np.ndarray]:
+        states = states_of(block, models.minutes, models.means, models.scales)
+        return {"x": states.swapaxes(0, 1).reshape(block.num_rows, -1)}
+
+    def intervals(states: pa.Table, own_draws: pa.Table) -> pa.Table:
+        (states,), (own_draws,) = (table.combine_chunks().to_batches() for table in (states, own_draws))
+        ends = _interval_ends(values_of(states, "x"), values_of(own_draws, "parameters") / models.noise)
+        return pa.table([states["game_id"], states["minute"], *ends], ["game_id", "minute", *INTERVAL_COLUMNS])
+
+    inputs = cut_lineage(inputs.select("game_id", *FEATURE_COLUMNS))
+    states = (
+        with_arrays(use_all_cores(inputs), ["x"], flat_states)
+        .select("*", F.posexplode(constants(models.minutes, "INT")).alias("place", "minute"))
+        .select("game_id", "minute", F.slice("x", F.col("place") * N_WEIGHTS + 1, N_WEIGHTS).alias("x"))
+    )
+    schema = ", ".join(["game_id long, minute int", *(f"{name} double" for name in INTERVAL_COLUMNS)])
+    return by_minute_and_block(states, _draws_of(draws, models), inputs.count(), intervals, schema, block_matches)
 
 
 def _interval_ends(states: np.ndarray, draws: np.ndarray) -> np.ndarray:
@@ -128,31 +145,3 @@ def _interval_ends(states: np.ndarray, draws: np.ndarray) -> np.ndarray:
             between = chances[:, below] + fraction * (chances[:, above] - chances[:, below])
             ends[outcome, :, start : start + rows] = between.T
     return ends.reshape(len(INTERVAL_COLUMNS), -1)
-
-
-def _intervals_by_join(inputs: DataFrame, models: MinuteModels, draws: DataFrame, n_draws: int) -> DataFrame:
-    def flat_states(block: pa.RecordBatch) -> dict[str, np.ndarray]:
-        states = states_of(block, models.minutes, models.means, models.scales)
-        return {"x": states.swapaxes(0, 1).reshape(block.num_rows, -1)}
-
-    states = (
-        with_arrays(inputs, ["x"], flat_states)
-        .select("*", F.posexplode(constants(models.minutes, "INT")).alias("place", "minute"))
-        .select("game_id", "minute", F.slice("x", F.col("place") * N_WEIGHTS + 1, N_WEIGHTS).alias("x"))
-    )
-    latent = F.expr(" + ".join(f"x[{place}] * parameters[{place}]" for place in range(N_WEIGHTS)))
-    lower, upper = (f"parameters[{place}]" for place in (N_WEIGHTS, N_WEIGHTS + 1))
-    chances = (
-        join_lookup(states, draws, ["minute"], n_draws, spread_by=F.col("game_id"), broadcast_rows=0)
-        .withColumn("latent", latent)
-        .withColumns(outcome_chances("latent", lower, upper, models.noise))
-        .select("game_id", "minute", F.posexplode(F.array(*PROBABILITIES)).alias("outcome", "chance"))
-    )
-    ends = exact_quantiles(chances, ["game_id", "minute", "outcome"], "chance", INTERVAL_ENDS)
-    return ends.groupBy("game_id", "minute").agg(
-        *(
-            F.max(F.when(F.col("outcome") == outcome, F.col(end))).alias(f"{name}_{end}")
-            for outcome, name in enumerate(OUTCOME_NAMES)
-            for end in INTERVAL_ENDS
-        )
-    )

@@ -1,20 +1,21 @@
 """Training: fit the full model of every minute and save it, resuming after a stop."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.models.forecasts import MinuteModels
-from touchline.models.full import ModelSettings, fit_in_waves
+from touchline.models.full import ConvergenceError, ModelSettings, fit_in_waves
 from touchline.models.passes import TrainingSet
 from touchline.operators.splits import DEFAULT_SEED, holdout_role
 from touchline.schemas import SAVED_MODELS, checked_minutes
 from touchline.session import local_table
-from touchline.vocabulary import ALL_MINUTES, NOISE_VARIANCE
-from touchline.workspace import claim_folder, claimed_settings, cut_lineage
+from touchline.vocabulary import ALL_MINUTES, NOISE_VARIANCE, STRENGTHS
+from touchline.workspace import child, claim_folder, claimed_settings, cut_lineage, read_note, write_note
 
 log = logging.getLogger(__name__)
 
@@ -39,37 +40,60 @@ def train_models(
     minutes: Sequence[int] = ALL_MINUTES,
     test_share: float = 0.0,
     seed: int = DEFAULT_SEED,
+    weight_variances: Mapping[int, float] | None = None,
 ) -> DataFrame:
     """Fit one model per minute on the finished matches of ``inputs``, and return the saved table.
 
-    ``output`` becomes a table of saved models that also tells how each fit went. Minutes that it already
-    holds are kept, provided the settings are the same. The fit is deterministic; ``seed`` picks the
-    ``test_share`` of matches to hold out. Nothing is fitted unless all three outcomes occur.
+    ``output`` becomes a table of saved models that also tells how each fit went. Minutes that it already holds are
+    kept, provided matches and settings are the same; only ``max_passes`` may change. A fit that does not converge
+    is not saved, and fails the job. ``weight_variances`` overrides the prior for some minutes, as after tuning. The
+    fit is deterministic; ``seed`` picks the ``test_share`` of matches to hold out. Nothing is fitted unless all
+    three outcomes occur.
     """
-    spark = inputs.sparkSession
-    claim_folder(spark, output, {**asdict(settings), "test_share": test_share, "seed": seed})
+    spark, tuned = inputs.sparkSession, dict(weight_variances or {})
+    matches = cut_lineage(inputs.where(F.col("outcome").isNotNull() & (holdout_role(test_share, seed) == "train")))
+    fixed = {name: value for name, value in asdict(settings).items() if name != "max_passes"}
+    claim_folder(spark, output, {**fixed, "test_share": test_share, "seed": seed, "tuned": sorted(tuned.items())})
+    note, fingerprint = child(output, "_matches.json"), _fingerprint(matches)
+    if (read_note(spark, note) or fingerprint) != fingerprint:
+        raise ValueError(f"the models in {output} were fitted on other matches")
+    write_note(spark, note, fingerprint)
 
-    def saved() -> DataFrame:
-        return spark.read.schema(TRAINED_MODELS).parquet(output)
-
-    finished = dict(saved().select("minute", "n_train").collect())
-    remaining = [minute for minute in checked_minutes(minutes) if minute not in finished]
+    finished = {row.minute for row in _converged_models(spark, output).select("minute").collect()}
+    remaining = {m: tuned.get(m, settings.weight_variance) for m in checked_minutes(minutes) if m not in finished}
     log.info("%d minutes are already saved and %d are left to fit", len(finished), len(remaining))
     if remaining:
-        with TrainingSet(cut_lineage(inputs.where(holdout_role(test_share, seed) == "train"))) as training:
-            if finished and set(finished.values()) != {fold.size for fold in training.folds}:
-                raise ValueError(f"the models in {output} were fitted on other matches")
-            for wave in filter(None, fit_in_waves(training, remaining, settings, SAVE_EVERY_PASSES)):
-                rows = [
-                    (*fit.saved_form(), fit.fold.size, fit.log_posterior, fit.passes, fit.converged) for fit in wave
-                ]
-                local_table(spark, rows, TRAINED_MODELS).coalesce(1).write.mode("append").parquet(output)
-    return saved()
+        with TrainingSet(matches) as training:
+            for variance in sorted(set(remaining.values())):
+                due = [minute for minute in remaining if remaining[minute] == variance]
+                waves = fit_in_waves(training, due, replace(settings, weight_variance=variance), SAVE_EVERY_PASSES)
+                for wave in filter(None, waves):
+                    rows = [(*fit.saved_form(), fit.fold.size, fit.log_posterior, fit.passes, True) for fit in wave]
+                    local_table(spark, rows, TRAINED_MODELS).coalesce(1).write.mode("append").parquet(output)
+    return _converged_models(spark, output)
 
 
 def load_models(spark: SparkSession, path: str) -> MinuteModels:
-    """The saved models at a path, with the noise they were trained with if :func:`train_models` noted it."""
+    """The saved models at a path, with the noise they were trained with if :func:`train_models` noted it.
+
+    Fails if the table marks a minute's only model as not converged.
+    """
     settings = claimed_settings(spark, path)
-    if settings is None:
-        return MinuteModels.from_table(spark.read.parquet(path), NOISE_VARIANCE)
-    return MinuteModels.from_table(spark.read.schema(SAVED_MODELS).parquet(path), settings["noise_variance"])
+    saved = (spark.read if settings is None else spark.read.schema(TRAINED_MODELS)).parquet(path)
+    if "converged" in saved.columns:
+        verdicts = saved.groupBy("minute").agg(F.bool_or("converged")).collect()
+        if unfinished := sorted(minute for minute, converged in verdicts if not converged):
+            raise ConvergenceError(f"the models of minutes {unfinished} in {path} did not converge")
+        saved = saved.where("converged")
+    return MinuteModels.from_table(saved, NOISE_VARIANCE if settings is None else settings["noise_variance"])
+
+
+def _converged_models(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(TRAINED_MODELS).parquet(path).where("converged")
+
+
+def _fingerprint(matches: DataFrame) -> dict:
+    """The number of matches and a sum of their hashes. Single precision hides the order in which means were summed."""
+    row_hash = F.xxhash64("game_id", "events", "outcome", *(F.col(name).cast("float") for name in STRENGTHS))
+    total = F.sum(row_hash.cast("decimal(38, 0)")).cast("string")
+    return matches.agg(F.count("*").alias("matches"), total.alias("hash")).first().asDict()

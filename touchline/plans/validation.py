@@ -5,10 +5,11 @@ all folds are fitted in the same passes.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import constants
@@ -22,8 +23,9 @@ from touchline.operators.scoring import brier_scores
 from touchline.operators.splits import playing_teams
 from touchline.plans.prediction import save_metrics
 from touchline.schemas import checked_minutes
+from touchline.session import run_together
 from touchline.sources.exports import MatchData
-from touchline.vocabulary import DEFAULT_COUNTRY, PROBABILITIES, QUARTER_HOURS
+from touchline.vocabulary import DEFAULT_COUNTRY, MATCH_MINUTES, PROBABILITIES, QUARTER_HOURS
 from touchline.workspace import child, cut_lineage, save_parquet
 
 # The models that share a series of passes, which bounds the parameters that travel to and from each task.
@@ -32,6 +34,10 @@ MODELS_AT_ONCE = 256
 # Folds are a league's teams or calendar years; so many of them mean that the column is corrupt.
 MAX_FOLDS = 100_000
 
+# Neighbouring priors may differ little in their Brier score, so their fits go further than usual.
+PRIOR_VARIANCES = (0.01, 0.1, 1.0, 10.0)
+TUNING = ModelSettings(tolerance=1e-8)
+
 
 def _forecast_folds(
     inputs: DataFrame,
@@ -52,12 +58,14 @@ def _forecast_folds(
         with TrainingSet(inputs, F.transform(constants(group, "BIGINT"), trains)) as training:
             fits = fit_minutes(training, minutes, settings)
         models = MinuteModels.from_rows((fit.saved_form() for fit in fits), settings.noise_variance)
+        folds = constants((group[fit.fold.place] for fit in fits), "BIGINT")
         labels = {
-            "fold": constants((group[fit.fold.place] for fit in fits), "BIGINT")[F.col("model_place")],
+            "fold": folds[F.col("model_place")],
             "n_train": constants((fit.fold.size for fit in fits), "BIGINT")[F.col("model_place")],
         }
         tested = inputs.where(F.arrays_overlap("tested_in", constants(group, "BIGINT")))
-        return forecast(tested, models).withColumns(labels).where(F.array_contains("tested_in", F.col("fold")))
+        own = F.filter(constants(range(len(fits)), "INT"), lambda place: F.array_contains("tested_in", folds[place]))
+        return forecast(tested, models, own).withColumns(labels)
 
     groups = list(batched(keys, MODELS_AT_ONCE // len(minutes))) or [()]
     return reduce(DataFrame.unionByName, map(fit_and_forecast, groups)).withColumnRenamed("outcome", "true_outcome")
@@ -101,3 +109,36 @@ def walk_forward(
     forecasts = _forecast_folds(inputs, F.array(year.cast("long")), lambda fold: year < fold, minutes, settings)
     columns = ["game_id", "minute", "year", "n_train", "true_outcome", "predicted_outcome", *PROBABILITIES]
     return _save(forecasts.select(columns), "year", output)
+
+
+def tune_prior(
+    inputs: DataFrame,
+    output: str,
+    variances: Sequence[float] = PRIOR_VARIANCES,
+    minutes: Sequence[int] = QUARTER_HOURS,
+    folds: int = 5,
+    settings: ModelSettings = TUNING,
+) -> DataFrame:
+    """Cross-validate the prior variance of the event weights, with folds by ``game_id`` modulo ``folds``.
+
+    Saves in ``output``, and returns, each ``minute`` and ``prior_variance`` with its ``n`` forecasts, their
+    ``brier`` score and whether it is the ``chosen`` one: the best of its minute, and the smallest on a tie.
+    """
+    if folds < 2 or not variances:
+        raise ValueError("tuning needs at least two folds and one variance")
+    inputs, own = cut_lineage(inputs.where("outcome IS NOT NULL")), F.pmod("game_id", F.lit(folds))
+
+    def score(variance: float) -> DataFrame:
+        prior = replace(settings, weight_variance=variance)
+        forecasts = _forecast_folds(inputs, F.array(own), lambda fold: own != fold, minutes, prior)
+        return brier_scores(forecasts.withColumn("prior_variance", F.lit(float(variance))), "minute", "prior_variance")
+
+    scores = reduce(DataFrame.union, run_together(inputs.sparkSession, score, sorted(set(variances))))
+    rank = F.row_number().over(Window.partitionBy("minute").orderBy("brier", "prior_variance"))
+    return save_parquet(scores.withColumn("chosen", rank == 1), output)
+
+
+def chosen_priors(spark: SparkSession, path: str) -> dict[int, float]:
+    """The variance that :func:`tune_prior` chose for each minute, as training takes it."""
+    chosen = spark.read.parquet(path).where("chosen").select("minute", "prior_variance")
+    return dict(collect_at_most(chosen, MATCH_MINUTES, "chosen priors"))

@@ -1,15 +1,12 @@
 """Queries that fit, sample, validate and compare models."""
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.models import compact, full
-from touchline.models.inputs import finished_inputs
+from touchline.models.inputs import finished_inputs, model_inputs
 from touchline.models.passes import TrainingSet
 from touchline.operators.chains import summarise_draws
-from touchline.plans import sampling, validation
+from touchline.plans import posteriors, validation
 from touchline.plans.baselines import run_trial
 from touchline.plans.end_to_end import ForecastRun
 from touchline.plans.training import train_models
@@ -32,7 +29,7 @@ def train_minute_models(spark: SparkSession, folder: str) -> DataFrame:
 def fit_ordered_probit(spark: SparkSession, folder: str) -> DataFrame:
     """The compact model of every minute: estimates and standard errors."""
     with TrainingSet(cut_lineage(_inputs(spark, folder))) as training:
-        return compact.estimate_parameters(training).drop("converged")
+        return compact.estimate_parameters(training)
 
 
 def event_effects_by_minute(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,14 +51,21 @@ def weight_credible_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return summarise_draws(compact.named_values(sample_posterior(spark, folder)))
 
 
-def sample_until_converged(spark: SparkSession, folder: str) -> DataFrame:
-    """Sample the 90 full models and save their draws; returns each one's convergence and posterior mean."""
-    draws, convergence = sampling.sample_until_converged(_inputs(spark, folder), new_folder(spark, "chains"))
-    means = [
-        vector_to_array(Summarizer.mean(array_to_vector(F.col(name)))).alias(f"{name}_mean")
-        for name in ("beta", "delta")
-    ]
-    return convergence.join(draws.groupBy("minute").agg(F.count("*").alias("n_draws"), *means), "minute")
+def full_model_uncertainty(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the 90 full models with their covariances, and forecast every match with the variance that these add."""
+    inputs, path = cut_lineage(model_inputs(*read_match_data(spark, folder))), new_folder(spark, "posteriors")
+    posteriors.train_posteriors(inputs, path)
+    return posteriors.forecast_with_posteriors(spark, path, inputs)
+
+
+def match_case_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's latest match, forecast with credible intervals by models of the matches before it."""
+    return posteriors.study_matches(read_match_data(spark, folder))
+
+
+def tune_prior(spark: SparkSession, folder: str) -> DataFrame:
+    """The cross-validated Brier score of four prior variances at each quarter of an hour, and the best of them."""
+    return validation.tune_prior(_inputs(spark, folder), new_folder(spark, "priors"))
 
 
 def leave_team_out_validation(spark: SparkSession, folder: str) -> DataFrame:
