@@ -18,11 +18,13 @@ from touchline.llm.template_syntax import Node, TemplateError
 from touchline.session import local_table
 
 TURNS = "conv_id long, turn long, role string, text string, key int, part string"
-hostile_texts = st.lists(st.sampled_from([*INSTRUCTION_MARKERS, "\\", "\n", "[", "INST]", "<", "/s>", "😀", "{{ x }}"])).map("".join)
+HOSTILE_PARTS = [*INSTRUCTION_MARKERS, "\\", "\n", "[", "INST]", "<", "/s>", "😀", "{{ x }}"]
+hostile_texts = st.lists(st.sampled_from(HOSTILE_PARTS)).map("".join)
 
 
 def rendered(body, before="", after="", messages=(("user", " Hi "), ("assistant", "yo"))):
-    return ChatTemplate(f"{before}{{% for m in messages %}}{body}{{% endfor %}}{after}", ["<E>"], {"n": 3}).render(messages)
+    source = f"{before}{{% for m in messages %}}{body}{{% endfor %}}{after}"
+    return ChatTemplate(source, ["<E>"], {"n": 3}).render(messages)
 
 
 @pytest.mark.parametrize(
@@ -80,7 +82,8 @@ def test_a_change_of_case_cannot_forge_a_control_string():
 def test_any_conversation_reads_back(messages):
     text, spans = instruction_template().render(messages)
     assert list(read_turns(text)) == messages
-    assert [ChatTemplate.unescape(text[a:b]) for a, b in spans] == [said for role, said in messages if role == "assistant"]
+    trained = [ChatTemplate.unescape(text[start:end]) for start, end in spans]
+    assert trained == [said for role, said in messages if role == "assistant"]
 
 
 def test_odd_conversations_give_the_same_text_and_digests_in_any_number_of_parts(spark):
@@ -89,7 +92,8 @@ def test_odd_conversations_give_the_same_text_and_digests_in_any_number_of_parts
         None: [("assistant", "😀\\" * 200_000)],
         3: [("user" if turn % 2 else "assistant", str(turn)) for turn in range(-5, 600)],
     }
-    rows = [(1, turn, role or None, text or None) for turn, (role, text) in zip([0, 1, 1, 9, 9, None], expected[1], strict=True)]
+    numbered = zip([0, 1, 1, 9, 9, None], expected[1], strict=True)
+    rows = [(1, turn, role or None, text or None) for turn, (role, text) in numbered]
     rows += [(None, 4, *expected[None][0]), *((3, int(text), role, text) for role, text in expected[3])]
     turns = local_table(spark, [(*row, 0, "x") for row in reversed(rows)], TURNS)
     for part_turns in (3, 256):

@@ -21,7 +21,8 @@ PLANTED = {
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
-    docs = documents(spark, [*(row[:2] for row in ROWS), *PLANTED.values()]).selectExpr("*", "bigint(length(text)) AS n_chars")
+    rows = [*(row[:2] for row in ROWS), *PLANTED.values()]
+    docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
     tables = {
         "documents": docs,
         "labels": local_table(spark, [(key, quality) for key, _, quality in ROWS], "doc_id long, quality int"),

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -54,8 +55,10 @@ def test_the_filter_loses_no_match_and_alignment_admits_no_other(rule, monkeypat
     for number in range(120):
         item = draw.choice(items[1:5])
         copy = edited(item[draw.choice([0, 0, 9]) :], draw.randint(0, int(1.7 * rule.error_rate * len(item))), draw)
-        texts += [prose(number % 3, 100 + number) + copy + prose(number % 2, 300 + number)] if number % 9 else [copy[:30], copy[30:]]
-    expected = {(t, i) for t, text in enumerate(texts) for i, item in enumerate(items) if holds_by_brute_force(text, item, rule)}
+        embedded = prose(number % 3, 100 + number) + copy + prose(number % 2, 300 + number)
+        texts += [embedded] if number % 9 else [copy[:30], copy[30:]]
+    pairs = product(enumerate(texts), enumerate(items))
+    expected = {(t, i) for (t, text), (i, item) in pairs if holds_by_brute_force(text, item, rule)}
     assert 40 < len(expected) < 115
     assert {(text, item) for text, item, *_ in QGramIndex(items, rule).search(pa.array(texts)).tolist()} == expected
 
@@ -63,7 +66,8 @@ def test_the_filter_loses_no_match_and_alignment_admits_no_other(rule, monkeypat
 def test_matches_carry_their_place_whatever_the_blocks(spark):
     first, second = prose(30, 1).strip(".,"), prose(40, 2).strip(".,")
     benchmark = local_table(spark, [(1, first), (1, first), (None, second), (3, None), (4, "")], BENCHMARK)
-    docs = documents(spark, [(1, f"😀 -- {first.upper()}!"), (2, second.replace(" ", "\n  ")), (3, first[:60]), *odd_rows()])
+    copies = [(1, f"😀 -- {first.upper()}!"), (2, second.replace(" ", "\n  ")), (3, first[:60])]
+    docs = documents(spark, copies + odd_rows())
     for block_chars in (10, 10_000):
         found = dict(find_contamination(docs, benchmark, block_chars=block_chars).collect())
         assert found.pop(1) == [(1, 5, 5 + len(first), 0)]

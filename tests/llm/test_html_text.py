@@ -35,7 +35,8 @@ LAYOUTS = [
     "<form><table><tr><td>{links}<td>{title}{broken}<td>{links}</table></form><div>{note}</div>",
     "<div class=a>{links}</div><div class=b>{title}<div class=c>{divs}</div></div><div class=d>{links}{note}</div>",
     "<nav>{links}</nav>{title}<div class=part>{first}</div><div>{links}</div><div class=part>{second}</div>",
-    "{links}{title}{first}<script>var a = '<p>';</script><p hidden>{note}</p>{second}<form>{note}</form><div>© Us</div>",
+    "{links}{title}{first}<script>var a = '<p>';</script><p hidden>{note}</p>{second}"
+    "<form>{note}</form><div>© Us</div>",
 ]
 
 
@@ -48,7 +49,7 @@ def test_the_article_comes_out_whole_and_alone(layout):
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
-        ("<p>Fish &amp;\n\t chips&#33; <b>un</b>split &lt;p&gt; <a href=x>caf&eacute;</a>", "Fish & chips! unsplit <p> café"),
+        ("<p>Ale &amp;\n\t pie&#33; <b>un</b>split &lt;p&gt; <a href=x>caf&eacute;", "Ale & pie! unsplit <p> café"),
         ("just text", "just text"),
         ("<p>kept</p><!-- never closed", "kept"),
         ("<p>cut off <a href='x", "cut off"),
@@ -64,7 +65,7 @@ def test_references_white_space_and_broken_markup(page, expected):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a> </a> <b> <svg> <nav> <h1> <td> <br> <! < > & x ".split(" "))))
+@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a> </a> <b> <svg> <nav> <h1> <br> <! < > & x".split())))
 def test_no_markup_fails(tokens):
     assert "\n\n" not in main_text("".join(tokens))
 
@@ -86,7 +87,8 @@ def test_odd_pages_and_empty_tables(spark):
 
 def test_the_query_gives_the_article_element_of_every_sample_page(spark, medium_folder):
     def article(page):
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
+        inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1|br)>", inner.replace("<b>", ""))
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     expected = {row.page_id: article(row.html) for row in read_table(spark, medium_folder, "pages").collect()}

@@ -20,7 +20,8 @@ def shingles(text, width):
 def links_by_brute_force(rows, width, percent):
     sets = {doc_id: shingles(text, width) for doc_id, text in rows if doc_id is not None}
     overlaps = ((a, b, len(sets[a] & sets[b]), len(sets[a]) + len(sets[b])) for a, b in combinations(sorted(sets), 2))
-    return {(a, b): both / (size - both) for a, b, both, size in overlaps if both and 100 * both >= percent * (size - both)}
+    unions = ((a, b, both, size - both) for a, b, both, size in overlaps if both)
+    return {(a, b): both / union for a, b, both, union in unions if 100 * both >= percent * union}
 
 
 def smallest_reachable(nodes, links):
@@ -39,7 +40,8 @@ def families():
         for step in range(7):
             texts.append(" ".join(drifting))
             place = draw.choice([0, len(drifting), draw.randrange(len(drifting))])
-            drifting = [*drifting[:place], *words(draw.randint(0, 1 + size // 25), 99 * family + step), *drifting[place + 1 :]]
+            replacement = words(draw.randint(0, 1 + size // 25), 99 * family + step)
+            drifting = [*drifting[:place], *replacement, *drifting[place + 1 :]]
     for member in range(60):
         edited = words(127, 77)
         for edit in range(draw.randint(0, 3)):

@@ -73,7 +73,8 @@ def test_scores_equal_brute_force_and_every_context_sums_to_one(spark, order, mi
 
     found = score_texts(documents(spark, rows), model, chunk_bytes=4_000).collect()
     assert len(found) == len(set(rows))
-    assert {row.doc_id: row.score for row in found} == pytest.approx({key: score(tokens_of(text)) for key, text in rows})
+    expected = {key: score(tokens_of(text)) for key, text in rows}
+    assert {row.doc_id: row.score for row in found} == pytest.approx(expected)
     unseen = [row for row in found if (row.doc_id or 0) >= 1_000]
     assert sum(row.score for row in unseen) > sum(row.base_score for row in unseen)
 

@@ -88,7 +88,8 @@ def test_odd_texts_decode_exactly_and_do_not_depend_on_their_neighbours(spark, v
 
 
 def test_stray_ids_and_empty_tables(spark, vocabulary):
-    ids = local_table(spark, [(None,), ([1, 2, None, -4, 10**6],), ([int(vocabulary.byte_pieces[0xFF])],)], "ids array<int>")
+    rows = [(None,), ([1, 2, None, -4, 10**6],), ([int(vocabulary.byte_pieces[0xFF])],)]
+    ids = local_table(spark, rows, "ids array<int>")
     assert [row[0] for row in ids.select(decoded("ids", vocabulary)).collect()] == ["", "", "�"]
     assert sample_segmentations(documents(spark, []), vocabulary).collect() == []
 

@@ -29,12 +29,13 @@ PLAIN_RULES = {
 
 
 def spans_by_brute_force(text):
-    rules = PLAIN_RULES.items()
-    return [(kind, *m.span()) for kind, (pattern, valid) in rules for m in re.finditer(pattern, text or "") if valid(m[0])]
+    matches = ((kind, m) for kind, (pattern, _) in PLAIN_RULES.items() for m in re.finditer(pattern, text or ""))
+    return [(kind, *m.span()) for kind, m in matches if PLAIN_RULES[kind][1](m[0])]
 
 
 def test_base_spans_equal_plain_expressions(spark):
-    parts = "a@b.example|x|@|.|.| | |-|+|😀|\n|1.2.3.4|0255.0.00.9|256.1.1.1|4111 1111 1111 1111|4111111111111112|+1 (202) 555-0100|7|_"
+    parts = "a@b.example|x|@|.|.| | |-|+|😀|\n|1.2.3.4|0255.0.00.9|256.1.1.1|"
+    parts += "4111 1111 1111 1111|4111111111111112|+1 (202) 555-0100|7|_"
     draw = random.Random(3)
     rows = [(n, "".join(draw.choices(parts.split("|"), k=n % 40))) for n in range(400)] + odd_rows()
     rows.append((950, "a@b.example 10.0.0.1 " * 3_000))

@@ -95,12 +95,14 @@ def test_learnt_rules_judge_unlabelled_rows(docs, labels):
 
 
 def test_statistics_of_odd_rows_equal_their_sql(spark):
-    rows = [*odd_rows()[:6], (1, "a b c d a b c\n \nx\r\nx\nx\r\n \n<#>"), (2, "a a"), (3, "a a a a"), (4, "ab c d a bc d")]
+    texts = ["a b c d a b c\n \nx\r\nx\nx\r\n \n<#>", "a a", "a a a a", "ab c d a bc d"]
+    rows = [*odd_rows()[:6], *enumerate(texts, 1)]
     table = pa.table(list(map(list, zip(*rows, strict=True))), ["doc_id", "text"])
     expected = pa.table(duckdb.connect().register("documents", table).sql(TEXT_STATISTICS_SQL))
     found = apply_quality_rules(documents(spark, rows), DecisionList(()))
     assert_same_table(found.select(expected.column_names).toArrow(), expected)
-    assert found.where("doc_id = 1").select("n_words", "n_symbols", "n_dup_lines", "n_repeat_words").first() == (11, 3, 1, 6)
+    by_hand = {"n_words": 11, "n_symbols": 3, "n_dup_lines": 1, "n_repeat_words": 6}
+    assert found.where("doc_id = 1").select(*by_hand).first().asDict() == by_hand
 
 
 def test_both_queries_agree_with_held_out_labels(spark, medium_folder):

@@ -44,7 +44,8 @@ def drop_contaminated(
 
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_chars: int) -> DataFrame:
     texts = texts_of(docs).select(row_key().alias("row"), "text")
-    schema = "row struct<doc_id:long,text_hash:long>, matches array<struct<item_id:long,start:long,end:long,edits:long>>"
+    match = ",".join(f"{name}:long" for name in _MATCH)
+    schema = f"row struct<doc_id:long,text_hash:long>, matches array<struct<{match}>>"
     searches = [texts.mapInArrow(partial(_search, block, rule), schema) for block in _blocks(benchmark, block_chars)]
     gathered = F.array_sort(F.array_distinct(F.flatten(F.collect_set("matches"))))
     return reduce(DataFrame.union, searches).groupBy("row").agg(gathered.alias("matches"))
@@ -80,4 +81,5 @@ def _join_overlapping(passages: np.ndarray) -> tuple[np.ndarray, ...]:
     apart = np.cumsum((np.diff(text, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0)) * (end.max(initial=0) + 1)
     reach = np.maximum.accumulate(end + apart)
     firsts = run_bounds(np.cumsum(start + apart > np.append(-1, reach)[:-1]))[:-1]
-    return text[firsts], item[firsts], start[firsts], np.maximum.reduceat(end, firsts), np.minimum.reduceat(edits, firsts)
+    last_end, fewest_edits = np.maximum.reduceat(end, firsts), np.minimum.reduceat(edits, firsts)
+    return text[firsts], item[firsts], start[firsts], last_end, fewest_edits

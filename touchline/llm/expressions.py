@@ -43,6 +43,7 @@ def find_all(text: Column, pattern: str) -> Column:
         )
 
     def with_gaps(values: Column) -> Column:
-        return let(F.struct(values.alias("values"), F.when(F.size(values) > 0, F.split(text, pattern)).alias("gaps")), locate)
+        gaps = F.when(F.size(values) > 0, F.split(text, pattern))
+        return let(F.struct(values.alias("values"), gaps.alias("gaps")), locate)
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)

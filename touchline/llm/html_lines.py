@@ -7,11 +7,15 @@ from html.parser import HTMLParser
 
 # Elements by the part they play in HTML.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary ul".split())
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-CONTAINERS = frozenset("address article center details div fieldset main section table tbody td tfoot th thead tr".split())
+CONTAINERS = frozenset(
+    "address article center details div fieldset main section table tbody td tfoot th thead tr".split()
+)
 BLOCKS = PROSE | FURNITURE | CONTAINERS | {"br", "hr"}
 
 # Words by which a class, id or role marks page furniture.
@@ -24,7 +28,7 @@ FURNITURE_WORDS = frozenset(
 )
 
 # Start tags that end an open element of these kinds.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {tag: kinds for kinds in ({"li"}, {"dd", "dt"}, {"td", "th"}) for tag in kinds} | {"tr": {"td", "th", "tr"}}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"(?:^|[-_])(?:has|no|with|without|tag|category)[-_]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -146,6 +150,7 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, self.elements[self._current].block, self._tags, min(self._link_chars, len(text))))
+            block = self.elements[self._current].block
+            self.lines.append(Line(text, block, self._tags, min(self._link_chars, len(text))))
             self._tags = 0
         self._parts, self._link_chars = [], 0

@@ -61,7 +61,8 @@ def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
     """The Gaussian moving average. The first and last values continue beyond the ends."""
     radius = int(np.ceil(3 * sigma))
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
-    return np.convolve(values.take(np.arange(-radius, len(values) + radius), mode="clip"), kernel / kernel.sum(), "valid")
+    extended = values.take(np.arange(-radius, len(values) + radius), mode="clip")
+    return np.convolve(extended, kernel / kernel.sum(), "valid")
 
 
 def cluster_threshold(values: np.ndarray) -> float:
@@ -103,7 +104,8 @@ def _content_region(lines: list[Line], elements: list[Element], weights: np.ndar
     container = [0]
     for number, element in enumerate(elements[1:], 1):
         is_paragraph = element.tag in PROSE or element.block != number or element.end_line - element.first_line < 2
-        container.append(container[element.parent] if is_paragraph and element.tag not in ("article", "main") else number)
+        stands_alone = not is_paragraph or element.tag in ("article", "main")
+        container.append(number if stands_alone else container[element.parent])
     homes = np.array(container)[[line.element for line in lines]]
     votes = np.bincount(homes, weights, len(elements))
     winner = int(votes.argmax())

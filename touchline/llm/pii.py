@@ -100,7 +100,9 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     return joined.select("row.doc_id", "base_spans", ordered.alias("spans"))
 
 
-def redact_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()
+) -> DataFrame:
     """All rows and columns, with each span of :func:`find_personal_data` in ``text`` replaced, as by ``[EMAIL]``.
 
     Overlapping spans become one placeholder. A text without spans, a null one included, stays as it is.
@@ -126,7 +128,8 @@ def _specific_edges(mentions: DataFrame, texts: DataFrame, settings: Bootstrap)
     pairs = texts.select(F.inline(neighbours)).join(broadcast_if_small(cues), "word", "left_semi")
     forms = "explode(array(concat(word, ' _'), concat(previous, ' ', word, ' _'), concat('_ ', word))) AS pattern"
     occurring = pairs.selectExpr(forms).join(broadcast_if_small(filled), "pattern")
-    specific = occurring.groupBy("pattern", "filled").count().where(F.col("filled") >= settings.min_specificity * F.col("count"))
+    counted = occurring.groupBy("pattern", "filled").count()
+    specific = counted.where(F.col("filled") >= settings.min_specificity * F.col("count"))
     return edges.join(specific, "pattern", "left_semi").select("pattern", "value")
 
 
@@ -134,7 +137,8 @@ def _seed_entities(mentions: DataFrame, seeds: DataFrame | None, cues: Mapping[s
     cued = (F.when(F.array_contains("patterns", f"{cue} _"), kind) for cue, kind in cues.items())
     known = mentions.select("value", F.coalesce("base_kind", *cued).alias("kind"))
     known = (known if seeds is None else known.union(seeds.select("value", "kind"))).dropna()
-    return known.groupBy("value").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence"), F.lit(0).alias("round"))
+    kinds = known.groupBy("value").agg(F.min("kind").alias("kind"))
+    return kinds.withColumns({"confidence": F.lit(1.0), "round": F.lit(0)})
 
 
 def _score_patterns(edges: DataFrame, entities: DataFrame, settings: Bootstrap) -> DataFrame:
@@ -154,7 +158,8 @@ def _learnt_spans(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap)
     """``row`` and the ``learnt`` spans: the mentions of trusted identifiers that no base pattern finds."""
     learnt = bootstrap(docs, seeds, settings)
     spans = learnt.mentions.where("base_kind IS NULL").join(learnt.entities, "value")
-    spans = materialize(spans.groupBy("row").agg(F.collect_set(F.struct("kind", "start", "end")).alias("learnt")), "spans")
+    span = F.struct("kind", "start", "end")
+    spans = materialize(spans.groupBy("row").agg(F.collect_set(span).alias("learnt")), "spans")
     return broadcast_if_small(spans, spans.agg(F.sum(F.size("learnt"))).first()[0] or 0)
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from touchline.llm.arrays import bounds_of, code_points, owners, ranges, run_bounds
+from touchline.llm.arrays import bounds_of, code_points, owners, ranges
 
 # The characters of text that are searched at once, and the most q-gram hits that they may produce.
 STRETCH = 1 << 18

@@ -74,9 +74,11 @@ def remove_repeats(docs: DataFrame, window: int = 100, shard_segments: int = SHA
         if not left_over:
             break
         pieces = rivals.where(crowded).select(*_PIECE, "text")
-    spans = reduce(DataFrame.union, found).groupBy(_DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    span = F.struct("start", "end")
+    spans = reduce(DataFrame.union, found).groupBy(_DOCUMENT).agg(F.collect_list(span).alias("spans"))
     marked = texts.join(spans, _DOCUMENT, "left").select("doc_id", "text", "spans")
-    return marked.mapInArrow(_cut_out, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
+    schema = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
+    return marked.mapInArrow(_cut_out, schema)
 
 
 def _fold_segments(pieces: DataFrame, window: int, anchor_bytes: int) -> tuple[DataFrame, DataFrame]:
@@ -112,11 +114,13 @@ def _segments(window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch])
         run = owners(bounds_of(parts))
         starts = edges[run] + window * ranges(np.zeros_like(parts), parts)
         lengths = np.minimum(edges[run + 1] - starts, window) + window - 1
-        covering = (hashes[starts + np.minimum(at, lengths - anchor_bytes)] for at in range(0, 2 * window, anchor_bytes))
+        last = lengths - anchor_bytes
+        covering = (hashes[starts + np.minimum(at, last)] for at in range(0, 2 * window, anchor_bytes))
         content = reduce(chain, covering, lengths.astype(np.uint64))
         origin = batch.select(_PIECE).take(rows[run])
         places = starts - bounds[rows[run]] + origin["offset"].to_numpy()
-        columns = [places.astype(np.int32), lengths.astype(np.int32), anchors[starts].view(np.int64), content.view(np.int64)]
+        columns = [places.astype(np.int32), lengths.astype(np.int32)]
+        columns += [anchors[starts].view(np.int64), content.view(np.int64)]
         yield pa.record_batch([*origin.columns, *columns], [*_PIECE, "start", "length", "anchor", "content"])
 
 

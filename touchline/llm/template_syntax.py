@@ -81,7 +81,8 @@ def _statement(word: str, tokens: "_Tokens", parts) -> Node:
             body, closer, rest = _block(parts, "elif", "else", "endif")
             if closer == "elif":
                 return Node("choice", children=(test, body, _statement("if", rest, parts)))
-            return Node("choice", children=(test, body, _block(parts, "endif")[0] if closer == "else" else Node("block")))
+            otherwise = _block(parts, "endif")[0] if closer == "else" else Node("block")
+            return Node("choice", children=(test, body, otherwise))
         case "for":
             name = tokens.name()
             tokens.expect("in", "messages")
@@ -131,7 +132,8 @@ class _Tokens:
         if not self._accept("if"):
             return node
         test = self._operation(1)
-        return Node("choice", children=(test, node, self._expression() if self._accept("else") else Node("constant", "")))
+        otherwise = self._expression() if self._accept("else") else Node("constant", "")
+        return Node("choice", children=(test, node, otherwise))
 
     def _operation(self, weakest: int) -> Node:
         node = Node("apply", "not", (self._operation(PRECEDENCE["not"]),)) if self._accept("not") else self._operand()

@@ -62,9 +62,11 @@ def text_features(texts: pa.Array, classes: np.ndarray) -> np.ndarray:
     word_sums = [np.diff(bounds_of(values)[word_bounds]) for values in (lengths, lengths < 4, lengths > 20, echoed)]
     word_sums += [*_repeats(words, text, count), _repeats(trigrams, text[2:][whole], count)[0]]
     bytes_per_word, *word_shares = np.array(word_sums) / np.maximum(n_words, 1)
-    words_per_line, repeated_lines = np.array([n_words, _repeats(lines, text[first], count)[0]]) / np.maximum(n_lines, 1)
+    line_sums = [n_words, _repeats(lines, text[first], count)[0]]
+    words_per_line, repeated_lines = np.array(line_sums) / np.maximum(n_lines, 1)
     class_shares = by_class / np.maximum(n_chars, 1)[:, None]
-    return np.column_stack([n_chars, n_words, n_lines, class_shares, bytes_per_word, words_per_line, *word_shares, repeated_lines])
+    sizes = [n_chars, n_words, n_lines]
+    return np.column_stack([*sizes, class_shares, bytes_per_word, words_per_line, *word_shares, repeated_lines])
 
 
 def _repeats(hashes: np.ndarray, text: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
