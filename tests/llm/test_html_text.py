@@ -24,6 +24,8 @@ PARTS = {
     "broken": "<br><br>".join(BLOCKS[1:]),
     "links": "<ul>" + "".join(f'<li><a href="/{n}">Link {n}</a>' for n in range(8)) + "</ul>",
     "talk": "".join(f'<div><a href="/u">Reader</a><p>{text}</p></div>' for text in FILLER),
+    "flat": "".join(f"<p>{text}</p>" for text in FILLER),
+    "menu": " ".join(f'<a href="/{n}">Section {n}</a>' for n in range(5)),
     "note": FILLER[0],
 }
 LAYOUTS = [
@@ -35,6 +37,9 @@ LAYOUTS = [
     "<form><table><tr><td>{links}<td>{title}{broken}<td>{links}</table></form><div>{note}</div>",
     "<div class=a>{links}</div><div class=b>{title}<div class=c>{divs}</div></div><div class=d>{links}{note}</div>",
     "<nav>{links}</nav>{title}<div class=part>{first}</div><div>{links}</div><div class=part>{second}</div>",
+    "<div>{title}<div>{first}</div><div>{second}</div></div><div><p>{note}</p></div>",
+    "<div>{title}{first}{second}</div><div>{flat}{flat}{flat}</div><div><p>{menu}</p></div>",
+    "<main><header>{title}<p>By nobody</p></header><div class=a>{first}</div><div class=b>{second}</div><p>{menu}",
     "{links}{title}{first}<script>var a = '<p>';</script><p hidden>{note}</p>{second}"
     "<form>{note}</form><div>© Us</div>",
 ]
@@ -56,9 +61,12 @@ def test_the_article_comes_out_whole_and_alone(layout):
         ("<![if x]><p>a<![bad[ b ]]>", "a"),
         ("<nav><a href=x>Home</a></nav><footer>Only furniture</footer>", ""),
         (f"<p>&#{'9' * 5_000};</p>", "�"),
+        ("<div><a href=x>Home</a></div><div>© Nobody</div>", ""),
+        ("<h2 class=section-header>Use</h2><pre>x <span class=comment># why</span></pre>", "Use\nx # why"),
+        ("<div><p>These are the results.<p>Look.<table><tr><td>a<td>1", "These are the results.\nLook.\na\n1"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_references_white_space_and_broken_markup(page, expected):
     assert main_text(page) == expected

@@ -121,7 +121,9 @@ class _LineReader(HTMLParser):
     def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent, number = self.elements[self._current], len(self.elements)
         hidden = bool(attributes) and ("hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""))
-        furniture = _is_furniture(tag, attributes) if attributes else tag in FURNITURE
+        # The classes of headings and of highlighted code, such as "section-header" or "comment", mean something else.
+        is_described = attributes and tag not in HEADINGS and not (self._open_tags["pre"] or self._open_tags["code"])
+        furniture = _is_furniture(tag, attributes) if is_described else tag in FURNITURE
         self.elements.append(
             Element(
                 tag=tag,

@@ -6,7 +6,7 @@ content region is the container with most dense text, taken whole, so that short
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,13 @@ SMOOTHING_LINES = 1.0
 # A ratio of this many characters per tag is plainly prose; longer lines say nothing more.
 PROSE_RATIO = 200
 
+# Text in an article or main element, or beside the title, counts this much more than text elsewhere.
+MARKED_WEIGHT = 4
+
+# Less text than this is no article, unless it is marked as prose or is all that the page has.
+LEAST_LOOSE_CHARS = 80
+
+_MARKED = ("article", "main")
 _ARTICLE_HEAD = re.compile(r"(?:article|entry|post|story)[-_]*head", re.IGNORECASE)
 
 
@@ -48,13 +55,13 @@ def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
         return ""
     chars = np.array([len(line.text) - line.link_chars for line in lines])
     eligible = ~_furniture(elements, chars)[[line.element for line in lines]]
+    eligible &= [not _is_link_list(line, elements[line.element].tag) for line in lines]
     ratios = np.minimum(chars * eligible / np.maximum([line.tags for line in lines], 1), PROSE_RATIO)
     smoothed = smooth(np.log1p(ratios), sigma)
     dense = (smoothed >= cluster_threshold(smoothed)) & (ratios > 0)
     if not dense.any():
         return ""
-    region = _content_region(lines, elements, chars * dense)
-    return "\n".join(lines[i].text for i in region if eligible[i] and not _is_link_list(lines[i], elements))
+    return "\n".join(lines[i].text for i in _content_region(lines, elements, chars * dense) if eligible[i])
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -75,68 +82,84 @@ def cluster_threshold(values: np.ndarray) -> float:
     return ordered[separation.argmax() + 1]
 
 
+def _enclosing(elements: list[Element], tags: tuple[str, ...]) -> np.ndarray:
+    """For each element, the innermost one with one of the tags that it is or lies in; 0 if there is none."""
+    found = [0]
+    for number, element in enumerate(elements[1:], 1):
+        found.append(number if element.tag in tags else found[element.parent])
+    return np.array(found)
+
+
 def _furniture(elements: list[Element], chars: np.ndarray) -> np.ndarray:
     """Whether each element lies in page furniture.
 
-    An article's own header is none. Nor is a wrapper, such as a form around the whole page, that holds the main
-    element, or the title together with most of the text.
+    The headings in an article's own header do not. Nor does a wrapper count, such as a form around the whole page,
+    that holds the main element, or the title together with most of the text.
     """
-    before = bounds_of(chars)
+    before, in_article = bounds_of(chars), _enclosing(elements, _MARKED)
     holds = {tag: [element.tag == tag for element in elements] for tag in ("main", "h1")}
     for flags in holds.values():
         for number in range(len(elements) - 1, 0, -1):
             flags[elements[number].parent] |= flags[number]
-    within, in_article = [False], [False]
+    in_furniture, in_head = [False], [False]
     for number, element in enumerate(elements[1:], 1):
-        marked = element.furniture
-        if marked:
-            has_most = 2 * (before[element.end_line] - before[element.first_line]) > before[-1]
-            wraps = holds["main"][number] or (holds["h1"][number] and has_most and element.tag != "header")
-            heads = (in_article[element.parent] and holds["h1"][number]) or _ARTICLE_HEAD.search(element.classes)
-            marked = not (wraps or heads)
-        within.append(marked or within[element.parent])
-        in_article.append(element.tag in ("article", "main") or in_article[element.parent])
-    return np.array(within)
-
-
-def _content_region(lines: list[Line], elements: list[Element], weights: np.ndarray) -> list[int]:
+        is_header = element.furniture and "head" in f"{element.tag} {element.classes}".lower()
+        heads = is_header and bool(in_article[number] or _ARTICLE_HEAD.search(element.classes))
+        has_most = 2 * (before[element.end_line] - before[element.first_line]) > before[-1]
+        wraps = holds["main"][number] or (holds["h1"][number] and has_most and element.tag != "header")
+        in_furniture.append(in_furniture[element.parent] or (element.furniture and not heads and not wraps))
+        in_head.append(in_head[element.parent] or (heads and not wraps))
+    return np.array(in_furniture) | (np.array(in_head) & [element.tag not in HEADINGS for element in elements])
+
+
+def _content_region(lines: list[Line], elements: list[Element], weights: np.ndarray) -> Sequence[int]:
     """The lines of the container with the most weight, widened to the article that it is a part of."""
     container = [0]
     for number, element in enumerate(elements[1:], 1):
         is_paragraph = element.tag in PROSE or element.block != number or element.end_line - element.first_line < 2
-        stands_alone = not is_paragraph or element.tag in ("article", "main")
-        container.append(number if stands_alone else container[element.parent])
-    homes = np.array(container)[[line.element for line in lines]]
-    votes = np.bincount(homes, weights, len(elements))
-    winner = int(votes.argmax())
-
-    ancestor = winner
-    while ancestor and elements[ancestor].tag != "article":
-        ancestor = elements[ancestor].parent
-    if ancestor:
-        return list(range(elements[ancestor].first_line, elements[ancestor].end_line))
-
-    # Without an article element, the article is the winner with the containers that are built just like it.
+        container.append(number if element.tag in _MARKED or not is_paragraph else container[element.parent])
+    blocks = [elements[line.element] for line in lines]
+    homes, marked = np.array(container)[[line.element for line in lines]], _enclosing(elements, _MARKED)
+    favoured = marked > 0
+    favoured[[home for home, block in zip(homes, blocks, strict=True) if block.tag == "h1" and home]] = True
+    winner = int((np.bincount(homes, weights, len(elements)) * np.where(favoured, MARKED_WEIGHT, 1)).argmax())
+    if marked[winner]:
+        return range(elements[marked[winner]].first_line, elements[marked[winner]].end_line)
+    region = _unmarked_article(blocks, elements, homes, weights > 0, winner)
+    is_loose = np.count_nonzero(weights[region]) < len(lines) and not any(blocks[i].tag in PROSE for i in region)
+    return [] if is_loose and weights[region].sum() < LEAST_LOOSE_CHARS else region
+
+
+def _unmarked_article(
+    blocks: list[Element], elements: list[Element], homes: np.ndarray, dense: np.ndarray, winner: int
+) -> list[int]:
+    """The span of the winner's dense lines, with the prose at both its ends and the title before it.
+
+    Containers that are built like the winner are further parts of the article, if they have a class, are sections,
+    or share the container of the title.
+    """
     shapes, shape = {}, [0]
     for element in elements[1:]:
         shape.append(shapes.setdefault((shape[element.parent], element.tag, element.classes), len(shapes) + 1))
-    is_named = elements[winner].classes or elements[winner].tag == "section"
-    own = np.flatnonzero((weights > 0) & ((np.array(shape)[homes] == shape[winner]) if is_named else homes == winner))
-    first, last = int(own[0]), int(own[-1])
-    usual = {(elements[lines[i].element].tag, elements[lines[i].element].classes) for i in own}
+    titles, best = [i for i, block in enumerate(blocks) if block.tag == "h1"], elements[winner]
+    has_parts = best.classes or best.tag == "section" or (best.parent and best.parent in homes[titles])
+    own = np.flatnonzero(dense & (np.array(shape)[homes] == shape[winner] if has_parts else homes == winner))
+    usual = {(blocks[i].tag, blocks[i].classes) for i in own}
 
     def continues(line: int, edge: int) -> bool:
-        element = elements[lines[line].element]
-        return homes[line] == homes[edge] and (element.tag in PROSE or (element.tag, element.classes) in usual)
+        block, at_home = blocks[line], homes[line] == homes[edge]
+        is_cell = block.tag in ("td", "th") and homes[edge] and not at_home
+        return is_cell or (at_home and (block.tag in PROSE or (block.tag, block.classes) in usual))
 
-    first = min((i for i in range(elements[homes[first]].first_line, first) if continues(i, first)), default=first)
-    last = max((i for i in range(last, elements[homes[last]].end_line) if continues(i, last)), default=last)
-    titles = [i for i in range(max(first - 3, 0), first) if elements[lines[i].element].tag == "h1"]
-    has_title = any(elements[line.element].tag == "h1" for line in lines[first : last + 1])
-    return [*([] if has_title else titles[-1:]), *range(first, last + 1)]
+    first, last = int(own[0]), int(own[-1])
+    first = min(i for i in range(elements[homes[first]].first_line, first + 1) if continues(i, first))
+    last = max(i for i in range(last, elements[homes[last]].end_line) if continues(i, last))
+    title = [i for i in titles if first - 3 <= i <= last][-1:]
+    return sorted({*title, *range(first, last + 1)})
 
 
-def _is_link_list(line: Line, elements: list[Element]) -> bool:
-    """Whether a line is mostly links, without being a paragraph or a heading."""
-    tag = elements[line.element].tag
-    return 2 * line.link_chars > len(line.text) and tag != "p" and tag not in HEADINGS
+def _is_link_list(line: Line, tag: str) -> bool:
+    """Whether a line is mostly links. A paragraph or heading must be made of several links and hardly anything else."""
+    if tag == "p" or tag in HEADINGS:
+        return line.tags > 3 and 4 * line.link_chars > 3 * len(line.text)
+    return 2 * line.link_chars > len(line.text)
