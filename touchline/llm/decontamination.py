@@ -16,7 +16,7 @@ from touchline.llm.arrays import list_column, run_bounds, text_slices
 from touchline.llm.qgram_filter import MatchRule, QGramIndex
 from touchline.llm.tables import row_key, texts_of, without
 
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 
 _MATCH = ["item_id", "start", "end", "edits"]
 

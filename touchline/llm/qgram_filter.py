@@ -94,7 +94,7 @@ class QGramIndex:
         hashes = self._hash(self._chars)[places]
         order = np.argsort(hashes)
         self._places, self._hashes = places[order], hashes[order]
-        self._shift = np.uint32(32 - min(len(places).bit_length() + 5, 24))
+        self._shift = np.uint32(32 - min(len(places).bit_length() + 5, 23))
         per_slot = np.bincount(self._hashes >> self._shift, minlength=1 << (32 - int(self._shift)))
         self._occupied, self._slots = per_slot > 0, bounds_of(per_slot).astype(np.int32)
 
