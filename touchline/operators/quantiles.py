@@ -33,8 +33,8 @@ def exact_quantiles(
     groups, in_bracket = sizes.agg(F.count("*"), F.coalesce(F.max("count"), F.lit(0))).first()
 
     target = [*keys, "_level"]
-    # Equal values must spread over the salts too. Which salt a row meets does not change what it is joined with.
-    spread_by = F.monotonically_increasing_id()
+    # Equal values must spread over the salts too. A row's partition does that, and is the same in a retried task.
+    spread_by = F.spark_partition_id()
     candidates = values.withColumn("_level", F.explode(F.lit(sorted(set(levels.values())))))
     bracketed = candidates.withColumns({"_low": F.lit(float("-inf")), "_high": F.lit(float("inf"))})
     while in_bracket > sort_rows:
