@@ -6,9 +6,11 @@ from itertools import combinations
 
 import pytest
 
+from tests.brute_force import read_rows
 from tests.llm.corpus import documents, odd_rows, words
 from touchline.llm.components import connected_components
 from touchline.llm.jaccard import JaccardJoin, drop_near_duplicates
+from touchline.llm.queries import near_duplicate_groups
 from touchline.session import local_table
 
 
@@ -74,6 +76,13 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 3, 900, 901, 902, 903, 904, 905]
 
 
+def test_the_query_equals_brute_force(spark, small_folder):
+    rows = [(row["doc_id"], row["text"]) for row in read_rows(small_folder, "documents")]
+    label = smallest_reachable(dict(rows), links_by_brute_force(rows, 3, 90))
+    expected = [(doc_id, len(shingles(text, 3)), label[doc_id]) for doc_id, text in rows]
+    assert sorted(near_duplicate_groups(spark, small_folder).collect()) == sorted(expected)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert JaccardJoin(documents(spark, [])).groups().collect() == []
 

@@ -1,11 +1,16 @@
 """The suffix sort against a plain one, and the removal of repeats against a set of all windows."""
 
+import hashlib
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.brute_force import read_rows
 from tests.llm.corpus import documents, odd_rows, prose
+from touchline.llm.queries import repeated_passages
 from touchline.llm.repeats import remove_repeats
 from touchline.llm.suffix_array import common_prefixes, smaller_than_successor, suffix_array
 
@@ -28,7 +33,8 @@ def removal_by_brute_force(rows, window):
         data = (text or "").encode()
         gone = np.zeros(len(data) + 2, bool)
         for start in range(len(data) - window + 1):
-            gone[start + 1 : start + 1 + window] |= data[start : start + window] in seen
+            if data[start : start + window] in seen:
+                gone[start + 1 : start + 1 + window] = True
             seen.add(data[start : start + window])
         spans = np.flatnonzero(np.diff(gone)).reshape(-1, 2).tolist()
         results[doc_id] = (doc_id, len(data), spans, np.frombuffer(data, np.uint8)[~gone[1:-1]].tobytes())
@@ -41,11 +47,21 @@ def test_removal_equals_brute_force(spark, window, shard_segments):
     texts = [f"{prose(n % 7, 100 + n)} {passage[n % 5 * 9 :]}{prose(n % 4, 200 + n)}" for n in range(25)]
     texts += [f"{prose(5, 300 + n)}{line}{n % 3}{prose(4, 400 + n % 6)}" for n in range(25)]
     texts += ["a" * 99, "a" * 100, "a" * 101, "ab" * 700, "ñ" * 333, passage[:50], passage[50:], passage * 3]
-    rows = [*zip(range(40, -40, -1), texts, strict=False), *odd_rows(30_000 if shard_segments > 50 else 300)]
+    texts += [f"{n}é "[: 1 + n % 4] * (window // (1 + n % 4) + n) for n in range(1, 40)]
+    texts += ["".join(random.Random(n).choices([chr(0x100 + n), "-"], [9, 1], k=2 * window)) for n in range(40)]
+    rows = [*zip(range(80, -80, -1), texts, strict=False), *odd_rows(30_000 if shard_segments > 50 else 300)]
     found = remove_repeats(documents(spark, rows), window, shard_segments).collect()
     found = [(row.doc_id, row.n_bytes, list(map(list, row.removed)), bytes(row.kept)) for row in found]
     assert sorted(found, key=str) == removal_by_brute_force(rows, window)
 
 
+def test_the_query_equals_brute_force(spark, medium_folder):
+    rows = [(row["doc_id"], row["text"]) for row in read_rows(medium_folder, "documents")]
+    assert sorted(repeated_passages(spark, medium_folder).collect()) == sorted(
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in removal_by_brute_force(rows, 100)
+    )
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

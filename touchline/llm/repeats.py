@@ -109,6 +109,10 @@ def _segments(window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch])
         hashes, anchors = _anchors(data, window, anchor_bytes)
         stops = np.maximum(bounds[1:] - window + 1, bounds[:-1])
         edges = np.unique(np.concatenate([run_bounds(anchors), bounds, stops]))
+        # In periodic text a run outlasts its anchor's first occurrence, and may repeat its own windows. A cut
+        # there gives each such segment a rival, so that it reaches a suffix array.
+        passed = np.append(np.flatnonzero(hashes[: len(anchors)] == anchors) + 1, len(data))
+        edges = np.union1d(edges, passed[np.searchsorted(passed, edges[:-1], "right")])
         rows = np.searchsorted(bounds, edges[:-1], "right") - 1
         parts = np.where(edges[:-1] < stops[rows], -(-np.diff(edges) // window), 0)
         run = owners(bounds_of(parts))
