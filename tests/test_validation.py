@@ -10,13 +10,14 @@ from tests import brute_force
 from tests.builders import simulate_league
 from tests.comparing import assert_same_table, rows_of, run_sql
 from touchline.models.full import ModelSettings
+from touchline.models.inputs import finished_inputs
 from touchline.operators.splits import holdout_role
 from touchline.plans import validation
 from touchline.plans.baselines import MODEL_NAMES, run_trial
 from touchline.queries import shared_sql as sql
 from touchline.queries import training
 from touchline.sources.exports import read_match_data
-from touchline.vocabulary import PROBABILITIES
+from touchline.vocabulary import PROBABILITIES, QUARTER_HOURS
 
 MINUTE = 10
 PRECISE = ModelSettings(tolerance=1e-10)
@@ -87,12 +88,21 @@ def test_the_forest_searches_its_grid_however_few_the_matches(spark, inputs, tmp
     ],
     ids=lambda query: query.__name__,
 )
-def test_with_two_thousand_matches_a_baseline_beats_guessing_at_minute_75(spark, large_folder, query):
-    rows = query(spark, large_folder).where("minute = 75").collect()
-    trained = Counter(row.true_outcome for row in rows if row.role == "train")
-    tests, commonest = [row for row in rows if row.role == "test"], max(trained, key=trained.get)
+def test_a_baseline_query_predicts_every_finished_match_at_each_quarter_hour(spark, small_folder, query):
+    expected = [(row["game_id"], at, row["outcome"]) for row in Matches(small_folder).rows for at in QUARTER_HOURS]
+    predicted = query(spark, small_folder).where("predicted_outcome IN (-1, 0, 1) AND role IN ('train', 'test')")
+    assert rows_of(predicted, "game_id", "minute", "true_outcome") == sorted(expected)
+
+
+def test_with_two_thousand_matches_every_model_beats_guessing_at_minute_75(spark, large_folder, tmp_path):
+    predictions, _ = run_trial(finished_inputs(*read_match_data(spark, large_folder)), str(tmp_path), minutes=[75])
+    rows = predictions.collect()
+    trained = Counter(row.true_outcome for row in rows if row.role == "train" and row.model == "bayesian")
     assert trained.total() >= 2_000
-    assert sum(r.predicted_outcome == r.true_outcome for r in tests) > sum(r.true_outcome == commonest for r in tests)
+    for model in MODEL_NAMES:
+        tests = [row for row in rows if row.role == "test" and row.model == model]
+        guessed = sum(row.true_outcome == max(trained, key=trained.get) for row in tests)
+        assert sum(row.predicted_outcome == row.true_outcome for row in tests) > guessed, model
 
 
 def test_the_comparison_judges_all_models_on_the_same_matches(spark, small_folder):
