@@ -18,7 +18,7 @@ from touchline.llm.tables import texts_of
 MODEL_FILE = "piece_bpe_32k.model"
 
 # The text that shares one lattice. More of it has more words in common, and takes more memory.
-LATTICE_BYTES = 2 << 20
+LATTICE_BYTES = 1 << 19
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
