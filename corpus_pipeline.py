@@ -14,7 +14,7 @@ from touchline.llm.pieces import load_vocabulary, sample_segmentations
 from touchline.llm.pii import redact_personal_data
 from touchline.llm.quality_classifier import fit_quality_model, keep_good_documents
 from touchline.llm.queries import training_labels
-from touchline.llm.tables import materialize
+from touchline.llm.tables import materialize, unused_name
 from touchline.sources.tables import read_table
 
 
@@ -35,11 +35,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring ``n_chars`` up to date. A null text stays null."""
-    redacted = redact_personal_data(docs)
+    """Replace personal data by placeholders, and adjust ``n_chars`` to match. Other rows stay as they are."""
     if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+        return redact_personal_data(docs)
+    before = unused_name(docs, "length_before")
+    redacted = redact_personal_data(docs.withColumn(before, F.length("text")))
+    growth = F.zeroifnull(F.length("text") - F.col(before))
+    return redacted.withColumn("n_chars", F.col("n_chars") + growth).drop(before)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
