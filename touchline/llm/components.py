@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import materialize, parallelism
+from touchline.llm.tables import join_back, materialize, parallelism
 
 BUCKET_LINKS = 500_000
 
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, bucket_links: int = BUCKET_LINKS) ->
     buckets = max(parallelism(links), links.count() // bucket_links + 1)
     while not _are_stars(links):
         upward = links.groupBy(F.col("child").alias("parent")).agg(F.min("parent").alias("grandparent"))
-        jumped = links.join(upward, "parent", "left").select(
+        jumped = join_back(links, upward, "parent", "left").select(
             "child",
             F.coalesce("grandparent", "parent").alias("parent"),
             F.pmod(F.xxhash64("child"), F.lit(buckets)).alias("bucket"),

@@ -23,7 +23,16 @@ from touchline.llm.pii_patterns import (
     context_words,
     may_identify,
 )
-from touchline.llm.tables import broadcast_if_small, materialize, row_key, spread, texts_of, unused_name, whole_text
+from touchline.llm.tables import (
+    broadcast_if_small,
+    join_back,
+    materialize,
+    row_key,
+    spread,
+    texts_of,
+    unused_name,
+    whole_text,
+)
 
 # Words that announce a credential.
 SECRET_CUES = dict.fromkeys(("password", "passwd", "secret", "token", "apikey", "api key"), "secret")
@@ -73,7 +82,7 @@ def bootstrap(docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstr
     entities = materialize(_seed_entities(mentions, seeds, settings.cues), "entities")
     for number in range(1, settings.rounds + 1):
         best = F.max(F.struct("confidence", "kind")).alias("best")
-        offered = edges.join(_score_patterns(edges, entities, settings), "pattern").groupBy("value").agg(best)
+        offered = join_back(edges, _score_patterns(edges, entities, settings), "pattern").groupBy("value").agg(best)
         new = offered.join(entities, "value", "left_anti").select("value", "best.kind", "best.confidence")
         new = materialize(new.withColumn("round", F.lit(number)), "entities")
         if new.isEmpty():

@@ -32,7 +32,7 @@ from touchline.llm.arrays import (
     text_slices,
 )
 from touchline.llm.suffix_array import common_prefixes, suffix_array
-from touchline.llm.tables import materialize, parallelism, texts_of
+from touchline.llm.tables import join_back, materialize, parallelism, texts_of
 
 SHARD_SEGMENTS = 8192
 
@@ -86,7 +86,7 @@ def _fold_segments(pieces: DataFrame, window: int, anchor_bytes: int) -> tuple[D
     schema = "rank long, text_hash long, offset int, start int, length int, anchor long, content long"
     segments = pieces.mapInArrow(partial(_segments, window, anchor_bytes), schema)
     recurring = segments.groupBy("anchor").count().where("count > 1").select("anchor")
-    segments = materialize(segments.join(recurring, "anchor"), "segments")
+    segments = materialize(join_back(segments, recurring, "anchor"), "segments")
     first = F.min(F.struct(*_DOCUMENT, "start", "length", "offset")).alias("first")
     firsts = materialize(segments.groupBy("anchor", "content").agg(first).select("anchor", "first.*"), "first-segments")
 
@@ -94,7 +94,7 @@ def _fold_segments(pieces: DataFrame, window: int, anchor_bytes: int) -> tuple[D
     copies = copies.select(*_DOCUMENT, "start", (F.col("start") + F.col("length")).alias("end")).distinct()
     contested = firsts.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
     wanted = F.collect_list(F.struct("anchor", "rivals", "start", "length")).alias("wanted")
-    requests = firsts.join(contested, "anchor").groupBy(_PIECE).agg(wanted)
+    requests = join_back(firsts, contested, "anchor").groupBy(_PIECE).agg(wanted)
     cut = "transform(wanted, w -> struct(w.anchor, w.rivals, w.start, substring(text, w.start - offset + 1, w.length)))"
     rivals = pieces.join(requests, _PIECE).dropDuplicates(_PIECE).select(*_DOCUMENT, F.inline(F.expr(cut)))
     return copies, materialize(rivals.toDF(*_DOCUMENT, "anchor", "rivals", "offset", "text"), "rival-segments")

@@ -64,6 +64,15 @@ def broadcast_if_small(table: DataFrame, size: int | None = None) -> DataFrame:
     return F.broadcast(table) if (table.count() if size is None else size) <= BROADCAST_ROWS else table
 
 
+def join_back(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate by the same keys, in a way that lets adaptive execution split a hot key.
+
+    It splits only joins whose sides both come straight from a shuffle. Passing the aggregate through a generator
+    hides that it is partitioned by the keys already.
+    """
+    return rows.join(summary.select(F.inline(F.array(F.struct("*")))), keys, how)
+
+
 def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose ``key`` is not in the one column of ``unwanted``."""
     name = unused_name(docs, "unwanted")
