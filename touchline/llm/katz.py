@@ -18,26 +18,28 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import (
+    HashIndex,
     binary_column,
     bounds_of,
     bytes_of,
     chain,
     ranges,
+    rough_order,
     run_bounds,
     slice_bounds,
     text_slices,
     word_hashes,
 )
 from touchline.llm.tables import materialize, parallelism, texts_of
+from touchline.session import cached
 from touchline.workspace import child, new_folder, read_note, scratch_folder, write_note
 
 # The text that one task works on at a time, and the model entries that one task holds.
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 4 << 20
 SHARD_ENTRIES = 500_000
 
 # A large corpus is scored in this many turns, each of which releases its shuffle files.
@@ -47,6 +49,7 @@ SCORING_TURNS = 6
 BOUNDARY = np.uint64(0x5BD1E9955BD1E995)
 
 _ENTRY = np.dtype([("key", "u8"), ("log_prob", "f8"), ("log_backoff", "f8"), ("word_count", "i8")])
+_PACKED = "shard long, records binary"
 _NOTE = "_model.json"
 
 
@@ -70,7 +73,8 @@ class KatzModel:
 
     def entries(self, spark: SparkSession) -> DataFrame:
         """``n``, ``key``, ``count``, and the base-10 ``log_prob`` and ``log_backoff`` of every n-gram."""
-        return spark.read.schema("key long, count long, log_prob double, log_backoff double, n int").parquet(self.folder)
+        schema = "key long, count long, log_prob double, log_backoff double, n int"
+        return spark.read.schema(schema).parquet(self.folder)
 
 
 def fit_katz(
@@ -129,19 +133,24 @@ def score_texts(docs: DataFrame, model: KatzModel, chunk_bytes: int = CHUNK_BYTE
     row, other columns are ignored, and an empty table gives an empty result.
     """
     cores, chunks, entries = parallelism(docs), _chunks_for(docs, chunk_bytes), model.entries(docs.sparkSession)
-    shards = max(cores, entries.count() // SHARD_ENTRIES + 1)
+    turns = min(SCORING_TURNS, math.ceil(chunks / (4 * cores)))
+    # With a shard per chunk of a turn, no shard is asked for more n-grams than one chunk has.
+    shards = max(math.ceil(chunks / turns), entries.count() // SHARD_ENTRIES + 1)
     entries = entries.selectExpr("key", "log_prob", "log_backoff", "IF(n = 1, count, 0) AS word_count")
-    held = entries.mapInArrow(partial(_pack_entries, shards), "shard long, records binary").groupBy("shard")
     texts = texts_of(docs).withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
-    turns, scored = min(SCORING_TURNS, math.ceil(chunks / (4 * cores))), []
-    for turn in range(turns):
-        chunked = texts.where(F.col("chunk") % turns == turn).repartition("chunk").distinct().groupBy("chunk")
-        asked = chunked.applyInArrow(lambda rows: _ask(rows, model.order, shards), "shard long, records binary, asker long")
-        answers = asked.groupBy("shard").cogroup(held).applyInArrow(_answer, "asker long, records binary")
-        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        scores = chunked.cogroup(answers.groupBy("asker")).applyInArrow(lambda a, b: _evaluate(a, b, model), schema)
-        scored.append(materialize(scores, "scores"))
-    return reduce(DataFrame.union, scored)
+    with cached(entries.mapInArrow(partial(_pack_entries, shards), _PACKED)) as packed:
+        shares = (texts.where(F.col("chunk") % turns == turn) for turn in range(turns))
+        return reduce(DataFrame.union, (materialize(_score(own, packed, shards, model), "scores") for own in shares))
+
+
+def _score(texts: DataFrame, packed: DataFrame, shards: int, model: KatzModel) -> DataFrame:
+    """Each chunk asks the shards for its n-grams, and is evaluated with the entries that they answer with."""
+    chunks = texts.repartition("chunk").distinct().groupBy("chunk")
+    asked = chunks.applyInArrow(lambda chunk: _ask(chunk, model.order, shards), f"{_PACKED}, asker long")
+    at_shards = asked.groupBy("shard").cogroup(packed.groupBy("shard"))
+    answers = at_shards.applyInArrow(_answer, "asker long, records binary").groupBy("asker")
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    return chunks.cogroup(answers).applyInArrow(lambda chunk, entries: _evaluate(chunk, entries, model), schema)
 
 
 def _chunks_for(docs: DataFrame, chunk_bytes: int) -> int:
@@ -156,7 +165,7 @@ def _discounted_counts(texts: DataFrame, n: int, min_count: int, up_to: int, sha
     """
     turns, parts = max(1, n - 1), []
     for turn in range(turns):
-        packed = texts.mapInArrow(partial(_count_locally, n, turn, turns, shards), "shard long, records binary")
+        packed = texts.mapInArrow(partial(_count_locally, n, turn, turns, shards), _PACKED)
         schema = "key long, context long, suffix long, count long, grams long"
         counted = packed.groupBy("shard").applyInArrow(lambda rows: _count_shard(rows, n, min_count), schema)
         parts.append(materialize(counted, path=child(scratch, f"counts-{n}-{turn}")))
@@ -171,7 +180,7 @@ def _discounted_counts(texts: DataFrame, n: int, min_count: int, up_to: int, sha
 def _with_backoff(shorter: DataFrame, grams: DataFrame) -> DataFrame:
     """The shorter n-grams with their ``backoff`` weight as contexts of ``grams``, and the ``total`` to divide by."""
     followers = grams.join(shorter.select(F.col("key").alias("suffix"), "prob"), "suffix")
-    seen = followers.groupBy(F.col("context").alias("key")).agg(F.sum("mass").alias("mass"), F.sum("prob").alias("below"))
+    seen = followers.groupBy("context").sum("mass", "prob").toDF("key", "mass", "below")
     total = F.col("count") + (F.col("count") - F.col("mass") < 1e-6).cast("long")
     backoff = F.coalesce((1 - F.col("mass") / total) / (1 - F.col("below")), F.lit(1.0))
     return shorter.join(seen, "key", "left").withColumns({"total": total, "backoff": backoff})
@@ -202,7 +211,8 @@ class _Tokens:
 
     def keys(self, n: int, places: np.ndarray) -> np.ndarray:
         """The keys of the n-grams that end at the places."""
-        return reduce(chain, (self.stream[places - back] for back in reversed(range(n))))
+        windows = max(len(self.stream) - n + 1, 0)
+        return reduce(chain, (self.stream[shift : shift + windows] for shift in range(n))).take(places - (n - 1))
 
 
 def _gram_type(n: int) -> np.dtype:
@@ -228,12 +238,14 @@ def _count_locally(
         places = tokens.ending(n)
         keys = tokens.keys(n, places)
         due = np.flatnonzero(keys.astype(np.uint16) % turns == turn)
-        due = due[np.argsort(keys[due])]
-        runs = run_bounds(keys[due])
-        distinct = due[runs[:-1]]
+        due = due.take(rough_order(keys.take(due)))
+        runs = run_bounds(keys.take(due))
+        distinct = due.take(runs[:-1])
         records = np.empty(len(distinct), _gram_type(n))
-        records["words"], records["count"] = tokens.stream[places[distinct, None] + np.arange(1 - n, 1)], np.diff(runs)
-        yield pa.record_batch(_pack(records, keys[distinct], shards))
+        records["count"], ends = np.diff(runs), places.take(distinct)
+        for word in range(n):
+            records["words"][:, word] = tokens.stream.take(ends - (n - 1 - word))
+        yield pa.record_batch(_pack(records, keys.take(distinct), shards))
 
 
 def _count_shard(rows: pa.Table, n: int, min_count: int) -> pa.Table:
@@ -279,36 +291,34 @@ def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
     """For each chunk that asked, the entries that the shard has of its n-grams."""
     entries = _unpack(shard, _ENTRY)
     asked, bounds = bytes_of(questions["records"])
-    found = _find(entries, asked.view(np.uint64))
+    found = HashIndex(entries["key"]).find(asked.view(np.uint64))
     hits = np.flatnonzero(found >= 0)
     records = binary_column(entries.take(found[hits]), np.searchsorted(hits, bounds // 8))
     return pa.table({"asker": questions["asker"], "records": records})
 
 
-def _find(entries: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The place of each key among the entries, or -1."""
-    return pc.index_in(pa.array(keys), value_set=pa.array(entries["key"])).fill_null(-1).to_numpy()
-
-
 def _evaluate(chunk: pa.Table, answers: pa.Table, model: KatzModel) -> pa.Table:
     tokens, entries = _Tokens.of(chunk["text"]), _unpack(answers, _ENTRY)
+    index = HashIndex(entries["key"])
     entry_at = {n: np.full(len(tokens.stream), -1, np.int32) for n in range(2, model.order + 1)}
     for n, found in entry_at.items():
         places = tokens.ending(n)
-        found[places] = _find(entries, tokens.keys(n, places))
-    entry_at[1] = _find(entries, tokens.stream)
+        found[places] = index.find(tokens.keys(n, places))
+    entry_at[1] = index.find(tokens.stream)
     # The last entry answers for all that the model lacks: it is the unknown word, and as a context it is neutral.
-    entries = np.append(entries, np.array((0, model.unknown_log_prob, 0.0, 0), _ENTRY))
+    absent = {"log_prob": model.unknown_log_prob, "log_backoff": 0.0, "word_count": 0}
+    log_probs, log_backoffs, word_counts = (np.append(entries[name], value) for name, value in absent.items())
 
     def log_prob(n: int, places: np.ndarray) -> np.ndarray:
-        found = entry_at[n][places]
-        values = entries["log_prob"][found]
+        found = entry_at[n].take(places)
+        values = log_probs.take(found)
         if n > 1:
-            unseen = places[found < 0]
-            values[found < 0] = entries["log_backoff"][entry_at[n - 1][unseen - 1]] + log_prob(n - 1, unseen)
+            unseen = np.flatnonzero(found < 0)
+            contexts = entry_at[n - 1].take(places[unseen] - 1)
+            values[unseen] = log_backoffs.take(contexts) + log_prob(n - 1, places[unseen])
         return values
 
-    counts = entries["word_count"][entry_at[1][1:]]
+    counts = word_counts.take(entry_at[1][1:])
     per_token = {
         "n_known": (counts > 0).astype(np.int64),
         "base_score": np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1))),
