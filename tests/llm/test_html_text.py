@@ -40,6 +40,9 @@ LAYOUTS = [
     "<div>{title}<div>{first}</div><div>{second}</div></div><div><p>{note}</p></div>",
     "<div>{title}{first}{second}</div><div>{flat}{flat}{flat}</div><div><p>{menu}</p></div>",
     "<main><header>{title}<p>By nobody</p></header><div class=a>{first}</div><div class=b>{second}</div><p>{menu}",
+    "<p>{note}</p>{title}{first}{second}<h3>Your say</h3><div class=x>{note}</div><div class=y>{note}</div>",
+    "<div><h1><a href=/>Site</a></h1></div><div>{title}<div class=q>{first}{second}</div></div><div>{flat}{flat}{flat}",
+    "<article>{title}{first}<div class=cookiebar>{note}</div>{second}<ol class=commentlist><li>{note}</ol></article>",
     "{links}{title}{first}<script>var a = '<p>';</script><p hidden>{note}</p>{second}"
     "<form>{note}</form><div>© Us</div>",
 ]

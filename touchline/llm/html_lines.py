@@ -18,13 +18,15 @@ CONTAINERS = frozenset(
 )
 BLOCKS = PROSE | FURNITURE | CONTAINERS | {"br", "hr"}
 
-# Words by which a class, id or role marks page furniture.
+# Words by which a class, id or role marks page furniture, and stems that do so even within a longer word.
 FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer
-    gdpr header legal login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup
-    promo recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
+    """ad adbox ads adsbygoogle adslot alert alertdialog byline complementary consent contentinfo copyright cta dialog
+    disclaimer discussion disqus feedback foot gdpr header legal login masthead modal nav navbar navigation notice
+    overlay pager pagination popup rail recommended related replies reply respond search share sharing side signup
+    social subscribe toolbar topbar topnav widget""".split()
+)
+FURNITURE_STEMS = re.compile(
+    "advert|banner|breadcrumb|comment(?!ary)|cookie|footer|menu|newsletter|promo|sidebar|sponsor"
 )
 
 # Start tags that end an open element of these kinds.
@@ -71,7 +73,7 @@ def read_lines(html: str) -> tuple[list[Line], list[Element]]:
 def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
     words = (word.lower() for name in names if not _STATE_CLASS.search(name) for word in _NAME_WORD.findall(name))
-    return tag in FURNITURE or not FURNITURE_WORDS.isdisjoint(words)
+    return tag in FURNITURE or any(word in FURNITURE_WORDS or FURNITURE_STEMS.search(word) for word in words)
 
 
 class _LineReader(HTMLParser):

@@ -22,12 +22,13 @@ SMOOTHING_LINES = 1.0
 # A ratio of this many characters per tag is plainly prose; longer lines say nothing more.
 PROSE_RATIO = 200
 
-# Text in an article or main element, or beside the title, counts this much more than text elsewhere.
+# Text in an article or main element, or right below the title, counts this much more than text elsewhere.
 MARKED_WEIGHT = 4
 
 # Less text than this is no article, unless it is marked as prose or is all that the page has.
 LEAST_LOOSE_CHARS = 80
 
+_TITLE_REACH = 3
 _MARKED = ("article", "main")
 _ARTICLE_HEAD = re.compile(r"(?:article|entry|post|story)[-_]*head", re.IGNORECASE)
 
@@ -61,7 +62,8 @@ def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
     dense = (smoothed >= cluster_threshold(smoothed)) & (ratios > 0)
     if not dense.any():
         return ""
-    return "\n".join(lines[i].text for i in _content_region(lines, elements, chars * dense) if eligible[i])
+    titles = [i for i, line in enumerate(lines) if elements[line.element].tag == "h1" and eligible[i]]
+    return "\n".join(lines[i].text for i in _content_region(lines, elements, chars * dense, titles) if eligible[i])
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -112,7 +114,9 @@ def _furniture(elements: list[Element], chars: np.ndarray) -> np.ndarray:
     return np.array(in_furniture) | (np.array(in_head) & [element.tag not in HEADINGS for element in elements])
 
 
-def _content_region(lines: list[Line], elements: list[Element], weights: np.ndarray) -> Sequence[int]:
+def _content_region(
+    lines: list[Line], elements: list[Element], weights: np.ndarray, titles: list[int]
+) -> Sequence[int]:
     """The lines of the container with the most weight, widened to the article that it is a part of."""
     container = [0]
     for number, element in enumerate(elements[1:], 1):
@@ -121,19 +125,25 @@ def _content_region(lines: list[Line], elements: list[Element], weights: np.ndar
     blocks = [elements[line.element] for line in lines]
     homes, marked = np.array(container)[[line.element for line in lines]], _enclosing(elements, _MARKED)
     favoured = marked > 0
-    favoured[[home for home, block in zip(homes, blocks, strict=True) if block.tag == "h1" and home]] = True
+    for title in (title for title in titles if not lines[title].link_chars):
+        favoured[homes[title + weights[title : title + _TITLE_REACH + 1].argmax()]] = True
     winner = int((np.bincount(homes, weights, len(elements)) * np.where(favoured, MARKED_WEIGHT, 1)).argmax())
     if marked[winner]:
         return range(elements[marked[winner]].first_line, elements[marked[winner]].end_line)
-    region = _unmarked_article(blocks, elements, homes, weights > 0, winner)
+    region = _unmarked_article(blocks, elements, homes, weights, winner, titles)
     is_loose = np.count_nonzero(weights[region]) < len(lines) and not any(blocks[i].tag in PROSE for i in region)
     return [] if is_loose and weights[region].sum() < LEAST_LOOSE_CHARS else region
 
 
 def _unmarked_article(
-    blocks: list[Element], elements: list[Element], homes: np.ndarray, dense: np.ndarray, winner: int
+    blocks: list[Element],
+    elements: list[Element],
+    homes: np.ndarray,
+    weights: np.ndarray,
+    winner: int,
+    titles: list[int],
 ) -> list[int]:
-    """The span of the winner's dense lines, with the prose at both its ends and the title before it.
+    """The span of the winner's dense lines, with the prose at both its ends, from its title on.
 
     Containers that are built like the winner are further parts of the article, if they have a class, are sections,
     or share the container of the title.
@@ -141,9 +151,10 @@ def _unmarked_article(
     shapes, shape = {}, [0]
     for element in elements[1:]:
         shape.append(shapes.setdefault((shape[element.parent], element.tag, element.classes), len(shapes) + 1))
-    titles, best = [i for i, block in enumerate(blocks) if block.tag == "h1"], elements[winner]
+    best, is_prose = elements[winner], np.array([block.tag in PROSE for block in blocks])
     has_parts = best.classes or best.tag == "section" or (best.parent and best.parent in homes[titles])
-    own = np.flatnonzero(dense & (np.array(shape)[homes] == shape[winner] if has_parts else homes == winner))
+    weights = weights * (np.array(shape)[homes] == shape[winner] if has_parts else homes == winner)
+    own = np.flatnonzero(weights * is_prose if 2 * weights[is_prose].sum() > weights.sum() else weights)
     usual = {(blocks[i].tag, blocks[i].classes) for i in own}
 
     def continues(line: int, edge: int) -> bool:
@@ -154,8 +165,11 @@ def _unmarked_article(
     first, last = int(own[0]), int(own[-1])
     first = min(i for i in range(elements[homes[first]].first_line, first + 1) if continues(i, first))
     last = max(i for i in range(last, elements[homes[last]].end_line) if continues(i, last))
-    title = [i for i in titles if first - 3 <= i <= last][-1:]
-    return sorted({*title, *range(first, last + 1)})
+    while last > own[0] and blocks[last].tag in HEADINGS:
+        last -= 1
+    middle = np.searchsorted(np.cumsum(weights), weights.sum() / 2)
+    title = [i for i in titles if first - _TITLE_REACH <= i <= middle][-1:]
+    return sorted({*title, *range(max([first, *title]), last + 1)})
 
 
 def _is_link_list(line: Line, tag: str) -> bool:
