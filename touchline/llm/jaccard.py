@@ -1,9 +1,10 @@
 """An exact Jaccard self-join on word shingles, by size-banded tiles and bitmap signatures.
 
 1. Documents with the same set are folded into one representative.
-2. Similar sets share one of their rarest shingles (the prefix filter). Sets that are chained by such shingles
-   form a *neighbourhood*; most sets have none and leave here. No link crosses neighbourhoods.
-3. A neighbourhood is cut into bands of set size, and a band into blocks of bounded weight. One or two blocks
+2. A set with too many shingles of its own has no partner. A share of the hashes proves that for most sets.
+3. Among the others, similar sets share one of their rarest shingles (the prefix filter). Sets that are chained by
+   such shingles form a *neighbourhood*, and no link crosses neighbourhoods.
+4. A neighbourhood is cut into bands of set size, and a band into blocks of bounded weight. One or two blocks
    make a *tile*, which one task compares by bitmaps and then exactly (:mod:`touchline.llm.jaccard_tiles`).
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit hashes. Nothing else is approximate.
@@ -16,24 +17,25 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import binary_column, bounds_of, list_column, text_slices
+from touchline.llm.arrays import bounds_of, list_column, text_slices
 from touchline.llm.components import connected_components
 from touchline.llm.jaccard_tiles import Tile, shingle_sets
-from touchline.llm.tables import broadcast_if_small, materialize, texts_of, without
+from touchline.llm.tables import broadcast_if_small, join_back, materialize, texts_of, without
 
 # A block holds about this many shingles. A set weighs at least LIGHTEST_SET, which bounds a block's rows too.
 BLOCK_SHINGLES = 1_000_000
 LIGHTEST_SET = 500
 BAND_RATIO = 2.0
 
-# Shingles are ranked by frequency within a range of hashes that is this much wider than a prefix needs.
-RANKING_SLACK = 0.2
+# The share of all hashes that is searched for a set's own shingles exceeds the share that it needs by this much.
+# It only decides how many sets reach the exact count.
+PROBE_SLACK = 0.15
 
 _CELL = ["neighbourhood", "band"]
-_DETAILS = {"fingerprint": "binary", "probes": "array<long>", "shingles": "binary"}
+_DETAILS = {"fingerprint": "binary", "probes": "array<long>", "shingles": "array<long>"}
 
 
 class JaccardJoin:
@@ -57,17 +59,18 @@ class JaccardJoin:
         sets = materialize(self._describe(self._texts, "fingerprint").distinct(), "sets")
         firsts = sets.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
         representative = F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")).alias("representative")
-        joined = sets.join(firsts, "fingerprint", "left")
+        joined = join_back(sets, firsts, "fingerprint", "left")
         return materialize(joined.select("doc_id", "n_shingles", "set_id", representative), "members")
 
     def groups(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that a document can reach by links.
 
-        Each block first meets only the next one, which connects a crowd of near copies in linear time. Then
-        whatever lies outside a band's largest group meets all blocks, so that no connection is missed.
+        Each block first meets only the next one and its band's smallest id, the likely original, which connects a
+        crowd of near copies in linear time. Then whatever lies outside a band's largest group meets all blocks, so
+        that no connection is missed.
         """
         blocks = self._blocks
-        position = F.explode(F.sequence(F.col("block") - 1, F.col("block")))
+        position = F.expr("explode(IF(doc_id = hub, sequence(0, blocks), sequence(block - 1, block)))")
         chained = blocks.withColumns({"group": F.col("doc_id"), "tile": position})
         links = self._connect(chained.where("tile BETWEEN 0 AND greatest(blocks - 2, 0)"), "tile")
         found = connected_components(links.union(self.members.select("doc_id", "representative")))
@@ -83,7 +86,7 @@ class JaccardJoin:
         A crowd of near copies has quadratically many links. :meth:`groups` does not form them.
         """
         threshold = self._threshold
-        tiles = _meeting(self._blocks, F.sequence(F.lit(0), F.col("blocks") - 1)).groupBy(*_CELL, "low", "high")
+        tiles = self._filled(_meeting(self._blocks, F.sequence(F.lit(0), F.col("blocks") - 1)), "low", "high")
         schema = "left_id long, right_id long, shared long, total long"
         links = tiles.applyInArrow(lambda rows: Tile.of(rows, threshold).all_links(), schema)
         return links.where("left_id != right_id").selectExpr("left_id", "right_id", "shared / total AS jaccard")
@@ -96,37 +99,37 @@ class JaccardJoin:
         totals = partners.union(sizes).groupBy("representative").agg((F.sum("copies") - 1).alias("n_links"))
         return self.members.join(totals, "representative", "left").select("doc_id", "n_links").fillna(0, "n_links")
 
-    def _describe(self, texts: DataFrame, *details: str) -> DataFrame:
-        schema = ", ".join(["doc_id long, n_shingles long, set_id long", *(f"{d} {_DETAILS[d]}" for d in details)])
-        return texts.mapInArrow(partial(_describe_sets, self._width, self._threshold, details), schema)
+    def _describe(self, texts: DataFrame, detail: str) -> DataFrame:
+        schema = f"doc_id long, n_shingles long, set_id long, {detail} {_DETAILS[detail]}"
+        return texts.mapInArrow(partial(_describe_sets, self._width, self._threshold, detail), schema)
 
     def _least_overlap(self) -> Column:
         """The fewest shingles that a set shares with any partner, and so the size of its smallest one."""
         top, bottom = self._threshold.as_integer_ratio()
         return F.expr(f"(n_shingles * {top} + {bottom - 1}) DIV {bottom}")
 
-    def _neighbours(self) -> DataFrame:
-        """The shingles and the neighbourhood of every representative that may have a partner."""
-        prefix = F.col("n_shingles") - self._least_overlap() + 1
-        probes = self._describe(self._texts, "probes").select("set_id", F.explode("probes").alias("probe"))
-        counts = probes.groupBy("probe").agg(F.count("*").alias("uses"), F.min("set_id").alias("holder"))
-        # Probes that occur once are only tallied for their holder, under a null probe.
-        shared = F.when(F.col("uses") > 1, F.col("probe")).alias("probe")
-        census = materialize(counts.groupBy(shared, "holder").agg(F.sum("uses").alias("uses")), "census")
-
-        private = census.where("probe IS NULL").select(F.col("holder").alias("set_id"), F.col("uses").alias("private"))
-        sets = self.members.where("doc_id = representative AND n_shingles > 0").join(private, "set_id", "left")
-        wanted = sets.select("doc_id", "set_id", (prefix - F.coalesce("private", F.lit(0))).alias("open_places"))
-        wanted = broadcast_if_small(materialize(wanted.where("open_places > 0"), "wanted"))
+    @cached_property
+    def _sets(self) -> DataFrame:
+        """The ``shingles`` of the representatives that the probes cannot prove to be without a partner."""
+        probes = self._describe(self._texts, "probes").select("set_id", F.explode("probes").alias("shingle"))
+        own = _uses(probes).where("uses = 1").groupBy(F.col("holder").alias("set_id")).agg(F.count("*").alias("own"))
+        sets = self.members.where("doc_id = representative AND n_shingles > 0").join(own, "set_id", "left")
+        wanted = sets.where(F.col("n_shingles") - F.zeroifnull("own") >= self._least_overlap())
+        wanted = broadcast_if_small(materialize(wanted.select("doc_id", "set_id"), "wanted"))
         texts = self._texts.join(wanted, "doc_id", "left_semi").distinct()
-        sets = materialize(self._describe(texts, "probes", "shingles").join(wanted, ["doc_id", "set_id"]), "shingles")
+        return materialize(self._describe(texts, "shingles").join(wanted, ["doc_id", "set_id"]), "shingles")
 
-        uses = sets.select("set_id", "open_places", F.explode("probes").alias("probe")).join(census, "probe")
-        place = F.row_number().over(Window.partitionBy("set_id").orderBy("uses", "probe"))
-        rarest = uses.withColumn("place", place).where("place <= open_places")
+    def _neighbours(self) -> DataFrame:
+        """The neighbourhood of every set that has one of its rarest shingles in common with another."""
+        needed = self._least_overlap().alias("needed")
+        held = self._sets.select("set_id", needed, F.explode("shingles").alias("shingle"))
+        shared = join_back(held, _uses(held).where("uses > 1"), "shingle")
+        # The rarest shingle that two linked sets share has at least needed - 1 shared ones before it in this order.
+        place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("uses"), "shingle"))
+        rarest = shared.withColumn("place", place).where("place >= needed")
         found = connected_components(rarest.select("set_id", "holder"))
         found = found.union(found.select("component", "component").distinct()).toDF("set_id", "neighbourhood")
-        return sets.select("set_id", "doc_id", "n_shingles", "shingles").join(found, "set_id")
+        return self._sets.drop("shingles").join(found, "set_id")
 
     @cached_property
     def _blocks(self) -> DataFrame:
@@ -136,15 +139,15 @@ class JaccardJoin:
         banded = banded.withColumns(
             {"at_home": F.col("band") == home, "weight": F.greatest("n_shingles", F.lit(LIGHTEST_SET))}
         )
-        cells = banded.groupBy(_CELL).agg(self._blocks_for(F.sum("weight")).alias("blocks"))
-        return banded.join(cells, _CELL).withColumn("block", F.pmod("set_id", "blocks"))
+        hub = F.min("doc_id").alias("hub")
+        cells = banded.groupBy(_CELL).agg(self._blocks_for(F.sum("weight")).alias("blocks"), hub)
+        return materialize(join_back(banded, cells, _CELL).withColumn("block", F.pmod("set_id", "blocks")), "blocks")
 
     def _blocks_for(self, weight: Column) -> Column:
         return F.ceil(weight / self._block_shingles)
 
     def _tiles_outside_largest_group(self, sets: DataFrame) -> DataFrame:
         """Tiles that cover all pairs of a band, but for those within its largest group."""
-        sets = materialize(sets, "crowded")
         weights = sets.groupBy(*_CELL, "group").agg(F.sum("weight").alias("weight"))
         cells = weights.groupBy(_CELL).agg(
             F.max(F.struct("weight", "group"))["group"].alias("largest"),
@@ -154,12 +157,18 @@ class JaccardJoin:
         inside, inner, outer = F.col("group") == F.col("largest"), F.col("inner"), F.col("outer")
         block = F.when(inside, outer + F.pmod("set_id", inner)).otherwise(F.pmod("set_id", outer))
         partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-        return _meeting(sets.join(cells.where(outer > 0), _CELL).withColumn("block", block), partners).where("low < high")
+        blocks = join_back(sets, cells.where(outer > 0), _CELL).withColumn("block", block)
+        return _meeting(blocks, partners).where("low < high")
+
+    def _filled(self, tiles: DataFrame, *tile_keys: str) -> GroupedData:
+        """Tiles with the shingles of their sets, which travel in no earlier shuffle."""
+        filled = tiles.join(self._sets.select("doc_id", "set_id", "shingles"), ["doc_id", "set_id"])
+        return filled.repartition(*_CELL, *tile_keys).groupBy(*_CELL, *tile_keys)
 
     def _connect(self, tiles: DataFrame, *tile_keys: str) -> DataFrame:
-        threshold = self._threshold
-        grouped = tiles.select(*_CELL, *tile_keys, "doc_id", "group", "n_shingles", "shingles").groupBy(*_CELL, *tile_keys)
-        return grouped.applyInArrow(lambda rows: Tile.of(rows, threshold).spanning_links(), "left_id long, right_id long")
+        threshold, filled = self._threshold, self._filled(tiles, *tile_keys)
+        schema = "left_id long, right_id long"
+        return filled.applyInArrow(lambda rows: Tile.of(rows, threshold).spanning_links(), schema)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -182,30 +191,26 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
 
 def _describe_sets(
-    width: int, threshold: Fraction, details: tuple[str, ...], batches: Iterator[pa.RecordBatch]
+    width: int, threshold: Fraction, detail: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The size and hash of each text's set, and the details asked for.
-
-    *Probes* are the shingles that can be in the set's prefix. All sets order shingles alike: first those in the
-    ranked range of hashes, by frequency, then the others by hash. Any common order keeps the filter exact.
-    """
-    ranked = np.uint64(min(int((1 - threshold + RANKING_SLACK) * 2**64), 2**64 - 1))
-    top, bottom = threshold.as_integer_ratio()
+    """The size and hash of each text's set, and its fingerprint, its shingles, or its probes: those of low hash."""
+    highest = np.uint64(min(int((1 - threshold + PROBE_SLACK) * 2**64), 2**64 - 1))
     for batch in text_slices(batches):
         sets = list(shingle_sets(batch["text"], width))
         sizes = np.array([len(shingles) for shingles in sets], np.int64)
         digests = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
         set_ids = np.frombuffer(b"".join(digest[:8] for digest in digests), np.int64)
-        columns = {"doc_id": batch["doc_id"], "n_shingles": sizes, "set_id": set_ids}
-        if "fingerprint" in details:
-            columns["fingerprint"] = pa.array(digests, pa.binary())
-        if "probes" in details:
-            prefixes = (sizes * (bottom - top) // bottom + 1).tolist()
-            probes = [s[: max(least, s.searchsorted(ranked))] for s, least in zip(sets, prefixes, strict=True)]
-            columns["probes"] = list_column(np.concatenate(probes).view(np.int64), bounds_of(list(map(len, probes))))
-        if "shingles" in details:
-            columns["shingles"] = binary_column(np.concatenate(sets), bounds_of(sizes))
-        yield pa.record_batch(columns)
+        if detail == "fingerprint":
+            column = pa.array(digests, pa.binary())
+        else:
+            parts = [shingles[shingles <= highest] for shingles in sets] if detail == "probes" else sets
+            column = list_column(np.concatenate(parts).view(np.int64), bounds_of(list(map(len, parts))))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_id": set_ids, detail: column})
+
+
+def _uses(held: DataFrame) -> DataFrame:
+    """Each ``shingle`` with the number of its ``uses`` and one ``holder``."""
+    return held.groupBy("shingle").agg(F.count("*").alias("uses"), F.min("set_id").alias("holder"))
 
 
 def _meeting(blocks: DataFrame, partners: Column) -> DataFrame:

@@ -14,14 +14,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from touchline.llm.arrays import bytes_of, chain, run_bounds, word_hashes
+from touchline.llm.arrays import chain, run_bounds, word_hashes
 
 BITS_PER_SHINGLE = 4
 WIDEST_BITMAP = 1 << 16
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """Each text's distinct runs of ``width`` words, as sorted hashes. Fewer words make one shingle; none, no shingle."""
+    """Each text's distinct runs of ``width`` words, as sorted hashes. Fewer words, if any, make one shingle."""
     words, bounds = word_hashes(texts)
     windows = max(len(words) - width + 1, 0)
     shingles = reduce(chain, (words[shift : shift + windows] for shift in range(width)))
@@ -45,10 +45,10 @@ class Tile:
 
     @classmethod
     def of(cls, rows: pa.Table, threshold: Fraction) -> "Tile":
-        """The tile of rows with ``doc_id``, ``n_shingles`` and packed ``shingles``."""
+        """The tile of rows with ``doc_id``, ``n_shingles`` and ``shingles``."""
         rows = rows.sort_by([("n_shingles", "ascending"), ("doc_id", "ascending")])
-        data, bounds = bytes_of(rows["shingles"])
-        sets, sizes = np.split(data.view(np.uint64), bounds[1:-1] // 8), np.diff(bounds) // 8
+        sizes = rows["n_shingles"].to_numpy()
+        sets = np.split(rows["shingles"].combine_chunks().flatten().to_numpy().view(np.uint64), np.cumsum(sizes)[:-1])
         bits = min(WIDEST_BITMAP, 64 * (BITS_PER_SHINGLE * int(sizes[-1]) // 64 + 1))
         flips = (np.bincount((shingles % np.uint64(bits)).astype(np.intp), minlength=bits) for shingles in sets)
         bitmaps = np.array([np.packbits(count & 1) for count in flips]).view(np.uint64)
