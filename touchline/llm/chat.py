@@ -35,7 +35,7 @@ INSTRUCTION_SOURCE = """
 
 _INSTRUCTION_TURN = re.compile(r"\[INST](.*?)\[/INST]|\[ANSWER](.*?)</s>|\[ROLE](.*?)\[/ROLE](.*?)</s>", re.DOTALL)
 _PARTS = "conv_id long, part long, n_parts long, text string, loss_spans array<struct<start:long,end:long>>"
-_DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_DIGEST = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 _ROWS_AT_ONCE = 256
 
 
@@ -52,7 +52,8 @@ def format_conversations(
 
     Returns ``conv_id``, ``part`` (from 0), ``n_parts``, ``text`` and ``loss_spans``, the ranges of code points in
     that text to train on. A conversation is cut into a part per ``part_turns`` turn numbers, so that a long one
-    spreads over many tasks; the parts' texts, in order, are the text of the whole.
+    spreads over many tasks; the parts' texts, in order, are the text of the whole. Rows with one turn number share
+    a part.
 
     Rows go by turn, with null turns last and ties by role and text. Every row is a turn, also a repeated one. A
     null role or text is empty, and rows without an id are one conversation. Other columns are ignored, and an
@@ -92,11 +93,14 @@ def audit_formatted(parts: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role, newline, text and newline of its ``n_turns`` turns. ``loss_sha256`` covers the
     ``loss_chars`` characters under the loss mask, unescaped. ``formatted_chars`` is the length of the whole text.
-    A digest is sequential, so a conversation's parts stream through one task, in order and one at a time.
+
+    A conversation of one part is digested where it lies. A digest is sequential, so the parts of a longer one are
+    shuffled and stream through one task, in order and one at a time.
     """
-    schema = T.StructType.fromDDL(_DIGESTS)
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.mapInArrow(partial(_digest, to_arrow_schema(schema)), schema)
+    pending, digests = T.StructType.fromDDL(f"{_PARTS}, {_DIGEST}"), T.StructType.fromDDL(f"conv_id long, {_DIGEST}")
+    rows = parts.mapInArrow(partial(_digest_whole, to_arrow_schema(pending)), pending)
+    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return ordered.mapInArrow(partial(_digest_rest, to_arrow_schema(digests)), digests)
 
 
 def _render(template: ChatTemplate, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,14 +113,21 @@ def _render(template: ChatTemplate, schema: pa.Schema, batches: Iterator[pa.Reco
             yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _digest(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (row for batch in text_slices(batches) for row in batch.to_pylist())
-    digests = (_digest_parts(conv_id, own) for conv_id, own in groupby(parts, lambda row: row["conv_id"]))
-    for rows in batched(digests, _ROWS_AT_ONCE):
-        yield pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=schema)
+def _digest_whole(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        rows = [_digest(row["conv_id"], [row]) if row["n_parts"] == 1 else row for row in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _digest_rest(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in text_slices(batches) for row in batch.to_pylist())
+    conversations = groupby(rows, lambda row: (row["conv_id"], row["text"] is None))
+    digests = (next(own) if is_done else _digest(conv_id, own) for (conv_id, is_done), own in conversations)
+    for some in batched(digests, _ROWS_AT_ONCE):
+        yield pa.RecordBatch.from_pylist(some, schema)
 
 
-def _digest_parts(conv_id: int | None, parts: Iterable[dict]) -> tuple:
+def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
     turns, loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
     for part in parts:
         formatted_chars += len(part["text"])
@@ -127,4 +138,5 @@ def _digest_parts(conv_id: int | None, parts: Iterable[dict]) -> tuple:
             trained = ChatTemplate.unescape(part["text"][span["start"] : span["end"]])
             loss.update(trained.encode())
             loss_chars += len(trained)
-    return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+    sizes = {"n_turns": n_turns, "loss_chars": loss_chars, "formatted_chars": formatted_chars}
+    return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **sizes}
