@@ -123,9 +123,10 @@ class JaccardJoin:
         """The neighbourhood of every set that has one of its rarest shingles in common with another."""
         needed = self._least_overlap().alias("needed")
         held = self._sets.select("set_id", needed, F.explode("shingles").alias("shingle"))
-        shared = join_back(held, _uses(held).where("uses > 1"), "shingle")
+        shared = held.join(materialize(_uses(held).where("uses > 1"), "shared-shingles"), "shingle")
         # The rarest shingle that two linked sets share has at least needed - 1 shared ones before it in this order.
-        place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("uses"), "shingle"))
+        # Shingles that tie in it have the same holder, so their own order does not matter.
+        place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("uses"), "holder"))
         rarest = shared.withColumn("place", place).where("place >= needed")
         found = connected_components(rarest.select("set_id", "holder"))
         found = found.union(found.select("component", "component").distinct()).toDF("set_id", "neighbourhood")
