@@ -135,21 +135,23 @@ def test_a_batch_of_one_match_opens_only_its_own_bucket(spark, one_match, tmp_pa
     assert rows_of(job.table.read(only=scope).where("minute IN (6, 7)"), "minute", "home_goals") == [(6, 1), (7, 2)]
 
 
-def test_a_stop_between_the_writes_of_a_batch_loses_and_doubles_nothing(spark, one_match, tmp_path):
+@pytest.mark.parametrize(("lost", "stored"), [("forecasts", (1, 0)), ("counts", (0, 1))])
+def test_a_stop_between_the_writes_of_a_batch_loses_and_doubles_nothing(spark, one_match, tmp_path, lost, stored):
     def stop(*_):
         raise InterruptedError
 
     first, second = (table(spark, "incidents", [event(1, "goal", 10, minute)]) for minute in (5, 7))
     job = LiveForecast(str(tmp_path), *one_match)
     job.absorb(first, 0)
-    job.table.upsert = stop
+    {"forecasts": job.table, "counts": job.counts.table}[lost].upsert = stop
     with pytest.raises(InterruptedError):
         job.absorb(second, 1)
     restarted = LiveForecast(str(tmp_path), *one_match)
-    assert (restarted.counts.table.last_batch(), restarted.table.last_batch()) == (1, 0)
+    assert (restarted.counts.table.last_batch(), restarted.table.last_batch()) == stored
     restarted.absorb(second, 1)
     goals = rows_of(restarted.result().where("minute IN (4, 6, 90)"), "minute", "home_goals")
     assert goals == [(4, 0), (6, 1), (90, 2)]
+    assert rows_of(restarted.counts.running_counts().selectExpr("counts[5]", "counts[89]")) == [(1, 2)]
 
 
 def test_the_ticker_follows_a_match_from_kick_off_to_its_close(spark, one_match, tmp_path):

@@ -20,11 +20,19 @@ from touchline.workspace import cut_lineage
 MAX_EVENT_TYPES = 10_000
 
 
+def _by_team(incidents: DataFrame, grain: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    return valid_events(incidents, keep).groupBy("game_id", "type", "team", "own_goal", *grain).count()
+
+
 def _tally(incidents: DataFrame, matches: DataFrame, grain: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    by_team = valid_events(incidents, keep).groupBy("game_id", "type", "team", "own_goal", *grain).count()
     # This one partitioning serves the join and every later grouping within a match.
-    by_side = tag_sides(by_team.repartition("game_id"), matches).groupBy("game_id", "type", "team_ha", *grain)
-    return by_side.agg(F.sum("count").alias("n"))
+    by_side = tag_sides(_by_team(incidents, grain, keep).repartition("game_id"), matches)
+    return by_side.groupBy("game_id", "type", "team_ha", *grain).agg(F.sum("count").alias("n"))
+
+
+def partial_minute_counts(incidents: DataFrame, matches: DataFrame) -> DataFrame:
+    """Rows that add up to :func:`minute_counts`, for callers that sum them with others. Own goals stand apart."""
+    return tag_sides(_by_team(incidents, ["minute"]), matches).withColumnRenamed("count", "n")
 
 
 def minute_counts(incidents: DataFrame, matches: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ SALTS = 64
 # The most ids that are written into a plan as a filter.
 LISTED_IDS = 2_000
 
+# The ids of a batch that are worth a task, and a file, of their own.
+IDS_PER_TASK = 200
+
 # Stored tables are split into buckets of this many neighbouring ids, which wrap around to bound their number.
 BUCKET_IDS = 65_536
 BUCKETS = 1_024
@@ -72,12 +75,12 @@ class IdScope:
         distinct = ids.select(F.col(self._column).cast("long").alias("_id")).dropna().distinct()
         bucket = id_bucket(F.col("_id"))
         first = dict(distinct.select("_id", bucket).take(listed_ids + 1))
-        self._listed, self.buckets = list(first), set(first.values())
+        self._listed, self.buckets, self._size = list(first), set(first.values()), len(first)
         if len(first) > listed_ids:
             distinct = cut_lineage(distinct)
             sizes = dict(distinct.groupBy(bucket).count().collect())
-            self._listed, self.buckets = None, set(sizes)
-            self._ids = F.broadcast(distinct) if sum(sizes.values()) <= broadcast_rows else distinct
+            self._listed, self.buckets, self._size = None, set(sizes), sum(sizes.values())
+            self._ids = F.broadcast(distinct) if self._size <= broadcast_rows else distinct
 
     def __call__(self, table: DataFrame, column: str | None = None) -> DataFrame:
         """The rows whose ``column``, by default the one that the ids came from, holds one of the ids."""
@@ -85,3 +88,8 @@ class IdScope:
         if self._listed is not None:
             return table.where(f"{column} IN ({', '.join(f'{key}L' for key in self._listed) or 'NULL'})")
         return table.join(self._ids, F.col(column) == F.col("_id"), "left_semi")
+
+    def cluster(self, table: DataFrame, column: str | None = None) -> DataFrame:
+        """Bring each id's rows together. A small batch gets few partitions, a large one all shuffle partitions."""
+        most = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return table.repartition(min(self._size // IDS_PER_TASK + 1, most), column or self._column)

@@ -7,8 +7,8 @@ every match ever played.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.series import running_totals
-from touchline.operators.counts import minute_counts, series_steps
+from touchline.functions.series import gather_steps, running_totals
+from touchline.operators.counts import partial_minute_counts
 from touchline.operators.event_rules import RESULT_COLUMNS
 from touchline.operators.layout import IdScope
 from touchline.schemas import LIVE_INCIDENTS
@@ -25,8 +25,6 @@ _STORED_SERIES = (
     "game_id long, type string, team_ha string, steps array<struct<minute: int, n: long>>, "
     "inserted_in long, updated_in long, changed_from int"
 )
-_MERGED_STEPS = """sort_array(map_entries(map_zip_with(
-    map_from_entries(earlier), map_from_entries(steps), (at, old, new) -> zeroifnull(old) + zeroifnull(new))))"""
 
 
 def match_lookup(matches: DataFrame | BatchLog) -> BatchLog:
@@ -52,17 +50,25 @@ class CountStore:
         if number <= self.table.last_batch():
             return
         scope = scope or IdScope(incidents.select("game_id"))
+        self.table.upsert(self.merged(incidents, matches, number, scope), number)
+
+    def merged(self, incidents: DataFrame, matches: DataFrame | BatchLog, number: int, scope: IdScope) -> DataFrame:
+        """The series that :meth:`refresh` stores, partitioned by match. They are the same once it has done so."""
         played = matches.read(only=scope) if isinstance(matches, BatchLog) else scope(matches, "id")
-        fresh = series_steps(minute_counts(incidents, played))
-        earlier = self.table.read(only=scope).withColumnRenamed("steps", "earlier")
-        merged = F.expr(_MERGED_STEPS).cast(self.table.schema["steps"].dataType)
-        changes = {
-            "steps": F.coalesce(merged, "steps", "earlier"),
-            "inserted_in": F.coalesce("inserted_in", F.lit(number)),
-            "updated_in": F.when(F.col("steps").isNull(), F.col("updated_in")).otherwise(number),
-            "changed_from": F.coalesce(F.col("steps")[0]["minute"], "changed_from"),
-        }
-        self.table.upsert(fresh.join(earlier, list(SERIES_KEY), "full").withColumns(changes), number)
+        marks = dict.fromkeys(("inserted_in", "updated_in"), F.lit(number).cast("long"))
+        fresh = partial_minute_counts(incidents, played).withColumns(marks)
+        earlier = self.table.read(before=number, only=scope).select("*", F.inline("steps")).drop("steps")
+        parts = scope.cluster(fresh.unionByName(earlier, allowMissingColumns=True), "game_id")
+        batches = F.min("inserted_in").alias("inserted_in"), F.max("updated_in").alias("updated_in")
+        minutes = parts.groupBy(*SERIES_KEY, "minute").agg(
+            F.sum("n").alias("n"), *batches, F.min("changed_from").alias("changed_from")
+        )
+        first_fresh = F.min(F.when(F.col("updated_in") == number, F.col("minute")))
+        return minutes.groupBy(*SERIES_KEY).agg(
+            gather_steps().alias("steps"),
+            *batches,
+            F.coalesce(first_fresh, F.min("changed_from")).alias("changed_from"),
+        )
 
     def running_counts(self) -> DataFrame:
         """Each series with its ``last_minute``, its 90 running ``counts`` and the last batch's ``change``."""

@@ -1,6 +1,6 @@
 """Live forecasts from the event feed: a table that is always current, and an append-only ticker.
 
-Each batch first updates the stored counts. Only the matches that need it are then forecast, by the same
+Each batch is first merged with the stored counts. Only the matches that need it are then forecast, by the same
 code as in batch, so the two always agree.
 """
 
@@ -14,7 +14,7 @@ from touchline.models.forecasts import MinuteModels, forecast
 from touchline.models.inputs import attach_strengths, match_events
 from touchline.operators.layout import IdScope
 from touchline.schemas import LIVE_INCIDENTS
-from touchline.session import cached
+from touchline.session import cached, run_together
 from touchline.sources.batch_log import BatchLog, lookup_table
 from touchline.sources.keyed_table import KeyedTable
 from touchline.streaming.counts import CountStore, match_lookup
@@ -39,6 +39,15 @@ def strength_lookup(strengths: Static) -> BatchLog:
     return lookup_table(strengths, "game_id", ["game_id", *STRENGTHS])
 
 
+def _events(series: DataFrame, number: int) -> DataFrame:
+    """The events of a batch's matches, whether it brought their first, and the first minute it changed."""
+    return match_events(
+        series.select("*", F.inline("steps")),
+        (F.min("inserted_in") == number).alias("is_new"),
+        F.min(F.when(F.col("updated_in") == number, F.col("changed_from"))).alias("changed_from"),
+    )
+
+
 class _Forecaster(StreamJob):
     """Holds the saved models, the counts, and matches and strengths in a form in which batches can look them up."""
 
@@ -49,15 +58,6 @@ class _Forecaster(StreamJob):
         super().__init__(self.matches.spark, folder)
         self.counts = CountStore(self.spark, child(folder, "counts"))
 
-    def _events(self, scope: IdScope, number: int) -> DataFrame:
-        """The events of a batch's matches, whether it brought their first, and the first minute it changed."""
-        series = self.counts.table.last_changes(before=number + 1, only=scope)
-        return match_events(
-            series.select("*", F.inline("steps")),
-            (F.min("inserted_in") == number).alias("is_new"),
-            F.min(F.when(F.col("updated_in") == number, F.col("changed_from"))).alias("changed_from"),
-        )
-
     def _forecasts(self, events: DataFrame, scope: IdScope) -> DataFrame:
         def goals(side: str) -> Column:
             series = MODELLED_SERIES.index(f"{side}_goal")
@@ -81,9 +81,16 @@ class LiveForecast(_Forecaster):
         self.table = KeyedTable(self.spark, child(folder, "forecasts"), _FORECAST, keys, clustered_by="game_id")
 
     def absorb(self, batch: DataFrame, number: int) -> None:
+        if number <= min(self.counts.table.last_batch(), self.table.last_batch()):
+            return
         scope = IdScope(batch.select("game_id"))
-        self.counts.refresh(batch, self.matches, number, scope)
-        changed = self._events(scope, number).where("changed_from IS NOT NULL")
+        # Both writes rest only on the counts from before the batch, so either may finish first, or alone.
+        with cached(self.counts.merged(batch, self.matches, number, scope)) as series:
+            writes = (lambda: self.counts.table.upsert(series, number), lambda: self._publish(series, number, scope))
+            run_together(self.spark, lambda write: write(), writes)
+
+    def _publish(self, series: DataFrame, number: int, scope: IdScope) -> None:
+        changed = _events(series, number).where("changed_from IS NOT NULL")
         self.table.upsert(self._forecasts(changed, scope).where("is_new OR minute >= changed_from"), number)
 
     def result(self) -> DataFrame:
@@ -135,7 +142,8 @@ class ForecastTicker(_Forecaster):
         scope = IdScope(batch.select("game_id").union(still_open.select("game_id")))
         self.counts.refresh(batch, self.matches, number, scope)
         with cached(self._advance_clocks(self.clocks.read(number, scope), batch, now)) as clocks:
-            known = self._events(scope, number).join(clocks, "game_id")
+            series = self.counts.table.last_changes(before=number + 1, only=scope)
+            known = _events(series, number).join(clocks, "game_id")
             issued = F.when(F.col("is_new"), 0).otherwise(F.col("issued"))
             due = known.withColumn("issued", issued).where("published > issued OR changed_from <= issued")
             entries = self._forecasts(due, scope).where("minute BETWEEN least(issued + 1, changed_from) AND published")
