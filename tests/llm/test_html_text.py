@@ -45,6 +45,21 @@ LAYOUTS = [
     "<article>{title}{first}<div class=cookiebar>{note}</div>{second}<ol class=commentlist><li>{note}</ol></article>",
     "{links}{title}{first}<script>var a = '<p>';</script><p hidden>{note}</p>{second}"
     "<form>{note}</form><div>© Us</div>",
+    "<main><div>{title}{first}{second}</div><div><h3>Comments</h3>{talk}</div></main>",
+    "<article>{title}{first}{second}<section><h2>Comments (4)</h2>{talk}</section></article>",
+    "<article>{title}{first}{second}<article><p>{note}</p></article><article><p>{note}</p></article></article>",
+    "<article>{title}{first}{second}</article><section><article>{flat}{flat}{flat}</article></section>",
+    "<main><article>{title}{first}{second}</article><div>{flat}{flat}{flat}</div></main>",
+    "<div role=main>{title}{first}{second}</div><div>{flat}{flat}{flat}{flat}{flat}{flat}{flat}{flat}</div>",
+    "<article>{title}{first}<div aria-label=Advertisement><p>{note}</div>{second}<div itemprop=comment><p>{note}",
+    "<article>{title}{first}<div>Advertisement</div><div data-ad-slot=12><p>{note}</p></div>{second}</article>",
+    "<main>{title}<article>{first}{second}</article></main><footer>{note}</footer>",
+    "<div class=content-sidebar-wrap><div>{title}{first}{second}</div><div class=sidebar>{flat}</div></div>"
+    "<div id=comments>{flat}{flat}{flat}{flat}</div>",
+    "<article class='post comments-open'>{title}{first}{second}</article><div id=comments>{flat}{flat}{flat}</div>",
+    "<div>{title}{first}{second}<h3>4 responses</h3>{flat}<h3>Leave a reply</h3></div>",
+    "<article>{title}{first}{second}<h3>Related articles</h3>{links}</article>",
+    "<form><div>{links}</div><div>{title}{first}{second}</div></form><div class=comments>{flat}{flat}{flat}</div>",
 ]
 
 
@@ -68,8 +83,10 @@ def test_the_article_comes_out_whole_and_alone(layout):
         ("<h2 class=section-header>Use</h2><pre>x <span class=comment># why</span></pre>", "Use\nx # why"),
         ("<div><p>These are the results.<p>Look.<table><tr><td>a<td>1", "These are the results.\nLook.\na\n1"),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<article><h1>C<h2>Comments<p>Use //.<h2>Loops<p>Use for.", "C\nComments\nUse //.\nLoops\nUse for."),
+        ("<article><h1>Live</h1><article><p>Kick-off.</article><article><p>Goal.", "Live\nKick-off.\nGoal."),
     ],
-    ids=range(11),
+    ids=range(13),
 )
 def test_references_white_space_and_broken_markup(page, expected):
     assert main_text(page) == expected

@@ -42,6 +42,7 @@ class Element:
     """An element, with the number of its ``parent`` and the range of lines within it. Number 0 is the page."""
 
     tag: str
+    role: str
     classes: str
     parent: int
     block: int
@@ -71,7 +72,11 @@ def read_lines(html: str) -> tuple[list[Line], list[Element]]:
 
 
 def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")).split()
+    names += [name for name in attributes if name.startswith("data-ad")]
+    # A label of a word or two names a part of the page. A longer one is a title, and may hold any word.
+    if tag in CONTAINERS and len(label := (attributes.get("aria-label") or "").split()) <= 2:
+        names += label
     words = (word.lower() for name in names if not _STATE_CLASS.search(name) for word in _NAME_WORD.findall(name))
     return tag in FURNITURE or any(word in FURNITURE_WORDS or FURNITURE_STEMS.search(word) for word in words)
 
@@ -79,7 +84,7 @@ def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
 class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines, self.elements = [], [Element("", "", 0, 0, False, False, False, 0)]
+        self.lines, self.elements = [], [Element("", "", "", 0, 0, False, False, False, 0)]
         self._current, self._open_tags = 0, Counter()
         self._parts, self._tags, self._link_chars = [], 0, 0
 
@@ -129,6 +134,7 @@ class _LineReader(HTMLParser):
         self.elements.append(
             Element(
                 tag=tag,
+                role=attributes.get("role") or "",
                 classes=attributes.get("class") or "",
                 parent=self._current,
                 block=number if tag in BLOCKS else parent.block,

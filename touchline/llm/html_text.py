@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import bounds_of
-from touchline.llm.html_lines import HEADINGS, PROSE, Element, Line, read_lines
+from touchline.llm.html_lines import FURNITURE, HEADINGS, PROSE, Element, Line, read_lines
 from touchline.llm.tables import spread
 
 SMOOTHING_LINES = 1.0
@@ -22,16 +22,27 @@ SMOOTHING_LINES = 1.0
 # A ratio of this many characters per tag is plainly prose; longer lines say nothing more.
 PROSE_RATIO = 200
 
-# Text in an article or main element, or right below the title, counts this much more than text elsewhere.
+# Text counts this much more for lying in an article or main element, and again for lying right below the title.
 MARKED_WEIGHT = 4
 
 # Less text than this is no article, unless it is marked as prose or is all that the page has.
 LEAST_LOOSE_CHARS = 80
 
+# This much text beside a title is the body of an article, and not just its teaser.
+LEAST_BODY_CHARS = 200
+
 _TITLE_REACH = 3
 _MARKED = ("article", "main")
 _ARTICLE_HEAD = re.compile(r"(?:article|entry|post|story)[-_]*head", re.IGNORECASE)
 
+# What the heading of a section after the article says, and the label of an advert.
+_APPENDIX_HEADING = re.compile(
+    r"(?:(?:\d+ |readers?'? |user )?comments|\d+ (?:comment|responses?|repl(?:y|ies))|leave a (?:comment|reply)"
+    r"|related (?:articles|links|posts|stories)|share this)(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
+_ADVERT_LABEL = re.compile("advertisement|sponsored(?: content| links)?", re.IGNORECASE)
+
 
 def extract_main_text(pages: DataFrame, sigma: float = SMOOTHING_LINES) -> DataFrame:
     """The pages with ``text``, the :func:`main_text` of their ``html``, in place of that column.
@@ -55,8 +66,9 @@ def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
     if not lines:
         return ""
     chars = np.array([len(line.text) - line.link_chars for line in lines])
-    eligible = ~_furniture(elements, chars)[[line.element for line in lines]]
-    eligible &= [not _is_link_list(line, elements[line.element].tag) for line in lines]
+    eligible = ~_furniture(lines, elements, chars)[[line.element for line in lines]]
+    eligible &= [not _is_signpost(line, elements[line.element].tag) for line in lines]
+    eligible &= ~_appendices(lines, elements, eligible)
     ratios = np.minimum(chars * eligible / np.maximum([line.tags for line in lines], 1), PROSE_RATIO)
     smoothed = smooth(np.log1p(ratios), sigma)
     dense = (smoothed >= cluster_threshold(smoothed)) & (ratios > 0)
@@ -85,56 +97,116 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 
 def _enclosing(elements: list[Element], tags: tuple[str, ...]) -> np.ndarray:
-    """For each element, the innermost one with one of the tags that it is or lies in; 0 if there is none."""
+    """For each element, the innermost one with one of the tags or roles that it is or lies in; else 0."""
     found = [0]
     for number, element in enumerate(elements[1:], 1):
-        found.append(number if element.tag in tags else found[element.parent])
+        found.append(number if element.tag in tags or element.role in tags else found[element.parent])
     return np.array(found)
 
 
-def _furniture(elements: list[Element], chars: np.ndarray) -> np.ndarray:
-    """Whether each element lies in page furniture.
+def _holding(elements: list[Element], flags: list[bool]) -> list[bool]:
+    """Whether each element is, or holds, a flagged one."""
+    flags = list(flags)
+    for number in range(len(elements) - 1, 0, -1):
+        flags[elements[number].parent] |= flags[number]
+    return flags
+
+
+def _furniture(lines: list[Line], elements: list[Element], chars: np.ndarray) -> np.ndarray:
+    """Whether each element lies in page furniture, or in an article that is nested in a whole one, as replies are.
 
     The headings in an article's own header do not. Nor does a wrapper count, such as a form around the whole page,
     that holds the main element, or the title together with most of the text.
     """
-    before, in_article = bounds_of(chars), _enclosing(elements, _MARKED)
-    holds = {tag: [element.tag == tag for element in elements] for tag in ("main", "h1")}
-    for flags in holds.values():
-        for number in range(len(elements) - 1, 0, -1):
-            flags[elements[number].parent] |= flags[number]
+    before, blocks = bounds_of(chars), [line.element for line in lines]
+    in_marked, article = _enclosing(elements, _MARKED), _enclosing(elements, ("article",))
+    article_chars = np.bincount(article[blocks], chars * [elements[i].tag == "p" for i in blocks], len(elements))
+    holds_title = _holding(elements, [element.tag == "h1" for element in elements])
+    misnamed = _misnamed_content(lines, elements, chars)
+    holds_main = _holding(elements, ["main" in (e.tag, e.role) or n == misnamed for n, e in enumerate(elements)])
     in_furniture, in_head = [False], [False]
     for number, element in enumerate(elements[1:], 1):
-        is_header = element.furniture and "head" in f"{element.tag} {element.classes}".lower()
-        heads = is_header and bool(in_article[number] or _ARTICLE_HEAD.search(element.classes))
+        heads = _is_header(element) and bool(in_marked[number] or _ARTICLE_HEAD.search(element.classes))
         has_most = 2 * (before[element.end_line] - before[element.first_line]) > before[-1]
-        wraps = holds["main"][number] or (holds["h1"][number] and has_most and element.tag != "header")
-        in_furniture.append(in_furniture[element.parent] or (element.furniture and not heads and not wraps))
+        wraps = holds_main[number] or (holds_title[number] and has_most and element.tag != "header")
+        outer = article[element.parent] if article[number] == number and not holds_title[number] else 0
+        replies = bool(outer and holds_title[outer] and article_chars[outer] >= LEAST_BODY_CHARS)
+        in_furniture.append(in_furniture[element.parent] or replies or (element.furniture and not heads and not wraps))
         in_head.append(in_head[element.parent] or (heads and not wraps))
     return np.array(in_furniture) | (np.array(in_head) & [element.tag not in HEADINGS for element in elements])
 
 
+def _is_header(element: Element) -> bool:
+    return element.furniture and "head" in f"{element.tag} {element.classes}".lower()
+
+
+def _misnamed_content(lines: list[Line], elements: list[Element], chars: np.ndarray) -> int:
+    """The element that only seems furniture: it has the page's one title, and more text than lies in no furniture.
+
+    A class such as "comments-open" on the article does that. Returns 0 if there is no such element.
+    """
+    innermost = [0]
+    for number, element in enumerate(elements[1:], 1):
+        innermost.append(number if element.furniture else innermost[element.parent])
+    own = np.bincount([innermost[line.element] for line in lines], chars, len(elements))
+    titled = {innermost[line.element] for line in lines if elements[line.element].tag == "h1" and not line.link_chars}
+    titled = [n for n in titled if elements[n].tag not in FURNITURE - {"form"} and not _is_header(elements[n])]
+    return titled[0] if len(titled) == 1 and own[titled[0]] > max(own[0], LEAST_BODY_CHARS) else 0
+
+
+def _appendices(lines: list[Line], elements: list[Element], eligible: np.ndarray) -> np.ndarray:
+    """Whether each line lies under a heading such as "Comments", with no ordinary section of that rank after it."""
+    found, next_section = np.zeros(len(lines), bool), {}
+    for i in np.flatnonzero(eligible)[:0:-1].tolist():
+        block = elements[lines[i].element]
+        if block.tag not in HEADINGS:
+            continue
+        end = elements[block.parent].end_line
+        if block.tag == "h1" or not _APPENDIX_HEADING.fullmatch(lines[i].text):
+            next_section[block.tag] = i
+        elif all(start >= end or found[start] for tag, start in next_section.items() if tag <= block.tag):
+            found[i:end] = True
+    return found
+
+
 def _content_region(
     lines: list[Line], elements: list[Element], weights: np.ndarray, titles: list[int]
 ) -> Sequence[int]:
     """The lines of the container with the most weight, widened to the article that it is a part of."""
-    container = [0]
+    container, marked = [0], _enclosing(elements, _MARKED)
     for number, element in enumerate(elements[1:], 1):
         is_paragraph = element.tag in PROSE or element.block != number or element.end_line - element.first_line < 2
-        container.append(number if element.tag in _MARKED or not is_paragraph else container[element.parent])
+        container.append(number if marked[number] == number or not is_paragraph else container[element.parent])
     blocks = [elements[line.element] for line in lines]
-    homes, marked = np.array(container)[[line.element for line in lines]], _enclosing(elements, _MARKED)
-    favoured = marked > 0
+    homes, titled = np.array(container)[[line.element for line in lines]], np.zeros(len(elements), int)
     for title in (title for title in titles if not lines[title].link_chars):
-        favoured[homes[title + weights[title : title + _TITLE_REACH + 1].argmax()]] = True
-    winner = int((np.bincount(homes, weights, len(elements)) * np.where(favoured, MARKED_WEIGHT, 1)).argmax())
+        titled[homes[title + weights[title : title + _TITLE_REACH + 1].argmax()]] = 1
+    winner = int((np.bincount(homes, weights, len(elements)) * MARKED_WEIGHT ** (titled + (marked > 0))).argmax())
     if marked[winner]:
-        return range(elements[marked[winner]].first_line, elements[marked[winner]].end_line)
+        return _marked_article(blocks, elements, marked, winner, titles)
     region = _unmarked_article(blocks, elements, homes, weights, winner, titles)
     is_loose = np.count_nonzero(weights[region]) < len(lines) and not any(blocks[i].tag in PROSE for i in region)
     return [] if is_loose and weights[region].sum() < LEAST_LOOSE_CHARS else region
 
 
+def _marked_article(
+    blocks: list[Element], elements: list[Element], marked: np.ndarray, winner: int, titles: list[int]
+) -> Sequence[int]:
+    """The lines of the winner's article or main element.
+
+    One without a title is a part of the titled article around it, or takes the title above it in the main element.
+    """
+    article = elements[marked[winner]]
+    own, outer = range(article.first_line, article.end_line), elements[marked[article.parent]]
+    above = [i for i in titles if outer.first_line <= i < own.start]
+    if not marked[article.parent] or not above or any(i in own for i in titles):
+        return own
+    if "article" in (outer.tag, outer.role):
+        return range(outer.first_line, outer.end_line)
+    is_its_title = own.start - above[-1] <= _TITLE_REACH and blocks[own.start].tag not in HEADINGS
+    return [above[-1], *own] if is_its_title else own
+
+
 def _unmarked_article(
     blocks: list[Element],
     elements: list[Element],
@@ -172,8 +244,10 @@ def _unmarked_article(
     return sorted({*title, *range(max([first, *title]), last + 1)})
 
 
-def _is_link_list(line: Line, tag: str) -> bool:
-    """Whether a line is mostly links. A paragraph or heading must be made of several links and hardly anything else."""
+def _is_signpost(line: Line, tag: str) -> bool:
+    """Whether a line labels an advert or is mostly links; a paragraph or heading must hold hardly anything else."""
+    if tag not in PROSE and _ADVERT_LABEL.fullmatch(line.text):
+        return True
     if tag == "p" or tag in HEADINGS:
         return line.tags > 3 and 4 * line.link_chars > 3 * len(line.text)
     return 2 * line.link_chars > len(line.text)
