@@ -93,6 +93,20 @@ def test_a_model_of_nothing_knows_no_word(spark):
     assert score_texts(documents(spark, []), model).collect() == []
 
 
+def test_the_query_scores_with_the_phrases_seen_only_once(spark, tmp_path):
+    texts = {key: chained_text(60, key) for key in range(100)}
+    documents(spark, texts.items()).write.parquet(str(tmp_path / "documents.parquet"))
+    found = language_model_scores(spark, str(tmp_path)).collect()
+    probability, _ = katz_by_brute_force([texts[row.doc_id] for row in found if not row.held_out], 3, 1)
+
+    def score(tokens):
+        contexts = (tuple(tokens[max(place - 2, 0) : place]) for place in range(1, len(tokens)))
+        return sum(math.log10(probability(*pair)) for pair in zip(tokens[1:], contexts, strict=True))
+
+    expected = {key: score(tokens_of(text)) for key, text in texts.items()}
+    assert {row.doc_id: row.score for row in found} == pytest.approx(expected)
+
+
 def test_the_query_equals_its_sql(spark, small_folder):
     docs = pq.read_table(f"{small_folder}/documents.parquet")
     held_out = [zlib.crc32(str(key).encode()) % 5 == 1 for key in docs["doc_id"].to_pylist()]

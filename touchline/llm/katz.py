@@ -78,13 +78,13 @@ class KatzModel:
 
 
 def fit_katz(
-    docs: DataFrame, order: int = 3, min_count: int = 2, discounted_up_to: int = 5, folder: str | None = None
+    docs: DataFrame, order: int = 3, min_count: int = 1, discounted_up_to: int = 5, folder: str | None = None
 ) -> KatzModel:
     """Count all n-grams of all texts and save the model in ``folder``, by default a new one in the shared folder.
 
-    Tokens are the runs of anything but ASCII white space, with A to Z in lower case, and one end token. Above
-    single words, an n-gram seen fewer than ``min_count`` times gives all its mass to the backoff. The default is
-    Katz's ``d(1) = 0``, which keeps a training text from being scored by the phrases that only it holds. Where
+    Tokens are the runs of anything but ASCII white space, with A to Z in lower case, and one end token. By
+    default every n-gram is stored, with its Good-Turing discount. A higher ``min_count`` prunes the model: above
+    single words, an n-gram seen fewer times than that gives all its mass to the backoff. Where
     discounting frees nothing, a context counts one more, unseen, follower; so no text is impossible.
 
     A null text is empty, repeated rows count again, and other columns are ignored. Without any row, every token
