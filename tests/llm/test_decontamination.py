@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import product
+from itertools import product, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +23,21 @@ def folded(text):
     return re.sub(r"[\W_]+", " ", text.lower()).lstrip()
 
 
-def fewest_edits(passage, text):
-    chars, steps = np.array(list(text), "U1"), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for done, char in enumerate(passage, 1):
-        row = np.append(done, np.minimum(row[1:] + 1, row[:-1] + (chars != char)))
-        row = np.minimum.accumulate(row - steps) + steps
-    return row.min()
+def fewest_edits(item, text):
+    """For each length, the fewest edits with which the text holds any stretch of the item of that length."""
+    chars, steps = np.array(list(map(ord, text))), np.arange(len(text) + 1)
+    wanted, rows = np.array(list(map(ord, item))), np.zeros((len(item) + 1, len(text) + 1), int)
+    for length in range(1, len(item) + 1):
+        best = np.minimum(rows[:-1, 1:] + 1, rows[:-1, :-1] + (chars != wanted[length - 1 :, None]))
+        rows = np.minimum.accumulate(np.insert(best, 0, length, axis=1) - steps, axis=1) + steps
+        yield length, rows.min()
 
 
 def holds_by_brute_force(text, item, rule):
     item = folded(item).strip()
-    last = max(len(item) - rule.passage_chars, 0)
-    passages = [item[start : start + rule.passage_chars] for start in {*range(0, last, rule.stride), last}]
-    return len(item) >= rule.min_chars and any(fewest_edits(p, folded(text)) <= rule.budget(len(p)) for p in passages)
+    least, most_edits = max(min(len(item), rule.passage_chars), rule.min_chars), rule.budget(len(item))
+    within_reach = takewhile(lambda found: found[1] <= most_edits, fewest_edits(item, folded(text)))
+    return any(length >= least and edits <= rule.budget(length) for length, edits in within_reach)
 
 
 def edited(text, edits, draw):
@@ -46,7 +47,7 @@ def edited(text, edits, draw):
     return text
 
 
-@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(40, 5, 0.15, 4, 12)])
+@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(40, 0.15, 4, 12)])
 def test_the_filter_loses_no_match_and_alignment_admits_no_other(rule, monkeypatch):
     monkeypatch.setattr(qgram_filter, "STRETCH", 1_000)
     monkeypatch.setattr(qgram_filter, "MOST_HITS", 300)
@@ -63,18 +64,42 @@ def test_the_filter_loses_no_match_and_alignment_admits_no_other(rule, monkeypat
     assert {(text, item) for text, item, *_ in QGramIndex(items, rule).search(pa.array(texts)).tolist()} == expected
 
 
+def missed(item, copies):
+    texts = pa.array([f"{'0' * 20} {copy} {'0' * 20}" for copy in copies])
+    found = set(QGramIndex([item], MatchRule()).search(texts)[:, 0].tolist())
+    return [copy for number, copy in enumerate(copies) if number not in found]
+
+
+@pytest.mark.parametrize("changed", [range(5, 80, 14), range(32, 50, 3)])
+def test_an_excerpt_with_six_changed_letters_is_found_wherever_it_begins(changed):
+    item = folded(prose(40, 3)).strip()
+    excerpts = [item[start : start + 80] for start in range(len(item) - 79)]
+    assert not missed(item, ["".join("x" if n in changed else c for n, c in enumerate(text)) for text in excerpts])
+
+
+def test_thirteen_words_are_found_wherever_they_begin():
+    item = prose(80, 4).split()
+    assert not missed(" ".join(item), [" ".join(item[start : start + 13]) for start in range(len(item) - 12)])
+
+
+def test_an_item_is_found_whichever_word_is_replaced():
+    item = prose(20, 6).split()
+    assert not missed(" ".join(item), [" ".join([*item[:n], "x" * 9, *item[n + 1 :]]) for n in range(len(item))])
+
+
 def test_matches_carry_their_place_whatever_the_blocks(spark):
     first, second = prose(30, 1).strip(".,"), prose(40, 2).strip(".,")
     benchmark = local_table(spark, [(1, first), (1, first), (None, second), (3, None), (4, "")], BENCHMARK)
-    copies = [(1, f"😀 -- {first.upper()}!"), (2, second.replace(" ", "\n  ")), (3, first[:60])]
+    copies = [(1, f"😀 -- {first.upper()}!"), (2, second.replace(" ", "\n  ")), (3, first[:60]), (4, first[:40])]
     docs = documents(spark, copies + odd_rows())
     for block_chars in (10, 10_000):
         found = dict(find_contamination(docs, benchmark, block_chars=block_chars).collect())
         assert found.pop(1) == [(1, 5, 5 + len(first), 0)]
         assert [match.item_id for match in found.pop(2)] == [None]
+        assert found.pop(3) == [(1, 0, 60, 0)]
         assert len(found) == 8 and not any(found.values())
     kept = drop_contaminated(docs, benchmark)
-    assert kept.columns == docs.columns and kept.count() == docs.count() - 2
+    assert kept.columns == docs.columns and kept.count() == docs.count() - 3
 
 
 def test_empty_tables(spark):

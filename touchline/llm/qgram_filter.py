@@ -7,19 +7,19 @@ and the filter loses nothing (Rasmussen, Stoye and Myers 2006).
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from touchline.llm.arrays import bounds_of, code_points, owners, ranges
+from touchline.llm.arrays import bounds_of, code_points, owners, ranges, run_bounds
 
 # The characters of text that are searched at once, and the most q-gram hits that they may produce.
 STRETCH = 1 << 18
 MOST_HITS = 1 << 21
 
-_ALIGNED_AT_ONCE = 4096
+_ALIGNED_AT_ONCE = 2048
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE = 0x20
 
@@ -29,25 +29,36 @@ class MatchRule:
     """When a text counts as holding a benchmark item.
 
     Both are compared in lower case, with every run of anything but letters and digits as one space. An item's
-    *passages* are its stretches of ``passage_chars`` characters that begin every ``stride`` characters or end with
-    it; a shorter item is one passage. A text holds the item if it holds any passage with at most ``error_rate``
-    edits per character. An item of fewer than ``min_chars`` characters proves nothing and is not searched.
+    *passages* are its stretches of ``passage_chars`` characters or more, wherever they begin; a shorter item is
+    one passage. A text holds the item if it holds any passage with at most ``error_rate`` edits per character.
+    An item of fewer than ``min_chars`` characters proves nothing and is not searched.
     """
 
-    passage_chars: int = 80
-    stride: int = 8
+    passage_chars: int = 50
     error_rate: float = 0.08
-    q: int = 10
+    q: int = 8
     min_chars: int = 24
 
     def __post_init__(self):
-        if not (0 < self.q <= self.min_chars <= self.passage_chars and self.stride > 0 and self.error_rate >= 0):
-            raise ValueError("expected 0 < q <= min_chars <= passage_chars, stride > 0 and error_rate >= 0")
+        if not (0 < self.q <= self.min_chars <= self.passage_chars and self.error_rate >= 0):
+            raise ValueError("expected 0 < q <= min_chars <= passage_chars and error_rate >= 0")
 
     def budget(self, length: np.ndarray | int) -> np.ndarray:
         """The edits allowed in a passage: its share of errors, but so few that one q-gram must survive."""
         return np.minimum(np.floor(self.error_rate * length).astype(np.int64), length // self.q - 1)
 
+    def needed(self, length: np.ndarray) -> np.ndarray:
+        """The q-grams of a passage that every copy within the budget keeps."""
+        return length + 1 - self.q * (self.budget(length) + 1)
+
+    def lengths(self) -> np.ndarray:
+        """The passage lengths that stand for all others: the shortest with each budget, below twice the least.
+
+        A copy of a passage is also one of its beginning, and of two halves one has at most its share of edits.
+        """
+        lengths = np.arange(self.passage_chars, 2 * self.passage_chars)
+        return lengths[run_bounds(self.budget(lengths))[:-1]]
+
 
 class Folding:
     """Folds texts for comparison. Its table of characters is filled as they are met."""
@@ -80,15 +91,15 @@ class QGramIndex:
         lengths = np.maximum(np.diff(bounds) - 1, 0)
         searched = lengths >= rule.min_chars
 
-        slack = np.maximum(lengths - rule.passage_chars, 0)
-        counts = np.where(searched, -(-slack // rule.stride) + 1, 0)
-        self._item = owners(bounds_of(counts))
-        self._start = bounds[self._item] + np.minimum(rule.stride * ranges(0 * counts, counts), slack[self._item])
-        self._length = np.minimum(lengths, rule.passage_chars)[self._item]
-        self._budget = rule.budget(self._length)
-        self._needed = self._length + 1 - rule.q * (self._budget + 1)
-        self._overlap = int(self._budget.max(initial=0))
-        self._band_step = 2 * self._overlap + 4
+        # Every place at which passages begin, with the characters that its item has from there on.
+        counts = np.where(searched, np.maximum(lengths - rule.passage_chars, 0) + 1, 0)
+        self._item, self._start = owners(bounds_of(counts)), ranges(bounds[:-1], counts)
+        self._room = (bounds[:-1] + lengths)[self._item] - self._start
+        self._lengths = rule.lengths()
+        self._least = rule.needed(self._lengths)
+        self._least[0] = rule.needed(np.minimum(self._room, rule.passage_chars)).min(initial=self._least[0])
+        self._overlap = int(rule.budget(self._lengths[-1]))
+        self._band_step, self._span = 2 * self._overlap + 4, len(self._chars) + self._lengths[-1]
 
         places = ranges(bounds[:-1], np.where(searched, lengths - rule.q + 1, 0))
         hashes = self._hash(self._chars)[places]
@@ -101,7 +112,7 @@ class QGramIndex:
     def search(self, texts: pa.Array) -> np.ndarray:
         """Rows of (text, item, start, end, edits), one for each verified passage; a text's code points count."""
         chars, bounds, origins = self._fold(texts)
-        reach = self._rule.passage_chars + self._overlap
+        reach = self._lengths[-1] + self._overlap
         found = [np.empty((0, 5), np.int64)]
         pending = [(start, STRETCH) for start in range(0, len(chars), STRETCH) if len(self._item)]
         while pending:
@@ -115,9 +126,11 @@ class QGramIndex:
                 continue
             at, entries = np.repeat(at, counts), ranges(self._slots[slots], counts)
             equal = hashes[at] == self._hashes[entries]
-            candidates = self._filter(at[equal] + start, self._places[entries[equal]], bounds)
+            keys = self._banded(at[equal] + start, self._places[entries[equal]])
+            sizes = zip(self._lengths, self._least, strict=True)
+            candidates = _longest(np.concatenate([self._filter(keys, size, least, bounds) for size, least in sizes]))
             for first in range(0, len(candidates), _ALIGNED_AT_ONCE):
-                found.append(self._verify(candidates[first : first + _ALIGNED_AT_ONCE], chars, bounds))
+                found += self._verify(candidates[first : first + _ALIGNED_AT_ONCE], chars, bounds)
         text, passage, start, end, edits = np.concatenate(found).T
         return np.column_stack([text, self._item[passage], origins[start], origins[end - 1] + 1, edits])
 
@@ -130,51 +143,86 @@ class QGramIndex:
             width += step
         return hashes
 
-    def _filter(self, in_text: np.ndarray, in_items: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Rows of (text, passage, lowest diagonal) for each band with as many hits as the lemma demands."""
-        span, q = len(self._chars) + self._rule.passage_chars, self._rule.q
+    def _banded(self, in_text: np.ndarray, in_items: np.ndarray) -> np.ndarray:
+        """Sorted keys of band and place in the items, one for each band that a hit lies in."""
         band, within = np.divmod(in_text - in_items, self._band_step)
-        keys = band * span + in_items
-        keys = np.sort(np.concatenate([keys, keys[within < self._overlap] - span]))
+        keys = band * self._span + in_items
+        return np.sort(np.concatenate([keys, keys[within < self._overlap] - self._span]))
+
+    def _filter(self, keys: np.ndarray, size: int, least: int, bounds: np.ndarray) -> np.ndarray:
+        """Rows of (text, passage, length, lowest diagonal) for each band with as many hits as the lemma demands.
+
+        The passages are those of ``size`` characters. Shorter items go with the least size.
+        """
+        span, q = self._span, self._rule.q
 
         # A passage's first hit is closely followed by the other hits it needs, which few hits are.
-        least = int(self._needed.min())
         leads = keys[: max(len(keys) - least + 1, 0)]
-        band, place = np.divmod(leads[keys[least - 1 :] - leads <= self._rule.passage_chars - q], span)
-        first = np.searchsorted(self._start + self._length - q, place)
-        counts = np.maximum(np.searchsorted(self._start, place, "right") - first, 0)
-        pairs = np.unique(np.repeat(band, counts) * len(self._start) + ranges(first, counts))
-        band, passage = np.divmod(pairs, len(self._start))
-
-        lowest = band * span + self._start[passage]
-        hits = np.searchsorted(keys, lowest + self._length[passage] - q, "right") - np.searchsorted(keys, lowest)
-        enough = hits >= self._needed[passage]
-        passage, diagonal = passage[enough], band[enough] * self._band_step
+        band, place = np.divmod(leads[keys[least - 1 :] - leads <= size - q], span)
+        first = np.searchsorted(self._start, place - (size - q))
+        last = np.searchsorted(self._start, place, "right")
+        # Within a band, each hit adds only the passages that the hit before it does not lie in.
+        first[1:] = np.where(band[1:] == band[:-1], np.maximum(first[1:], last[:-1]), first[1:])
+        band, passage = np.repeat(band, last - first), ranges(first, last - first)
+
+        lowest, length = band * span + self._start[passage], np.minimum(self._room[passage], size)
+        hits = np.searchsorted(keys, lowest + length - q, "right") - np.searchsorted(keys, lowest)
+        enough = (hits >= self._rule.needed(length)) & ((length == size) | (size == self._lengths[0]))
+        passage, length, diagonal = passage[enough], length[enough], band[enough] * self._band_step
 
         # The texts lie end to end too, so a band is aligned with each text that it crosses.
         begin = self._start[passage] + diagonal
         first = np.searchsorted(bounds[1:], begin, "right")
-        counts = np.searchsorted(bounds[:-1], begin + self._length[passage] + self._band_step + self._overlap) - first
-        return np.column_stack([ranges(first, counts), np.repeat(passage, counts), np.repeat(diagonal, counts)])
+        counts = np.searchsorted(bounds[:-1], begin + length + self._band_step + self._overlap) - first
+        return np.column_stack([ranges(first, counts), *np.repeat([passage, length, diagonal], counts, axis=1)])
 
-    def _verify(self, candidates: np.ndarray, chars: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def _verify(self, candidates: np.ndarray, chars: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         """Rows of (text, passage, start, end, edits) for the candidates that align within their band and budget."""
-        text, passage, diagonal = candidates.T
-        width, length = self._band_step + self._overlap, self._length[passage]
-        places = (self._start[passage] + diagonal) + np.arange(length.max() + width)[:, None]
+        text, passage, length, diagonal = candidates.T
+        width, longest = self._band_step + self._overlap, int(length.max())
+        places = (self._start[passage] + diagonal) + np.arange(longest + width)[:, None]
         strip = np.where((places >= bounds[text]) & (places < bounds[text + 1]), chars.take(places, mode="clip"), 0)
+        rows = np.arange(longest)[:, None]
+        wanted = self._chars.take(self._start[passage] + rows, mode="clip")
+        letter = np.min_scalar_type(max(strip.max(), wanted.max()))
+        strip, wanted = strip.astype(letter), wanted.astype(letter)
+
+        # Most copies go on verbatim from their first q-gram, and need no alignment.
+        lane = np.all([strip[row : row + width] == wanted[row] for row in range(self._rule.q)], axis=0).argmax(axis=0)
+        exact = ((np.take_along_axis(strip, rows + lane, axis=0) == wanted) | (rows >= length)).all(axis=0)
+        yield np.column_stack([text, passage, places[0] + lane, places[0] + lane + length, 0 * lane])[exact]
+        if not exact.all():
+            yield from self._align(candidates[~exact], strip.compress(~exact, 1), wanted.compress(~exact, 1), bounds)
+
+    def _align(
+        self, candidates: np.ndarray, strip: np.ndarray, wanted: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Align each column of ``wanted`` with that of ``strip``. Its shorter passages are decided on the way."""
+        text, passage, length, diagonal = candidates.T
+        width, longest, begin = len(strip) - len(wanted), int(length.max()), self._start[passage] + diagonal
 
         # A cell holds edits * width + the lane in which its alignment began, so that one minimum decides both.
-        lanes = np.arange(width, dtype=np.int32)[:, None]
-        cells = np.repeat(lanes, len(text), axis=1)
-        final = np.empty_like(cells)
-        for row in range(length.max()):
-            differs = strip[row : row + width] != self._chars.take(self._start[passage] + row, mode="clip")
-            best = cells + differs * np.int32(width)
-            np.minimum(best[:-1], cells[1:] + width, out=best[:-1])
-            cells = np.minimum.accumulate(best - lanes * width) + lanes * width
-            final[:, length == row + 1] = cells[:, length == row + 1]
-        edits, first_lane = np.divmod(final.min(axis=0), width)
-        start = np.maximum(places[0] + first_lane, bounds[text])
-        end = np.minimum(places[0] + length + final.argmin(axis=0), bounds[text + 1])
-        return np.column_stack([text, passage, start, end, edits])[edits <= self._budget[passage]]
+        edit = np.min_scalar_type((longest + self._overlap + 2) * width).type(width)
+        cells = np.repeat(np.arange(width, dtype=edit.dtype)[:, None], len(text), axis=1)
+        # Skips of doubling length add up to any run of inserted characters that a budget allows.
+        skips = [1 << power for power in range(self._overlap.bit_length())]
+        endings = {*self._lengths.tolist(), *length.tolist()}
+        for done in range(1, longest + 1):
+            best = cells + (strip[done - 1 : done - 1 + width] != wanted[done - 1]) * edit
+            np.minimum(best[:-1], cells[1:] + edit, out=best[:-1])
+            for skip in skips:
+                np.minimum(best[skip:], best[:-skip] + skip * edit, out=best[skip:])
+            cells = best
+            if done in endings:
+                edits, first_lane = np.divmod(cells.min(axis=0).astype(np.int64), width)
+                due = length >= done if done >= self._rule.passage_chars else length == done
+                start = np.maximum(begin + first_lane, bounds[text])
+                end = np.minimum(begin + done + cells.argmin(axis=0), bounds[text + 1])
+                yield np.column_stack([text, passage, start, end, edits])[due & (edits <= self._rule.budget(done))]
+
+
+def _longest(candidates: np.ndarray) -> np.ndarray:
+    """Of the candidates that differ only in their length, the longest."""
+    text, passage, length, diagonal = candidates.T
+    ordered = candidates[np.lexsort([length, diagonal, passage, text])]
+    return ordered[np.diff(ordered[:, [0, 1, 3]], axis=0, append=-1).any(axis=1)]
