@@ -7,6 +7,7 @@ from itertools import product, takewhile
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from tests.llm.corpus import documents, odd_rows, prose
 from touchline.llm import qgram_filter
@@ -102,6 +103,25 @@ def test_matches_carry_their_place_whatever_the_blocks(spark):
     assert kept.columns == docs.columns and kept.count() == docs.count() - 3
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_tasks_load_their_block_instead_of_being_sent_it(spark, tmp_path, monkeypatch, mounted):
+    items = [(number, prose(40, number)) for number in range(300)]
+    docs, sent = documents(spark, items[::30]), []
+    map_in_arrow = type(docs).mapInArrow
+
+    def recording(table, function, schema):
+        sent.append(cloudpickle.dumps(function))
+        return map_in_arrow(table, function, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", recording)
+    if not mounted:
+        spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.blocks.link./shared", tmp_path.as_uri())
+        monkeypatch.setattr("touchline.workspace.shared_folder", lambda _: "viewfs://blocks/shared")
+    found = find_contamination(docs, local_table(spark, items, BENCHMARK), block_chars=50_000).collect()
+    assert {key: [match.item_id for match in matches] for key, matches in found} == {n: [n] for n, _ in items[::30]}
+    assert len(sent) == 2 and not any(text.encode() in function for _, text in items for function in sent)
+
+
 def test_empty_tables(spark):
     nothing, one = local_table(spark, [], BENCHMARK), local_table(spark, [(1, prose(30, 1))], BENCHMARK)
     assert find_contamination(documents(spark, [(1, prose(30, 1))]), nothing).collect() == [(1, [])]

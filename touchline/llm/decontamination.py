@@ -1,20 +1,24 @@
 """Finds and drops documents that hold passages of a benchmark, verbatim or lightly edited.
 
-The benchmark is searched in blocks of bounded size. Each block goes to every task and costs one scan of the
+The benchmark is searched in blocks, which tasks load from the shared folder. Each block costs one scan of the
 corpus, which is never shuffled. :mod:`touchline.llm.qgram_filter` has the search and the rule for a match.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import list_column, run_bounds, text_slices
 from touchline.llm.qgram_filter import MatchRule, QGramIndex
-from touchline.llm.tables import row_key, texts_of, without
+from touchline.llm.tables import materialize, row_key, texts_of, without
+from touchline.workspace import child, matching_paths, new_folder, ship_file
 
 BLOCK_CHARS = 1_000_000
 
@@ -51,23 +55,23 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_chars
     return reduce(DataFrame.union, searches).groupBy("row").agg(gathered.alias("matches"))
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
-    """The items in at least one block, each of at most ``block_chars`` characters unless one item has more."""
+def _blocks(benchmark: DataFrame, block_chars: int) -> list[str]:
+    """Deal the items evenly to at least one file, so many that they average at most ``block_chars`` characters."""
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text")
-    block, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if block and size + len(text) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text)
-    yield block
-
-
-def _search(
-    block: list[tuple[int | None, str]], rule: MatchRule, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    index, item_ids = QGramIndex([text for _, text in block], rule), pa.array([key for key, _ in block], pa.int64())
+    count, chars = items.agg(F.count("*"), F.sum(F.length("text"))).fillna(0).first()
+    spark, blocks = benchmark.sparkSession, max(min(math.ceil(chars / block_chars), count), 1)
+    folder = new_folder(spark, "benchmark")
+    materialize(items.toDF("item_id", "text").repartition(blocks), path=folder)
+    files = matching_paths(spark, child(folder, "part-*"))
+    if not files:
+        raise FileNotFoundError(f"{folder} holds no block of the benchmark")
+    return [ship_file(spark, file) for file in files]
+
+
+def _search(block: str, rule: MatchRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    with pq.ParquetFile(SparkFiles.get(block)) as file:
+        items = file.read(use_threads=False)
+    index, item_ids = QGramIndex(items["text"].to_pylist(), rule), items["item_id"].combine_chunks()
     for batch in text_slices(batches):
         text, item, *spans = _join_overlapping(index.search(batch["text"]))
         matches = pa.StructArray.from_arrays([item_ids.take(item), *map(pa.array, spans)], _MATCH)

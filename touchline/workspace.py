@@ -88,6 +88,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
 
 
+def ship_file(spark: SparkSession, path: str) -> str:
+    """The name by which ``SparkFiles.get`` finds a file of the shared folder, in every task as well as here.
+
+    A mounted file is opened where it lies. From any other store each machine fetches a copy to its disk, where
+    only the file's own name tells it from others; so that name must be unique.
+    """
+    files, location = _locate(spark, path)
+    uri = files.makeQualified(location).toUri()
+    if uri.getScheme() == "file":
+        return uri.getPath()
+    spark.sparkContext.addFile(uri.toString())
+    return location.getName()
+
+
 def replacing(table: DataFrame, path: str) -> DataFrameWriter:
     """A writer that may replace an earlier data set at ``path``, but refuses to touch anything else there."""
     files, location = _locate(table.sparkSession, path)
