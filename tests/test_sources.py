@@ -87,6 +87,23 @@ def test_sqlite_files_are_read_from_a_store_that_no_executor_mounts(spark, tmp_p
         read_sqlite(spark, "viewfs://remote/archive/a.sqlite", "other")
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_large_remote_sqlite_files_are_read_by_many_tasks(spark, tmp_path, monkeypatch, mounted):
+    rows, store = [(key, "x" * 500) for key in range(801)], f"large{int(mounted)}"
+    for name, own in (("a", rows[:400]), ("b", rows[400:800]), ("c", rows[800:])):
+        (tmp_path / name).mkdir()
+        create = "CREATE TABLE t (id INTEGER PRIMARY KEY, note TEXT)"
+        database(tmp_path / name / "same name.sqlite", create, "INSERT INTO t VALUES (?, ?)", own)
+    before = {file: file.read_bytes() for file in tmp_path.glob("?/*")}
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./data", tmp_path.as_uri())
+    if not mounted:
+        monkeypatch.setattr("touchline.workspace.shared_folder", lambda _: f"viewfs://{store}/data/shared")
+    found = read_sqlite(spark, f"viewfs://{store}/data/*/*.sqlite", "t", split_bytes=30_000)
+    assert rows_of(found) == in_order(rows)
+    assert max(found.rdd.glom().map(len).collect()) <= 100
+    assert {file: file.read_bytes() for file in tmp_path.glob("?/*")} == before
+
+
 def test_sqlite_ranges_cover_sparse_ids_once_and_leave_the_file_alone(spark, tmp_path):
     ids = [-(2**63), -5, *range(200), *range(10**15, 10**15 + 200), 2**63 - 1]
     rows = [(key, [1729, 7, None][n % 3], [*ODD_TEXTS, None, "x" * 9_000][n % 14]) for n, key in enumerate(ids)]

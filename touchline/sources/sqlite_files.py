@@ -1,9 +1,9 @@
 """Parallel, read-only scans of SQLite files.
 
 Each file is cut into ranges of row ids, and each Spark task opens the file and reads one range, with the
-column list and the filter applied inside SQLite. That needs a file system which all executors mount. From any
-other store, such as HDFS, Spark hands each file whole to one task, which opens it in memory; an archive there
-should consist of many files of modest size.
+column list and the filter applied inside SQLite. From a store that is not mounted, such as HDFS, a large file is
+first shipped to the executors through the shared folder. A small file there, or one of so many that all cores are
+busy anyway, goes whole to one task, which opens it in memory.
 """
 
 import glob
@@ -13,21 +13,24 @@ import sqlite3
 from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
+from functools import reduce
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from touchline.schemas import MissingTableError, require_columns
 from touchline.session import local_table
-from touchline.workspace import child, matching_paths, qualified
+from touchline.workspace import child, file_size, matching_paths, qualified, shared_copy, ship_file
 
 SQLITE_SUFFIXES = (".sqlite", ".sqlite3", ".db")
 SQLITE_FILES = "*{" + ",".join(SQLITE_SUFFIXES) + "}"
 SPLIT_BYTES = 32 << 20
+_IN_MEMORY_BYTES = 512 << 20
 _FETCH_ROWS = 1_000
 _COLUMNS_SQL = "SELECT name, upper(type) FROM pragma_table_info(?)"
 
@@ -64,9 +67,9 @@ def read_sqlite(
     equal_to, location = dict(equal_to or {}), qualified(spark, path)
     needed = [*(columns or ()), *equal_to]
     if location.startswith("file:"):
-        splits, declared = _mounted_splits(spark, _list_files(str(path)), table, needed, split_bytes)
+        splits, declared = _ranged_splits(spark, _list_files(str(path)), table, needed, split_bytes)
     else:
-        splits, declared = _shipped_splits(spark, location, table, needed)
+        splits, declared = _remote_splits(spark, location, table, needed, split_bytes)
     columns = list(declared if columns is None else columns)
     schema = _fitting_schema(splits, table, {name: declared[name] for name in columns}, equal_to)
 
@@ -79,13 +82,14 @@ def _quote(name: str) -> str:
 
 
 def _open(file: str, content: bytes | None = None) -> closing:
-    database = sqlite3.connect(f"{Path(file).as_uri()}?mode=ro" if content is None else ":memory:", uri=True)
+    location = f"{Path(SparkFiles.get(file)).as_uri()}?mode=ro" if content is None else ":memory:"
+    database = sqlite3.connect(location, uri=True)
     if content is not None:
         database.deserialize(content)
     return closing(database)
 
 
-def _mounted_splits(
+def _ranged_splits(
     spark: SparkSession, files: Sequence[str], table: str, needed: Sequence[str], split_bytes: int
 ) -> tuple[DataFrame, dict[str, pa.DataType]]:
     """A row per range of row ids, and the first file's declared types."""
@@ -97,13 +101,32 @@ def _mounted_splits(
     return splits.repartition(max(len(ranges), 1)), _declared_types(files[0], table)
 
 
-def _shipped_splits(
-    spark: SparkSession, path: str, table: str, needed: Sequence[str]
+def _remote_splits(
+    spark: SparkSession, path: str, table: str, needed: Sequence[str], split_bytes: int
 ) -> tuple[DataFrame, dict[str, pa.DataType]]:
-    """A row per file with its content, and the first file's declared types. The others are checked as they are read."""
+    """A row per range of each large file and per other file, and the first file's declared types."""
     files = matching_paths(spark, child(path, SQLITE_FILES)) or matching_paths(spark, path)
     if not files:
         raise FileNotFoundError(f"no SQLite file at {path}")
+    sizes = {file: file_size(spark, file) for file in files}
+    share = min(sum(sizes.values()) // spark.sparkContext.defaultParallelism, _IN_MEMORY_BYTES)
+    large, small = [], []
+    for file, size in sizes.items():
+        (large if size > max(share, split_bytes) else small).append(file)
+
+    parts = {}
+    if large:
+        shipped = [ship_file(spark, shared_copy(spark, file)) for file in large]
+        parts[large[0]] = _ranged_splits(spark, shipped, table, needed, split_bytes)
+    if small:
+        parts[small[0]] = _whole_splits(spark, small, table, needed)
+    return reduce(DataFrame.union, (splits for splits, _ in parts.values())), parts[files[0]][1]
+
+
+def _whole_splits(
+    spark: SparkSession, files: list[str], table: str, needed: Sequence[str]
+) -> tuple[DataFrame, dict[str, pa.DataType]]:
+    """A row per file with its content, and the first file's declared types. The others are checked as they are read."""
 
     def splits(chosen: list[str]) -> DataFrame:
         no_bounds = (F.lit(None).cast("long").alias(name) for name in ("low", "high"))
@@ -147,7 +170,7 @@ def _row_ranges(file: str, table: str, split_bytes: int) -> list[tuple[int | Non
     """
     seek = f"""SELECT (SELECT min(_rowid_) FROM {_quote(table)} WHERE _rowid_ >= ?),
                       (SELECT max(_rowid_) FROM {_quote(table)} WHERE _rowid_ <= ?)"""
-    wanted = math.ceil(os.path.getsize(file) / split_bytes)
+    wanted = math.ceil(os.path.getsize(SparkFiles.get(file)) / split_bytes)
     with _open(file) as database:
         if not database.execute("SELECT type = 'table' AND NOT wr FROM pragma_table_list(?)", [table]).fetchone()[0]:
             return [(None, None)]

@@ -88,6 +88,22 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    files, location = _locate(spark, path)
+    return files.getFileStatus(location).getLen()
+
+
+def shared_copy(spark: SparkSession, path: str) -> str:
+    """Stream a file to a new path in the shared folder, and return that path."""
+    label = re.sub(r"[^A-Za-z0-9.]+", "-", posixpath.basename(path))
+    copy, delete_source = new_folder(spark, label), False
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        *_locate(spark, path), *_locate(spark, copy), delete_source, spark._jsc.hadoopConfiguration()
+    )
+    return copy
+
+
 def ship_file(spark: SparkSession, path: str) -> str:
     """The name by which ``SparkFiles.get`` finds a file of the shared folder, in every task as well as here.
 
