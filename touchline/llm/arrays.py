@@ -167,9 +167,22 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, np.flatnonzero(solid & apart[1:]) + 1 - starts
 
 
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A to Z in lower case."""
+    return data | (data - np.uint8(ord("A")) < 26).view(np.uint8) * np.uint8(0x20)
+
+
+def spaced_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans of bytes as ragged bytes, each followed by one space."""
+    bounds = bounds_of(lengths + 1)
+    spaced = data.take(ranges(starts, lengths + 1), mode="clip")
+    spaced[bounds[1:] - 1] = 0x20
+    return spaced, bounds
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The words of each text, with A to Z in lower case, as ragged 64-bit hashes."""
     data, bounds = bytes_of(texts)
-    data = data | (data - np.uint8(ord("A")) < 26).view(np.uint8) * np.uint8(0x20)
+    data = lower_ascii(data)
     starts, lengths = word_spans(data, bounds)
     return hash_spans(data, starts, lengths), np.searchsorted(starts, bounds)

@@ -30,7 +30,7 @@ def connected_components(links: DataFrame, bucket_links: int = BUCKET_LINKS) ->
             F.coalesce("grandparent", "parent").alias("parent"),
             F.pmod(F.xxhash64("child"), F.lit(buckets)).alias("bucket"),
         )
-        links = materialize(jumped.groupBy("bucket").applyInArrow(_contract, "child long, parent long"), "links")
+        links = materialize(jumped.groupBy("bucket").applyInArrow(contract, "child long, parent long"), "links")
     return links.toDF("node", "component")
 
 
@@ -41,7 +41,7 @@ def _are_stars(links: DataFrame) -> bool:
     return tallies.where("is_child = 1 AND links > 1").count() == 0
 
 
-def _contract(links: pa.Table) -> pa.Table:
+def contract(links: pa.Table) -> pa.Table:
     """Links with the same components as the given ones, each leading straight to the smallest node."""
     ends = np.concatenate([links["child"].to_numpy(), links["parent"].to_numpy()]).astype(np.int64)
     nodes, places = np.unique(ends, return_inverse=True)

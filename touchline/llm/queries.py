@@ -4,15 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.decontamination import find_contamination
+from touchline.llm.filter_audit import audit_text_filters
 from touchline.llm.html_text import extract_main_text
 from touchline.llm.jaccard import JaccardJoin
 from touchline.llm.katz import fit_katz, score_texts
+from touchline.llm.periodic_runs import collapse_runs
 from touchline.llm.pieces import load_vocabulary, sample_segmentations
 from touchline.llm.pii import find_personal_data
 from touchline.llm.pii_patterns import KINDS
 from touchline.llm.quality_classifier import fit_quality_model, score_quality
 from touchline.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from touchline.llm.repeats import remove_repeats
+from touchline.llm.simhash import simhash_groups
 from touchline.llm.tables import is_held_out
 from touchline.sources.tables import read_table
 
@@ -109,6 +112,34 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest one, and digests of all runs and of the collapsed text."""
+    ranks = F.transform("runs", lambda run: F.struct((-run["length"]).alias("rank"), run.alias("run")))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    listing = F.array_join(F.concat(lines, F.array(F.lit(""))), "\n")
+    return collapse_runs(docs, min_length=12).withColumn("longest", F.array_min(ranks)["run"]).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(listing, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash of four-word shingles, and its group, where fingerprints link within four bits."""
+    groups = simhash_groups(read_table(spark, folder, "documents"), width=4, radius=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, what five common filters remove, and at what loss of labelled documents, in all 120 orders."""
+    return audit_text_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
 def _listed(column: str, *fields: str) -> Column:
     """An array of records as text: fields joined by colons, and records by commas."""
     return F.array_join(F.transform(column, lambda record: F.concat_ws(":", *(record[name] for name in fields))), ",")

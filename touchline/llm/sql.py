@@ -37,3 +37,38 @@ SELECT doc_id, count(*) AS n_tokens, count(c) AS n_known, any_value(n) AS train_
        sum(log10((coalesce(c, 0) + 0.5) / (n + 0.5 * (v + 1)))) AS base_score
 FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id
 """
+
+FILTER_INTERACTIONS_SQL = f"""
+WITH texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS whole, {_WORDS} AS words FROM documents
+), judged AS (
+    SELECT part, doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+           concat(if(len(words) < 200, 'A', ''), if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+                  if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 2 * length(whole), 'C', ''),
+                  if(regexp_matches(whole, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', '')) AS failed
+    FROM texts
+), alike AS (
+    SELECT part, good, toxic, failed, count(*) AS n FROM judged GROUP BY ALL
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), orders AS (
+    SELECT [a.letter, b.letter, c.letter, d.letter, e.letter] AS filters
+    FROM letters a, letters b, letters c, letters d, letters e WHERE len(list_distinct(filters)) = 5
+), steps AS (
+    SELECT *, contains(failed, filters[step]) AS fails,
+           coalesce(list_position([contains(failed, letter) FOR letter IN filters], true), 6) AS falls_at
+    FROM alike, orders, range(1, 6) AS numbers(step)
+), counts AS (
+    SELECT part, filters, step, sum(if(falls_at > step, n, 0)) AS kept, sum(if(falls_at = step, n, 0)) AS removed,
+           sum(if(fails AND falls_at < step, n, 0)) AS redundant,
+           sum(if(failed = filters[step], n, 0)) AS unique_fails,
+           sum(if(falls_at = step AND good, n, 0)) AS good_lost, sum(if(falls_at = step AND toxic, n, 0)) AS toxic_lost
+    FROM steps GROUP BY part, filters, step
+)
+SELECT part, array_to_string(filters, '') AS filter_order, step::INT AS step,
+       COLUMNS(* EXCLUDE (part, filters, step))::BIGINT,
+       (sum(removed) OVER (PARTITION BY part, filters[step]))::BIGINT AS shapley
+FROM counts
+"""

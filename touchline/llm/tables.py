@@ -1,15 +1,20 @@
 """Table steps that several text operators share. All of them are plain DataFrame code."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.layout import BROADCAST_ROWS
 from touchline.session import temporary_setting
-from touchline.workspace import new_folder
+from touchline.workspace import child, scratch_folder, shared_folder, unique_name
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SMALL_BYTES_PER_CORE = 4 << 20
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def parallelism(table: DataFrame) -> int:
     """The number of cores of the table's session."""
@@ -46,6 +51,11 @@ def unused_name(table: DataFrame, name: str) -> str:
     return name
 
 
+def step_folder(spark: SparkSession, label: str) -> str:
+    """A new path for a step's table: in the shared folder, or in the scratch folder of :func:`result_only`."""
+    return child(_scratch.get() or shared_folder(spark), unique_name(label))
+
+
 def materialize(table: DataFrame, label: str = "step", path: str | None = None) -> DataFrame:
     """Write a table to a new folder, by default in the shared one, and read it back.
 
@@ -53,12 +63,23 @@ def materialize(table: DataFrame, label: str = "step", path: str | None = None)
     steps thus needs the disk of its largest step only.
     """
     spark = table.sparkSession
-    path = path or new_folder(spark, label)
+    path = path or step_folder(spark, label)
     with temporary_setting(spark, _SHUFFLE_CLEANUP, "true"):
         table.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 
+def result_only(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Save the table that ``build`` returns, and remove the tables of all steps that it saved on the way."""
+    path = step_folder(spark, label)
+    with scratch_folder(spark, f"{label}-steps") as folder:
+        outer = _scratch.set(folder)
+        try:
+            return materialize(build(), path=path)
+        finally:
+            _scratch.reset(outer)
+
+
 def broadcast_if_small(table: DataFrame, size: int | None = None) -> DataFrame:
     """A saved table of narrow rows, marked for broadcast if it has few; a larger one is joined by a shuffle."""
     return F.broadcast(table) if (table.count() if size is None else size) <= BROADCAST_ROWS else table
