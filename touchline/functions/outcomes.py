@@ -1,6 +1,6 @@
 """Match results, and forecasts of them. Arguments are column names or SQL expressions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.normal import normal_cdf
@@ -34,6 +34,12 @@ def outcome_chances(latent: str, lower: str, upper: str, spread: str | float) ->
     return dict(zip(PROBABILITIES, (loss, F.greatest(1.0 - loss - win, F.lit(0.0)), win), strict=True))
 
 
+def with_verdict(scores: DataFrame) -> DataFrame:
+    """Add the class and the probabilities to rows with ``latent``, ``spread`` and a ``lower`` and ``upper`` cutoff."""
+    edges = ("latent", "lower", "upper")
+    return scores.withColumns({"predicted_outcome": outcome_between(*edges), **outcome_chances(*edges, "spread")})
+
+
 def likeliest_outcome() -> Column:
     """The class with the highest probability; the lowest class on a tie."""
     loss, draw, win = map(F.col, PROBABILITIES)

@@ -63,7 +63,7 @@ def published_weights(points: np.ndarray) -> np.ndarray:
 
 def features_of(block: pa.RecordBatch, fold: Fold, through: int, running: bool = True) -> np.ndarray:
     """Matches x weights: strengths as the fold scales them, then the counts minute by minute."""
-    counts = counts_of(block, through, running).reshape(block.num_rows, -1)
+    counts = counts_of(block, through, running).reshape(block.num_rows, through * N_SERIES)
     return np.hstack([strengths_of(block, fold.means, fold.scales)[:, 0], counts])
 
 
@@ -188,15 +188,20 @@ def _log_posterior(training: TrainingSet, folds: Sequence[Fold], minutes: np.nda
 
     def objective(models: np.ndarray, points: np.ndarray) -> list[np.ndarray]:
         def kernel(block: pa.RecordBatch) -> list[np.ndarray]:
-            counts = counts_of(block, through).reshape(block.num_rows, -1)
-            strengths = strengths_of(block, means[models], scales[models])
-            by_strength = np.einsum("nms,ms->nm", strengths, points[:, STRENGTH_PLACES])
-            latent = points[:, 1] + by_strength + counts @ points[:, FIRST_COUNT:].T
-            likelihood = Likelihood(values_of(block, "outcome"), latent, points[:, 0], noise)
             trains = values_of(block, "trains")[:, places[models]]
+            met = trains.any(axis=0)
+            trains, own = trains[:, met], points[met]
+            counts = counts_of(block, through).reshape(block.num_rows, -1)
+            strengths = strengths_of(block, means[models[met]], scales[models[met]])
+            by_strength = np.einsum("nms,ms->nm", strengths, own[:, STRENGTH_PLACES])
+            latent = own[:, 1] + by_strength + counts @ own[:, FIRST_COUNT:].T
+            likelihood = Likelihood(values_of(block, "outcome"), latent, own[:, 0], noise)
             gap_slope, slope = (np.where(trains, term, 0) for term in likelihood.slopes())
             leading = [gap_slope.sum(axis=0), slope.sum(axis=0), np.einsum("nm,nms->ms", slope, strengths)]
-            return [likelihood.log_chance.sum(axis=0, where=trains), np.column_stack([*leading, slope.T @ counts])]
+            value, gradient = np.zeros(len(points)), np.zeros_like(points)
+            value[met] = likelihood.log_chance.sum(axis=0, where=trains)
+            gradient[met] = np.column_stack([*leading, slope.T @ counts])
+            return [value, gradient]
 
         value, gradient = training.sum(kernel)
         drag = settings.prior_drag(points, minutes[models])
@@ -208,30 +213,35 @@ def _log_posterior(training: TrainingSet, folds: Sequence[Fold], minutes: np.nda
 def _preconditioner(training: TrainingSet, folds: Sequence[Fold], minutes: np.ndarray, settings: ModelSettings):
     """The inverse of the curvature that each model would have if all matches were equally informative.
 
-    It uses no result. Folds whose sizes are within a factor of two share a factorisation.
+    It uses no result. Folds that overlap much share the cross product of all matches, and also its factorisation
+    if their sizes are within a factor of two. Folds that lie mostly apart each get their own.
     """
     largest, through = max(folds, key=lambda fold: fold.size), int(minutes.max())
+    apart = sum(fold.size for fold in training.folds) < 2 * training.size
+    kinds = np.array([fold.place if apart else round(math.log2(training.size / fold.size)) for fold in folds])
+    by_place, prior = {fold.place: fold for fold in folds}, settings.prior_precision(through)
+
+    def information(fold: Fold | None) -> np.ndarray:
+        def kernel(block: pa.RecordBatch) -> list[np.ndarray]:
+            design = with_intercept(features_of(fold.members(block) if fold else block, fold or largest, through))
+            return [design.T @ design]
 
-    def kernel(block: pa.RecordBatch) -> list[np.ndarray]:
-        design = with_intercept(features_of(block, largest, through))
-        return [design.T @ design]
+        product = np.pad(training.sum(kernel)[0], (1, 0))
+        product[0, 0] = product[1, 1]
+        return product * (_TYPICAL_INFORMATION / settings.noise_variance)
 
-    information = np.zeros((width_at(through), width_at(through)))
-    (information[1:, 1:],) = training.sum(kernel)
-    matches = information[0, 0] = information[1, 1]
-    halvings = np.rint(np.log2([matches / fold.size for fold in folds]))
-    prior = settings.prior_precision(through)
+    pooled = None if apart else information(None)
 
     @cache
-    def factor(halved: float) -> np.ndarray:
-        return inverse_factor(prior + information * (_TYPICAL_INFORMATION / settings.noise_variance / 2**halved))
+    def factor(kind: int) -> np.ndarray:
+        return inverse_factor(prior + (information(by_place[kind]) if apart else pooled / 2**kind))
 
     def precondition(models: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         result = np.empty_like(vectors)
-        for halved in np.unique(halvings[models]):
-            rows = halvings[models] == halved
-            whitened = vectors[rows] @ factor(halved).T * in_use(minutes[models[rows]], vectors.shape[1])
-            result[rows] = whitened @ factor(halved)
+        for kind in np.unique(kinds[models]):
+            rows = kinds[models] == kind
+            whitened = vectors[rows] @ factor(kind).T * in_use(minutes[models[rows]], vectors.shape[1])
+            result[rows] = whitened @ factor(kind)
         return result
 
     return precondition

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,6 +75,10 @@ class Fold:
         """The number of matches."""
         return sum(self.outcome_counts)
 
+    def members(self, block: pa.RecordBatch) -> pa.RecordBatch:
+        """The fold's own matches among some rows of a training set."""
+        return block.filter(pc.list_element(block["trains"], self.place))
+
 
 def describe_folds(inputs: DataFrame, trains: Column | None = None) -> list[Fold]:
     """The folds that have matches. ``trains`` has one flag per fold; by default all matches form one.
@@ -110,10 +115,10 @@ class TrainingSet:
         self.folds = [fold for fold in describe_folds(members, F.col("trains")) if all(fold.outcome_counts)]
         if not self.folds:
             log.warning("nothing can be fitted: no training set has all three outcomes")
-        size = max((fold.size for fold in self.folds), default=1)
+        size = self.size = members.count() if len(self.folds) > 1 else sum(fold.size for fold in self.folds) or 1
         cores = inputs.sparkSession.sparkContext.defaultParallelism
         self.partitions = max(min(cores, math.ceil(size / FEWEST_TASK_ROWS)), math.ceil(size / MOST_TASK_ROWS))
-        self.rows = members.repartition(self.partitions, "game_id").sortWithinPartitions("game_id")
+        self.rows = members.repartition(self.partitions, "game_id").sortWithinPartitions("trains", "game_id")
 
     def __enter__(self) -> "TrainingSet":
         self.rows.persist()

@@ -1,31 +1,26 @@
 """Forecasts that carry the uncertainty of the compact model's stored posterior draws."""
 
-import math
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.functions.columns import constants
+from touchline.functions.outcomes import with_verdict
 from touchline.models import gaussian
+from touchline.models.by_minute import Scorer, score_by_minute
 from touchline.models.compact import WEIGHT_NAMES
 from touchline.models.forecasts import MinuteModels, with_forecast
 from touchline.models.inputs import FEATURE_COLUMNS, states_of, values_of, with_arrays
 from touchline.models.passes import sum_blocks
-from touchline.operators.layout import use_all_cores
 from touchline.schemas import require_columns
-from touchline.vocabulary import INTERVAL_ENDS, MATCH_MINUTES, OUTCOME_NAMES, PROBABILITIES
+from touchline.vocabulary import INTERVAL_ENDS, MATCH_MINUTES, MODELLED_SERIES, OUTCOME_NAMES, PROBABILITIES
 from touchline.workspace import cut_lineage
 
 N_WEIGHTS = len(WEIGHT_NAMES)
 INTERVAL_COLUMNS = tuple(f"{name}_{end}" for name in OUTCOME_NAMES for end in INTERVAL_ENDS)
 
-# The matches that meet one minute's parameters in one task.
-BLOCK_MATCHES = 2_048
+_GOAL_SERIES = {f"{side.lower()}_goals": MODELLED_SERIES.index(f"{side}_goal") for side in ("Home", "Away")}
 
 # The pairs of a match and a draw that are worked on at once, which fits a processor's cache.
 _PAIRS = 16_384
@@ -85,51 +80,42 @@ def predictive_forecast(inputs: DataFrame, models: MinuteModels, draws: DataFram
     return forecasts.select("game_id", "minute", "latent", "spread", "predicted_outcome", *PROBABILITIES)
 
 
-def by_minute_and_block(
-    matches: DataFrame,
-    parameters: DataFrame,
-    n_matches: int,
-    compute: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    block_matches: int = BLOCK_MATCHES,
-) -> DataFrame:
-    """Call ``compute`` on every block of one minute's rows of ``matches`` with all that minute's ``parameters``.
-
-    Only the parameters are copied, once per block. A minute that either side lacks gives no rows.
-    """
-    n_blocks, schema = max(math.ceil(n_matches / block_matches), 1), T.StructType.fromDDL(schema)
-    nothing = to_arrow_schema(schema).empty_table()
-    dealt = matches.withColumn("block", F.pmod(F.xxhash64("game_id"), F.lit(n_blocks)).cast("int"))
-    copies = parameters.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    together = dealt.groupBy("minute", "block").cogroup(copies.groupBy("minute", "block"))
-    return together.applyInArrow(lambda own, given: compute(own, given) if len(own) and len(given) else nothing, schema)
-
-
-def credible_intervals(
-    inputs: DataFrame, models: MinuteModels, draws: DataFrame, block_matches: int = BLOCK_MATCHES
-) -> DataFrame:
-    """Per match and minute, the exact 95% interval of each class's probability over all of its draws.
+def forecast_from_draws(inputs: DataFrame, n_matches: int, models: MinuteModels, draws: DataFrame) -> DataFrame:
+    """Per match and minute: the score, the :func:`predictive_forecast` and the :func:`credible_intervals`.
 
-    A block of matches meets a minute's draws in one task, and their probabilities never leave it.
+    The inputs' other columns are kept. ``n_matches`` sizes the tasks. A block of matches meets a minute's draws
+    within one task, and their probabilities never leave it.
     """
 
-    def flat_states(block: pa.RecordBatch) -> dict[str, np.ndarray]:
-        states = states_of(block, models.minutes, models.means, models.scales)
-        return {"x": states.swapaxes(0, 1).reshape(block.num_rows, -1)}
-
-    def intervals(states: pa.Table, own_draws: pa.Table) -> pa.Table:
-        (states,), (own_draws,) = (table.combine_chunks().to_batches() for table in (states, own_draws))
-        ends = _interval_ends(values_of(states, "x"), values_of(own_draws, "parameters") / models.noise)
-        return pa.table([states["game_id"], states["minute"], *ends], ["game_id", "minute", *INTERVAL_COLUMNS])
-
+    def scorer_of(minute: int, own_draws: pa.RecordBatch) -> Scorer:
+        parameters, own = values_of(own_draws, "parameters"), models.minutes == minute
+        means = parameters.mean(axis=0)
+        offsets = (parameters - means)[:, :N_WEIGHTS]
+        covariance = offsets.T @ offsets / max(len(offsets) - 1, 1)
+
+        def score(block: pa.RecordBatch) -> dict[str, np.ndarray]:
+            (states,) = states_of(block, models.minutes[own], models.means[own], models.scales[own])
+            variance = np.einsum("nw,nw->n", states @ covariance, states).clip(0)
+            return {
+                **{name: states[:, series] for name, series in _GOAL_SERIES.items()},
+                "latent": states @ means[:N_WEIGHTS],
+                "spread": np.sqrt(models.noise**2 + variance),
+                "lower": means[-2],
+                "upper": means[-1],
+                **dict(zip(INTERVAL_COLUMNS, _interval_ends(states, parameters / models.noise), strict=True)),
+            }
+
+        return score
+
+    names = [*_GOAL_SERIES, "latent", "spread", "lower", "upper", *INTERVAL_COLUMNS]
+    scores = score_by_minute(inputs, n_matches, _draws_of(draws, models), scorer_of, names)
+    return with_verdict(scores).withColumns({name: F.col(name).cast("long") for name in _GOAL_SERIES})
+
+
+def credible_intervals(inputs: DataFrame, models: MinuteModels, draws: DataFrame) -> DataFrame:
+    """Per match and minute, the exact 95% interval of each class's probability over all of its draws."""
     inputs = cut_lineage(inputs.select("game_id", *FEATURE_COLUMNS))
-    states = (
-        with_arrays(use_all_cores(inputs), ["x"], flat_states)
-        .select("*", F.posexplode(constants(models.minutes, "INT")).alias("place", "minute"))
-        .select("game_id", "minute", F.slice("x", F.col("place") * N_WEIGHTS + 1, N_WEIGHTS).alias("x"))
-    )
-    schema = ", ".join(["game_id long, minute int", *(f"{name} double" for name in INTERVAL_COLUMNS)])
-    return by_minute_and_block(states, _draws_of(draws, models), inputs.count(), intervals, schema, block_matches)
+    return forecast_from_draws(inputs, inputs.count(), models, draws).select("game_id", "minute", *INTERVAL_COLUMNS)
 
 
 def _interval_ends(states: np.ndarray, draws: np.ndarray) -> np.ndarray:
