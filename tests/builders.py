@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline import schemas
+from touchline.models.forecasts import MinuteModels
 from touchline.session import local_table
 from touchline.vocabulary import LINEUP_SLOTS, LOG_COLUMNS, MODELLED_SERIES
 
@@ -86,6 +87,16 @@ def rating(player: int | None, date: str | None, value: float | None) -> dict:
     return {"id": 1, "player_api_id": player, "date": date, "overall_rating": value}
 
 
+def one_match_setup(spark: SparkSession) -> tuple[DataFrame, DataFrame, MinuteModels]:
+    """What a live forecast of match 1 needs: the match, its strengths, and 90 models with random weights."""
+    weights = random.Random(2)
+    models = MinuteModels.from_rows(
+        (t, [weights.gauss(0, 1) for _ in range(16 * t + 2)], [-5.0, 5.0], 70.0, 5.0, 70.0, 5.0) for t in range(1, 91)
+    )
+    columns = "game_id long, home_team_strength double, away_team_strength double"
+    return table(spark, "match_details", [match(1)]), local_table(spark, [(1, 75.0, None)], columns), models
+
+
 ODD_TEXTS = [
     "", " ", " padded ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "back\\slash", "Łódź ⚽😀", "NaN", "#", "null"
 ]

@@ -10,13 +10,12 @@ from pyspark.sql import types as T
 
 from tests.builders import INF, NAN, ODD_TEXTS
 from tests.comparing import in_order, rows_of
-from touchline.operators.layout import IdScope
+from touchline.operators.layout import BUCKET_IDS, IdScope
 from touchline.schemas import TEAMS, MissingColumnsError, MissingTableError
 from touchline.session import local_table
 from touchline.sources.archive import ARCHIVE_TABLES, Archive
-from touchline.sources.batch_log import BatchLog
+from touchline.sources.batch_tables import BatchTable
 from touchline.sources.csv_files import read_csv, write_csv
-from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.minute_store import MinuteStore
 from touchline.sources.sqlite_files import read_sqlite
 
@@ -173,30 +172,26 @@ def test_saving_a_minute_replaces_that_minute_only(spark, tmp_path, file_format)
     assert set((tmp_path / "store" / "minute=1").iterdir()) == untouched
 
 
-def test_a_keyed_table_follows_a_dictionary_through_folds_gaps_and_repeats(spark, tmp_path):
-    stored, expected = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], (), "key", fold_every=2), {}
+def test_a_keyed_table_follows_a_dictionary_through_gaps_and_repeats(spark, tmp_path):
+    stored, expected = BatchTable(spark, str(tmp_path), "key int, value int", "key", ["key"]), {}
     for batch in [0, 1, 2, 3, 4, 6, 7, 10]:
-        changes, earlier = {batch % 3: batch, 100 + batch: batch}, sorted(expected.items())
-        stored.upsert(local_table(spark, changes.items(), stored.schema), batch)
-        stored.upsert(local_table(spark, [(0, -1)], stored.schema), batch)
+        changes, earlier = {batch % 3: batch, BUCKET_IDS * (batch + 1): batch}, sorted(expected.items())
+        for _ in range(2):
+            stored.write(local_table(spark, changes.items(), stored.schema), batch)
         expected |= changes
         assert rows_of(stored.read()) == sorted(expected.items())
         assert rows_of(stored.read(before=batch)) == earlier
-        assert rows_of(stored.last_changes()) == sorted(changes.items())
-    superseded = {path.rpartition("/")[2] for path in stored.superseded_folders()}
-    needed = {path.name.rpartition("-")[0] for path in tmp_path.glob("batches-*") if path.name not in superseded}
-    assert needed == {"batches-0-7", "batches-8-10"}
+        assert rows_of(stored.written_by(batch)) == sorted(changes.items())
     assert rows_of(stored.read(only=IdScope(spark.range(1, 2)))) == [(1, 10)]
+    assert rows_of(stored.read(only=IdScope(spark.range(0)))) == []
+    assert rows_of(spark.read.parquet(str(tmp_path)), "key", "value", "batch") == rows_of(stored.history())
 
 
-def test_half_written_batches_are_invisible_and_written_again(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path / "keyed"), "key int", ["key"])
-    appended = BatchLog(spark, str(tmp_path / "log"), "key int")
-    for folder in (tmp_path / "keyed", tmp_path / "log"):
-        local_table(spark, [(99,)], "key int").write.parquet(str(folder / "batches-0-0-stopped"))
-        (folder / "_manifest-a.json").write_text('{"spans": [[0, 0, "batches-0-0-st')
-    assert keyed.read().count() == appended.read().count() == 0
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_a_half_written_batch_is_hidden_from_its_repetition_and_replaced_by_it(spark, tmp_path, keys):
+    stored, rows = BatchTable(spark, str(tmp_path), "key int", "key", keys), [(1,), (2,), (BUCKET_IDS,)]
+    stored.write(local_table(spark, rows[:1], "key int"), 0)
+    assert stored.read(before=0).count() == 0
     for _ in range(2):
-        keyed.upsert(local_table(spark, [(1,)], "key int"), 0)
-        appended.append(local_table(spark, [(1,)], "key int"), 0)
-    assert rows_of(keyed.read()) == rows_of(appended.read()) == [(1,)]
+        stored.write(local_table(spark, rows, "key int"), 0)
+    assert rows_of(stored.read()) == rows

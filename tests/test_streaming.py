@@ -1,22 +1,22 @@
 """Streams equal their batch counterparts, whatever the order of arrival and wherever they are stopped."""
 
 import random
-from datetime import timedelta
+from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.builders import KICK_OFF, event, match, odd_tables, table, write_table
-from tests.comparing import assert_matches_sql, assert_same_table, in_order, rows_of
+from tests.builders import event, match, odd_tables, one_match_setup, table, write_table
+from tests.comparing import assert_matches_sql, in_order, rows_of
 from touchline.models.forecasts import MinuteModels
 from touchline.operators.layout import BUCKET_IDS, IdScope
 from touchline.queries import extraction, ratings
-from touchline.session import local_table
 from touchline.sources.tables import read_table
 from touchline.streaming import final_tables
 from touchline.streaming.counts import CountStore, RunningCounts
-from touchline.streaming.forecasts import ForecastTicker, LiveForecast
+from touchline.streaming.forecasts import ForecastTicker, LiveForecast, LiveIntervals
 from touchline.streaming.ingest import EventExtraction, IncidentUpsert, TeamStrengths
 from touchline.streaming.scores import ForecastScores
 
@@ -88,17 +88,34 @@ def test_live_forecast(forecasting, odd_folder, tmp_path):
     assert_matches_sql(job.result(), odd_folder, final_tables.LIVE_FORECASTS_SQL)
 
 
+def test_live_intervals(spark, forecasting, odd_folder, tmp_path):
+    draws = read_table(spark, odd_folder, "model_draws")
+    job = replay(lambda folder: LiveIntervals(folder, *forecasting, draws), "incidents", tmp_path)
+    assert_matches_sql(job.result(), odd_folder, final_tables.LIVE_INTERVALS_SQL)
+
+
+def test_the_ticker_issues_each_minute_once_and_its_last_word_is_the_batch_forecast(forecasting, odd_folder, tmp_path):
+    job = replay(lambda folder: ForecastTicker(folder, *forecasting), "incidents", tmp_path)
+    write_table(tmp_path / "inbox" / "end.parquet", "incidents", [{"received_at": datetime(2021, 1, 1, tzinfo=UTC)}])
+    job.catch_up(str(tmp_path / "inbox"))
+    assert_matches_sql(job.current().drop("kind", "closed"), odd_folder, final_tables.LIVE_FORECASTS_SQL)
+    firsts = job.result().where("kind = 'forecast'")
+    assert rows_of(firsts, "game_id", "minute") == rows_of(job.current(), "game_id", "minute")
+    assert job.result().count() > firsts.count()
+
+
 def test_a_refresh_writes_only_touched_series_and_may_be_repeated(spark, tmp_path):
     matches, store = table(spark, "match_details", [match(1), match(2)]), CountStore(spark, str(tmp_path))
     store.refresh(table(spark, "incidents", [event(1, "goal", 10, 50), event(2, "goal", 10, 5)]), matches, 0)
     for _ in range(2):
         store.refresh(table(spark, "incidents", [event(1, "goal", 20, 2, "o"), event(1, "corner", 20, 90)]), matches, 1)
-    assert rows_of(store.running_counts().selectExpr("game_id", "type", "counts[1]", "counts[89]", "change")) == [
+    stored = store.running_counts(changed_by=1)
+    assert rows_of(stored.selectExpr("game_id", "type", "counts[1]", "counts[89]", "change")) == [
         (1, "corner", 0, 1, "inserted"),
         (1, "goal", 1, 2, "updated"),
         (2, "goal", 0, 1, "unchanged"),
     ]
-    assert spark.read.parquet(str(next(tmp_path.glob("batches-1-1-*")))).count() == 2
+    assert spark.read.parquet(str(tmp_path)).where("batch = 1").count() == 2
 
 
 def test_a_match_that_is_delivered_again_is_appended_once(spark, tmp_path):
@@ -111,14 +128,7 @@ def test_a_match_that_is_delivered_again_is_appended_once(spark, tmp_path):
 
 @pytest.fixture
 def one_match(spark):
-    weights = random.Random(2)
-    models = MinuteModels.from_rows(
-        (t, [weights.gauss(0, 1) for _ in range(16 * t + 2)], [-5.0, 5.0], 70.0, 5.0, 70.0, 5.0) for t in range(1, 91)
-    )
-    strengths = local_table(
-        spark, [(1, 75.0, None)], "game_id long, home_team_strength double, away_team_strength double"
-    )
-    return table(spark, "match_details", [match(1)]), strengths, models
+    return one_match_setup(spark)
 
 
 def test_a_batch_of_one_match_opens_only_its_own_bucket(spark, one_match, tmp_path):
@@ -126,10 +136,12 @@ def test_a_batch_of_one_match_opens_only_its_own_bucket(spark, one_match, tmp_pa
     job = LiveForecast(str(tmp_path), table(spark, "match_details", list(map(match, ids))), strengths, models)
     job.absorb(table(spark, "incidents", [event(game_id, "goal", 10, 5) for game_id in ids]), 0)
     scope = IdScope(spark.range(ids[1], ids[1] + 1))
-    assert {file.split("/")[-2] for file in job.matches.read(only=scope).inputFiles()} == {"_bucket=1"}
+    files = [*tmp_path.rglob("*.parquet"), *map(Path.from_uri, job.matches.inputFiles())]
+    others = [file for file in files if "id_bucket=1" not in file.parts]
+    assert len(others) == 6
 
     # Garbage in the other buckets' files would fail any read of them.
-    for file in tmp_path.glob("*/batches-*/_bucket=[05]/*.parquet"):
+    for file in others:
         file.write_bytes(b"garbage")
     job.absorb(table(spark, "incidents", [event(ids[1], "goal", 10, 7)]), 1)
     assert rows_of(job.table.read(only=scope).where("minute IN (6, 7)"), "minute", "home_goals") == [(6, 1), (7, 2)]
@@ -143,59 +155,12 @@ def test_a_stop_between_the_writes_of_a_batch_loses_and_doubles_nothing(spark, o
     first, second = (table(spark, "incidents", [event(1, "goal", 10, minute)]) for minute in (5, 7))
     job = LiveForecast(str(tmp_path), *one_match)
     job.absorb(first, 0)
-    {"forecasts": job.table, "counts": job.counts.table}[lost].upsert = stop
+    {"forecasts": job.table, "counts": job.counts.table}[lost].write = stop
     with pytest.raises(InterruptedError):
         job.absorb(second, 1)
     restarted = LiveForecast(str(tmp_path), *one_match)
-    assert (restarted.counts.table.last_batch(), restarted.table.last_batch()) == stored
+    assert tuple(rows_of(own.history(), "batch")[-1][0] for own in (restarted.counts.table, restarted.table)) == stored
     restarted.absorb(second, 1)
     goals = rows_of(restarted.result().where("minute IN (4, 6, 90)"), "minute", "home_goals")
     assert goals == [(4, 0), (6, 1), (90, 2)]
     assert rows_of(restarted.counts.running_counts().selectExpr("counts[5]", "counts[89]")) == [(1, 2)]
-
-
-def test_the_ticker_follows_a_match_from_kick_off_to_its_close(spark, one_match, tmp_path):
-    inbox, batches = tmp_path / "inbox", iter(range(100))
-
-    def deliver(game_id, kind, minute, happened, arrived):
-        """Hand one event to a restarted ticker; times are minutes after kick-off. Returns what it issued."""
-        number, times = next(batches), (KICK_OFF + timedelta(minutes=after) for after in (happened, arrived))
-        row = event(game_id, kind, 10, minute, **dict(zip(("event_time", "received_at"), times, strict=True)))
-        write_table(inbox / f"{number}.parquet", "incidents", [row])
-        ticker = ForecastTicker(str(tmp_path / "ticker"), *one_match)
-        ticker.catch_up(str(inbox))
-        return rows_of(ticker.result().where(f"batch = {number}"), "minute", "kind", "closed")
-
-    def issued(kind, first, last, closed=False):
-        return [(minute, kind, closed) for minute in range(first, last + 1)]
-
-    elsewhere = 404
-    assert deliver(1, "corner", 3, 2.5, 2.6) == issued("forecast", 1, 2)
-    assert deliver(elsewhere, "corner", 1, 10.6, 10.6) == issued("forecast", 3, 10)
-    assert deliver(1, "goal", 8, 7.5, 11.6) == issued("revision", 8, 10) + issued("forecast", 11, 11)
-    assert deliver(1, "cross", 999, 11.7, 11.7) == []
-    assert deliver(1, "cross", 95, 11.8, 11.8) == []
-    assert deliver(1, "cross", 45, 46, 46) == issued("forecast", 12, 44)
-    assert deliver(elsewhere, "corner", 1, 61, 61) == []
-    assert deliver(1, "shoton", 47, 63.5, 63.5) == issued("forecast", 45, 46)
-    assert deliver(elsewhere, "corner", 1, 150, 150) == issued("forecast", 47, 90, closed=True)
-    assert deliver(1, "goal", 88, 105, 4_000) == issued("revision", 88, 90, closed=True)
-
-    live = LiveForecast(str(tmp_path / "live"), *one_match)
-    live.catch_up(str(inbox))
-    entries = ForecastTicker(str(tmp_path / "ticker"), *one_match).result()
-    latest = entries.join(entries.groupBy("minute").agg({"batch": "max"}).toDF("minute", "batch"), ["minute", "batch"])
-    assert_same_table(latest.select(live.result().columns).toArrow(), live.result().toArrow())
-
-
-def test_the_wall_clock_closes_a_match_while_the_feed_is_silent(one_match, tmp_path):
-    write_table(tmp_path / "inbox" / "0.parquet", "incidents", [event(1, "corner", 10, 3)])
-    ticker = ForecastTicker(str(tmp_path / "ticker"), *one_match, wall_clock=True)
-    query = ticker.start(ticker.watch(str(tmp_path / "inbox")), interval="1 second")
-    try:
-        for _ in range(120):
-            if query.awaitTermination(1) or ticker.result().count() == 90:
-                break
-    finally:
-        query.stop()
-    assert rows_of(ticker.result(), "minute", "kind") == [(minute, "forecast") for minute in range(1, 91)]

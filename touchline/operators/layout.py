@@ -1,7 +1,8 @@
 """Size checks and partitioning: what keeps one hot key or one large lookup from stalling a job."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -20,6 +21,10 @@ IDS_PER_TASK = 200
 # Stored tables are split into buckets of this many neighbouring ids, which wrap around to bound their number.
 BUCKET_IDS = 65_536
 BUCKETS = 1_024
+BUCKET = "id_bucket"
+
+# The groups that a task holds back in the hope of meeting more of their rows.
+_HELD_GROUPS = 20_000
 
 
 def collect_at_most(table: DataFrame, limit: int, label: str) -> list[Row]:
@@ -57,6 +62,28 @@ def join_lookup(
     return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def combine_in_tasks(table: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+    """Fold each task's rows of equal ``keys`` by the ``sum``, ``min`` or ``max`` of some long or double columns.
+
+    A key may still have several rows. This thins a hot key out ahead of a stream's join or stateful step, where
+    Spark allows no aggregation of its own and splits no skewed partition.
+    """
+    names, aggregates = [*keys, *totals], list(totals.items())
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            groups = pa.Table.from_batches([*held, batch]).group_by(list(keys), use_threads=False).aggregate(aggregates)
+            held = groups.rename_columns(names).cast(batch.schema).to_batches()
+            if groups.num_rows > _HELD_GROUPS:
+                yield from held
+                held = []
+        yield from held
+
+    rows = table.select(names)
+    return rows.mapInArrow(combine, rows.schema)
+
+
 def id_bucket(ids: Column) -> Column:
     """The bucket of each id; 0 for a null one."""
     return F.pmod(F.call_function("div", F.zeroifnull(ids.try_cast("long")), F.lit(BUCKET_IDS)), F.lit(BUCKETS))
@@ -65,7 +92,7 @@ def id_bucket(ids: Column) -> Column:
 class IdScope:
     """Narrows large tables down to the ids that one batch of a stream touches.
 
-    ``buckets`` tells stored tables which files to open. Within them, a few ids become a filter that reaches the
+    A table that is partitioned by bucket is pruned to ``buckets``. A few ids then become a filter that reaches the
     row groups. More are broadcast, so that the table is not shuffled. Only a batch that is too large for that is
     joined by a shuffle.
     """
@@ -82,9 +109,14 @@ class IdScope:
             self._listed, self.buckets, self._size = None, set(sizes), sum(sizes.values())
             self._ids = F.broadcast(distinct) if self._size <= broadcast_rows else distinct
 
+    def __len__(self) -> int:
+        return self._size
+
     def __call__(self, table: DataFrame, column: str | None = None) -> DataFrame:
         """The rows whose ``column``, by default the one that the ids came from, holds one of the ids."""
         column = column or self._column
+        if BUCKET in table.columns:
+            table = table.where(f"{BUCKET} IN ({', '.join(map(str, self.buckets)) or 'NULL'})")
         if self._listed is not None:
             return table.where(f"{column} IN ({', '.join(f'{key}L' for key in self._listed) or 'NULL'})")
         return table.join(self._ids, F.col(column) == F.col("_id"), "left_semi")

@@ -43,7 +43,7 @@ def incremental_count_refresh(spark: SparkSession, folder: str) -> DataFrame:
     store = CountStore(spark, new_folder(spark, "counts"))
     store.refresh(incidents.where(arrived <= happened), matches, 0)
     store.refresh(incidents.where(arrived > happened), matches, 1)
-    return store.running_counts().drop("last_minute")
+    return store.running_counts(changed_by=1).drop("last_minute")
 
 
 REFRESHED_COUNTS_SQL = f"""

@@ -1,7 +1,6 @@
 """Stored running counts that absorb further events, however late, from a stream or a batch refresh.
 
-The stored table is the state. There is no watermark to drop an event, and no state store that grows with
-every match ever played.
+Counts lie in a table and not in the state store, because an event may revise any match that was ever played.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,74 +11,66 @@ from touchline.operators.counts import partial_minute_counts
 from touchline.operators.event_rules import RESULT_COLUMNS
 from touchline.operators.layout import IdScope
 from touchline.schemas import LIVE_INCIDENTS
-from touchline.sources.batch_log import BatchLog, lookup_table
-from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.batch_tables import BatchTable, lookup_table
 from touchline.streaming.job import StreamJob
 from touchline.workspace import child
 
 SERIES_KEY = ("game_id", "type", "team_ha")
 
-# Beside its steps a series has the batches that inserted and last updated it, and the first minute that
-# the last update changed.
+# Beside its steps a series has the batches that inserted and last updated it.
 _STORED_SERIES = (
     "game_id long, type string, team_ha string, steps array<struct<minute: int, n: long>>, "
-    "inserted_in long, updated_in long, changed_from int"
+    "inserted_in long, updated_in long"
 )
 
 
-def match_lookup(matches: DataFrame | BatchLog) -> BatchLog:
+def match_lookup(matches: DataFrame) -> DataFrame:
     """The teams and scores of all matches, laid out by id."""
-    return lookup_table(matches, "id", list(RESULT_COLUMNS))
+    return lookup_table(matches, "id", RESULT_COLUMNS)
 
 
 class CountStore:
     """One row per match, type and side with counted events."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, _STORED_SERIES, SERIES_KEY, clustered_by="game_id")
+        self.table = BatchTable(spark, folder, _STORED_SERIES, "game_id", SERIES_KEY)
 
-    def refresh(
-        self, incidents: DataFrame, matches: DataFrame | BatchLog, number: int, scope: IdScope | None = None
-    ) -> None:
-        """Add raw incidents as batch ``number``, reading and writing only the matches that they touch.
+    def refresh(self, incidents: DataFrame, matches: DataFrame, number: int) -> None:
+        """Add raw incidents as batch ``number``, reading only their matches and writing only their series.
 
-        Numbers must rise from one batch to the next. A batch that is already in is not added again. A ``scope``
-        that covers the incidents' matches saves finding them. The batch writes all series of the matches in scope,
-        so whoever needs those next reads its ``last_changes`` and no history.
+        Numbers must rise from one batch to the next. Repeating a refresh under its number changes nothing.
+        """
+        scope = IdScope(incidents.select("game_id"))
+        self.save(self.merged(partial_minute_counts(incidents, scope(matches, "id")), number, scope), number)
+
+    def merged(self, fresh: DataFrame, number: int, scope: IdScope) -> DataFrame:
+        """All series of the matches in scope, once the per-minute counts of a batch are added to the earlier ones.
+
+        ``changed_from`` is the first minute that the batch changed, if any. The result is partitioned by match.
         """
-        if number <= self.table.last_batch():
-            return
-        scope = scope or IdScope(incidents.select("game_id"))
-        self.table.upsert(self.merged(incidents, matches, number, scope), number)
-
-    def merged(self, incidents: DataFrame, matches: DataFrame | BatchLog, number: int, scope: IdScope) -> DataFrame:
-        """The series that :meth:`refresh` stores, partitioned by match. They are the same once it has done so."""
-        played = matches.read(only=scope) if isinstance(matches, BatchLog) else scope(matches, "id")
         marks = dict.fromkeys(("inserted_in", "updated_in"), F.lit(number).cast("long"))
-        fresh = partial_minute_counts(incidents, played).withColumns(marks)
         earlier = self.table.read(before=number, only=scope).select("*", F.inline("steps")).drop("steps")
-        parts = scope.cluster(fresh.unionByName(earlier, allowMissingColumns=True), "game_id")
+        parts = scope.cluster(fresh.withColumns(marks).select(earlier.columns).union(earlier), "game_id")
         batches = F.min("inserted_in").alias("inserted_in"), F.max("updated_in").alias("updated_in")
-        minutes = parts.groupBy(*SERIES_KEY, "minute").agg(
-            F.sum("n").alias("n"), *batches, F.min("changed_from").alias("changed_from")
-        )
-        first_fresh = F.min(F.when(F.col("updated_in") == number, F.col("minute")))
-        return minutes.groupBy(*SERIES_KEY).agg(
-            gather_steps().alias("steps"),
-            *batches,
-            F.coalesce(first_fresh, F.min("changed_from")).alias("changed_from"),
-        )
-
-    def running_counts(self) -> DataFrame:
-        """Each series with its ``last_minute``, its 90 running ``counts`` and the last batch's ``change``."""
-        last = self.table.last_batch()
-        change = F.when(F.col("inserted_in") == last, "inserted").when(F.col("updated_in") == last, "updated")
-        return self.table.read().select(
-            *SERIES_KEY,
-            F.element_at("steps", -1)["minute"].alias("last_minute"),
-            F.expr(running_totals("steps")).alias("counts"),
-            change.otherwise("unchanged").alias("change"),
-        )
+        minutes = parts.groupBy(*SERIES_KEY, "minute").agg(F.sum("n").alias("n"), *batches)
+        first_fresh = F.min(F.when(F.col("updated_in") == number, F.col("minute"))).alias("changed_from")
+        return minutes.groupBy(*SERIES_KEY).agg(gather_steps().alias("steps"), *batches, first_fresh)
+
+    def save(self, merged: DataFrame, number: int) -> None:
+        """Upsert those of the :meth:`merged` series that the batch changed."""
+        self.table.write(merged.where("changed_from IS NOT NULL"), number)
+
+    def running_counts(self, changed_by: int | None = None) -> DataFrame:
+        """Each series with its ``last_minute`` and its 90 running ``counts``.
+
+        Given the number of the latest batch, ``change`` tells what that did to the series.
+        """
+        last_minute = F.element_at("steps", -1)["minute"].alias("last_minute")
+        columns = [*SERIES_KEY, last_minute, F.expr(running_totals("steps")).alias("counts")]
+        if changed_by is not None:
+            inserted, updated = (F.col(name) == changed_by for name in ("inserted_in", "updated_in"))
+            columns.append(F.when(inserted, "inserted").when(updated, "updated").otherwise("unchanged").alias("change"))
+        return self.table.read().select(columns)
 
 
 class RunningCounts(StreamJob):
@@ -87,13 +78,13 @@ class RunningCounts(StreamJob):
 
     schema = LIVE_INCIDENTS
 
-    def __init__(self, folder: str, matches: DataFrame | BatchLog):
+    def __init__(self, folder: str, matches: DataFrame):
+        super().__init__(matches.sparkSession, folder)
         self.matches = match_lookup(matches)
-        super().__init__(self.matches.spark, folder)
         self.store = CountStore(self.spark, child(folder, "counts"))
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         self.store.refresh(batch, self.matches, number)
 
     def result(self) -> DataFrame:
-        return self.store.running_counts().drop("change")
+        return self.store.running_counts()

@@ -1,7 +1,7 @@
 """What each stream's table holds once all input has arrived, in DuckDB SQL; the tests compare the two."""
 
 from touchline.queries import shared_sql as sql
-from touchline.queries.forecasts import PREDICTIONS_SQL
+from touchline.queries.forecasts import CREDIBLE_INTERVALS_SQL, PREDICTIONS_SQL, PREDICTIVE_FORECASTS_SQL
 
 STREAMED_COUNTS_SQL = f"""
 WITH {sql.COUNTED}, {sql.GRID}
@@ -20,12 +20,20 @@ WITH {sql.SCORED}
 SELECT model, minute, count(*) AS n, count(*) FILTER (predicted_outcome = truth) AS n_correct, avg(error) AS brier
 FROM scored GROUP BY ALL"""
 
-LIVE_FORECASTS_SQL = f"""
-WITH {sql.COUNTED}, {sql.MODELLED_GRID},
+_GOALS = f"""{sql.COUNTED}, {sql.MODELLED_GRID},
 goals AS (
     SELECT game_id, minute, max(total) FILTER (team_ha = 'Home') AS home_goals,
            max(total) FILTER (team_ha = 'Away') AS away_goals
     FROM modelled WHERE type = 'goal' GROUP BY game_id, minute
-)
+)"""
+
+LIVE_FORECASTS_SQL = f"""
+WITH {_GOALS}
 SELECT goals.*, predicted_outcome, prob_loss, prob_draw, prob_win
 FROM goals JOIN ({PREDICTIONS_SQL}) USING (game_id, minute)"""
+
+LIVE_INTERVALS_SQL = f"""
+WITH {_GOALS}
+SELECT * EXCLUDE (latent, spread)
+FROM goals JOIN ({PREDICTIVE_FORECASTS_SQL}) USING (game_id, minute)
+JOIN ({CREDIBLE_INTERVALS_SQL}) USING (game_id, minute)"""

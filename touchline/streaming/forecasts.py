@@ -1,73 +1,73 @@
-"""Live forecasts from the event feed: a table that is always current, and an append-only ticker.
+"""Live forecasts from the event feed: tables that are always current, and an append-only ticker.
 
 Each batch is first merged with the stored counts. Only the matches that need it are then forecast, by the same
-code as in batch, so the two always agree.
+code as in batch, so the two always agree. All writes of a batch rest on earlier batches alone, so they run side
+by side, and a stop between them does no harm.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.series import running_totals
 from touchline.models.forecasts import MinuteModels, forecast
 from touchline.models.inputs import attach_strengths, match_events
-from touchline.operators.layout import IdScope
+from touchline.models.uncertainty import INTERVAL_COLUMNS, forecast_from_draws
+from touchline.operators.counts import partial_minute_counts
+from touchline.operators.event_rules import tag_sides, valid_events
+from touchline.operators.layout import IdScope, combine_in_tasks
 from touchline.schemas import LIVE_INCIDENTS
 from touchline.session import cached, run_together
-from touchline.sources.batch_log import BatchLog, lookup_table
-from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.batch_tables import BatchTable, lookup_table
+from touchline.streaming.clocks import clock_readings
 from touchline.streaming.counts import CountStore, match_lookup
 from touchline.streaming.job import StreamJob
-from touchline.vocabulary import HALF_TIME, MATCH_MINUTES, MODELLED_SERIES, STRENGTHS
-from touchline.workspace import child
+from touchline.vocabulary import MATCH_MINUTES, MODELLED_SERIES, STRENGTHS
+from touchline.workspace import child, scratch_folder
 
 _FORECAST = (
     "game_id long, minute int, home_goals long, away_goals long, predicted_outcome int, "
     "prob_loss double, prob_draw double, prob_win double"
 )
-_CLOCK = (
-    "game_id long, opened struct<at: timestamp, minute: long>, reached struct<minute: long, at: timestamp>, "
-    "last_heard timestamp, published int, closed boolean"
-)
-
-Static = DataFrame | BatchLog
 
 
-def strength_lookup(strengths: Static) -> BatchLog:
+def strength_lookup(strengths: DataFrame) -> DataFrame:
     """The pre-match strengths of all matches, laid out by id."""
     return lookup_table(strengths, "game_id", ["game_id", *STRENGTHS])
 
 
-def _events(series: DataFrame, number: int) -> DataFrame:
-    """The events of a batch's matches, whether it brought their first, and the first minute it changed."""
-    return match_events(
-        series.select("*", F.inline("steps")),
-        (F.min("inserted_in") == number).alias("is_new"),
-        F.min(F.when(F.col("updated_in") == number, F.col("changed_from"))).alias("changed_from"),
-    )
-
-
 class _Forecaster(StreamJob):
     """Holds the saved models, the counts, and matches and strengths in a form in which batches can look them up."""
 
     schema = LIVE_INCIDENTS
+    columns = _FORECAST
 
-    def __init__(self, folder: str, matches: Static, strengths: Static, models: MinuteModels):
+    def __init__(self, folder: str, matches: DataFrame, strengths: DataFrame, models: MinuteModels):
+        super().__init__(matches.sparkSession, folder)
         self.matches, self.strengths, self.models = match_lookup(matches), strength_lookup(strengths), models
-        super().__init__(self.matches.spark, folder)
         self.counts = CountStore(self.spark, child(folder, "counts"))
+        self.table = BatchTable(self.spark, child(folder, "forecasts"), self.columns, "game_id", ["game_id", "minute"])
+
+    def _inputs(self, series: DataFrame, number: int, scope: IdScope) -> DataFrame:
+        """Each match's model inputs, whether the batch brought its first events, and the first minute it changed."""
+        news = (F.min("inserted_in") == number).alias("is_new"), F.min("changed_from").alias("changed_from")
+        events = match_events(series.select("*", F.inline("steps")), *news)
+        return attach_strengths(events, scope(self.strengths, "game_id"))
 
-    def _forecasts(self, events: DataFrame, scope: IdScope) -> DataFrame:
+    def _forecasts(self, inputs: DataFrame, scope: IdScope) -> DataFrame:
         def goals(side: str) -> Column:
             series = MODELLED_SERIES.index(f"{side}_goal")
             return F.expr(running_totals(f"filter(events, event -> event.series = {series})"))
 
         scores = {"home_goals": goals("Home"), "away_goals": goals("Away")}
-        rated = attach_strengths(events, self.strengths.read(only=scope))
-        forecasts = forecast(rated.withColumns(scores), self.models)
+        forecasts = forecast(inputs.withColumns(scores), self.models)
         return forecasts.withColumns({name: F.element_at(name, F.col("minute")) for name in scores})
 
+    def _write_together(self, number: int, *writes: tuple[Callable[[DataFrame, int], None], DataFrame]) -> None:
+        run_together(self.spark, lambda write: write[0](write[1], number), writes)
+
 
 class LiveForecast(_Forecaster):
     """A table with the current forecast of every match and minute, given the events so far.
@@ -75,112 +75,108 @@ class LiveForecast(_Forecaster):
     An event, however late, revises its own minute and all later ones.
     """
 
-    def __init__(self, folder: str, matches: Static, strengths: Static, models: MinuteModels):
-        super().__init__(folder, matches, strengths, models)
-        keys = ["game_id", "minute"]
-        self.table = KeyedTable(self.spark, child(folder, "forecasts"), _FORECAST, keys, clustered_by="game_id")
-
     def absorb(self, batch: DataFrame, number: int) -> None:
-        if number <= min(self.counts.table.last_batch(), self.table.last_batch()):
-            return
         scope = IdScope(batch.select("game_id"))
-        # Both writes rest only on the counts from before the batch, so either may finish first, or alone.
-        with cached(self.counts.merged(batch, self.matches, number, scope)) as series:
-            writes = (lambda: self.counts.table.upsert(series, number), lambda: self._publish(series, number, scope))
-            run_together(self.spark, lambda write: write(), writes)
-
-    def _publish(self, series: DataFrame, number: int, scope: IdScope) -> None:
-        changed = _events(series, number).where("changed_from IS NOT NULL")
-        self.table.upsert(self._forecasts(changed, scope).where("is_new OR minute >= changed_from"), number)
+        fresh = partial_minute_counts(batch, scope(self.matches, "id"))
+        with cached(self.counts.merged(fresh, number, scope)) as series:
+            changed = self._inputs(series, number, scope).where("changed_from IS NOT NULL")
+            revised = self._forecasts(changed, scope).where("is_new OR minute >= changed_from")
+            self._write_together(number, (self.counts.save, series), (self.table.write, revised))
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
+class LiveIntervals(LiveForecast):
+    """As :class:`LiveForecast`, but from stored posterior ``draws`` and with a 95% interval around each probability.
+
+    ``models`` lends the strength scalers. Only minutes that have both a model and draws are forecast.
+    """
+
+    columns = ", ".join([_FORECAST, *(f"{name} double" for name in INTERVAL_COLUMNS)])
+
+    def __init__(self, folder: str, matches: DataFrame, strengths: DataFrame, models: MinuteModels, draws: DataFrame):
+        super().__init__(folder, matches, strengths, models)
+        self.draws = draws
+
+    def _forecasts(self, inputs: DataFrame, scope: IdScope) -> DataFrame:
+        return forecast_from_draws(inputs, len(scope), self.models, self.draws)
+
+
 class ForecastTicker(_Forecaster):
     """A log that gains each forecast as its minute ends, and a revision whenever a late event changes it.
 
-    A minute has ended once a later one was seen, or once enough time has passed since the furthest event.
-    Time alone never ends minute 45, so the ticker waits through stoppage time and the break for the second
-    half. A match that stays quiet for ``quiet_after`` is closed, and all its remaining minutes are issued.
-
-    The match clock starts with the earliest event of the first half, and never runs faster than event time since
-    then. An event that claims a later minute still counts, but does not move the clock.
+    The watermark ends minutes, so an event that comes within ``allowed_delay`` is in its minute's first forecast.
+    The ticker waits through stoppage time and the break until the second half is heard of. A match that stays quiet
+    for ``quiet_after`` is closed, and all its remaining minutes are issued. See :func:`clock_readings`.
 
-    Time is the latest ``received_at`` of a batch. A row without a match is a heartbeat that only moves time on,
-    and with ``wall_clock`` the ticker makes its own.
+    Events are counted on a branch of the stream that the watermark does not touch, so none is ever too late, and
+    the last word on each minute is that of :class:`LiveForecast`. With ``wall_clock``, time also moves on while
+    the feed is silent.
     """
 
+    columns = f"{_FORECAST}, kind string, closed boolean"
+
     def __init__(
         self,
         folder: str,
-        matches: Static,
-        strengths: Static,
+        matches: DataFrame,
+        strengths: DataFrame,
         models: MinuteModels,
+        allowed_delay: timedelta = timedelta(seconds=30),
         quiet_after: timedelta = timedelta(minutes=40),
         wall_clock: bool = False,
     ):
         super().__init__(folder, matches, strengths, models)
-        self.quiet_after, self.wall_clock = quiet_after, wall_clock
-        self.clocks = KeyedTable(self.spark, child(folder, "clocks"), _CLOCK, ["game_id"], clustered_by="game_id")
-        entry = f"{_FORECAST}, kind string, closed boolean, batch long, issued_at timestamp"
-        self.entries = BatchLog(self.spark, child(folder, "ticker"), entry)
+        self.allowed_delay, self.quiet_after, self.wall_clock = allowed_delay, quiet_after, wall_clock
+        progress = "game_id long, published int"
+        self.progress = BatchTable(self.spark, child(folder, "progress"), progress, "game_id", ["game_id"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        if not self.wall_clock:
-            return feed
-        heartbeats = self.spark.readStream.format("rate").load().select(F.col("timestamp").alias("received_at"))
-        return feed.unionByName(heartbeats, allowMissingColumns=True)
+        """Counts per match, type, side and minute, together with the readings of the matches' clocks."""
+        events = valid_events(feed)
+        tallies = combine_in_tasks(events.withColumn("n", F.lit(1).cast("long")), events.columns, {"n": "sum"})
+        if self.wall_clock:
+            heartbeats = self.spark.readStream.format("rate").load().select(F.col("timestamp").alias("received_at"))
+            feed = feed.unionByName(heartbeats, allowMissingColumns=True)
+        readings = clock_readings(feed, self.allowed_delay, self.quiet_after)
+        return tag_sides(tallies, self.matches).unionByName(readings, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        latest = batch.agg(F.unix_micros(F.max("received_at"))).first()[0]
-        if latest is None:
-            return
-        now = F.timestamp_micros(F.lit(latest))
-        # Every batch writes the clocks of all open matches, so the last one's changes list them.
-        still_open = self.clocks.last_changes(before=number).where("NOT closed")
-        scope = IdScope(batch.select("game_id").union(still_open.select("game_id")))
-        self.counts.refresh(batch, self.matches, number, scope)
-        with cached(self._advance_clocks(self.clocks.read(number, scope), batch, now)) as clocks:
-            series = self.counts.table.last_changes(before=number + 1, only=scope)
-            known = _events(series, number).join(clocks, "game_id")
+        # Saving the batch runs its stateful plan just once, and lets what follows use adaptive execution.
+        with scratch_folder(self.spark, "ticks") as folder:
+            batch.write.mode("append").parquet(folder)
+            ticks = self.spark.read.schema(batch.schema).parquet(folder)
+            if scope := IdScope(ticks.select("game_id")):
+                self._issue(ticks, number, scope)
+
+    def _issue(self, ticks: DataFrame, number: int, scope: IdScope) -> None:
+        progress = self._progress(ticks, number, scope)
+        with cached(self.counts.merged(ticks.where("n IS NOT NULL"), number, scope)) as series:
+            known = self._inputs(series, number, scope).join(progress, "game_id")
             issued = F.when(F.col("is_new"), 0).otherwise(F.col("issued"))
             due = known.withColumn("issued", issued).where("published > issued OR changed_from <= issued")
             entries = self._forecasts(due, scope).where("minute BETWEEN least(issued + 1, changed_from) AND published")
             kind = F.when(F.col("minute") > F.col("issued"), "forecast").otherwise("revision")
-            self.entries.append(entries.withColumns({"kind": kind, "batch": F.lit(number), "issued_at": now}), number)
-            self.clocks.upsert(clocks, number)
-
-    def _advance_clocks(self, earlier: DataFrame, batch: DataFrame, now: Column) -> DataFrame:
-        """Each match's new clock, with the minutes ``issued`` before the batch and ``published`` after it."""
-        elapsed, happened = F.col("elapsed").alias("minute"), F.col("event_time").alias("at")
-        heard = batch.where("game_id IS NOT NULL").groupBy("game_id", "elapsed").agg(
-            F.min(F.when(F.col("elapsed").between(1, HALF_TIME), F.struct(happened, elapsed))).alias("opened"),
-            F.max(F.struct(elapsed, happened)).alias("reached"),
-            F.max("received_at").alias("last_heard"),
-            F.lit(False).alias("closed"),
-        )
-        played = F.timestamp_diff("minute", F.col("opened.at"), F.col("reached.at"))
-        on_clock = F.col("reached.minute").between(1, F.col("opened.minute") + played + 1)
-        clocks = (
-            heard.unionByName(earlier, allowMissingColumns=True)
-            .withColumn("opened", F.min("opened").over(Window.partitionBy("game_id")))
-            .groupBy("game_id")
-            .agg(
-                F.min("opened").alias("opened"),
-                F.max(F.when(on_clock, F.col("reached"))).alias("reached"),
-                F.max("last_heard").alias("last_heard"),
-                F.coalesce(F.max("published"), F.lit(0)).alias("issued"),
-                F.bool_or("closed").alias("closed"),
-            )
-        )
-        minute = F.col("reached.minute")
-        by_time = minute - 1 + F.greatest(F.timestamp_diff("minute", F.col("reached.at"), now), F.lit(0))
-        last_of_half = F.when(minute <= HALF_TIME, HALF_TIME).otherwise(MATCH_MINUTES)
-        ended = F.when(minute.isNotNull(), F.least(by_time, last_of_half - 1))
-        closed = F.col("closed") | (F.col("last_heard") + F.lit(self.quiet_after) <= now)
-        published = F.when(closed, MATCH_MINUTES).otherwise(F.greatest("issued", ended))
-        return clocks.withColumns({"closed": closed, "published": published})
+            entries = entries.withColumns({"kind": kind, "closed": F.col("published") == MATCH_MINUTES})
+            writes = (self.counts.save, series), (self.table.write, entries), (self.progress.write, progress)
+            self._write_together(number, *writes)
+
+    def _progress(self, ticks: DataFrame, number: int, scope: IdScope) -> DataFrame:
+        """Each match's minutes ``issued`` before the batch, and ``published`` after it.
+
+        A match that never had a clock is known only from events that came after it would have closed.
+        """
+        earlier = self.progress.read(before=number, only=scope)
+        news = ticks.select("game_id", "ended").unionByName(earlier, allowMissingColumns=True)
+        furthest = F.coalesce(F.greatest(F.max("published"), F.max("ended")), F.lit(MATCH_MINUTES))
+        issued = F.zeroifnull(F.max("published")).alias("issued")
+        return news.groupBy("game_id").agg(issued, furthest.alias("published"))
 
     def result(self) -> DataFrame:
-        return self.entries.read()
+        """All entries, each with the ``batch`` that issued it."""
+        return self.table.history()
+
+    def current(self) -> DataFrame:
+        """The latest entry on each minute that has ended."""
+        return self.table.read()

@@ -8,14 +8,13 @@ from touchline.operators.layout import IdScope
 from touchline.operators.ratings import team_strengths
 from touchline.schemas import INCIDENTS, LIVE_INCIDENTS, MATCHES, RATINGS, subset
 from touchline.session import cached
-from touchline.sources.batch_log import BatchLog, lookup_table
-from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.batch_tables import BatchTable, lookup_table
 from touchline.streaming.job import StreamJob
 from touchline.vocabulary import LINEUP_SLOTS, LOG_COLUMNS
 from touchline.workspace import child
 
 
-def rating_lookup(attributes: DataFrame | BatchLog) -> BatchLog:
+def rating_lookup(attributes: DataFrame) -> DataFrame:
     """All rating snapshots, laid out by player."""
     return lookup_table(attributes, "player_api_id", RATINGS.names)
 
@@ -30,18 +29,18 @@ class EventExtraction(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.incidents = BatchLog(spark, child(folder, "incidents"), INCIDENTS)
-        self.quarantine = BatchLog(spark, child(folder, "quarantine"), "game_id long, kind string, excerpt string")
-        self.archived = BatchLog(spark, child(folder, "matches"), "id long", clustered_by="id")
+        self.incidents = BatchTable(spark, child(folder, "incidents"), INCIDENTS)
+        self.quarantine = BatchTable(spark, child(folder, "quarantine"), "game_id long, kind string, excerpt string")
+        self.archived = BatchTable(spark, child(folder, "matches"), "id long", "id")
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         earlier = self.archived.read(before=number, only=IdScope(batch.select("id")))
         new = batch.join(earlier, "id", "left_anti")
         once = new.groupBy("id").agg(F.max(F.struct(*LOG_COLUMNS)).alias("logs")).select("id", "logs.*")
         with cached(parse_logs(once)) as parsed:
-            self.incidents.append(incidents_of(parsed), number)
-            self.quarantine.append(malformed_logs(parsed), number)
-        self.archived.append(new.select("id").distinct(), number)
+            self.incidents.write(incidents_of(parsed), number)
+            self.quarantine.write(malformed_logs(parsed), number)
+        self.archived.write(new.select("id").distinct(), number)
 
     def result(self) -> DataFrame:
         return self.incidents.read()
@@ -59,10 +58,10 @@ class IncidentUpsert(StreamJob):
         super().__init__(spark, folder)
         keys = ["game_id", "id"]
         precedence = ["received_at", *(name for name in self.schema.names if name not in (*keys, "received_at"))]
-        self.table = KeyedTable(spark, child(folder, "incidents"), self.schema, keys, precedence, "game_id")
+        self.table = BatchTable(spark, child(folder, "incidents"), self.schema, "game_id", keys, precedence)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        self.table.upsert(batch, number)
+        self.table.write(batch, number)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -73,15 +72,15 @@ class TeamStrengths(StreamJob):
 
     schema = subset(MATCHES, ["id", "date", *LINEUP_SLOTS])
 
-    def __init__(self, folder: str, attributes: DataFrame | BatchLog):
+    def __init__(self, folder: str, attributes: DataFrame):
+        super().__init__(attributes.sparkSession, folder)
         self.attributes = rating_lookup(attributes)
-        super().__init__(self.attributes.spark, folder)
         columns = "game_id long, home_team_strength double, away_team_strength double"
-        self.table = KeyedTable(self.spark, child(folder, "strengths"), columns, ["game_id"], clustered_by="game_id")
+        self.table = BatchTable(self.spark, child(folder, "strengths"), columns, "game_id", ["game_id"])
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         starters = IdScope(batch.select(F.explode(F.array(*LINEUP_SLOTS)).alias("player_api_id")))
-        self.table.upsert(team_strengths(batch, self.attributes.read(only=starters)), number)
+        self.table.write(team_strengths(batch, starters(self.attributes)), number)
 
     def result(self) -> DataFrame:
         return self.table.read()

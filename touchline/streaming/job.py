@@ -1,6 +1,6 @@
 """What all streaming jobs share: a declared input, a folder, and a checkpoint inside that folder.
 
-Spark's checkpoint fixes which rows make up batch *n*, and the stored tables take batch *n* only once. So a
+Spark's checkpoint fixes which rows make up batch *n*, and that batch always writes the same partitions. So a
 job that is stopped at any point and started again neither loses nor doubles a row.
 """
 
@@ -31,7 +31,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The job's main table as of the last completed batch."""
+        """The job's main table. While a batch is being written, its buckets show one after another."""
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream with a batch every ``interval``; without one, stop after what has arrived."""

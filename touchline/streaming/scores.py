@@ -8,8 +8,7 @@ from touchline.operators.layout import IdScope
 from touchline.operators.scoring import with_results
 from touchline.operators.splits import finished_matches
 from touchline.schemas import FORECAST_LOG
-from touchline.sources.batch_log import BatchLog
-from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.batch_tables import BatchTable
 from touchline.streaming.counts import match_lookup
 from touchline.streaming.job import StreamJob
 from touchline.workspace import child
@@ -20,24 +19,24 @@ _KEYS = ("model", "minute")
 class ForecastScores(StreamJob):
     """Each model's Brier score and number of correct classes per minute.
 
-    The table keeps sums, to which each batch adds its own. Within a batch the join with the results is an
+    Each batch adds its own sums to those of the batch before. Within a batch the join with the results is an
     ordinary one, so Spark can split a hot match, which it cannot do ahead of a streaming aggregation.
     """
 
     schema = FORECAST_LOG
 
-    def __init__(self, folder: str, matches: DataFrame | BatchLog):
+    def __init__(self, folder: str, matches: DataFrame):
+        super().__init__(matches.sparkSession, folder)
         self.matches = match_lookup(matches)
-        super().__init__(self.matches.spark, folder)
         columns = "model string, minute int, n long, n_correct long, error double"
-        self.table = KeyedTable(self.spark, child(folder, "scores"), columns, _KEYS)
+        self.table = BatchTable(self.spark, child(folder, "scores"), columns, keys=_KEYS)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        scored = with_results(batch, finished_matches(self.matches.read(only=IdScope(batch.select("game_id")))))
+        scored = with_results(batch, finished_matches(IdScope(batch.select("game_id"))(self.matches, "id")))
         correct = F.expr("bigint(predicted_outcome = true_outcome)")
-        terms = self.table.read(before=number).union(scored.select(*_KEYS, F.lit(1), correct, brier_error()))
+        terms = self.table.written_by(number - 1).union(scored.select(*_KEYS, F.lit(1), correct, brier_error()))
         sums = [F.sum(name).alias(name) for name in ("n", "n_correct", "error")]
-        self.table.upsert(terms.groupBy(*_KEYS).agg(*sums), number)
+        self.table.write(terms.groupBy(*_KEYS).agg(*sums), number)
 
     def result(self) -> DataFrame:
         return self.table.read().selectExpr(*_KEYS, "n", "n_correct", "error / n AS brier")
