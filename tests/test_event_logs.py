@@ -7,7 +7,8 @@ import pytest
 from tests import brute_force
 from tests.builders import match, table
 from tests.comparing import in_order, rows_of
-from touchline.operators.event_logs import Field, extract_fields, incidents_of, malformed_logs, parse_logs
+from touchline.operators.event_logs import extract_fields, incidents_of, malformed_logs, parse_logs
+from touchline.operators.xml_records import Field
 from touchline.queries import extraction
 from touchline.schemas import INCIDENTS, MissingColumnsError
 from touchline.vocabulary import LOG_COLUMNS

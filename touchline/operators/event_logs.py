@@ -1,40 +1,24 @@
 """From the XML event logs in a match's columns to typed rows.
 
 A log in column K is ``<K>`` holding ``<value>`` records. Guards, repairs and typing are Spark expressions.
-Only the parse itself runs in Python, on Arrow batches: ``from_xml`` accepts documents that are not
-well-formed and mixes child markup into text, and ``xpath`` fails the whole job on one broken log.
 """
 
-import gc
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from typing import NamedTuple
-from xml.etree import ElementTree
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from touchline.functions.columns import named
 from touchline.functions.parsing import to_integer
 from touchline.operators.layout import use_all_cores
+from touchline.operators.xml_records import Field, with_records
 from touchline.schemas import INCIDENTS, require_columns
 from touchline.vocabulary import LOG_COLUMNS
 
 EXCERPT_LENGTH = 100
 _WHITE_SPACE = " \t\r\n"
 
-
-class Field(NamedTuple):
-    """Where a value stands below a record: an ElementTree path, which of its matches, and its type."""
-
-    path: str
-    occurrence: int = 0
-    integer: bool = False
-
-
-# The fields of an event record. ``{kind}`` stands for the name of the log's column.
+# The fields of an event record.
 EVENT_FIELDS = {
     "id": Field("id", integer=True),
     "code": Field("{kind}_type"),
@@ -72,69 +56,28 @@ def log_cells(matches: DataFrame, columns: Sequence[str] = LOG_COLUMNS, keep: Se
     return cells.withColumn("status", status).withColumn("document", document).drop("text")
 
 
-def parse_cells(cells: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
-    """Replace each cell's document by its ``excerpt`` and its ``records``, an array of the wanted fields.
+def parse_cells(cells: DataFrame, fields: Mapping[str, Field], columns: Sequence[str] = LOG_COLUMNS) -> DataFrame:
+    """Replace the document in each cell of some log columns by its ``excerpt`` and its ``records``.
 
-    A document that is not well-formed gets the status ``malformed`` and no records.
+    Records are an array of the wanted fields. A document that is not well-formed gets the status ``malformed`` and
+    no records.
     """
-    outgoing = use_all_cores(cells).withColumn("excerpt", F.left("document", F.lit(EXCERPT_LENGTH)))
-    as_text = T.StructType([T.StructField(name, T.StringType()) for name in fields])
-    schema = T.StructType([*outgoing.drop("document").schema, T.StructField("records", T.ArrayType(as_text))])
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            with _without_cycle_search():
-                records = _read_records(batch["kind"].to_pylist(), batch["document"].to_pylist(), fields)
-            yield batch.drop_columns("document").append_column("records", records)
-
+    excerpted = use_all_cores(cells).withColumn("excerpt", F.left("document", F.lit(EXCERPT_LENGTH)))
     status = F.when(F.col("records").isNull(), "malformed").otherwise(F.col("status"))
-    return outgoing.mapInArrow(parse, schema).withColumn("status", status)
-
-
-@contextmanager
-def _without_cycle_search() -> Iterator[None]:
-    """Element trees hold no cycles, yet searching them for some would take a third of the parsing time."""
-    gc.disable()
-    try:
-        yield
-    finally:
-        gc.enable()
-
-
-def _read_records(kinds: list[str], documents: list[str | None], fields: Mapping[str, Field]) -> pa.ListArray:
-    texts, ends, malformed = [[] for _ in fields], [0], []
-    for kind, document in zip(kinds, documents, strict=True):
-        try:
-            records = [] if document is None else ElementTree.fromstring(document).findall("value")
-        except ElementTree.ParseError:
-            records = None
-        if records:
-            for column, field in zip(texts, fields.values(), strict=True):
-                column += _field_texts(records, field.path.replace("{kind}", kind), field.occurrence)
-        ends.append(len(texts[0]))
-        malformed.append(records is None)
-    values = pa.StructArray.from_arrays([pa.array(column, pa.string()) for column in texts], list(fields))
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values, mask=pa.array(malformed, pa.bool_()))
-
-
-def _field_texts(records: list[ElementTree.Element], path: str, occurrence: int) -> list[str | None]:
-    if occurrence == 0:
-        return [record.findtext(path) or None for record in records]
-    found = (record.findall(path) for record in records)
-    return [nodes[occurrence].text if -len(nodes) <= occurrence < len(nodes) else None for nodes in found]
+    return with_records(excerpted, fields, columns).withColumn("status", status)
 
 
 def parse_logs(
     matches: DataFrame, columns: Sequence[str] = LOG_COLUMNS, fields: Mapping[str, Field] = EVENT_FIELDS
 ) -> DataFrame:
     """The parsed cells of all logs that hold XML."""
-    return parse_cells(log_cells(matches, columns).where("status IN ('rooted', 'wrapped')"), fields)
+    return parse_cells(log_cells(matches, columns).where("status IN ('rooted', 'wrapped')"), fields, columns)
 
 
 def record_rows(parsed: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """One row per record of the parsed cells: ``game_id, kind, position`` (from 1) and the typed fields."""
-    record = F.col("record")
-    typed = {name: to_integer(record[name]) if field.integer else record[name] for name, field in fields.items()}
+    texts = {name: F.nullif(F.col("record")[name], F.lit("")) for name in fields}
+    typed = {name: to_integer(text) if fields[name].integer else text for name, text in texts.items()}
     rows = parsed.select("game_id", "kind", F.posexplode("records").alias("position", "record"))
     return rows.withColumns({"position": F.col("position") + 1, **typed}).drop("record")
 
@@ -165,7 +108,7 @@ def extract_fields(matches: DataFrame, column: str, fields: Mapping[str, Field])
 
 def audit_logs(matches: DataFrame, columns: Sequence[str] = LOG_COLUMNS) -> DataFrame:
     """Per country, log column and status: the cells, their records and the records that are events."""
-    parsed = parse_cells(log_cells(matches, columns, keep=["country_id"]), {"id": EVENT_FIELDS["id"]})
+    parsed = parse_cells(log_cells(matches, columns, keep=["country_id"]), {"id": EVENT_FIELDS["id"]}, columns)
     return parsed.groupBy("country_id", "kind", "status").agg(
         F.count("*").alias("n_cells"),
         F.coalesce(F.sum(F.array_size("records")), F.lit(0)).alias("n_records"),
