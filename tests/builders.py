@@ -2,7 +2,9 @@
 
 import math
 import random
+import sqlite3
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import NamedTuple
@@ -48,6 +50,7 @@ SCHEMAS = {
         {"chain_id": _LONG, "minute": _INT, "parameter": _TEXT, "iteration": _INT, "value": _DOUBLE}
     ),
     "forecast_log": to_arrow_schema(schemas.FORECAST_LOG),
+    "match_clock": to_arrow_schema(schemas.MATCH_CLOCK),
 }
 
 
@@ -69,6 +72,16 @@ def write_folder(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     return str(folder)
 
 
+def database(path: Path, script: str, insert: str | None = None, rows: Sequence[Sequence] = ()) -> str:
+    """A SQLite file, made by a script and filled by one statement."""
+    with closing(sqlite3.connect(path)) as connection:
+        connection.executescript(script)
+        if insert:
+            connection.executemany(insert, rows)
+        connection.commit()
+    return str(path)
+
+
 def match(game_id: int, home: int | None = 10, away: int | None = 20, score=(2, 1), **others) -> dict:
     """A match of the default country."""
     sides = {"home_team_api_id": home, "away_team_api_id": away, "home_team_goal": score[0], "away_team_goal": score[1]}
@@ -218,6 +231,18 @@ def _odd_forecasts(rng: random.Random, matches: list[dict]) -> list[dict]:
     return [*forecasts, *forecasts[:50], certain | {"prob_loss": 1.0, "prob_draw": 0.0, "prob_win": 0.0}]
 
 
+def _odd_clocks(rng: random.Random, matches: list[dict]) -> list[dict]:
+    """Clocks that put the twenty minutes of the odd incidents anywhere from before kick-off to after the end."""
+    clocks = []
+    for game in [*matches[:25], match(404)]:
+        start = datetime(2020, 1, 1, 23, 50, tzinfo=UTC) - timedelta(minutes=rng.randint(-10, 120))
+        after = {"kick_off": 0, "half_time": rng.choice([52, 40, None]), "second_half": rng.choice([66, 55])}
+        after["full_time"] = rng.choice([118, 100, None])
+        whistles = {name: start + timedelta(minutes=minutes) for name, minutes in after.items() if minutes is not None}
+        clocks.append({"game_id": game["id"], **whistles})
+    return clocks
+
+
 def odd_tables(seed: int = 3) -> dict[str, list[dict]]:
     """All tables, full of nulls, NaN, copies, extreme ids and awkward text, and with one hot key each."""
     rng = random.Random(seed)
@@ -287,6 +312,7 @@ def odd_tables(seed: int = 3) -> dict[str, list[dict]]:
         ],
         "chain_traces": _odd_traces(rng),
         "forecast_log": _odd_forecasts(rng, matches),
+        "match_clock": _odd_clocks(rng, matches),
     }
 
 

@@ -65,9 +65,9 @@ def test_there_is_no_scaler_when_nothing_can_be_fitted(spark, values, columns, r
 
 def test_a_saved_scaler_applies_to_other_data_without_refitting(spark, tmp_path):
     _, scaler = scale_columns(column(spark, [-3.0, 1.0]), ["a"])
-    scaler.save(spark, str(tmp_path / "scaler"))
-    loaded = Scaler.load(spark, str(tmp_path / "scaler"))
-    assert loaded == scaler
+    scaler.save_table(spark, str(tmp_path / "scaler"))
+    loaded = Scaler.load_table(spark, str(tmp_path / "scaler"))
+    assert loaded.columns == scaler.columns
     assert values_of(loaded.transform(column(spark, [9, None], "int"))) == [5.0, None]
 
 

@@ -20,7 +20,8 @@ from touchline.plans.prediction import evaluate, read_predictions
 from touchline.plans.preprocessing import prepare_features, preprocess_archive, preprocess_export, read_model_inputs
 from touchline.queries import extraction, features
 from touchline.schemas import INCIDENTS, MissingColumnsError, MissingTableError
-from touchline.sources.exports import read_export, read_match_data
+from touchline.sources.archive import Archive
+from touchline.sources.exports import MANIFEST, read_export, read_match_data
 from touchline.sources.tables import read_tables
 
 
@@ -41,7 +42,7 @@ def test_extraction_counts_and_lists_what_it_found(spark, tmp_path):
     source = write_folder(
         tmp_path / "in", {"match_details": [match(1, country_id=7, **logs), match(2, country_id=7), match(3)]}
     )
-    found = extract_incidents(spark, source, str(tmp_path / "out"), country_id=7, columns=["goal", "card"])
+    found = extract_incidents(Archive(spark, source, 7), str(tmp_path / "out"), columns=["goal", "card"])
     assert found[1:] == (2, 1, 1)
     assert rows_of(spark.read.parquet(str(tmp_path / "out" / "malformed_logs"))) == [(1, "card", "<card>")]
 
@@ -65,6 +66,25 @@ def test_the_export_is_plain_csv_and_a_second_run_replaces_it(spark, odd_folder,
     assert {row[:2]: row[2:] for row in extraction.extract_league_to_csv(spark, odd_folder).collect()} == summary
 
 
+def test_the_export_reports_its_counts_without_a_second_scan(spark, odd_folder, tmp_path, monkeypatch):
+    scanned, table_of = spark.sparkContext.accumulator(0), Archive.table
+
+    def tally(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    teams = spark.range(0, 4_000, numPartitions=20).mapInArrow(tally, "id long")
+    monkeypatch.setattr(Archive, "table", lambda *given: teams if given[1] == "Team" else table_of(*given))
+    export_league(spark, odd_folder, str(tmp_path))
+    report = json.loads((tmp_path / MANIFEST).read_text())
+    assert report["n_rows"] == {name: len(csv_records(tmp_path / name)) for name in report["data_sets"]}
+    assert report["n_rows"]["teams"] == 4_000 <= scanned.value <= 4_200
+    assert report["n_matches"] == report["n_rows"]["matchdetails"]
+    assert report["n_events"] == report["n_rows"]["all_incidents"]
+    assert report["n_malformed"] == spark.read.parquet(str(tmp_path / "malformed_logs")).count() > 0
+
+
 def test_the_export_skips_empty_and_missing_tables(spark, tmp_path, caplog):
     write_table(tmp_path / "in" / "match_details.parquet", "match_details", [match(1)])
     write_table(tmp_path / "in" / "teams.parquet", "teams", [])
@@ -106,7 +126,8 @@ def test_preprocessing_an_export_equals_preprocessing_its_archive(spark, small_f
     matrix = spark.read.parquet(str(tmp_path / "a" / "matrix"))
     assert matrix.count() > 0 and dict(matrix.dtypes)["Home_goal_cum_90"] == "bigint"
     assert levels_of(matrix.schema["Outcome"]) == [str(row[0]) for row in rows_of(matrix.select("Outcome").distinct())]
-    assert [fit.n for fit in Scaler.load(spark, str(tmp_path / "a" / "scaler")).columns] == [matrix.count()] * 2
+    scaler = Scaler.load_table(spark, str(tmp_path / "a" / "scaler"))
+    assert [fit.n for fit in scaler.columns] == [matrix.count()] * 2
 
 
 def test_a_saved_matrix_gives_the_model_inputs_of_its_source(spark, small_folder, tmp_path):

@@ -1,14 +1,15 @@
 """Predictive variance, case studies and prior tuning against plain single-machine fits."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 
 from tests import brute_force
 from tests.builders import simulate_league
-from tests.comparing import run_sql
-from touchline.models import laplace, passes
+from tests.comparing import assert_same_table, run_sql
+from touchline.models import by_minute, laplace, passes
 from touchline.models.full import ConvergenceError
 from touchline.plans import posteriors, validation
 from touchline.plans.training import train_models
@@ -25,11 +26,11 @@ class Sample:
             folder,
             f"""WITH {sql.COUNTED}, {sql.MODELLED_GRID}, {sql.STRENGTHS}
             SELECT game_id, x, home_team_strength, away_team_strength, {sql.RESULT} AS outcome, country_id,
-                   epoch({sql.moment_sql("date")}) AS moment
+                   epoch({sql.moment_sql("date")}) AS moment, [home_team_api_id, away_team_api_id] AS teams
             FROM (SELECT game_id, list(total ORDER BY minute, team_ha, type) AS x FROM modelled GROUP BY game_id)
             LEFT JOIN strengths USING (game_id) JOIN match_details ON id = game_id ORDER BY game_id""",
         ).to_pydict()
-        self.ids, self.counts, home, away, self.outcomes, self.countries, self.moments = (
+        self.ids, self.counts, home, away, self.outcomes, self.countries, self.moments, self.teams = (
             np.array(values, float) for values in rows.values()
         )
         self.strengths, self.finished = np.column_stack([home, away]), ~np.isnan(self.outcomes)
@@ -70,6 +71,23 @@ def test_the_saved_covariance_is_the_same_through_a_tree_of_shards(spark, tmp_pa
     np.testing.assert_allclose(saved, covariance[np.tri(36, dtype=bool)], atol=1e-5)
 
 
+def test_covariances_are_copied_once_per_shard_however_many_blocks_it_has(spark, tmp_path, monkeypatch):
+    inputs, arrivals = simulate_league(1_200, minutes=2).inputs(spark), spark.sparkContext.accumulator(0)
+    posteriors.train_posteriors(inputs, str(tmp_path), minutes=[1, 2])
+    scorer_of, results = posteriors._scorer_of, []
+    saved = spark.read.parquet(str(tmp_path))
+
+    def counted(minute, posterior):
+        arrivals.add(1)
+        return scorer_of(minute, posterior)
+
+    for shard_matches, copies in ((1_200, 2), (400, 2 + 3 * 2)):
+        monkeypatch.setattr(by_minute, "SHARD_MATCHES", shard_matches)
+        results.append(by_minute.score_by_minute(inputs, 1_200, saved, counted, ["latent", "spread"]).toArrow())
+        assert (arrivals.value, len(results[-1])) == (copies, 2_400)
+    assert_same_table(*results)
+
+
 def test_a_case_is_forecast_from_its_countrys_earlier_matches_only(spark, small_folder):
     sample, expected = Sample(small_folder), {}
     for country in set(sample.countries[~np.isnan(sample.countries + sample.moments)]):
@@ -114,3 +132,37 @@ def test_training_takes_the_chosen_priors(spark, tmp_path):
     models = train_models(inputs, str(tmp_path / "models"), minutes=[1, 2], weight_variances=chosen)
     usual, tuned = sorted(models.collect())
     assert np.abs(tuned.beta_mean[:-2]).max() < 0.01 < np.abs(usual.beta_mean[:-2]).max()
+
+
+def test_team_effects_and_strengths_are_scored_as_by_plain_fits(spark, medium_folder, sample, tmp_path):
+    data, minute, deviation = read_match_data(spark, medium_folder), 15, 12.0
+    compare = partial(validation.compare_team_effects, data, str(tmp_path), [minute], deviation)
+    found = {row.model: row for row in compare().collect()}
+    saved = spark.read.parquet(str(tmp_path / "effects")).toPandas().sort_values("team_api_id")
+    teams = np.unique(sample.teams[sample.finished[:, None] & ~np.isnan(sample.teams)])
+    sides = (sample.teams[:, :1] == teams) * 1.0 - (sample.teams[:, 1:] == teams)
+    by_team, counted = np.hstack([sample.counts[:, : 16 * minute], sides]), slice(16 * minute)
+    prior = np.diag([0.0] * 16 * minute + [deviation**2] * len(teams) + [200**2] * 2)
+    prior[counted, counted] = brute_force.full_covariance(minute)[counted, counted]
+    errors = {model: ([], []) for model in found}
+    for fold in range(5):
+        trains, tests = (sample.finished & ((sample.ids % 5 == fold) == held_out) for held_out in (False, True))
+        mode, _ = brute_force.Posterior(by_team[trains], sample.outcomes[trains], prior).mode()
+        np.testing.assert_allclose(saved[saved.fold == fold].effect, mode[16 * minute : -2], atol=0.01)
+        for model, (x, point) in {"team_effects": (by_team, mode), "strength": sample.fit(minute, trains)[:2]}.items():
+            error = ((brute_force.chances(x, point) - (sample.outcomes[:, None] == [-1, 0, 1])) ** 2).sum(axis=1)
+            for pooled, rows in zip(errors[model], (trains, tests), strict=True):
+                pooled.extend(error[rows])
+    for model, (trained, tested) in errors.items():
+        assert found[model][2:] == pytest.approx((len(tested), np.mean(trained), np.mean(tested)), abs=1e-5)
+    assert found["team_effects"].train_brier < found["strength"].train_brier
+
+    with pytest.raises(ConvergenceError, match=r"minutes \[15\]"):
+        compare(settings=replace(validation.TUNING, max_passes=1))
+
+
+def test_both_team_models_are_judged_on_all_matches_at_each_quarter_hour(spark, odd_folder):
+    found = training.team_effects_validation(spark, odd_folder).collect()
+    n = Sample(odd_folder).finished.sum()
+    models = ("strength", "team_effects")
+    assert sorted(row[:3] for row in found) == [(model, at, n) for model in models for at in (15, 30, 45, 60, 75)]

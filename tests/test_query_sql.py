@@ -11,6 +11,7 @@ from touchline.queries import (
     extraction,
     features,
     forecasts,
+    periods,
     ratings,
     splits,
     storage,
@@ -26,6 +27,7 @@ STATEMENTS = {
     events.score_reconciliation: events.SCORE_RECONCILIATION_SQL,
     events.event_summary: events.INPUT_SUMMARY_SQL,
     events.event_timeline: events.EVENT_TIMELINE_SQL,
+    periods.stoppage_time_impact: periods.PERIOD_IMPACT_SQL,
     ratings.unpivot_lineups: ratings.APPEARANCES_SQL,
     ratings.latest_player_rating: ratings.LATEST_RATINGS_SQL,
     ratings.asof_player_rating: ratings.PRE_MATCH_RATINGS_SQL,
@@ -50,6 +52,7 @@ STATEMENTS = {
     evaluation.brier_by_goal_difference: evaluation.BRIER_BY_LEAD_SQL,
     evaluation.brier_by_top_six: evaluation.BRIER_BY_TOP_CLUBS_SQL,
     evaluation.brier_by_team: evaluation.BRIER_BY_TEAM_SQL,
+    evaluation.brier_by_segment: evaluation.BRIER_BY_SEGMENT_SQL,
     evaluation.model_comparison: evaluation.MODEL_COMPARISON_SQL,
     chains.geweke_diagnostic: chains.GEWEKE_TEST_SQL,
     chains.burn_in_search: chains.BURN_IN_SQL,

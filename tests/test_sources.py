@@ -1,14 +1,11 @@
 """Round trips through CSV, SQLite and the stored tables. The awkward texts and broken files are made up."""
 
-import sqlite3
-from contextlib import closing
-
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import types as T
 
-from tests.builders import INF, NAN, ODD_TEXTS
+from tests.builders import INF, NAN, ODD_TEXTS, database
 from tests.comparing import in_order, rows_of
 from touchline.operators.layout import BUCKET_IDS, IdScope
 from touchline.schemas import TEAMS, MissingColumnsError, MissingTableError
@@ -22,15 +19,6 @@ from touchline.sources.sqlite_files import read_sqlite
 TEAMS_HEADER = "team_short_name,id,team_api_id,extra,team_fifa_api_id,team_long_name"
 
 
-def database(path, script, insert=None, rows=()):
-    with closing(sqlite3.connect(path)) as connection:
-        connection.executescript(script)
-        if insert:
-            connection.executemany(insert, rows)
-        connection.commit()
-    return str(path)
-
-
 def test_csv_keeps_text_and_all_64_bits(spark, tmp_path):
     rows = [
         (text, 2**63 - 1 - n, [0.1, NAN, INF, None][n % 4], text) for n, text in enumerate([*ODD_TEXTS, "x" * 200_000])

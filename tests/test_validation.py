@@ -11,6 +11,8 @@ from tests.builders import simulate_league
 from tests.comparing import assert_same_table, rows_of, run_sql
 from touchline.models.full import ModelSettings
 from touchline.models.inputs import finished_inputs
+from touchline.models.passes import TrainingSet
+from touchline.models.svm import SvmSettings, linear_svm, radial_svm
 from touchline.operators.splits import holdout_role
 from touchline.plans import validation
 from touchline.plans.baselines import MODEL_NAMES, run_trial
@@ -64,17 +66,38 @@ def test_a_trial_saves_its_split_metrics_and_grid_search(spark, trial):
     assert [row.chosen for row in search.sort("validation_brier").collect()] == [True, False, False, False]
 
 
+@pytest.mark.parametrize("model", ["linear_svm", "radial_svm"])
+def test_a_support_vector_model_takes_the_cost_that_validates_best(spark, trial, model):
+    search = spark.read.json(str(trial[0] / "cost_search" / model))
+    for minute in (2, MINUTE):
+        ranked = search.where(F.col("minute") == minute).sort(F.desc("validation_accuracy"), "cost").collect()
+        assert [row.chosen for row in ranked] == [True, False, False]
+    assert search.select("validation_accuracy").distinct().count() > 2
+
+
+@pytest.mark.parametrize("fit", [linear_svm, radial_svm])
+def test_the_chosen_cost_is_the_one_that_classifies(inputs, fit):
+    with TrainingSet(inputs) as matches:
+        tuned, search = fit(matches, inputs, [MINUTE], SvmSettings(costs=(1e-7, 1.0)))
+        fixed, _ = fit(matches, inputs, [MINUTE], SvmSettings(costs=(1.0,)))
+    assert rows_of(search, "cost", "chosen") == [(1e-7, False), (1.0, True)]
+    assert rows_of(tuned) == rows_of(fixed)
+
+
 def test_test_results_never_affect_a_prediction(inputs, trial, tmp_path):
     reversed_tests = F.when(holdout_role(0.3) == "test", -F.col("outcome")).otherwise(F.col("outcome"))
     again, _ = run_trial(
         inputs.withColumn("outcome", reversed_tests), str(tmp_path), minutes=[2, MINUTE], test_share=0.3
     )
     assert_same_table(again.drop("true_outcome").toArrow(), trial[1].drop("true_outcome").toArrow())
+    searches = (inputs.sparkSession.read.json(str(folder / "cost_search" / "*")) for folder in (tmp_path, trial[0]))
+    assert_same_table(*(search.toArrow() for search in searches))
 
 
-def test_the_forest_searches_its_grid_however_few_the_matches(spark, inputs, tmp_path):
+def test_grids_are_searched_however_few_the_matches(spark, inputs, tmp_path):
     one_of_each = inputs.join(inputs.groupBy("outcome").agg(F.min("game_id").alias("game_id")), ["outcome", "game_id"])
-    run_trial(one_of_each, str(tmp_path), ["random_forest"], [2], test_share=0.0)
+    run_trial(one_of_each, str(tmp_path), ["random_forest", "linear_svm", "radial_svm"], [2], test_share=0.0)
+    assert spark.read.json(str(tmp_path / "cost_search" / "*")).dropna().count() == 6
     assert spark.read.json(str(tmp_path / "grid_search")).dropna().count() == 4
 
 
@@ -184,6 +207,7 @@ def test_each_year_is_forecast_by_a_fit_on_earlier_years(spark, medium_folder, t
         training.full_model_uncertainty,
         training.match_case_study,
         training.tune_prior,
+        training.team_effects_validation,
         training.leave_team_out_validation,
         training.walk_forward_backtest,
         training.baseline_random_forest,

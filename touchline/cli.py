@@ -10,12 +10,16 @@ from pyspark.sql import SparkSession
 from touchline.models.compact import CompactSettings, draw_parameters
 from touchline.models.full import ModelSettings
 from touchline.models.passes import TrainingSet
+from touchline.models.team_effects import TEAM_DEVIATION
+from touchline.operators.periods import period_impact, place_events
 from touchline.operators.splits import DEFAULT_SEED, TEST_SHARE
 from touchline.plans import baselines, end_to_end, extraction, posteriors, prediction, training, validation
 from touchline.plans.preprocessing import prepare_features, read_model_inputs
+from touchline.plans.sheets import train_and_forecast
 from touchline.session import build_session
 from touchline.sources.exports import read_match_data
-from touchline.vocabulary import ALL_MINUTES, DEFAULT_COUNTRY, QUARTER_HOURS
+from touchline.sources.tables import read_tables
+from touchline.vocabulary import ALL_MINUTES, DEFAULT_COUNTRY, HALF_TIME, QUARTER_HOURS
 from touchline.workspace import child, cut_lineage, exists, save_parquet
 
 ARCHIVE = "a SQLite file, a folder of them, or a folder of Parquet tables"
@@ -104,6 +108,23 @@ def backtest(spark: SparkSession, options: argparse.Namespace) -> None:
     validation.walk_forward(data, options.output, options.minutes, settings)
 
 
+def team_effects(spark: SparkSession, options: argparse.Namespace) -> None:
+    """cross-validate one effect per team against the lineup strengths"""
+    data = read_match_data(spark, options.source)
+    validation.compare_team_effects(data, options.output, options.minutes, options.team_deviation)
+
+
+def sheets(spark: SparkSession, options: argparse.Namespace) -> None:
+    """fit and save gap filling, scaling and a model as one pipeline, and forecast a feature table with it"""
+    train_and_forecast(spark.read.parquet(options.source), options.output, options.minute)
+
+
+def periods(spark: SparkSession, options: argparse.Namespace) -> None:
+    """place every counted event in its period of play, and show what stoppage time did to each match"""
+    placed = place_events(*read_tables(spark, options.source, "incidents", "match_details", "match_clock"))
+    save_parquet(period_impact(save_parquet(placed, child(options.output, "events"))), child(options.output, "impact"))
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """run all stages from the archive to evaluated forecasts, skipping finished ones"""
     scope = (options.country, options.test_share, options.seed, tuple(options.minutes))
@@ -156,6 +177,10 @@ def build_parser() -> argparse.ArgumentParser:
     trial.add_argument("--models", nargs="+", default=baselines.MODEL_NAMES, choices=baselines.MODEL_NAMES)
     add(leave_team_out, MATCH_DATA, ModelSettings, country=DEFAULT_COUNTRY, minutes=QUARTER_HOURS)
     add(backtest, MATCH_DATA, ModelSettings, minutes=QUARTER_HOURS)
+    effects = add(team_effects, MATCH_DATA, minutes=QUARTER_HOURS)
+    effects.add_argument("--team-deviation", type=float, default=TEAM_DEVIATION, help="of each team's prior")
+    add(sheets, "a Parquet table of feature sheets").add_argument("--minute", type=int, default=HALF_TIME)
+    add(periods, "a folder of Parquet tables, with the match clock")
     stages = add(run, ARCHIVE, ModelSettings, country=DEFAULT_COUNTRY, minutes=ALL_MINUTES, **holdout)
     stages.add_argument("--stage", choices=end_to_end.STAGES, help="run only this stage")
     return parser

@@ -47,7 +47,7 @@ def vectors_at_minutes(
     return expanded.withColumn("minute", F.explode(F.lit(minutes))).withColumns(cuts).drop("strengths")
 
 
-def inputs_from_matrix(matrix: DataFrame, scaler: Scaler = Scaler(())) -> DataFrame:
+def inputs_from_matrix(matrix: DataFrame, scaler: Scaler = Scaler()) -> DataFrame:
     """Model inputs from a wide feature matrix, with any scaling by ``scaler`` undone on the strengths.
 
     Only the columns of the modelled types are read; a type that the matrix lacks counts as zero.

@@ -9,14 +9,14 @@ from itertools import product
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import likeliest_outcome
 from touchline.models.features import vectors_at_minutes
 from touchline.models.passes import TrainingSet
 from touchline.operators.scoring import mean_error
-from touchline.operators.splits import DEFAULT_SEED, holdout_role
+from touchline.operators.splits import DEFAULT_SEED, validation_flag
 from touchline.schemas import checked_minutes
 from touchline.session import cached, local_table, run_together
 from touchline.vocabulary import LOSS, OUTCOMES, PROBABILITIES
@@ -50,7 +50,7 @@ def random_forest(
     grid = list(product(settings.feature_shares, settings.max_depths))
     label = (F.col("outcome") - LOSS).cast("double")
     label_facts = {"ml_attr": {"type": "nominal", "num_vals": len(OUTCOMES)}}
-    validates = _validation_split(training.rows, settings)
+    validates = validation_flag(training.rows, settings.validation_share, settings.seed)
 
     def vectors(matches: DataFrame, minute: int) -> DataFrame:
         rows = vectors_at_minutes(matches, [minute], fold, ["x"])
@@ -91,14 +91,6 @@ def random_forest(
     )
 
 
-def _validation_split(matches: DataFrame, settings: ForestSettings) -> Column:
-    """Whether a training match validates. The first and the last id always lie on opposite sides."""
-    first, last = matches.agg(F.min("game_id"), F.max("game_id")).first()
-    # The seed of the split into training and test would select no training match for validation.
-    drawn = holdout_role(settings.validation_share, ~settings.seed) == "test"
-    return (drawn | (F.col("game_id") == last)) & (F.col("game_id") != first)
-
-
 def _chances(forest: Model, rows: DataFrame) -> DataFrame:
     chances = vector_to_array(F.col("probability"))
     columns = [chances[place].alias(name) for place, name in enumerate(PROBABILITIES)]

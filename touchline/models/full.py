@@ -39,7 +39,7 @@ STRENGTH_PLACES = slice(2, 4)
 FIRST_COUNT = 4
 
 # The share of a match's latent information that its result typically reveals; it only guides the search.
-_TYPICAL_INFORMATION = 0.5
+TYPICAL_INFORMATION = 0.5
 
 
 class ConvergenceError(RuntimeError):
@@ -141,11 +141,12 @@ def fit_in_waves(
     if not pairs:
         return
     folds, model_minutes = [fold for fold, _ in pairs], np.array([minute for _, minute in pairs])
+    width = width_at(model_minutes.max())
     ascent = QuasiNewtonAscent(
         _log_posterior(training, folds, model_minutes, settings),
-        np.stack([starting_point(fold, width_at(model_minutes.max()), settings.noise) for fold in folds]),
+        np.stack([starting_point(fold.outcome_counts, width, settings.noise) for fold in folds]),
         settings.tolerance,
-        _preconditioner(training, folds, model_minutes, settings),
+        preconditioner(training, folds, model_minutes, settings),
     )
     pending = np.ones(len(pairs), dtype=bool)
     while pending.any() and ascent.passes.max() < settings.max_passes:
@@ -210,7 +211,7 @@ def _log_posterior(training: TrainingSet, folds: Sequence[Fold], minutes: np.nda
     return objective
 
 
-def _preconditioner(training: TrainingSet, folds: Sequence[Fold], minutes: np.ndarray, settings: ModelSettings):
+def preconditioner(training: TrainingSet, folds: Sequence[Fold], minutes: np.ndarray, settings: ModelSettings):
     """The inverse of the curvature that each model would have if all matches were equally informative.
 
     It uses no result. Folds that overlap much share the cross product of all matches, and also its factorisation
@@ -228,7 +229,7 @@ def _preconditioner(training: TrainingSet, folds: Sequence[Fold], minutes: np.nd
 
         product = np.pad(training.sum(kernel)[0], (1, 0))
         product[0, 0] = product[1, 1]
-        return product * (_TYPICAL_INFORMATION / settings.noise_variance)
+        return product * (TYPICAL_INFORMATION / settings.noise_variance)
 
     pooled = None if apart else information(None)
 

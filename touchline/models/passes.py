@@ -107,9 +107,9 @@ class TrainingSet:
     not derived again. ``folds`` holds only those with all three outcomes; no other can be fitted.
     """
 
-    def __init__(self, inputs: DataFrame, trains: Column | None = None):
+    def __init__(self, inputs: DataFrame, trains: Column | None = None, keep: Sequence[str] = ()):
         trains = F.array(F.lit(True)) if trains is None else trains
-        members = inputs.select("game_id", *FEATURE_COLUMNS, "outcome", trains.alias("trains")).where(
+        members = inputs.select("game_id", *FEATURE_COLUMNS, "outcome", *keep, trains.alias("trains")).where(
             F.col("outcome").isNotNull() & F.array_contains("trains", True)
         )
         self.folds = [fold for fold in describe_folds(members, F.col("trains")) if all(fold.outcome_counts)]

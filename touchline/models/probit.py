@@ -5,7 +5,7 @@ within the half gap of zero, which makes the cutoffs ``-intercept - half gap`` a
 In this form the cutoffs' position is one more weight, and only the half gap needs care of its own.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ import pyarrow as pa
 from touchline.models import gaussian
 from touchline.models.ascent import NewtonAscent
 from touchline.models.inputs import values_of
-from touchline.models.passes import Fold, TrainingSet
+from touchline.models.passes import TrainingSet
 from touchline.vocabulary import DRAW, LOSS, WIN
 
 # Maps (half gap, intercept) to the two cutoffs.
@@ -34,10 +34,10 @@ def band_precision(cutoff_deviation: float) -> float:
     return 2 / cutoff_deviation**2
 
 
-def starting_point(fold: Fold, width: int, noise: float) -> np.ndarray:
-    """The model without weights that forecasts the fold's class shares."""
+def starting_point(outcome_counts: Sequence[int], width: int, noise: float) -> np.ndarray:
+    """The model without weights that forecasts the shares of losses, draws and wins."""
     point = np.zeros(width)
-    cutoffs = noise * gaussian.quantile(np.cumsum(fold.outcome_counts[:2]) / fold.size)
+    cutoffs = noise * gaussian.quantile(np.cumsum(outcome_counts[:2]) / sum(outcome_counts))
     point[:2] = np.linalg.solve(TO_CUTOFFS, cutoffs)
     return point
 
@@ -125,5 +125,5 @@ def fit_by_newton(
         return [value - (points * drag).sum(axis=1) / 2, gradient - drag, curvature + precision]
 
     (fold,) = training.folds
-    start = np.tile(starting_point(fold, len(precision), noise), (n_models, 1))
+    start = np.tile(starting_point(fold.outcome_counts, len(precision), noise), (n_models, 1))
     return NewtonAscent(objective, start, NEWTON_TOLERANCE).run(NEWTON_PASSES)

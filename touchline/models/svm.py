@@ -1,16 +1,23 @@
 """Support vector baselines, with a linear or a Gaussian kernel.
 
-Each minute has one classifier per class against the rest, with the squared hinge loss. All of them are
-fitted in the same passes over the sparse matches, where MLlib's ``LinearSVC`` would scan dense vectors
-once per step of each. The Gaussian kernel is approximated by random Fourier features (Rahimi and Recht,
-2007), so that no match is ever compared with another.
+Each minute has one classifier per class against the rest. Every cost of a grid is fitted on part of the training
+matches and scored on the others, and the most accurate is then fitted on all of them.
+
+The linear classifier is MLlib's. The Gaussian kernel is approximated by random Fourier features (Rahimi and Recht,
+2007), so that no match is ever compared with another. Those are too wide to store, so tasks derive them from the
+sparse matches, and all classifiers, with the squared hinge loss, are fitted in the same passes.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LinearSVC, OneVsRest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,27 +25,40 @@ from touchline.functions.columns import constants
 from touchline.models.ascent import QuasiNewtonAscent, inverse_factor
 from touchline.models.full import features_of, require_convergence
 from touchline.models.inputs import N_SERIES, values_of, with_arrays
-from touchline.models.passes import TrainingSet
+from touchline.models.passes import TrainingSet, sum_blocks
 from touchline.models.probit import with_intercept
-from touchline.operators.splits import DEFAULT_SEED
+from touchline.operators.splits import DEFAULT_SEED, validation_flag
 from touchline.schemas import checked_minutes
-from touchline.vocabulary import OUTCOMES, STRENGTHS
+from touchline.session import cached, local_table, run_together
+from touchline.vocabulary import LOSS, OUTCOMES, STRENGTHS
+from touchline.workspace import cut_lineage
 
 # Turns a block of matches into one feature matrix per minute.
 Basis = Callable[[pa.RecordBatch], list[np.ndarray]]
 
+# Fits on some matches. It takes each minute's costs, and gives for each cost classes x weights, the intercept first.
+Solver = Callable[[DataFrame, list[Sequence[float]]], list[list[np.ndarray]]]
+
+SEARCH_SCHEMA = "minute int, cost double, validation_accuracy double, chosen boolean"
+
+# The dense values of a task that MLlib fits on: 32 MB.
+_TASK_VALUES = 1 << 22
+
 
 @dataclass(frozen=True)
 class SvmSettings:
-    """The cost of margin violations and when a fit stops; the rest concerns the Gaussian kernel only.
+    """The costs of margin violations to choose from, the share of training matches that validates them, and when a
+    fit stops; ``gamma`` and ``fourier_features`` concern the Gaussian kernel only.
 
-    Features are scaled to a mean squared length of 1, and the kernel is ``exp(-gamma * distance ** 2)``.
-    ``tolerance`` is a share of the loss that the classifier without weights has.
+    Features are scaled to a mean squared length of 1, and the kernel is ``exp(-gamma * distance ** 2)``. A linear
+    fit stops on MLlib's ``linear_tolerance``. For the kernel, ``tolerance`` is a share of the loss without weights.
     """
 
-    cost: float = 0.5
+    costs: tuple[float, ...] = (0.1, 0.5, 2.5)
+    validation_share: float = 0.2
+    linear_tolerance: float = 1e-2
     tolerance: float = 1e-5
-    max_passes: int = 100
+    max_passes: int = 200
     gamma: float = 0.25
     fourier_features: int = 512
     seed: int = DEFAULT_SEED
@@ -46,15 +66,16 @@ class SvmSettings:
 
 def linear_svm(
     training: TrainingSet, inputs: DataFrame, minutes: Sequence[int], settings: SvmSettings = SvmSettings()
-) -> DataFrame:
-    """Fit on ``training`` and add ``minute, predicted_outcome`` to ``inputs``, one row per minute."""
+) -> tuple[DataFrame, DataFrame]:
+    """``inputs`` with ``minute, predicted_outcome``, one row per minute, and the search for each minute's cost."""
     minutes = checked_minutes(minutes)
-    return _fit_and_classify(training, inputs, minutes, _standardised(training, minutes), settings)
+    basis = _standardised(training, minutes)
+    return _tune(training, inputs, minutes, basis, partial(_fit_by_mllib, minutes, basis, settings), settings)
 
 
 def radial_svm(
     training: TrainingSet, inputs: DataFrame, minutes: Sequence[int], settings: SvmSettings = SvmSettings()
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """As :func:`linear_svm`, with the Gaussian kernel."""
     minutes = checked_minutes(minutes)
     standardised = _standardised(training, minutes)
@@ -69,7 +90,8 @@ def radial_svm(
         angles = (x.astype(np.float32) @ frequencies.value[: x.shape[1]] + phases for x in standardised(block))
         return [np.sqrt(2 / size) * np.cos(angle) for angle in angles]
 
-    return _fit_and_classify(training, inputs, minutes, fourier, settings)
+    solver = partial(_fit_in_shared_passes, minutes, fourier, settings, training.partitions)
+    return _tune(training, inputs, minutes, fourier, solver, settings)
 
 
 def _standardised(training: TrainingSet, minutes: list[int]) -> Basis:
@@ -94,15 +116,77 @@ def _standardised(training: TrainingSet, minutes: list[int]) -> Basis:
     return basis
 
 
-def _fit(training: TrainingSet, minutes: list[int], basis: Basis, settings: SvmSettings) -> list[np.ndarray]:
-    """Per minute, classes x weights with the intercept first."""
-    classes, (fold,) = np.array(OUTCOMES), training.folds
-    products = training.sum(lambda block: [design.T @ design for design in map(with_intercept, basis(block))])
-    factors = [inverse_factor(np.eye(len(product)) + 2 * settings.cost * product) for product in products]
-    widths = [len(product) for product in products]
+def _tune(
+    training: TrainingSet, inputs: DataFrame, minutes: list[int], basis: Basis, solve: Solver, settings: SvmSettings
+) -> tuple[DataFrame, DataFrame]:
+    """Choose each minute's cost, the lowest on a tie, and classify the inputs with it."""
+    costs = sorted(settings.costs)
+    validates = validation_flag(training.rows, settings.validation_share, settings.seed)
+    trials = solve(training.rows.where(~validates), [costs] * len(minutes))
+
+    def count_hits(block: pa.RecordBatch) -> list[np.ndarray]:
+        found = [[_classes(x, weights) for weights in own] for x, own in zip(basis(block), trials, strict=True)]
+        return [(np.array(found) == values_of(block, "outcome")).sum(axis=2), np.array(block.num_rows)]
+
+    accuracy = np.divide(*sum_blocks(training.rows.where(validates), count_hits, training.partitions))
+    best = accuracy.argmax(axis=1)
+    final = solve(training.rows, [[costs[choice]] for choice in best])
+
+    def classify(block: pa.RecordBatch) -> dict[str, np.ndarray]:
+        return {"classes": np.column_stack([_classes(x, own) for x, (own,) in zip(basis(block), final, strict=True)])}
+
+    by_minute = F.map_from_arrays(constants(minutes, "INT"), F.col("classes").cast("array<int>"))
+    classified = with_arrays(inputs, ["classes"], classify)
+    grid = product(enumerate(minutes), enumerate(costs))
+    search = [(minute, cost, accuracy[row, place], place == best[row]) for (row, minute), (place, cost) in grid]
+    return (
+        classified.select("*", F.explode(by_minute).alias("minute", "predicted_outcome")).drop("classes"),
+        local_table(inputs.sparkSession, search, SEARCH_SCHEMA),
+    )
+
+
+def _classes(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The class with the widest margin. MLlib's own model would pick it by a Python call per row."""
+    return np.array(OUTCOMES)[(features @ weights[:, 1:].T + weights[:, 0]).argmax(axis=1)]
+
+
+def _fit_by_mllib(
+    minutes: list[int], basis: Basis, settings: SvmSettings, matches: DataFrame, costs: list[Sequence[float]]
+) -> list[list[np.ndarray]]:
+    spark, size, names = matches.sparkSession, matches.count(), [f"x{minute}" for minute in minutes]
+    dense = with_arrays(matches, names, lambda block: dict(zip(names, basis(block), strict=True)))
+    dense = cut_lineage(dense.select(*names, (F.col("outcome") - LOSS).cast("double").alias("label")))
+
+    def fit_minute(place: int) -> list[np.ndarray]:
+        binary = LinearSVC(maxIter=settings.max_passes, tol=settings.linear_tolerance, standardization=False)
+        grid = ParamGridBuilder().addGrid(binary.regParam, [1 / (cost * size) for cost in costs[place]]).build()
+        tasks = size * N_SERIES * minutes[place] // _TASK_VALUES + 1
+        examples = dense.select(array_to_vector(F.col(names[place])).alias("features"), "label").coalesce(tasks)
+        with cached(examples):
+            fits = run_together(spark, partial(OneVsRest(classifier=binary).fit, examples), grid)
+        steps = max(model.summary().totalIterations for fit in fits for model in fit.models)
+        require_convergence([minutes[place]], [steps < settings.max_passes], [steps])
+        return [np.array([[model.intercept, *model.coefficients.toArray()] for model in fit.models]) for fit in fits]
+
+    return run_together(spark, fit_minute, range(len(minutes)))
+
+
+def _fit_in_shared_passes(
+    minutes: list[int],
+    basis: Basis,
+    settings: SvmSettings,
+    partitions: int,
+    matches: DataFrame,
+    costs: list[Sequence[float]],
+) -> list[list[np.ndarray]]:
+    trials, classes = [(place, cost) for place, own in enumerate(costs) for cost in own], np.array(OUTCOMES)
+    products = sum_blocks(matches, lambda block: [x.T @ x for x in map(with_intercept, basis(block))], partitions)
+    widths, size = [len(own) for own in products], products[0][0, 0]
+    factors = [inverse_factor(np.eye(widths[place]) / cost + 2 * products[place]) for place, cost in trials]
+    all_places, all_costs = (np.repeat(column, len(classes)) for column in zip(*trials, strict=True))
 
     def objective(models: np.ndarray, points: np.ndarray) -> list[np.ndarray]:
-        places, positives = models // len(classes), classes[models % len(classes)]
+        places, positives = all_places[models], classes[models % len(classes)]
 
         def kernel(block: pa.RecordBatch) -> list[np.ndarray]:
             signs = np.where(values_of(block, "outcome")[:, None] == positives, 1.0, -1.0)
@@ -114,32 +198,19 @@ def _fit(training: TrainingSet, minutes: list[int], basis: Basis, settings: SvmS
                 loss[own], pull[own, 0], pull[own, 1:width] = (shortfall**2).sum(0), force.sum(0), force.T @ features
             return [loss, pull]
 
-        loss, pull = training.sum(kernel)
-        return [-settings.cost * loss - (points**2).sum(axis=1) / 2, settings.cost * pull - points]
+        loss, pull = sum_blocks(matches, kernel, partitions)
+        drag = points / all_costs[models, None]
+        return [-loss - (points * drag).sum(axis=1) / 2, pull - drag]
 
     def precondition(models: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         result = np.zeros_like(vectors)
-        for place, factor in enumerate(factors):
-            own = models // len(classes) == place
+        for trial, factor in enumerate(factors):
+            own = models // len(classes) == trial
             result[own, : len(factor)] = vectors[own, : len(factor)] @ factor.T @ factor
         return result
 
-    start = np.zeros((len(minutes) * len(classes), max(widths)))
-    tolerance = settings.tolerance * settings.cost * fold.size
-    fit = QuasiNewtonAscent(objective, start, tolerance, precondition).run(settings.max_passes)
-    require_convergence(np.repeat(minutes, len(classes)), fit.converged, fit.passes)
-    return [points[:, :width] for points, width in zip(np.split(fit.point, len(minutes)), widths, strict=True)]
-
-
-def _fit_and_classify(
-    training: TrainingSet, inputs: DataFrame, minutes: list[int], basis: Basis, settings: SvmSettings
-) -> DataFrame:
-    weights = _fit(training, minutes, basis, settings)
-
-    def classify(block: pa.RecordBatch) -> dict[str, np.ndarray]:
-        margins = [x @ own[:, 1:].T + own[:, 0] for x, own in zip(basis(block), weights, strict=True)]
-        return {"classes": np.array(OUTCOMES)[np.argmax(margins, axis=2).T]}
-
-    by_minute = F.map_from_arrays(constants(minutes, "INT"), F.col("classes").cast("array<int>"))
-    classified = with_arrays(inputs, ["classes"], classify)
-    return classified.select("*", F.explode(by_minute).alias("minute", "predicted_outcome")).drop("classes")
+    start = np.zeros((len(all_places), max(widths)))
+    fit = QuasiNewtonAscent(objective, start, settings.tolerance * size, precondition).run(settings.max_passes)
+    require_convergence(np.array(minutes)[all_places], fit.converged, fit.passes)
+    by_minute = (fit.point[all_places == place, :width] for place, width in enumerate(widths))
+    return [np.split(points, len(points) // len(classes)) for points in by_minute]

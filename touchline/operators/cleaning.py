@@ -7,6 +7,8 @@ leave the cluster.
 import logging
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param.shared import HasInputCols
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,9 @@ from touchline.functions.columns import constants, is_floating, is_missing_sql,
 from touchline.operators.layout import collect_at_most
 from touchline.operators.matrix import COUNT_MARK, LABEL
 from touchline.operators.quantiles import exact_quantiles
+from touchline.operators.scaling import to_numbers
+from touchline.operators.stages import Stage, param
+from touchline.schemas import require_columns
 from touchline.vocabulary import STRENGTHS
 
 log = logging.getLogger(__name__)
@@ -102,6 +107,38 @@ def impute(table: DataFrame, columns: Sequence[str] = STRENGTHS, strategy: str =
     return _filled(table, fill_values(table, columns, strategy))
 
 
+class GapFiller(Stage, Estimator, HasInputCols):
+    """A ``pyspark.ml`` estimator of the input columns' :func:`fill_values`; 0 for a column without any value.
+
+    It prepares rows for a model, so infinities and text that is no number are gaps too. MLlib's ``Imputer`` has
+    neither an exact median nor a constant, and fails on an empty column.
+    """
+
+    strategy = param("strategy", "mean, median or approx_median; anything else fills with zero")
+    defaults = {"strategy": "mean"}
+
+    def _fit(self, table: DataFrame) -> "GapFillerModel":
+        names = self.getInputCols()
+        fills = fill_values(_finite_numbers(table, names), names, self.getOrDefault("strategy"))
+        return GapFillerModel(fills={name: float(fill or 0) for name, fill in fills.items()})
+
+
+class GapFillerModel(Stage, Model):
+    """Turns the fitted columns, in place, into doubles without gaps. Fails if one is absent."""
+
+    fills = param("fills", "each column's fill value")
+
+    def _transform(self, table: DataFrame) -> DataFrame:
+        fills = self.getOrDefault("fills")
+        return _filled(_finite_numbers(table, list(fills)), fills)
+
+
+def _finite_numbers(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    require_columns(table, names, "the table to fill")
+    finite = {name: f"if(abs({quoted(name)}) < double('inf'), {quoted(name)}, NULL)" for name in names}
+    return rewritten(to_numbers(table, names), finite)
+
+
 def fill_missing(
     table: DataFrame, count_mark: str = COUNT_MARK, columns: Sequence[str] = STRENGTHS, strategy: str = "mean"
 ) -> DataFrame:

@@ -32,9 +32,9 @@ _CREDITED_TEAM = """CASE WHEN own_goal AND team = home_team_api_id THEN away_tea
 _CREDITED_SIDE = f"CASE {_CREDITED_TEAM} WHEN home_team_api_id THEN 'Home' WHEN away_team_api_id THEN 'Away' END"
 
 
-def _pairings(matches: DataFrame) -> DataFrame:
+def _pairings(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     require_columns(matches, RESULT_COLUMNS, "matches")
-    return matches.selectExpr("id AS game_id", "home_team_api_id", "away_team_api_id")
+    return matches.selectExpr("id AS game_id", "home_team_api_id", "away_team_api_id", *keep)
 
 
 def _checked(incidents: DataFrame) -> DataFrame:
@@ -61,9 +61,12 @@ def valid_events(incidents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def tag_sides(events: DataFrame, matches: DataFrame) -> DataFrame:
-    """Replace the team of valid events by ``team_ha``, the side they count for; drop those with none."""
-    tagged = events.join(_pairings(matches), "game_id").withColumn("team_ha", F.expr(_CREDITED_SIDE))
+def tag_sides(events: DataFrame, matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Replace the team of valid events by ``team_ha``, the side they count for; drop those with none.
+
+    ``keep`` names columns of the match to add.
+    """
+    tagged = events.join(_pairings(matches, keep), "game_id").withColumn("team_ha", F.expr(_CREDITED_SIDE))
     counted = tagged.where("team_ha IS NOT NULL AND type IS NOT NULL")
     return counted.drop("team", "own_goal", "home_team_api_id", "away_team_api_id")
 

@@ -1,4 +1,4 @@
-"""Standard scaling by mean and population deviation, with a scaler that can be saved and used again.
+"""Standard scaling by mean and population deviation, as a ``pyspark.ml`` estimator and model.
 
 MLlib's ``StandardScaler`` divides by the sample deviation and works on one vector column, so it gives
 other numbers and loses the column names.
@@ -6,10 +6,11 @@ other numbers and loses the column names.
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param.shared import HasInputCols
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 from touchline.functions.columns import named, quoted, rewritten
 from touchline.functions.parsing import to_number
 from touchline.operators.layout import collect_at_most
+from touchline.operators.stages import Stage, param
 from touchline.session import local_table
 from touchline.workspace import replacing
 
@@ -26,6 +28,10 @@ SCALER_SCHEMA = "column_name string, position int, n long, mean double, scale do
 MAX_SCALED_COLUMNS = 2_000_000
 
 
+class ScalingError(ValueError):
+    """Some columns have no finite mean and deviation."""
+
+
 class ColumnScale(NamedTuple):
     """One column's fit: its place in the fitted table (from 1), the rows seen, its mean and deviation."""
 
@@ -36,14 +42,24 @@ class ColumnScale(NamedTuple):
     scale: float
 
 
-@dataclass(frozen=True)
-class Scaler:
-    """Fitted means and deviations. A constant column has the scale 1, so it becomes exactly 0."""
+class Scaler(Stage, Model):
+    """Fitted means and deviations. A constant column has the scale 1, so it becomes exactly 0.
+
+    ``transform`` standardises, in place, the fitted columns that a table or stream has. Missing values stay so, and
+    no row is dropped. Beside MLlib's ``save`` and ``load``, the fits can be kept as a table that any tool can read.
+    """
 
-    columns: tuple[ColumnScale, ...]
+    fits = param("fits", "each column's name, position, number of rows, mean and scale")
 
-    def transform(self, table: DataFrame) -> DataFrame:
-        """Standardise the fitted columns that the table has. Missing values stay so, and no row is dropped."""
+    def __init__(self, columns: Iterable[ColumnScale] = ()):
+        super().__init__(fits=[list(fit) for fit in sorted(columns, key=lambda fit: fit.position)])
+
+    @property
+    def columns(self) -> tuple[ColumnScale, ...]:
+        """The fits, in the order of the fitted table."""
+        return tuple(ColumnScale(*fit) for fit in self.getOrDefault("fits"))
+
+    def _transform(self, table: DataFrame) -> DataFrame:
         scaled = {name: f"({quoted(name)} - {mean!r}D) / {scale!r}D" for name, _, _, mean, scale in self.columns}
         return rewritten(to_numbers(table, list(scaled)), scaled)
 
@@ -51,15 +67,35 @@ class Scaler:
         """One row per fitted column."""
         return local_table(spark, self.columns, SCALER_SCHEMA)
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save_table(self, spark: SparkSession, path: str) -> None:
         """Write the scaler as Parquet, replacing an earlier one."""
         replacing(self.to_table(spark).coalesce(1), path).parquet(path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Scaler":
-        """Read a saved scaler."""
+    def load_table(cls, spark: SparkSession, path: str) -> "Scaler":
+        """Read what :meth:`save_table` wrote."""
         rows = collect_at_most(spark.read.schema(SCALER_SCHEMA).parquet(path), MAX_SCALED_COLUMNS, "scaled columns")
-        return cls(tuple(sorted((ColumnScale(*row) for row in rows), key=lambda fit: fit.position)))
+        return cls(ColumnScale(*row) for row in rows)
+
+
+class Standardizer(Stage, Estimator, HasInputCols):
+    """Fits a :class:`Scaler` in one pass, on the rows that have a number in every input column.
+
+    Columns that the table lacks are ignored. Without columns or rows the scaler changes nothing, and an infinite
+    value raises :class:`ScalingError`.
+    """
+
+    def _fit(self, table: DataFrame) -> Scaler:
+        positions = {name: place for place, name in enumerate(table.columns, 1)}
+        names = [name for name in dict.fromkeys(self.getInputCols()) if name in positions]
+        if not names:
+            return Scaler()
+        values = F.expr(f"array({', '.join(map(quoted, names))})")
+        scaler = fit_packed(_complete_rows(table, names), values, names, positions)
+        unfit = [name for name, *_, mean, scale in scaler.columns if not (math.isfinite(mean) and 0 < scale < math.inf)]
+        if unfit:
+            raise ScalingError(f"these columns have no finite mean and deviation: {', '.join(unfit)}")
+        return scaler
 
 
 def to_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -70,6 +106,10 @@ def to_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rewritten(parsed, {name: f"double({quoted(name)})" for name in wanted})
 
 
+def _complete_rows(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    return to_numbers(table, names).dropna(subset=[quoted(name) for name in names])
+
+
 def fit_packed(table: DataFrame, values: Column, names: Sequence[str], positions: Mapping[str, int]) -> Scaler:
     """Fit the entries of an array column, which stand for the columns ``names``; empty without rows.
 
@@ -83,8 +123,7 @@ def fit_packed(table: DataFrame, values: Column, names: Sequence[str], positions
         F.when(constant, F.min("value")).otherwise(F.avg("value")),
         F.when(constant, 1.0).otherwise(F.stddev_pop("value")),
     )
-    scales = (ColumnScale(names[place], positions[names[place]], *fit) for place, *fit in fits.collect())
-    return Scaler(tuple(sorted(scales, key=lambda fit: fit.position)))
+    return Scaler(ColumnScale(names[place], positions[names[place]], *fit) for place, *fit in fits.collect())
 
 
 def scale_columns(table: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Scaler | None]:
@@ -93,19 +132,17 @@ def scale_columns(table: DataFrame, columns: Sequence[str]) -> tuple[DataFrame,
     Rows where one of them is missing or no number are dropped first. There is no scaler if no column or no
     row remains. Nor is there one if the fit fails on an infinite value; then all rows come back unscaled.
     """
-    positions = {name: place for place, name in enumerate(table.columns, 1)}
-    names = [name for name in dict.fromkeys(columns) if name in positions]
+    present = set(table.columns)
+    names = [name for name in columns if name in present]
     if not names:
         log.warning("none of the columns to scale is in the table")
         return table, None
-    numbers = to_numbers(table, names)
-    complete = numbers.dropna(subset=[quoted(name) for name in names])
-    scaler = fit_packed(complete, F.expr(f"array({', '.join(map(quoted, names))})"), names, positions)
+    try:
+        scaler, complete = Standardizer(inputCols=names).fit(table), _complete_rows(table, names)
+    except ScalingError as error:
+        log.warning("nothing is scaled, since %s", error)
+        return to_numbers(table, names), None
     if not scaler.columns:
         log.warning("no row has a number in all columns to scale")
         return complete, None
-    unfit = [fit.column_name for fit in scaler.columns if not (math.isfinite(fit.mean) and 0 < fit.scale < math.inf)]
-    if unfit:
-        log.warning("nothing is scaled, since these columns have no finite mean and deviation: %s", ", ".join(unfit))
-        return numbers, None
     return scaler.transform(complete), scaler

@@ -5,7 +5,7 @@ far the larger side, are joined once and then reduced on the map side. Nothing a
 its partitioning, which leaves adaptive execution free to split a match that holds much of the log.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +46,27 @@ def brier_scores(scored: DataFrame, *by: str | Column) -> DataFrame:
     return scored.groupBy(*by).agg(F.count("*").alias("n"), mean_error().alias("brier"))
 
 
+def brier_by_segments(scored: DataFrame, by: Sequence[str], segments: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``n`` and ``brier`` per group of ``by``, broken down in several ways at once, from one scan.
+
+    ``segments`` names each breakdown and its columns; one without columns gives the totals. A row's ``segment``
+    says which breakdown it belongs to. The columns of other breakdowns are null, while a null in one of its own is
+    a key like any other.
+    """
+    if len(set(map(frozenset, segments.values()))) < max(len(segments), 1):
+        raise ValueError("expected one or more segments, each with its own set of columns")
+    keys = list(dict.fromkeys(name for names in segments.values() for name in names))
+    # Grouping sets copy each row once per set, so the forecasts are first reduced to the finest grain.
+    cells = scored.groupBy(*by, *keys).agg(F.count("*").alias("n"), F.sum(brier_error()).alias("error"))
+    rolled_up = F.concat(F.lit(""), *(F.grouping(key).cast("string") for key in keys))
+    patterns = {name: "".join(str(int(key not in own)) for key in keys) for name, own in segments.items()}
+    segment = F.coalesce(*(F.when(rolled_up == pattern, name) for name, pattern in patterns.items()))
+    scores = cells.groupingSets([[*by, *own] for own in segments.values()], *by, *keys).agg(
+        segment.alias("segment"), F.sum("n").alias("n"), (F.sum("error") / F.sum("n")).alias("brier")
+    )
+    return scores.select(*by, "segment", *keys, "n", "brier")
+
+
 def _class_scores(outcome: int) -> dict[str, str]:
     """SQL aggregates that treat one class as the positive one."""
     tp, fp, fn, tn = (
@@ -143,9 +164,12 @@ def top_clubs(matches: DataFrame, size: int = TOP_CLUBS) -> DataFrame:
     return leaders.groupBy("country_id").agg(F.collect_list("team").alias("clubs"))
 
 
-def brier_by_top_clubs(forecasts: DataFrame, matches: DataFrame, clubs: Sequence[int] | None = None) -> DataFrame:
-    """Brier scores by whether each side is a top club: one of ``clubs``, or else of :func:`top_clubs`."""
-    results = finished_matches(matches, "country_id", "home_team_api_id", "away_team_api_id")
+def top_club_results(matches: DataFrame, clubs: Sequence[int] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """``game_id, outcome, country_id, home_top, away_top`` and ``keep`` of the finished matches.
+
+    A top club is one of ``clubs``, or else of its country's :func:`top_clubs`.
+    """
+    results = finished_matches(matches, "country_id", "home_team_api_id", "away_team_api_id", *keep)
     if clubs is None:
         leaders = cut_lineage(top_clubs(matches))
         results = join_lookup(results, leaders, ["country_id"], leaders.count(), F.col("game_id"), how="left")
@@ -155,7 +179,12 @@ def brier_by_top_clubs(forecasts: DataFrame, matches: DataFrame, clubs: Sequence
         F.coalesce(F.array_contains("clubs", F.col(f"{side}_team_api_id")), F.lit(False)).alias(f"{side}_top")
         for side in ("home", "away")
     ]
-    scored = with_results(forecasts, results.select("game_id", "outcome", *flags))
+    return results.select("game_id", "outcome", "country_id", *flags, *keep)
+
+
+def brier_by_top_clubs(forecasts: DataFrame, matches: DataFrame, clubs: Sequence[int] | None = None) -> DataFrame:
+    """Brier scores by whether each side is a top club; see :func:`top_club_results`."""
+    scored = with_results(forecasts, top_club_results(matches, clubs))
     return brier_scores(scored, "model", "minute", "home_top", "away_top")
 
 

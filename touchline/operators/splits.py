@@ -35,6 +35,14 @@ def holdout_role(test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> Co
     return F.when(ticket < test_share * _TICKETS, "test").otherwise("train")
 
 
+def validation_flag(matches: DataFrame, share: float, seed: int = DEFAULT_SEED) -> Column:
+    """Whether a training match validates a grid search. The first and the last id always lie on opposite sides."""
+    first, last = matches.agg(F.min("game_id"), F.max("game_id")).first()
+    # The seed of the split into training and test would select no training match for validation.
+    drawn = holdout_role(share, ~seed) == "test"
+    return (drawn | (F.col("game_id") == last)) & (F.col("game_id") != first)
+
+
 def holdout_split(matches: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """``game_id, outcome, role`` of all finished matches."""
     return finished_matches(matches).withColumn("role", holdout_role(test_share, seed))

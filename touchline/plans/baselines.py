@@ -1,7 +1,7 @@
 """Holdout trials: train the Bayesian model and its baselines on one split and test them on the rest."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -45,8 +45,10 @@ def run_trial(
     """Every model's predictions for all finished matches, and its test metrics per minute and class.
 
     Below ``output`` go the ``split``, the ``predictions``, the test ``class_metrics`` and ``brier`` scores,
-    and the forest's ``grid_search``. Scalers and tuning see training matches only. Support vector models
-    give no probabilities. Nothing is predicted unless the training matches have all three outcomes.
+    the forest's ``grid_search`` and each support vector model's ``cost_search``. Scalers and tuning see training
+    matches only. Support vector models give no probabilities.
+
+    Nothing is predicted unless the training matches have all three outcomes.
     """
     unknown = sorted(set(models) - set(MODEL_NAMES))
     if unknown:
@@ -64,11 +66,16 @@ def run_trial(
         save_metrics(search.coalesce(1), child(output, "grid_search"))
         return forecasts
 
+    def tuned_svm(fit: Callable) -> DataFrame:
+        classes, search = fit(training, split, minutes, SvmSettings(seed=seed))
+        save_metrics(search.coalesce(1), child(output, "cost_search", fit.__name__))
+        return classes
+
     contenders = {
         "bayesian": lambda: probit(ModelSettings()),
         "probit_glm": lambda: probit(PLAIN_PROBIT).withColumn("predicted_outcome", likeliest_outcome()),
-        "linear_svm": lambda: linear_svm(training, split, minutes),
-        "radial_svm": lambda: radial_svm(training, split, minutes, SvmSettings(seed=seed)),
+        "linear_svm": lambda: tuned_svm(linear_svm),
+        "radial_svm": lambda: tuned_svm(radial_svm),
         "random_forest": tuned_forest,
     }
     with TrainingSet(split.where("role = 'train'")) as training:

@@ -15,6 +15,7 @@ from touchline.plans.extraction import extract_incidents
 from touchline.plans.prediction import METRICS_FOLDER, predict, read_predictions, save_metrics
 from touchline.plans.preprocessing import archive_tables
 from touchline.plans.training import load_models, train_models
+from touchline.sources.archive import Archive
 from touchline.vocabulary import ALL_MINUTES, DEFAULT_COUNTRY, PROBABILITIES
 from touchline.workspace import child, claim_folder, is_done, mark_done, save_parquet
 
@@ -67,17 +68,20 @@ class ForecastRun:
     def _path(self, *names: str) -> str:
         return child(self.output, *names)
 
+    def _archive(self) -> Archive:
+        return Archive(self.spark, self.source, self.country_id)
+
     def _inputs(self) -> DataFrame:
         return self.spark.read.parquet(self._path("features", "matches"))
 
     def _extract(self) -> None:
-        extraction = extract_incidents(self.spark, self.source, self._path("extract"), self.country_id)
+        extraction = extract_incidents(self._archive(), self._path("extract"))
         save_parquet(extraction.incidents, self._path("extract", "incidents"))
 
     def _features(self) -> None:
         incidents = self.spark.read.parquet(self._path("extract", "incidents"))
         report_missing_minutes(incidents)
-        inputs = finished_inputs(incidents, *archive_tables(self.spark, self.source, self.country_id))
+        inputs = finished_inputs(incidents, *archive_tables(self._archive()))
         split = inputs.withColumn("role", holdout_role(self.test_share, self.seed))
         save_parquet(split, self._path("features", "matches"))
 

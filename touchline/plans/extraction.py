@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.event_logs import (
@@ -43,30 +43,28 @@ def save_quarantine(parsed: DataFrame, output: str) -> DataFrame:
     return save_parquet(malformed_logs(parsed).hint("rebalance"), child(output, QUARANTINE))
 
 
-def extract_incidents(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    country_id: int | None = DEFAULT_COUNTRY,
-    columns: Sequence[str] = LOG_COLUMNS,
-) -> Extraction:
-    """Shred the logs of one country's matches, parsing each once.
+def extract_incidents(archive: Archive, output: str, columns: Sequence[str] = LOG_COLUMNS) -> Extraction:
+    """Shred the logs of an archive's matches, parsing each once and counting them on the way.
 
     A malformed log loses only its own events. Each is listed below ``output`` with its match, its column
     and its first 100 characters.
     """
-    matches = Archive(spark, source, country_id).table("Match", ["id", *columns])
+    matches, totals = archive.table("Match", ["id", *columns]), Observation()
     # Cells without a log are not parsed, but for one per match, by which the matches are counted.
     is_first = F.col("kind") == columns[0]
     cells = log_cells(matches, columns).where(is_first | F.col("status").isin("rooted", "wrapped"))
-    parsed = cut_lineage(parse_cells(cells, EVENT_FIELDS))
-    totals = parsed.agg(F.count_if(is_first), event_count(), F.count_if(F.isnull("records")))
-    n_matches, n_events, n_malformed = totals.first()
+    counts = (
+        F.count_if(is_first).alias("n_matches"),
+        event_count().alias("n_events"),
+        F.count_if(F.isnull("records")).alias("n_malformed"),
+    )
+    parsed = cut_lineage(parse_cells(cells, EVENT_FIELDS, columns).observe(totals, *counts))
+    found = Extraction(incidents_of(parsed), **totals.get)
     save_quarantine(parsed, output)
-    if n_malformed:
-        log.warning("%d logs are malformed; they are listed in %s", n_malformed, child(output, QUARANTINE))
-    log.info("extracted %d events from %d matches", n_events, n_matches)
-    return Extraction(incidents_of(parsed), n_matches, n_events, n_malformed)
+    if found.n_malformed:
+        log.warning("%d logs are malformed; they are listed in %s", found.n_malformed, child(output, QUARANTINE))
+    log.info("extracted %d events from %d matches", found.n_events, found.n_matches)
+    return found
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -90,22 +88,29 @@ def export_league(
     """Write one country's incidents and matches, and all players, ratings and teams, as CSV data sets.
 
     Earlier data sets are replaced. One that is empty, or whose table the archive lacks, is skipped with a
-    warning, and the manifest keeps readers from an earlier one. Returns the written data sets by name, read
-    back as text.
+    warning, and the manifest keeps readers from an earlier one. The manifest also reports the matches, events and
+    malformed logs, and each data set's rows; all are observed while they are written, with no scan of their own.
+    Returns the written data sets by name, as text.
     """
-    extraction = extract_incidents(spark, source, output, country_id)
-    archive, tables = Archive(spark, source, country_id), {}
-    for name, table in TABLE_EXPORTS.items():
-        try:
-            tables[name] = archive.table(table)
-        except MissingTableError as error:
-            log.warning("%s is not written: %s", name, error)
-    sizes = {INCIDENTS_EXPORT: extraction.n_events, **count_rows(tables)}
-    tables[INCIDENTS_EXPORT] = extraction.incidents
-    filled = [name for name, size in sizes.items() if size]
-    for name in sizes.keys() - filled:
-        log.warning("%s is not written: it has no rows", name)
+    with Archive(spark, source, country_id).opened() as archive:
+        extraction = extract_incidents(archive, output)
+        tables = {INCIDENTS_EXPORT: extraction.incidents}
+        for name, table in TABLE_EXPORTS.items():
+            try:
+                tables[name] = archive.table(table)
+            except MissingTableError as error:
+                log.warning("%s is not written: %s", name, error)
+
+    def write(name: str) -> int:
+        if tables[name].isEmpty():
+            log.warning("%s is not written: it has no rows", name)
+            return 0
+        return write_csv(tables[name], child(output, name))
+
     write_note(spark, child(output, MANIFEST), {"data_sets": []})
-    run_together(spark, lambda name: write_csv(tables[name], child(output, name)), filled)
-    write_note(spark, child(output, MANIFEST), {"data_sets": filled})
+    sizes = dict(zip(tables, run_together(spark, write, tables), strict=True))
+    log.info("rows per data set: %s", sizes)
+    filled, found = [name for name, size in sizes.items() if size], extraction._asdict()
+    del found["incidents"]
+    write_note(spark, child(output, MANIFEST), {"data_sets": filled, "n_rows": sizes, **found})
     return {name: read_csv_text(spark, child(output, name), tables[name].columns) for name in filled}

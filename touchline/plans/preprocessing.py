@@ -33,7 +33,7 @@ def prepare_features(data: MatchData, output: str, strategy: str = "mean", stric
     scaled, scaler = scale_columns(fill_missing(sparse, strategy=strategy), STRENGTHS)
     unscored = data.matches.where(recorded_outcome().isNull()).selectExpr("id AS game_id")
     save_parquet(unscored, child(output, UNSCORED))
-    (scaler or Scaler(())).save(sparse.sparkSession, child(output, SCALER))
+    (scaler or Scaler()).save_table(sparse.sparkSession, child(output, SCALER))
     return save_wide(enforce_types(scaled), layout, child(output, MATRIX))
 
 
@@ -41,7 +41,8 @@ def read_model_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Model inputs from what :func:`prepare_features` saved, or else from an export or Parquet tables."""
     if not exists(spark, child(folder, MATRIX)):
         return model_inputs(*read_match_data(spark, folder))
-    inputs = inputs_from_matrix(spark.read.parquet(child(folder, MATRIX)), Scaler.load(spark, child(folder, SCALER)))
+    scaler = Scaler.load_table(spark, child(folder, SCALER))
+    inputs = inputs_from_matrix(spark.read.parquet(child(folder, MATRIX)), scaler)
     unscored = spark.read.parquet(child(folder, UNSCORED)).withColumn("unscored", F.lit(True))
     known = F.when(F.col("unscored").isNull(), F.col("outcome"))
     return inputs.join(unscored, "game_id", "left").withColumn("outcome", known).drop("unscored")
@@ -52,9 +53,8 @@ def preprocess_export(spark: SparkSession, export: str, output: str, strategy: s
     return prepare_features(read_export(spark, export), output, strategy)
 
 
-def archive_tables(spark: SparkSession, source: str, country_id: int | None) -> tuple[DataFrame, DataFrame]:
+def archive_tables(archive: Archive) -> tuple[DataFrame, DataFrame]:
     """The match and rating columns of an archive that features need; fails if any is missing."""
-    archive = Archive(spark, source, country_id)
     match_columns = list(dict.fromkeys([*RESULT_COLUMNS, *LINEUP_COLUMNS]))
     return archive.table("Match", match_columns), archive.table("Player_Attributes", RATINGS.names)
 
@@ -63,8 +63,9 @@ def preprocess_archive(
     spark: SparkSession, source: str, output: str, country_id: int | None = DEFAULT_COUNTRY, strategy: str = "mean"
 ) -> DataFrame:
     """:func:`prepare_features` straight from one country's XML logs, with no CSV files in between."""
-    matches, attributes = archive_tables(spark, source, country_id)
-    incidents = extract_incidents(spark, source, output, country_id).incidents
+    with Archive(spark, source, country_id).opened() as archive:
+        matches, attributes = archive_tables(archive)
+        incidents = extract_incidents(archive, output).incidents
     return prepare_features(MatchData(incidents, matches, attributes), output, strategy)
 
 
@@ -78,5 +79,5 @@ def fit_matrix_scaler(data: MatchData, output: str) -> Scaler:
     values = F.concat(F.col("series").cast("array<double>"), F.array(*STRENGTHS))
     positions = {name: place for place, name in enumerate(["game_id", *layout.columns, *STRENGTHS], 1)}
     scaler = fit_packed(totals, values, [*names, *STRENGTHS], positions)
-    scaler.save(sparse.sparkSession, child(output, SCALER))
+    scaler.save_table(sparse.sparkSession, child(output, SCALER))
     return scaler

@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import constants
+from touchline.functions.outcomes import brier_error
 from touchline.functions.parsing import to_moment
 from touchline.models.forecasts import MinuteModels, forecast
-from touchline.models.full import ModelSettings, fit_minutes
+from touchline.models.full import MinuteFit, ModelSettings, fit_minutes
 from touchline.models.inputs import finished_inputs
 from touchline.models.passes import TrainingSet
+from touchline.models.team_effects import TEAM_COLUMNS, TEAM_DEVIATION, fit_team_effects
 from touchline.operators.layout import collect_at_most
 from touchline.operators.scoring import brier_scores
 from touchline.operators.splits import playing_teams
@@ -142,3 +144,45 @@ def chosen_priors(spark: SparkSession, path: str) -> dict[int, float]:
     """The variance that :func:`tune_prior` chose for each minute, as training takes it."""
     chosen = spark.read.parquet(path).where("chosen").select("minute", "prior_variance")
     return dict(collect_at_most(chosen, MATCH_MINUTES, "chosen priors"))
+
+
+def compare_team_effects(
+    data: MatchData,
+    output: str,
+    minutes: Sequence[int] = QUARTER_HOURS,
+    team_deviation: float = TEAM_DEVIATION,
+    folds: int = 5,
+    settings: ModelSettings = TUNING,
+) -> DataFrame:
+    """Cross-validate lineup strengths against one effect per team, with folds by ``game_id`` modulo ``folds``.
+
+    Returns, and saves in ``output/brier``, each ``model`` and ``minute`` with its ``n`` held-out forecasts, their
+    ``test_brier``, and the ``train_brier`` of all fits on their own matches. A gap between the two is overfitting.
+    Each team's effect per fold and minute goes to ``output/effects``.
+    """
+    if folds < 2:
+        raise ValueError("cross-validation needs at least two folds")
+    inputs, own = cut_lineage(finished_inputs(*data, keep=TEAM_COLUMNS)), F.pmod("game_id", F.lit(folds))
+    spark, trains = inputs.sparkSession, F.array(*(own != fold for fold in range(folds)))
+
+    def judge(name: str, fits: Sequence[MinuteFit], models: MinuteModels) -> DataFrame:
+        held_out = own == constants((fit.fold.place for fit in fits), "INT")[F.col("model_place")]
+        return forecast(inputs, models).groupBy(F.lit(name).alias("model"), "minute").agg(
+            F.count_if(held_out).alias("n"),
+            F.avg(F.when(~held_out, brier_error("outcome"))).alias("train_brier"),
+            F.avg(F.when(held_out, brier_error("outcome"))).alias("test_brier"),
+        )
+
+    def by_strength() -> DataFrame:
+        with TrainingSet(inputs, trains) as training:
+            fits = fit_minutes(training, minutes, settings)
+        models = MinuteModels.from_rows((fit.saved_form() for fit in fits), settings.noise_variance)
+        return judge("strength", fits, models)
+
+    def by_team() -> DataFrame:
+        fits, models = fit_team_effects(inputs, trains, minutes, team_deviation, settings)
+        save_parquet(models.effects_table(spark, [fit.fold.place for fit in fits]), child(output, "effects"))
+        return judge("team_effects", fits, models)
+
+    scores = reduce(DataFrame.union, run_together(spark, lambda trial: trial(), (by_strength, by_team)))
+    return save_parquet(scores.where("n > 0"), child(output, "brier"))

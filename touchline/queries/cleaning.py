@@ -117,8 +117,8 @@ def apply_saved_scaler(spark: SparkSession, folder: str) -> DataFrame:
     _, scaler = scaling.scale_columns(_sheets(spark, folder), STRENGTHS)
     if scaler is None:
         return strengths
-    scaler.save(spark, path)
-    return scaling.Scaler.load(spark, path).transform(strengths)
+    scaler.save(path)
+    return scaling.Scaler.load(path).transform(strengths)
 
 
 _SCALED_BY_FIT = """({c} - (SELECT coalesce(avg({c}), 0) FROM fitting))

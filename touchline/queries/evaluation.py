@@ -81,8 +81,7 @@ def brier_by_top_six(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.brier_by_top_clubs(*_forecasts_and_matches(spark, folder))
 
 
-BRIER_BY_TOP_CLUBS_SQL = f"""
-WITH {sql.SCORED},
+_PAIRED = f"""{sql.SCORED},
 winners AS (
     SELECT country_id, CASE {sql.RESULT} WHEN 1 THEN home_team_api_id WHEN -1 THEN away_team_api_id END AS team
     FROM match_details
@@ -90,12 +89,45 @@ winners AS (
 leaders AS (
     SELECT country_id, team FROM winners WHERE team IS NOT NULL GROUP BY country_id, team
     QUALIFY row_number() OVER (PARTITION BY country_id ORDER BY count(*) DESC, team) <= 6
+),
+paired AS (
+    SELECT s.*, h.team IS NOT NULL AS home_top, a.team IS NOT NULL AS away_top
+    FROM scored s
+    LEFT JOIN leaders h ON h.country_id = s.country_id AND h.team = home_team_api_id
+    LEFT JOIN leaders a ON a.country_id = s.country_id AND a.team = away_team_api_id
+)"""
+
+BRIER_BY_TOP_CLUBS_SQL = f"""
+WITH {_PAIRED}
+SELECT model, minute, home_top, away_top, count(*) AS n, avg(error) AS brier FROM paired GROUP BY ALL"""
+
+SEGMENTS = {
+    "all": (),
+    "minute": ("minute",),
+    "country": ("country_id",),
+    "season": ("season",),
+    "country_season": ("country_id", "season"),
+    "pairing": ("home_top", "away_top"),
+    "minute_pairing": ("minute", "home_top", "away_top"),
+}
+
+
+def brier_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each model errs: its Brier score overall, and by minute, country, season and pairing of top clubs."""
+    forecasts, matches = _forecasts_and_matches(spark, folder)
+    scored = scoring.with_results(forecasts, scoring.top_club_results(matches, keep=["season"]))
+    return scoring.brier_by_segments(scored, ["model"], SEGMENTS)
+
+
+BRIER_BY_SEGMENT_SQL = f"""
+WITH {_PAIRED}, seasoned AS (SELECT paired.*, season FROM paired JOIN match_details ON id = game_id)
+SELECT model, segment, minute, country_id, season, home_top, away_top, n, brier FROM ({{}})""".format(
+    " UNION ALL BY NAME ".join(
+        f"SELECT '{name}' AS segment, count(*) AS n, avg(error) AS brier, {', '.join(['model', *keys])} "
+        "FROM seasoned GROUP BY ALL"
+        for name, keys in SEGMENTS.items()
+    )
 )
-SELECT model, minute, h.team IS NOT NULL AS home_top, a.team IS NOT NULL AS away_top, count(*) AS n, avg(error) AS brier
-FROM scored s
-LEFT JOIN leaders h ON h.country_id = s.country_id AND h.team = home_team_api_id
-LEFT JOIN leaders a ON a.country_id = s.country_id AND a.team = away_team_api_id
-GROUP BY ALL"""
 
 
 def brier_by_team(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import is_missing_sql
 from touchline.operators.cleaning import missing_counts
-from touchline.operators.event_logs import EVENT_FIELDS, Field, audit_logs, extract_fields, parse_logs
+from touchline.operators.event_logs import EVENT_FIELDS, audit_logs, extract_fields, parse_logs
+from touchline.operators.xml_records import Field
 from touchline.plans.extraction import (
     QUARANTINE,
     count_rows,
@@ -33,7 +34,7 @@ POSSESSION_FIELDS = {
 
 def extract_events(spark: SparkSession, folder: str) -> DataFrame:
     """The typed incident table of the default country's logs; malformed logs are listed and skipped."""
-    return extract_incidents(spark, folder, new_folder(spark, "extraction")).incidents
+    return extract_incidents(Archive(spark, folder, DEFAULT_COUNTRY), new_folder(spark, "extraction")).incidents
 
 
 def extract_league_to_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,8 +78,8 @@ CATALOG_ROWS_SQL = " UNION ALL ".join(
 
 def extraction_counts(spark: SparkSession, folder: str) -> DataFrame:
     """What an extraction of the default country yields: rows per table, events and malformed logs."""
-    found = extract_incidents(spark, folder, new_folder(spark, "extraction"))
-    counts = count_rows(Archive(spark, folder, DEFAULT_COUNTRY).catalog())
+    with Archive(spark, folder, DEFAULT_COUNTRY).opened() as archive:
+        found, counts = extract_incidents(archive, new_folder(spark, "extraction")), count_rows(archive.catalog())
     counts |= {INCIDENTS_EXPORT: found.n_events, QUARANTINE: found.n_malformed}
     return local_table(spark, counts.items(), "table_name string, n_rows long")
 

@@ -24,7 +24,7 @@ COUNTED = f"""
 cleaned AS (
     SELECT i.game_id, CASE WHEN i.type = 'card' AND i.subtype1 = 'y' THEN 'card_y' ELSE i.type END AS type,
            {CREDITED_TEAM} AS team, least(greatest(i.elapsed, 1), 90)::INT AS minute,
-           i.player1, i.event_time, i.received_at, m.home_team_api_id, m.away_team_api_id
+           i.player1, i.elapsed, i.elapsed_plus, i.event_time, i.received_at, m.home_team_api_id, m.away_team_api_id
     FROM incidents i LEFT JOIN match_details m ON m.id = i.game_id
     WHERE i.elapsed IS NOT NULL AND i.type <> 'special'
       AND (i.type <> 'card' OR i.subtype1 IS NOT NULL)

@@ -6,12 +6,13 @@ from touchline.models import compact, full
 from touchline.models.inputs import finished_inputs, model_inputs
 from touchline.models.passes import TrainingSet
 from touchline.operators.chains import summarise_draws
-from touchline.plans import posteriors, validation
+from touchline.plans import posteriors, sheets, validation
 from touchline.plans.baselines import run_trial
 from touchline.plans.end_to_end import ForecastRun
 from touchline.plans.training import train_models
 from touchline.schemas import MODEL_DRAWS
 from touchline.sources.exports import read_match_data
+from touchline.sources.tables import read_table
 from touchline.vocabulary import PROBABILITIES
 from touchline.workspace import cut_lineage, new_folder
 
@@ -68,6 +69,16 @@ def tune_prior(spark: SparkSession, folder: str) -> DataFrame:
     return validation.tune_prior(_inputs(spark, folder), new_folder(spark, "priors"))
 
 
+def team_effects_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether one effect per team forecasts held-out matches better than lineup strengths, or only overfits."""
+    return validation.compare_team_effects(read_match_data(spark, folder), new_folder(spark, "team-effects"))
+
+
+def sheets_to_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Half-time forecasts for the uncleaned feature sheets, by a pipeline that was fitted, saved and loaded again."""
+    return sheets.train_and_forecast(read_table(spark, folder, "feature_sheets"), new_folder(spark, "sheets"))
+
+
 def leave_team_out_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The default country's matches, forecast by models that never saw one of their two teams."""
     return validation.leave_team_out(read_match_data(spark, folder), new_folder(spark, "leave-team-out"))

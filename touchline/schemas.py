@@ -46,6 +46,10 @@ MATCHES = _schema(
     **dict.fromkeys(LOG_COLUMNS, _TEXT),
 )
 
+MATCH_CLOCK = _schema(
+    game_id=_LONG, **dict.fromkeys(("kick_off", "half_time", "second_half", "full_time"), T.TimestampType())
+)
+
 RATINGS = _schema(player_api_id=_LONG, date=_TEXT, overall_rating=_DOUBLE)
 
 TEAMS = _schema(

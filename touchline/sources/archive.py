@@ -1,6 +1,7 @@
 """The match archive: six tables, kept either in SQLite files or in a folder of Parquet tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
 from touchline.schemas import MissingTableError, require_columns
-from touchline.sources.sqlite_files import SQLITE_FILES, SQLITE_SUFFIXES, read_sqlite
+from touchline.sources.sqlite_files import SQLITE_FILES, open_sqlite
+from touchline.sources.sqlite_source import SQLITE_SUFFIXES
 from touchline.sources.tables import read_table, table_path
 from touchline.workspace import child, exists, matching_paths
 
@@ -41,13 +43,27 @@ class Archive:
             raise FileNotFoundError(f"no archive at {source}")
         databases = child(self.source, SQLITE_FILES)
         self.is_sqlite = self.source.endswith(SQLITE_SUFFIXES) or bool(matching_paths(spark, databases))
+        self._files = None
+
+    @contextmanager
+    def opened(self) -> Iterator["Archive"]:
+        """A block within which all tables share one copy of any large remote SQLite file. They outlive the block."""
+        if self._files or not self.is_sqlite:
+            yield self
+            return
+        with open_sqlite(self.spark, self.source) as self._files:
+            try:
+                yield self
+            finally:
+                self._files = None
 
     def table(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """One table, whole or just the named columns; fails if the table or a column is missing."""
         parquet_name, country_column = ARCHIVE_TABLES[name]
         scope = {country_column: self.country_id} if country_column and self.country_id is not None else {}
         if self.is_sqlite:
-            return read_sqlite(self.spark, self.source, name, columns, scope)
+            with self.opened():
+                return self._files.table(name, columns, scope)
         if not exists(self.spark, table_path(self.source, parquet_name)):
             raise MissingTableError(f"{self.source} has no table {parquet_name}")
         rows = read_table(self.spark, self.source, parquet_name)
@@ -58,5 +74,6 @@ class Archive:
 
     def catalog(self) -> dict[str, DataFrame]:
         """All six tables by name, and ``matchdetails`` as a second name for ``Match``."""
-        tables = {name: self.table(name) for name in ARCHIVE_TABLES}
+        with self.opened():
+            tables = {name: self.table(name) for name in ARCHIVE_TABLES}
         return {**tables, "matchdetails": tables["Match"]}

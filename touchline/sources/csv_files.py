@@ -7,7 +7,7 @@ being a folder of files.
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,9 +30,14 @@ CSV_DIALECT = {
 _STRICT = {"mode": "FAILFAST", "columnPruning": "false"}
 
 
-def write_csv(table: DataFrame, path: str) -> None:
-    """Write a data set, replacing an earlier one. Null, NaN and empty text all become an empty field."""
-    replacing(with_plain_nulls(table), path).options(**CSV_DIALECT).csv(path)
+def write_csv(table: DataFrame, path: str) -> int:
+    """Write a data set, replacing an earlier one, and return the number of records that were seen to go out.
+
+    Null, NaN and empty text all become an empty field.
+    """
+    written = Observation()
+    replacing(with_plain_nulls(table).observe(written, F.count("*").alias("n")), path).options(**CSV_DIALECT).csv(path)
+    return written.get["n"]
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -1,223 +1,171 @@
-"""Parallel, read-only scans of SQLite files.
+"""Tables of SQLite files on any store, typed to fit their values.
 
-Each file is cut into ranges of row ids, and each Spark task opens the file and reads one range, with the
-column list and the filter applied inside SQLite. From a store that is not mounted, such as HDFS, a large file is
-first shipped to the executors through the shared folder. A small file there, or one of so many that all cores are
-busy anyway, goes whole to one task, which opens it in memory.
+Mounted files are read where they lie, by the ``sqlite`` data source. From another store, such as HDFS, a large
+file is first copied to the shared folder, once for all its tables, and the copy is removed afterwards. A small file
+there, or one of so many that all cores are busy anyway, goes whole to one task, which opens it in memory.
 """
 
-import glob
-import math
-import os
-import sqlite3
-from collections import deque
+import json
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing
+from contextlib import contextmanager
+from dataclasses import astuple, dataclass, replace
 from functools import reduce
-from pathlib import Path
-from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from touchline.schemas import MissingTableError, require_columns
-from touchline.session import local_table
-from touchline.workspace import child, file_size, matching_paths, qualified, shared_copy, ship_file
+from touchline.functions.columns import named
+from touchline.schemas import require_columns
+from touchline.session import local_table, run_together
+from touchline.sources import sqlite_source as source
+from touchline.sources.sqlite_source import SPLIT_BYTES, SQLITE_SUFFIXES, Select, Split, quote
+from touchline.workspace import (
+    child,
+    copy_into,
+    cut_lineage,
+    file_size,
+    matching_paths,
+    qualified,
+    scratch_folder,
+    ship_file,
+)
 
-SQLITE_SUFFIXES = (".sqlite", ".sqlite3", ".db")
 SQLITE_FILES = "*{" + ",".join(SQLITE_SUFFIXES) + "}"
-SPLIT_BYTES = 32 << 20
 _IN_MEMORY_BYTES = 512 << 20
-_FETCH_ROWS = 1_000
-_COLUMNS_SQL = "SELECT name, upper(type) FROM pragma_table_info(?)"
-
-# SQLite's rules for reading a declared column type: the first of these words that it contains decides.
-# Dates, which SQLite keeps as text, and columns with no declared type are read as text.
-_DECLARED_TYPES = {
-    "INT": pa.int64(),
-    "CHAR": pa.string(),
-    "CLOB": pa.string(),
-    "TEXT": pa.string(),
-    "BLOB": pa.binary(),
-    "REAL": pa.float64(),
-    "FLOA": pa.float64(),
-    "DOUB": pa.float64(),
-    "NUMERIC": pa.float64(),
-    "DECIMAL": pa.float64(),
-    "BOOL": pa.int64(),
-}
 
+# Where even the shared folder is not mounted, every machine fetches the large files. They may add up to this much.
+MAX_SHIPPED_BYTES = 16 << 30
 
-def read_sqlite(
-    spark: SparkSession,
-    path: str,
-    table: str,
-    columns: Sequence[str] | None = None,
-    equal_to: Mapping[str, int | float | str] | None = None,
-    split_bytes: int = SPLIT_BYTES,
-) -> DataFrame:
-    """The rows of ``table`` in a file, a folder of files or a glob pattern, filtered by ``equal_to``.
+Literal = int | float | str
 
-    SQLite lets any column hold any value, whatever its declared type. So a column declared as a number is
-    widened, to double or to text, if the selected rows need it. Fails on a missing file, table or column.
-    """
-    equal_to, location = dict(equal_to or {}), qualified(spark, path)
-    needed = [*(columns or ()), *equal_to]
-    if location.startswith("file:"):
-        splits, declared = _ranged_splits(spark, _list_files(str(path)), table, needed, split_bytes)
-    else:
-        splits, declared = _remote_splits(spark, location, table, needed, split_bytes)
-    columns = list(declared if columns is None else columns)
-    schema = _fitting_schema(splits, table, {name: declared[name] for name in columns}, equal_to)
-
-    stored_as = {pa.string(): "TEXT", pa.binary(): "BLOB", pa.float64(): "REAL", pa.int64(): "INTEGER"}
-    return _scan(splits, table, [f"CAST({_quote(f.name)} AS {stored_as[f.type]})" for f in schema], equal_to, schema)
-
-
-def _quote(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
 
+@dataclass(frozen=True)
+class SqliteFiles:
+    """Files that tasks open by name and read in ``ranges``, and files that Spark hands ``whole`` to a task.
 
-def _open(file: str, content: bytes | None = None) -> closing:
-    location = f"{Path(SparkFiles.get(file)).as_uri()}?mode=ro" if content is None else ":memory:"
-    database = sqlite3.connect(location, uri=True)
-    if content is not None:
-        database.deserialize(content)
-    return closing(database)
+    If the former are ``copies`` that will be removed, each table is checkpointed when it is asked for.
+    """
 
+    spark: SparkSession
+    ranges: Sequence[str]
+    whole: Sequence[str] = ()
+    split_bytes: int = SPLIT_BYTES
+    copies: bool = False
+
+    def table(
+        self,
+        name: str,
+        columns: Sequence[str] | None = None,
+        equal_to: Mapping[str, Literal] | None = None,
+        where: Column | str = "true",
+    ) -> DataFrame:
+        """See :func:`read_sqlite`."""
+        equal_to = dict(equal_to or {})
+        declared = self._declared_types(name, [*(columns or ()), *equal_to])
+        columns = list(declared if columns is None else columns)
+        schema = self._fitting_schema(name, {column: declared[column] for column in (*columns, *equal_to)}, equal_to)
+        parts = [self._load_ranges(name, schema)] if self.ranges else []
+        if self.whole:
+            parts.append(_run(_limited(Select.of_columns(name, schema), equal_to), self._contents(self.whole)))
+        rows = reduce(DataFrame.union, parts).where(where)
+        for column, value in equal_to.items():
+            rows = rows.where(named(column) == F.lit(value).cast(rows.schema[column].dataType))
+        # No later filter passes a generator, so every use of the result pushes the same filters into the source.
+        sealed = rows.select(F.inline(F.array(F.struct(*map(named, columns)))))
+        return cut_lineage(sealed) if self.copies else sealed
+
+    def _load_ranges(self, table: str, schema: pa.Schema) -> DataFrame:
+        source.register_sqlite(self.spark)
+        options = {"files": json.dumps(self.ranges), "table": table, "splitBytes": self.split_bytes}
+        return self.spark.read.format("sqlite").schema(from_arrow_schema(schema)).load(pushFilters=True, **options)
+
+    def _contents(self, files: Sequence[str]) -> DataFrame:
+        return self.spark.read.format("binaryFile").load(list(files)).select(F.col("path").alias("file"), "content")
+
+    def _declared_types(self, table: str, needed: Sequence[str]) -> dict[str, pa.DataType]:
+        """The types of the first file. Those that go whole to a task are checked as they are read."""
+        if self.ranges:
+            return [source.declared_types(file, table, needed) for file in self.ranges][0]
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for file in (row for batch in batches for row in batch.to_pylist()):
+                with source.connect(**file) as database:
+                    for name, kind in database.execute(source.COLUMNS_SQL, [table]):
+                        yield pa.record_batch({"name": [name], "type": [kind]})
+
+        listing = self._contents(self.whole[:1]).mapInArrow(describe, "name string, type string").collect()
+        declared = source.types_of(listing, self.whole[0], table)
+        require_columns(declared, needed, f"table {table} of {self.whole[0]}")
+        return declared
+
+    def _fitting_schema(self, table: str, declared: Mapping[str, pa.DataType], equal_to: Mapping) -> pa.Schema:
+        """The declared types, with each numeric column widened as far as its values require. One pass."""
+        ladder = [pa.int64(), pa.float64(), pa.string()]
+        numeric = [name for name, kind in declared.items() if kind in ladder[:2]]
+        if not numeric:
+            return pa.schema(declared)
+        ranges = [astuple(split) for file in self.ranges for split in source.splits_of(file, table, self.split_bytes)]
+        splits = local_table(self.spark, ranges, "file string, low long, high long, content binary")
+        splits = splits.repartition(max(len(ranges), 1))
+        if self.whole:
+            splits = splits.unionByName(self._contents(self.whole), allowMissingColumns=True)
+        step = "max(CASE typeof({}) WHEN 'null' THEN 0 WHEN 'integer' THEN 0 WHEN 'real' THEN 1 ELSE 2 END)"
+        steps = pa.schema([(f"step{place}", pa.int32()) for place in range(len(numeric))])
+        select = _limited(Select(table, [step.format(quote(name)) for name in numeric], steps), equal_to)
+        needs = zip(numeric, _run(select, splits).groupBy().max().first(), strict=True)
+        widened = {name: ladder[max(ladder.index(declared[name]), need or 0)] for name, need in needs}
+        return pa.schema({**declared, **widened})
+
+
+def _limited(select: Select, equal_to: Mapping[str, Literal]) -> Select:
+    return replace(select, tests=[f"{quote(name)} = ?" for name in equal_to], arguments=list(equal_to.values()))
+
+
+def _run(select: Select, splits: DataFrame) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in (row for batch in batches for row in batch.to_pylist()):
+            yield from select.rows(Split(**split))
 
-def _ranged_splits(
-    spark: SparkSession, files: Sequence[str], table: str, needed: Sequence[str], split_bytes: int
-) -> tuple[DataFrame, dict[str, pa.DataType]]:
-    """A row per range of row ids, and the first file's declared types."""
-    ranges = []
-    for file in files:
-        require_columns(_declared_types(file, table), needed, f"table {table} of {file}")
-        ranges += [(file, None, *bounds) for bounds in _row_ranges(file, table, split_bytes)]
-    splits = local_table(spark, ranges, "file string, content binary, low long, high long")
-    return splits.repartition(max(len(ranges), 1)), _declared_types(files[0], table)
+    return splits.mapInArrow(read, from_arrow_schema(select.schema))
 
 
-def _remote_splits(
-    spark: SparkSession, path: str, table: str, needed: Sequence[str], split_bytes: int
-) -> tuple[DataFrame, dict[str, pa.DataType]]:
-    """A row per range of each large file and per other file, and the first file's declared types."""
-    files = matching_paths(spark, child(path, SQLITE_FILES)) or matching_paths(spark, path)
+@contextmanager
+def open_sqlite(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> Iterator[SqliteFiles]:
+    """A file, a folder of files or a glob pattern, ready to be read. Its tables stay valid after the block."""
+    location = qualified(spark, path)
+    if location.startswith("file:"):
+        yield SqliteFiles(spark, source.list_files(str(path)), split_bytes=split_bytes)
+        return
+    files = matching_paths(spark, child(location, SQLITE_FILES)) or matching_paths(spark, location)
     if not files:
         raise FileNotFoundError(f"no SQLite file at {path}")
     sizes = {file: file_size(spark, file) for file in files}
     share = min(sum(sizes.values()) // spark.sparkContext.defaultParallelism, _IN_MEMORY_BYTES)
-    large, small = [], []
-    for file, size in sizes.items():
-        (large if size > max(share, split_bytes) else small).append(file)
-
-    parts = {}
-    if large:
-        shipped = [ship_file(spark, shared_copy(spark, file)) for file in large]
-        parts[large[0]] = _ranged_splits(spark, shipped, table, needed, split_bytes)
-    if small:
-        parts[small[0]] = _whole_splits(spark, small, table, needed)
-    return reduce(DataFrame.union, (splits for splits, _ in parts.values())), parts[files[0]][1]
-
-
-def _whole_splits(
-    spark: SparkSession, files: list[str], table: str, needed: Sequence[str]
-) -> tuple[DataFrame, dict[str, pa.DataType]]:
-    """A row per file with its content, and the first file's declared types. The others are checked as they are read."""
-
-    def splits(chosen: list[str]) -> DataFrame:
-        no_bounds = (F.lit(None).cast("long").alias(name) for name in ("low", "high"))
-        return spark.read.format("binaryFile").load(chosen).select(F.col("path").alias("file"), "content", *no_bounds)
-
-    listing = pa.schema({"name": pa.string(), "type": pa.string()})
-    declared = _types_of(_query(splits(files[:1]), _COLUMNS_SQL, [table], listing).collect(), files[0], table)
-    require_columns(declared, needed, f"table {table} of {files[0]}")
-    return splits(files), declared
-
-
-def _list_files(path: str) -> list[str]:
-    path = os.path.abspath(unquote(urlparse(path).path) if path.startswith("file:") else path)
-    if os.path.isdir(path):
-        files = [entry.path for entry in os.scandir(path) if entry.name.endswith(SQLITE_SUFFIXES)]
-    else:
-        files = [path] if os.path.exists(path) else glob.glob(path)
-    if not files:
-        raise FileNotFoundError(f"no SQLite file at {path}")
-    return sorted(files)
-
-
-def _declared_types(file: str, table: str) -> dict[str, pa.DataType]:
-    with _open(file) as database:
-        return _types_of(database.execute(_COLUMNS_SQL, [table]).fetchall(), file, table)
+    large = {file: size for file, size in sizes.items() if size > max(share, split_bytes)}
+    with scratch_folder(spark, "sqlite") as folder:
+        if sum(large.values()) > MAX_SHIPPED_BYTES and not qualified(spark, folder).startswith("file:"):
+            raise ValueError(f"{path} is too large to send to every machine; mount it or the shared folder")
+        copies = run_together(spark, lambda file: ship_file(spark, copy_into(spark, file, folder)), large)
+        yield SqliteFiles(spark, copies, [file for file in files if file not in large], split_bytes, bool(copies))
 
 
-def _types_of(columns: Sequence[tuple[str, str]], file: str, table: str) -> dict[str, pa.DataType]:
-    if not columns:
-        raise MissingTableError(f"{file} has no table {table}")
-    return {
-        name: next((kind for word, kind in _DECLARED_TYPES.items() if word in declared), pa.string())
-        for name, declared in columns
-    }
-
+def read_sqlite(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    columns: Sequence[str] | None = None,
+    equal_to: Mapping[str, Literal] | None = None,
+    where: Column | str = "true",
+    split_bytes: int = SPLIT_BYTES,
+) -> DataFrame:
+    """The rows of ``table`` whose columns are ``equal_to`` some values, and whose ``columns`` satisfy ``where``.
 
-def _row_ranges(file: str, table: str, split_bytes: int) -> list[tuple[int | None, int | None]]:
-    """Disjoint ranges that cover all rows, found by index seeks alone.
+    SQLite applies as much of both as it can. The result may be filtered further and used any number of times.
 
-    Halving a range and shrinking both halves to the ids they hold steps over gaps of any width.
+    SQLite lets any column hold any value, whatever its declared type. So a column declared as a number is
+    widened, to double or to text, if the rows that pass ``equal_to`` need it. Fails on a missing file, table or column.
     """
-    seek = f"""SELECT (SELECT min(_rowid_) FROM {_quote(table)} WHERE _rowid_ >= ?),
-                      (SELECT max(_rowid_) FROM {_quote(table)} WHERE _rowid_ <= ?)"""
-    wanted = math.ceil(os.path.getsize(SparkFiles.get(file)) / split_bytes)
-    with _open(file) as database:
-        if not database.execute("SELECT type = 'table' AND NOT wr FROM pragma_table_list(?)", [table]).fetchone()[0]:
-            return [(None, None)]
-        whole = database.execute(seek, [-(2**63), 2**63 - 1]).fetchone()
-        single, wide = [], deque([] if whole[0] is None else [whole])
-        while wide and len(single) + len(wide) < wanted:
-            low, high = wide.popleft()
-            if low == high:
-                single.append((low, high))
-                continue
-            middle = (low + high) // 2
-            wide.extend(database.execute(seek, half).fetchone() for half in ((low, middle), (middle + 1, high)))
-    return [*single, *wide]
-
-
-def _fitting_schema(splits: DataFrame, table: str, declared: Mapping[str, pa.DataType], equal_to: Mapping) -> pa.Schema:
-    """The declared types, with each numeric column widened as far as its values require."""
-    ladder = [pa.int64(), pa.float64(), pa.string()]
-    numeric = [name for name, kind in declared.items() if kind in ladder[:2]]
-    if not numeric:
-        return pa.schema(declared)
-    step = "max(CASE typeof({}) WHEN 'null' THEN 0 WHEN 'integer' THEN 0 WHEN 'real' THEN 1 ELSE 2 END)"
-    steps = pa.schema([(f"step{place}", pa.int32()) for place in range(len(numeric))])
-    needed = _scan(splits, table, [step.format(_quote(name)) for name in numeric], equal_to, steps).groupBy().max()
-    widened = {
-        name: ladder[max(ladder.index(declared[name]), need or 0)]
-        for name, need in zip(numeric, needed.first(), strict=True)
-    }
-    return pa.schema({**declared, **widened})
-
-
-def _scan(splits: DataFrame, table: str, expressions: Sequence[str], equal_to: Mapping, schema: pa.Schema) -> DataFrame:
-    tests = " AND ".join(["1", *(f"{_quote(name)} = ?" for name in equal_to)])
-    select = f"SELECT {', '.join(expressions)} FROM {_quote(table)} WHERE {tests}"
-    return _query(splits, select, list(equal_to.values()), schema)
-
-
-def _query(splits: DataFrame, select: str, arguments: Sequence, schema: pa.Schema) -> DataFrame:
-    """Run one SELECT over every split and stream its rows into Spark as Arrow batches."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split in (row for batch in batches for row in batch.to_pylist()):
-            bounds = [] if split["low"] is None else [split["low"], split["high"]]
-            statement = f"{select} AND _rowid_ BETWEEN ? AND ?" if bounds else select
-            with _open(split["file"], split["content"]) as database:
-                cursor = database.execute(statement, [*arguments, *bounds])
-                while rows := cursor.fetchmany(_FETCH_ROWS):
-                    yield pa.record_batch(list(zip(*rows, strict=True)), schema)
-
-    return splits.mapInArrow(read, from_arrow_schema(schema))
+    with open_sqlite(spark, path, split_bytes) as files:
+        return files.table(table, columns, equal_to, where)

@@ -94,10 +94,10 @@ def file_size(spark: SparkSession, path: str) -> int:
     return files.getFileStatus(location).getLen()
 
 
-def shared_copy(spark: SparkSession, path: str) -> str:
-    """Stream a file to a new path in the shared folder, and return that path."""
+def copy_into(spark: SparkSession, path: str, folder: str) -> str:
+    """Stream a file to a new path in a folder, and return that path."""
     label = re.sub(r"[^A-Za-z0-9.]+", "-", posixpath.basename(path))
-    copy, delete_source = new_folder(spark, label), False
+    copy, delete_source = child(folder, unique_name(label)), False
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
         *_locate(spark, path), *_locate(spark, copy), delete_source, spark._jsc.hadoopConfiguration()
     )
