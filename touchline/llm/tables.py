@@ -1,6 +1,7 @@
 """Table steps that several text operators share. All of them are plain DataFrame code."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.layout import BROADCAST_ROWS
 from touchline.session import temporary_setting
-from touchline.workspace import child, scratch_folder, shared_folder, unique_name
+from touchline.workspace import child, new_folder, scratch_folder, unique_name
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SMALL_BYTES_PER_CORE = 4 << 20
@@ -51,9 +52,14 @@ def unused_name(table: DataFrame, name: str) -> str:
     return name
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block within which each write removes its shuffle files as soon as it is done."""
+    return temporary_setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
 def step_folder(spark: SparkSession, label: str) -> str:
     """A new path for a step's table: in the shared folder, or in the scratch folder of :func:`result_only`."""
-    return child(_scratch.get() or shared_folder(spark), unique_name(label))
+    return child(_scratch.get(), unique_name(label)) if _scratch.get() else new_folder(spark, label)
 
 
 def materialize(table: DataFrame, label: str = "step", path: str | None = None) -> DataFrame:
@@ -64,7 +70,7 @@ def materialize(table: DataFrame, label: str = "step", path: str | None = None)
     """
     spark = table.sparkSession
     path = path or step_folder(spark, label)
-    with temporary_setting(spark, _SHUFFLE_CLEANUP, "true"):
+    with releasing_shuffles(spark):
         table.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
