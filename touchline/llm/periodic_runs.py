@@ -37,7 +37,7 @@ from touchline.llm.arrays import (
     text_slices,
     word_spans,
 )
-from touchline.llm.tables import join_back, row_key, texts_of
+from touchline.llm.tables import broadcast_if_small, materialize, row_key, texts_of
 
 MIN_LENGTH = 12
 
@@ -98,8 +98,8 @@ def collapse_runs(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     texts = _keyed(docs)
     listed = F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("runs")
     # A text has fewer runs than words, so its list is no larger than the row that it joins.
-    runs = _runs(texts, min_length).groupBy("document").agg(listed)
-    joined = join_back(texts, runs, "document", "left")
+    runs = materialize(_runs(texts, min_length).groupBy("document").agg(listed), "runs")
+    joined = texts.join(broadcast_if_small(runs, runs.agg(F.sum(F.size("runs"))).first()[0] or 0), "document", "left")
     known = joined.select("document.doc_id", F.coalesce("runs", F.array()).alias("runs"), "text")
     schema = T.StructType([*known.drop("text").schema, T.StructField("collapsed", T.BinaryType())])
     return known.mapInArrow(_collapse, schema).withColumn("collapsed", F.col("collapsed").cast("string"))
