@@ -36,6 +36,8 @@ def fewest_edits(item, text):
 
 def holds_by_brute_force(text, item, rule):
     item = folded(item).strip()
+    if len(item) < rule.min_chars:
+        return bool(item) and f" {item} " in f" {folded(text)} "
     least, most_edits = max(min(len(item), rule.passage_chars), rule.min_chars), rule.budget(len(item))
     within_reach = takewhile(lambda found: found[1] <= most_edits, fewest_edits(item, folded(text)))
     return any(length >= least and edits <= rule.budget(length) for length, edits in within_reach)
@@ -88,6 +90,21 @@ def test_an_item_is_found_whichever_word_is_replaced():
     assert not missed(" ".join(item), [" ".join([*item[:n], "x" * 9, *item[n + 1 :]]) for n in range(len(item))])
 
 
+def test_a_short_item_is_found_verbatim_but_not_within_a_longer_word(spark):
+    question = "世界上最高的山峰叫什么名字"
+    items = [(1, "Who wrote Moby Dick?"), (2, f"{question}？"), (3, "art"), (4, "Art!"), (5, "?")]
+    texts = ["Who wrote Moby Dick?", "😀 Q: WHO wrote\nMoby-Dick", f"请问{question}呢", "party smart", "", "fine art."]
+    found = find_contamination(documents(spark, enumerate(texts)), local_table(spark, items, BENCHMARK))
+    expected = [[(1, 0, 19, 0)], [(1, 5, 24, 0)], [(2, 2, 15, 0)], [], [], [(3, 5, 8, 0), (4, 5, 8, 0)]]
+    assert dict(found.collect()) == dict(enumerate(expected))
+
+
+def test_an_error_rate_that_the_filter_cannot_honour_is_refused():
+    with pytest.raises(ValueError, match="needs a smaller q"):
+        MatchRule(error_rate=0.15)
+    assert MatchRule(error_rate=0.15, q=5).budget(60) == 9
+
+
 def test_matches_carry_their_place_whatever_the_blocks(spark):
     first, second = prose(30, 1).strip(".,"), prose(40, 2).strip(".,")
     benchmark = local_table(spark, [(1, first), (1, first), (None, second), (3, None), (4, "")], BENCHMARK)

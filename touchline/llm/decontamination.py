@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import list_column, run_bounds, text_slices
 from touchline.llm.qgram_filter import MatchRule, QGramIndex
-from touchline.llm.tables import materialize, row_key, texts_of, without
-from touchline.workspace import child, matching_paths, new_folder, ship_file
+from touchline.llm.tables import materialize, row_key, step_folder, texts_of, without
+from touchline.workspace import child, matching_paths, ship_file
 
 BLOCK_CHARS = 1_000_000
 
@@ -33,7 +33,7 @@ def find_contamination(
     A match has the ``item_id``, the ``start`` and exclusive ``end`` in code points of a run of overlapping passages
     of that item, and the ``edits`` of the closest among them. A null text, in either table, is empty and matches
     nothing. Null ids are carried along, repeated rows count once, and other columns are ignored. An empty
-    benchmark leaves every document clean.
+    benchmark leaves every document clean. A very long text is searched whole, in overlapping stretches.
     """
     return _matches(docs, benchmark, rule, block_chars).select("row.doc_id", "matches")
 
@@ -60,7 +60,7 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> list[str]:
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text")
     count, chars = items.agg(F.count("*"), F.sum(F.length("text"))).fillna(0).first()
     spark, blocks = benchmark.sparkSession, max(min(math.ceil(chars / block_chars), count), 1)
-    folder = new_folder(spark, "benchmark")
+    folder = step_folder(spark, "benchmark")
     materialize(items.toDF("item_id", "text").repartition(blocks), path=folder)
     files = matching_paths(spark, child(folder, "part-*"))
     if not files:

@@ -9,16 +9,22 @@ and the filter loses nothing (Rasmussen, Stoye and Myers 2006).
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from touchline.llm.arrays import bounds_of, code_points, owners, ranges, run_bounds
+from touchline.llm.arrays import bounds_of, code_points, merge_spans, owners, ranges, run_bounds
 
 # The characters of text that are searched at once, and the most q-gram hits that they may produce.
 STRETCH = 1 << 18
 MOST_HITS = 1 << 21
 
+# Regions that pass the filter are counted again with q-grams of this length, for which the lemma is far stricter.
+_SHORT_Q = 3
+
 _ALIGNED_AT_ONCE = 2048
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE = 0x20
@@ -31,7 +37,9 @@ class MatchRule:
     Both are compared in lower case, with every run of anything but letters and digits as one space. An item's
     *passages* are its stretches of ``passage_chars`` characters or more, wherever they begin; a shorter item is
     one passage. A text holds the item if it holds any passage with at most ``error_rate`` edits per character.
-    An item of fewer than ``min_chars`` characters proves nothing and is not searched.
+    An item of fewer than ``min_chars`` characters must stand verbatim, and not within a longer word.
+
+    A rule is refused if its edits could spoil all q-grams of a passage, since the filter would then lose matches.
     """
 
     passage_chars: int = 50
@@ -42,14 +50,16 @@ class MatchRule:
     def __post_init__(self):
         if not (0 < self.q <= self.min_chars <= self.passage_chars and self.error_rate >= 0):
             raise ValueError("expected 0 < q <= min_chars <= passage_chars and error_rate >= 0")
+        if self.needed(np.arange(self.min_chars, 2 * self.passage_chars)).min() < 1:
+            raise ValueError(f"an error rate of {self.error_rate} needs a smaller q than {self.q}, or more min_chars")
 
     def budget(self, length: np.ndarray | int) -> np.ndarray:
-        """The edits allowed in a passage: its share of errors, but so few that one q-gram must survive."""
-        return np.minimum(np.floor(self.error_rate * length).astype(np.int64), length // self.q - 1)
+        """The edits allowed in a passage."""
+        return np.floor(self.error_rate * length).astype(np.int64)
 
-    def needed(self, length: np.ndarray) -> np.ndarray:
+    def needed(self, length: np.ndarray, q: int | None = None) -> np.ndarray:
         """The q-grams of a passage that every copy within the budget keeps."""
-        return length + 1 - self.q * (self.budget(length) + 1)
+        return length + 1 - (q or self.q) * (self.budget(length) + 1)
 
     def lengths(self) -> np.ndarray:
         """The passage lengths that stand for all others: the shortest with each budget, below twice the least.
@@ -82,6 +92,33 @@ class Folding:
         return folded[kept], kept_bounds, kept - np.repeat(bounds[:-1], np.diff(kept_bounds))
 
 
+class _ShortItems:
+    """Items that get no edits, so that the only q-gram to count is the item itself."""
+
+    def __init__(self, items: dict[int, str]):
+        self._automaton = ahocorasick.Automaton()
+        for number, item in items.items():
+            # Scripts without case mostly write no spaces, so their letters need none beside them.
+            before, after = (" " * (edge.isascii() or edge.islower()) for edge in (item[0], item[-1]))
+            spaced = before + item + after
+            self._automaton.add_word(spaced, [*self._automaton.get(spaced, []), (number, len(item), len(after))])
+        self._automaton.make_automaton()
+
+    def search(self, chars: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Rows of (text, item, start, end, 0) for folded texts."""
+        found = [
+            (text, item, first + last - after - length, first + last - after, 0)
+            for text, (first, beyond) in enumerate(pairwise(bounds.tolist()) if len(self._automaton) else ())
+            for last, items in self._automaton.iter(f" {_spelt(chars[first:beyond])} ")
+            for item, length, after in items
+        ]
+        return np.array(found, np.int64).reshape(-1, 5)
+
+
+def _spelt(chars: np.ndarray) -> str:
+    return chars.tobytes().decode("utf-32-le")
+
+
 class QGramIndex:
     """The q-grams and passages of a block of benchmark items, which lie end to end in one string."""
 
@@ -90,6 +127,8 @@ class QGramIndex:
         self._chars, bounds, _ = self._fold(pa.array([f"{item} " for item in items], pa.string()))
         lengths = np.maximum(np.diff(bounds) - 1, 0)
         searched = lengths >= rule.min_chars
+        short = np.flatnonzero(~searched & (lengths > 0)).tolist()
+        self._short = _ShortItems({item: _spelt(self._chars[bounds[item] : bounds[item + 1] - 1]) for item in short})
 
         # Every place at which passages begin, with the characters that its item has from there on.
         counts = np.where(searched, np.maximum(lengths - rule.passage_chars, 0) + 1, 0)
@@ -100,9 +139,10 @@ class QGramIndex:
         self._least[0] = rule.needed(np.minimum(self._room, rule.passage_chars)).min(initial=self._least[0])
         self._overlap = int(rule.budget(self._lengths[-1]))
         self._band_step, self._span = 2 * self._overlap + 4, len(self._chars) + self._lengths[-1]
+        self._width = self._band_step + self._overlap
 
         places = ranges(bounds[:-1], np.where(searched, lengths - rule.q + 1, 0))
-        hashes = self._hash(self._chars)[places]
+        hashes, self._short_hashes = _hash(self._chars, rule.q)[places], _hash(self._chars, _SHORT_Q)
         order = np.argsort(hashes)
         self._places, self._hashes = places[order], hashes[order]
         self._shift = np.uint32(32 - min(len(places).bit_length() + 5, 23))
@@ -113,11 +153,11 @@ class QGramIndex:
         """Rows of (text, item, start, end, edits), one for each verified passage; a text's code points count."""
         chars, bounds, origins = self._fold(texts)
         reach = self._lengths[-1] + self._overlap
-        found = [np.empty((0, 5), np.int64)]
+        found, short_hashes = [np.empty((0, 5), np.int64)], np.pad(_hash(chars, _SHORT_Q), self._width)
         pending = [(start, STRETCH) for start in range(0, len(chars), STRETCH) if len(self._item)]
         while pending:
             start, size = pending.pop()
-            hashes = self._hash(chars[start : start + size + reach])
+            hashes = _hash(chars[start : start + size + reach], self._rule.q)
             at = np.flatnonzero(self._occupied.take(hashes >> self._shift))
             slots = hashes[at] >> self._shift
             counts = self._slots[slots + 1] - self._slots[slots]
@@ -128,20 +168,14 @@ class QGramIndex:
             equal = hashes[at] == self._hashes[entries]
             keys = self._banded(at[equal] + start, self._places[entries[equal]])
             sizes = zip(self._lengths, self._least, strict=True)
-            candidates = _longest(np.concatenate([self._filter(keys, size, least, bounds) for size, least in sizes]))
+            candidates = np.concatenate([self._filter(keys, size, least, bounds) for size, least in sizes])
+            candidates = _longest(candidates[self._keep_enough(candidates, short_hashes)])
             for first in range(0, len(candidates), _ALIGNED_AT_ONCE):
                 found += self._verify(candidates[first : first + _ALIGNED_AT_ONCE], chars, bounds)
-        text, passage, start, end, edits = np.concatenate(found).T
-        return np.column_stack([text, self._item[passage], origins[start], origins[end - 1] + 1, edits])
-
-    def _hash(self, chars: np.ndarray) -> np.ndarray:
-        """A 32-bit hash of the q-gram at each place. A collision only adds a hit, which alignment rejects."""
-        hashes, width = chars * _MULTIPLIER, 1
-        while width < self._rule.q:
-            step = min(width, self._rule.q - width)
-            hashes = ((hashes[:-step] ^ hashes[:-step] >> np.uint32(15)) * _MULTIPLIER + hashes[step:]) * _MULTIPLIER
-            width += step
-        return hashes
+        matches = np.concatenate(found)
+        matches[:, 1] = self._item[matches[:, 1]]
+        text, item, start, end, edits = np.concatenate([matches, self._short.search(chars, bounds)]).T
+        return np.column_stack([text, item, origins[start], origins[end - 1] + 1, edits])
 
     def _banded(self, in_text: np.ndarray, in_items: np.ndarray) -> np.ndarray:
         """Sorted keys of band and place in the items, one for each band that a hit lies in."""
@@ -173,13 +207,25 @@ class QGramIndex:
         # The texts lie end to end too, so a band is aligned with each text that it crosses.
         begin = self._start[passage] + diagonal
         first = np.searchsorted(bounds[1:], begin, "right")
-        counts = np.searchsorted(bounds[:-1], begin + length + self._band_step + self._overlap) - first
+        counts = np.searchsorted(bounds[:-1], begin + length + self._width) - first
         return np.column_stack([ranges(first, counts), *np.repeat([passage, length, diagonal], counts, axis=1)])
 
+    def _keep_enough(self, candidates: np.ndarray, short_hashes: np.ndarray) -> np.ndarray:
+        """Whether each candidate's band holds enough of its short q-grams. Overlapping ones share their counting."""
+        _, passage, length, diagonal = candidates.T
+        lowest, grams = diagonal * self._span + self._start[passage], np.maximum(length - _SHORT_Q + 1, 0)
+        starts, ends = merge_spans(lowest, lowest + grams)
+        regions = ranges(starts, ends - starts)
+        shift, place = np.divmod(regions, self._span)
+        lanes = sliding_window_view(short_hashes, self._width)
+        opposite = lanes[(place + shift + self._width).clip(0, len(lanes) - 1)]
+        kept, first = bounds_of((opposite == self._short_hashes[place, None]).any(axis=1)), regions.searchsorted(lowest)
+        return kept[first + grams] - kept[first] >= self._rule.needed(length, _SHORT_Q)
+
     def _verify(self, candidates: np.ndarray, chars: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         """Rows of (text, passage, start, end, edits) for the candidates that align within their band and budget."""
         text, passage, length, diagonal = candidates.T
-        width, longest = self._band_step + self._overlap, int(length.max())
+        width, longest = self._width, int(length.max())
         places = (self._start[passage] + diagonal) + np.arange(longest + width)[:, None]
         strip = np.where((places >= bounds[text]) & (places < bounds[text + 1]), chars.take(places, mode="clip"), 0)
         rows = np.arange(longest)[:, None]
@@ -221,6 +267,16 @@ class QGramIndex:
                 yield np.column_stack([text, passage, start, end, edits])[due & (edits <= self._rule.budget(done))]
 
 
+def _hash(chars: np.ndarray, q: int) -> np.ndarray:
+    """A 32-bit hash of the q-gram at each place. A collision only adds a hit, which alignment rejects."""
+    hashes, width = chars * _MULTIPLIER, 1
+    while width < q:
+        step = min(width, q - width)
+        hashes = ((hashes[:-step] ^ hashes[:-step] >> np.uint32(15)) * _MULTIPLIER + hashes[step:]) * _MULTIPLIER
+        width += step
+    return hashes
+
+
 def _longest(candidates: np.ndarray) -> np.ndarray:
     """Of the candidates that differ only in their length, the longest."""
     text, passage, length, diagonal = candidates.T
