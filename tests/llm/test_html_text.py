@@ -1,7 +1,10 @@
 """Main text from pages, made up for the tests, that wrap one known article in different layouts."""
 
 import html
+import math
+import random
 import re
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -9,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import words
+from touchline.llm import html_text
 from touchline.llm.html_text import cluster_threshold, extract_main_text, main_text, smooth
 from touchline.llm.queries import page_texts
 from touchline.session import local_table
@@ -60,6 +64,13 @@ LAYOUTS = [
     "<div>{title}{first}{second}<h3>4 responses</h3>{flat}<h3>Leave a reply</h3></div>",
     "<article>{title}{first}{second}<h3>Related articles</h3>{links}</article>",
     "<form><div>{links}</div><div>{title}{first}{second}</div></form><div class=comments>{flat}{flat}{flat}</div>",
+    "<article>{title}<section id=side-effects>{first}</section><section id=social-history>{second}</section></article>",
+    "{links}<article>{title}<section id=binary-search>{first}</section><div class=cookie-recipe>{second}</div>",
+    "<article>{title}{first}<div class=werbung>{note}</div>{second}<div class=kommentare>{flat}</div></article>",
+    "<article>{title}{first}<div class=publicidad>{note}</div>{second}<ol id=commentaires><li>{note}</ol></article>",
+    "<article>{title}{first}<div class=ad-leaderboard><b>Buy</b> now</div>{second}</article>",
+    "<div>{title}{links}<div>{first}{second}</div></div>",
+    "<main>{title}{links}<article>{first}{second}</article></main>",
 ]
 
 
@@ -92,6 +103,61 @@ def test_references_white_space_and_broken_markup(page, expected):
     assert main_text(page) == expected
 
 
+A, B, C, D = FILLER
+LINKED_ITEM = f"<article><p>{A}<p>{B}<ul><li><a href=x>The whole report</a></ul><p>{C}<p>{D}{PARTS['links']}</article>"
+
+
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ('<p>Here <span class="legal-term">habeas corpus</span> applies.', ["Here habeas corpus applies."]),
+        (f"<p>{A}<p>{'<a href=x>Adaline Brookfield</a>, ' * 3}won.", [A, f"{'Adaline Brookfield, ' * 3}won."]),
+        (f"<p>{A}<ul><li>{B}<li>See <a href=x>the whole report</a></ul>", [A, B, "See the whole report"]),
+        (f"<p>{A}<table><tr><td><a href=x>Kalo</a><td>A small town</table>", [A, "Kalo", "A small town"]),
+        (f"<h2>One</h2><p>{A}</article><article><h2>Two</h2><p>{B}", ["One", A, "Two", B]),
+    ],
+    ids=["named span", "linked names", "linked item", "linked cell", "two articles"],
+)
+def test_nothing_within_an_article_is_lost_to_its_names_or_links(page, expected):
+    assert main_text(f"<nav>{PARTS['links']}</nav><main><article>{page}</article></main>").split("\n") == expected
+
+
+@pytest.mark.parametrize("text", ["The shop is closed today because of the storm.", "Closed."])
+def test_an_article_may_be_short(text):
+    assert main_text(f"<div>{PARTS['links']}</div><div>{text}</div>") == text
+
+
+@pytest.mark.parametrize(("step", "stand_in"), [("smooth", lambda values, _: values), ("cluster_threshold", min)])
+def test_smoothing_and_clustering_tell_a_link_in_the_text_from_a_menu(monkeypatch, step, stand_in):
+    expected = "\n".join([A, B, "The whole report", C, D])
+    assert main_text(LINKED_ITEM) == expected
+    monkeypatch.setattr(html_text, step, stand_in)
+    assert main_text(LINKED_ITEM) != expected
+
+
+def test_the_text_is_that_of_plain_ratios_smoothing_and_clustering():
+    draw, kept_links = random.Random(2), 0
+    for _ in range(200):
+        lines = [(draw.random() < 0.4, " ".join(words(draw.choice([1, 5, 60]), n))) for n in range(24)]
+        lines.insert(0, (False, " ".join(words(100, 0))))
+        ratios = [0 if linked else math.log1p(min(len(text), 200)) for linked, text in lines]
+        bell = {shift: math.exp(-(shift**2) / 2) for shift in range(-3, 4)}
+        smoothed = [sum(ratios[min(max(i + at, 0), 24)] * weight for at, weight in bell.items()) for i in range(25)]
+
+        def spread(threshold, values=smoothed):
+            upper = [value for value in values if value >= threshold]
+            return sum((value - (value >= threshold) * sum(upper) / len(upper)) ** 2 for value in values)
+
+        threshold, expected = min(smoothed, key=spread), []
+        for linked, places in groupby(range(25), [linked for linked, _ in lines].__getitem__):
+            run = list(places)
+            if not linked or min(smoothed[i] for i in run) >= threshold:
+                expected, kept_links = expected + [lines[i][1] for i in run], kept_links + linked
+        page = "".join(f"<ul><li><a href=x>{text}</a></ul>" if linked else f"<p>{text}</p>" for linked, text in lines)
+        assert main_text(f"<article>{page}").split("\n") == expected
+    assert kept_links > 100
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a> </a> <b> <svg> <nav> <h1> <br> <! < > & x".split())))
 def test_no_markup_fails(tokens):

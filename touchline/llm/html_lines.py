@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 
 # Elements by the part they play in HTML.
@@ -27,6 +28,14 @@ FURNITURE_WORDS = frozenset(
 )
 FURNITURE_STEMS = re.compile(
     "advert|banner|breadcrumb|comment(?!ary)|cookie|footer|menu|newsletter|promo|sidebar|sponsor"
+    "|anuncio|anzeige|comentario|kommentar|publicidad|publicite|werbung"
+)
+
+# Words that only say where or in what form a part of the page stands, as in "comments-area" or "ad-top".
+QUALIFIERS = frozenset(
+    """area articles bar block body bottom box btn button buttons col column container content form holder icons inner
+    item items left link links list main message outer page panel posts primary right secondary section site slot
+    stories text thread top unit wrap wrapper""".split()
 )
 
 # Start tags that end an open element of these kinds.
@@ -39,7 +48,10 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(slots=True)
 class Element:
-    """An element, with the number of its ``parent`` and the range of lines within it. Number 0 is the page."""
+    """An element, with the number of its ``parent`` and the range of lines within it. Number 0 is the page.
+
+    ``doubted`` is the innermost block around it with a name that may or may not mean furniture, or else 0.
+    """
 
     tag: str
     role: str
@@ -47,6 +59,7 @@ class Element:
     parent: int
     block: int
     furniture: bool
+    doubted: int
     unseen: bool
     linked: bool
     first_line: int
@@ -71,20 +84,34 @@ def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     return reader.lines, reader.elements
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")).split()
+def _judge_names(tag: str, attributes: dict[str, str | None]) -> tuple[bool, bool]:
+    """Whether an element's names call it furniture, and whether they hold a word of furniture at all.
+
+    A name says what a thing is by its last telling word: "cookie-notice" is a notice, and "cookie-recipe" a recipe.
+    The id of a section or paragraph is often its title, so there every word has to fit.
+    """
+    names = " ".join(attributes.get(name) or "" for name in ("class", "role", "itemprop")).split()
     names += [name for name in attributes if name.startswith("data-ad")]
     # A label of a word or two names a part of the page. A longer one is a title, and may hold any word.
     if tag in CONTAINERS and len(label := (attributes.get("aria-label") or "").split()) <= 2:
         names += label
-    words = (word.lower() for name in names if not _STATE_CLASS.search(name) for word in _NAME_WORD.findall(name))
-    return tag in FURNITURE or any(word in FURNITURE_WORDS or FURNITURE_STEMS.search(word) for word in words)
+    if (own_id := attributes.get("id")) and (tag == "div" or all(_furniture_words(own_id))):
+        names.append(own_id)
+    verdicts = [words for name in names if not _STATE_CLASS.search(name) and (words := _furniture_words(name))]
+    return tag in FURNITURE or any(words[-1] for words in verdicts), any(map(any, verdicts))
+
+
+@lru_cache(maxsize=4_096)
+def _furniture_words(name: str) -> tuple[bool, ...]:
+    """For each telling word of a name, whether it is one of furniture."""
+    words = (word for word in map(str.lower, _NAME_WORD.findall(name)) if word not in QUALIFIERS)
+    return tuple(word in FURNITURE_WORDS or bool(FURNITURE_STEMS.search(word)) for word in words)
 
 
 class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines, self.elements = [], [Element("", "", "", 0, 0, False, False, False, 0)]
+        self.lines, self.elements = [], [Element("", "", "", 0, 0, False, 0, False, False, 0)]
         self._current, self._open_tags = 0, Counter()
         self._parts, self._tags, self._link_chars = [], 0, 0
 
@@ -130,7 +157,7 @@ class _LineReader(HTMLParser):
         hidden = bool(attributes) and ("hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""))
         # The classes of headings and of highlighted code, such as "section-header" or "comment", mean something else.
         is_described = attributes and tag not in HEADINGS and not (self._open_tags["pre"] or self._open_tags["code"])
-        furniture = _is_furniture(tag, attributes) if is_described else tag in FURNITURE
+        furniture, hinted = _judge_names(tag, attributes) if is_described else (tag in FURNITURE, False)
         self.elements.append(
             Element(
                 tag=tag,
@@ -139,6 +166,7 @@ class _LineReader(HTMLParser):
                 parent=self._current,
                 block=number if tag in BLOCKS else parent.block,
                 furniture=furniture or (parent.furniture and parent.block != self._current),
+                doubted=number if hinted and not furniture and tag in BLOCKS else parent.doubted,
                 unseen=parent.unseen or tag in UNSEEN or bool(hidden),
                 linked=parent.linked or (tag == "a" and "href" in attributes),
                 first_line=len(self.lines),

@@ -1,8 +1,11 @@
 """Extracts the main text of web pages by text-to-tag ratios (Weninger, Hsu and Han 2010).
 
 Each line's ratio of text to tags is smoothed with a Gaussian kernel, and a threshold between two clusters of the
-smoothed values tells dense lines from sparse ones. Links and page furniture count as markup, not as text. The
-content region is the container with most dense text, taken whole, so that short paragraphs and headings stay.
+smoothed values tells dense regions from sparse ones. Links and page furniture count as markup, not as text.
+
+Dense regions decide which container is the article. Within it, they also decide all that is in doubt: lines of
+links, and blocks whose names hint at furniture. Short paragraphs and headings there stay, and what the page itself
+declares to be furniture goes, since a long comment is as dense as any article.
 """
 
 import re
@@ -13,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import bounds_of
+from touchline.llm.arrays import bounds_of, run_bounds
 from touchline.llm.html_lines import FURNITURE, HEADINGS, PROSE, Element, Line, read_lines
 from touchline.llm.tables import spread
 
@@ -25,30 +28,27 @@ PROSE_RATIO = 200
 # Text counts this much more for lying in an article or main element, and again for lying right below the title.
 MARKED_WEIGHT = 4
 
-# Less text than this is no article, unless it is marked as prose or is all that the page has.
-LEAST_LOOSE_CHARS = 80
-
-# This much text beside a title is the body of an article, and not just its teaser.
-LEAST_BODY_CHARS = 200
+# The ratios of a block whose name hints at furniture count this much.
+DOUBTED_WEIGHT = 0.5
 
-_TITLE_REACH = 3
 _MARKED = ("article", "main")
+_CELLS = ("td", "th")
 _ARTICLE_HEAD = re.compile(r"(?:article|entry|post|story)[-_]*head", re.IGNORECASE)
 
-# What the heading of a section after the article says, and the label of an advert.
+# What the heading of a section after the article says, and the label of an advert or of a copyright.
 _APPENDIX_HEADING = re.compile(
     r"(?:(?:\d+ |readers?'? |user )?comments|\d+ (?:comment|responses?|repl(?:y|ies))|leave a (?:comment|reply)"
     r"|related (?:articles|links|posts|stories)|share this)(?: \(\d+\))?:?",
     re.IGNORECASE,
 )
-_ADVERT_LABEL = re.compile("advertisement|sponsored(?: content| links)?", re.IGNORECASE)
+_LABEL = re.compile("advertisement|sponsored(?: content| links)?|©.*", re.IGNORECASE)
 
 
 def extract_main_text(pages: DataFrame, sigma: float = SMOOTHING_LINES) -> DataFrame:
     """The pages with ``text``, the :func:`main_text` of their ``html``, in place of that column.
 
     A page that is null, empty or without content gets the empty text. Every row stays, also a repeated one, and so
-    do all other columns but an earlier ``text``. An empty table gives an empty result.
+    do all other columns but an earlier ``text``. A very long page is read whole. An empty table gives no rows.
     """
 
     @F.arrow_udf("string")
@@ -66,15 +66,26 @@ def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
     if not lines:
         return ""
     chars = np.array([len(line.text) - line.link_chars for line in lines])
+    blocks = [elements[line.element] for line in lines]
     eligible = ~_furniture(lines, elements, chars)[[line.element for line in lines]]
-    eligible &= [not _is_signpost(line, elements[line.element].tag) for line in lines]
-    eligible &= ~_appendices(lines, elements, eligible)
-    ratios = np.minimum(chars * eligible / np.maximum([line.tags for line in lines], 1), PROSE_RATIO)
-    smoothed = smooth(np.log1p(ratios), sigma)
-    dense = (smoothed >= cluster_threshold(smoothed)) & (ratios > 0)
+    eligible &= [elements[line.element].tag in PROSE or not _LABEL.fullmatch(line.text) for line in lines]
+    linked, doubted = _lines_of_links(lines, elements) & eligible, np.array([block.doubted for block in blocks])
+    eligible &= ~_appendices(lines, elements, eligible & ~linked)
+
+    weights = eligible * ~linked * np.where(doubted, DOUBTED_WEIGHT, 1)
+    ratios = np.log1p(weights * np.minimum(chars / np.maximum([line.tags for line in lines], 1), PROSE_RATIO))
+    smoothed = smooth(ratios, sigma)
+    in_region = smoothed >= cluster_threshold(smoothed)
+    dense = in_region & (ratios > 0)
     if not dense.any():
         return ""
-    titles = [i for i, line in enumerate(lines) if elements[line.element].tag == "h1" and eligible[i]]
+    # A doubted block needs a line that is dense on its own merit, and a run of links must lie wholly in a region.
+    earned = np.bincount(doubted, dense & (2 * ratios >= smoothed[in_region].mean())) > 0
+    runs = run_bounds(linked)
+    in_text = in_region & [block.tag in PROSE or block.tag in _CELLS for block in blocks]
+    embedded = np.logical_and.reduceat(in_text, runs[:-1]).repeat(np.diff(runs))
+    eligible &= (earned[doubted] | (doubted == 0)) & (embedded | ~linked)
+    titles = [i for i, block in enumerate(blocks) if block.tag == "h1" and eligible[i]]
     return "\n".join(lines[i].text for i in _content_region(lines, elements, chars * dense, titles) if eligible[i])
 
 
@@ -87,13 +98,12 @@ def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
 
 
 def cluster_threshold(values: np.ndarray) -> float:
-    """The least value of the upper cluster, in the split into two that leaves the least variance within them."""
-    ordered = np.sort(values)
-    if len(ordered) < 2:
-        return ordered[0]
-    below, sums = np.arange(1, len(ordered)), np.cumsum(ordered)
-    separation = sums[:-1] ** 2 / below + (sums[-1] - sums[:-1]) ** 2 / below[::-1]
-    return ordered[separation.argmax() + 1]
+    """The least value of the upper cluster, in the split into two that leaves the least variance within them.
+
+    The lower cluster's centre is held at zero, so a page that is all prose has one cluster only.
+    """
+    descending = np.sort(values)[::-1]
+    return descending[(np.cumsum(descending) ** 2 / np.arange(1, len(values) + 1)).argmax()]
 
 
 def _enclosing(elements: list[Element], tags: tuple[str, ...]) -> np.ndarray:
@@ -113,7 +123,7 @@ def _holding(elements: list[Element], flags: list[bool]) -> list[bool]:
 
 
 def _furniture(lines: list[Line], elements: list[Element], chars: np.ndarray) -> np.ndarray:
-    """Whether each element lies in page furniture, or in an article that is nested in a whole one, as replies are.
+    """Whether each element lies in page furniture, or in a reply: an article within one that outweighs such articles.
 
     The headings in an article's own header do not. Nor does a wrapper count, such as a form around the whole page,
     that holds the main element, or the title together with most of the text.
@@ -121,6 +131,9 @@ def _furniture(lines: list[Line], elements: list[Element], chars: np.ndarray) ->
     before, blocks = bounds_of(chars), [line.element for line in lines]
     in_marked, article = _enclosing(elements, _MARKED), _enclosing(elements, ("article",))
     article_chars = np.bincount(article[blocks], chars * [elements[i].tag == "p" for i in blocks], len(elements))
+    nested = np.flatnonzero(article == np.arange(len(elements)))[1:]
+    outers = article[[elements[number].parent for number in nested]]
+    nested_chars = np.bincount(outers, article_chars[nested] / np.bincount(outers)[outers], len(elements))
     holds_title = _holding(elements, [element.tag == "h1" for element in elements])
     misnamed = _misnamed_content(lines, elements, chars)
     holds_main = _holding(elements, ["main" in (e.tag, e.role) or n == misnamed for n, e in enumerate(elements)])
@@ -130,7 +143,7 @@ def _furniture(lines: list[Line], elements: list[Element], chars: np.ndarray) ->
         has_most = 2 * (before[element.end_line] - before[element.first_line]) > before[-1]
         wraps = holds_main[number] or (holds_title[number] and has_most and element.tag != "header")
         outer = article[element.parent] if article[number] == number and not holds_title[number] else 0
-        replies = bool(outer and holds_title[outer] and article_chars[outer] >= LEAST_BODY_CHARS)
+        replies = bool(outer and holds_title[outer] and article_chars[outer] > nested_chars[outer])
         in_furniture.append(in_furniture[element.parent] or replies or (element.furniture and not heads and not wraps))
         in_head.append(in_head[element.parent] or (heads and not wraps))
     return np.array(in_furniture) | (np.array(in_head) & [element.tag not in HEADINGS for element in elements])
@@ -151,7 +164,7 @@ def _misnamed_content(lines: list[Line], elements: list[Element], chars: np.ndar
     own = np.bincount([innermost[line.element] for line in lines], chars, len(elements))
     titled = {innermost[line.element] for line in lines if elements[line.element].tag == "h1" and not line.link_chars}
     titled = [n for n in titled if elements[n].tag not in FURNITURE - {"form"} and not _is_header(elements[n])]
-    return titled[0] if len(titled) == 1 and own[titled[0]] > max(own[0], LEAST_BODY_CHARS) else 0
+    return titled[0] if len(titled) == 1 and own[titled[0]] > own[0] else 0
 
 
 def _appendices(lines: list[Line], elements: list[Element], eligible: np.ndarray) -> np.ndarray:
@@ -179,32 +192,40 @@ def _content_region(
         container.append(number if marked[number] == number or not is_paragraph else container[element.parent])
     blocks = [elements[line.element] for line in lines]
     homes, titled = np.array(container)[[line.element for line in lines]], np.zeros(len(elements), int)
+    body = np.flatnonzero(weights * [block.tag not in HEADINGS for block in blocks])
     for title in (title for title in titles if not lines[title].link_chars):
-        titled[homes[title + weights[title : title + _TITLE_REACH + 1].argmax()]] = 1
+        titled[homes[body[body.searchsorted(title) :][:1]]] = 1
     winner = int((np.bincount(homes, weights, len(elements)) * MARKED_WEIGHT ** (titled + (marked > 0))).argmax())
     if marked[winner]:
-        return _marked_article(blocks, elements, marked, winner, titles)
-    region = _unmarked_article(blocks, elements, homes, weights, winner, titles)
-    is_loose = np.count_nonzero(weights[region]) < len(lines) and not any(blocks[i].tag in PROSE for i in region)
-    return [] if is_loose and weights[region].sum() < LEAST_LOOSE_CHARS else region
+        return _marked_article(blocks, elements, marked, weights, winner, titles)
+    return _unmarked_article(blocks, elements, homes, weights, winner, titles)
 
 
 def _marked_article(
-    blocks: list[Element], elements: list[Element], marked: np.ndarray, winner: int, titles: list[int]
+    blocks: list[Element],
+    elements: list[Element],
+    marked: np.ndarray,
+    weights: np.ndarray,
+    winner: int,
+    titles: list[int],
 ) -> Sequence[int]:
-    """The lines of the winner's article or main element.
+    """The lines of the winner's article or main element, and of the dense articles beside it that are built alike.
 
     One without a title is a part of the titled article around it, or takes the title above it in the main element.
     """
-    article = elements[marked[winner]]
-    own, outer = range(article.first_line, article.end_line), elements[marked[article.parent]]
-    above = [i for i in titles if outer.first_line <= i < own.start]
-    if not marked[article.parent] or not above or any(i in own for i in titles):
+
+    def build(element: Element) -> tuple:
+        return element.parent, element.tag, element.classes, blocks[element.first_line].tag
+
+    article, before = elements[marked[winner]], bounds_of(weights)
+    peers = (e for e in elements[1:] if before[e.end_line] > before[e.first_line] and build(e) == build(article))
+    own, outer = [i for peer in peers for i in range(peer.first_line, peer.end_line)], elements[marked[article.parent]]
+    above = [i for i in titles if outer.first_line <= i < own[0]]
+    if not marked[article.parent] or not above or not set(own).isdisjoint(titles):
         return own
     if "article" in (outer.tag, outer.role):
         return range(outer.first_line, outer.end_line)
-    is_its_title = own.start - above[-1] <= _TITLE_REACH and blocks[own.start].tag not in HEADINGS
-    return [above[-1], *own] if is_its_title else own
+    return own if blocks[own[0]].tag in HEADINGS else [above[-1], *own]
 
 
 def _unmarked_article(
@@ -231,7 +252,7 @@ def _unmarked_article(
 
     def continues(line: int, edge: int) -> bool:
         block, at_home = blocks[line], homes[line] == homes[edge]
-        is_cell = block.tag in ("td", "th") and homes[edge] and not at_home
+        is_cell = block.tag in _CELLS and homes[edge] and not at_home
         return is_cell or (at_home and (block.tag in PROSE or (block.tag, block.classes) in usual))
 
     first, last = int(own[0]), int(own[-1])
@@ -240,14 +261,24 @@ def _unmarked_article(
     while last > own[0] and blocks[last].tag in HEADINGS:
         last -= 1
     middle = np.searchsorted(np.cumsum(weights), weights.sum() / 2)
-    title = [i for i in titles if first - _TITLE_REACH <= i <= middle][-1:]
+    # A title above belongs to the article if its container reaches it, however many blocks stand in between.
+    title = [i for i in titles if i <= middle and elements[homes[i]].end_line >= first][-1:]
     return sorted({*title, *range(max([first, *title]), last + 1)})
 
 
-def _is_signpost(line: Line, tag: str) -> bool:
-    """Whether a line labels an advert or is mostly links; a paragraph or heading must hold hardly anything else."""
-    if tag not in PROSE and _ADVERT_LABEL.fullmatch(line.text):
-        return True
-    if tag == "p" or tag in HEADINGS:
-        return line.tags > 3 and 4 * line.link_chars > 3 * len(line.text)
-    return 2 * line.link_chars > len(line.text)
+def _lines_of_links(lines: list[Line], elements: list[Element]) -> np.ndarray:
+    """Whether each line is mostly links, and for an item or a cell also the list or row that it stands in.
+
+    A paragraph or heading must hold hardly anything else, and must not end as a sentence does.
+    """
+    surplus = bounds_of([2 * line.link_chars - len(line.text) for line in lines])
+
+    def is_links(line: Line) -> bool:
+        block = elements[line.element]
+        if block.tag == "p" or block.tag in HEADINGS:
+            return line.tags > 3 and 4 * line.link_chars > 3 * len(line.text) and line.text[-1] not in ".!?。"
+        group = elements[block.parent]
+        among_text = block.tag in ("li", *_CELLS) and surplus[group.end_line] <= surplus[group.first_line]
+        return 2 * line.link_chars > len(line.text) and not among_text
+
+    return np.array([line.link_chars > 0 and is_links(line) for line in lines])
