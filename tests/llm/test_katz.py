@@ -3,26 +3,34 @@
 import math
 import random
 import re
+import string
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import pairwise
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import assert_same_table
+from tests.comparing import assert_same_table, rows_of
 from tests.llm.corpus import documents, odd_rows
+from touchline.llm import katz
 from touchline.llm.katz import KatzModel, fit_katz, good_turing_discounts, score_texts
 from touchline.llm.queries import language_model_scores
 from touchline.llm.sql import UNIGRAM_SCORES_SQL
+from touchline.sources.tables import read_table
 
 
 def tokens_of(text):
     return ["<start>", *re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()), "<end>"]
 
 
+def spelt(token):
+    return b" " if token == "<end>" else token + b" "
+
+
 def katz_by_brute_force(texts, order, min_count):
     """P(word | context) as a function, and the vocabulary."""
     followers, discounts = defaultdict(Counter), {}
@@ -42,11 +50,23 @@ def katz_by_brute_force(texts, order, min_count):
         below = sum(probability(word, context[1:]) for word in mass) if context else 0
         return {word: m / total for word, m in mass.items()}, (1 - sum(mass.values()) / total) / (1 - below)
 
+    letters = Counter(set(bytes(range(256)).lower()) - set(b"\t\n\v\f\r"))
+    letters.update(byte for word in followers[()].elements() for byte in spelt(word))
+
+    def spelling(word):
+        return math.prod(letters[byte] / letters.total() for byte in spelt(word))
+
+    unseen = 1 - sum(map(spelling, followers[()]))
+
     def probability(word, context):
         known, backoff = distribution(context)
-        return known.get(word) or backoff * (probability(word, context[1:]) if context else 1)
+        if word in known:
+            return known[word]
+        if context:
+            return backoff * probability(word, context[1:])
+        return backoff * (1 if word == "<any unknown>" else spelling(word) / unseen)
 
-    return probability, list(followers[()])
+    return probability, set(followers[()])
 
 
 def chained_text(length, seed):
@@ -57,15 +77,17 @@ def chained_text(length, seed):
     return " ".join(f"{draw.choice('wW')}{word}" for word in found[1:])
 
 
-@pytest.mark.parametrize(("order", "min_count"), [(3, 2), (4, 1), (1, 1)])
-def test_scores_equal_brute_force_and_every_context_sums_to_one(spark, order, min_count):
+@pytest.mark.parametrize(("order", "min_count", "turn_bytes"), [(3, 2, 30_000), (4, 1, 10**9), (1, 1, 10**9)])
+def test_scores_equal_brute_force_and_every_context_sums_to_one(spark, monkeypatch, order, min_count, turn_bytes):
+    monkeypatch.setattr(katz, "TURN_BYTES_PER_CORE", turn_bytes // spark.sparkContext.defaultParallelism)
     training = [(n, chained_text(n % 90, n)) for n in range(200)] + odd_rows(300)
     rows = training + [(1_000 + n, chained_text(80, -n - 1)) for n in range(20)] + [(2_000, chained_text(30_000, 0.5))]
     model = fit_katz(documents(spark, training), order, min_count)
     assert KatzModel.load(spark, model.folder) == model
     probability, vocabulary = katz_by_brute_force([text for _, text in training], order, min_count)
     for context in [(), ("<start>",), (b"w1",), (b"w1", b"w8"), (b"never", b"w2")][: 1 if order == 1 else None]:
-        assert sum(probability(word, context) for word in [*vocabulary, "<unknown>"]) == pytest.approx(1, abs=1e-12)
+        chances = [probability(word, context) for word in [*vocabulary, "<any unknown>"]]
+        assert sum(chances) == pytest.approx(1, abs=1e-12)
 
     def score(tokens):
         contexts = (tuple(tokens[max(place - order + 1, 0) : place]) for place in range(1, len(tokens)))
@@ -76,7 +98,10 @@ def test_scores_equal_brute_force_and_every_context_sums_to_one(spark, order, mi
     expected = {key: score(tokens_of(text)) for key, text in rows}
     assert {row.doc_id: row.score for row in found} == pytest.approx(expected)
     unseen = [row for row in found if (row.doc_id or 0) >= 1_000]
-    assert sum(row.score for row in unseen) > sum(row.base_score for row in unseen)
+    # The base takes all unknown words for one, so the model's cost of telling them apart is left out.
+    strangers = [word for _, text in rows[len(training) :] for word in tokens_of(text)[1:] if word not in vocabulary]
+    spellings = sum(math.log10(probability(word, ()) / probability("<any unknown>", ())) for word in strangers)
+    assert sum(row.score for row in unseen) - spellings > sum(row.base_score for row in unseen)
 
 
 def test_discounts_free_the_mass_of_the_singletons():
@@ -88,11 +113,32 @@ def test_discounts_free_the_mass_of_the_singletons():
 
 
 def test_a_model_of_nothing_knows_no_word(spark):
-    model = fit_katz(documents(spark, []), order=2)
-    assert score_texts(documents(spark, [(1, "a b")]), model).collect() == [(1, 3, 0, 0.0, 0.0)]
+    model, by_spelling = fit_katz(documents(spark, []), order=2), pytest.approx(5 * math.log10(1 / 225))
+    assert score_texts(documents(spark, [(1, "a b")]), model).collect() == [(1, 3, 0, 0.0, by_spelling)]
     assert score_texts(documents(spark, []), model).collect() == []
 
 
+def test_random_strings_score_far_below_held_out_prose(spark, medium_folder):
+    docs, draw = read_table(spark, medium_folder, "documents").select("doc_id", "text"), random.Random(1)
+    gibberish = " ".join("".join(draw.choices(string.ascii_lowercase, k=draw.randint(4, 9))) for _ in range(300))
+    tested = docs.where("doc_id % 5 = 0").union(documents(spark, [(-1, gibberish)]).select(docs.columns))
+    scores = score_texts(tested, fit_katz(docs.where("doc_id % 5 <> 0")))
+    per_token = {row.doc_id: row.score / row.n_tokens for row in scores.collect()}
+    worst, prose = per_token.pop(-1), sorted(per_token.values())
+    assert worst < prose[len(prose) // 20] and worst < 2 * prose[len(prose) // 2]
+
+
+def test_a_saved_model_lists_every_n_gram_and_leaves_nothing_in_the_catalog(spark, tmp_path):
+    texts = [chained_text(50, seed) for seed in range(40)]
+    model = fit_katz(documents(spark, enumerate(texts)), order=2, folder=str(tmp_path / "model"))
+    pairs = [pair for text in texts for pair in pairwise(tokens_of(text))]
+    counts = {1: Counter(word for _, word in pairs), 2: Counter(pairs)}
+    assert rows_of(model.entries(spark), "n", "count") == sorted((n, c) for n in counts for c in counts[n].values())
+    assert spark.catalog.listTables() == []
+    with pytest.raises(FileExistsError):
+        fit_katz(documents(spark, []), folder=model.folder)
+
+
 def test_the_query_scores_with_the_phrases_seen_only_once(spark, tmp_path):
     texts = {key: chained_text(60, key) for key in range(100)}
     documents(spark, texts.items()).write.parquet(str(tmp_path / "documents.parquet"))

@@ -4,28 +4,27 @@
              = alpha(h) * P(w | h[1:])    otherwise
 
 ``alpha(h)`` is the mass that discounting frees after ``h``, divided by the shorter context's mass on all other
-words, so that every context's probabilities sum to one. The mass freed among single words goes to the unknown word.
+words, so that every context's probabilities sum to one. The mass freed among single words is shared out among all
+unseen words by their spelling.
 
-The model is a folder of Parquet tables, one per order, keyed by 64-bit hashes of the n-grams. It is never
-broadcast: a chunk of documents asks the shards of the model for the entries that it needs. N-grams cross the
-network packed into one binary value per task and shard, which costs far less than a row for each.
+The model is a Parquet table, keyed by 64-bit hashes and partitioned into shards. It holds every n-gram's count, and
+for every context the two masses that make its weight. It is never broadcast or shuffled: a chunk of documents asks
+the shards for the entries that it needs.
 """
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import (
-    HashIndex,
-    binary_column,
     bounds_of,
-    bytes_of,
     chain,
     ranges,
     rough_order,
@@ -34,34 +33,54 @@ from touchline.llm.arrays import (
     text_slices,
     word_hashes,
 )
-from touchline.llm.tables import materialize, parallelism, texts_of
-from touchline.session import cached
-from touchline.workspace import child, new_folder, read_note, scratch_folder, write_note
+from touchline.llm.shards import Columns, Sharding, fold, packed_schema, unpack
+from touchline.llm.spelling import fit_spelling, spelling_log_probs
+from touchline.llm.tables import materialize, parallelism, step_folder, texts_of
+from touchline.workspace import child, exists, read_note, scratch_folder, write_note
 
-# The text that one task works on at a time, and the model entries that one task holds.
+# The text that a task works on at a time, and the text whose n-grams make one bucket of the model.
 CHUNK_BYTES = 4 << 20
-SHARD_ENTRIES = 500_000
+BUCKET_BYTES = 12 << 20
 
-# A large corpus is scored in this many turns, each of which releases its shuffle files.
-SCORING_TURNS = 6
+# A large corpus is worked through in turns, each of which releases its shuffle files and its scratch table.
+TURN_BYTES_PER_CORE = 16 << 20
+FITTING_TURNS, SCORING_TURNS = 4, 5
 
 # Stands for the end of a text, and as a context for its start.
 BOUNDARY = np.uint64(0x5BD1E9955BD1E995)
 
-_ENTRY = np.dtype([("key", "u8"), ("log_prob", "f8"), ("log_backoff", "f8"), ("word_count", "i8")])
-_PACKED = "shard long, records binary"
+# A row holds n-grams of ``n`` words with their ``count``, or their contexts. A context has the count that discounting
+# has ``freed`` among its followers, and the discounted counts of the same followers one order ``below``. The last
+# columns sum up a row of n-grams.
+_MASSES = ("freed", "below")
+_ENTRY = {"count": np.int64} | dict.fromkeys(_MASSES, np.float64)
+_SUMMARY = "frequencies array<long>, tokens long, spelt double"
+_MODEL = f"{packed_schema('key', *_ENTRY)}, n int, {_SUMMARY}"
+_FOLLOWERS = packed_schema("context", "suffix", "count")
 _NOTE = "_model.json"
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A saved model: where its tables lie, and the few numbers that go with them."""
+    """A saved model: where its table lies, and the few numbers that go with it.
+
+    ``discounts`` has for each order the factor of every count from 0; the last holds for all higher ones. An unseen
+    word's log probability is ``unseen_log_factor`` plus that of its spelling.
+    """
 
     folder: str
-    order: int
+    buckets: int
+    discounts: list[list[float]]
     tokens: int
     vocabulary: int
-    unknown_log_prob: float
+    word_total: int
+    unseen_log_factor: float
+    byte_log_probs: list[float]
+
+    @property
+    def order(self) -> int:
+        """The number of words in the longest n-grams."""
+        return len(self.discounts)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
@@ -72,42 +91,52 @@ class KatzModel:
         return cls(**{**note, "folder": folder})
 
     def entries(self, spark: SparkSession) -> DataFrame:
-        """``n``, ``key``, ``count``, and the base-10 ``log_prob`` and ``log_backoff`` of every n-gram."""
-        schema = "key long, count long, log_prob double, log_backoff double, n int"
-        return spark.read.schema(schema).parquet(self.folder)
+        """``n``, ``key`` and ``count`` of every n-gram."""
+
+        def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+                columns = {name: unpack(row, name, np.int64) for name in ("key", "count")}
+                yield pa.record_batch({"n": pa.repeat(row["n"][0], len(columns["key"])), **columns})
+
+        grams = Sharding(self.buckets).read(spark, self.folder, _MODEL).select("n", "key", "count").dropna()
+        return grams.mapInArrow(as_rows, "n int, key long, count long")
 
 
 def fit_katz(
     docs: DataFrame, order: int = 3, min_count: int = 1, discounted_up_to: int = 5, folder: str | None = None
 ) -> KatzModel:
-    """Count all n-grams of all texts and save the model in ``folder``, by default a new one in the shared folder.
+    """Count all n-grams of all texts and save the model in a new ``folder``, by default in the shared one.
 
     Tokens are the runs of anything but ASCII white space, with A to Z in lower case, and one end token. By
     default every n-gram is stored, with its Good-Turing discount. A higher ``min_count`` prunes the model: above
     single words, an n-gram seen fewer times than that gives all its mass to the backoff. Where
     discounting frees nothing, a context counts one more, unseen, follower; so no text is impossible.
 
-    A null text is empty, repeated rows count again, and other columns are ignored. Without any row, every token
-    is the unknown word and has probability one.
+    A null text is empty, a very long one is counted whole, repeated rows count again, and other columns are
+    ignored. Without any row, every token is unseen and all bytes are equally likely.
     """
     if order < 1 or min_count < 1:
         raise ValueError("order and min_count must be positive")
-    spark, texts = docs.sparkSession, texts_of(docs).select("text")
-    folder, shards = folder or new_folder(spark, "katz"), _chunks_for(docs, CHUNK_BYTES)
-    with scratch_folder(spark, "ngram-counts") as scratch:
-        grams = _discounted_counts(texts, 1, 1, discounted_up_to, shards, scratch)
-        vocabulary, tokens, mass = grams.agg(F.count("*"), F.sum("count"), F.sum("mass")).fillna(0).first()
-        total = tokens + (tokens - mass < 1e-6)
-        shorter = grams.select("key", "count", (F.col("mass") / total).alias("prob"))
-        for n in range(2, order + 1):
-            grams = _discounted_counts(texts, n, min_count, discounted_up_to, shards, scratch)
-            contexts = _save_order(_with_backoff(shorter, grams), folder, n - 1)
-            totals = contexts.where("total IS NOT NULL").select(F.col("key").alias("context"), "total")
-            shorter = grams.join(totals, "context").selectExpr("key", "count", "mass / total AS prob")
-            if n < order:
-                shorter = materialize(shorter, path=child(scratch, f"probabilities-{n}"))
-        _save_order(shorter.withColumns({"backoff": F.lit(1.0), "total": F.lit(None).cast("long")}), folder, order)
-    model = KatzModel(folder, order, tokens, vocabulary, math.log10(1 - mass / total))
+    spark, texts, size = docs.sparkSession, texts_of(docs).select("text"), _text_bytes(docs)
+    folder, sharding = folder or step_folder(spark, "katz"), Sharding(max(parallelism(docs), size // BUCKET_BYTES + 1))
+    if exists(spark, folder):
+        raise FileExistsError(f"{folder} exists already")
+    fit = _Fit(texts, sharding, folder, discounted_up_to, fit_spelling(texts))
+    for n in range(1, order + 1):
+        fit.save_counts(n)
+    frequencies, words = fit.summary()
+    least = {n: min_count if n > 1 else 1 for n in range(1, order + 1)}
+    discounts = [_factors(frequencies[n], discounted_up_to, least[n]) for n in least]
+    for n in range(2, order + 1):
+        turns = math.ceil(min(_turns_for(docs, size), FITTING_TURNS) * (n - 1) / (order - 1))
+        for turn in range(turns):
+            fit.save_contexts(n, discounts, turn, turns)
+
+    freed = sum((1 - discounts[0][count]) * count * grams for count, grams in frequencies[1].items())
+    total = int(_divisor(words.tokens, freed))
+    unseen = math.log10((total - words.tokens + freed) / total / (1 - words.spelt))
+    sizes = words.tokens, sum(frequencies[1].values()), total
+    model = KatzModel(folder, sharding.buckets, discounts, *sizes, unseen, fit.byte_log_probs)
     write_note(spark, child(folder, _NOTE), asdict(model))
     return model
 
@@ -125,70 +154,34 @@ def good_turing_discounts(frequencies: dict[int, int], up_to: int) -> dict[int,
     return {count: (ratio - reliable) / (1 - reliable) for count, ratio in turing.items() if reliable < ratio < 1}
 
 
-def score_texts(docs: DataFrame, model: KatzModel, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, model: KatzModel, chunk_bytes: int = CHUNK_BYTES // 2) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known`` (seen in training) and two base-10 log probabilities of each text.
 
     ``score`` is the model's. ``base_score`` is that of single words with half a count added to each, and to the
-    unknown word. A null or blank text is its end token alone. A null id is carried along, repeated rows give one
-    row, other columns are ignored, and an empty table gives an empty result.
+    unknown word. A null or blank text is its end token alone, and a very long one is scored whole. A null id is
+    carried along, repeated rows give one row, other columns are ignored, and an empty table gives an empty result.
     """
-    cores, chunks, entries = parallelism(docs), _chunks_for(docs, chunk_bytes), model.entries(docs.sparkSession)
-    turns = min(SCORING_TURNS, math.ceil(chunks / (4 * cores)))
-    # With a shard per chunk of a turn, no shard is asked for more n-grams than one chunk has.
-    shards = max(math.ceil(chunks / turns), entries.count() // SHARD_ENTRIES + 1)
-    entries = entries.selectExpr("key", "log_prob", "log_backoff", "IF(n = 1, count, 0) AS word_count")
+    size, sharding = _text_bytes(docs), Sharding(model.buckets)
+    chunks, turns = max(parallelism(docs), size // chunk_bytes + 1), min(_turns_for(docs, size), SCORING_TURNS)
     texts = texts_of(docs).withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
-    with cached(entries.mapInArrow(partial(_pack_entries, shards), _PACKED)) as packed:
-        shares = (texts.where(F.col("chunk") % turns == turn) for turn in range(turns))
-        return reduce(DataFrame.union, (materialize(_score(own, packed, shards, model), "scores") for own in shares))
-
-
-def _score(texts: DataFrame, packed: DataFrame, shards: int, model: KatzModel) -> DataFrame:
-    """Each chunk asks the shards for its n-grams, and is evaluated with the entries that they answer with."""
-    chunks = texts.repartition("chunk").distinct().groupBy("chunk")
-    asked = chunks.applyInArrow(lambda chunk: _ask(chunk, model.order, shards), f"{_PACKED}, asker long")
-    at_shards = asked.groupBy("shard").cogroup(packed.groupBy("shard"))
-    answers = at_shards.applyInArrow(_answer, "asker long, records binary").groupBy("asker")
+    entries = sharding.read(docs.sparkSession, model.folder, _MODEL)
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return chunks.cogroup(answers).applyInArrow(lambda chunk, entries: _evaluate(chunk, entries, model), schema)
 
+    def score(turn: int) -> DataFrame:
+        own = texts.where(F.col("chunk") % turns == turn).repartition("chunk").distinct().groupBy("chunk")
+        keys_of = partial(_all_keys, model.order)
+        scores = sharding.look_up(own, keys_of, entries, _ENTRY, partial(_evaluate, model), schema)
+        return materialize(scores, "scores")
 
-def _chunks_for(docs: DataFrame, chunk_bytes: int) -> int:
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
-    return max(parallelism(docs), size // chunk_bytes + 1)
+    return reduce(DataFrame.union, map(score, range(turns)))
 
 
-def _discounted_counts(texts: DataFrame, n: int, min_count: int, up_to: int, shards: int, scratch: str) -> DataFrame:
-    """``key``, ``context``, ``suffix``, ``count`` and discounted ``mass`` of the n-grams that enter the model.
+def _text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
 
-    Longer n-grams take more room, so they are counted in ``n - 1`` turns, each for a share of the keys.
-    """
-    turns, parts = max(1, n - 1), []
-    for turn in range(turns):
-        packed = texts.mapInArrow(partial(_count_locally, n, turn, turns, shards), _PACKED)
-        schema = "key long, context long, suffix long, count long, grams long"
-        counted = packed.groupBy("shard").applyInArrow(lambda rows: _count_shard(rows, n, min_count), schema)
-        parts.append(materialize(counted, path=child(scratch, f"counts-{n}-{turn}")))
-    counts = reduce(DataFrame.union, parts)
-    frequencies = dict(counts.where(F.col("count") <= up_to + 1).groupBy("count").sum("grams").collect())
-    discount: Column = F.lit(1.0)
-    for count, value in good_turing_discounts(frequencies, up_to).items():
-        discount = F.when(F.col("count") == count, value).otherwise(discount)
-    return counts.where(F.col("count") >= min_count).withColumn("mass", discount * F.col("count"))
-
-
-def _with_backoff(shorter: DataFrame, grams: DataFrame) -> DataFrame:
-    """The shorter n-grams with their ``backoff`` weight as contexts of ``grams``, and the ``total`` to divide by."""
-    followers = grams.join(shorter.select(F.col("key").alias("suffix"), "prob"), "suffix")
-    seen = followers.groupBy("context").sum("mass", "prob").toDF("key", "mass", "below")
-    total = F.col("count") + (F.col("count") - F.col("mass") < 1e-6).cast("long")
-    backoff = F.coalesce((1 - F.col("mass") / total) / (1 - F.col("below")), F.lit(1.0))
-    return shorter.join(seen, "key", "left").withColumns({"total": total, "backoff": backoff})
-
-
-def _save_order(grams: DataFrame, folder: str, n: int) -> DataFrame:
-    table = grams.selectExpr("key", "count", "log10(prob) AS log_prob", "log10(backoff) AS log_backoff", "total")
-    return materialize(table, path=child(folder, f"n={n}"))
+
+def _turns_for(docs: DataFrame, size: int) -> int:
+    return size // (TURN_BYTES_PER_CORE * parallelism(docs)) + 1
 
 
 @dataclass(frozen=True)
@@ -209,116 +202,163 @@ class _Tokens:
         skipped = max(n - 2, 0)
         return ranges(self.bounds[:-1] + 1 + skipped, np.maximum(np.diff(self.bounds) - skipped, 0))
 
-    def keys(self, n: int, places: np.ndarray) -> np.ndarray:
-        """The keys of the n-grams that end at the places."""
-        windows = max(len(self.stream) - n + 1, 0)
-        return reduce(chain, (self.stream[shift : shift + windows] for shift in range(n))).take(places - (n - 1))
+    def keys(self, n: int) -> np.ndarray:
+        """The key of the n-gram that ends at each place: the hash of those of its context and of its suffix."""
+        return reduce(lambda shorter, _: chain(np.roll(shorter, 1), shorter), range(n - 1), self.stream)
 
 
-def _gram_type(n: int) -> np.dtype:
-    return np.dtype([("words", "u8", (n,)), ("count", "u4")])
+def _factors(frequencies: dict[int, int], up_to: int, min_count: int) -> list[float]:
+    discounts = good_turing_discounts(frequencies, up_to)
+    return [discounts.get(count, 1.0) * (count >= min_count) for count in range(max(up_to + 2, min_count) + 1)]
 
 
-def _pack(records: np.ndarray, sorted_keys: np.ndarray, shards: int) -> dict[str, pa.Array]:
-    """Records in key order as one binary value per shard. A shard is a range of keys."""
-    shard = ((sorted_keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
-    bounds = run_bounds(shard)
-    return {"shard": pa.array(shard[bounds[:-1]]), "records": binary_column(records, bounds)}
+def _discounted(counts: np.ndarray, factors: Sequence[float]) -> np.ndarray:
+    return counts * np.array(factors).take(counts, mode="clip")
 
 
-def _unpack(rows: pa.Table, kind: np.dtype) -> np.ndarray:
-    return bytes_of(rows["records"])[0].view(kind)
+def _divisor(count: np.ndarray | int, freed: np.ndarray | float) -> np.ndarray | int:
+    return count + (freed == 0)
 
 
-def _count_locally(
-    n: int, turn: int, turns: int, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, CHUNK_BYTES):
-        tokens = _Tokens.of(batch["text"])
-        places = tokens.ending(n)
-        keys = tokens.keys(n, places)
-        due = np.flatnonzero(keys.astype(np.uint16) % turns == turn)
-        due = due.take(rough_order(keys.take(due)))
-        runs = run_bounds(keys.take(due))
-        distinct = due.take(runs[:-1])
-        records = np.empty(len(distinct), _gram_type(n))
-        records["count"], ends = np.diff(runs), places.take(distinct)
-        for word in range(n):
-            records["words"][:, word] = tokens.stream.take(ends - (n - 1 - word))
-        yield pa.record_batch(_pack(records, keys.take(distinct), shards))
-
-
-def _count_shard(rows: pa.Table, n: int, min_count: int) -> pa.Table:
-    """A row for each n-gram of at least ``min_count``, and one for each lower count that says how many have it."""
-    records = _unpack(rows, _gram_type(n))
-    keys = reduce(chain, records["words"].T)
-    order = np.argsort(keys)
-    runs = run_bounds(keys[order])
-    counts = np.diff(bounds_of(records["count"][order])[runs])
-    frequent = counts >= min_count
-    words = records["words"][order[runs[:-1][frequent]]].T
-    rare = np.bincount(counts[~frequent], minlength=min_count)[1:]
-
-    def key_column(part: np.ndarray) -> np.ndarray:
-        hashes = reduce(chain, part) if len(part) else np.zeros(words.shape[1], np.uint64)
-        return np.append(hashes.view(np.int64), np.zeros_like(rare))
-
-    columns = {"key": key_column(words), "context": key_column(words[:-1]), "suffix": key_column(words[1:])}
-    columns["count"] = np.append(counts[frequent], np.arange(1, min_count))
-    return pa.table(columns | {"grams": np.append(np.ones(words.shape[1], np.int64), rare)})
-
-
-def _pack_entries(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        order = np.argsort(batch["key"].to_numpy().view(np.uint64))
-        entries = np.empty(len(order), _ENTRY)
-        for name in _ENTRY.names:
-            entries[name] = batch[name].to_numpy()[order]
-        yield pa.record_batch(_pack(entries, entries["key"], shards))
-
-
-def _ask(chunk: pa.Table, order: int, shards: int) -> pa.Table:
-    """The distinct n-grams of a chunk, addressed to their shards."""
+@dataclass(frozen=True)
+class _Fit:
+    """The steps of a fit, each of which adds to the model's table."""
+
+    texts: DataFrame
+    sharding: Sharding
+    folder: str
+    up_to: int
+    byte_log_probs: list[float]
+
+    def save_counts(self, n: int) -> None:
+        """Count the n-grams, within each chunk first."""
+        sharding, highest, byte_log_probs = self.sharding, self.up_to + 2, self.byte_log_probs
+        extra = ["spelling"] if n == 1 else []
+
+        def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_slices(batches, CHUNK_BYTES):
+                tokens = _Tokens.of(batch["text"])
+                keys = tokens.keys(n).take(tokens.ending(n))
+                order = rough_order(keys)
+                runs = run_bounds(keys.take(order))
+                firsts = order.take(runs[:-1])
+                spelt = {name: spelling_log_probs(batch["text"], byte_log_probs, firsts) for name in extra}
+                keys = keys.take(firsts)
+                yield from sharding.pack(keys, {"key": keys, **spelt, "count": np.diff(runs)}).to_batches()
+
+        def count_shard(rows: pa.Table) -> pa.Table:
+            spelt = {name: unpack(rows, name, np.float64) for name in extra}
+            keys, own = fold(unpack(rows, "key", np.uint64), {"count": unpack(rows, "count", np.int64)}, spelt)
+            summary = {
+                "frequencies": np.bincount(np.minimum(own["count"], highest)),
+                "tokens": own["count"].sum(),
+                "spelt": np.power(10.0, own.get("spelling", [])).sum(),
+            }
+            (packed,) = sharding.pack(keys, {"key": keys, "count": own["count"]}).to_pylist()
+            return pa.Table.from_pylist([packed | summary])
+
+        parts = self.texts.mapInArrow(count_chunks, packed_schema("key", *extra, "count"))
+        self._save(sharding.gather(parts).applyInArrow(count_shard, f"{packed_schema('key', 'count')}, {_SUMMARY}"), n)
+
+    def summary(self) -> tuple[dict[int, dict[int, int]], Row]:
+        """Per order, how many n-grams have each low count; and the ``tokens`` and ``spelt`` mass of all words."""
+        frequencies, counted = defaultdict(dict), self._saved().select("n", F.posexplode("frequencies"))
+        for n, count, grams in sorted(counted.groupBy("n", "pos").sum("col").collect()):
+            frequencies[n][count] = grams
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("tokens", "spelt"))
+        return frequencies, self._saved().where("n = 1").agg(*sums).first()
+
+    def save_contexts(self, n: int, discounts: list[list[float]], turn: int, turns: int) -> None:
+        """Sum up the followers of a turn's share of the contexts. They stay spread over all shards meanwhile."""
+        spark, sharding = self.texts.sparkSession, self.sharding
+
+        def list_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_slices(batches, 2 * CHUNK_BYTES):
+                tokens = _Tokens.of(batch["text"])
+                places, shorter = tokens.ending(n), tokens.keys(n - 1)
+                places = places[shorter.take(places - 1).astype(np.uint16) % turns == turn]
+                grams = shorter.take(places - 1), shorter.take(places), np.ones(len(places), np.int64)
+                yield from _distinct_followers(sharding, *grams, exactly=False).to_batches()
+
+        def list_shard(rows: pa.Table) -> pa.Table:
+            grams = (unpack(rows, name, np.uint64) for name in ("context", "suffix"))
+            return _distinct_followers(sharding, *grams, unpack(rows, "count", np.int64), exactly=True)
+
+        def sum_shard(rows: pa.Table, suffixes: Columns) -> pa.Table:
+            counts = unpack(rows, "count", np.int64)
+            kept = _discounted(counts, discounts[n - 1])
+            below = _discounted(suffixes["count"], discounts[n - 2]) * (kept > 0)
+            terms = {"freed": counts - kept, "below": below}
+            keys, sums = fold(unpack(rows, "context", np.uint64), terms, {}, exactly=False)
+            return sharding.pack(keys, {"key": keys, **sums})
+
+        def sum_all(rows: pa.Table) -> pa.Table:
+            terms = {name: unpack(rows, name, np.float64) for name in _MASSES}
+            keys, sums = fold(unpack(rows, "key", np.uint64), terms, {})
+            return sharding.pack(keys, {"key": keys, **sums})
+
+        with scratch_folder(spark, "followers") as scratch:
+            listed = sharding.gather(self.texts.mapInArrow(list_chunks, _FOLLOWERS))
+            sharding.append(listed.applyInArrow(list_shard, _FOLLOWERS), scratch, _FOLLOWERS)
+            followers = sharding.read(spark, scratch, _FOLLOWERS).groupBy("shard")
+            suffixes_of, shorter = partial(unpack, name="suffix", kind=np.uint64), self._saved().where(f"n = {n - 1}")
+            schema = packed_schema("key", *_MASSES)
+            parts = sharding.look_up(followers, suffixes_of, shorter, {"count": np.int64}, sum_shard, schema)
+            self._save(sharding.gather(parts).applyInArrow(sum_all, schema), n)
+
+    def _save(self, rows: DataFrame, n: int) -> None:
+        self.sharding.append(rows.withColumn("n", F.lit(n)), self.folder, _MODEL)
+
+    def _saved(self) -> DataFrame:
+        return self.sharding.read(self.texts.sparkSession, self.folder, _MODEL)
+
+
+def _distinct_followers(
+    sharding: Sharding, contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray, exactly: bool
+) -> pa.Table:
+    parts = {"context": contexts, "suffix": suffixes}
+    return sharding.pack(*fold(chain(contexts, suffixes), {"count": counts}, parts, exactly))
+
+
+def _all_keys(order: int, chunk: pa.Table) -> np.ndarray:
+    """The keys of all lengths at all places. Those that reach into another text are 0, whatever the texts' order."""
     tokens = _Tokens.of(chunk["text"])
-    keys = np.concatenate([tokens.keys(n, tokens.ending(n)) for n in range(1, order + 1)])
-    keys.sort()
-    keys = keys[run_bounds(keys)[:-1]]
-    packed = _pack(keys, keys, shards)
-    return pa.table(packed | {"asker": pa.repeat(chunk["chunk"][0], len(packed["shard"]))})
-
-
-def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-    """For each chunk that asked, the entries that the shard has of its n-grams."""
-    entries = _unpack(shard, _ENTRY)
-    asked, bounds = bytes_of(questions["records"])
-    found = HashIndex(entries["key"]).find(asked.view(np.uint64))
-    hits = np.flatnonzero(found >= 0)
-    records = binary_column(entries.take(found[hits]), np.searchsorted(hits, bounds // 8))
-    return pa.table({"asker": questions["asker"], "records": records})
-
-
-def _evaluate(chunk: pa.Table, answers: pa.Table, model: KatzModel) -> pa.Table:
-    tokens, entries = _Tokens.of(chunk["text"]), _unpack(answers, _ENTRY)
-    index = HashIndex(entries["key"])
-    entry_at = {n: np.full(len(tokens.stream), -1, np.int32) for n in range(2, model.order + 1)}
-    for n, found in entry_at.items():
+    keys = np.zeros((order, len(tokens.stream)), np.uint64)
+    keys[0] = tokens.stream
+    for n in range(2, order + 1):
         places = tokens.ending(n)
-        found[places] = index.find(tokens.keys(n, places))
-    entry_at[1] = index.find(tokens.stream)
-    # The last entry answers for all that the model lacks: it is the unknown word, and as a context it is neutral.
-    absent = {"log_prob": model.unknown_log_prob, "log_backoff": 0.0, "word_count": 0}
-    log_probs, log_backoffs, word_counts = (np.append(entries[name], value) for name, value in absent.items())
+        keys[n - 1, places] = tokens.keys(n).take(places)
+    return keys.ravel()
+
+
+def _evaluate(model: KatzModel, chunk: pa.Table, entries: Columns) -> pa.Table:
+    tokens = _Tokens.of(chunk["text"])
+    count, freed, below = (entries[name].reshape(model.order, -1) for name in _ENTRY)
+
+    def divisor(n: int, places: np.ndarray) -> np.ndarray | int:
+        return _divisor(count[n - 2].take(places - 1), freed[n - 2].take(places - 1)) if n > 1 else model.word_total
+
+    def log_backoff(n: int, places: np.ndarray) -> np.ndarray:
+        weights, known = np.ones(len(places)), freed[n - 2].take(places - 1) + below[n - 2].take(places - 1) > 0
+        after = places[known]
+        spare = freed[n - 2].take(after - 1)
+        left = np.where(spare > 0, spare, 1) / divisor(n, after)
+        weights[known] = left / (1 - below[n - 2].take(after - 1) / divisor(n - 1, after))
+        return np.log10(weights)
 
     def log_prob(n: int, places: np.ndarray) -> np.ndarray:
-        found = entry_at[n].take(places)
-        values = log_probs.take(found)
+        values = _discounted(count[n - 1].take(places), model.discounts[n - 1])
+        seen = values > 0
+        unseen = places[~seen]
+        values[seen] = np.log10(values[seen] / divisor(n, places[seen]))
         if n > 1:
-            unseen = np.flatnonzero(found < 0)
-            contexts = entry_at[n - 1].take(places[unseen] - 1)
-            values[unseen] = log_backoffs.take(contexts) + log_prob(n - 1, places[unseen])
+            values[~seen] = log_backoff(n, unseen) + log_prob(n - 1, unseen)
+        else:
+            spelling = spelling_log_probs(chunk["text"], model.byte_log_probs, unseen - 1)
+            values[~seen] = model.unseen_log_factor + spelling
         return values
 
-    counts = word_counts.take(entry_at[1][1:])
+    counts = count[0, 1:]
     per_token = {
         "n_known": (counts > 0).astype(np.int64),
         "base_score": np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1))),

@@ -16,7 +16,7 @@ from touchline.llm.quality_classifier import fit_quality_model, score_quality
 from touchline.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from touchline.llm.repeats import remove_repeats
 from touchline.llm.simhash import simhash_groups
-from touchline.llm.tables import is_held_out
+from touchline.llm.tables import is_held_out, result_only
 from touchline.sources.tables import read_table
 
 # One in so many documents is held out from what the quality models, and the language model, learn.
@@ -99,17 +99,21 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log probability under a trigram model of the four fifths that are not held out."""
     docs = read_table(spark, folder, "documents")
-    model = fit_katz(docs.where(~is_held_out(TEXT_FOLDS)))
-    return score_texts(docs, model).select(
-        "doc_id",
-        is_held_out(TEXT_FOLDS).alias("held_out"),
-        "n_tokens",
-        "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
-        F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
-    )
+
+    def build() -> DataFrame:
+        model = fit_katz(docs.where(~is_held_out(TEXT_FOLDS)))
+        return score_texts(docs, model).select(
+            "doc_id",
+            is_held_out(TEXT_FOLDS).alias("held_out"),
+            "n_tokens",
+            "n_known",
+            F.lit(model.tokens).cast("long").alias("train_tokens"),
+            "base_score",
+            "score",
+            F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+        )
+
+    return result_only(spark, "scores", build)
 
 
 def periodic_run_report(docs: DataFrame) -> DataFrame:
