@@ -66,13 +66,13 @@ def test_a_trial_saves_its_split_metrics_and_grid_search(spark, trial):
     assert [row.chosen for row in search.sort("validation_brier").collect()] == [True, False, False, False]
 
 
-@pytest.mark.parametrize("model", ["linear_svm", "radial_svm"])
-def test_a_support_vector_model_takes_the_cost_that_validates_best(spark, trial, model):
+@pytest.mark.parametrize(("model", "searched"), [("linear_svm", [MINUTE]), ("radial_svm", [2, MINUTE])])
+def test_a_support_vector_model_takes_the_cost_that_validates_best(spark, trial, model, searched):
     search = spark.read.json(str(trial[0] / "cost_search" / model))
-    for minute in (2, MINUTE):
+    for minute in searched:
         ranked = search.where(F.col("minute") == minute).sort(F.desc("validation_accuracy"), "cost").collect()
         assert [row.chosen for row in ranked] == [True, False, False]
-    assert search.select("validation_accuracy").distinct().count() > 2
+    assert search.select("validation_accuracy").distinct().count() > len(searched)
 
 
 @pytest.mark.parametrize("fit", [linear_svm, radial_svm])

@@ -58,7 +58,7 @@ class SvmSettings:
     validation_share: float = 0.2
     linear_tolerance: float = 1e-2
     tolerance: float = 1e-5
-    max_passes: int = 200
+    max_passes: int = 1_000
     gamma: float = 0.25
     fourier_features: int = 512
     seed: int = DEFAULT_SEED
@@ -67,16 +67,20 @@ class SvmSettings:
 def linear_svm(
     training: TrainingSet, inputs: DataFrame, minutes: Sequence[int], settings: SvmSettings = SvmSettings()
 ) -> tuple[DataFrame, DataFrame]:
-    """``inputs`` with ``minute, predicted_outcome``, one row per minute, and the search for each minute's cost."""
+    """``inputs`` with ``minute, predicted_outcome``, one row per minute, and the search for the cost.
+
+    Each of MLlib's fits makes its own passes, so the grid is searched at the middle minute, for all minutes.
+    """
     minutes = checked_minutes(minutes)
     basis = _standardised(training, minutes)
-    return _tune(training, inputs, minutes, basis, partial(_fit_by_mllib, minutes, basis, settings), settings)
+    solver = partial(_fit_by_mllib, minutes, basis, settings)
+    return _tune(training, inputs, dict.fromkeys(minutes, minutes[len(minutes) // 2]), basis, solver, settings)
 
 
 def radial_svm(
     training: TrainingSet, inputs: DataFrame, minutes: Sequence[int], settings: SvmSettings = SvmSettings()
 ) -> tuple[DataFrame, DataFrame]:
-    """As :func:`linear_svm`, with the Gaussian kernel."""
+    """As :func:`linear_svm`, with the Gaussian kernel and a search of its own for each minute."""
     minutes = checked_minutes(minutes)
     standardised = _standardised(training, minutes)
     random, size = np.random.default_rng(settings.seed), settings.fourier_features
@@ -91,7 +95,7 @@ def radial_svm(
         return [np.sqrt(2 / size) * np.cos(angle) for angle in angles]
 
     solver = partial(_fit_in_shared_passes, minutes, fourier, settings, training.partitions)
-    return _tune(training, inputs, minutes, fourier, solver, settings)
+    return _tune(training, inputs, {minute: minute for minute in minutes}, fourier, solver, settings)
 
 
 def _standardised(training: TrainingSet, minutes: list[int]) -> Basis:
@@ -117,27 +121,32 @@ def _standardised(training: TrainingSet, minutes: list[int]) -> Basis:
 
 
 def _tune(
-    training: TrainingSet, inputs: DataFrame, minutes: list[int], basis: Basis, solve: Solver, settings: SvmSettings
+    training: TrainingSet,
+    inputs: DataFrame,
+    tuned_at: dict[int, int],
+    basis: Basis,
+    solve: Solver,
+    settings: SvmSettings,
 ) -> tuple[DataFrame, DataFrame]:
-    """Choose each minute's cost, the lowest on a tie, and classify the inputs with it."""
-    costs = sorted(settings.costs)
+    """Classify the inputs at each minute with the cost that is best where it is ``tuned_at``, the lowest on a tie."""
+    minutes, searched, costs = list(tuned_at), sorted(set(tuned_at.values())), sorted(settings.costs)
     validates = validation_flag(training.rows, settings.validation_share, settings.seed)
-    trials = solve(training.rows.where(~validates), [costs] * len(minutes))
+    trials = solve(training.rows.where(~validates), [costs if minute in searched else [] for minute in minutes])
 
     def count_hits(block: pa.RecordBatch) -> list[np.ndarray]:
-        found = [[_classes(x, weights) for weights in own] for x, own in zip(basis(block), trials, strict=True)]
+        found = [[_classes(x, weights) for weights in own] for x, own in zip(basis(block), trials, strict=True) if own]
         return [(np.array(found) == values_of(block, "outcome")).sum(axis=2), np.array(block.num_rows)]
 
     accuracy = np.divide(*sum_blocks(training.rows.where(validates), count_hits, training.partitions))
     best = accuracy.argmax(axis=1)
-    final = solve(training.rows, [[costs[choice]] for choice in best])
+    final = solve(training.rows, [[costs[best[searched.index(minute)]]] for minute in tuned_at.values()])
 
     def classify(block: pa.RecordBatch) -> dict[str, np.ndarray]:
         return {"classes": np.column_stack([_classes(x, own) for x, (own,) in zip(basis(block), final, strict=True)])}
 
     by_minute = F.map_from_arrays(constants(minutes, "INT"), F.col("classes").cast("array<int>"))
     classified = with_arrays(inputs, ["classes"], classify)
-    grid = product(enumerate(minutes), enumerate(costs))
+    grid = product(enumerate(searched), enumerate(costs))
     search = [(minute, cost, accuracy[row, place], place == best[row]) for (row, minute), (place, cost) in grid]
     return (
         classified.select("*", F.explode(by_minute).alias("minute", "predicted_outcome")).drop("classes"),
@@ -158,6 +167,8 @@ def _fit_by_mllib(
     dense = cut_lineage(dense.select(*names, (F.col("outcome") - LOSS).cast("double").alias("label")))
 
     def fit_minute(place: int) -> list[np.ndarray]:
+        if not costs[place]:
+            return []
         binary = LinearSVC(maxIter=settings.max_passes, tol=settings.linear_tolerance, standardization=False)
         grid = ParamGridBuilder().addGrid(binary.regParam, [1 / (cost * size) for cost in costs[place]]).build()
         tasks = size * N_SERIES * minutes[place] // _TASK_VALUES + 1
