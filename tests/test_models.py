@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import League, simulate_league
 from tests.comparing import assert_same_table
-from touchline.models import compact, full, gaussian, passes, probit, svm
+from touchline.models import by_minute, compact, full, gaussian, passes, probit, svm
 from touchline.models.features import vectors_at_minutes
 from touchline.models.forecasts import MinuteModels
 from touchline.models.inputs import model_inputs, values_of
@@ -139,7 +139,9 @@ def test_a_saved_model_must_fit_the_features():
         MinuteModels.from_rows([(2, [0.0] * 18, [-1.0, 1.0], 0.0, 1.0, 0.0, 1.0)])
 
 
-def test_intervals_are_the_same_in_blocks_of_any_size(spark, odd_folder):
+def test_intervals_are_the_same_in_shards_of_any_size(spark, odd_folder, monkeypatch):
     inputs, draws = model_inputs(*read_match_data(spark, odd_folder)), read_table(spark, odd_folder, "model_draws")
     models = MinuteModels.from_table(read_table(spark, odd_folder, "saved_models"))
-    assert_same_table(*(credible_intervals(inputs, models, draws, size).toArrow() for size in (3, 1_000)))
+    in_one_shard = credible_intervals(inputs, models, draws).toArrow()
+    monkeypatch.setattr(by_minute, "SHARD_MATCHES", 3)
+    assert_same_table(credible_intervals(inputs, models, draws).toArrow(), in_one_shard)

@@ -93,7 +93,7 @@ def scale_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Standardised strengths and possession, of the sheets in which all three are numbers."""
     scaled, scaler = scaling.scale_columns(_sheets(spark, folder).select("match_id", *SCALED_COLUMNS), SCALED_COLUMNS)
     if scaler:
-        scaler.save(spark, new_folder(spark, "scaler"))
+        scaler.save(new_folder(spark, "scaler"))
     return scaled
 
 
