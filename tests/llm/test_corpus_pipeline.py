@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from tests.comparing import in_order, rows_of
 from tests.llm.corpus import documents, labelled_rows, odd_rows, prose
 from touchline.llm.pieces import decoded, load_vocabulary
 from touchline.llm.tables import materialize
@@ -33,11 +34,12 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-def test_every_stage_takes_effect_and_clean_documents_come_through_unchanged(spark, folder):
-    encoded = corpus_pipeline.run(spark, folder).where("sample = 0")
+def test_every_stage_takes_effect_and_clean_documents_come_through_unchanged(spark, folder, own_shared_folder):
+    encoded = corpus_pipeline.run(spark, folder)
     expected = {key: text for key, text, quality in ROWS if quality}
     expected[1_004] = PLANTED["contact"][1].replace("kim@mail.example", "[EMAIL]")
-    assert dict(encoded.select("doc_id", decoded("ids", load_vocabulary())).collect()) == expected
+    assert sorted(encoded.select("doc_id", decoded("ids", load_vocabulary())).collect()) == sorted(expected.items())
+    assert [left.name.partition("-")[0] for left in own_shared_folder.iterdir()] == ["sentencepiece"]
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
@@ -47,3 +49,6 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
         result = materialize(stage(spark, docs, folder))
         assert result.isEmpty() == (not rows)
         assert name == "sentencepiece" or (result.dtypes == docs.dtypes and result.exceptAll(docs).isEmpty())
+        if name != "quality_classifier":
+            kept = set(rows) if name == "ngram_jaccard_join" else rows
+            assert rows_of(result, "doc_id") == in_order(row[:1] for row in kept)

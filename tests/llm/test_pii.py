@@ -3,6 +3,10 @@
 import hashlib
 import random
 import re
+import time
+from collections import defaultdict
+
+import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose
 from touchline.llm.pii import Bootstrap, bootstrap, find_personal_data, redact_personal_data
@@ -74,6 +78,49 @@ def test_trust_spreads_from_seeds_over_patterns_to_unseen_identifiers(spark):
     assert "ext7731x" in redacted and "v2.10.4b" in redacted
 
 
+def test_a_short_discovery_is_redacted_only_where_its_pattern_stands(spark):
+    texts = [*(f"password f00dfeed{n}" for n in range(9)), "password 42", "a team of 42 people"]
+    found = dict(redact_personal_data(documents(spark, enumerate(texts))).select("doc_id", "text").collect())
+    assert [found[9], found[10]] == ["password [SECRET]", "a team of 42 people"]
+
+
+def trust_by_brute_force(edges, seeds, settings=Bootstrap()):
+    """Each identifier's confidence and round, from pairs of pattern and identifier."""
+    values, trusted = defaultdict(set), dict.fromkeys(seeds, (1.0, 0))
+    for pattern, value in edges:
+        values[pattern].add(value)
+    for number in range(1, len(edges)):
+        known = {pattern: [trusted[value][0] for value in own if value in trusted] for pattern, own in values.items()}
+        scores = {p: sum(own) / (len(values[p]) + 1) for p, own in known.items() if len(own) >= settings.min_support}
+        for pattern in sorted((p for p in scores if scores[p] >= settings.min_confidence), key=scores.get)[::-1]:
+            trusted = dict.fromkeys(values[pattern], (scores[pattern], number)) | trusted
+    return trusted
+
+
+def test_trust_reaches_names_over_any_number_of_rounds_as_in_a_plain_graph(spark):
+    names = [f"Ka{first} Lo{second}" for first in "abcdef" for second in "abcdef"]
+    # Each later cue needs what the one before it found: its support is two seeds and that discovery.
+    edges = [(f"cue{'x' * step}", name) for step in range(5) for name in [*names[:2], *names[2 + step : 4 + step]]]
+    edges += [("beside", name) for name in names[20:30]]
+    settings = Bootstrap(min_confidence=0.45)
+    docs = documents(spark, [(n, f"{cue}{' ' * 100}{name}") for n, (cue, name) in enumerate(edges)])
+    seeds = local_table(spark, [(name, "name") for name in names[:3]], "value string, kind string")
+    found = {row.value: (row.confidence, row["round"]) for row in bootstrap(docs, seeds, settings).entities.collect()}
+    expected = trust_by_brute_force(edges, names[:3], settings)
+    assert found == {name: pytest.approx(trust) for name, trust in expected.items()} and found[names[7]][1] == 5
+
+
+def test_redacting_many_spans_takes_linear_time_and_leaves_no_identifier_behind(spark, own_shared_folder):
+    def seconds(count):
+        docs = documents(spark, [(1, "".join(f"é😀 write to user{n}@mail.example, " for n in range(count)))])
+        redacted, start = redact_personal_data(docs), time.perf_counter()
+        assert redacted.collect()[0].text == "é😀 write to [EMAIL], " * count
+        return time.perf_counter() - start
+
+    assert 8 * seconds(5_000) > seconds(20_000)
+    assert [spark.read.parquet(str(left)).columns for left in own_shared_folder.iterdir()] == [["row", "learnt"]] * 2
+
+
 def test_redaction_keeps_rows_columns_and_clean_texts(spark):
     changed = {
         1: ("😀 a@b.example, +4222222222222 ok", "😀 [EMAIL], [PHONE] ok"),

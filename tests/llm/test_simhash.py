@@ -16,7 +16,6 @@ from touchline.llm.pigeonhole import allocate, best_part_count, bit_matrix, grou
 from touchline.llm.queries import fingerprint_groups
 from touchline.llm.simhash import simhash_groups
 from touchline.session import local_table
-from touchline.workspace import child, matching_paths, shared_folder
 
 
 def plain_fingerprint(text: str | None, width: int) -> int:
@@ -110,16 +109,15 @@ def test_larger_corpora_get_wider_parts():
     assert [best_part_count(size, 4) for size in (1_000, 10**7, 10**10)] == [5, 3, 2]
 
 
-def test_near_copies_and_odd_rows_are_grouped_as_by_all_pairs(spark):
+def test_near_copies_and_odd_rows_are_grouped_as_by_all_pairs(spark, own_shared_folder):
     original = words(600, 1)
     edited = [(n, " ".join(original[: 15 * n] + words(n, n) + original[16 * n :])) for n in range(30)]
     short = [(40, "One two"), (41, "one\tTWO "), (42, "É"), (43, "é"), (44, "a b c d e f"), (3, "another text")]
     rows = [*edited, *short, *odd_rows(), (None, edited[0][1])]
-    before = matching_paths(spark, child(shared_folder(spark), "*"))
     expected = [(doc_id, signed(value), group) for doc_id, value, group in plain_result(rows, 5, 4)]
     assert rows_of(simhash_groups(documents(spark, rows))) == in_order(expected)
     assert 1 < len({value for _, value, group in expected if group == 0}) < 30
-    assert len(matching_paths(spark, child(shared_folder(spark), "*"))) == len(before) + 1
+    assert len(list(own_shared_folder.iterdir())) == 1
 
 
 def test_an_empty_table_has_no_groups(spark):

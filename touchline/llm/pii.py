@@ -8,12 +8,14 @@ from the seeds to identifiers of forms that no rule describes. It is all DataFra
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.expressions import find_all, let, running
 from touchline.llm.pii_patterns import (
+    CREDENTIAL,
     IDENTIFIER,
     KINDS,
     SPANS,
@@ -27,6 +29,7 @@ from touchline.llm.tables import (
     broadcast_if_small,
     join_back,
     materialize,
+    result_only,
     row_key,
     spread,
     texts_of,
@@ -37,6 +40,11 @@ from touchline.llm.tables import (
 # Words that announce a credential.
 SECRET_CUES = dict.fromkeys(("password", "passwd", "secret", "token", "apikey", "api key"), "secret")
 
+# A discovery that is shorter, such as a room number, also stands in texts by chance. It counts only in its patterns.
+_DISTINCTIVE_CHARS = 6
+
+_CHUNK_CHARS = 256
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -45,10 +53,11 @@ class Bootstrap:
     A pattern's confidence is the sum of its distinct identifiers' confidences over their number plus one. It is
     accepted at ``min_confidence``, if ``min_support`` of them are trusted and an identifier stands at
     ``min_specificity`` of its occurrences in the corpus. The last test rejects words that stand beside anything.
-    ``cues`` maps the one or two words before a seed to its kind.
+    ``cues`` maps the one or two words before a seed to its kind. Trust spreads until a round finds nothing new,
+    unless ``rounds`` ends it earlier.
     """
 
-    rounds: int = 3
+    rounds: int | None = None
     min_support: int = 3
     min_confidence: float = 0.6
     min_specificity: float = 0.05
@@ -69,7 +78,10 @@ class Extraction:
 
 
 def bootstrap(docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()) -> Extraction:
-    """Learn patterns and entities from all texts. ``seeds`` may add known identifiers as ``value`` and ``kind``."""
+    """Learn patterns and entities from all texts. ``seeds`` may add known identifiers as ``value`` and ``kind``.
+
+    The tables behind the result hold identifiers in clear text. The functions below remove them before they return.
+    """
     texts = texts_of(docs)
     found = texts.where(may_identify(F.col("text"))).select(
         row_key().alias("row"), F.inline(find_all(F.col("text"), IDENTIFIER))
@@ -80,7 +92,7 @@ def bootstrap(docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstr
     edges = materialize(_specific_edges(mentions, texts, settings), "edges")
 
     entities = materialize(_seed_entities(mentions, seeds, settings.cues), "entities")
-    for number in range(1, settings.rounds + 1):
+    for number in islice(count(1), settings.rounds):
         best = F.max(F.struct("confidence", "kind")).alias("best")
         offered = join_back(edges, _score_patterns(edges, entities, settings), "pattern").groupBy("value").agg(best)
         new = offered.join(entities, "value", "left_anti").select("value", "best.kind", "best.confidence")
@@ -96,7 +108,7 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. Spans go by kind, in the order above
     and then by name, and by start. Every row gets a result, also a repeated one or one without an id. A null text is
-    empty, other columns are ignored, and an empty table gives an empty result.
+    empty, a very long one is searched whole, other columns are ignored, and an empty table gives an empty result.
     """
     found = texts_of(docs).select(row_key().alias("row"), base_spans(F.col("text")).alias("base_spans"))
     joined = found.join(_learnt_spans(docs, seeds, settings), "row", "left")
@@ -114,7 +126,8 @@ def redact_personal_data(
 ) -> DataFrame:
     """All rows and columns, with each span of :func:`find_personal_data` in ``text`` replaced, as by ``[EMAIL]``.
 
-    Overlapping spans become one placeholder. A text without spans, a null one included, stays as it is.
+    Overlapping spans become one placeholder. A text without spans, a null one included, stays as it is. The work
+    on a very long text is linear, however many spans it has.
     """
     row, learnt = unused_name(docs, "row"), unused_name(docs, "learnt")
     joined = spread(docs).join(_learnt_spans(docs, seeds, settings).toDF(row, learnt), row_key() == F.col(row), "left")
@@ -144,7 +157,8 @@ def _specific_edges(mentions: DataFrame, texts: DataFrame, settings: Bootstrap)
 
 def _seed_entities(mentions: DataFrame, seeds: DataFrame | None, cues: Mapping[str, str]) -> DataFrame:
     cued = (F.when(F.array_contains("patterns", f"{cue} _"), kind) for cue, kind in cues.items())
-    known = mentions.select("value", F.coalesce("base_kind", *cued).alias("kind"))
+    by_cue = F.when(F.col("value").rlike(CREDENTIAL), F.coalesce(*cued, F.lit(None)))
+    known = mentions.select("value", F.coalesce("base_kind", by_cue).alias("kind"))
     known = (known if seeds is None else known.union(seeds.select("value", "kind"))).dropna()
     kinds = known.groupBy("value").agg(F.min("kind").alias("kind"))
     return kinds.withColumns({"confidence": F.lit(1.0), "round": F.lit(0)})
@@ -165,10 +179,17 @@ def _score_patterns(edges: DataFrame, entities: DataFrame, settings: Bootstrap)
 
 def _learnt_spans(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> DataFrame:
     """``row`` and the ``learnt`` spans: the mentions of trusted identifiers that no base pattern finds."""
-    learnt = bootstrap(docs, seeds, settings)
-    spans = learnt.mentions.where("base_kind IS NULL").join(learnt.entities, "value")
-    span = F.struct("kind", "start", "end")
-    spans = materialize(spans.groupBy("row").agg(F.collect_set(span).alias("learnt")), "spans")
+
+    def build() -> DataFrame:
+        learnt = bootstrap(docs, seeds, settings)
+        trusted = learnt.mentions.where("base_kind IS NULL").join(learnt.entities, "value")
+        is_distinctive = (F.length("value") >= _DISTINCTIVE_CHARS) | (F.col("round") == 0)
+        short = trusted.where(~is_distinctive).withColumn("pattern", F.explode("patterns"))
+        in_context = short.join(learnt.patterns, "pattern", "left_semi").select(trusted.columns)
+        found = trusted.where(is_distinctive).union(in_context)
+        return found.groupBy("row").agg(F.collect_set(F.struct("kind", "start", "end")).alias("learnt"))
+
+    spans = result_only(docs.sparkSession, "spans", build)
     return broadcast_if_small(spans, spans.agg(F.sum(F.size("learnt"))).first()[0] or 0)
 
 
@@ -178,16 +199,21 @@ def _together(base: Column, learnt: Column) -> Column:
 
 def _redacted(text: Column, spans: Column) -> Column:
     def rebuild(ordered: Column) -> Column:
-        def pieces(reach: Column) -> Column:
+        def pieces(reach: Column, chunks: Column) -> Column:
             def up_to_placeholder(span: Column, i: Column) -> Column:
-                gap = F.substring(text, reach[i] + 1, span["start"] - reach[i])
+                first, last = ((place / _CHUNK_CHARS).cast("int") for place in (reach[i], span["start"]))
+                around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+                gap = F.substring(around, reach[i] % _CHUNK_CHARS + 1, span["start"] - reach[i])
                 return F.when(span["start"] >= reach[i], F.concat(gap, F.lit("["), F.upper(span["kind"]), F.lit("]")))
 
             rest = F.substr(text, F.element_at(reach, -1) + 1)
             return F.concat(F.array_join(F.transform(ordered, up_to_placeholder), ""), rest)
 
+        # A substring is found by walking from the start of its text, so it is taken from the chunks around it.
+        chunked = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0)
         covered = running(F.array_prepend(ordered["end"], 0), F.greatest)
-        return F.when(F.size(ordered) > 0, let(covered, pieces)).otherwise(text)
+        rebuilt = let(covered, lambda reach: let(chunked, lambda chunks: pieces(reach, chunks)))
+        return F.when(F.size(ordered) > 0, rebuilt).otherwise(text)
 
     by_start = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("start", "end", "kind"))))
     return let(F.sort_array(by_start), rebuild)

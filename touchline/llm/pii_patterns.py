@@ -14,16 +14,18 @@ from touchline.llm.expressions import find_all, let
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
-# Digits in spaced groups, or a token of six or more characters with a digit or an @.
+# What may identify someone: digits in spaced groups, a code with a digit or an @, or a name of capitalised words.
 _TOKEN = "[A-Za-z0-9._%+@/-]"
-IDENTIFIER = (
-    rf"(?<!{_TOKEN})(?:[+(]{{0,2}}[0-9][ ().0-9-]{{5,30}}[0-9](?![.-]?[A-Za-z0-9_%+@/])"
-    rf"|(?=[A-Za-z._%+/-]*+[0-9@])[A-Za-z0-9@]{_TOKEN}{{4,}}[A-Za-z0-9])"
-)
+_DIGIT_GROUPS = r"[+(]{0,2}[0-9][ ().0-9-]{5,}[0-9](?![.-]?[A-Za-z0-9_%+@/])"
+_CODE = rf"(?=[A-Za-z._%+/-]*+[0-9@])[A-Za-z0-9@](?:{_TOKEN}*[A-Za-z0-9])?"
+_NAME = r"\p{Lu}\p{Ll}++(?:[ -]\p{Lu}\p{Ll}++)++(?![\p{L}0-9@]|[A-Za-z._%+/-]*+[0-9@])"
+IDENTIFIER = rf"(?<!{_TOKEN})(?:{_DIGIT_GROUPS}|{_CODE}|{_NAME})"
+
+# What a cue word alone makes a seed: "token 3" and "the secret Garden Party" hold no credential.
+CREDENTIAL = "^(?=.*[0-9@]).{6}"
 
-# What separates the words of a context, and how far from an identifier they may stand.
+# What separates the words of a context.
 WORD_BREAK = r"[^\p{L}\p{N}]+"
-CONTEXT_CHARS = 80
 
 
 def _digits(value: Column) -> Column:
@@ -80,13 +82,14 @@ KINDS = (
 
 
 def may_identify(text: Column) -> Column:
-    """Whether a text has a digit or an @, as every span and identifier does."""
-    return text.rlike("[0-9@]")
+    """A cheap test that every text with an :data:`IDENTIFIER` passes."""
+    return text.rlike("[0-9@]") | text.rlike(r"\p{Lu}\p{Ll}++[ -]\p{Lu}")
 
 
 def base_spans(text: Column) -> Column:
     """The spans of all :data:`KINDS`, by kind and then by start."""
-    return F.when(may_identify(text), F.concat(*(kind.spans(text) for kind in KINDS))).otherwise(F.array().cast(SPANS))
+    spans = F.concat(*(kind.spans(text) for kind in KINDS))
+    return F.when(text.rlike("[0-9@]"), spans).otherwise(F.array().cast(SPANS))
 
 
 def base_kind(value: Column) -> Column:
@@ -102,10 +105,13 @@ def context_words(text: Column) -> Column:
 def context_patterns(before: Column, after: Column) -> Column:
     """The lexical patterns around an identifier, which stands at ``_``: "at _", "me at _" and "_ today"."""
 
+    def first_words(text: Column, count: int) -> Column:
+        return F.regexp_extract(text, rf"\A(?:[^\p{{L}}\p{{N}}]*+[\p{{L}}\p{{N}}]++){{0,{count}}}", 0)
+
     def patterns(left: Column) -> Column:
         last, second_last = (F.try_element_at(left, F.lit(place)) for place in (-1, -2))
-        following = F.get(context_words(F.left(after, F.lit(CONTEXT_CHARS))), 0)
+        following = F.get(context_words(first_words(after, 1)), 0)
         texts = (last, " _"), (second_last, " ", last, " _"), ("_ ", following)
         return F.array_compact(F.array(*(F.concat(*map(F.lit, parts)) for parts in texts)))
 
-    return let(context_words(F.right(before, F.lit(CONTEXT_CHARS))), patterns)
+    return let(context_words(F.reverse(first_words(F.reverse(before), 2))), patterns)
