@@ -14,7 +14,7 @@ from touchline.llm.pieces import load_vocabulary, sample_segmentations
 from touchline.llm.pii import redact_personal_data
 from touchline.llm.quality_classifier import fit_quality_model, keep_good_documents
 from touchline.llm.queries import training_labels
-from touchline.llm.tables import materialize, unused_name
+from touchline.llm.tables import materialize, result_only, unused_name
 from touchline.sources.tables import read_table
 
 
@@ -25,7 +25,10 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group linked at a similarity of 0.8 on five-word shingles."""
+    """Keep one row, that of the smallest id, of each group linked at a similarity of 0.8 on five-word shingles.
+
+    Null and blank texts link with nothing, and rows without an id stay. Of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
@@ -35,7 +38,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and adjust ``n_chars`` to match. Other rows stay as they are."""
+    """Replace personal data by placeholders, and adjust ``n_chars`` to match.
+
+    Every row stays, repeated ones too, and a text without personal data, or a null one, stays as it is.
+    """
     if "n_chars" not in docs.columns:
         return redact_personal_data(docs)
     before = unused_name(docs, "length_before")
@@ -44,9 +50,9 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return redacted.withColumn("n_chars", F.col("n_chars") + growth).drop(before)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample distinct SentencePiece segmentations of each document. A null or empty text has one, without ids."""
-    return sample_segmentations(docs, load_vocabulary())
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, samples: int = 1) -> DataFrame:
+    """Draw ``samples`` distinct SentencePiece segmentations of each row. A null or empty text has one, without ids."""
+    return sample_segmentations(docs, load_vocabulary(), samples)
 
 
 STAGES = [
@@ -59,8 +65,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each is written as Parquet to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the folder's documents. Each is written as Parquet to the shared folder and read back.
+
+    Only the last stage's table outlives the run, so no copy of the personal data is left behind.
+    """
+
+    def build() -> DataFrame:
+        docs = read_table(spark, sf_dir, "documents")
+        for name, stage in STAGES[:-1]:
+            docs = materialize(stage(spark, docs, sf_dir), name)
+        return last_stage(spark, docs, sf_dir)
+
+    last_name, last_stage = STAGES[-1]
+    return result_only(spark, last_name, build)
