@@ -15,7 +15,7 @@ from touchline.llm.chat import (
 )
 from touchline.llm.template_compiler import ChatTemplate
 from touchline.llm.template_syntax import Node, TemplateError
-from touchline.session import local_table
+from touchline.session import local_table, temporary_setting
 
 TURNS = "conv_id long, turn long, role string, text string, key int, part string"
 HOSTILE_PARTS = [*INSTRUCTION_MARKERS, "\\", "\n", "[", "INST]", "<", "/s>", "😀", "{{ x }}"]
@@ -110,5 +110,21 @@ def test_odd_conversations_give_the_same_text_and_digests_in_any_number_of_parts
             assert digest == [len(messages), listed_sha, len(trained), trained_sha, len(whole)]
 
 
+def test_tied_null_and_repeated_turns_spread_over_bounded_parts(spark):
+    tied = sorted((("user", "assistant")[n % 2], f"said {n % 45}") for n in range(100))
+    messages = [("system", "first"), *tied, ("user", "later"), *[("assistant", "again")] * 90, ("user", "last")]
+    numbers = [0, *[20] * len(tied), 50, *[None] * 91]
+    rows = [(key, turn, *said, 0, "x") for key in (1, None) for turn, said in zip(numbers, messages, strict=True)]
+    source = "{% for m in messages %}{{ loop.index }}/{{ loop.length }}{{ m.content }}{% endfor %}"
+    template = ChatTemplate(source, ["<E>"], {})
+    with temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        parts = format_conversations(local_table(spark, rows[::-1], TURNS), template, part_turns=7).collect()
+    for key in (1, None):
+        own = sorted((row.part, row.n_parts, row.text) for row in parts if row.conv_id == key)
+        assert [row[:2] for row in own] == [(part, len(own)) for part in range(len(own))]
+        assert "".join(text for *_, text in own) == template.render(messages)[0]
+        assert max(text.count("/") for *_, text in own) == 7
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert audit_formatted(format_conversations(local_table(spark, [], TURNS))).collect() == []

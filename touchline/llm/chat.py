@@ -7,13 +7,13 @@ from functools import partial
 from itertools import batched, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.llm.arrays import text_slices
-from touchline.llm.tables import whole_text
+from touchline.llm.tables import broadcast_if_small, materialize, whole_text
 from touchline.llm.template_compiler import ChatTemplate
 
 PART_TURNS = 256
@@ -36,6 +36,7 @@ INSTRUCTION_SOURCE = """
 _INSTRUCTION_TURN = re.compile(r"\[INST](.*?)\[/INST]|\[ANSWER](.*?)</s>|\[ROLE](.*?)\[/ROLE](.*?)</s>", re.DOTALL)
 _PARTS = "conv_id long, part long, n_parts long, text string, loss_spans array<struct<start:long,end:long>>"
 _DIGEST = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_PART_KEY = ["stretch", "piece"]
 _ROWS_AT_ONCE = 256
 
 
@@ -52,35 +53,67 @@ def format_conversations(
 
     Returns ``conv_id``, ``part`` (from 0), ``n_parts``, ``text`` and ``loss_spans``, the ranges of code points in
     that text to train on. A conversation is cut into a part per ``part_turns`` turn numbers, so that a long one
-    spreads over many tasks; the parts' texts, in order, are the text of the whole. Rows with one turn number share
-    a part.
+    spreads over many tasks; the parts' texts, in order, are the text of the whole. Where tied or null turns would
+    put more than twice ``part_turns`` rows into a part, it is cut further.
 
     Rows go by turn, with null turns last and ties by role and text. Every row is a turn, also a repeated one. A
-    null role or text is empty, and rows without an id are one conversation. Other columns are ignored, and an
-    empty table gives an empty result.
+    null role or text is empty, a very long text stays whole, and rows without an id are one conversation. Other
+    columns are ignored, and an empty table gives an empty result.
     """
-    turn = F.col("turn").cast("long")
-    stretch = F.coalesce(F.floor(turn / part_turns), F.lit(2**63 - 1))
-    role, content = F.coalesce(F.col("role").cast("string"), F.lit("")), whole_text()
+    turn, role = F.col("turn").cast("long"), F.coalesce(F.col("role").cast("string"), F.lit(""))
+    number = F.coalesce(F.floor(turn / part_turns), F.lit(2**63 - 1))
     rows = turns.select(
-        F.struct(F.col("conv_id").cast("long").alias("conv_id"), stretch.alias("stretch")).alias("key"),
-        F.struct(turn.isNull(), turn, role.alias("role"), content.alias("content")).alias("message"),
+        F.struct(F.col("conv_id").cast("long").alias("conv_id"), number.alias("number")).alias("stretch"),
+        F.struct(turn.isNull(), turn, role.alias("role"), whole_text().alias("content")).alias("message"),
     )
-    whole = Window.partitionBy("key.conv_id")
-    so_far = whole.orderBy("key.stretch")
-    places = rows.groupBy("key").count().select(
-        "key",
+    sizes = materialize(rows.groupBy("stretch", F.lit(0).alias("piece")).count(), "stretches")
+    is_crowded = F.col("count") > 2 * part_turns
+    crowded, pieces = sizes.where(is_crowded), rows.withColumns({"piece": F.lit(0), "copies": F.lit(1)})
+    if n_crowded := crowded.count():
+        crowded = broadcast_if_small(crowded.select("stretch"), n_crowded)
+        cut = _cut_by_rank(rows.join(crowded, "stretch", "left_semi"), part_turns)
+        pieces = pieces.join(crowded, "stretch", "left_anti").unionByName(cut)
+        sizes = sizes.where(~is_crowded).union(cut.groupBy(_PART_KEY).sum("copies"))
+
+    whole = Window.partitionBy("stretch.conv_id")
+    so_far = whole.orderBy("stretch.number", "piece")
+    places = sizes.select(
+        *_PART_KEY,
         (F.count("*").over(so_far) - 1).alias("part"),
         F.count("*").over(whole).alias("n_parts"),
         (F.sum("count").over(so_far) - F.col("count")).alias("skipped"),
         F.sum("count").over(whole).alias("total"),
     )
-    parts = rows.groupBy("key").agg(F.sort_array(F.collect_list("message")).alias("messages")).join(places, "key")
-    parts = parts.select("key.conv_id", "part", "n_parts", "skipped", "total", "messages.role", "messages.content")
+    listed = F.sort_array(F.collect_list(F.struct("message.*", "copies"))).alias("messages")
+    parts = pieces.groupBy(_PART_KEY).agg(listed).join(places, _PART_KEY)
+    messages = (f"messages.{name}" for name in ("role", "content", "copies"))
+    parts = parts.select("stretch.conv_id", "part", "n_parts", "skipped", "total", *messages)
     schema = T.StructType.fromDDL(_PARTS)
     return parts.mapInArrow(partial(_render, template or instruction_template(), to_arrow_schema(schema)), schema)
 
 
+def _cut_by_rank(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Deal the messages of each stretch, in order, to pieces of ``part_turns``, with their ``copies`` in each.
+
+    Distinct messages are sorted by all tasks together. Each task numbers its own run of them, and only the sizes
+    of the runs meet to give their offsets.
+    """
+    ordered = rows.groupBy("stretch", "message").count().repartitionByRange("stretch", "message")
+    ordered = materialize(ordered.withColumn("run", F.spark_partition_id()), "tied-turns")
+
+    def before(window: WindowSpec) -> Column:
+        return F.sum("count").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("count")
+
+    runs = ordered.groupBy("stretch", "run").agg(F.sum("count").alias("count"))
+    offsets = runs.select("stretch", "run", before(Window.partitionBy("stretch").orderBy("run")).alias("offset"))
+    first = F.col("offset") + before(Window.partitionBy("stretch", "run").orderBy("message"))
+    placed = ordered.join(offsets, ["stretch", "run"]).withColumn("first", first)
+    reached = F.expr(f"explode(sequence(first DIV {part_turns}, (first + count - 1) DIV {part_turns}))")
+    start = F.col("piece") * part_turns
+    copies = F.least(F.col("first") + F.col("count"), start + part_turns) - F.greatest("first", start)
+    return placed.withColumn("piece", reached).select("stretch", "message", "piece", copies.alias("copies"))
+
+
 def read_turns(text: str) -> Iterator[tuple[str, str]]:
     """The role and content of each turn in a text of :func:`instruction_template`."""
     for turn in _INSTRUCTION_TURN.finditer(text):
@@ -108,7 +141,8 @@ def _render(template: ChatTemplate, schema: pa.Schema, batches: Iterator[pa.Reco
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             rows = batch.slice(start, _ROWS_AT_ONCE).to_pylist()
             for row in rows:
-                messages = list(zip(row["role"], row["content"], strict=True))
+                listed = zip(row["role"], row["content"], row["copies"], strict=True)
+                messages = [(role, content) for role, content, copies in listed for _ in range(copies)]
                 row["text"], row["loss_spans"] = template.render(messages, row["skipped"], row["total"])
             yield pa.RecordBatch.from_pylist(rows, schema)
 
