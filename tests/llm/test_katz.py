@@ -13,11 +13,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, rows_of
 from tests.llm.corpus import documents, odd_rows
 from touchline.llm import katz
-from touchline.llm.katz import KatzModel, fit_katz, good_turing_discounts, score_texts
+from touchline.llm.katz import KatzModel, fit_and_score, fit_katz, good_turing_discounts, score_texts
 from touchline.llm.queries import language_model_scores
 from touchline.llm.sql import UNIGRAM_SCORES_SQL
 from touchline.sources.tables import read_table
@@ -104,6 +105,25 @@ def test_scores_equal_brute_force_and_every_context_sums_to_one(spark, monkeypat
     assert sum(row.score for row in unseen) - spellings > sum(row.base_score for row in unseen)
 
 
+def test_fitting_and_scoring_at_once_equals_brute_force_and_saves_the_same_model(spark, own_shared_folder):
+    rows = [(n, chained_text(n % 70, n // 2)) for n in range(150)] + odd_rows(300) + [(7, "the same id again")]
+    docs = documents(spark, rows)
+    model, scores = fit_and_score(docs, F.col("doc_id") % 4 > 0, chunk_bytes=1_000)
+    assert sorted(left.name.partition("-")[0] for left in own_shared_folder.iterdir()) == ["katz", "scores"]
+    training = [text for key, text in rows if (key or 0) % 4]
+    probability, vocabulary = katz_by_brute_force(training, 3, 1)
+    assert (model.tokens, model.vocabulary) == (sum(len(tokens_of(text)) - 1 for text in training), len(vocabulary))
+
+    def score(tokens):
+        contexts = (tuple(tokens[max(place - 2, 0) : place]) for place in range(1, len(tokens)))
+        return sum(math.log10(probability(*pair)) for pair in zip(tokens[1:], contexts, strict=True))
+
+    expected = {(key, len(tokens_of(text)) - 1): score(tokens_of(text)) for key, text in rows}
+    for found in (scores.collect(), score_texts(docs, KatzModel.load(spark, model.folder)).collect()):
+        assert len(found) == len(expected)
+        assert {(row.doc_id, row.n_tokens): row.score for row in found} == pytest.approx(expected)
+
+
 def test_discounts_free_the_mass_of_the_singletons():
     frequencies = {1: 1_000, 2: 300, 3: 140, 4: 80, 5: 50, 6: 35}
     discounts = good_turing_discounts(frequencies, 5)

@@ -3,11 +3,13 @@
 from contextlib import ExitStack
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.test_layout import AS_IF_LARGE
 from touchline.llm import tables
-from touchline.llm.arrays import HashIndex, scramble
+from touchline.llm.arrays import ranked, scramble
+from touchline.llm.shards import pack, unpack_ragged
 from touchline.session import temporary_setting
 
 
@@ -29,7 +31,14 @@ def test_a_list_too_long_to_broadcast_removes_the_same_rows(spark, monkeypatch):
     assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
-def test_the_hash_index_finds_what_it_holds_and_nothing_else():
-    hashes = np.append(scramble(np.arange(5_000, dtype=np.uint64)), np.arange(1, 40, dtype=np.uint64) << np.uint64(40))
-    expected = [place // 2 if place % 2 else -1 for place in range(len(hashes))]
-    assert HashIndex(hashes[1::2]).find(hashes).tolist() == expected
+def test_hashes_are_ranked_exactly_even_if_only_their_low_bits_differ():
+    hashes = np.append(scramble(np.arange(5_000, dtype=np.uint64) % 3_000), np.arange(40, 0, -1).astype(np.uint64))
+    for some in (hashes, hashes[:0]):
+        for found, expected in zip(ranked(some), np.unique(some, return_inverse=True), strict=True):
+            assert found.tolist() == expected.tolist()
+
+
+@pytest.mark.parametrize("kind", [np.uint64, np.int64, np.float64])
+def test_packed_numbers_come_back(kind):
+    values, bounds = np.array([0, 3, 70_000, 5, 2**62, 1, 1], kind), np.array([0, 3, 4, 7])
+    assert [part.tolist() for part in unpack_ragged(pack(values, bounds), kind)] == [values.tolist(), bounds.tolist()]

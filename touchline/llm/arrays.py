@@ -107,34 +107,31 @@ def chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return scramble(left * _GOLDEN_RATIO + right)
 
 
-def rough_order(hashes: np.ndarray) -> np.ndarray:
-    """An order of hashes by their high bits. Sorting them with their places in the low bits beats ``argsort``."""
-    places = np.uint64((1 << len(hashes).bit_length()) - 1)
-    return (np.sort(hashes & ~places | np.arange(len(hashes), dtype=np.uint64)) & places).view(np.int64)
-
-
-class HashIndex:
-    """Finds hashes among distinct ones, by open addressing on their low bits."""
-
-    def __init__(self, hashes: np.ndarray):
-        self._hashes, self._mask = np.append(hashes, np.uint64(0)), (4 << len(hashes).bit_length()) - 1
-        self._table = np.full(self._mask + 1, -1, np.int32)
-        waiting, slots = np.arange(len(hashes), dtype=np.int32), self._hashes[:-1].view(np.int64) & self._mask
-        while len(waiting):
-            free = self._table.take(slots) < 0
-            self._table[slots[free]] = waiting[free]
-            beaten = np.flatnonzero(self._table.take(slots) != waiting)
-            waiting, slots = waiting.take(beaten), (slots.take(beaten) + 1) & self._mask
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The place of each hash, or -1."""
-        found, step = self._table.take(hashes.view(np.int64) & self._mask), 0
-        searching = np.flatnonzero((found >= 0) & (self._hashes.take(found) != hashes))
-        while len(searching):
-            wanted, step = hashes.take(searching), step + 1
-            found[searching] = held = self._table.take((wanted.view(np.int64) + step) & self._mask)
-            searching = searching.compress((held >= 0) & (self._hashes.take(held) != wanted))
-        return found
+def ranked(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and the number of each hash among them.
+
+    Sorting their high bits with their places in the low ones beats ``argsort``. A stable sort then mends the rest.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = hashes & ~low
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order = np.bitwise_and(order, low, out=order).view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order.take(mended), ordered.take(mended)
+    fresh, numbers = np.ones(len(hashes), bool), np.empty(len(hashes), np.int64)
+    fresh[1:] = ordered[1:] != ordered[:-1]
+    numbers[order] = fresh.cumsum() - 1
+    return ordered.compress(fresh), numbers
+
+
+def witnesses(numbers: np.ndarray, size: int) -> np.ndarray:
+    """For each number below ``size``, one of the places where it stands, or 0."""
+    places = np.zeros(size, np.int64)
+    places[numbers] = np.arange(len(numbers))
+    return places
 
 
 def eight_bytes(data: np.ndarray, byte_order: str = "<", padding: int = 0) -> np.ndarray:

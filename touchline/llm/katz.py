@@ -9,54 +9,33 @@ unseen words by their spelling.
 
 The model is a Parquet table, keyed by 64-bit hashes and partitioned into shards. It holds every n-gram's count, and
 for every context the two masses that make its weight. It is never broadcast or shuffled: a chunk of documents asks
-the shards for the entries that it needs.
+the shards for the entries that it needs (:mod:`touchline.llm.ngram_tables`).
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import (
-    bounds_of,
-    chain,
-    ranges,
-    rough_order,
-    run_bounds,
-    slice_bounds,
-    text_slices,
-    word_hashes,
-)
-from touchline.llm.shards import Columns, Sharding, fold, packed_schema, unpack
+from touchline.llm.arrays import witnesses
+from touchline.llm.ngram_tables import MASSES, ChunkedCorpus, Entries, Masses, gram_table
+from touchline.llm.shards import unpack
 from touchline.llm.spelling import fit_spelling, spelling_log_probs
-from touchline.llm.tables import materialize, parallelism, step_folder, texts_of
-from touchline.workspace import child, exists, read_note, scratch_folder, write_note
-
-# The text that a task works on at a time, and the text whose n-grams make one bucket of the model.
-CHUNK_BYTES = 4 << 20
-BUCKET_BYTES = 12 << 20
-
-# A large corpus is worked through in turns, each of which releases its shuffle files and its scratch table.
-TURN_BYTES_PER_CORE = 16 << 20
-FITTING_TURNS, SCORING_TURNS = 4, 5
-
-# Stands for the end of a text, and as a context for its start.
-BOUNDARY = np.uint64(0x5BD1E9955BD1E995)
-
-# A row holds n-grams of ``n`` words with their ``count``, or their contexts. A context has the count that discounting
-# has ``freed`` among its followers, and the discounted counts of the same followers one order ``below``. The last
-# columns sum up a row of n-grams.
-_MASSES = ("freed", "below")
-_ENTRY = {"count": np.int64} | dict.fromkeys(_MASSES, np.float64)
-_SUMMARY = "frequencies array<long>, tokens long, spelt double"
-_MODEL = f"{packed_schema('key', *_ENTRY)}, n int, {_SUMMARY}"
-_FOLLOWERS = packed_schema("context", "suffix", "count")
+from touchline.llm.tables import materialize, parallelism, step_folder
+from touchline.llm.token_chunks import CHUNK_BYTES, Chunk, spellings_of
+from touchline.workspace import child, exists, read_note, write_note
+
+# A large corpus is scored in turns, each of which releases its shuffle files.
+TURN_BYTES_PER_CORE = 32 << 20
+SCORING_TURNS = 2
+
+_SCORES = "doc_id long, text_hash long, n_tokens long, n_known long, base_score double, score double"
 _NOTE = "_model.json"
 
 
@@ -95,10 +74,10 @@ class KatzModel:
 
         def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
-                columns = {name: unpack(row, name, np.int64) for name in ("key", "count")}
-                yield pa.record_batch({"n": pa.repeat(row["n"][0], len(columns["key"])), **columns})
+                keys, counts = unpack(row["key"], np.uint64).view(np.int64), unpack(row["count"], np.int64)
+                yield pa.record_batch({"n": pa.repeat(row["n"][0], len(keys)), "key": keys, "count": counts})
 
-        grams = Sharding(self.buckets).read(spark, self.folder, _MODEL).select("n", "key", "count").dropna()
+        grams = gram_table(spark, self.folder, self.buckets).read().selectExpr("int(n)", "key", "count").dropna()
         return grams.mapInArrow(as_rows, "n int, key long, count long")
 
 
@@ -108,37 +87,45 @@ def fit_katz(
     """Count all n-grams of all texts and save the model in a new ``folder``, by default in the shared one.
 
     Tokens are the runs of anything but ASCII white space, with A to Z in lower case, and one end token. By
-    default every n-gram is stored, with its Good-Turing discount. A higher ``min_count`` prunes the model: above
-    single words, an n-gram seen fewer times than that gives all its mass to the backoff. Where
-    discounting frees nothing, a context counts one more, unseen, follower; so no text is impossible.
+    default every n-gram has its Good-Turing discount. With a higher ``min_count``, an n-gram of several words that
+    is seen fewer times than that gives all its mass to the backoff. Where discounting frees nothing, a context
+    counts one more, unseen, follower; so no text is impossible.
 
     A null text is empty, a very long one is counted whole, repeated rows count again, and other columns are
     ignored. Without any row, every token is unseen and all bytes are equally likely.
     """
-    if order < 1 or min_count < 1:
-        raise ValueError("order and min_count must be positive")
-    spark, texts, size = docs.sparkSession, texts_of(docs).select("text"), _text_bytes(docs)
-    folder, sharding = folder or step_folder(spark, "katz"), Sharding(max(parallelism(docs), size // BUCKET_BYTES + 1))
-    if exists(spark, folder):
-        raise FileExistsError(f"{folder} exists already")
-    fit = _Fit(texts, sharding, folder, discounted_up_to, fit_spelling(texts))
-    for n in range(1, order + 1):
-        fit.save_counts(n)
-    frequencies, words = fit.summary()
-    least = {n: min_count if n > 1 else 1 for n in range(1, order + 1)}
-    discounts = [_factors(frequencies[n], discounted_up_to, least[n]) for n in least]
-    for n in range(2, order + 1):
-        turns = math.ceil(min(_turns_for(docs, size), FITTING_TURNS) * (n - 1) / (order - 1))
-        for turn in range(turns):
-            fit.save_contexts(n, discounts, turn, turns)
-
-    freed = sum((1 - discounts[0][count]) * count * grams for count, grams in frequencies[1].items())
-    total = int(_divisor(words.tokens, freed))
-    unseen = math.log10((total - words.tokens + freed) / total / (1 - words.spelt))
-    sizes = words.tokens, sum(frequencies[1].values()), total
-    model = KatzModel(folder, sharding.buckets, discounts, *sizes, unseen, fit.byte_log_probs)
-    write_note(spark, child(folder, _NOTE), asdict(model))
-    return model
+    with ChunkedCorpus.of(docs, F.lit(True)) as corpus:
+        return _fit(corpus, order, min_count, discounted_up_to, folder)
+
+
+def score_texts(docs: DataFrame, model: KatzModel, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``n_known`` (seen in training) and two base-10 log probabilities of each text.
+
+    ``score`` is the model's. ``base_score`` is that of single words with half a count added to each, and to the
+    unknown word. A null or blank text is its end token alone, and a very long one is scored whole. A null id is
+    carried along, repeated rows give one row, other columns are ignored, and an empty table gives an empty result.
+    """
+    with ChunkedCorpus.of(docs, F.lit(False), chunk_bytes) as corpus:
+        corpus.look_up(gram_table(docs.sparkSession, model.folder, model.buckets), model.order)
+        return _score(corpus, model)
+
+
+def fit_and_score(
+    docs: DataFrame,
+    training: Column,
+    order: int = 3,
+    min_count: int = 1,
+    discounted_up_to: int = 5,
+    folder: str | None = None,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> tuple[KatzModel, DataFrame]:
+    """:func:`fit_katz` on the rows for which ``training`` is true, and :func:`score_texts` on all rows.
+
+    This costs far less than the two calls, since the shuffle that counts an n-gram also looks it up.
+    """
+    with ChunkedCorpus.of(docs, training, chunk_bytes) as corpus:
+        model = _fit(corpus, order, min_count, discounted_up_to, folder)
+        return model, _score(corpus, model)
 
 
 def good_turing_discounts(frequencies: dict[int, int], up_to: int) -> dict[int, float]:
@@ -154,215 +141,130 @@ def good_turing_discounts(frequencies: dict[int, int], up_to: int) -> dict[int,
     return {count: (ratio - reliable) / (1 - reliable) for count, ratio in turing.items() if reliable < ratio < 1}
 
 
-def score_texts(docs: DataFrame, model: KatzModel, chunk_bytes: int = CHUNK_BYTES // 2) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``n_known`` (seen in training) and two base-10 log probabilities of each text.
-
-    ``score`` is the model's. ``base_score`` is that of single words with half a count added to each, and to the
-    unknown word. A null or blank text is its end token alone, and a very long one is scored whole. A null id is
-    carried along, repeated rows give one row, other columns are ignored, and an empty table gives an empty result.
-    """
-    size, sharding = _text_bytes(docs), Sharding(model.buckets)
-    chunks, turns = max(parallelism(docs), size // chunk_bytes + 1), min(_turns_for(docs, size), SCORING_TURNS)
-    texts = texts_of(docs).withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
-    entries = sharding.read(docs.sparkSession, model.folder, _MODEL)
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-
-    def score(turn: int) -> DataFrame:
-        own = texts.where(F.col("chunk") % turns == turn).repartition("chunk").distinct().groupBy("chunk")
-        keys_of = partial(_all_keys, model.order)
-        scores = sharding.look_up(own, keys_of, entries, _ENTRY, partial(_evaluate, model), schema)
-        return materialize(scores, "scores")
+def _fit(corpus: ChunkedCorpus, order: int, min_count: int, up_to: int, folder: str | None) -> KatzModel:
+    if order < 1 or min_count < 1:
+        raise ValueError("order and min_count must be positive")
+    spark = corpus.table.spark
+    grams = gram_table(spark, folder or step_folder(spark, "katz"), corpus.table.buckets)
+    if exists(spark, grams.folder):
+        raise FileExistsError(f"{grams.folder} exists already")
+    corpus.count_into(grams, order, up_to + 2)
+    frequencies, counted = defaultdict(dict), grams.read()
+    histograms = counted.select("n", F.posexplode("frequencies")).groupBy("n", "pos").sum("col")
+    for n, count, n_grams in sorted(histograms.collect()):
+        frequencies[n][count] = n_grams
+    discounts = [_factors(frequencies[n], up_to, min_count if n > 1 else 1) for n in range(1, order + 1)]
+    corpus.sum_masses(grams, partial(_shares, discounts))
+
+    tokens, byte_log_probs = counted.where("n = 1").agg(F.sum("tokens")).first()[0] or 0, fit_spelling(corpus.chunks)
+    freed = sum((1 - discounts[0][count]) * count * n_grams for count, n_grams in frequencies[1].items())
+    total = int(_divisor(tokens, freed))
+    unseen = math.log10((total - tokens + freed) / total / (1 - _known_spellings(corpus, byte_log_probs)))
+    sizes = tokens, sum(frequencies[1].values()), total
+    model = KatzModel(grams.folder, grams.buckets, discounts, *sizes, unseen, byte_log_probs)
+    write_note(spark, child(grams.folder, _NOTE), asdict(model))
+    return model
 
-    return reduce(DataFrame.union, map(score, range(turns)))
 
+def _factors(frequencies: dict[int, int], up_to: int, min_count: int) -> list[float]:
+    discounts = good_turing_discounts(frequencies, up_to)
+    return [discounts.get(count, 1.0) * (count >= min_count) for count in range(max(up_to + 2, min_count) + 1)]
 
-def _text_bytes(docs: DataFrame) -> int:
-    return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
 
+def _discounted(counts: np.ndarray, factors: Sequence[float]) -> np.ndarray:
+    return counts * np.array(factors).take(counts, mode="clip")
 
-def _turns_for(docs: DataFrame, size: int) -> int:
-    return size // (TURN_BYTES_PER_CORE * parallelism(docs)) + 1
 
+def _divisor(count: np.ndarray | int, freed: np.ndarray | float) -> np.ndarray | int:
+    return count + (freed == 0)
 
-@dataclass(frozen=True)
-class _Tokens:
-    """The tokens of some texts in one row, in which each text follows a boundary and ends with one."""
 
-    stream: np.ndarray
-    bounds: np.ndarray
+def _shares(discounts: list[list[float]], rows: pa.Table) -> Iterator[dict]:
+    """What the n-grams that a chunk owns add to the masses of their contexts."""
+    chunk = Chunk.of(rows)
+    shorter, shorter_at = Entries(rows, 1), chunk.stream
+    for n in range(2, len(discounts) + 1):
+        entries, (keys, numbers) = Entries(rows, n), chunk.grams(n)
+        owned = entries.owned
+        ends, counts = witnesses(numbers, len(keys) + 1).take(owned), entries.counts.take(owned)
+        kept = _discounted(counts, discounts[n - 1])
+        below = _discounted(shorter.counts.take(shorter_at.take(ends)), discounts[n - 2]) * (kept > 0)
+        contexts, terms = shorter_at.take(ends - 1), {"freed": counts - kept, "below": below}
+        yield shorter.shares({name: np.bincount(contexts, own, len(shorter.counts)) for name, own in terms.items()})
+        shorter, shorter_at = entries, numbers
 
-    @classmethod
-    def of(cls, texts: pa.Array | pa.ChunkedArray) -> "_Tokens":
-        parts = [word_hashes(texts.slice(start, end - start)) for start, end in slice_bounds(texts)]
-        stream = np.concatenate([[BOUNDARY], *(np.insert(words, bounds[1:], BOUNDARY) for words, bounds in parts)])
-        return cls(stream, bounds_of(np.concatenate([np.diff(bounds) + 1 for _, bounds in parts])))
 
-    def ending(self, n: int) -> np.ndarray:
-        """The places in the stream at which an n-gram ends that stays within its text."""
-        skipped = max(n - 2, 0)
-        return ranges(self.bounds[:-1] + 1 + skipped, np.maximum(np.diff(self.bounds) - skipped, 0))
+def _known_spellings(corpus: ChunkedCorpus, byte_log_probs: list[float]) -> float:
+    """The chance that a spelling is that of a known word."""
 
-    def keys(self, n: int) -> np.ndarray:
-        """The key of the n-gram that ends at each place: the hash of those of its context and of its suffix."""
-        return reduce(lambda shorter, _: chain(np.roll(shorter, 1), shorter), range(n - 1), self.stream)
+    def of_owned(rows: pa.Table) -> pa.Table:
+        log_probs = spelling_log_probs(spellings_of(rows), byte_log_probs).take(Entries(rows, 1).owned)
+        return pa.table({"chance": [np.power(10.0, log_probs).sum()]})
 
+    words = corpus.table.read().where("n IS NULL OR n = 1").drop("stream", "documents").groupBy("chunk")
+    return words.applyInArrow(of_owned, "chance double").agg(F.sum("chance")).first()[0] or 0.0
 
-def _factors(frequencies: dict[int, int], up_to: int, min_count: int) -> list[float]:
-    discounts = good_turing_discounts(frequencies, up_to)
-    return [discounts.get(count, 1.0) * (count >= min_count) for count in range(max(up_to + 2, min_count) + 1)]
 
+def _score(corpus: ChunkedCorpus, model: KatzModel) -> DataFrame:
+    grams = gram_table(corpus.table.spark, model.folder, model.buckets)
+    turns = min(corpus.size // (TURN_BYTES_PER_CORE * parallelism(corpus.chunks)) + 1, SCORING_TURNS)
 
-def _discounted(counts: np.ndarray, factors: Sequence[float]) -> np.ndarray:
-    return counts * np.array(factors).take(counts, mode="clip")
+    def score(turn: int) -> DataFrame:
+        chosen = F.pmod(F.xxhash64("chunk"), F.lit(turns)) == turn
+        return materialize(corpus.with_masses(grams, model.order, chosen, partial(_evaluate, model), _SCORES), "scores")
 
+    return reduce(DataFrame.union, map(score, range(turns))).dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")
 
-def _divisor(count: np.ndarray | int, freed: np.ndarray | float) -> np.ndarray | int:
-    return count + (freed == 0)
 
+def _evaluate(model: KatzModel, chunk: Chunk, entries: list[Entries], masses: list[Masses]) -> pa.Table:
+    numbers = {n: chunk.grams(n)[1] for n in range(1, model.order + 1)}
 
-@dataclass(frozen=True)
-class _Fit:
-    """The steps of a fit, each of which adds to the model's table."""
+    def by_place(columns: Iterable[np.ndarray]) -> dict[int, np.ndarray]:
+        return {n: np.append(values, 0).take(numbers[n]) for n, values in enumerate(columns, 1)}
 
-    texts: DataFrame
-    sharding: Sharding
-    folder: str
-    up_to: int
-    byte_log_probs: list[float]
+    count = by_place(own.counts for own in entries)
+    backoff = _Backoff(model, chunk, count, *(by_place(own[name] for own in masses) for name in MASSES))
+    per_token = {
+        "n_known": (count[1][1:] > 0).astype(np.int64),
+        "base_score": np.log10((count[1][1:] + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1))),
+        "score": backoff.log_prob(model.order, np.arange(1, len(chunk.stream))),
+    }
+    sums = {name: np.add.reduceat(values, chunk.bounds[:-1]) for name, values in per_token.items()}
+    keys = {name: chunk.documents.field(name) for name in ("doc_id", "text_hash")}
+    return pa.table({**keys, "n_tokens": np.diff(chunk.bounds), **sums})
 
-    def save_counts(self, n: int) -> None:
-        """Count the n-grams, within each chunk first."""
-        sharding, highest, byte_log_probs = self.sharding, self.up_to + 2, self.byte_log_probs
-        extra = ["spelling"] if n == 1 else []
-
-        def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches, CHUNK_BYTES):
-                tokens = _Tokens.of(batch["text"])
-                keys = tokens.keys(n).take(tokens.ending(n))
-                order = rough_order(keys)
-                runs = run_bounds(keys.take(order))
-                firsts = order.take(runs[:-1])
-                spelt = {name: spelling_log_probs(batch["text"], byte_log_probs, firsts) for name in extra}
-                keys = keys.take(firsts)
-                yield from sharding.pack(keys, {"key": keys, **spelt, "count": np.diff(runs)}).to_batches()
-
-        def count_shard(rows: pa.Table) -> pa.Table:
-            spelt = {name: unpack(rows, name, np.float64) for name in extra}
-            keys, own = fold(unpack(rows, "key", np.uint64), {"count": unpack(rows, "count", np.int64)}, spelt)
-            summary = {
-                "frequencies": np.bincount(np.minimum(own["count"], highest)),
-                "tokens": own["count"].sum(),
-                "spelt": np.power(10.0, own.get("spelling", [])).sum(),
-            }
-            (packed,) = sharding.pack(keys, {"key": keys, "count": own["count"]}).to_pylist()
-            return pa.Table.from_pylist([packed | summary])
-
-        parts = self.texts.mapInArrow(count_chunks, packed_schema("key", *extra, "count"))
-        self._save(sharding.gather(parts).applyInArrow(count_shard, f"{packed_schema('key', 'count')}, {_SUMMARY}"), n)
-
-    def summary(self) -> tuple[dict[int, dict[int, int]], Row]:
-        """Per order, how many n-grams have each low count; and the ``tokens`` and ``spelt`` mass of all words."""
-        frequencies, counted = defaultdict(dict), self._saved().select("n", F.posexplode("frequencies"))
-        for n, count, grams in sorted(counted.groupBy("n", "pos").sum("col").collect()):
-            frequencies[n][count] = grams
-        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("tokens", "spelt"))
-        return frequencies, self._saved().where("n = 1").agg(*sums).first()
-
-    def save_contexts(self, n: int, discounts: list[list[float]], turn: int, turns: int) -> None:
-        """Sum up the followers of a turn's share of the contexts. They stay spread over all shards meanwhile."""
-        spark, sharding = self.texts.sparkSession, self.sharding
-
-        def list_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches, 2 * CHUNK_BYTES):
-                tokens = _Tokens.of(batch["text"])
-                places, shorter = tokens.ending(n), tokens.keys(n - 1)
-                places = places[shorter.take(places - 1).astype(np.uint16) % turns == turn]
-                grams = shorter.take(places - 1), shorter.take(places), np.ones(len(places), np.int64)
-                yield from _distinct_followers(sharding, *grams, exactly=False).to_batches()
-
-        def list_shard(rows: pa.Table) -> pa.Table:
-            grams = (unpack(rows, name, np.uint64) for name in ("context", "suffix"))
-            return _distinct_followers(sharding, *grams, unpack(rows, "count", np.int64), exactly=True)
-
-        def sum_shard(rows: pa.Table, suffixes: Columns) -> pa.Table:
-            counts = unpack(rows, "count", np.int64)
-            kept = _discounted(counts, discounts[n - 1])
-            below = _discounted(suffixes["count"], discounts[n - 2]) * (kept > 0)
-            terms = {"freed": counts - kept, "below": below}
-            keys, sums = fold(unpack(rows, "context", np.uint64), terms, {}, exactly=False)
-            return sharding.pack(keys, {"key": keys, **sums})
-
-        def sum_all(rows: pa.Table) -> pa.Table:
-            terms = {name: unpack(rows, name, np.float64) for name in _MASSES}
-            keys, sums = fold(unpack(rows, "key", np.uint64), terms, {})
-            return sharding.pack(keys, {"key": keys, **sums})
-
-        with scratch_folder(spark, "followers") as scratch:
-            listed = sharding.gather(self.texts.mapInArrow(list_chunks, _FOLLOWERS))
-            sharding.append(listed.applyInArrow(list_shard, _FOLLOWERS), scratch, _FOLLOWERS)
-            followers = sharding.read(spark, scratch, _FOLLOWERS).groupBy("shard")
-            suffixes_of, shorter = partial(unpack, name="suffix", kind=np.uint64), self._saved().where(f"n = {n - 1}")
-            schema = packed_schema("key", *_MASSES)
-            parts = sharding.look_up(followers, suffixes_of, shorter, {"count": np.int64}, sum_shard, schema)
-            self._save(sharding.gather(parts).applyInArrow(sum_all, schema), n)
-
-    def _save(self, rows: DataFrame, n: int) -> None:
-        self.sharding.append(rows.withColumn("n", F.lit(n)), self.folder, _MODEL)
-
-    def _saved(self) -> DataFrame:
-        return self.sharding.read(self.texts.sparkSession, self.folder, _MODEL)
-
-
-def _distinct_followers(
-    sharding: Sharding, contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray, exactly: bool
-) -> pa.Table:
-    parts = {"context": contexts, "suffix": suffixes}
-    return sharding.pack(*fold(chain(contexts, suffixes), {"count": counts}, parts, exactly))
-
-
-def _all_keys(order: int, chunk: pa.Table) -> np.ndarray:
-    """The keys of all lengths at all places. Those that reach into another text are 0, whatever the texts' order."""
-    tokens = _Tokens.of(chunk["text"])
-    keys = np.zeros((order, len(tokens.stream)), np.uint64)
-    keys[0] = tokens.stream
-    for n in range(2, order + 1):
-        places = tokens.ending(n)
-        keys[n - 1, places] = tokens.keys(n).take(places)
-    return keys.ravel()
-
-
-def _evaluate(model: KatzModel, chunk: pa.Table, entries: Columns) -> pa.Table:
-    tokens = _Tokens.of(chunk["text"])
-    count, freed, below = (entries[name].reshape(model.order, -1) for name in _ENTRY)
-
-    def divisor(n: int, places: np.ndarray) -> np.ndarray | int:
-        return _divisor(count[n - 2].take(places - 1), freed[n - 2].take(places - 1)) if n > 1 else model.word_total
-
-    def log_backoff(n: int, places: np.ndarray) -> np.ndarray:
-        weights, known = np.ones(len(places)), freed[n - 2].take(places - 1) + below[n - 2].take(places - 1) > 0
-        after = places[known]
-        spare = freed[n - 2].take(after - 1)
-        left = np.where(spare > 0, spare, 1) / divisor(n, after)
-        weights[known] = left / (1 - below[n - 2].take(after - 1) / divisor(n - 1, after))
-        return np.log10(weights)
 
-    def log_prob(n: int, places: np.ndarray) -> np.ndarray:
-        values = _discounted(count[n - 1].take(places), model.discounts[n - 1])
+@dataclass(frozen=True)
+class _Backoff:
+    """The recursion over a chunk's tokens. It has, by length, the count and masses of the n-gram at each place."""
+
+    model: KatzModel
+    chunk: Chunk
+    count: dict[int, np.ndarray]
+    freed: dict[int, np.ndarray]
+    below: dict[int, np.ndarray]
+
+    def log_prob(self, n: int, places: np.ndarray) -> np.ndarray:
+        """The log probability of the tokens at some places, given the ``n - 1`` tokens before each."""
+        values = _discounted(self.count[n].take(places), self.model.discounts[n - 1])
         seen = values > 0
         unseen = places[~seen]
-        values[seen] = np.log10(values[seen] / divisor(n, places[seen]))
+        values[seen] = np.log10(values[seen] / self._total(n, places[seen]))
         if n > 1:
-            values[~seen] = log_backoff(n, unseen) + log_prob(n - 1, unseen)
+            values[~seen] = self._log_weight(n, unseen) + self.log_prob(n - 1, unseen)
         else:
-            spelling = spelling_log_probs(chunk["text"], model.byte_log_probs, unseen - 1)
-            values[~seen] = model.unseen_log_factor + spelling
+            spelt = spelling_log_probs(self.chunk.spellings, self.model.byte_log_probs)
+            values[~seen] = self.model.unseen_log_factor + spelt.take(self.chunk.stream.take(unseen))
         return values
 
-    counts = count[0, 1:]
-    per_token = {
-        "n_known": (counts > 0).astype(np.int64),
-        "base_score": np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1))),
-        "score": log_prob(model.order, tokens.ending(1)),
-    }
-    sums = {name: np.add.reduceat(values, tokens.bounds[:-1]) for name, values in per_token.items()}
-    return pa.table({"doc_id": chunk["doc_id"], "n_tokens": np.diff(tokens.bounds), **sums})
+    def _total(self, n: int, places: np.ndarray) -> np.ndarray | int:
+        if n == 1:
+            return self.model.word_total
+        return _divisor(self.count[n - 1].take(places - 1), self.freed[n - 1].take(places - 1))
+
+    def _log_weight(self, n: int, places: np.ndarray) -> np.ndarray:
+        freed, below = self.freed[n - 1].take(places - 1), self.below[n - 1].take(places - 1)
+        weights, known = np.ones(len(places)), freed + below > 0
+        spare = np.where(freed > 0, freed, 1)[known] / self._total(n, places[known])
+        weights[known] = spare / (1 - below[known] / self._total(n - 1, places[known]))
+        return np.log10(weights)

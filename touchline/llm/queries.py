@@ -7,7 +7,7 @@ from touchline.llm.decontamination import find_contamination
 from touchline.llm.filter_audit import audit_text_filters
 from touchline.llm.html_text import extract_main_text
 from touchline.llm.jaccard import JaccardJoin
-from touchline.llm.katz import fit_katz, score_texts
+from touchline.llm.katz import fit_and_score
 from touchline.llm.periodic_runs import collapse_runs
 from touchline.llm.pieces import load_vocabulary, sample_segmentations
 from touchline.llm.pii import find_personal_data
@@ -101,8 +101,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
 
     def build() -> DataFrame:
-        model = fit_katz(docs.where(~is_held_out(TEXT_FOLDS)))
-        return score_texts(docs, model).select(
+        model, scores = fit_and_score(docs, training=~is_held_out(TEXT_FOLDS))
+        return scores.select(
             "doc_id",
             is_held_out(TEXT_FOLDS).alias("held_out"),
             "n_tokens",

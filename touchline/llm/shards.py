@@ -1,11 +1,11 @@
 """Tables that are too large to broadcast and have too many rows to join: columns of numbers, keyed by hashes.
 
 A *shard* is a range of 64-bit keys. A row holds, for one shard, each column's values as one compressed binary
-value, which costs far less to move than a row per key. Stored tables are bucketed by shard. So a lookup shuffles
-only the distinct keys that each task asks for and the answers, never the table, and no key can be hot.
+value, which costs far less to move than a row per key. Stored tables are bucketed. So a lookup shuffles only the
+distinct keys that each task asks for and the answers, never the table, and no key can be hot.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
@@ -13,42 +13,38 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from touchline.llm.arrays import HashIndex, bounds_of, owners, rough_order, run_bounds
+from touchline.llm.arrays import bounds_of, run_bounds
 from touchline.llm.tables import releasing_shuffles
 from touchline.session import temporary_setting
 from touchline.workspace import qualified, unique_name
 
 # Spark deals shards to buckets by hash, so a bucket takes several to come out about even.
-SHARDS_PER_BUCKET = 4
+SHARDS_PER_BUCKET = 8
 
 _PLAIN_PAGES = "compression 'none', 'parquet.enable.dictionary' false"
 
-# Columns of eight-byte numbers.
-Columns = Mapping[str, np.ndarray]
 
+def shards_of(sorted_keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that hold any of the keys, and the bounds of each one's keys."""
+    shards = (sorted_keys >> np.uint64(32)) * np.uint64(buckets * SHARDS_PER_BUCKET) >> np.uint64(32)
+    bounds = run_bounds(shards)
+    return shards[bounds[:-1]].view(np.int64), bounds
 
-def packed_schema(*names: str) -> str:
-    """The schema of rows with these columns."""
-    return ", ".join(["shard long", *(f"{name} binary" for name in names)])
 
+def pack(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
+    """Eight-byte numbers as one binary value, or as one per row of ``bounds``. No row may be empty.
 
-def unpack(rows: pa.Table | pa.RecordBatch, name: str, kind: type) -> np.ndarray:
-    """One column of some rows, end to end."""
-    return np.concatenate([np.empty(0, kind), *_decoded(rows, name, kind)])
-
-
-def _encoded(name: str, values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Keys go as their differences. These and signed integers are small, so their bytes are grouped by place.
-
-    The first byte then tells how many places there are before all that follow are zero.
+    Unsigned integers are expected to ascend, and go as their differences. These and signed ones are small, so
+    their bytes are grouped by place, and a first byte tells how many places there are before all others are zero.
     """
+    bounds = np.array([0, len(values)]) if bounds is None else bounds
     compress, parts = zstandard.ZstdCompressor(level=1).compress, list(pairwise(bounds.tolist()))
-    if name != "key" and values.dtype != np.int64:
+    if values.dtype == np.float64:
         return pa.array([compress(values[start:end].data) for start, end in parts], pa.binary())
-    if name == "key":
+    if values.dtype == np.uint64:
         values, firsts = np.diff(values, prepend=np.uint64(0)), values[bounds[:-1]]
         values[bounds[:-1]] = firsts
     width = (int(values.view(np.uint64).max(initial=1)).bit_length() + 7) // 8
@@ -56,129 +52,67 @@ def _encoded(name: str, values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.array([bytes([width]) + compress(places[:, start:end].ravel().data) for start, end in parts], pa.binary())
 
 
-def _decoded(rows: pa.Table | pa.RecordBatch, name: str, kind: type) -> Iterator[np.ndarray]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    for packed in (value.as_buffer() for value in rows[name]):
-        if name != "key" and kind != np.int64:
-            yield np.frombuffer(decompress(packed), kind)
-            continue
-        places = np.frombuffer(decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-        values = np.zeros(places.shape[1], kind)
+def unpack_ragged(column: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds that :func:`pack` was given."""
+    decompress, packed = zstandard.ZstdDecompressor().decompress, column.to_pylist()
+    if kind == np.float64:
+        rows = [decompress(row) for row in packed]
+        return np.frombuffer(b"".join(rows), kind), bounds_of([len(row) // 8 for row in rows])
+    rows = [np.frombuffer(decompress(row[1:]), np.uint8).reshape(row[0], -1) for row in packed]
+    bounds = bounds_of([places.shape[1] for places in rows])
+    values = np.zeros(bounds[-1], kind)
+    by_place = values.view(np.uint8).reshape(-1, 8).T
+    for places, (start, end) in zip(rows, pairwise(bounds.tolist()), strict=True):
         for place, own in enumerate(places):
-            values.view(np.uint8)[place::8] = own
-        yield values.cumsum() if name == "key" else values
+            by_place[place, start:end] = own
+        if kind == np.uint64:
+            values[start:end].cumsum(out=values[start:end])
+    return values, bounds
 
 
-def fold(keys: np.ndarray, sums: Columns, alike: Columns, exactly: bool = True) -> tuple[np.ndarray, Columns]:
-    """The distinct keys in order, with the ``sums`` over each, and the columns that are ``alike`` for equal keys.
+def unpack(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The values of all rows of a packed column, end to end."""
+    return unpack_ragged(column, kind)[0]
 
-    Unless ``exactly``, the order is only right to the shard and a rare key may come twice. That is much cheaper for
-    keys that do not come in sorted runs.
-    """
-    order = np.argsort(keys, kind="stable") if exactly else rough_order(keys)
-    firsts = run_bounds(keys.take(order))[:-1]
-    chosen = order.take(firsts)
-    totals = {name: np.add.reduceat(values.take(order), firsts) for name, values in sums.items()}
-    return keys.take(chosen), {name: values.take(chosen) for name, values in alike.items()} | totals
+
+def stacked(schema: pa.Schema, parts: Iterable[dict]) -> pa.Table:
+    """Sets of columns as one table. Columns that a set lacks are null."""
+    return pa.concat_tables([schema.empty_table(), *map(pa.table, parts)], promote_options="default")
 
 
 @dataclass(frozen=True)
-class Sharding:
-    """A division of all keys into the shards of so many ``buckets``."""
+class BucketedTable:
+    """A Parquet table that Spark knows to be partitioned by its ``key`` column."""
 
+    spark: SparkSession
+    folder: str
+    schema: pa.Schema
+    key: str
     buckets: int
 
-    def pack(self, sorted_keys: np.ndarray, columns: Columns) -> pa.Table:
-        """One row per shard that has any of the keys."""
-        shard = (sorted_keys >> np.uint64(32)) * np.uint64(self.buckets * SHARDS_PER_BUCKET) >> np.uint64(32)
-        bounds = run_bounds(shard)
-        packed = {name: _encoded(name, values, bounds) for name, values in columns.items()}
-        return pa.table({"shard": shard[bounds[:-1]].view(np.int64), **packed})
-
-    def gather(self, rows: DataFrame) -> GroupedData:
-        """Rows grouped by shard, in one task per bucket."""
-        return rows.repartition(self.buckets, "shard").groupBy("shard")
-
-    def append(self, rows: DataFrame, folder: str, schema: str) -> None:
-        """Add rows to a stored table, and release the shuffle files behind them. Columns that they lack are null."""
-        with self._registered(rows.sparkSession, folder, schema) as name, releasing_shuffles(rows.sparkSession):
-            rows.to(T.StructType.fromDDL(schema)).write.insertInto(name)
-
-    def read(self, spark: SparkSession, folder: str, schema: str) -> DataFrame:
-        """The rows that a stored table has now. Spark knows them to be partitioned by shard."""
-        with self._registered(spark, folder, schema) as name:
-            return spark.table(name)
-
-    def look_up(
-        self,
-        askers: GroupedData,
-        keys_of: Callable[[pa.Table], np.ndarray],
-        table: DataFrame,
-        wanted: Mapping[str, type],
-        finish: Callable[[pa.Table, Columns], pa.Table],
-        schema: str,
-    ) -> DataFrame:
-        """Let each group of ``askers``, which are grouped by one long column, look keys up in a stored table.
-
-        ``keys_of`` gives a group's keys, the same set for any order of its rows. ``finish`` gets the group and the
-        ``wanted`` columns, with their types, in the order of those keys. A column is 0 for a key that no row with
-        that column holds.
-        """
-
-        def distinct(keys: np.ndarray) -> np.ndarray:
-            ordered = np.sort(keys)
-            return ordered[run_bounds(ordered)[:-1]]
-
-        def ask(group: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-            keys = distinct(keys_of(rows))
-            questions = self.pack(keys, {"key": keys})
-            return questions.append_column("asker", pa.repeat(group[0], len(questions)))
-
-        def reply(questions: pa.Table, shard: pa.Table) -> pa.Table:
-            asked = list(_decoded(questions, "key", np.uint64))
-            found = _find(shard, np.concatenate([np.empty(0, np.uint64), *asked]), wanted)
-            columns = {name: _encoded(name, values, bounds_of(list(map(len, asked)))) for name, values in found.items()}
-            return pa.table({"shard": questions["shard"], **columns, "asker": questions["asker"]})
-
-        def resume(rows: pa.Table, replies: pa.Table) -> pa.Table:
-            keys, replies = keys_of(rows), replies.sort_by("shard")
-            places = _ranks(keys)
-            return finish(rows, {name: unpack(replies, name, kind).take(places) for name, kind in wanted.items()})
-
-        stored = table.select("shard", "key", *wanted).groupBy("shard")
-        questions = askers.applyInArrow(ask, f"{packed_schema('key')}, asker long").groupBy("shard")
-        replied = questions.cogroup(stored).applyInArrow(reply, f"{packed_schema(*wanted)}, asker long")
-        return askers.cogroup(replied.groupBy("asker")).applyInArrow(resume, schema)
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Rows in one task per bucket."""
+        return rows.repartition(self.buckets, self.key)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, and release the shuffle files behind them. Columns that they lack are null."""
+        with self._registered() as name, releasing_shuffles(self.spark):
+            rows.to(from_arrow_schema(self.schema)).write.insertInto(name)
+
+    def read(self) -> DataFrame:
+        """The rows that the table has now."""
+        with self._registered() as name:
+            return self.spark.table(name)
 
     @contextmanager
-    def _registered(self, spark: SparkSession, folder: str, schema: str) -> Iterator[str]:
+    def _registered(self) -> Iterator[str]:
         """Spark knows buckets only through its catalog. The entry is external, so the files outlive it."""
-        name, location = unique_name("shards").replace("-", "_"), qualified(spark, folder).replace("'", r"\'")
-        layout = f"USING parquet OPTIONS ({_PLAIN_PAGES}) CLUSTERED BY (shard) INTO {self.buckets} BUCKETS"
+        spark, columns = self.spark, from_arrow_schema(self.schema).toDDL()
+        name, location = unique_name("shards").replace("-", "_"), qualified(spark, self.folder).replace("'", r"\'")
+        layout = f"USING parquet OPTIONS ({_PLAIN_PAGES}) CLUSTERED BY ({self.key}) INTO {self.buckets} BUCKETS"
         with temporary_setting(spark, "spark.sql.sources.bucketing.maxBuckets", str(self.buckets)):
-            spark.sql(f"CREATE TABLE {name} ({schema}) {layout} LOCATION '{location}'")
+            spark.sql(f"CREATE TABLE {name} ({columns}) {layout} LOCATION '{location}'")
             try:
                 yield name
             finally:
                 spark.sql(f"DROP TABLE {name}")
-
-
-def _find(shard: pa.Table, keys: np.ndarray, wanted: Mapping[str, type]) -> Columns:
-    found, places = {}, {}
-    for name, kind in wanted.items():
-        holding = tuple(shard[name].is_valid().to_pylist())
-        rows = shard.select(["key", name]).drop_null()
-        if holding not in places:
-            places[holding] = HashIndex(unpack(rows, "key", np.uint64)).find(keys)
-        found[name] = np.append(unpack(rows, name, kind), kind(0)).take(places[holding])
-    return found
-
-
-def _ranks(keys: np.ndarray) -> np.ndarray:
-    """The place of each key among the distinct ones. A stable sort mends the rough order in linear time."""
-    order = rough_order(keys)
-    ordered = keys.take(order)
-    mended = np.argsort(ordered, kind="stable")
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order.take(mended)] = owners(run_bounds(ordered.take(mended)))
-    return ranks

@@ -1,46 +1,44 @@
 """A distribution over all possible words, by which a language model shares out the mass of those it never saw.
 
 A word is a string of independent bytes that ends with a space. Long and odd words are thus far less likely than
-plausible ones, and the chances of all words, the empty one included, sum to one.
+plausible ones, and the chances of all words, the empty one included, sum to one. *Spellings* are such words, end
+to end.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.llm.arrays import bounds_of, bytes_of, lower_ascii, owners, ranges, text_slices, word_spans
+from touchline.llm.arrays import lower_ascii
 
 _END = ord(" ")
 _BYTES = np.arange(256, dtype=np.uint8)
 _IN_WORDS = (lower_ascii(_BYTES) == _BYTES) & ~np.isin(_BYTES, list(b" \t\n\v\f\r"))
 
 
-def fit_spelling(texts: DataFrame) -> list[float]:
-    """Each byte's base-10 log probability in the lower-cased words of all texts, with one count added to each.
+def spelling_bounds(spellings: np.ndarray) -> np.ndarray:
+    """The bounds of each word with its space."""
+    return np.append(0, np.flatnonzero(spellings == _END) + 1)
 
-    Every text also counts as one empty word. Bytes that no word can hold get 0.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(_BYTES), np.int64)
-        for batch in text_slices(batches):
-            data, bounds = bytes_of(batch["text"])
-            counts += np.bincount(lower_ascii(data), minlength=len(_BYTES)) * _IN_WORDS
-            counts[_END] += len(word_spans(data, bounds)[0]) + len(batch)
-        yield pa.record_batch({"byte": _BYTES.astype(np.int64), "n": counts})
+def count_bytes(spellings: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """How often each byte occurs if each word is used so often."""
+    return np.bincount(spellings, uses.repeat(np.diff(spelling_bounds(spellings))), len(_BYTES)).astype(np.int64)
+
 
+def fit_spelling(counted: DataFrame) -> list[float]:
+    """Each byte's base-10 log probability by the ``byte_counts`` of all rows, with one count added to each.
+
+    Bytes that no word can hold get 0.
+    """
     totals = (_IN_WORDS | (_BYTES == _END)).astype(np.int64)
-    for byte, n in texts.select("text").mapInArrow(count, "byte long, n long").groupBy("byte").sum("n").collect():
-        totals[byte] += n
+    for byte, count in counted.select(F.posexplode("byte_counts")).groupBy("pos").sum("col").collect():
+        totals[byte] += count
     return np.log10(np.where(totals > 0, totals / totals.sum(), 1)).tolist()
 
 
-def spelling_log_probs(texts: pa.Array, byte_log_probs: Sequence[float], tokens: np.ndarray) -> np.ndarray:
-    """The log probabilities of some tokens, which are numbered over each text's words and the empty word after them."""
-    data, bounds = bytes_of(texts)
-    spans = word_spans(data, bounds)
-    starts, lengths = (np.insert(values, np.searchsorted(spans[0], bounds[1:]), 0).take(tokens) for values in spans)
-    letters = np.array(byte_log_probs).take(lower_ascii(data.take(ranges(starts, lengths))))
-    return np.bincount(owners(bounds_of(lengths)), letters, len(tokens)) + byte_log_probs[_END]
+def spelling_log_probs(spellings: np.ndarray, byte_log_probs: Sequence[float]) -> np.ndarray:
+    """The log probability of each word."""
+    return np.add.reduceat(np.array(byte_log_probs).take(spellings), spelling_bounds(spellings)[:-1])
