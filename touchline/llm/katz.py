@@ -33,7 +33,7 @@ from touchline.workspace import child, exists, read_note, write_note
 
 # A large corpus is scored in turns, each of which releases its shuffle files.
 TURN_BYTES_PER_CORE = 32 << 20
-SCORING_TURNS = 2
+SCORING_TURNS = 5
 
 _SCORES = "doc_id long, text_hash long, n_tokens long, n_known long, base_score double, score double"
 _NOTE = "_model.json"
