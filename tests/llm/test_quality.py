@@ -1,7 +1,10 @@
-"""Both quality filters: their statistics by hand or by SQL, and what they learn by held-out accuracy."""
+"""Both quality filters: their statistics by hand or by SQL, and what they learn by brute force and accuracy."""
 
+import math
 import re
 import zlib
+from functools import partial
+from itertools import pairwise
 
 import duckdb
 import numpy as np
@@ -12,11 +15,12 @@ import pytest
 from tests.comparing import assert_same_table
 from tests.llm.corpus import documents, labelled_rows, odd_rows
 from touchline.llm.boosting import Boosting, fit_trees
-from touchline.llm.decision_lists import DecisionList, learn_decision_list
+from touchline.llm.decision_lists import Condition, DecisionList, learn_decision_list
 from touchline.llm.quality_classifier import fit_quality_model, keep_good_documents, score_quality
 from touchline.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from touchline.llm.queries import quality_scores, quality_verdicts
 from touchline.llm.sql import TEXT_STATISTICS_SQL
+from touchline.llm.tables import labelled_texts
 from touchline.llm.text_features import FEATURES, character_classes, text_features
 from touchline.session import local_table
 
@@ -59,6 +63,47 @@ def test_flat_trees_learn_an_interaction_and_agree_with_a_walk_node_by_node():
     assert model.predict(features[:50]) == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
 
+def boosting_by_brute_force(features, labels, settings):
+    """Each row's log odds from trees that try every cut of every feature on the rows themselves."""
+    log_odds = np.full(len(labels), math.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+
+    def step(rows):
+        return gradient[rows].sum() / (curvature[rows].sum() + settings.ridge)
+
+    def fit(*sides):
+        return sum(gradient[rows].sum() * step(rows) for rows in sides)
+
+    def leaves(rows, depth):
+        splits = [(rows[own <= cut], rows[own > cut]) for own in features[rows].T for cut in np.unique(own)]
+        allowed = [sides for sides in splits if depth and min(map(len, sides)) >= settings.min_leaf_rows]
+        best = max(allowed, key=lambda sides: fit(*sides), default=None)
+        if best is None or fit(*best) - fit(rows) < settings.min_gain:
+            return [rows]
+        return [leaf for side in best for leaf in leaves(side, depth - 1)]
+
+    for _ in range(settings.trees):
+        chance = 1 / (1 + np.exp(-log_odds))
+        gradient, curvature = chance - labels, chance * (1 - chance)
+        for rows in leaves(np.arange(len(labels)), settings.depth):
+            log_odds[rows] -= settings.learning_rate * step(rows)
+    return log_odds
+
+
+def test_histograms_find_the_splits_of_an_exhaustive_search():
+    random = np.random.default_rng(3)
+    features = random.integers(0, 8, (600, 4)).astype(float)
+    labels = (features[:, 0] * features[:, 1] + random.normal(0, 8, 600) > 3 * features[:, 2]).astype(int)
+    settings = Boosting(trees=5, depth=3, min_leaf_rows=15, feature_share=1.0)
+    expected = 1 / (1 + np.exp(-boosting_by_brute_force(features, labels, settings)))
+    assert fit_trees(features, labels, settings).predict(features) == pytest.approx(expected)
+
+
+def test_an_id_with_both_labels_counts_as_bad(spark):
+    labels = local_table(spark, [(1, 1), (1, 0), (2, 1), (2, 7), (3, None)], LABELS)
+    found = labelled_texts(documents(spark, [(1, "a"), (2, "b"), (3, "c")]), labels, max_rows=10)
+    assert sorted(found.collect()) == [(1, "a", 0), (2, "b", 1)]
+
+
 def test_the_classifier_judges_unlabelled_and_odd_rows(spark, docs, labels):
     model = fit_quality_model(docs, labels, max_rows=150)
     scored = score_quality(docs, model).collect()
@@ -87,6 +132,46 @@ def test_covering_recovers_two_rules_from_noisy_labels():
     assert (np.any([rule.covers(statistics) for rule in learnt.rules], axis=0) == truth).mean() > 0.99
 
 
+def covering_by_brute_force(rows, least):
+    """Rules as lists of conditions, for rows of statistics and verdict, by trying every cut row by row."""
+
+    def covered(rows, conditions):
+        return [(values, bad) for values, bad in rows if all(condition.holds(values) for condition in conditions)]
+
+    def hits(rows):
+        return sum(bad for _, bad in rows)
+
+    def gain(rows, condition):
+        kept = covered(rows, [condition])
+        return hits(kept) * math.log2(hits(kept) * len(rows) / len(kept) / hits(rows)) if 2 * hits(kept) >= least else 0
+
+    def grow(rows):
+        levels = {name: sorted({values[name] for values, _ in rows}) for name in rows[0][0]}
+        cuts = [(name, sum(pair) / 2) for name in levels for pair in pairwise(levels[name])]
+        offers = [Condition(name, above, cut) for name, cut in cuts for above in (False, True)]
+        best = max(offers, key=partial(gain, rows), default=None)
+        return [best, *grow(covered(rows, [best]))] if best and gain(rows, best) > 0 else []
+
+    def net(rows, conditions):
+        return sum(1 if bad else -1 for _, bad in covered(rows, conditions))
+
+    numbered = [pair for verdict in (False, True) for pair in enumerate((row for row in rows if row[1] == verdict), 1)]
+    grown, pruning = grow([row for n, row in numbered if n % 3]), [row for n, row in numbered if not n % 3]
+    rule = max((grown[: n + 1] for n in range(len(grown))), key=partial(net, pruning), default=None)
+    if rule is None or hits(covered(rows, rule)) < least or net(rows, rule) <= 0 or net(pruning, rule) < 0:
+        return []
+    return [rule, *covering_by_brute_force([row for row in rows if not covered([row], rule)], least)]
+
+
+def test_covering_equals_an_exhaustive_search():
+    random = np.random.default_rng(4)
+    statistics = dict(zip("abc", random.integers(0, 12, (3, 900)).astype(float), strict=True))
+    rejected = (((statistics["a"] > 6) & (statistics["b"] < 5)) | (statistics["c"] > 9)) ^ (random.random(900) < 0.1)
+    rows = [({name: values[n] for name, values in statistics.items()}, bool(rejected[n])) for n in range(900)]
+    learnt = [list(rule.conditions) for rule in learn_decision_list(statistics, rejected, min_rows=20).rules]
+    assert len(learnt) >= 2 and learnt == covering_by_brute_force(rows, least=20)
+
+
 def test_learnt_rules_judge_unlabelled_rows(docs, labels):
     rules = learn_quality_rules(docs, labels)
     judged = {row.doc_id: row for row in apply_quality_rules(docs, rules).collect()}
