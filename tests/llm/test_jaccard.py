@@ -76,11 +76,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 3, 900, 901, 902, 903, 904, 905]
 
 
-def test_the_query_equals_brute_force(spark, small_folder):
+def test_the_query_equals_brute_force_and_leaves_only_its_result(spark, small_folder, own_shared_folder):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(small_folder, "documents")]
     label = smallest_reachable(dict(rows), links_by_brute_force(rows, 3, 90))
     expected = [(doc_id, len(shingles(text, 3)), label[doc_id]) for doc_id, text in rows]
     assert sorted(near_duplicate_groups(spark, small_folder).collect()) == sorted(expected)
+    assert [left.name.partition("-")[0] for left in own_shared_folder.iterdir()] == ["groups"]
 
 
 def test_an_empty_table_has_no_groups(spark):

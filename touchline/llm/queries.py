@@ -74,7 +74,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group, where documents link at a Jaccard similarity of 0.9 on three-word shingles."""
-    return JaccardJoin(read_table(spark, folder, "documents"), width=3, threshold=0.9).groups()
+    join = JaccardJoin(read_table(spark, folder, "documents"), width=3, threshold=0.9)
+    return result_only(spark, "groups", join.groups)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
