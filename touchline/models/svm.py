@@ -173,8 +173,9 @@ def _fit_by_mllib(
         grid = ParamGridBuilder().addGrid(binary.regParam, [1 / (cost * size) for cost in costs[place]]).build()
         tasks = size * N_SERIES * minutes[place] // _TASK_VALUES + 1
         examples = dense.select(array_to_vector(F.col(names[place])).alias("features"), "label").coalesce(tasks)
+        all_classes = OneVsRest(classifier=binary, parallelism=len(OUTCOMES))
         with cached(examples):
-            fits = run_together(spark, partial(OneVsRest(classifier=binary).fit, examples), grid)
+            fits = run_together(spark, partial(all_classes.fit, examples), grid)
         steps = max(model.summary().totalIterations for fit in fits for model in fit.models)
         require_convergence([minutes[place]], [steps < settings.max_passes], [steps])
         return [np.array([[model.intercept, *model.coefficients.toArray()] for model in fit.models]) for fit in fits]
