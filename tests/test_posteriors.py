@@ -5,12 +5,13 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import simulate_league
 from tests.comparing import assert_same_table, run_sql
 from touchline.models import by_minute, laplace, passes
-from touchline.models.full import ConvergenceError
+from touchline.models.full import ConvergenceError, ModelSettings, fit_minutes, width_at
 from touchline.plans import posteriors, validation
 from touchline.plans.training import train_models
 from touchline.queries import shared_sql as sql
@@ -61,6 +62,7 @@ def test_every_match_is_forecast_with_the_variance_of_the_full_model(spark, medi
 
 def test_the_saved_covariance_is_the_same_through_a_tree_of_shards(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(passes, "MOST_TASK_ROWS", 70)
+    monkeypatch.setattr(laplace, "SHARD_MATCHES", 70)
     monkeypatch.setattr(laplace, "FAN_IN", 2)
     league = simulate_league(200, minutes=2)
     rows = posteriors.train_posteriors(league.inputs(spark), str(tmp_path), minutes=[2]).sort("parameter").collect()
@@ -71,6 +73,38 @@ def test_the_saved_covariance_is_the_same_through_a_tree_of_shards(spark, tmp_pa
     np.testing.assert_allclose(saved, covariance[np.tri(36, dtype=bool)], atol=1e-5)
 
 
+@pytest.mark.parametrize(("shard_matches", "shuffles_sums"), [(200, False), (70, True)])
+def test_each_fold_gets_its_own_posterior_and_only_split_folds_shuffle_their_sums(
+    spark, monkeypatch, shard_matches, shuffles_sums
+):
+    monkeypatch.setattr(laplace, "SHARD_MATCHES", shard_matches)
+    league, settings = simulate_league(200, minutes=5), posteriors.CASE_STUDY
+    inputs, ids = league.inputs(spark), np.arange(200)
+
+    def describe(posterior):
+        means, covariance = posterior.along(np.eye(len(posterior.gradient))[-3:])
+        return {"place": [posterior.fit.fold.place], "moments": [np.append(means, covariance)]}
+
+    with passes.TrainingSet(inputs, F.expr("array(game_id % 4 = 0, false, game_id % 5 != 0)")) as folds:
+        fits = fit_minutes(folds, [5], settings)
+        found = laplace.map_posteriors(folds, fits, settings, describe, "place int, moments array<double>")
+        moments = dict(found.collect())
+    assert ("sums" in found._jdf.queryExecution().executedPlan().toString()) == shuffles_sums
+    assert set(moments) == {0, 2}
+    for place, trains in ((0, ids % 4 == 0), (2, ids % 5 != 0)):
+        counts = league.counts.cumsum(axis=1)[:, :5].reshape(200, -1)
+        x = np.hstack([counts, brute_force.standardise(league.strengths, trains)])[trains]
+        mode, covariance = brute_force.Posterior(x, league.outcomes[trains], brute_force.full_covariance(5)).mode()
+        np.testing.assert_allclose(moments[place], np.append(mode[77:80], covariance[77:80, 77:80]), atol=1e-5)
+
+
+@pytest.mark.parametrize("minute", [1, 2, 7])
+def test_the_banded_prior_precision_is_that_of_the_prior_drag(minute):
+    settings, width = ModelSettings(weight_variance=0.3, correlation=0.6, strength_variance=4), width_at(minute)
+    expected = settings.prior_drag(np.eye(width), np.full(width, minute))
+    np.testing.assert_allclose(settings.prior_precision(minute), expected)
+
+
 def test_covariances_are_copied_once_per_shard_however_many_blocks_it_has(spark, tmp_path, monkeypatch):
     inputs, arrivals = simulate_league(1_200, minutes=2).inputs(spark), spark.sparkContext.accumulator(0)
     posteriors.train_posteriors(inputs, str(tmp_path), minutes=[1, 2])

@@ -115,10 +115,30 @@ class QuasiNewtonAscent(Ascent):
 def inverse_factor(matrix: np.ndarray) -> np.ndarray:
     """The lower-triangular R for which R'R inverts a positive definite matrix.
 
-    A leading block of R does the same for the matrix's leading block. A trace of extra weight on the
-    diagonal keeps the factor computable when one match has counts that dwarf all others.
+    A leading block of R does the same for the matrix's leading block. Only the lower triangle is read.
     """
-    return _invert_lower(np.linalg.cholesky(matrix + np.diag(np.diag(matrix) * 1e-12)))
+    return _invert_lower(_cholesky(matrix))
+
+
+def whiten(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The matrix's :func:`inverse_factor` times a few columns, without forming that factor."""
+    return _solve_lower(_cholesky(matrix), columns)
+
+
+def _cholesky(matrix: np.ndarray) -> np.ndarray:
+    """A trace of extra weight on the diagonal keeps the factor computable when one match's counts dwarf all others."""
+    steadied = matrix.copy()
+    np.fill_diagonal(steadied, matrix.diagonal() * (1 + 1e-12))
+    return np.linalg.cholesky(steadied)
+
+
+def _solve_lower(lower: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Forward substitution by halves, which NumPy lacks."""
+    half = len(lower) // 2
+    if half < 32:
+        return np.linalg.solve(lower, columns)
+    first = _solve_lower(lower[:half, :half], columns[:half])
+    return np.vstack([first, _solve_lower(lower[half:, half:], columns[half:] - lower[half:, :half] @ first)])
 
 
 def _invert_lower(lower: np.ndarray) -> np.ndarray:

@@ -110,7 +110,19 @@ class ModelSettings:
 
     def prior_precision(self, minute: int) -> np.ndarray:
         """The prior precision matrix of one minute's model."""
-        return self.prior_drag(np.eye(width_at(minute)), np.full(width_at(minute), minute))
+        return self.add_prior_precision(np.zeros((width_at(minute), width_at(minute))))
+
+    def add_prior_precision(self, matrix: np.ndarray) -> np.ndarray:
+        """Add, in place, the prior precision of the model of the matrix's width. It fills only three diagonals."""
+        leading, later = np.split(np.arange(len(matrix)), [width_at(1)])
+        earlier = later - N_SERIES
+        precisions = [band_precision(self.cutoff_deviation), 1 / self.strength_variance, 1 / self.weight_variance]
+        matrix[leading, leading] += np.repeat(precisions, [2, 2, N_SERIES])
+        matrix[later, later] += 1 / self.step_variance
+        matrix[earlier, earlier] += self.correlation**2 / self.step_variance
+        matrix[earlier, later] -= self.correlation / self.step_variance
+        matrix[later, earlier] -= self.correlation / self.step_variance
+        return matrix
 
 
 @dataclass(frozen=True)
@@ -224,10 +236,10 @@ def preconditioner(training: TrainingSet, folds: Sequence[Fold], minutes: np.nda
 
     def information(fold: Fold | None) -> np.ndarray:
         def kernel(block: pa.RecordBatch) -> list[np.ndarray]:
-            design = with_intercept(features_of(fold.members(block) if fold else block, fold or largest, through))
+            design = with_intercept(features_of(block, fold or largest, through))
             return [design.T @ design]
 
-        product = np.pad(training.sum(kernel)[0], (1, 0))
+        product = np.pad((training.sum_fold(fold, kernel) if fold else training.sum(kernel))[0], (1, 0))
         product[0, 0] = product[1, 1]
         return product * (TYPICAL_INFORMATION / settings.noise_variance)
 

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +31,8 @@ FEWEST_TASK_ROWS = 750
 MOST_TASK_ROWS = 200_000
 
 
-def _add_up(terms: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
+def add_up(terms: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """The sums, place by place, of several lists of arrays."""
     totals = []
     for term in terms:
         if totals:
@@ -49,12 +49,12 @@ def _emit(totals: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 def _merge(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
-    return _add_up(pickle.loads(sums.as_buffer()) for batch in batches for sums in batch["sums"])
+    return add_up(pickle.loads(sums.as_buffer()) for batch in batches for sums in batch["sums"])
 
 
 def sum_blocks(table: DataFrame, kernel: Kernel, partitions: int, block_rows: int = BLOCK_ROWS) -> list[np.ndarray]:
     """Sum the arrays that ``kernel`` gives for each block of a table; an empty list if it has no rows."""
-    sums = table.mapInArrow(lambda batches: _emit(_add_up(map(kernel, blocks(batches, block_rows)))), "sums binary")
+    sums = table.mapInArrow(lambda batches: _emit(add_up(map(kernel, blocks(batches, block_rows)))), "sums binary")
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)
         sums = sums.repartition(partitions).mapInArrow(lambda batches: _emit(_merge(batches)), "sums binary")
@@ -75,10 +75,6 @@ class Fold:
         """The number of matches."""
         return sum(self.outcome_counts)
 
-    def members(self, block: pa.RecordBatch) -> pa.RecordBatch:
-        """The fold's own matches among some rows of a training set."""
-        return block.filter(pc.list_element(block["trains"], self.place))
-
 
 def describe_folds(inputs: DataFrame, trains: Column | None = None) -> list[Fold]:
     """The folds that have matches. ``trains`` has one flag per fold; by default all matches form one.
@@ -130,3 +126,8 @@ class TrainingSet:
     def sum(self, kernel: Kernel, block_rows: int = BLOCK_ROWS) -> list[np.ndarray]:
         """One pass: the sums of the kernel's arrays over all training matches."""
         return sum_blocks(self.rows, kernel, self.partitions, block_rows)
+
+    def sum_fold(self, fold: Fold, kernel: Kernel) -> list[np.ndarray]:
+        """A pass over one fold's matches, in that fold's share of the tasks."""
+        partitions = math.ceil(self.partitions * fold.size / self.size)
+        return sum_blocks(self.rows.where(F.col("trains")[fold.place]).coalesce(partitions), kernel, partitions)
