@@ -4,12 +4,14 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.brute_force import read_rows
 from tests.llm.corpus import documents, odd_rows, prose
+from touchline.llm import repeats
 from touchline.llm.queries import repeated_passages
 from touchline.llm.repeats import remove_repeats
 from touchline.llm.suffix_array import common_prefixes, smaller_than_successor, suffix_array
@@ -63,5 +65,25 @@ def test_the_query_equals_brute_force(spark, medium_folder):
     )
 
 
+def test_segments_whose_hashes_collide_are_not_cut(spark, monkeypatch):
+    segments = repeats._segments
+
+    def colliding(*arguments):
+        for batch in segments(*arguments):
+            same = pa.array([0] * len(batch), pa.int64())
+            yield batch.drop_columns(["anchor", "content"]).append_column("anchor", same).append_column("content", same)
+
+    monkeypatch.setattr(repeats, "_segments", colliding)
+    found = remove_repeats(documents(spark, [(1, "abcdefg"), (2, "hijklmn"), (3, "opqrstu")]), window=7)
+    assert [row.removed for row in found.collect()] == [[], [], []]
+
+
+def test_of_different_texts_under_one_id_one_keeps_their_passage_and_only_spans_stay_behind(spark, own_shared_folder):
+    passage = prose(900, 2)
+    found = remove_repeats(documents(spark, [(1, f"<{passage}>"), (1, f"[{passage}]"), (2, passage)])).collect()
+    assert sorted((row.doc_id, len(row.kept)) for row in found) == [(1, 2), (1, len(passage.encode()) + 2), (2, 0)]
+    assert [left.name.partition("-")[0] for left in own_shared_folder.iterdir()] == ["repeats"]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

@@ -4,9 +4,14 @@ One suffix array over the corpus would not fit a task, so windows are dealt to s
 smallest hash of any short string within them (a minimizer). Equal windows have equal anchors and always meet.
 Neighbouring windows with one anchor travel together as a *segment*.
 
-Before any text is shuffled, segments whose anchor occurs once are left out, and identical segments (by anchor and
-a 64-bit hash) are folded into their first copy. The suffix arrays then settle which windows the different
-segments of an anchor share. An anchor with too many of them for a shard is split by anchoring on longer strings.
+Hashes only choose what is sorted; every cut rests on bytes that a suffix array found equal. Before any text is
+shuffled, segments whose anchor occurs once are left out, and the others are folded into *classes* by anchor and a
+64-bit hash. Two kinds of shard then decide:
+
+- The first and the last member of a class are sorted together, and all later members take the last one's verdict.
+  Neighbouring classes of the same two documents travel as one *stretch*, so a long copy is sorted only once.
+- The first members of an anchor's classes, its *rivals*, are sorted together to find the windows that they share.
+  An anchor with too many of them for a shard is split by anchoring on longer strings.
 """
 
 from collections.abc import Iterator
@@ -14,7 +19,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import (
@@ -32,7 +37,7 @@ from touchline.llm.arrays import (
     text_slices,
 )
 from touchline.llm.suffix_array import common_prefixes, suffix_array
-from touchline.llm.tables import join_back, materialize, parallelism, texts_of
+from touchline.llm.tables import join_back, materialize, parallelism, result_only, texts_of
 
 SHARD_SEGMENTS = 8192
 
@@ -42,6 +47,12 @@ _PIECE = [*_DOCUMENT, "offset"]
 _LAST_RANK = 2**63 - 1
 _CACHE_BYTES = 1 << 16
 
+# The segments of a stretch start within so many windows' length.
+_STRETCH_WINDOWS = 20
+
+_CLASS = ["anchor", "content"]
+_SPANS = "rank long, text_hash long, start int, end int"
+
 
 def remove_repeats(docs: DataFrame, window: int = 100, shard_segments: int = SHARD_SEGMENTS) -> DataFrame:
     """Cut out each UTF-8 byte that lies in a string of ``window`` bytes that also starts earlier in the input.
@@ -51,8 +62,8 @@ def remove_repeats(docs: DataFrame, window: int = 100, shard_segments: int = SHA
     the other bytes. A cut may fall inside a character, so ``kept`` is binary.
 
     A null text is empty, and a text shorter than the window stays whole. Rows without an id come last. Different
-    texts under one id are ordered by their hash. Repeated rows are one document, and each gets its result. Other
-    columns are ignored, and an empty table gives an empty result.
+    texts under one id are ordered by their hash. Repeated rows are one document, and each gets its result. The
+    segments of a very long text go to many shards. Other columns are ignored, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("window must be positive")
@@ -62,42 +73,96 @@ def remove_repeats(docs: DataFrame, window: int = 100, shard_segments: int = SHA
         F.xxhash64("text").alias("text_hash"),
         F.col("text").cast("binary").alias("text"),
     )
+    spans = result_only(docs.sparkSession, "repeats", partial(_repeated_spans, texts, window, shard_segments))
+    marked = texts.join(spans, _DOCUMENT, "left").select("doc_id", "text", "spans")
+    schema = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
+    return marked.mapInArrow(_cut_out, schema)
+
+
+def _repeated_spans(texts: DataFrame, window: int, shard_segments: int) -> DataFrame:
+    """The ``spans`` to cut, which may overlap, of each document that has any."""
     pieces, found = texts.select(*_DOCUMENT, F.lit(0).alias("offset"), "text"), []
+    shard_bytes, size = shard_segments * window, F.length("text")
     for anchor_bytes in sorted({window // 3 or 1, window - window // 8, window}):
-        copies, rivals = _fold_segments(pieces, window, anchor_bytes)
-        crowded = (F.col("rivals") > shard_segments) & F.lit(anchor_bytes < window)
-        fitting, left_over = rivals.agg(F.count_if(~crowded), F.count_if(crowded)).first()
-        shard = F.pmod(F.xxhash64("anchor"), F.lit(max(parallelism(docs), fitting // shard_segments + 1)))
-        shards = rivals.where(~crowded).select(shard.alias("shard"), *_PIECE, "text").groupBy("shard")
-        schema = "rank long, text_hash long, start int, end int"
-        found += [copies, shards.applyInArrow(lambda segments: _later_windows(segments, window), schema)]
+        segments, classes = _fold_segments(pieces, window, anchor_bytes)
+        places = _rivals(classes).unionByName(_stretches(classes, window), allowMissingColumns=True)
+        excerpts = _excerpts(pieces, places)
+        is_stretch = F.isnull("rivals")
+        crowded = ~is_stretch & (F.col("rivals") > shard_segments) & F.lit(anchor_bytes < window)
+        kinds = is_stretch, ~is_stretch & ~crowded, crowded
+        stretch_bytes, rival_bytes, left_over = excerpts.agg(*(F.sum(F.when(kind, size)) for kind in kinds)).first()
+        stretches, rivals, pieces = map(excerpts.where, kinds)
+
+        found.append(_confirmed_copies(segments, _shards(stretches, stretch_bytes, shard_bytes), window))
+        shards = _shards(rivals.drop("claims"), rival_bytes, shard_bytes)
+        found.append(shards.applyInArrow(lambda shard: _later_spans(shard, window), _SPANS))
         if not left_over:
             break
-        pieces = rivals.where(crowded).select(*_PIECE, "text")
-    span = F.struct("start", "end")
-    spans = reduce(DataFrame.union, found).groupBy(_DOCUMENT).agg(F.collect_list(span).alias("spans"))
-    marked = texts.join(spans, _DOCUMENT, "left").select("doc_id", "text", "spans")
-    schema = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
-    return marked.mapInArrow(_cut_out, schema)
+        pieces = pieces.select(*_PIECE, "text")
+    spans = F.collect_set(F.struct("start", "end")).alias("spans")
+    return reduce(DataFrame.union, found).groupBy(_DOCUMENT).agg(spans)
 
 
 def _fold_segments(pieces: DataFrame, window: int, anchor_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The spans of later copies of a segment, and the text of first copies that share their anchor with ``rivals``."""
+    """The segments whose anchor recurs, and their classes with the ``first`` and any other ``last`` member."""
     schema = "rank long, text_hash long, offset int, start int, length int, anchor long, content long"
     segments = pieces.mapInArrow(partial(_segments, window, anchor_bytes), schema)
     recurring = segments.groupBy("anchor").count().where("count > 1").select("anchor")
     segments = materialize(join_back(segments, recurring, "anchor"), "segments")
-    first = F.min(F.struct(*_DOCUMENT, "start", "length", "offset")).alias("first")
-    firsts = materialize(segments.groupBy("anchor", "content").agg(first).select("anchor", "first.*"), "first-segments")
+    place = F.struct(*_DOCUMENT, "start", "offset")
+    classes = segments.groupBy(*_CLASS, "length").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    return segments, materialize(classes.withColumn("last", F.nullif("last", "first")), "classes")
 
-    copies = segments.join(firsts, [*_DOCUMENT, "start"], "left_anti")
-    copies = copies.select(*_DOCUMENT, "start", (F.col("start") + F.col("length")).alias("end")).distinct()
-    contested = firsts.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
-    wanted = F.collect_list(F.struct("anchor", "rivals", "start", "length")).alias("wanted")
-    requests = join_back(firsts, contested, "anchor").groupBy(_PIECE).agg(wanted)
-    cut = "transform(wanted, w -> struct(w.anchor, w.rivals, w.start, substring(text, w.start - offset + 1, w.length)))"
-    rivals = pieces.join(requests, _PIECE).dropDuplicates(_PIECE).select(*_DOCUMENT, F.inline(F.expr(cut)))
-    return copies, materialize(rivals.toDF(*_DOCUMENT, "anchor", "rivals", "offset", "text"), "rival-segments")
+
+def _rivals(classes: DataFrame) -> DataFrame:
+    """The places of the first members that share their anchor, with the number of its ``rivals``."""
+    contested = classes.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
+    return join_back(classes.select("anchor", "first.*", "length"), contested, "anchor")
+
+
+def _stretches(classes: DataFrame, window: int) -> DataFrame:
+    """The places of both sides of each stretch, under one ``anchor``. The later side ``claims`` to copy its classes."""
+
+    def piece_of(member: str) -> Column:
+        return F.col(member).dropFields("start").alias(f"{member}_piece")
+
+    start = F.col("last.start")
+    shift, part = (start - F.col("first.start")).alias("shift"), F.floor(start / (_STRETCH_WINDOWS * window))
+    pairs = classes.where("last IS NOT NULL").groupBy(piece_of("first"), piece_of("last"), shift, part)
+    stretches = pairs.agg(
+        F.min(start).alias("start"),
+        (F.max(start + F.col("length")) - F.min(start)).alias("length"),
+        F.collect_list(F.struct(*_CLASS, "first", start, "length")).alias("claims"),
+    )
+    sides = stretches.selectExpr(
+        "xxhash64(first_piece, last_piece, shift, start) AS anchor",
+        "length",
+        "stack(2, first_piece, start - shift, NULL, last_piece, start, claims) AS (piece, start, claims)",
+    )
+    return sides.select("anchor", "piece.*", "start", "length", "claims")
+
+
+def _excerpts(pieces: DataFrame, places: DataFrame) -> DataFrame:
+    """The places as pieces of their own, with their text. A piece is sent once, however many places lie in it."""
+    wanted = F.collect_list(F.struct("anchor", "rivals", "claims", "start", "length")).alias("wanted")
+    excerpt = "struct(w.anchor, w.rivals, w.claims, w.start, substring(text, w.start - offset + 1, w.length))"
+    requested = pieces.join(places.groupBy(_PIECE).agg(wanted), _PIECE).dropDuplicates(_PIECE)
+    excerpts = requested.select(*_DOCUMENT, F.inline(F.expr(f"transform(wanted, w -> {excerpt})")))
+    return materialize(excerpts.toDF(*_DOCUMENT, "anchor", "rivals", "claims", "offset", "text"), "excerpts")
+
+
+def _shards(excerpts: DataFrame, total_bytes: int | None, shard_bytes: int) -> GroupedData:
+    shards = max(parallelism(excerpts), (total_bytes or 0) // shard_bytes + 1)
+    dealt = excerpts.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+    return dealt.drop("anchor", "rivals").groupBy("shard")
+
+
+def _confirmed_copies(segments: DataFrame, stretches: GroupedData, window: int) -> DataFrame:
+    """The spans of all members but the first, in the classes whose last member a suffix array shows to be a copy."""
+    schema = "anchor long, content long, first struct<rank: long, text_hash: long, start: int, offset: int>"
+    confirmed = stretches.applyInArrow(lambda shard: _true_claims(shard, window), schema)
+    copies = segments.join(confirmed, _CLASS).where(F.struct(*_DOCUMENT, "start", "offset") != F.col("first"))
+    return copies.select(*_DOCUMENT, "start", (F.col("start") + F.col("length")).alias("end"))
 
 
 def _segments(window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,16 +214,38 @@ def _slide(values: np.ndarray, width: int, wanted: int, combine) -> np.ndarray:
     return values
 
 
-def _later_windows(segments: pa.Table, window: int) -> pa.Table:
-    """The spans of a shard's windows that equal an earlier one. The shard is laid out in corpus order."""
-    segments = segments.sort_by([(name, "ascending") for name in _PIECE])
-    data, bounds = bytes_of(segments["text"])
-    whole = np.zeros(len(data), bool)
-    whole[ranges(bounds[:-1], np.diff(bounds) - window + 1)] = True
+def _later_windows(shard: pa.Table, window: int) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The shard in corpus order, the bounds of its texts, and where in them a window equals an earlier one.
+
+    Excerpts may overlap, so windows are told apart by their position in the corpus and not in the shard.
+    """
+    shard = shard.sort_by([(name, "ascending") for name in _PIECE])
+    data, bounds = bytes_of(shard["text"])
+    documents = owners(np.union1d(*(run_bounds(shard[name].to_numpy()) for name in _DOCUMENT)))
+    positions, counts = np.full(len(data), -1), np.diff(bounds) - window + 1
+    positions[ranges(bounds[:-1], counts)] = ranges(documents << 32 | shard["offset"].to_numpy(), counts)
     suffixes = suffix_array(data, window)
-    suffixes = suffixes[whole[suffixes]]
+    suffixes = suffixes[(positions >= 0)[suffixes]]
     runs = np.append(np.flatnonzero(common_prefixes(data, suffixes, window) < window), len(suffixes))
-    later = suffixes[suffixes > np.repeat(np.minimum.reduceat(suffixes, runs[:-1]), np.diff(runs))]
+    positions = positions[suffixes]
+    return shard, bounds, suffixes[positions > np.repeat(np.minimum.reduceat(positions, runs[:-1]), np.diff(runs))]
+
+
+def _true_claims(stretches: pa.Table, window: int) -> pa.Table:
+    """The classes of a shard in whose last member every window equals an earlier one."""
+    stretches, bounds, later = _later_windows(stretches, window)
+    lists = stretches["claims"].combine_chunks()
+    claims = pa.Table.from_struct_array(lists.flatten())
+    shift = np.repeat(bounds[:-1] - stretches["offset"].to_numpy(), lists.value_lengths().fill_null(0).to_numpy())
+    starts, counts = claims["start"].to_numpy() + shift, claims["length"].to_numpy() - window + 1
+    later.sort()
+    is_copy = later.searchsorted(starts + counts) - later.searchsorted(starts) == counts
+    return claims.select([*_CLASS, "first"]).filter(is_copy)
+
+
+def _later_spans(segments: pa.Table, window: int) -> pa.Table:
+    """The spans of a shard's windows that equal an earlier one."""
+    segments, bounds, later = _later_windows(segments, window)
     # Shifting by the row keeps the spans of neighbouring segments from touching.
     shifted = later + np.searchsorted(bounds, later, "right") - 1
     starts, ends = merge_spans(shifted, shifted + window)

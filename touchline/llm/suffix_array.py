@@ -65,7 +65,8 @@ def _sort_directly(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.nda
     while len(tied) and done < depth:
         step = min((63 - int(run[-1]).bit_length()) // 8, depth - done)
         keys = run << np.uint64(8 * step) | blocks[suffixes[tied] + done] >> np.uint64(64 - 8 * step)
-        order = np.argsort(keys)
+        # After two rounds the keys are nearly in order, which the stable sort exploits.
+        order = np.argsort(keys, stable=done > 8)
         suffixes[tied] = suffixes[tied[order]]
         sizes = np.diff(run_bounds(keys[order]))
         tied, sizes = tied[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
