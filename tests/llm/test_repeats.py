@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,15 @@ def test_suffixes_are_in_order_with_their_common_prefixes(text, depth):
     assert common_prefixes(data, order, depth)[1:].tolist() == shared
 
 
+def test_a_long_text_of_copies_is_in_order_with_its_common_prefixes():
+    text = "".join(prose(120, 1)[start:] + prose(5, start) for start in range(0, 90, 13)).encode()
+    order = suffix_array(np.frombuffer(text, np.uint8), 100)
+    keys = [text[i : i + 100].ljust(100, b"\0") for i in order]
+    assert sorted(order) == list(range(len(text))) and keys == sorted(keys)
+    shared = [len(commonprefix(pair)) for pair in pairwise(keys)]
+    assert common_prefixes(np.frombuffer(text, np.uint8), order, 100)[1:].tolist() == shared
+
+
 def removal_by_brute_force(rows, window):
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):

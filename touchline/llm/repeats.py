@@ -19,7 +19,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import (
@@ -47,6 +47,9 @@ _PIECE = [*_DOCUMENT, "offset"]
 _LAST_RANK = 2**63 - 1
 _CACHE_BYTES = 1 << 16
 
+# The segments among which a task itself looks for equal anchors: about 20 MB of them.
+_LOT_SEGMENTS = 500_000
+
 # The segments of a stretch start within so many windows' length.
 _STRETCH_WINDOWS = 20
 
@@ -105,10 +108,13 @@ def _repeated_spans(texts: DataFrame, window: int, shard_segments: int) -> DataF
 
 def _fold_segments(pieces: DataFrame, window: int, anchor_bytes: int) -> tuple[DataFrame, DataFrame]:
     """The segments whose anchor recurs, and their classes with the ``first`` and any other ``last`` member."""
-    schema = "rank long, text_hash long, offset int, start int, length int, anchor long, content long"
-    segments = pieces.mapInArrow(partial(_segments, window, anchor_bytes), schema)
-    recurring = segments.groupBy("anchor").count().where("count > 1").select("anchor")
-    segments = materialize(join_back(segments, recurring, "anchor"), "segments")
+    schema = "rank long, text_hash long, offset int, start int, length int, anchor long, content long, turn int"
+    cut = partial(_segments, window, anchor_bytes)
+    segments = pieces.mapInArrow(lambda batches: map(_with_turns, _in_lots(cut(batches))), schema)
+    # Every lot that has an anchor shows it in the first turn. However common it is, a turn gets one row of each lot.
+    same_turn = Window.partitionBy("anchor", F.greatest("turn", F.lit(1)))
+    recurs = (F.col("turn") > 0) | (F.count("*").over(same_turn) > 1)
+    segments = materialize(segments.withColumn("recurs", recurs).where("recurs").drop("turn", "recurs"), "segments")
     place = F.struct(*_DOCUMENT, "start", "offset")
     classes = segments.groupBy(*_CLASS, "length").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     return segments, materialize(classes.withColumn("last", F.nullif("last", "first")), "classes")
@@ -193,6 +199,27 @@ def _segments(window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch])
         yield pa.record_batch([*origin.columns, *columns], [*_PIECE, "start", "length", "anchor", "content"])
 
 
+def _in_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lot, size = [], 0
+    for batch in batches:
+        lot.append(batch)
+        size += len(batch)
+        if size >= _LOT_SEGMENTS:
+            yield pa.concat_batches(lot)
+            lot, size = [], 0
+    if size:
+        yield pa.concat_batches(lot)
+
+
+def _with_turns(segments: pa.RecordBatch) -> pa.RecordBatch:
+    """Number from 1 the segments of a lot that share an anchor. One that is alone with its anchor has ``turn`` 0."""
+    anchors = segments["anchor"].to_numpy()
+    order, turns = np.argsort(anchors), np.empty(len(anchors), np.int32)
+    sizes = np.diff(run_bounds(anchors[order]))
+    turns[order] = ranges(sizes > 1, sizes)
+    return segments.append_column("turn", pa.array(turns))
+
+
 def _anchors(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of the ``anchor_bytes`` from each position on, and the smallest such hash within each window."""
     hashes, anchors = (np.empty(len(data) - width + 1, np.uint64) for width in (anchor_bytes, window))

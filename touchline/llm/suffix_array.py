@@ -3,10 +3,16 @@
 Suffixes are ordered by their first ``depth`` bytes, with zeros behind the end of the text.
 """
 
+from itertools import count
+
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from touchline.llm.arrays import bounds_of, eight_bytes, ranges, run_bounds
 
+# The suffixes whose first bytes are compared at once, which fits a processor's cache.
+_AT_ONCE = 1_024
+
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """The start of every suffix, in order.
@@ -48,19 +54,21 @@ def smaller_than_successor(data: np.ndarray) -> np.ndarray:
 
 def common_prefixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
     """How many of its first ``depth`` bytes each listed suffix shares with the one before; 0 for the first."""
-    blocks = eight_bytes(data, padding=depth)
-    shared = np.zeros(len(suffixes), np.int64)
-    equal = np.arange(1, len(suffixes))
-    for done in range(0, depth, 8):
-        difference = blocks[suffixes[equal] + done] ^ blocks[suffixes[equal - 1] + done]
-        shared[equal] += np.bitwise_count(~difference & (difference - np.uint64(1))) // 8
-        equal = equal[difference == 0]
-    return np.minimum(shared, depth)
+    heads, shared = sliding_window_view(np.pad(data, (0, depth + 1)), depth + 1), np.zeros(len(suffixes), np.int64)
+    for start in range(1, len(suffixes), _AT_ONCE):
+        rows = heads[suffixes[start - 1 : start + _AT_ONCE]]
+        differs = rows[1:] != rows[:-1]
+        differs[:, depth] = True
+        shared[start : start + _AT_ONCE] = differs.argmax(axis=1)
+    return shared
 
 
 def _sort_directly(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
-    """Radix sort from the left. A key packs the number of a tied run with as many further bytes as fit beside it."""
-    blocks = eight_bytes(data, ">", padding=depth)
+    """Radix sort from the left. A key packs the number of a tied run with as many further bytes as fit beside it.
+
+    Copies stay tied to the end, so every third round lets go of the runs that are equal over the whole depth.
+    """
+    blocks, rounds = eight_bytes(data, ">", padding=depth), count(1)
     tied, run, done = np.arange(len(suffixes)), np.zeros(len(suffixes), np.uint64), 0
     while len(tied) and done < depth:
         step = min((63 - int(run[-1]).bit_length()) // 8, depth - done)
@@ -68,7 +76,12 @@ def _sort_directly(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.nda
         # After two rounds the keys are nearly in order, which the stable sort exploits.
         order = np.argsort(keys, stable=done > 8)
         suffixes[tied] = suffixes[tied[order]]
-        sizes = np.diff(run_bounds(keys[order]))
-        tied, sizes = tied[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+        bounds = run_bounds(keys[order])
+        may_differ = np.ones(len(tied), bool)
+        if next(rounds) % 3 == 0:
+            may_differ = common_prefixes(data, suffixes[tied], depth) < depth
+        may_differ[bounds[:-1]] = False
+        unsettled, sizes = np.logical_or.reduceat(may_differ, bounds[:-1]), np.diff(bounds)
+        tied, sizes = tied[np.repeat(unsettled, sizes)], sizes[unsettled]
         run, done = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes), done + step
     return suffixes
