@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import read_rows
 from tests.llm.corpus import documents, odd_rows, words
@@ -68,6 +69,39 @@ def test_groups_and_pairs_equal_brute_force(spark, width, percent, block_shingle
     assert dict(join.link_counts().collect()) == {key: sum(key in pair for pair in links) for key, _ in rows}
 
 
+class WatchedJoin(JaccardJoin):
+    """Notes the number of sets in every tile that it compares."""
+
+    tile_sizes = ()
+
+    def _filled(self, tiles, *tile_keys):
+        filled = super()._filled(tiles, *tile_keys)
+        self.tile_sizes += tuple(row.sets for row in filled.agg(F.count("*").alias("sets")).collect())
+        return filled
+
+
+def test_chained_pages_cost_linear_work_and_lose_no_link(spark):
+    line = [f"w{number}" for number in range(3_100)]
+    starts = [*range(0, 3_000, 10), 501, 1_502, 2_505]
+    rows = [(doc_id, " ".join(line[start : start + 60])) for doc_id, start in enumerate(starts)]
+    links = links_by_brute_force(rows, 5, 80)
+    join = WatchedJoin(documents(spark, rows), block_shingles=3_000)
+    found = {row.doc_id: row.component_id for row in join.groups().collect()}
+    assert len(links) == 4 and found == smallest_reachable(dict(rows), links)
+    # The pages fill 51 blocks. If all of those met, every page would be in 50 tiles.
+    assert sum(join.tile_sizes) < 8 * len(rows)
+
+
+def test_a_crowd_with_a_few_strays_is_spread_over_small_tiles(spark):
+    text = words(200, 5)
+    rows = [(member, " ".join([*text, f"m{member}"])) for member in range(900)]
+    rows += [(900 + stray, " ".join([*text[: 165 + stray], *words(20, 6)])) for stray in range(3)]
+    join = WatchedJoin(documents(spark, rows))
+    found = {row.doc_id: row.component_id for row in join.groups().collect()}
+    assert found == dict.fromkeys(range(900), 0) | dict.fromkeys(range(900, 903), 900)
+    assert max(join.tile_sizes) < len(rows) / 4
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = " ".join(words(200, 3))
     docs = documents(spark, [(7, text), (3, f"{text} more"), (9, text.upper()[:9] + text[9:]), *odd_rows(100)])

@@ -6,6 +6,8 @@
    such shingles form a *neighbourhood*, and no link crosses neighbourhoods.
 4. A neighbourhood is cut into bands of set size, and a band into blocks of bounded weight. One or two blocks
    make a *tile*, which one task compares by bitmaps and then exactly (:mod:`touchline.llm.jaccard_tiles`).
+5. Templates can chain unlike sets into one vast neighbourhood. Where that saves work, its band is split into
+   overlapping *circles*: the sets that have a rarest shingle of one holder. Only the blocks of a circle meet.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit hashes. Nothing else is approximate.
 """
@@ -30,11 +32,15 @@ BLOCK_SHINGLES = 1_000_000
 LIGHTEST_SET = 500
 BAND_RATIO = 2.0
 
+# A block that is copied only a few times gains nothing by its size, so it holds about this many sets.
+SMALL_BLOCK_SETS = 64
+
 # The share of all hashes that is searched for a set's own shingles exceeds the share that it needs by this much.
 # It only decides how many sets reach the exact count.
 PROBE_SLACK = 0.15
 
 _CELL = ["neighbourhood", "band"]
+_CIRCLE = [*_CELL, "is_split", "holder"]
 _DETAILS = {"fingerprint": "binary", "probes": "array<long>", "shingles": "array<long>"}
 
 
@@ -44,7 +50,8 @@ class JaccardJoin:
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text of fewer than ``width``
     words is one shingle. A null or blank text has the empty set and links with nothing, and neither does a row
     without an id. Repeated rows count once. Different texts under one id each get a row and share a group.
-    Columns other than ``doc_id`` and ``text`` are ignored, and an empty table gives empty results.
+    A very long text is one set, which may fill a block. Columns other than ``doc_id`` and ``text`` are ignored,
+    and an empty table gives empty results.
     """
 
     def __init__(self, docs: DataFrame, width: int = 5, threshold: float = 0.8, block_shingles: int = BLOCK_SHINGLES):
@@ -66,18 +73,18 @@ class JaccardJoin:
         """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that a document can reach by links.
 
         Each block first meets only the next one and its band's smallest id, the likely original, which connects a
-        crowd of near copies in linear time. Then whatever lies outside a band's largest group meets all blocks, so
-        that no connection is missed.
+        crowd of near copies in linear time. Then whatever lies outside a circle's largest group meets all its blocks,
+        so that no connection is missed.
         """
         blocks = self._blocks
         position = F.expr("explode(IF(doc_id = hub, sequence(0, blocks), sequence(block - 1, block)))")
         chained = blocks.withColumns({"group": F.col("doc_id"), "tile": position})
         links = self._connect(chained.where("tile BETWEEN 0 AND greatest(blocks - 2, 0)"), "tile")
         found = connected_components(links.union(self.members.select("doc_id", "representative")))
-        crowded = blocks.where("blocks > 2").drop("block", "blocks")
+        crowded = blocks.where("blocks > 2")
         if not crowded.isEmpty():
-            tiles = self._tiles_outside_largest_group(_with_component(crowded, found, "group"))
-            found = connected_components(self._connect(tiles, "low", "high").union(found))
+            tiles = self._tiles_between_groups(_with_component(crowded, found, "group")).where("low < high")
+            found = connected_components(self._connect(tiles, "holder", "low", "high").union(found))
         return _with_component(self.members.select("doc_id", "n_shingles"), found, "component_id")
 
     def pairs(self) -> DataFrame:
@@ -86,9 +93,10 @@ class JaccardJoin:
         A crowd of near copies has quadratically many links. :meth:`groups` does not form them.
         """
         threshold = self._threshold
-        tiles = self._filled(_meeting(self._blocks, F.sequence(F.lit(0), F.col("blocks") - 1)), "low", "high")
+        tiles = self._tiles_between_groups(self._blocks.withColumn("group", F.col("doc_id")))
+        tiles = self._filled(tiles, "holder", "low", "high")
         schema = "left_id long, right_id long, shared long, total long"
-        links = tiles.applyInArrow(lambda rows: Tile.of(rows, threshold).all_links(), schema)
+        links = tiles.applyInArrow(lambda rows: Tile.of(rows, threshold).all_links(), schema).distinct()
         return links.where("left_id != right_id").selectExpr("left_id", "right_id", "shared / total AS jaccard")
 
     def link_counts(self) -> DataFrame:
@@ -119,8 +127,9 @@ class JaccardJoin:
         texts = self._texts.join(wanted, "doc_id", "left_semi").distinct()
         return materialize(self._describe(texts, "shingles").join(wanted, ["doc_id", "set_id"]), "shingles")
 
-    def _neighbours(self) -> DataFrame:
-        """The neighbourhood of every set that has one of its rarest shingles in common with another."""
+    @cached_property
+    def _holders(self) -> DataFrame:
+        """Each ``set_id`` with the ``holder`` of each of its rarest shared shingles. Linked sets share one."""
         needed = self._least_overlap().alias("needed")
         held = self._sets.select("set_id", needed, F.explode("shingles").alias("shingle"))
         shared = held.join(materialize(_uses(held).where("uses > 1"), "shared-shingles"), "shingle")
@@ -128,7 +137,11 @@ class JaccardJoin:
         # Shingles that tie in it have the same holder, so their own order does not matter.
         place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("uses"), "holder"))
         rarest = shared.withColumn("place", place).where("place >= needed")
-        found = connected_components(rarest.select("set_id", "holder"))
+        return materialize(rarest.select("set_id", "holder").distinct(), "holders")
+
+    def _neighbours(self) -> DataFrame:
+        """The neighbourhood of every set that has one of its rarest shingles in common with another."""
+        found = connected_components(self._holders)
         found = found.union(found.select("component", "component").distinct()).toDF("set_id", "neighbourhood")
         return self._sets.drop("shingles").join(found, "set_id")
 
@@ -140,26 +153,47 @@ class JaccardJoin:
         banded = banded.withColumns(
             {"at_home": F.col("band") == home, "weight": F.greatest("n_shingles", F.lit(LIGHTEST_SET))}
         )
-        hub = F.min("doc_id").alias("hub")
-        cells = banded.groupBy(_CELL).agg(self._blocks_for(F.sum("weight")).alias("blocks"), hub)
+        blocks = F.greatest(self._blocks_for(F.sum("weight")), F.ceil(F.count("*") / SMALL_BLOCK_SETS))
+        cells = banded.groupBy(_CELL).agg(blocks.alias("blocks"), F.min("doc_id").alias("hub"))
         return materialize(join_back(banded, cells, _CELL).withColumn("block", F.pmod("set_id", "blocks")), "blocks")
 
     def _blocks_for(self, weight: Column) -> Column:
         return F.ceil(weight / self._block_shingles)
 
-    def _tiles_outside_largest_group(self, sets: DataFrame) -> DataFrame:
-        """Tiles that cover all pairs of a band, but for those within its largest group."""
-        weights = sets.groupBy(*_CELL, "group").agg(F.sum("weight").alias("weight"))
-        cells = weights.groupBy(_CELL).agg(
-            F.max(F.struct("weight", "group"))["group"].alias("largest"),
-            self._blocks_for(F.max("weight")).alias("inner"),
-            self._blocks_for(F.sum("weight") - F.max("weight")).alias("outer"),
-        )
+    def _tiles_between_groups(self, sets: DataFrame) -> DataFrame:
+        """Tiles of a ``low`` and a ``high`` block that cover a circle's pairs, but for those in its largest group."""
+        sets = sets.drop("block", "blocks", "hub")
+        whole = sets.withColumns({"is_split": F.lit(False), "holder": F.col("neighbourhood")})
+        split = sets.join(self._holders, "set_id").withColumn("is_split", F.lit(True))
+        members = materialize(whole.unionByName(split), "circles")
+
         inside, inner, outer = F.col("group") == F.col("largest"), F.col("inner"), F.col("outer")
         block = F.when(inside, outer + F.pmod("set_id", inner)).otherwise(F.pmod("set_id", outer))
         partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-        blocks = join_back(sets, cells.where(outer > 0), _CELL).withColumn("block", block)
-        return _meeting(blocks, partners).where("low < high")
+        met = join_back(members, self._cheapest_circles(members), _CIRCLE).withColumn("block", block)
+        met = met.withColumn("partner", F.explode(partners))
+        return met.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+
+    def _cheapest_circles(self, members: DataFrame) -> DataFrame:
+        """Each circle of several groups, with the ``inner`` blocks of its ``largest`` and the ``outer`` of the rest.
+
+        A band is one circle or is split, whichever copies fewer shingles to tiles. Either way, all links are found.
+        Inner blocks are no heavier than the rest that they meet, so a crowd with a few strays goes to many tasks.
+        """
+        weights = members.groupBy(*_CIRCLE, "group").agg(F.sum("weight").alias("weight"))
+        circles = weights.groupBy(_CIRCLE).agg(
+            F.max(F.struct("weight", "group"))["group"].alias("largest"),
+            F.max("weight").cast("double").alias("inside"),
+            (F.sum("weight") - F.max("weight")).cast("double").alias("outside"),
+        )
+        inside, outside = F.col("inside"), F.col("outside")
+        light_blocks = F.floor(inside / F.greatest(outside, F.lit(SMALL_BLOCK_SETS * LIGHTEST_SET)))
+        inner, outer = F.greatest(self._blocks_for(inside), light_blocks), self._blocks_for(outside)
+        circles = materialize(circles.where(outside > 0).withColumns({"inner": inner, "outer": outer}), "circle-sizes")
+        copied = outside * (F.col("inner") + F.col("outer")) + inside * F.col("outer")
+        saved = F.sum(F.when(F.col("is_split"), -copied).otherwise(copied))
+        chosen = circles.groupBy(_CELL).agg((saved > 0).alias("is_split"))
+        return join_back(circles, chosen, [*_CELL, "is_split"]).drop("inside", "outside")
 
     def _filled(self, tiles: DataFrame, *tile_keys: str) -> GroupedData:
         """Tiles with the shingles of their sets, which travel in no earlier shuffle."""
@@ -214,12 +248,6 @@ def _uses(held: DataFrame) -> DataFrame:
     return held.groupBy("shingle").agg(F.count("*").alias("uses"), F.min("set_id").alias("holder"))
 
 
-def _meeting(blocks: DataFrame, partners: Column) -> DataFrame:
-    """Each set once for every partner block, with the tile's blocks as ``low`` and ``high``."""
-    met = blocks.withColumn("partner", F.explode(partners))
-    return met.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-
-
 def _with_component(table: DataFrame, components: DataFrame, name: str) -> DataFrame:
     joined = table.join(components.toDF("doc_id", name), "doc_id", "left")
     return joined.withColumn(name, F.coalesce(name, "doc_id"))
