@@ -3,21 +3,18 @@
 Each minute has one classifier per class against the rest. Every cost of a grid is fitted on part of the training
 matches and scored on the others, and the most accurate is then fitted on all of them.
 
-The linear classifier is MLlib's. The Gaussian kernel is approximated by random Fourier features (Rahimi and Recht,
-2007), so that no match is ever compared with another. Those are too wide to store, so tasks derive them from the
-sparse matches, and all classifiers, with the squared hinge loss, are fitted in the same passes.
+The Gaussian kernel is approximated by random Fourier features (Rahimi and Recht, 2007), so that no match is ever
+compared with another. Those and the linear features are both too wide to store, so tasks derive them from the sparse
+matches, a block at a time, and all classifiers, with the squared hinge loss, are fitted in the same passes.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import compress, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC, OneVsRest
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +26,8 @@ from touchline.models.passes import TrainingSet, sum_blocks
 from touchline.models.probit import with_intercept
 from touchline.operators.splits import DEFAULT_SEED, validation_flag
 from touchline.schemas import checked_minutes
-from touchline.session import cached, local_table, run_together
-from touchline.vocabulary import LOSS, OUTCOMES, STRENGTHS
-from touchline.workspace import cut_lineage
+from touchline.session import local_table
+from touchline.vocabulary import OUTCOMES, STRENGTHS
 
 # Turns a block of matches into one feature matrix per minute.
 Basis = Callable[[pa.RecordBatch], list[np.ndarray]]
@@ -41,22 +37,18 @@ Solver = Callable[[DataFrame, list[Sequence[float]]], list[list[np.ndarray]]]
 
 SEARCH_SCHEMA = "minute int, cost double, validation_accuracy double, chosen boolean"
 
-# The dense values of a task that MLlib fits on: 32 MB.
-_TASK_VALUES = 1 << 22
-
 
 @dataclass(frozen=True)
 class SvmSettings:
     """The costs of margin violations to choose from, the share of training matches that validates them, and when a
     fit stops; ``gamma`` and ``fourier_features`` concern the Gaussian kernel only.
 
-    Features are scaled to a mean squared length of 1, and the kernel is ``exp(-gamma * distance ** 2)``. A linear
-    fit stops on MLlib's ``linear_tolerance``. For the kernel, ``tolerance`` is a share of the loss without weights.
+    Features are scaled to a mean squared length of 1, and the kernel is ``exp(-gamma * distance ** 2)``.
+    ``tolerance`` is a share of the loss without weights.
     """
 
     costs: tuple[float, ...] = (0.1, 0.5, 2.5)
     validation_share: float = 0.2
-    linear_tolerance: float = 1e-2
     tolerance: float = 1e-5
     max_passes: int = 1_000
     gamma: float = 0.25
@@ -69,11 +61,11 @@ def linear_svm(
 ) -> tuple[DataFrame, DataFrame]:
     """``inputs`` with ``minute, predicted_outcome``, one row per minute, and the search for the cost.
 
-    Each of MLlib's fits makes its own passes, so the grid is searched at the middle minute, for all minutes.
+    The grid is searched at the middle minute, for all minutes.
     """
     minutes = checked_minutes(minutes)
     basis = _standardised(training, minutes)
-    solver = partial(_fit_by_mllib, minutes, basis, settings)
+    solver = partial(_fit_in_shared_passes, minutes, basis, settings, training.partitions)
     return _tune(training, inputs, dict.fromkeys(minutes, minutes[len(minutes) // 2]), basis, solver, settings)
 
 
@@ -155,34 +147,10 @@ def _tune(
 
 
 def _classes(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The class with the widest margin. MLlib's own model would pick it by a Python call per row."""
+    """The class with the widest margin."""
     return np.array(OUTCOMES)[(features @ weights[:, 1:].T + weights[:, 0]).argmax(axis=1)]
 
 
-def _fit_by_mllib(
-    minutes: list[int], basis: Basis, settings: SvmSettings, matches: DataFrame, costs: list[Sequence[float]]
-) -> list[list[np.ndarray]]:
-    spark, size, names = matches.sparkSession, matches.count(), [f"x{minute}" for minute in minutes]
-    dense = with_arrays(matches, names, lambda block: dict(zip(names, basis(block), strict=True)))
-    dense = cut_lineage(dense.select(*names, (F.col("outcome") - LOSS).cast("double").alias("label")))
-
-    def fit_minute(place: int) -> list[np.ndarray]:
-        if not costs[place]:
-            return []
-        binary = LinearSVC(maxIter=settings.max_passes, tol=settings.linear_tolerance, standardization=False)
-        grid = ParamGridBuilder().addGrid(binary.regParam, [1 / (cost * size) for cost in costs[place]]).build()
-        tasks = size * N_SERIES * minutes[place] // _TASK_VALUES + 1
-        examples = dense.select(array_to_vector(F.col(names[place])).alias("features"), "label").coalesce(tasks)
-        all_classes = OneVsRest(classifier=binary, parallelism=len(OUTCOMES))
-        with cached(examples):
-            fits = run_together(spark, partial(all_classes.fit, examples), grid)
-        steps = max(model.summary().totalIterations for fit in fits for model in fit.models)
-        require_convergence([minutes[place]], [steps < settings.max_passes], [steps])
-        return [np.array([[model.intercept, *model.coefficients.toArray()] for model in fit.models]) for fit in fits]
-
-    return run_together(spark, fit_minute, range(len(minutes)))
-
-
 def _fit_in_shared_passes(
     minutes: list[int],
     basis: Basis,
@@ -192,8 +160,13 @@ def _fit_in_shared_passes(
     costs: list[Sequence[float]],
 ) -> list[list[np.ndarray]]:
     trials, classes = [(place, cost) for place, own in enumerate(costs) for cost in own], np.array(OUTCOMES)
-    products = sum_blocks(matches, lambda block: [x.T @ x for x in map(with_intercept, basis(block))], partitions)
-    widths, size = [len(own) for own in products], products[0][0, 0]
+    fitted = [place for place, own in enumerate(costs) if own]
+
+    def cross_products(block: pa.RecordBatch) -> list[np.ndarray]:
+        return [x.T @ x for x in map(with_intercept, compress(basis(block), costs))]
+
+    products = dict(zip(fitted, sum_blocks(matches, cross_products, partitions), strict=True))
+    widths, size = {place: len(own) for place, own in products.items()}, products[fitted[0]][0, 0]
     factors = [inverse_factor(np.eye(widths[place]) / cost + 2 * products[place]) for place, cost in trials]
     all_places, all_costs = (np.repeat(column, len(classes)) for column in zip(*trials, strict=True))
 
@@ -203,7 +176,7 @@ def _fit_in_shared_passes(
         def kernel(block: pa.RecordBatch) -> list[np.ndarray]:
             signs = np.where(values_of(block, "outcome")[:, None] == positives, 1.0, -1.0)
             loss, pull = np.zeros(len(points)), np.zeros_like(points)
-            for place, features in enumerate(basis(block)):
+            for place, features in zip(fitted, compress(basis(block), costs), strict=True):
                 own, width = places == place, widths[place]
                 shortfall = np.maximum(1 - signs[:, own] * (features @ points[own, 1:width].T + points[own, 0]), 0)
                 force = 2 * shortfall * signs[:, own]
@@ -221,8 +194,10 @@ def _fit_in_shared_passes(
             result[own, : len(factor)] = vectors[own, : len(factor)] @ factor.T @ factor
         return result
 
-    start = np.zeros((len(all_places), max(widths)))
+    start = np.zeros((len(all_places), max(widths.values())))
     fit = QuasiNewtonAscent(objective, start, settings.tolerance * size, precondition).run(settings.max_passes)
     require_convergence(np.array(minutes)[all_places], fit.converged, fit.passes)
-    by_minute = (fit.point[all_places == place, :width] for place, width in enumerate(widths))
-    return [np.split(points, len(points) // len(classes)) for points in by_minute]
+    weights = [[] for _ in costs]
+    for (place, _), points in zip(trials, np.split(fit.point, len(trials)), strict=True):
+        weights[place].append(points[:, : widths[place]])
+    return weights
