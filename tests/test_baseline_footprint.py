@@ -3,7 +3,7 @@
 import pytest
 
 from tests.builders import simulate_league
-from touchline.models import svm
+from touchline.models import forest, svm
 from touchline.models.passes import TrainingSet
 
 
@@ -22,3 +22,21 @@ def test_the_linear_svm_stores_no_dense_copy_of_the_matches(inputs, monkeypatch)
         classes, _ = svm.linear_svm(matches, inputs, [2, 4, 6])
     assert classes.count() == 3 * 600
     assert classes.where("minute = 6 AND predicted_outcome = outcome").count() > 0.8 * 600
+
+
+def test_forests_that_would_not_fit_side_by_side_are_grown_in_turn(inputs, monkeypatch):
+    fit, running, crowds = forest.RandomForestClassifier.fit, [], []
+
+    def watched(classifier, examples):
+        running.append(classifier)
+        crowds.append(len(running))
+        try:
+            return fit(classifier, examples)
+        finally:
+            running.remove(classifier)
+
+    monkeypatch.setattr(forest.RandomForestClassifier, "fit", watched)
+    monkeypatch.setattr(forest, "CORE_VALUES", 1)
+    with TrainingSet(inputs) as matches:
+        _, search = forest.random_forest(matches, inputs, [1, 2], forest.ForestSettings(trees=2, max_depths=(1,)))
+    assert search.count() == 4 and max(crowds) == 1

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import product
 
+from pyspark import StorageLevel
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -14,17 +15,21 @@ from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import likeliest_outcome
 from touchline.models.features import vectors_at_minutes
+from touchline.models.inputs import N_SERIES
 from touchline.models.passes import TrainingSet
 from touchline.operators.scoring import mean_error
 from touchline.operators.splits import DEFAULT_SEED, validation_flag
 from touchline.schemas import checked_minutes
-from touchline.session import cached, local_table, run_together
+from touchline.session import JOBS_AT_ONCE, cached, local_table, run_together
 from touchline.vocabulary import LOSS, OUTCOMES, PROBABILITIES
 
 log = logging.getLogger(__name__)
 
 SEARCH_SCHEMA = "minute int, feature_share double, max_depth int, validation_brier double, chosen boolean"
 
+# Every running fit keeps its own binned copy of all features. Fits run side by side up to 256 MB of those per core.
+CORE_VALUES = 1 << 26
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -51,6 +56,7 @@ def random_forest(
     label = (F.col("outcome") - LOSS).cast("double")
     label_facts = {"ml_attr": {"type": "nominal", "num_vals": len(OUTCOMES)}}
     validates = validation_flag(training.rows, settings.validation_share, settings.seed)
+    fits_at_once = max(CORE_VALUES * spark.sparkContext.defaultParallelism // (fold.size * N_SERIES * minutes[-1]), 1)
 
     def vectors(matches: DataFrame, minute: int) -> DataFrame:
         rows = vectors_at_minutes(matches, [minute], fold, ["x"])
@@ -76,15 +82,17 @@ def random_forest(
             F.col("outcome").alias("true_outcome"),
             validates.alias("validates"),
         )
-        with cached(examples):
-            scores = run_together(spark, partial(validate, examples), grid)
+        # Running counts repeat, so they compress well, but only at a level that keeps them serialised.
+        with cached(examples, StorageLevel.MEMORY_AND_DISK):
+            scores = run_together(spark, partial(validate, examples), grid, fits_at_once)
             best = scores.index(min(scores))
             forest = grow(examples, *grid[best])
         log.info("minute %d: the settings %s scored %s, so %s is chosen", minute, grid, scores, grid[best])
         search = [(minute, *grid[place], scores[place], place == best) for place in range(len(grid))]
         return _chances(forest, vectors(inputs, minute)), search
 
-    forecasts, searches = zip(*run_together(spark, tune, minutes), strict=True)
+    minutes_at_once = max(fits_at_once // len(grid), 1)
+    forecasts, searches = zip(*run_together(spark, tune, minutes, min(minutes_at_once, JOBS_AT_ONCE)), strict=True)
     return (
         reduce(DataFrame.unionByName, forecasts).withColumn("predicted_outcome", likeliest_outcome()),
         local_table(spark, [row for search in searches for row in search], SEARCH_SCHEMA),
