@@ -12,7 +12,7 @@ from tests.builders import KICK_OFF, event, one_match_setup, write_table
 from tests.comparing import assert_same_table, rows_of
 from touchline.operators.layout import combine_in_tasks
 from touchline.session import temporary_setting
-from touchline.streaming.clocks import MatchClock
+from touchline.streaming.clocks import CLOCK_GROUPS, MatchClock, clock_readings
 from touchline.streaming.counts import match_lookup
 from touchline.streaming.forecasts import ForecastTicker, LiveForecast, strength_lookup
 
@@ -129,3 +129,22 @@ def test_a_hot_key_leaves_each_task_as_one_row(spark):
     combined = combine_in_tasks(rows, ["key"], {"n": "sum", "id": "max"})
     assert rows_of(combined.where("key IS NULL")) == [(None, 15_000, 44_997), (None, 15_000, 89_997)]
     assert combine_in_tasks(rows, ["id"], {"n": "sum"}).groupBy().sum("n").first()[0] == 90_000
+
+
+def test_matches_that_share_a_state_keep_their_own_clocks(spark, setup, tmp_path):
+    early, late, inbox, checkpoint = 1, 1 + CLOCK_GROUPS * 2**50, tmp_path / "inbox", str(tmp_path / "checkpoint")
+
+    def readings(*sightings):
+        times = (dict.fromkeys(("event_time", "received_at"), KICK_OFF + timedelta(minutes=at)) for *_, at in sightings)
+        rows = [event(game, "corner", 10, minute, **at) for (game, minute, _), at in zip(sightings, times, strict=True)]
+        write_table(inbox / f"{sightings[-1][-1]}.parquet", "incidents", rows)
+        feed, found = spark.readStream.schema(ForecastTicker.schema).parquet(str(inbox)), {}
+        writer = clock_readings(feed, timedelta(0), timedelta(minutes=40)).writeStream.trigger(availableNow=True)
+        writer = writer.foreachBatch(lambda batch, _: found.update(batch.collect()))
+        writer.start(checkpointLocation=checkpoint).awaitTermination()
+        return found
+
+    assert readings((early, 45, 44.5), (late, 3, 62.5)) == {early: 44, late: 2}
+    assert spark.read.format("statestore").load(checkpoint).count() == 1
+    assert readings((late, 10, 69.5)) == {late: 9}
+    assert readings((None, None, 90)) == {early: 90, late: 29}

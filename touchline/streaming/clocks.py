@@ -2,8 +2,12 @@
 
 The feed has no whistles, so a match's clock is told by its events. It is five numbers, and exists only while the
 match is open: the state grows with the matches in play, never with those of the past.
+
+Handing one state to Python and back costs milliseconds, far more than moving a clock. So matches share their states,
+and the number of hand-overs in a batch is bounded however many matches it brings or closes.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass
 from datetime import timedelta
@@ -22,7 +26,11 @@ _MINUTE = timedelta(minutes=1) // _MILLISECOND
 # Extra time and its stoppage end before this minute. An event that claims a later one only shows that play goes on.
 _LATEST_MINUTE = 150
 
-_STATE = "last_heard long, opened_at long, opened_minute int, reached_minute int, reached_at long"
+# A state's key is the remainder of its matches' ids by this number. A prime also spreads ids that rise in round steps.
+CLOCK_GROUPS = 509
+
+_CLOCK = "last_heard long, opened_at long, opened_minute int, reached_minute int, reached_at long"
+_STATE = f"clocks array<struct<match_id long, due long, {_CLOCK}>>"
 _READINGS = "game_id long, ended int"
 
 
@@ -85,31 +93,41 @@ def clock_readings(feed: DataFrame, allowed_delay: timedelta, quiet_after: timed
     quiet = quiet_after // _MILLISECOND
 
     def advance(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        clock, now = MatchClock(*(state.getOption or ())), state.getCurrentWatermarkMs()
-        columns = ([frame[name].tolist() for name in ("minute", "first", "last")] for frame in frames)
-        clock.hear(sighting for own in columns for sighting in zip(*own, strict=True))
-        if clock.last_heard + quiet <= now:
-            ended = MATCH_MINUTES
-            state.remove()
-        else:
-            ended = clock.ended_by(now)
-            state.update(astuple(clock))
+        now, (stored,) = state.getCurrentWatermarkMs(), state.getOption or ([],)
+        clocks = {match_id: rest for match_id, *rest in stored}
+        heard = defaultdict(list, {match_id: [] for match_id, due, *_ in stored if due <= now})
+        for frame in frames:
+            ids, *columns = (frame[name].tolist() for name in ("match_id", "minute", "first", "last"))
+            for match_id, sighting in zip(ids, zip(*columns, strict=True), strict=True):
+                heard[match_id].append(sighting)
+        ended = dict.fromkeys(heard, MATCH_MINUTES)
+        for match_id, own in heard.items():
+            clock = MatchClock(*clocks.pop(match_id, ())[1:])
+            clock.hear(own)
+            if clock.last_heard + quiet > now:
+                ended[match_id] = clock.ended_by(now)
+                clocks[match_id] = min(filter(None, (clock.next_end(now), clock.last_heard + quiet))), *astuple(clock)
+        if clocks:
+            state.update(([(match_id, *rest) for match_id, rest in clocks.items()],))
             # A timeout fires only once the watermark is strictly past it.
-            state.setTimeoutTimestamp(min(filter(None, (clock.next_end(now), clock.last_heard + quiet))) - 1)
-        game_id, is_heartbeat = key
-        if not is_heartbeat:
-            yield pd.DataFrame({"game_id": [game_id], "ended": [ended]})
+            state.setTimeoutTimestamp(min(due for due, *_ in clocks.values()) - 1)
+        else:
+            state.remove()
+        _, is_heartbeat = key
+        if ended and not is_heartbeat:
+            yield pd.DataFrame({"game_id": list(ended), "ended": list(ended.values())})
 
     happened = F.greatest(F.unix_millis(F.least("event_time", "received_at")), F.lit(0))
     minute = F.when(F.col("elapsed").between(1, _LATEST_MINUTE), F.col("elapsed").cast("int")).otherwise(0)
     # A null among the ids would make pandas round them all to doubles.
-    match = {"game_id": F.zeroifnull("game_id"), "is_heartbeat": F.isnull("game_id")}
-    sightings = feed.withColumns({**match, "minute": minute, "first": happened, "last": happened})
-    combined = combine_in_tasks(sightings, [*match, "minute"], {"first": "min", "last": "max"})
+    match = F.zeroifnull("game_id")
+    group = {"game_id": F.pmod(match, F.lit(CLOCK_GROUPS)), "is_heartbeat": F.isnull("game_id")}
+    sightings = feed.withColumns({**group, "match_id": match, "minute": minute, "first": happened, "last": happened})
+    combined = combine_in_tasks(sightings, [*group, "match_id", "minute"], {"first": "min", "last": "max"})
     # Spark withholds rows behind the watermark from the clock. Marking each with the time until which it keeps its
     # match open limits that to rows whose match would close at once anyway.
     marked = combined.withColumn("open_until", F.timestamp_millis(F.col("last") + quiet))
     watermarked = marked.withWatermark("open_until", f"{quiet + allowed_delay // _MILLISECOND} milliseconds")
-    return watermarked.groupBy(*match).applyInPandasWithState(
+    return watermarked.groupBy(*group).applyInPandasWithState(
         advance, _READINGS, _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )

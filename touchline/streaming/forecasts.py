@@ -1,11 +1,10 @@
 """Live forecasts from the event feed: tables that are always current, and an append-only ticker.
 
 Each batch is first merged with the stored counts. Only the matches that need it are then forecast, by the same
-code as in batch, so the two always agree. All writes of a batch rest on earlier batches alone, so they run side
-by side, and a stop between them does no harm.
+code as in batch, so the two always agree. All writes of a batch rest on earlier batches alone, so a stop between
+them does no harm. The counts are written last, since writing to their folder drops the cache of the merged counts.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -65,9 +64,6 @@ class _Forecaster(StreamJob):
         forecasts = forecast(inputs.withColumns(scores), self.models)
         return forecasts.withColumns({name: F.element_at(name, F.col("minute")) for name in scores})
 
-    def _write_together(self, number: int, *writes: tuple[Callable[[DataFrame, int], None], DataFrame]) -> None:
-        run_together(self.spark, lambda write: write[0](write[1], number), writes)
-
 
 class LiveForecast(_Forecaster):
     """A table with the current forecast of every match and minute, given the events so far.
@@ -81,7 +77,8 @@ class LiveForecast(_Forecaster):
         with cached(self.counts.merged(fresh, number, scope)) as series:
             changed = self._inputs(series, number, scope).where("changed_from IS NOT NULL")
             revised = self._forecasts(changed, scope).where("is_new OR minute >= changed_from")
-            self._write_together(number, (self.counts.save, series), (self.table.write, revised))
+            self.table.write(revised, number)
+            self.counts.save(series, number)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -159,8 +156,9 @@ class ForecastTicker(_Forecaster):
             entries = self._forecasts(due, scope).where("minute BETWEEN least(issued + 1, changed_from) AND published")
             kind = F.when(F.col("minute") > F.col("issued"), "forecast").otherwise("revision")
             entries = entries.withColumns({"kind": kind, "closed": F.col("published") == MATCH_MINUTES})
-            writes = (self.counts.save, series), (self.table.write, entries), (self.progress.write, progress)
-            self._write_together(number, *writes)
+            writes = (self.table, entries), (self.progress, progress)
+            run_together(self.spark, lambda write: write[0].write(write[1], number), writes)
+            self.counts.save(series, number)
 
     def _progress(self, ticks: DataFrame, number: int, scope: IdScope) -> DataFrame:
         """Each match's minutes ``issued`` before the batch, and ``published`` after it.
