@@ -145,3 +145,18 @@ def test_intervals_are_the_same_in_shards_of_any_size(spark, odd_folder, monkeyp
     in_one_shard = credible_intervals(inputs, models, draws).toArrow()
     monkeypatch.setattr(by_minute, "SHARD_MATCHES", 3)
     assert_same_table(credible_intervals(inputs, models, draws).toArrow(), in_one_shard)
+
+
+def test_a_newton_pass_collects_one_triangle_however_many_tasks_it_has(spark, monkeypatch):
+    inputs, collected = LEAGUE.inputs(spark), []
+    collect = type(inputs).toArrow
+
+    def watched(table):
+        collected.append(collect(table))
+        return collected[-1]
+
+    monkeypatch.setattr(passes, "MOST_TASK_ROWS", 200)
+    monkeypatch.setattr(type(inputs), "toArrow", watched)
+    with TrainingSet(inputs) as matches:
+        assert matches.partitions == 2 and full.event_effects(matches).count() == 1_440
+    assert collected and max(sums.nbytes for sums in collected) < 0.51 * 8 * full.width_at(90) ** 2

@@ -65,7 +65,7 @@ def linear_svm(
     """
     minutes = checked_minutes(minutes)
     basis = _standardised(training, minutes)
-    solver = partial(_fit_in_shared_passes, minutes, basis, settings, training.partitions)
+    solver = partial(_fit_in_shared_passes, minutes, basis, N_SERIES * minutes[-1], settings, training.partitions)
     return _tune(training, inputs, dict.fromkeys(minutes, minutes[len(minutes) // 2]), basis, solver, settings)
 
 
@@ -86,7 +86,7 @@ def radial_svm(
         angles = (x.astype(np.float32) @ frequencies.value[: x.shape[1]] + phases for x in standardised(block))
         return [np.sqrt(2 / size) * np.cos(angle) for angle in angles]
 
-    solver = partial(_fit_in_shared_passes, minutes, fourier, settings, training.partitions)
+    solver = partial(_fit_in_shared_passes, minutes, fourier, size, settings, training.partitions)
     return _tune(training, inputs, {minute: minute for minute in minutes}, fourier, solver, settings)
 
 
@@ -154,6 +154,7 @@ def _classes(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def _fit_in_shared_passes(
     minutes: list[int],
     basis: Basis,
+    widest: int,
     settings: SvmSettings,
     partitions: int,
     matches: DataFrame,
@@ -165,7 +166,8 @@ def _fit_in_shared_passes(
     def cross_products(block: pa.RecordBatch) -> list[np.ndarray]:
         return [x.T @ x for x in map(with_intercept, compress(basis(block), costs))]
 
-    products = dict(zip(fitted, sum_blocks(matches, cross_products, partitions), strict=True))
+    sums = sum_blocks(matches, cross_products, partitions, values=len(fitted) * widest**2)
+    products = dict(zip(fitted, sums, strict=True))
     widths, size = {place: len(own) for place, own in products.items()}, products[fitted[0]][0, 0]
     factors = [inverse_factor(np.eye(widths[place]) / cost + 2 * products[place]) for place, cost in trials]
     all_places, all_costs = (np.repeat(column, len(classes)) for column in zip(*trials, strict=True))
