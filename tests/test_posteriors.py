@@ -200,3 +200,13 @@ def test_both_team_models_are_judged_on_all_matches_at_each_quarter_hour(spark,
     n = Sample(odd_folder).finished.sum()
     models = ("strength", "team_effects")
     assert sorted(row[:3] for row in found) == [(model, at, n) for model in models for at in (15, 30, 45, 60, 75)]
+
+
+def test_no_task_of_a_small_fold_reads_the_matches_of_all_folds(spark, monkeypatch):
+    monkeypatch.setattr(passes, "MOST_TASK_ROWS", 50)
+    inputs = simulate_league(200, minutes=2).inputs(spark)
+    with passes.TrainingSet(inputs, F.expr("array(game_id % 5 = 0, game_id % 5 != 0)")) as folds:
+        monkeypatch.setattr(passes, "sum_blocks", lambda table, *arguments, **options: table)
+        members = folds.sum_fold(folds.folds[0], None)
+        assert (folds.partitions, members.rdd.getNumPartitions(), members.count()) == (4, 1, 40)
+        assert "Coalesce" not in members._jdf.queryExecution().executedPlan().toString()
