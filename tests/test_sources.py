@@ -183,3 +183,12 @@ def test_a_half_written_batch_is_hidden_from_its_repetition_and_replaced_by_it(s
     for _ in range(2):
         stored.write(local_table(spark, rows, "key int"), 0)
     assert rows_of(stored.read()) == rows
+
+
+@pytest.mark.parametrize(("column", "records"), [("goal", 10_001), ("type", 500_001)])
+def test_a_large_partition_is_written_as_files_that_several_tasks_can_read(spark, tmp_path, column, records):
+    table = spark.range(0, records, numPartitions=1).selectExpr("id", f"'two\\nlines' AS {column}")
+    assert write_csv(table, str(tmp_path / "out")) == records
+    assert len(list((tmp_path / "out").glob("part-*.csv"))) == 3
+    found = read_csv(spark, str(tmp_path / "out"), table.schema)
+    assert rows_of(found.groupBy(column).sum("id")) == [("two\nlines", sum(range(records)))]
