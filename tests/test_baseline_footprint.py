@@ -5,6 +5,7 @@ import pytest
 from tests.builders import simulate_league
 from touchline.models import forest, svm
 from touchline.models.passes import TrainingSet
+from touchline.operators.scoring import mean_error
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +41,26 @@ def test_forests_that_would_not_fit_side_by_side_are_grown_in_turn(inputs, monke
     with TrainingSet(inputs) as matches:
         _, search = forest.random_forest(matches, inputs, [1, 2], forest.ForestSettings(trees=2, max_depths=(1,)))
     assert search.count() == 4 and max(crowds) == 1
+
+
+def test_shallow_forests_are_not_grown_but_score_as_if_they_were(inputs, monkeypatch):
+    fit, score, grown, expected = forest.RandomForestClassifier.fit, forest._errors_by_depth, [], []
+
+    def watched(classifier, examples):
+        grown.append((classifier, examples))
+        return fit(classifier, examples)
+
+    def also_grown(deepest, validating, depths):
+        ((classifier, examples),) = grown
+        for depth in depths:
+            model = fit(classifier.copy({classifier.maxDepth: depth}), examples)
+            expected.append(forest._chances(model, validating).agg(mean_error()).first()[0])
+        return score(deepest, validating, depths)
+
+    monkeypatch.setattr(forest.RandomForestClassifier, "fit", watched)
+    monkeypatch.setattr(forest, "_errors_by_depth", also_grown)
+    settings = forest.ForestSettings(feature_shares=(0.2,), max_depths=(1, 4, 6))
+    with TrainingSet(inputs) as matches:
+        _, search = forest.random_forest(matches, inputs, [4], settings)
+    assert len(grown) == 2
+    assert [row.validation_brier for row in search.sort("max_depth").collect()] == pytest.approx(expected, rel=1e-12)

@@ -1,27 +1,34 @@
-"""The random forest baseline: one MLlib forest per minute, tuned by grid search."""
+"""The random forest baseline: one MLlib forest per minute, tuned by grid search.
+
+Trees grow level by level, so a shallow forest is the top of a deep one with the same seed. The search therefore
+grows only the deepest forest of each feature share, and reads those of the other depths off it.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import likeliest_outcome
 from touchline.models.features import vectors_at_minutes
-from touchline.models.inputs import N_SERIES
+from touchline.models.inputs import N_SERIES, values_of, with_arrays
 from touchline.models.passes import TrainingSet
 from touchline.operators.scoring import mean_error
 from touchline.operators.splits import DEFAULT_SEED, validation_flag
 from touchline.schemas import checked_minutes
 from touchline.session import JOBS_AT_ONCE, cached, local_table, run_together
 from touchline.vocabulary import LOSS, OUTCOMES, PROBABILITIES
+from touchline.workspace import child, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -69,11 +76,12 @@ def random_forest(
             maxDepth=max_depth,
             maxBins=settings.bins,
             seed=settings.seed,
+            leafCol="leaves",
         ).fit(examples)
 
-    def validate(examples: DataFrame, choice: tuple[float, int]) -> float:
-        forest = grow(examples.where("NOT validates"), *choice)
-        return _chances(forest, examples.where("validates")).agg(mean_error()).first()[0]
+    def validate(examples: DataFrame, feature_share: float) -> list[float]:
+        forest = grow(examples.where("NOT validates"), feature_share, max(settings.max_depths))
+        return _errors_by_depth(forest, examples.where("validates"), settings.max_depths)
 
     def tune(minute: int) -> tuple[DataFrame, list[tuple]]:
         examples = vectors(training.rows, minute).select(
@@ -84,14 +92,15 @@ def random_forest(
         )
         # Running counts repeat, so they compress well, but only at a level that keeps them serialised.
         with cached(examples, StorageLevel.MEMORY_AND_DISK):
-            scores = run_together(spark, partial(validate, examples), grid, fits_at_once)
+            by_share = run_together(spark, partial(validate, examples), settings.feature_shares, fits_at_once)
+            scores = [score for by_depth in by_share for score in by_depth]
             best = scores.index(min(scores))
             forest = grow(examples, *grid[best])
         log.info("minute %d: the settings %s scored %s, so %s is chosen", minute, grid, scores, grid[best])
         search = [(minute, *grid[place], scores[place], place == best) for place in range(len(grid))]
         return _chances(forest, vectors(inputs, minute)), search
 
-    minutes_at_once = max(fits_at_once // len(grid), 1)
+    minutes_at_once = max(fits_at_once // len(settings.feature_shares), 1)
     forecasts, searches = zip(*run_together(spark, tune, minutes, min(minutes_at_once, JOBS_AT_ONCE)), strict=True)
     return (
         reduce(DataFrame.unionByName, forecasts).withColumn("predicted_outcome", likeliest_outcome()),
@@ -103,3 +112,45 @@ def _chances(forest: Model, rows: DataFrame) -> DataFrame:
     chances = vector_to_array(F.col("probability"))
     columns = [chances[place].alias(name) for place, name in enumerate(PROBABILITIES)]
     return forest.transform(rows).select(*rows.drop("features").columns, *columns)
+
+
+def _errors_by_depth(forest: Model, examples: DataFrame, depths: Sequence[int]) -> list[float]:
+    """The Brier score that a forest would have if it had stopped growing at each of the depths. One pass."""
+    trees = _trees_of(forest, examples.sparkSession)
+    votes = [np.hstack([_cut(nodes, 0, depth)[0] for depth in depths]) for nodes in trees]
+
+    def average(block: pa.RecordBatch) -> dict[str, np.ndarray]:
+        leaves = values_of(block, "leaves").astype(int).T
+        totals = sum(own[leaf] for own, leaf in zip(votes, leaves, strict=True)).reshape(-1, len(OUTCOMES))
+        return {"chances": (totals / totals.sum(axis=1, keepdims=True)).reshape(block.num_rows, -1)}
+
+    reached = forest.transform(examples).select("true_outcome", vector_to_array(F.col("leaves")).alias("leaves"))
+    averaged = with_arrays(reached, ["chances"], average, drop=["leaves"])
+    by_depth = averaged.withColumn("first", F.explode(F.lit([len(OUTCOMES) * place for place in range(len(depths))])))
+    chances = {name: F.col("chances")[F.col("first") + place] for place, name in enumerate(PROBABILITIES)}
+    return [error for _, error in sorted(by_depth.withColumns(chances).groupBy("first").agg(mean_error()).collect())]
+
+
+def _trees_of(forest: Model, spark: SparkSession) -> list[dict[int, Row]]:
+    """Each tree's nodes by id, the root being 0. Only a saved model shows the class counts of inner nodes."""
+    trees = [{} for _ in forest.treeWeights]
+    with scratch_folder(spark, "forest") as folder:
+        forest.write().session(spark).save(child(folder, "model"))
+        for tree, node in spark.read.parquet(child(folder, "model", "data")).select("treeID", "nodeData").collect():
+            trees[tree][node.id] = node
+    return trees
+
+
+def _cut(nodes: Mapping[int, Row], top: int, depth: int) -> tuple[np.ndarray, float | None]:
+    """The class shares that each leaf below a node gets, left to right, if the tree ends ``depth`` levels further down.
+
+    Leaves that predict the same class merge into their parent, as in any fitted tree. If the node is thereby a leaf
+    itself, its class is returned too.
+    """
+    node, leaves = nodes[top], 1
+    if node.leftChild >= 0:
+        shares, (left, right) = zip(*(_cut(nodes, below, depth - 1) for below in (node.leftChild, node.rightChild)))
+        if depth > 0 and (left is None or left != right):
+            return np.vstack(shares), None
+        leaves = sum(map(len, shares))
+    return np.tile(np.array(node.impurityStats) / (sum(node.impurityStats) or 1), (leaves, 1)), node.prediction
