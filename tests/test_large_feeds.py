@@ -7,6 +7,7 @@ import pytest
 from tests.builders import event, match, odd_tables, write_folder, write_table
 from tests.comparing import assert_same_table
 from touchline.operators import counts, layout
+from touchline.operators.matrix import sparse_counts
 from touchline.queries import events
 from touchline.sources.tables import read_tables
 
@@ -58,3 +59,12 @@ def test_both_groupings_of_events_follow_the_size_of_the_feed(spark, folder, mon
     spread.explain()
     assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out) == [str(tasks)] * 2
     assert_same_table(spread.toArrow(), expected)
+
+
+def test_the_wide_table_is_built_in_as_many_tasks_as_the_feed_needs(spark, folder, monkeypatch):
+    feed = read_tables(spark, str(folder), "incidents", "match_details")
+    expected, columns = sparse_counts(*feed)
+    tasks = ask_for_two_waves(spark, folder, monkeypatch)
+    spread, found = sparse_counts(*feed)
+    assert (spread.rdd.getNumPartitions(), found) == (tasks, columns)
+    assert dict(spread.collect()) == dict(expected.collect())
