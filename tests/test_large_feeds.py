@@ -69,3 +69,11 @@ def test_the_wide_table_is_built_in_as_many_tasks_as_the_feed_needs(spark, folde
     spread, found = sparse_counts(*feed)
     assert (spread.rdd.getNumPartitions(), found) == (tasks, columns)
     assert dict(spread.collect()) == dict(expected.collect())
+
+
+def test_running_counts_are_built_in_as_many_tasks_as_the_feed_needs(spark, folder, monkeypatch):
+    expected = events.running_event_counts(spark, str(folder)).toArrow()
+    tasks = ask_for_two_waves(spark, folder, monkeypatch)
+    spread = events.running_event_counts(spark, str(folder))
+    assert spread.rdd.getNumPartitions() == tasks
+    assert_same_table(spread.toArrow(), expected)
