@@ -50,6 +50,7 @@ def test_the_players_of_one_crowded_match_are_grouped_by_many_tasks(spark, tmp_p
         events.approx_event_domains,
         events.count_events_by_minute,
         events.match_state_by_minute,
+        events.event_timeline,
     ],
     ids=lambda query: query.__name__,
 )
