@@ -119,3 +119,15 @@ def test_a_remote_archive_is_copied_once_for_all_tables_and_the_copy_is_removed(
     monkeypatch.setattr(sqlite_files, "MAX_SHIPPED_BYTES", 1_000)
     with pytest.raises(ValueError, match="too large to send to every machine"):
         read_sqlite(spark, "viewfs://once/data/a.sqlite", "Team", split_bytes=30_000)
+
+
+@pytest.mark.parametrize(("kind", "unit"), [("TEXT", "x"), ("BLOB", b"x")])
+def test_long_values_are_read_whole_in_batches_of_bounded_size(spark, tmp_path, kind, unit):
+    rows = [(key, [None, unit * 0, unit * 100_000][key % 3]) for key in range(360)]
+    create = f"CREATE TABLE t (id INTEGER PRIMARY KEY, log {kind})"
+    path = database(tmp_path / "a.db", create, "INSERT INTO t VALUES (?, ?)", rows)
+    source = SqliteSource({"path": path, "table": "t"})
+    reader = source.reader(source.schema())
+    batches = [batch for split in reader.partitions() for batch in reader.read(split)]
+    assert max(batch.nbytes for batch in batches) < 3 << 20
+    assert [tuple(row.values()) for batch in batches for row in batch.to_pylist()] == rows

@@ -20,6 +20,7 @@ from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import compress, islice
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -35,7 +36,10 @@ from touchline.schemas import MissingTableError, require_columns
 SQLITE_SUFFIXES = (".sqlite", ".sqlite3", ".db")
 SPLIT_BYTES = 32 << 20
 COLUMNS_SQL = "SELECT name, upper(type) FROM pragma_table_info(?)"
+
+# A batch ends at this many rows or about this much text, whichever comes first.
 _FETCH_ROWS = 1_000
+BATCH_BYTES = 2 << 20
 
 # SQLite's rules for reading a declared column type: the first of these words that it contains decides.
 # Dates, which SQLite keeps as text, and columns with no declared type are read as text.
@@ -177,10 +181,21 @@ class Select:
             # Otherwise SQLite would take the quoted name of a missing column for text.
             database.setconfig(sqlite3.SQLITE_DBCONFIG_DQS_DML, False)
             cursor = database.execute(statement, [split.low, split.high] * ranged + self.arguments)
-            while rows := cursor.fetchmany(_FETCH_ROWS):
+            while rows := _fetch_batch(cursor, self.schema):
                 yield pa.record_batch(list(map(_as_column, zip(*rows, strict=True), self.schema)), self.schema)
 
 
+def _fetch_batch(cursor: sqlite3.Cursor, schema: pa.Schema) -> list[tuple]:
+    is_long = [kind in (pa.string(), pa.binary()) for kind in schema.types]
+    rows, size = [], 0
+    for row in islice(cursor, _FETCH_ROWS):
+        rows.append(row)
+        size += sum(map(len, filter(None, compress(row, is_long))))
+        if size >= BATCH_BYTES:
+            break
+    return rows
+
+
 def _converted(column: pa.Field) -> str:
     return f"CAST({quote(column.name)} AS {_STORAGE_CLASSES[column.type]})"
 
