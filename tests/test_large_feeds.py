@@ -10,6 +10,7 @@ from touchline.operators import counts, layout
 from touchline.operators.matrix import sparse_counts
 from touchline.queries import events
 from touchline.sources.tables import read_tables
+from touchline.workspace import cut_lineage
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +79,34 @@ def test_running_counts_are_built_in_as_many_tasks_as_the_feed_needs(spark, fold
     spread = events.running_event_counts(spark, str(folder))
     assert spread.rdd.getNumPartitions() == tasks
     assert_same_table(spread.toArrow(), expected)
+
+
+def ask_for_three_waves_by_rows(spark, folder, monkeypatch) -> int:
+    """As if the feed were tightly compressed: its bytes call for two waves only."""
+    cores = ask_for_two_waves(spark, folder, monkeypatch) // 2
+    rows = len(odd_tables()["incidents"])
+    monkeypatch.setattr(layout, "TASK_ROWS", rows / (2.5 * cores))
+    return 3 * cores
+
+
+def planned_tasks(table, capsys) -> list[int]:
+    table.explain()
+    return [int(tasks) for tasks in re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)]
+
+
+def test_a_large_feed_without_files_is_counted_in_tasks_of_bounded_size(spark, folder, capsys):
+    (matches,) = read_tables(spark, str(folder), "match_details")
+    fields = ["id div 100 AS game_id", "'corner' AS type", "'short' AS subtype1", "10L AS team", "id % 90 AS elapsed"]
+    for rows in (20_000_000, 200_000_000):
+        tasks = planned_tasks(counts.minute_counts(spark.range(rows).selectExpr("id", *fields), matches), capsys)
+        assert len(tasks) == 2 and rows / min(tasks) <= 400_000
+
+
+@pytest.mark.parametrize("checkpointed", [False, True])
+def test_minute_counts_follow_the_rows_of_the_feed(spark, folder, monkeypatch, capsys, checkpointed):
+    incidents, matches = read_tables(spark, str(folder), "incidents", "match_details")
+    expected = counts.minute_counts(incidents, matches).toArrow()
+    tasks = ask_for_three_waves_by_rows(spark, folder, monkeypatch)
+    spread = counts.minute_counts(cut_lineage(incidents) if checkpointed else incidents, matches)
+    assert planned_tasks(spread, capsys) == [tasks] * 2
+    assert_same_table(spread.toArrow(), expected)
