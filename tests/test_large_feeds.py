@@ -110,3 +110,12 @@ def test_minute_counts_follow_the_rows_of_the_feed(spark, folder, monkeypatch, c
     spread = counts.minute_counts(cut_lineage(incidents) if checkpointed else incidents, matches)
     assert planned_tasks(spread, capsys) == [tasks] * 2
     assert_same_table(spread.toArrow(), expected)
+
+
+def test_the_wide_table_follows_the_rows_of_a_tightly_compressed_feed(spark, folder, monkeypatch):
+    feed = read_tables(spark, str(folder), "incidents", "match_details")
+    expected, columns = sparse_counts(*feed)
+    tasks = ask_for_three_waves_by_rows(spark, folder, monkeypatch)
+    spread, found = sparse_counts(*feed)
+    assert (spread.rdd.getNumPartitions(), found) == (tasks, columns)
+    assert dict(spread.collect()) == dict(expected.collect())
