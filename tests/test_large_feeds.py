@@ -119,3 +119,11 @@ def test_the_wide_table_follows_the_rows_of_a_tightly_compressed_feed(spark, fol
     spread, found = sparse_counts(*feed)
     assert (spread.rdd.getNumPartitions(), found) == (tasks, columns)
     assert dict(spread.collect()) == dict(expected.collect())
+
+
+def test_match_states_follow_the_rows_of_a_tightly_compressed_feed(spark, folder, monkeypatch, capsys):
+    expected = events.match_state_by_minute(spark, str(folder)).toArrow()
+    tasks = ask_for_three_waves_by_rows(spark, folder, monkeypatch)
+    spread = events.match_state_by_minute(spark, str(folder))
+    assert planned_tasks(spread, capsys) == [tasks] * 2
+    assert_same_table(spread.toArrow(), expected)
