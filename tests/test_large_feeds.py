@@ -127,3 +127,11 @@ def test_match_states_follow_the_rows_of_a_tightly_compressed_feed(spark, folder
     spread = events.match_state_by_minute(spark, str(folder))
     assert planned_tasks(spread, capsys) == [tasks] * 2
     assert_same_table(spread.toArrow(), expected)
+
+
+def test_running_counts_follow_the_rows_of_a_tightly_compressed_feed(spark, folder, monkeypatch):
+    expected = events.running_event_counts(spark, str(folder)).toArrow()
+    tasks = ask_for_three_waves_by_rows(spark, folder, monkeypatch)
+    spread = events.running_event_counts(spark, str(folder))
+    assert spread.rdd.getNumPartitions() == tasks
+    assert_same_table(spread.toArrow(), expected)
