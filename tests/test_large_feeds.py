@@ -135,3 +135,11 @@ def test_running_counts_follow_the_rows_of_a_tightly_compressed_feed(spark, fold
     spread = events.running_event_counts(spark, str(folder))
     assert spread.rdd.getNumPartitions() == tasks
     assert_same_table(spread.toArrow(), expected)
+
+
+def test_the_timeline_follows_the_rows_of_a_tightly_compressed_feed(spark, folder, monkeypatch, capsys):
+    expected = events.event_timeline(spark, str(folder)).toArrow()
+    tasks = ask_for_three_waves_by_rows(spark, folder, monkeypatch)
+    spread = events.event_timeline(spark, str(folder))
+    assert planned_tasks(spread, capsys) == [tasks] * 2
+    assert_same_table(spread.toArrow(), expected)
