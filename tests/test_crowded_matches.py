@@ -65,3 +65,8 @@ def test_a_crowded_feed_still_names_its_missing_columns(spark, folder):
 def test_the_wide_table_gathers_no_strays_in_one_task(spark, folder, task_rows):
     assert_matches_sql(features.cumulative_event_counts(spark, folder), folder, features.COUNT_SERIES_SQL)
     assert max(task_rows) <= TASK_ROWS
+
+
+def test_match_states_gather_no_strays_in_one_task(spark, folder, task_rows):
+    assert_matches_sql(events.match_state_by_minute(spark, folder), folder, events.MATCH_STATES_SQL)
+    assert max(task_rows) <= TASK_ROWS
