@@ -75,3 +75,8 @@ def test_match_states_gather_no_strays_in_one_task(spark, folder, task_rows):
 def test_running_counts_gather_no_strays_in_one_task(spark, folder, task_rows):
     assert_matches_sql(events.running_event_counts(spark, folder), folder, events.RUNNING_COUNTS_SQL)
     assert max(task_rows) <= TASK_ROWS
+
+
+def test_the_timeline_gathers_no_strays_in_one_task(spark, folder, task_rows):
+    assert_matches_sql(events.event_timeline(spark, folder), folder, events.EVENT_TIMELINE_SQL)
+    assert max(task_rows) <= TASK_ROWS
